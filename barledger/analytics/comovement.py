@@ -1,0 +1,167 @@
+"""How series move together: the covariance matrix of the most traded, and the common factor."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barledger.functions.frames import aggregate
+from barledger.operators.indicators import with_returns
+from barledger.scaling.tiles import TILE, into_tiles
+from barledger.schemas import BAR, DOUBLE, LONG, SERIES, STRING, struct_of
+from barledger.sources.scratch import materialize
+
+PAIR_TYPES = dict.fromkeys(["provider_a", "symbol_a", "provider_b", "symbol_b"], STRING)
+
+MIN_COMMON_DATES = 20
+MAX_MATRIX_SERIES = 20_000
+SERIES_PER_SLICE = 100
+
+RECENT_DATES = 60
+MIN_RECENT_RETURNS = 50
+
+
+def most_traded(bars: DataFrame, count: int) -> DataFrame:
+    """The series of greatest turnover, summed in whole units so that task order cannot sway it."""
+    traded = "close * volume"
+    units = f"if({traded} < 9e18, floor({traded}), CAST(least({traded}, 1e30) AS decimal(31)))"
+    turnover = aggregate(bars, SERIES, f"sum({units}) AS turnover")
+    return turnover.orderBy(F.desc("turnover"), *SERIES).limit(count).select(*SERIES)
+
+
+def liquid_correlations(bars: DataFrame, count: int = 500) -> DataFrame:
+    """The upper triangle of the covariance and correlation matrix of the most traded series.
+
+    Each pair uses the dates on which both have a return. The matrix is computed tile by tile.
+    """
+    if not 0 < count <= MAX_MATRIX_SERIES:
+        raise ValueError(f"a full matrix takes 1 to {MAX_MATRIX_SERIES} series, not {count}")
+    liquid = bars.join(F.broadcast(most_traded(bars, count)), SERIES)
+    returns = with_returns(liquid).where("daily_return IS NOT NULL").select(*BAR, "daily_return")
+    slices = -(-count // SERIES_PER_SLICE)
+    tiles = into_tiles(returns, F.lit(slices)).repartition(slices * (slices + 1) // 2, *TILE)
+    schema = struct_of(dict(PAIR_TYPES, n=LONG, covariance=DOUBLE, correlation=DOUBLE))
+    return tiles.groupBy(*TILE).applyInPandas(_matrix_tile, schema)
+
+
+def recent_return_vectors(bars: DataFrame) -> DataFrame:
+    """Per series, its returns on the latest trading dates as a ``vector``, 0 where it has none.
+
+    ``n`` counts the real returns. Series with too few, or with a constant or infinite vector, have
+    no direction to compare and are left out.
+    """
+    days = bars.selectExpr("unix_date(trading_date) AS day").distinct().orderBy(F.desc("day"))
+    recent = F.expr(f"array({', '.join(str(row.day) for row in days.take(RECENT_DATES))})")
+    recent = recent.cast("array<int>")
+    returns = (
+        with_returns(bars)
+        .selectExpr(*SERIES, "unix_date(trading_date) AS day", "daily_return")
+        .where((F.col("day") >= F.array_min(recent)) & F.isnotnull("daily_return"))
+    )
+    by_day = aggregate(
+        returns,
+        SERIES,
+        "count(*) AS n",
+        "map_from_entries(collect_list(struct(day, daily_return))) AS by_day",
+    )
+    vector = F.transform(recent, lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0.0)))
+    return (
+        by_day.where(f"n >= {MIN_RECENT_RETURNS}")
+        .select(*SERIES, "n", F.explode(F.array(vector)).alias("vector"))
+        .where("array_min(vector) < array_max(vector) AND array_max(vector) < double('inf')")
+    )
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix with one row for each."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def market_factor(bars: DataFrame) -> DataFrame:
+    """Each series' loading on the first principal direction of recent returns.
+
+    The direction is an eigenvector of a dates-by-dates matrix, whose size does not depend on the
+    number of series. Tasks sum their share of that matrix, and only the total is collected.
+    """
+    centred = (
+        recent_return_vectors(bars)
+        .selectExpr("*", f"{_sum_of('vector')} / size(vector) AS mean")
+        .selectExpr(*SERIES, "n", "transform(vector, value -> value - mean) AS vector")
+    )
+    centred = materialize(centred, "centred-returns")
+    parts = centred.select("vector").mapInArrow(_moment_parts, "cell long, value double")
+    cells = sorted(parts.groupBy("cell").sum("value").collect())
+    factor, explained_share = _first_direction(np.array([value for _, value in cells]))
+    weights = f"array({', '.join(f'{weight}D' for weight in factor)})"
+    along = _sum_of(f"zip_with(vector, {weights}, (value, weight) -> value * weight)")
+    length = f"sqrt({_sum_of('transform(vector, value -> value * value)')})"
+    return centred.selectExpr(
+        *SERIES,
+        "n",
+        f"greatest(-1, least(1, try_divide({along}, {length}))) AS loading",
+        f"{explained_share}D AS explained_share",
+    )
+
+
+def _sum_of(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, item) -> total + item)"
+
+
+def _moment_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's sum of outer products of unit vectors. A leading 1 adds their count and their sum."""
+    moments = 0
+    for batch in batches:
+        vectors = as_matrix(batch["vector"])
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        padded = np.insert(units, 0, 1.0, axis=1)
+        moments = moments + padded.T @ padded
+    if np.ndim(moments):
+        yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
+
+
+def _first_direction(cells: np.ndarray) -> tuple[list[float], float]:
+    """The dominant direction, signed to agree with the majority, and its mean squared loading."""
+    if not cells.size:
+        return [0.0], 0.0
+    moments = cells.reshape(int(np.sqrt(cells.size)), -1)
+    count, total, gram = moments[0, 0], moments[0, 1:], moments[1:, 1:]
+    strengths, directions = np.linalg.eigh(gram)
+    direction = directions[:, -1] if directions[:, -1] @ total >= 0 else -directions[:, -1]
+    return direction.tolist(), float(strengths[-1] / count)
+
+
+def _matrix_tile(tile: tuple, returns: pd.DataFrame) -> pd.DataFrame:
+    """One tile's cells. Each row of the matrix is centred on each pair's own common dates."""
+    grid = returns.pivot(index=[*SERIES, "slice"], columns="trading_date", values="daily_return")
+    grid = grid.sort_index()
+    providers, symbols, slices = (grid.index.get_level_values(level).to_numpy() for level in range(3))
+    values = grid.to_numpy()
+    traded = ~np.isnan(values)
+    common_dates = traded.astype(np.int64) @ traded.T
+    belongs_here = (tile[0] == tile[1]) | (slices[:, None] != slices)
+    wanted = np.triu(belongs_here & (common_dates >= MIN_COMMON_DATES), 1)
+    with np.errstate(all="ignore"):
+        moments = np.hstack([_moments(values[a], values[others]) for a, others in enumerate(wanted)])
+    a, b = np.nonzero(wanted)
+    keys = dict(zip(PAIR_TYPES, [providers[a], symbols[a], providers[b], symbols[b]]))
+    return pd.DataFrame(dict(keys, n=common_dates[a, b], covariance=moments[0], correlation=moments[1]))
+
+
+def _moments(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Covariances and correlations of one series with several; NaN marks a missing return."""
+    others = others[:, ~np.isnan(one)]
+    one = np.broadcast_to(one[~np.isnan(one)], others.shape)
+    common = ~np.isnan(others)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Taking off the minimum first leaves a constant series at exactly zero.
+        lifted = values - values.min(axis=1, where=common, initial=np.inf, keepdims=True)
+        return np.where(common, lifted - lifted.mean(axis=1, where=common, keepdims=True), 0.0)
+
+    x, y = centred(one), centred(others)
+    product = (x * y).sum(axis=1)
+    scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return np.stack([product / common.sum(axis=1), np.clip(product / scale, -1, 1)])
