@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
-from barledger.functions.windows import before, history, newest_first, throughout
+from barledger.functions.frames import sql
+from barledger.functions.windows import before, history, newest_first, so_far, throughout
 from barledger.operators.indicators import with_returns
-from barledger.schemas import BAR
+from barledger.schemas import BAR, SERIES
 
 OUTLIER_BASELINE_BARS = 20
+MIN_FROZEN_BARS = 5
 
 # The usual ratios of stock splits. Reverse splits have their reciprocals.
 SPLIT_RATIOS = [2, 3, 4, 5, 10]
@@ -20,13 +21,13 @@ def return_outliers(bars: DataFrame, min_z_score: float = 4.0) -> DataFrame:
     baseline = history().rowsBetween(-OUTLIER_BASELINE_BARS, -1)
     framed = with_returns(bars).withColumns(
         {
-            "known": F.count("daily_return").over(baseline),
+            "earlier_returns": F.row_number().over(history()) - 2,
             "usual_return": F.avg("daily_return").over(baseline),
             "deviation": F.stddev_pop("daily_return").over(baseline),
             "usual_volume": F.avg("volume").over(baseline),
         }
     )
-    scored = framed.where(f"known = {OUTLIER_BASELINE_BARS}").selectExpr(
+    scored = framed.where(f"earlier_returns >= {OUTLIER_BASELINE_BARS}").selectExpr(
         *BAR,
         "daily_return",
         "try_divide(daily_return - usual_return, deviation) AS z_score",
@@ -36,8 +37,31 @@ def return_outliers(bars: DataFrame, min_z_score: float = 4.0) -> DataFrame:
     return scored.where(f"abs(z_score) > {min_z_score} AND NOT isnan(z_score)")
 
 
+def frozen_closes(bars: DataFrame, min_bars: int = MIN_FROZEN_BARS) -> DataFrame:
+    """Stretches of bars with the same close: a halt if none traded, and a stuck feed if some did."""
+    series = history()
+    moved = F.col("close") != F.lag("close").over(series)
+    return (
+        bars.withColumns({"moved": moved, "is_latest": F.lead("close").over(series).isNull()})
+        .withColumn("stretch", F.count_if("moved").over(so_far(series)))
+        .groupBy(*SERIES, "stretch")
+        .agg(
+            *sql(
+                "min(trading_date) AS first_date",
+                "max(trading_date) AS last_date",
+                "max(close) AS close",
+                "count(*) AS bars",
+                "count_if(volume > 0) AS traded_bars",
+                "bool_or(is_latest) AS is_ongoing",
+            )
+        )
+        .where(f"bars >= {min_bars}")
+        .drop("stretch")
+    )
+
+
 def split_adjusted_closes(bars: DataFrame) -> DataFrame:
-    """Closes and volumes on the basis of the latest bar, undoing overnight jumps of a split's size."""
+    """Closes and volumes on the latest bar's basis, undoing overnight jumps of a split's size."""
     ratios = [*map(float, SPLIT_RATIOS), *(1 / ratio for ratio in SPLIT_RATIOS)]
     lowest, highest = SPLIT_MATCH
     matches = " ".join(
@@ -63,22 +87,26 @@ def split_adjusted_closes(bars: DataFrame) -> DataFrame:
 def provider_consensus(bars: DataFrame, max_spread: float = 0.005) -> DataFrame:
     """For each symbol and day that several providers carry: their median close and their spread."""
     key = ["provider_symbol", "trading_date"]
-    highest_first = Window.partitionBy(*key).orderBy(F.desc("close"), "provider")
-    ranked = bars.withColumns(
-        {
-            "place": F.row_number().over(highest_first),
-            "providers": F.count("*").over(throughout(highest_first)),
-        }
-    )
+    highest_first = Window.partitionBy(key).orderBy(F.desc("close"), "provider")
+    ranks = {
+        "place": F.row_number().over(highest_first),
+        "providers": F.count("*").over(throughout(highest_first)),
+    }
+    is_middle = "2 * place BETWEEN providers AND providers + 2"
     spread = "try_divide(max(close), min(close)) - 1"
-    return aggregate(
-        ranked.where("providers > 1"),
-        key,
-        "count(*) AS providers",
-        "min(close) AS min_close",
-        "avg(if(2 * place BETWEEN providers AND providers + 2, close, NULL)) AS median_close",
-        "max(close) AS max_close",
-        f"{spread} AS spread",
-        f"{spread} > {max_spread}D AS disputed",
-        "min_by(provider, place) AS highest_provider",
+    return (
+        bars.withColumns(ranks)
+        .where("providers > 1")
+        .groupBy(key)
+        .agg(
+            *sql(
+                "count(*) AS providers",
+                "min(close) AS min_close",
+                f"avg(if({is_middle}, close, NULL)) AS median_close",
+                "max(close) AS max_close",
+                f"{spread} AS spread",
+                f"{spread} > {max_spread}D AS disputed",
+                "min_by(provider, place) AS highest_provider",
+            )
+        )
     )

@@ -9,40 +9,49 @@ copies with one link apiece. Only quotes that still span several groups go to an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.scaling.components import connected_components
-from barledger.schemas import MEASURES, SERIES
+from barledger.scaling.hot_keys import salted_join
+from barledger.schemas import BY_SERIES, MEASURES, SERIES
 from barledger.sources.scratch import materialize
 
 MIN_SHARED_QUOTES = 10
 
-_QUOTE = ["trading_date", *MEASURES]
-_NODE = f"struct({', '.join(SERIES)}) AS node"
+_QUOTE = [*MEASURES, "trading_date"]
 
 
 def duplicate_series_groups(bars: DataFrame, min_shared: int = MIN_SHARED_QUOTES) -> DataFrame:
     """Each series with its group's first member, size and span. An unlinked series is its own."""
-    spans = aggregate(bars, SERIES, "min(trading_date) AS first", "max(trading_date) AS last")
-    members = _with_root(spans.selectExpr(_NODE, "first", "last"), _roots(bars, min_shared))
-    groups = aggregate(
-        members,
-        ["root"],
-        "count(*) AS group_size",
-        "min(first) AS group_first_date",
-        "max(last) AS group_last_date",
+    spans = bars.groupBy(BY_SERIES).agg(
+        *sql("min(trading_date) AS first_date", "max(trading_date) AS last_date")
     )
-    return members.join(materialize(groups, "groups"), "root").selectExpr(
-        "node.*",
-        "root.provider AS group_provider",
-        "root.provider_symbol AS group_symbol",
+    series = _numbered(spans, "node")
+    traded = bars.where("volume > 0").join(series, BY_SERIES).select("node", *_QUOTE)
+    members = _with_root(series, _roots(_shared_holdings(traded), min_shared))
+    groups = members.groupBy("root").agg(
+        *sql(
+            "min(struct(provider, provider_symbol)) AS first_member",
+            "count(*) AS group_size",
+            "min(first_date) AS group_first_date",
+            "max(last_date) AS group_last_date",
+        )
+    )
+    return salted_join(members, groups, ["root"], spread_by="node").selectExpr(
+        *SERIES,
+        "first_member.provider AS group_provider",
+        "first_member.provider_symbol AS group_symbol",
         "group_size",
         "group_first_date",
         "group_last_date",
     )
 
 
-def _roots(bars: DataFrame, min_shared: int) -> DataFrame:
-    holdings = _shared_holdings(bars)
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique number, and store them so that no recomputation can change it."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"{name}s")
+
+
+def _roots(holdings: DataFrame, min_shared: int) -> DataFrame:
     ties = holdings.groupBy("node", "first_holder").count().where(f"count >= {min_shared}")
     roots = connected_components(ties.selectExpr("node AS a", "first_holder AS b"))
     profiles = _unsettled_profiles(_with_root(holdings, roots), min_shared)
@@ -55,25 +64,24 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_holdings(bars: DataFrame) -> DataFrame:
-    """Who holds each traded quote that has several holders, and who is the first of them."""
-    traded = bars.where("volume > 0").selectExpr(_NODE, *_QUOTE)
-    quotes = aggregate(traded, _QUOTE, "count(*) AS holders", "min(node) AS first_holder")
-    shared = quotes.where("holders > 1").withColumn("quote", F.monotonically_increasing_id())
-    holdings = traded.join(materialize(shared, "shared-quotes"), _QUOTE)
+def _shared_holdings(traded: DataFrame) -> DataFrame:
+    """Who holds each quote that has several holders, and who is the first of them."""
+    quotes = traded.groupBy(_QUOTE).agg(*sql("count(*) AS holders", "min(node) AS first_holder"))
+    shared = _numbered(quotes.where("holders > 1"), "quote")
+    holdings = salted_join(traded, shared, _QUOTE, spread_by="node")
     return materialize(holdings.select("node", "quote", "holders", "first_holder"), "holdings")
 
 
 def _unsettled_profiles(holdings: DataFrame, min_shared: int) -> DataFrame:
-    """The distinct sets of quotes, rarest first, through which a group could still link to another."""
-    spanning = aggregate(holdings, ["quote"], "min(root) != max(root) AS spans").where("spans")
-    per_series = aggregate(
-        holdings.join(materialize(spanning, "spanning-quotes"), "quote"),
-        ["node", "root"],
-        "sort_array(collect_list(struct(holders, quote))).quote AS quotes",
+    """The distinct sets of quotes, rarest first, through which a group could link to another."""
+    spanning = holdings.groupBy("quote").agg(F.expr("min(root) != max(root) AS spans"))
+    profiles = (
+        salted_join(holdings, spanning.where("spans"), ["quote"], spread_by="node")
+        .groupBy("node", "root")
+        .agg(F.expr("sort_array(collect_list(struct(holders, quote))).quote AS quotes"))
+        .where(f"size(quotes) >= {min_shared}")
     )
-    profiles = per_series.where(f"size(quotes) >= {min_shared}").drop("node").distinct()
-    return materialize(profiles.withColumn("profile", F.monotonically_increasing_id()), "profiles")
+    return _numbered(profiles.drop("node").distinct(), "profile")
 
 
 def _overlaps(profiles: DataFrame, min_shared: int) -> DataFrame:
@@ -85,16 +93,15 @@ def _overlaps(profiles: DataFrame, min_shared: int) -> DataFrame:
     rare = f"explode(slice(quotes, 1, size(quotes) - {min_shared - 1})) AS quote"
     ours = profiles.selectExpr("root AS a", "profile AS profile_a", rare)
     theirs = ours.toDF("b", "profile_b", "quote")
-    candidates = (
-        ours.join(theirs.select("quote", "b").distinct(), "quote")
+    quotes = profiles.select("profile", "quotes")
+    return (
+        salted_join(ours, theirs.select("quote", "b").distinct(), ["quote"], spread_by="profile_a")
         .where("a < b")
         .join(theirs, ["quote", "b"])
         .drop("quote")
         .distinct()
-    )
-    return (
-        candidates.join(profiles.selectExpr("profile AS profile_a", "quotes AS quotes_a"), "profile_a")
-        .join(profiles.selectExpr("profile AS profile_b", "quotes AS quotes_b"), "profile_b")
+        .join(quotes.toDF("profile_a", "quotes_a"), "profile_a")
+        .join(quotes.toDF("profile_b", "quotes_b"), "profile_b")
         .where(f"size(array_intersect(quotes_a, quotes_b)) >= {min_shared}")
         .select("a", "b")
     )

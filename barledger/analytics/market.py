@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import utc_date
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.functions.windows import so_far
 from barledger.operators.indicators import with_indicators, with_returns
 from barledger.operators.watchlist import active_series
-from barledger.schemas import SERIES
+from barledger.schemas import BY_SERIES, SERIES
 
 PROVIDER_DAY = ["provider", "trading_date"]
 INDEX_BASE = 100
@@ -22,14 +22,14 @@ def daily_top_movers(bars: DataFrame, watchlist: DataFrame, places: int = 10) ->
 
     Spark applies the rank filter in every task ahead of the shuffle, so a day is never gathered.
     """
-    moves = (
-        with_returns(bars.join(active_series(watchlist), SERIES))
-        .where("daily_return != 0 AND NOT isnan(daily_return)")
-        .selectExpr("*", "if(daily_return > 0, 'gainer', 'loser') AS side", "-abs(daily_return) AS size")
-    )
-    largest_first = Window.partitionBy(*PROVIDER_DAY, "side").orderBy("size", "provider_symbol")
+    one_list = Window.partitionBy("trading_date", "provider", "side")
+    largest_first = one_list.orderBy(F.desc("size"), "provider_symbol")
     return (
-        moves.withColumn("place", F.row_number().over(largest_first))
+        with_returns(bars.join(active_series(watchlist), BY_SERIES))
+        .where("daily_return != 0 AND NOT isnan(daily_return)")
+        .withColumn("side", F.expr("if(daily_return > 0, 'gainer', 'loser')"))
+        .withColumn("size", F.abs("daily_return"))
+        .withColumn("place", F.row_number().over(largest_first))
         .where(f"place <= {places}")
         .selectExpr(*PROVIDER_DAY, "side", "place", "provider_symbol", "close", "daily_return")
     )
@@ -37,17 +37,21 @@ def daily_top_movers(bars: DataFrame, watchlist: DataFrame, places: int = 10) ->
 
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Advancers, decliners, series above their long average, and the advance-decline line."""
-    daily = aggregate(
-        with_indicators(bars),
-        PROVIDER_DAY,
-        "count(*) AS bars",
-        "count_if(close > prev_close) AS advancers",
-        "count_if(close < prev_close) AS decliners",
-        "count_if(close = prev_close) AS unchanged",
-        f"count_if(close > {ABOVE_AVERAGE_FACTOR}D * sma_50) AS above_sma_50",
-        "sum(close * volume) AS turnover",
+    return (
+        with_indicators(bars)
+        .groupBy(PROVIDER_DAY)
+        .agg(
+            *sql(
+                "count(*) AS bars",
+                "count_if(close > prev_close) AS advancers",
+                "count_if(close < prev_close) AS decliners",
+                "count_if(close = prev_close) AS unchanged",
+                f"count_if(close > {ABOVE_AVERAGE_FACTOR}D * sma_50) AS above_sma_50",
+                "sum(close * volume) AS turnover",
+            )
+        )
+        .withColumn("ad_line", F.expr("sum(advancers - decliners)").over(_days_so_far()))
     )
-    return daily.withColumn("ad_line", F.expr("sum(advancers - decliners)").over(_days_so_far()))
 
 
 def watchlist_index(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -55,15 +59,16 @@ def watchlist_index(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     membership = watchlist.select(
         *SERIES, utc_date("added_at").alias("joined"), utc_date("removed_at").alias("departed")
     )
-    returns = (
+    compounded = F.product(F.expr("1 + index_return")).over(_days_so_far())
+    return (
         with_returns(bars)
-        .join(membership, SERIES)
+        .join(membership, BY_SERIES)
         .where("daily_return IS NOT NULL")
         .where("trading_date >= joined AND (departed IS NULL OR trading_date < departed)")
+        .groupBy(PROVIDER_DAY)
+        .agg(*sql("count(*) AS members", "avg(daily_return) AS index_return"))
+        .withColumn("index_level", compounded * INDEX_BASE)
     )
-    daily = aggregate(returns, PROVIDER_DAY, "count(*) AS members", "avg(daily_return) AS index_return")
-    compounded = F.product(F.expr("1 + index_return")).over(_days_so_far())
-    return daily.withColumn("index_level", compounded * INDEX_BASE)
 
 
 def _days_so_far() -> WindowSpec:

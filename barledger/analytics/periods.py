@@ -1,32 +1,46 @@
 """Bars against the calendar: gaps, coarser periods and look-backs measured in days."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
-from barledger.functions.text import series_market
+from barledger.functions.frames import sql
+from barledger.functions.text import strip_space
 from barledger.functions.windows import growth, history, so_far
-from barledger.schemas import BAR, SERIES
+from barledger.schemas import BAR, BY_SERIES, SERIES
 from barledger.sources.scratch import materialize
 
 TRAILING_DAYS = [7, 30, 90]
 YEAR_DAYS = 52 * 7
 
 
+def trading_calendars(bars: DataFrame) -> DataFrame:
+    """The days on which any series of each market has a bar, numbered in ``day_no``."""
+    day_no = F.row_number().over(Window.partitionBy("market").orderBy("trading_date"))
+    return (
+        bars.select(_symbol_suffix().alias("suffix"), "trading_date")
+        .distinct()
+        .select(_market(F.col("suffix")), "trading_date")
+        .distinct()
+        .withColumn("day_no", day_no.cast("long"))
+    )
+
+
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """Holes between a series' bars, counted in days on which any series of its market traded."""
-    dated = bars.select(*BAR, series_market().alias("market"))
-    day_no = F.row_number().over(Window.partitionBy("market").orderBy("trading_date"))
-    days = dated.select("market", "trading_date").distinct().withColumn("day_no", day_no.cast("long"))
-    series = history()
+    # Stored first, so that Spark knows it is small enough to broadcast.
+    days = materialize(trading_calendars(bars), "market-days")
     return (
-        dated.join(materialize(days, "market-days"), ["market", "trading_date"])
-        .select(
+        bars.withColumn("after_date", F.lag("trading_date").over(history()))
+        .where("datediff(trading_date, after_date) > 1")
+        .select(*SERIES, _market(_symbol_suffix()), "after_date", "trading_date")
+        .join(days, ["market", "trading_date"])
+        .join(days.toDF("market", "after_date", "after_day_no"), ["market", "after_date"])
+        .selectExpr(
             *SERIES,
             "market",
-            F.lag("trading_date").over(series).alias("after_date"),
-            F.expr("trading_date AS before_date"),
-            (F.expr("day_no - 1") - F.lag("day_no").over(series)).alias("missing_days"),
+            "after_date",
+            "trading_date AS before_date",
+            "day_no - after_day_no - 1 AS missing_days",
         )
         .where("missing_days > 0")
     )
@@ -34,28 +48,29 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
 
 def period_bars(bars: DataFrame) -> DataFrame:
     """Weekly and monthly bars, each with its return on the series' period before."""
+    periods = Window.partitionBy(*BY_SERIES, "period").orderBy("period_start")
     # One shuffle by series, made before the rows are doubled, serves the aggregate and the window.
-    placed = (
-        bars.repartition(*SERIES)
+    return (
+        bars.repartition(*BY_SERIES)
         .selectExpr("*", "explode(array('week', 'month')) AS period")
         .selectExpr("*", "trunc(trading_date, period) AS period_start")
+        .groupBy(*SERIES, "period", "period_start")
+        .agg(
+            *sql(
+                "min_by(open, trading_date) AS open",
+                "max(high) AS high",
+                "min(low) AS low",
+                "max_by(close, trading_date) AS close",
+                "sum(volume) AS volume",
+                "count(*) AS bars",
+            )
+        )
+        .withColumn("period_return", growth("close", F.lag("close").over(periods)))
     )
-    rolled = aggregate(
-        placed,
-        [*SERIES, "period", "period_start"],
-        "min_by(open, trading_date) AS open",
-        "max(high) AS high",
-        "min(low) AS low",
-        "max_by(close, trading_date) AS close",
-        "sum(volume) AS volume",
-        "count(*) AS bars",
-    )
-    periods = Window.partitionBy(*SERIES, "period").orderBy("period_start")
-    return rolled.withColumn("period_return", growth("close", F.lag("close").over(periods)))
 
 
 def filled_closes(bars: DataFrame) -> DataFrame:
-    """A row for every weekday of a series' life, carrying the last close over days without a bar."""
+    """A row for every weekday of a series' life. Days without a bar carry the last close."""
     covered = "sequence(0, coalesce(datediff(next_date, trading_date) - 1, 0))"
     return (
         bars.withColumn("next_date", F.lead("trading_date").over(history()))
@@ -110,6 +125,16 @@ def yearly_range(bars: DataFrame) -> DataFrame:
     )
 
 
+def _symbol_suffix() -> Column:
+    """The text after the symbol's last dot, or empty text."""
+    suffix = F.substring_index("provider_symbol", ".", -1)
+    return F.when(F.col("provider_symbol").contains("."), suffix).otherwise("")
+
+
+def _market(suffix: Column) -> Column:
+    return F.upper(strip_space(suffix)).alias("market")
+
+
 def _with_day(bars: DataFrame) -> DataFrame:
     return bars.withColumn("day", F.unix_date("trading_date"))
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.functions.windows import growth, history, so_far, throughout
 from barledger.operators.indicators import with_indicators, with_returns
 from barledger.scaling.batches import Groups, map_histories
@@ -19,30 +19,30 @@ CLIP_DEVIATIONS = 3.000001
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 QUANTILE_ACCURACY = 5000
 
+# A normal return falls this many deviations below its mean once in a hundred bars.
+LOSS_LIMIT_DEVIATIONS = 2.326
+
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each series' deepest fall from a peak close, with the dates of peak, trough and recovery."""
     series = history()
-    falls = (
+    peak_date = F.expr("max(if(close = peak, trading_date, NULL))").over(so_far(series))
+    fall = F.expr("if(drawdown > 0, struct(-drawdown, trading_date, peak, peak_date), NULL)")
+    recovered = "trading_date > worst.trading_date AND close >= worst.peak"
+    return (
         bars.withColumn("peak", F.max("close").over(so_far(series)))
-        .withColumns(
-            {
-                "drawdown": F.expr("1 - try_divide(close, peak)"),
-                "peak_date": F.expr("max(if(close = peak, trading_date, NULL))").over(so_far(series)),
-            }
+        .withColumns({"drawdown": F.expr("1 - try_divide(close, peak)"), "peak_date": peak_date})
+        .withColumn("worst", F.min(fall).over(throughout(series)))
+        .groupBy(SERIES)
+        .agg(
+            *sql(
+                "max(drawdown) AS max_drawdown",
+                "min(worst.peak_date) AS peak_date",
+                "min(worst.trading_date) AS trough_date",
+                f"min(if({recovered}, trading_date, NULL)) AS recovery_date",
+                "max_by(drawdown, trading_date) AS current_drawdown",
+            )
         )
-        .withColumn("fall", F.expr("if(drawdown > 0, struct(-drawdown, trading_date, peak, peak_date), NULL)"))
-        .withColumn("worst", F.min("fall").over(throughout(series)))
-    )
-    recovered = "trading_date > worst.trading_date AND close >= worst.peak"
-    return aggregate(
-        falls,
-        SERIES,
-        "max(drawdown) AS max_drawdown",
-        "min(worst.peak_date) AS peak_date",
-        "min(worst.trading_date) AS trough_date",
-        f"min(if({recovered}, trading_date, NULL)) AS recovery_date",
-        "max_by(drawdown, trading_date) AS current_drawdown",
     )
 
 
@@ -52,27 +52,27 @@ def benchmark_beta(bars: DataFrame, index_provider: str, index_symbol: str) -> D
     # One series, so at most one row per calendar day.
     index = F.broadcast(bars.where(is_index).selectExpr("trading_date", "close AS index_close"))
     series = history()
-    pairs = (
+    returns = {
+        "y": growth("close", F.lag("close").over(series)),
+        "x": growth("index_close", F.lag("index_close").over(series)),
+    }
+    beta = "if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
+    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    return (
         bars.where(~is_index)
         .join(index, "trading_date")
-        .withColumns(
-            {
-                "y": growth("close", F.lag("close").over(series)),
-                "x": growth("index_close", F.lag("index_close").over(series)),
-            }
+        .withColumns(returns)
+        .groupBy(SERIES)
+        .agg(
+            *sql(
+                "count(y) AS n",
+                f"{beta} AS beta",
+                f"avg(y) - {beta} * avg(x) AS alpha",
+                f"if(min(x) < max(x) AND min(y) < max(y), {correlation}, NULL) AS correlation",
+            )
         )
+        .where(f"n >= {MIN_RETURNS}")
     )
-    beta = "if(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
-    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    fits = aggregate(
-        pairs,
-        SERIES,
-        "count(y) AS n",
-        f"{beta} AS beta",
-        f"avg(y) - {beta} * avg(x) AS alpha",
-        f"if(min(x) < max(x) AND min(y) < max(y), {correlation}, NULL) AS correlation",
-    )
-    return fits.where(f"n >= {MIN_RETURNS}")
 
 
 def volatility_deciles(bars: DataFrame) -> DataFrame:
@@ -84,40 +84,67 @@ def volatility_deciles(bars: DataFrame) -> DataFrame:
         .selectExpr(*BAR, "next_return", "sqrt(var_20d) AS volatility")
         .withColumn("level", F.round("volatility", 9))
     )
-    ranked = number_rows(measured, "trading_date", ["level", *SERIES])
-    return aggregate(
-        ranked.withColumn("decile", F.expr("int(10 * (position - 1) div total) + 1")),
-        ["trading_date", "decile"],
-        "count(*) AS bars",
-        "avg(volatility) AS mean_volatility",
-        "avg(next_return) AS mean_next_return",
+    return (
+        number_rows(measured, "trading_date", ["level", *SERIES])
+        .withColumn("decile", F.expr("int(10 * (position - 1) div total) + 1"))
+        .groupBy("trading_date", "decile")
+        .agg(
+            *sql(
+                "count(*) AS bars",
+                "avg(volatility) AS mean_volatility",
+                "avg(next_return) AS mean_next_return",
+            )
+        )
+    )
+
+
+def loss_limit_backtest(bars: DataFrame, deviations: float = LOSS_LIMIT_DEVIATIONS) -> DataFrame:
+    """Per provider and month, how often a loss broke the limit set by the volatility before it.
+
+    If the report's volatility were a true guide to risk, ``breach_rate`` would be about 0.01.
+    """
+    known_variance = F.lag("var_20d").over(history())
+    breached = "-daily_return > loss_limit"
+    return (
+        with_indicators(bars)
+        .withColumn("loss_limit", F.sqrt(known_variance) * deviations)
+        .where("loss_limit > 0")
+        .groupBy("provider", F.trunc("trading_date", "month").alias("month_start"))
+        .agg(
+            *sql(
+                "count(*) AS bars",
+                f"count_if({breached}) AS breaches",
+                f"count_if({breached}) / count(*) AS breach_rate",
+                "avg(loss_limit) AS mean_limit",
+                f"avg(if({breached}, -daily_return - loss_limit, NULL)) AS mean_excess_loss",
+            )
+        )
     )
 
 
 def return_quantiles(bars: DataFrame) -> DataFrame:
     """The tails and median of returns per provider and month, from a mergeable sketch."""
-    returns = with_returns(bars).where("daily_return IS NOT NULL")
-    levels = ", ".join(map(str, QUANTILES.values()))
-    sketched = aggregate(
-        returns.withColumn("month_start", F.trunc("trading_date", "month")),
-        ["provider", "month_start"],
-        "count(*) AS n",
-        f"percentile_approx(daily_return, array({levels}), {QUANTILE_ACCURACY}) AS quantiles",
-    )
+    quantiles = F.percentile_approx("daily_return", list(QUANTILES.values()), QUANTILE_ACCURACY)
     named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
-    return sketched.selectExpr("provider", "month_start", "n", *named)
+    return (
+        with_returns(bars)
+        .where("daily_return IS NOT NULL")
+        .groupBy("provider", F.trunc("trading_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        .selectExpr("provider", "month_start", "n", *named)
+    )
 
 
 def clipped_volatility(bars: DataFrame) -> DataFrame:
     """Volatility once returns beyond three deviations have been discarded, until none is left."""
-    result = dict(
-        SERIES_TYPES, n=LONG, raw_volatility=DOUBLE, rounds=INT, kept=LONG, clipped_volatility=DOUBLE
-    )
-    clipped = map_histories(bars.select(*BAR, "close"), _clipping_kernel, result)
+    figures = dict(n=LONG, raw_volatility=DOUBLE, rounds=INT, kept=LONG, clipped_volatility=DOUBLE)
+    clipped = map_histories(bars.select(*BAR, "close"), _clipping_kernel, SERIES_TYPES | figures)
     return clipped.where(f"n >= {MIN_RETURNS}")
 
 
-def _distances(series: Groups, returns: np.ndarray, kept: np.ndarray):
+def _distances(
+    series: Groups, returns: np.ndarray, kept: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each kept return's distance from its series' mean, and each series' standard deviation."""
     count = series.total(kept)
     mean = series.total(np.where(kept, returns, 0.0)) / count

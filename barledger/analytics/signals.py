@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.windows import growth, history
-from barledger.operators.indicators import LONG_BARS, with_indicators
+from barledger.functions.windows import growth, history, last_bars, so_far
+from barledger.operators.indicators import LONG_BARS, SHORT_BARS, with_indicators, with_returns
 from barledger.scaling.batches import Groups, map_histories
 from barledger.schemas import BAR, BAR_TYPES, DOUBLE
 
@@ -19,10 +19,11 @@ LEVEL_TOLERANCE = 1e-9
 
 FAST_BARS, SLOW_BARS, SIGNAL_BARS = 12, 26, 9
 WILDER_BARS = 14
+BAND_DEVIATIONS = 2
 
 
 def sma_crossovers(bars: DataFrame) -> DataFrame:
-    """Where the 20-bar average crosses the full 50-bar average, and the return until it next does."""
+    """Where the 20-bar average crosses the full 50-bar one, and the return until it next does."""
     side = f"""CASE
         WHEN sma_20 - sma_50 > {LEVEL_TOLERANCE} * sma_50 THEN 'up'
         WHEN sma_50 - sma_20 > {LEVEL_TOLERANCE} * sma_50 THEN 'down'
@@ -46,6 +47,45 @@ def sma_crossovers(bars: DataFrame) -> DataFrame:
     )
 
 
+def bollinger_bands(bars: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
+    """From a series' 20th bar on, the bands around its short average and the close's place in them.
+
+    ``band_position`` is 0 on the lower band and 1 on the upper, and null if the closes are flat.
+    """
+    frame = last_bars(SHORT_BARS)
+    framed = bars.withColumns(
+        {
+            "nth": F.row_number().over(history()),
+            "sma_20": F.avg("close").over(frame),
+            "reach": F.stddev_pop("close").over(frame) * deviations,
+        }
+    )
+    return framed.where(f"nth >= {SHORT_BARS}").selectExpr(
+        *BAR,
+        "close",
+        "sma_20",
+        "sma_20 - reach AS lower_band",
+        "sma_20 + reach AS upper_band",
+        "0.5 + try_divide(close - sma_20, 2 * reach) AS band_position",
+    )
+
+
+def volume_indicators(bars: DataFrame) -> DataFrame:
+    """Each bar's 20-bar volume-weighted price, its volume against the usual, and on-balance volume.
+
+    The frames include the bar, and start short as the moving averages do.
+    """
+    frame = last_bars(SHORT_BARS)
+    traded_value = F.expr("sum((high + low + close) / 3 * volume)").over(frame)
+    signed_volume = F.expr("sum(coalesce(sign(close - prev_close), 0) * volume)")
+    return with_returns(bars).select(
+        *BAR,
+        F.try_divide(traded_value, F.sum("volume").over(frame)).alias("vwap_20"),
+        F.try_divide("volume", F.avg("volume").over(frame)).alias("relative_volume"),
+        signed_volume.over(so_far(history())).alias("on_balance_volume"),
+    )
+
+
 def ema_macd(bars: DataFrame) -> DataFrame:
     """The 12-bar and 26-bar exponential averages of the close, their difference and its signal."""
     values = dict.fromkeys(["ema_12", "ema_26", "macd", "macd_signal", "histogram"], DOUBLE)
@@ -88,7 +128,8 @@ def _wilder_average(series: Groups, values: np.ndarray) -> np.ndarray:
     """Start at the plain mean of the first 14 values, then give each new one a weight of 1/14."""
     seeding = (series.position > 0) & (series.position <= WILDER_BARS)
     seed = series.spread(series.total(np.where(seeding, values, 0.0)))
-    inputs = np.select([series.position == WILDER_BARS, series.position > WILDER_BARS], [seed, values])
+    stages = [series.position == WILDER_BARS, series.position > WILDER_BARS]
+    inputs = np.select(stages, [seed, values])
     return series.accumulate(inputs / WILDER_BARS, 1 - 1 / WILDER_BARS)
 
 

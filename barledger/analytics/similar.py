@@ -15,14 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.analytics.comovement import (
-    PAIR_TYPES,
-    RECENT_DATES,
-    as_matrix,
-    recent_return_vectors,
-)
-from barledger.functions.frames import aggregate
+from barledger.analytics.correlations import PAIR_TYPES
+from barledger.analytics.vectors import RECENT_DATES, as_lists, as_matrix, recent_return_vectors
 from barledger.scaling.batches import Groups, map_groups
+from barledger.scaling.hot_keys import salted_join
 from barledger.scaling.tiles import TILE, into_tiles
 from barledger.schemas import DOUBLE, SERIES
 from barledger.sources.scratch import materialize
@@ -41,7 +37,7 @@ def similar_series(
     series_per_bucket: int = SERIES_PER_BUCKET,
     series_per_slice: int = SERIES_PER_SLICE,
 ) -> DataFrame:
-    """Pairs of series whose rank correlation reaches the threshold, each once, with its true value."""
+    """Each pair of series whose rank correlation reaches the threshold, with its true value."""
     if not 0 < min_correlation < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     vectors = materialize(recent_return_vectors(bars).drop("n"), "return-vectors")
@@ -53,9 +49,10 @@ def similar_series(
     entries = materialize(signed, "ranks").selectExpr("*", "posexplode(buckets) AS (band, bucket)")
 
     bucket = ["band", "bucket"]
-    sizes = aggregate(entries, bucket, f"ceil(count(*) / {series_per_slice}) AS slices")
+    sizes = entries.groupBy(bucket).agg(F.expr(f"ceil(count(*) / {series_per_slice}) AS slices"))
     crowded = materialize(sizes.where("slices > 1"), "crowded-buckets")
-    tiles = into_tiles(entries.join(crowded, bucket, "left"), F.expr("coalesce(slices, 1)"))
+    sliced = salted_join(entries, crowded, bucket, spread_by="provider_symbol", how="left")
+    tiles = into_tiles(sliced, F.expr("coalesce(slices, 1)"))
     kernel = partial(_close_pairs, min_correlation=min_correlation)
     return map_groups(tiles, [*bucket, *TILE], SERIES, kernel, dict(PAIR_TYPES, correlation=DOUBLE))
 
@@ -68,7 +65,9 @@ def _hyperplanes(buckets: float, min_correlation: float) -> np.ndarray:
     return np.random.default_rng(SEED).standard_normal((RECENT_DATES, bands, bits))
 
 
-def _rank_and_hash(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _rank_and_hash(
+    batches: Iterator[pa.RecordBatch], planes: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         returns = as_matrix(batch["vector"])
         dates = returns.shape[1]
@@ -76,15 +75,10 @@ def _rank_and_hash(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Ite
         ranks = 2 * pd.DataFrame(returns).rank(axis=1).to_numpy() - (dates + 1)
         sides = np.tensordot(ranks, planes[:dates], axes=1) > 0
         buckets = sides @ (1 << np.arange(planes.shape[2]))
-        lists = {"ranks": _as_lists(ranks.astype(np.int8)), "buckets": _as_lists(buckets)}
+        lists = {"ranks": as_lists(ranks.astype(np.int8)), "buckets": as_lists(buckets)}
         yield pa.record_batch({name: batch[name] for name in SERIES} | lists)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def _close_pairs(tiles: Groups, min_correlation: float) -> dict:
     ranks = as_matrix(tiles.table["ranks"].combine_chunks()).astype(float)
     buckets = as_matrix(tiles.table["buckets"].combine_chunks())

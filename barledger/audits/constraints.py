@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from barledger import schemas
 from barledger.functions import rules
-from barledger.functions.frames import aggregate, stack
+from barledger.functions.frames import sql, stack
 from barledger.operators.records import judge_records, nan_as_null
+from barledger.schemas import BAR, BY_ATTEMPT, BY_BAR, BY_SERIES, MEASURES
 
 OPTIONAL_COLUMNS = {"notes", "removed_at", "ended_at", "error_message"}
 
@@ -29,20 +30,20 @@ _LOG_CHECKS = {"status": "status NOT IN ('success', 'failed', 'partial')"}
 
 DECLARED = {
     "raw_bars": Constraints(schemas.RAW_BARS.key, _BAR_CHECKS),
-    "staged_bars": Constraints(schemas.BAR, _BAR_CHECKS),
-    "curated_bars": Constraints(schemas.BAR, _BAR_CHECKS | {"revision_count": "revision_count < 0"}),
-    "feed_rows": Constraints(schemas.BAR, _BAR_CHECKS),
-    "watermarks": Constraints(schemas.SERIES, {"status": "status NOT IN ('success', 'failed')"}),
-    "watchlist": Constraints(schemas.SERIES, {}),
+    "staged_bars": Constraints(BY_BAR, _BAR_CHECKS),
+    "curated_bars": Constraints(BY_BAR, _BAR_CHECKS | {"revision_count": "revision_count < 0"}),
+    "feed_rows": Constraints(BY_BAR, _BAR_CHECKS),
+    "watermarks": Constraints(BY_SERIES, {"status": "status NOT IN ('success', 'failed')"}),
+    "watchlist": Constraints(BY_SERIES, {}),
     "runs": Constraints(schemas.RUNS.key, _LOG_CHECKS),
-    "symbol_runs": Constraints(schemas.ATTEMPT, _LOG_CHECKS),
+    "symbol_runs": Constraints(BY_ATTEMPT, _LOG_CHECKS),
 }
 
 
 def feed_as_stored(feed: DataFrame) -> DataFrame:
     """Pushed records as they would be stored without any check: typed, repeats and all."""
     typed = nan_as_null(judge_records(feed))
-    return typed.selectExpr("record_id", *schemas.BAR, *schemas.MEASURES, "sent_at", "received_at")
+    return typed.selectExpr("record_id", *BAR, *MEASURES, "sent_at", "received_at")
 
 
 def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,20 +55,18 @@ def audit_table(name: str, rows: DataFrame, constraints: Constraints) -> DataFra
     """Count the violations of all of a table's rules, ``unique_key`` included, in one scan."""
     required = [column for column in rows.columns if column not in OPTIONAL_COLUMNS]
     checks = {"not_null": _any_null(required), **constraints.checks}
-    per_key = aggregate(
-        rows,
-        constraints.key,
-        "count(*) AS copies",
-        *[f"count_if({broken}) AS {rule}" for rule, broken in checks.items()],
+    broken = [f"count_if({condition}) AS {rule}" for rule, condition in checks.items()]
+    return (
+        rows.groupBy(constraints.key)
+        .agg(*sql("count(*) AS copies", *broken))
+        .selectExpr(
+            "coalesce(sum(copies), 0) AS checked",
+            f"coalesce(sum(if({_any_null(constraints.key)}, 0, copies - 1)), 0) AS unique_key",
+            *[f"coalesce(sum({rule}), 0) AS {rule}" for rule in checks],
+        )
+        .unpivot("checked", None, "rule", "violations")
+        .selectExpr(f"'{name}' AS table_name", "rule", "checked", "violations")
     )
-    totals = per_key.selectExpr(
-        f"'{name}' AS table_name",
-        "coalesce(sum(copies), 0) AS checked",
-        f"coalesce(sum(if({_any_null(constraints.key)}, 0, copies - 1)), 0) AS unique_key",
-        *[f"coalesce(sum({rule}), 0) AS {rule}" for rule in checks],
-    )
-    counted = totals.unpivot(["table_name", "checked"], None, "rule", "violations")
-    return counted.selectExpr("table_name", "rule", "checked", "violations")
 
 
 def _any_null(columns: list[str]) -> str:

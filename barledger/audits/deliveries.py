@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import FLOOR_DATE, date_literal, time_slot
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
+from barledger.functions.parsing import date_sql, fields_sql, first_field_sql, unquoted_sql
 from barledger.functions.text import series_file_name
-from barledger.operators.payloads import file_records, readable_files
+from barledger.operators.payloads import LINES, readable_files, record_lines
 from barledger.operators.planning import OVERLAP_DAYS, newest_files
-from barledger.operators.records import first_per_date, judge_in_window, with_date
+from barledger.operators.records import LANDABLE, judge_lines, sift_records
 from barledger.scaling.timeline import Timeline
-from barledger.schemas import BAR, FILE, MEASURE_TEXTS, MEASURES, SERIES
+from barledger.schemas import BAR, BY_BAR, BY_FILE, BY_SERIES, FIELD_TEXTS, FILE, MEASURES, SERIES
 from barledger.sources.scratch import materialize
 
+CHANGE_KINDS = ["added", "removed", "changed", "unchanged"]
+
 
 def missed_corrections(
     files: DataFrame, watermarks: DataFrame, curated: DataFrame, overlap_days: int = OVERLAP_DAYS
@@ -23,59 +26,86 @@ def missed_corrections(
         series_file_name().alias("file_name"),
         date_literal(FLOOR_DATE).alias("date_from"),
         F.date_sub("last_success_date", overlap_days + 1).alias("date_to"),
-    ).join(newest_files(files), FILE)
-    payloads = unseen.join(readable_files(files).select("file_id", "content"), "file_id")
-
-    judged = judge_in_window(file_records(payloads.repartition(*SERIES)))
-    sent = first_per_date(judged, "line_no", ["max(file_id) AS file_id"]).where("bar IS NOT NULL")
-    stored = (
-        curated.join(payloads.drop("content"), SERIES)
-        .where("trading_date BETWEEN date_from AND date_to")
-        .select(*BAR, "file_id", F.struct(*MEASURES, "row_hash").alias("held"))
     )
+    readable = newest_files(files).join(readable_files(files).select("file_id"), "file_id")
+    compared = materialize(unseen.join(readable, BY_FILE), "compared-files")
+
+    lines = record_lines(compared.join(files.select("file_id", "content"), "file_id"))
+    sent = sift_records(judge_lines(lines).where(LANDABLE), "line_no")
+    values = f"struct({', '.join(MEASURES)}, row_hash)"
     kind = f"""CASE
         WHEN held IS NULL THEN 'added'
-        WHEN bar IS NULL THEN 'withdrawn'
-        WHEN {" OR ".join(f"bar.{name} != held.{name}" for name in MEASURES)} THEN 'changed'
-        WHEN bar.row_hash != held.row_hash THEN 'respelled'
+        WHEN sent IS NULL THEN 'withdrawn'
+        WHEN {" OR ".join(f"sent.{name} != held.{name}" for name in MEASURES)} THEN 'changed'
+        WHEN sent.row_hash != held.row_hash THEN 'respelled'
     END AS kind"""
     return (
-        sent.join(stored, [*BAR, "file_id"], "full")
-        .selectExpr(*BAR, kind, "held.close AS stored_close", "bar.close AS source_close", "file_id")
+        sent.selectExpr(*BAR, f"{values} AS sent")
+        .join(curated.selectExpr(*BAR, f"{values} AS held"), BY_BAR, "full")
+        .selectExpr(*BAR, kind, "held.close AS stored_close", "sent.close AS source_close")
         .where("kind IS NOT NULL")
+        .join(compared, BY_SERIES)
+        .where("trading_date BETWEEN date_from AND date_to")
+        .selectExpr(*BAR, "kind", "stored_close", "source_close", "file_id")
     )
 
 
 def delivery_changes(files: DataFrame) -> DataFrame:
-    """For each readable file, the dates added, removed and rewritten since the one before it."""
-    pairs = _consecutive_files(files)
-    sides = pairs.selectExpr(
-        "file_id AS pair_id", "explode(array(file_id, previous_file_id)) AS file_id"
-    )
-    # Both payloads of a pair meet in one task, so their records are compared without a shuffle.
-    payloads = sides.join(files.select("file_id", "content"), "file_id").repartition("pair_id")
-    entries = with_date(file_records(payloads)).where("trading_date IS NOT NULL")
-    texts = f"struct({', '.join(MEASURE_TEXTS)})"
-    per_date = aggregate(
-        entries,
-        ["pair_id", "trading_date"],
-        f"min_by({texts}, if(file_id = pair_id, line_no, NULL)) AS later",
-        f"min_by({texts}, if(file_id != pair_id, line_no, NULL)) AS earlier",
+    """For each readable file, the dates added, removed and rewritten since the one before it.
+
+    The two payloads of a pair meet in one row, so their records are compared without a shuffle,
+    and only the few lines that differ are ever split into fields.
+    """
+    pairs = (
+        _consecutive_files(files)
+        .join(files.select("file_id", "content"), "file_id")
+        .join(
+            files.selectExpr("file_id AS previous_file_id", "content AS previous_content"),
+            "previous_file_id",
+        )
+        .transform(_with_first_lines, "later")
+        .withColumn("content", F.col("previous_content"))
+        .transform(_with_first_lines, "earlier")
     )
-    counts = aggregate(
-        per_date.withColumnRenamed("pair_id", "file_id"),
-        ["file_id"],
-        "count_if(earlier IS NULL) AS added",
-        "count_if(later IS NULL) AS removed",
-        "count_if(later != earlier) AS changed",
-        "count_if(later = earlier) AS unchanged",
-        "min(if(later <=> earlier, NULL, trading_date)) AS earliest_change",
+    kinds = f"""map_zip_with(later, earlier, (day, new, old) -> CASE
+        WHEN old IS NULL THEN 'added'
+        WHEN new IS NULL THEN 'removed'
+        WHEN new = old OR {_measure_texts("new")} <=> {_measure_texts("old")} THEN 'unchanged'
+        ELSE 'changed'
+    END)"""
+    pair = ["file_id", "previous_file_id", *FILE]
+    return (
+        pairs.selectExpr(*pair, f"explode_outer({kinds}) AS (day, kind)")
+        .groupBy(pair)
+        .agg(
+            *sql(
+                *[f"count_if(kind = '{kind}') AS {kind}" for kind in CHANGE_KINDS],
+                "min(if(kind != 'unchanged', day, NULL)) AS earliest_change",
+            )
+        )
     )
-    return pairs.join(counts, "file_id", "left").fillna(0)
 
 
 def _consecutive_files(files: DataFrame) -> DataFrame:
     readable = materialize(readable_files(files).select("file_id", *FILE, "landed_at"), "readable")
-    timeline = Timeline(readable, FILE, ["landed_at", "file_id"], time_slot("landed_at", 60))
+    timeline = Timeline(readable, BY_FILE, ["landed_at", "file_id"], time_slot("landed_at", 60))
     linked = timeline.walk(readable, F.col("file_id")).where("carried IS NOT NULL")
     return linked.selectExpr("file_id", "carried AS previous_file_id", *FILE)
+
+
+def _with_first_lines(files: DataFrame, name: str) -> DataFrame:
+    """Add a map from each well-formed date in ``content`` to the first line that has it."""
+    day = date_sql(first_field_sql("line"))
+    dated = f"transform({LINES}, (line, number) -> struct({day} AS day, number, line))"
+    is_first = "entry.day IS NOT NULL AND entry.day IS DISTINCT FROM get(by_day, place - 1).day"
+    return (
+        files.withColumn("by_day", F.expr(f"sort_array({dated})"))
+        .withColumn("firsts", F.expr(f"filter(by_day, (entry, place) -> {is_first})"))
+        .withColumn(name, F.expr("map_from_arrays(firsts.day, firsts.line)"))
+        .drop("by_day", "firsts")
+    )
+
+
+def _measure_texts(line: str) -> str:
+    measures = f"slice({fields_sql(line, len(FIELD_TEXTS))}, 2, {len(MEASURES)})"
+    return f"transform({measures}, field -> {unquoted_sql('field')})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import utc_date, week_start
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.schemas import SERIES
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -23,19 +23,20 @@ _DISTINCT_VALUES = {
 
 def raw_cardinality(raw: DataFrame) -> DataFrame:
     """Estimated distinct series, bars, versions and runs per provider and week, and in total."""
-    weekly = aggregate(
-        raw.withColumn("week_start", week_start(utc_date("ingested_at"))),
-        ["provider", "week_start"],
-        "count(*) AS raw_rows",
-        *[
-            f"hll_sketch_agg(xxhash64({values}), {DISTINCT_SKETCH_BITS}) AS {name}"
-            for name, values in _DISTINCT_VALUES.items()
-        ],
-    )
-    levels = [["provider", "week_start"], ["provider"]]
-    return weekly.groupingSets(levels, *levels[0]).agg(
-        F.expr("sum(raw_rows) AS raw_rows"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCT_VALUES],
+    sketches = [
+        f"hll_sketch_agg(xxhash64({values}), {DISTINCT_SKETCH_BITS}) AS {name}"
+        for name, values in _DISTINCT_VALUES.items()
+    ]
+    estimates = [
+        f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in _DISTINCT_VALUES
+    ]
+    weekly = ["provider", "week_start"]
+    return (
+        raw.withColumn("week_start", week_start(utc_date("ingested_at")))
+        .groupBy(weekly)
+        .agg(*sql("count(*) AS raw_rows", *sketches))
+        .groupingSets([weekly, ["provider"]], *weekly)
+        .agg(*sql("sum(raw_rows) AS raw_rows", *estimates))
     )
 
 
@@ -47,19 +48,14 @@ def heavy_series(raw: DataFrame, min_share: float = 0.02) -> DataFrame:
     cut = min_share - 5 / TRACKED_SERIES
     if cut <= 1 / TRACKED_SERIES:
         raise ValueError(f"a share of {min_share} is within the error of the sketch")
-    rows = raw.select(
-        utc_date("ingested_at").alias("ingest_date"),
-        F.expr("hex(provider) || ' ' || hex(provider_symbol) AS series"),
-    )
-    days = aggregate(
-        rows,
-        ["ingest_date"],
-        "count(*) AS day_rows",
-        f"approx_top_k(series, {min(int(2 / cut), TRACKED_SERIES)}, {TRACKED_SERIES}) AS heaviest",
-    )
+    # The sketch takes one text per row. In hex, no name can contain the separator.
+    series = "hex(provider) || ' ' || hex(provider_symbol)"
+    heaviest = f"approx_top_k({series}, {min(int(2 / cut), TRACKED_SERIES)}, {TRACKED_SERIES})"
     keys = [f"string(unhex(split(item, ' ')[{n}])) AS {name}" for n, name in enumerate(SERIES)]
     return (
-        days.selectExpr("ingest_date", "day_rows", "inline(heaviest)")
+        raw.groupBy(utc_date("ingested_at").alias("ingest_date"))
+        .agg(*sql("count(*) AS day_rows", f"{heaviest} AS heaviest"))
+        .selectExpr("ingest_date", "day_rows", "inline(heaviest)")
         .where(f"count >= {cut} * day_rows")
         .selectExpr("ingest_date", *keys, "day_rows", "count AS rows_est")
     )

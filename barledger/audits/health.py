@@ -1,35 +1,72 @@
 """How the loads have been going, from the log of attempts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import seconds_between, utc_date
-from barledger.functions.frames import aggregate, stack
+from barledger.functions.frames import keys_first, sql, stack
 from barledger.functions.windows import so_far, throughout
 from barledger.operators.watchlist import active_series
 from barledger.operators.watermarks import high_water_marks
+from barledger.scaling.hot_keys import salted_join
 from barledger.scaling.timeline import Timeline
-from barledger.schemas import SERIES
+from barledger.schemas import BY_SERIES, SERIES
 
 STALE_AFTER_DAYS = 10
 DURATION_PERCENTILES = [50, 95]
 
+_PROVIDER_DAY = ["provider", "run_date"]
+_HEALTH_SUMS = {
+    "succeeded": "count_if(status = 'success')",
+    "failed": "count_if(status = 'failed')",
+    "unfinished": "count_if(status = 'partial')",
+    "rows_landed": "sum(raw_count)",
+    "rows_inserted": "sum(ins)",
+    "rows_revised": "sum(upd)",
+}
+
 
 def failure_streaks(attempts: DataFrame) -> DataFrame:
     """Each stretch of consecutive failed attempts of a series, and how long recovery took."""
-    streaks = aggregate(
-        _with_next_success(attempts).where("status = 'failed'"),
-        [*SERIES, "next_success"],
-        "min(run_id) AS first_run_id",
-        "max(run_id) AS last_run_id",
-        "count(*) AS failures",
-        "min_by(started_at, run_id) AS started_at",
-        "max_by(error_message, run_id) AS last_error",
-    )
+    decided = attempts.where("status != 'partial'")
+    success = F.expr("if(status = 'success', struct(run_id, ended_at), NULL)")
+    # The failures of one streak are those that are followed by the same success, or by none.
     return (
-        streaks.withColumn("recovered_at", F.col("next_success.ended_at"))
+        Timeline.of_runs(decided, BY_SERIES)
+        .walk(decided, success, backwards=True)
+        .where("status = 'failed'")
+        .groupBy(*BY_SERIES, "carried")
+        .agg(
+            *sql(
+                "min(run_id) AS first_run_id",
+                "max(run_id) AS last_run_id",
+                "count(*) AS failures",
+                "min_by(started_at, run_id) AS started_at",
+                "max_by(error_message, run_id) AS last_error",
+            )
+        )
+        .withColumn("recovered_at", F.col("carried.ended_at"))
         .withColumn("seconds_to_recover", seconds_between("started_at", "recovered_at"))
-        .drop("next_success")
+        .drop("carried")
+        .transform(keys_first, SERIES)
+    )
+
+
+def failure_reasons(attempts: DataFrame) -> DataFrame:
+    """What each provider's loads fail on: how often, in how many series, and over what time."""
+    all_failures = F.sum("failures").over(Window.partitionBy("provider"))
+    return (
+        attempts.where("status = 'failed'")
+        .groupBy("provider", _failure_reason().alias("reason"))
+        .agg(
+            *sql(
+                "count(*) AS failures",
+                "count(DISTINCT provider_symbol) AS series_count",
+                "min(started_at) AS first_seen_at",
+                "max(started_at) AS last_seen_at",
+            )
+        )
+        .withColumn("share", F.col("failures") / all_failures)
     )
 
 
@@ -40,11 +77,16 @@ def stale_series(
     stale_after_days: int = STALE_AFTER_DAYS,
 ) -> DataFrame:
     """Whether each active series was never loaded, is stale, keeps failing or is current."""
-    loads = aggregate(
-        _with_next_success(attempts),
-        SERIES,
-        "max(if(status = 'success', run_id, NULL)) AS last_success_run_id",
-        "count_if(status = 'failed' AND next_success IS NULL) AS failures_since",
+    successes = (
+        attempts.where("status = 'success'")
+        .groupBy(BY_SERIES)
+        .agg(F.max("run_id").alias("last_success_run_id"))
+    )
+    failures = (
+        salted_join(attempts.where("status = 'failed'"), successes, BY_SERIES, "run_id", "left")
+        .where("last_success_run_id IS NULL OR run_id > last_success_run_id")
+        .groupBy(BY_SERIES)
+        .agg(F.count("*").alias("failures_since"))
     )
     newest_date = curated.agg(F.max("trading_date")).scalar()
     state = f"""CASE
@@ -55,11 +97,13 @@ def stale_series(
     END"""
     return (
         active_series(watchlist)
-        .join(high_water_marks(curated), SERIES, "left")
+        .join(high_water_marks(curated), BY_SERIES, "left")
         .withColumn("days_behind", F.datediff(newest_date, "latest_date"))
-        .join(loads, SERIES, "left")
+        .join(successes, BY_SERIES, "left")
+        .join(failures, BY_SERIES, "left")
         .fillna(0, ["failures_since"])
         .withColumn("state", F.expr(state))
+        .transform(keys_first, SERIES)
     )
 
 
@@ -69,53 +113,40 @@ def load_health_rollup(attempts: DataFrame) -> DataFrame:
     The percentiles are read off a histogram of whole seconds, so that not even the grand total
     has to gather its attempts in one place.
     """
-    group = ["provider", "run_date"]
-    sums = {
-        "succeeded": "count_if(status = 'success')",
-        "failed": "count_if(status = 'failed')",
-        "unfinished": "count_if(status = 'partial')",
-        "rows_landed": "sum(raw_count)",
-        "rows_inserted": "sum(ins)",
-        "rows_revised": "sum(upd)",
-    }
     dated = attempts.withColumns(
         {"run_date": utc_date("started_at"), "seconds": seconds_between("started_at", "ended_at")}
     )
-    daily = aggregate(
-        dated,
-        [*group, "seconds"],
-        "count(*) AS attempts",
-        "count(seconds) AS timed",
-        *[f"{expression} AS {name}" for name, expression in sums.items()],
-    )
-    levels = [[*group, "seconds"], ["provider", "seconds"], ["seconds"]]
-    shortest_first = Window.partitionBy(*group).orderBy("seconds")
-    histogram = (
-        daily.groupingSets(levels, *levels[0])
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ["attempts", "timed", *sums]])
-        .withColumn("reached", F.sum("timed").over(so_far(shortest_first)))
-        .withColumn("all_timed", F.sum("timed").over(throughout(shortest_first)))
-    )
     series = (
-        dated.selectExpr(*group, "provider AS series_provider", "provider_symbol")
+        dated.selectExpr(*_PROVIDER_DAY, "provider AS series_provider", "provider_symbol")
         .distinct()
-        .rollup(*group)
+        .rollup(_PROVIDER_DAY)
         .agg(F.expr("count(DISTINCT series_provider, provider_symbol) AS series_count"))
     )
-    return aggregate(
-        stack(histogram, series),
-        group,
-        *[f"sum({name}) AS {name}" for name in ["attempts", "series_count", *sums]],
-        *[
-            f"min(if(reached * 100 >= all_timed * {percent}, seconds, NULL)) AS p{percent}_seconds"
-            for percent in DURATION_PERCENTILES
-        ],
+    totals = [f"sum({name}) AS {name}" for name in ["attempts", "series_count", *_HEALTH_SUMS]]
+    percentiles = [
+        f"min(if(reached * 100 >= all_timed * {percent}, seconds, NULL)) AS p{percent}_seconds"
+        for percent in DURATION_PERCENTILES
+    ]
+    both = stack(_duration_histogram(dated), series)
+    return both.groupBy(_PROVIDER_DAY).agg(*sql(*totals, *percentiles))
+
+
+def _duration_histogram(dated: DataFrame) -> DataFrame:
+    """The sums per duration at each level of the rollup, and how many attempts took no longer."""
+    counts = {"attempts": "count(*)", "timed": "count(seconds)", **_HEALTH_SUMS}
+    daily = [*_PROVIDER_DAY, "seconds"]
+    shortest_first = Window.partitionBy(_PROVIDER_DAY).orderBy("seconds")
+    return (
+        dated.groupBy(daily)
+        .agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
+        .groupingSets([daily, ["provider", "seconds"], ["seconds"]], *daily)
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in counts])
+        .withColumn("reached", F.sum("timed").over(so_far(shortest_first)))
+        .withColumn("all_timed", F.sum("timed").over(throughout(shortest_first)))
     )
 
 
-def _with_next_success(attempts: DataFrame) -> DataFrame:
-    """The attempts that have an outcome, each with the first success that follows it, if any."""
-    decided = attempts.where("status != 'partial'")
-    success = F.expr("if(status = 'success', struct(run_id, ended_at), NULL)")
-    walked = Timeline.of_runs(decided, SERIES).walk(decided, success, backwards=True)
-    return walked.withColumnRenamed("carried", "next_success")
+def _failure_reason() -> Column:
+    """A message without what varies within one kind: the symbol, and the detail after a colon."""
+    anonymous = "replace(' ' || error_message, ' ' || provider_symbol, ' <symbol>')"
+    return F.expr(f"coalesce(trim(substring_index({anonymous}, ':', 1)), 'unknown')")

@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate, stack
+from barledger.functions.frames import sql, stack
 from barledger.scaling.timeline import Timeline
-from barledger.schemas import ATTEMPT, BAR
+from barledger.schemas import ATTEMPT, BAR, BY_ATTEMPT, BY_BAR
 
 
 def layer_counts(attempts: DataFrame, raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Per run and series, the rows that raw and staging hold beside those that the log claims."""
     logged = ["status", "raw_count AS logged_raw", "stg_count AS logged_staged"]
-    held = aggregate(
-        stack(raw.selectExpr(*ATTEMPT, "1 AS in_raw"), staged.selectExpr(*ATTEMPT, "1 AS in_staging")),
-        ATTEMPT,
-        "count(in_raw) AS raw_rows",
-        "count(in_staging) AS staged_rows",
+    held = stack(
+        raw.selectExpr(*ATTEMPT, "1 AS in_raw"), staged.selectExpr(*ATTEMPT, "1 AS in_staging")
     )
     return (
-        held.join(attempts.selectExpr(*ATTEMPT, *logged), ATTEMPT, "full")
+        held.groupBy(BY_ATTEMPT)
+        .agg(*sql("count(in_raw) AS raw_rows", "count(in_staging) AS staged_rows"))
+        .join(attempts.selectExpr(*ATTEMPT, *logged), BY_ATTEMPT, "full")
         .fillna(0, ["raw_rows", "staged_rows"])
         .select(*ATTEMPT, "status", "logged_raw", "raw_rows", "logged_staged", "staged_rows")
     )
@@ -37,14 +36,6 @@ def count_findings(attempts: DataFrame, raw: DataFrame, staged: DataFrame) -> Da
 
 def curated_findings(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """The bars whose curated hash or revision count is not what their raw history implies."""
-    history = aggregate(
-        Timeline.of_runs(raw, BAR).walk(raw, F.col("row_hash")),
-        BAR,
-        "max(run_id) AS raw_run_id",
-        "max_by(row_hash, run_id) AS raw_hash",
-        "count_if(row_hash != carried) AS raw_changes",
-    )
-    held = curated.selectExpr(*BAR, "row_hash AS curated_hash", "revision_count")
     finding = """CASE
         WHEN curated_hash IS NULL THEN 'unmerged'
         WHEN raw_hash IS NULL THEN 'no_raw'
@@ -52,8 +43,21 @@ def curated_findings(raw: DataFrame, curated: DataFrame) -> DataFrame:
         WHEN raw_changes != revision_count THEN 'other_count'
     END AS finding"""
     evidence = ["raw_run_id", "raw_hash", "curated_hash", "raw_changes", "revision_count"]
-    compared = history.join(held, BAR, "full").selectExpr(*BAR, finding, *evidence)
-    return compared.where("finding IS NOT NULL")
+    return (
+        Timeline.of_runs(raw, BY_BAR)
+        .walk(raw, F.col("row_hash"))
+        .groupBy(BY_BAR)
+        .agg(
+            *sql(
+                "max(run_id) AS raw_run_id",
+                "max_by(row_hash, run_id) AS raw_hash",
+                "count_if(row_hash != carried) AS raw_changes",
+            )
+        )
+        .join(curated.withColumnRenamed("row_hash", "curated_hash"), BY_BAR, "full")
+        .selectExpr(*BAR, finding, *evidence)
+        .where("finding IS NOT NULL")
+    )
 
 
 def layer_samples(raw: DataFrame, staged: DataFrame, size: int = 2) -> DataFrame:
@@ -69,7 +73,7 @@ def layer_samples(raw: DataFrame, staged: DataFrame, size: int = 2) -> DataFrame
             "raw_row_count",
         ),
     )
-    earliest = Window.partitionBy("layer", *ATTEMPT).orderBy("trading_date")
+    earliest = Window.partitionBy(*BY_ATTEMPT, "layer").orderBy("trading_date")
     return (
         layers.withColumn("sample_no", F.row_number().over(earliest))
         .where(f"sample_no <= {size}")

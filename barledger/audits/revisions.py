@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
-from barledger.functions.windows import so_far, throughout
 from barledger.functions.dates import utc_date
+from barledger.functions.frames import sql
+from barledger.functions.windows import so_far, throughout
+from barledger.operators.staging import admitted_rows
 from barledger.scaling.timeline import Timeline
-from barledger.schemas import BAR, MEASURES
+from barledger.schemas import BAR, BY_BAR, MEASURES
+
+IS_REVISION = "previous.row_hash != row_hash"
 
 
-def revisions(raw: DataFrame) -> DataFrame:
-    """The rows whose hash differs from their bar's row of the run before, which is ``previous``."""
-    walked = Timeline.of_runs(raw, BAR).walk(raw, F.struct("run_id", "row_hash", *MEASURES))
-    return walked.withColumnRenamed("carried", "previous").where("previous.row_hash != row_hash")
+def with_previous(raw: DataFrame) -> DataFrame:
+    """Add the bar's row of the run before as ``previous``, and whether this one ``is_last``."""
+    walked = Timeline.of_runs(raw, BY_BAR).walk(raw, F.struct("run_id", "row_hash", *MEASURES))
+    return walked.selectExpr(*raw.columns, "carried AS previous", "position = total AS is_last")
 
 
-def revision_alerts(raw: DataFrame) -> DataFrame:
-    """One alert per revision. ``changed_fields`` is empty if only the spelling changed."""
+def revision_alerts(compared: DataFrame) -> DataFrame:
+    """One alert for each row of ``with_previous`` that revises its bar.
+
+    ``changed_fields`` is empty if only the spelling changed.
+    """
     changed = ", ".join(f"if({name} != previous.{name}, '{name}', NULL)" for name in MEASURES)
-    return revisions(raw).selectExpr(
+    return compared.where(IS_REVISION).selectExpr(
         "raw_id",
         *BAR,
         "run_id",
@@ -32,13 +38,16 @@ def revision_alerts(raw: DataFrame) -> DataFrame:
 
 def bar_versions(raw: DataFrame) -> DataFrame:
     """One row per stretch of runs in which a bar kept its hash, so A, B, A is three versions."""
-    timeline = Timeline.of_runs(raw, BAR)
+    timeline = Timeline.of_runs(raw, BY_BAR)
     starts = (
         timeline.walk(raw, F.col("row_hash"))
         .where("carried IS DISTINCT FROM row_hash")
-        .selectExpr(*raw.columns, "total - position + 1 AS rows_onward")
+        .selectExpr(
+            *BAR, *MEASURES, "row_hash", "run_id", "ingested_at", "total - position + 1 AS onward"
+        )
     )
-    return timeline.walk(starts, F.struct("ingested_at", "rows_onward"), backwards=True).selectExpr(
+    following = timeline.walk_again(starts, F.struct("ingested_at", "onward"), backwards=True)
+    return following.selectExpr(
         *BAR,
         "total - position + 1 AS version_no",
         *MEASURES,
@@ -46,21 +55,49 @@ def bar_versions(raw: DataFrame) -> DataFrame:
         "run_id AS first_run_id",
         "ingested_at AS valid_from",
         "carried.ingested_at AS valid_to",
-        "rows_onward - coalesce(carried.rows_onward, 0) AS times_seen",
+        "onward - coalesce(carried.onward, 0) AS times_seen",
     )
 
 
 def revision_lag_profile(raw: DataFrame) -> DataFrame:
-    """Revisions by provider and days since the bar. ``covered_share`` shows what an overlap sees."""
-    lagged = revisions(raw).withColumn("lag_days", F.datediff(utc_date("ingested_at"), "trading_date"))
+    """Revisions by provider and days since the bar. ``covered_share`` is what an overlap sees."""
     same_values = " AND ".join(f"{name} = previous.{name}" for name in MEASURES)
-    counts = aggregate(
-        lagged,
-        ["provider", "lag_days"],
-        "count(*) AS revisions",
-        f"count_if({same_values}) AS text_only",
-        "count_if(close != previous.close) AS close_changes",
-    )
     lags = Window.partitionBy("provider").orderBy("lag_days")
     share = F.sum("revisions").over(so_far(lags)) / F.sum("revisions").over(throughout(lags))
-    return counts.withColumn("covered_share", share)
+    return (
+        with_previous(raw)
+        .where(IS_REVISION)
+        .withColumn("lag_days", F.datediff(utc_date("ingested_at"), "trading_date"))
+        .groupBy("provider", "lag_days")
+        .agg(
+            *sql(
+                "count(*) AS revisions",
+                f"count_if({same_values}) AS text_only",
+                "count_if(close != previous.close) AS close_changes",
+            )
+        )
+        .withColumn("covered_share", share)
+    )
+
+
+def curated_from_raw(raw: DataFrame) -> DataFrame:
+    """The curated table that merging every run in turn would give, from one pass over all of them.
+
+    Raw does not know when a run was staged, so both times are those of landing.
+    """
+    latest = ", ".join([*MEASURES, "row_hash", "ingested_at AS last_ingested_at"])
+    return (
+        Timeline.of_runs(raw, BY_BAR)
+        .walk(admitted_rows(raw), F.col("row_hash"))
+        .groupBy(BY_BAR)
+        .agg(
+            *sql(
+                f"max_by(struct({latest}), run_id) AS latest",
+                "min_by(ingested_at, run_id) AS first_ingested_at",
+                "max(run_id) AS last_run_id",
+                "count_if(row_hash != carried) AS revision_count",
+            )
+        )
+        .selectExpr("*", "latest.*", "revision_count > 0 AS is_revised")
+        .drop("latest")
+    )

@@ -1,0 +1,269 @@
+"""The command line: a subcommand for each job that an operator or a scheduler starts."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barledger import schemas
+from barledger.audits.constraints import audit_tables
+from barledger.audits.reconciliation import layer_samples
+from barledger.operators.planning import OVERLAP_DAYS
+from barledger.operators.report import HEADING
+from barledger.operators.runlog import ATTEMPT_COUNTS
+from barledger.operators.watchlist import starter_symbols
+from barledger.plans import catalog, load, maintenance, watchlist
+from barledger.plans.export import export_bars
+from barledger.plans.feed import load_feed
+from barledger.plans.fetch import DEFAULT_CONNECTIONS, fetch_files
+from barledger.plans.report import write_report
+from barledger.plans.run import Run
+from barledger.session import build_session
+from barledger.sources.filesystem import Folder
+from barledger.sources.landing import read_landing_folder, stream_landing_folder
+from barledger.sources.scratch import new_folder
+from barledger.sources.store import Store
+from barledger.sources.tables import read_parquet, table_path
+from barledger.streaming.deliveries import start_delivery_load
+
+# The console shows this many rows of a result. Whole results go to files.
+SHOWN_ROWS = 50
+
+Arguments = argparse.Namespace
+
+_TABLES = {spec.name: spec for spec in schemas.STORE_TABLES}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand. The exit status is 1 if a load was refused, else 0."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("barledger").setLevel(logging.INFO)
+    spark = build_session()
+    adopted = _tables_in(Folder(spark, args.adopt)) if args.adopt else None
+    try:
+        args.command(Store(spark, args.store, adopted), args)
+    except load.LoadRefused as refusal:
+        print(f"barledger: {refusal}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def init_command(store: Store, args: Arguments) -> None:
+    """Create the store, empty or from existing tables, and count what it holds."""
+    catalog.publish(store)
+    _show(catalog.describe(store.spark))
+
+
+def load_command(store: Store, args: Arguments) -> None:
+    """Load every active series from its file. Repeat the run id and clock to restart a run."""
+    run = _run(args, refresh=args.refresh, full_history=args.full_history, only_failed=args.failed)
+    _seed(store, args)
+    if args.url_template:
+        files = fetch_files(store, run, args.url_template, args.connections)
+    else:
+        files = read_landing_folder(store.spark, args.landing)
+    load.run_load(store, files, run)
+    _summarise(store, [run])
+    if args.verbose:
+        staged = store.staged_bars.read().where(F.col("run_id") == run.run_id)
+        _show(layer_samples(store.raw_bars.written(run.run_id), staged))
+
+
+def load_feed_command(store: Store, args: Arguments) -> None:
+    """Load a Parquet table of pushed records."""
+    run = _run(args, job="feed")
+    load_feed(store, read_parquet(store.spark, [args.feed], schemas.FEED_ROWS.schema), run)
+    _summarise(store, [run])
+
+
+def catch_up_command(store: Store, args: Arguments) -> None:
+    """Load each delivery of a landing folder that has not been loaded yet, oldest first."""
+    _seed(store, args)
+    files = read_landing_folder(store.spark, args.landing)
+    _summarise(store, load.catch_up(store, files, **_settings(args)))
+
+
+def watch_command(store: Store, args: Arguments) -> None:
+    """Load deliveries as they are moved into a landing folder."""
+    _seed(store, args)
+    files = stream_landing_folder(store.spark, args.landing)
+    start_delivery_load(files, store, every=args.every, **_settings(args)).awaitTermination()
+
+
+def resume_command(store: Store, args: Arguments) -> None:
+    """Finish the attempts that stopped runs left open, and close those runs."""
+    run = Run.at(args.clock, job="repair")
+    load.resume_attempts(store, run)
+    maintenance.close_finished_runs(store)
+    _summarise(store, [run])
+
+
+def rebuild_command(store: Store, args: Arguments) -> None:
+    """Rebuild curated and the watermarks from raw, perhaps leaving bad runs out."""
+    maintenance.rebuild_curated(store, Run.at(args.clock, job="repair"), args.without_run)
+
+
+def add_command(store: Store, args: Arguments) -> None:
+    """Add or reactivate symbols. The next load backfills the new ones."""
+    watchlist.add_symbols(store, _requests(store, args, args.notes))
+
+
+def remove_command(store: Store, args: Arguments) -> None:
+    """Deactivate symbols. Their history is kept."""
+    watchlist.remove_symbols(store, _requests(store, args))
+
+
+def report_command(store: Store, args: Arguments) -> None:
+    """Write the watchlist report as text, and print its first lines."""
+    path = args.out or new_folder(store.spark, "report")
+    lines = write_report(store, path).orderBy("line_no").take(SHOWN_ROWS)
+    print(*HEADING, *[row.line for row in lines], f"The whole report is in {path}", sep="\n")
+
+
+def export_command(store: Store, args: Arguments) -> None:
+    """Export the curated bars as CSV."""
+    _show(export_bars(store, args.out))
+
+
+def sql_command(store: Store, args: Arguments) -> None:
+    """Run a SQL statement over the store's tables and views."""
+    catalog.publish(store)
+    result = store.spark.sql(args.statement)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        _show(result)
+
+
+def audit_command(store: Store, args: Arguments) -> None:
+    """Count the violations of every declared rule."""
+    _show(audit_tables({name: store.table(spec).read() for name, spec in _TABLES.items()}))
+
+
+def compact_command(store: Store, args: Arguments) -> None:
+    """Rewrite a table as one folder, and list the folders that are no longer needed."""
+    table = store.table(_TABLES[args.table])
+    table.compact(args.buckets)
+    print(*table.obsolete_folders(), sep="\n")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barledger", description="Keep a store of market bars.")
+    parser.add_argument("--store", required=True, help="the store's folder")
+    parser.add_argument(
+        "--clock",
+        type=_moment,
+        default=datetime.now(UTC).replace(microsecond=0),
+        help="the time to stamp rows with, in ISO format and by default in UTC (default: now)",
+    )
+    parser.set_defaults(adopt=None)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable[[Store, Arguments], None]) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    init = add("init", init_command)
+    init.add_argument("--adopt", help="a folder of <table>.parquet to start from, read in place")
+
+    files = _with_run_options(add("load", load_command))
+    source = files.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="read the files of this landing folder")
+    source.add_argument("--url-template", help="download from here; takes {provider} and {symbol}")
+    files.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+    files.add_argument("--refresh", action="store_true", help="do not reuse cached files")
+    files.add_argument("--full-history", action="store_true", help="ignore the watermarks")
+    files.add_argument("--failed", action="store_true", help="only series that failed last time")
+    files.add_argument("--verbose", action="store_true", help="show samples of raw and staging")
+    files.add_argument("--run-id", help="default: made from the clock")
+
+    feed = _with_run_options(add("load-feed", load_feed_command))
+    feed.add_argument("feed")
+    feed.add_argument("--run-id", help="default: made from the clock")
+
+    _with_run_options(add("catch-up", catch_up_command)).add_argument("landing")
+    watch = _with_run_options(add("watch", watch_command))
+    watch.add_argument("landing")
+    watch.add_argument("--every", help="such as '1 minute' (default: stop when caught up)")
+
+    add("resume", resume_command)
+    add("rebuild", rebuild_command).add_argument("--without-run", action="append", default=[])
+
+    _with_symbols(add("add", add_command)).add_argument("--notes")
+    _with_symbols(add("remove", remove_command))
+
+    add("report", report_command).add_argument("--out", help="a new folder for the text")
+    add("export", export_command).add_argument("out", help="a new folder")
+    statement = add("sql", sql_command)
+    statement.add_argument("statement")
+    statement.add_argument("--out", help="a new folder for the whole result, as Parquet")
+
+    add("audit", audit_command)
+    compact = add("compact", compact_command)
+    compact.add_argument("table", choices=list(_TABLES))
+    compact.add_argument("--buckets", type=int, help="lay bars out in this many buckets of series")
+    return parser
+
+
+def _with_run_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--provider", help="only this provider, which gets starter symbols if new")
+    parser.add_argument("--overlap-days", type=int, default=OVERLAP_DAYS)
+    parser.add_argument("--environment", default="dev", help="the last part of run ids")
+    return parser
+
+
+def _with_symbols(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("provider")
+    parser.add_argument("symbols", nargs="+")
+    return parser
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _tables_in(folder: Folder) -> dict[str, str]:
+    present = [spec for name, spec in _TABLES.items() if folder.exists(f"{name}.parquet")]
+    if not present:
+        raise FileNotFoundError(f"{folder.path} holds none of the store's tables")
+    return {spec.name: table_path(folder.path, spec) for spec in present}
+
+
+def _settings(args: Arguments) -> dict:
+    return {name: getattr(args, name) for name in ("provider", "overlap_days", "environment")}
+
+
+def _run(args: Arguments, **settings) -> Run:
+    run = Run.at(args.clock, **_settings(args), **settings)
+    return replace(run, run_id=args.run_id or run.run_id)
+
+
+def _seed(store: Store, args: Arguments) -> None:
+    if args.provider:
+        watchlist.seed_defaults(store, starter_symbols(store.spark, args.provider), args.clock)
+
+
+def _requests(store: Store, args: Arguments, notes: str | None = None) -> DataFrame:
+    rows = [
+        (number, args.provider, symbol, None, notes, args.clock)
+        for number, symbol in enumerate(args.symbols)
+    ]
+    return store.spark.createDataFrame(rows, schemas.WATCHLIST_COMMANDS.schema)
+
+
+def _summarise(store: Store, runs: Sequence[Run]) -> None:
+    outcome = ["run_id", "status", "error"]
+    counts = [F.count("*").alias("series"), *[F.sum(name).alias(name) for name in ATTEMPT_COUNTS]]
+    _show(load.run_outcomes(store, runs).groupBy(outcome).agg(*counts).orderBy(outcome))
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)

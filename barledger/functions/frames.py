@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *expressions: str) -> DataFrame:
-    """``groupBy(keys).agg(...)`` with the aggregates written in SQL."""
-    return rows.groupBy(*keys).agg(*map(F.expr, expressions))
+def sql(*expressions: str) -> list[Column]:
+    """Columns from SQL expressions, for ``agg``, which has no counterpart of ``selectExpr``."""
+    return [F.expr(expression) for expression in expressions]
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -18,6 +18,11 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def keys_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows with these columns in front, in this order."""
+    return rows.selectExpr(*keys, *[name for name in rows.columns if name not in keys])
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that will be filtered on.
 
@@ -25,3 +30,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse the same text several times. It does not look through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def fresh_ids(after: int) -> Column:
+    """Unique numbers above ``after`` that tasks hand out without talking to each other.
+
+    The task is in the low bits, so a write of many tasks uses up far fewer numbers than it would
+    with ``monotonically_increasing_id`` alone.
+    """
+    row_in_task = f"monotonically_increasing_id() % {1 << 33}"
+    return F.expr(f"{after + 1}L + ({row_in_task}) * {1 << 20} + spark_partition_id()")

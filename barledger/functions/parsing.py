@@ -16,24 +16,38 @@ _NUMBER = rf"(?i)\A{SPACE}*+(?:[+-](?=nan))?([+-]?(?:{_DECIMAL}|inf(?:inity)?)|n
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 
 
-def parse_date(text: str) -> Column:
-    """The column as a date if it is year-month-day of a real day, else null."""
-    return F.when(F.col(text).rlike(_DATE), F.col(text).try_cast("date"))
+def date_sql(text: str) -> str:
+    """SQL for the text as a date if it is year-month-day of a real day, else null."""
+    return f"if({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)"
 
 
-def parse_number(text: str) -> Column:
-    """The column as a double if it is a decimal, ``nan`` or an infinity, else null."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+def parse_number(text: str, is_plain: str = "false") -> Column:
+    """The column as a double if it is a decimal, ``nan`` or an infinity, else null.
 
+    Where ``is_plain`` holds, the costly pattern is skipped.
+    """
+    checked = f"regexp_extract({text}, r'{_NUMBER}', 1)"
+    return F.expr(f"try_cast(if({is_plain}, {text}, {checked}) AS double)")
 
-def split_fields(line: str, wanted: int) -> Column:
-    """A CSV line as an array whose first ``wanted`` items are its fields, quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", wanted + 1))
 
+def all_plain(*texts: str) -> Column:
+    """Whether the texts are only digits and dots, on which the cast and the grammar agree."""
+    return F.expr(rf"concat({', '.join(texts)}) RLIKE r'\A[0-9.]*+\z'")
 
-def field_text(fields: str, index: int) -> Column:
-    """The text of one field of ``split_fields``, without its quotes; null if the line lacks it."""
-    item = f"get({fields}, {index})"
-    unquoted = f"""regexp_replace(substr({item}, 2), '"("?)', '$1')"""
-    return F.expr(f"""if(startswith({item}, '"'), {unquoted}, {item})""")
+
+def fields_sql(line: str, wanted: int) -> str:
+    """SQL for an array whose first ``wanted`` items are a CSV line's fields, quotes still on."""
+    quoted = f"regexp_extract_all(',' || {line}, r'{_FIELD}', 1)"
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ',', {wanted + 1}))"""
+
+
+def unquoted_sql(field: str) -> str:
+    """SQL for the text of a field: without enclosing quotes, and with doubled ones made single."""
+    inside = f"""regexp_replace(substr({field}, 2), '"("?)', '$1')"""
+    return f"""if(startswith({field}, '"'), {inside}, {field})"""
+
+
+def first_field_sql(line: str) -> str:
+    """SQL for the text of a line's first field, found without splitting the others."""
+    quoted = unquoted_sql(f"regexp_extract(',' || {line}, r'{_FIELD}', 1)")
+    return f"""if(startswith({line}, '"'), {quoted}, substring_index({line}, ',', 1))"""

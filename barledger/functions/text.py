@@ -31,12 +31,6 @@ def series_url(template: str = URL_TEMPLATE) -> Column:
     return F.replace(with_provider, F.lit("{symbol}"), request_symbol())
 
 
-def series_market() -> Column:
-    """The market code after the symbol's last dot, or empty text."""
-    suffix = F.regexp_extract("provider_symbol", r"\.([^.]*)\z", 1)
-    return F.upper(strip_space(suffix))
-
-
 def row_hash() -> Column:
     """SHA-256 of the series and the six texts exactly as sent; null if a field is missing.
 

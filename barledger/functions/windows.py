@@ -8,16 +8,16 @@ that repeat bars, such as raw and the logs, go through ``barledger.scaling.timel
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barledger.schemas import SERIES
+from barledger.schemas import BY_SERIES
 
 
 def history() -> WindowSpec:
     """A series' bars, oldest first."""
-    return Window.partitionBy(*SERIES).orderBy("trading_date")
+    return Window.partitionBy(BY_SERIES).orderBy("trading_date")
 
 
 def newest_first() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy(F.desc("trading_date"))
+    return Window.partitionBy(BY_SERIES).orderBy(F.desc("trading_date"))
 
 
 def last_bars(count: int) -> WindowSpec:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.windows import history, throughout
-from barledger.models.moments import Moments, bounded, collect_moments
+from barledger.models.moments import bounded, collect_moments
 from barledger.schemas import BAR
 from barledger.sources.scratch import materialize
 
@@ -24,13 +24,18 @@ MIN_VARIANCE = 0.01
 # A price move counts in units of the series' median move, but of no less than this.
 SMALLEST_USUAL_MOVE = 0.002
 
+# Infinite prices are legal, and enter the features at this size.
+LARGEST_FEATURE = 1e4
+
 _PRICE_MOVES = {
     "close_jump": "move",
     # A wrong close is undone by the next bar, and real news is not.
     "close_spike": "if(move * next_move < 0, least(abs(move), abs(next_move)), 0)",
     "open_gap": "ln(open) - ln(close) + move",
     "wide_range": "ln(high) - ln(low)",
-    "outside_range": "greatest(ln(greatest(open, close)) - ln(high), ln(low) - ln(least(open, close)), 0)",
+    "outside_range": (
+        "greatest(ln(greatest(open, close)) - ln(high), ln(low) - ln(least(open, close)), 0)"
+    ),
 }
 _FEATURES = {
     **{name: f"({move}) / usual_move" for name, move in _PRICE_MOVES.items()},
@@ -42,17 +47,17 @@ _FEATURES = {
 def bar_features(bars: DataFrame) -> DataFrame:
     """Each bar's moves, range and volume, on the scale of its series."""
     series = history()
-    usual_move = F.expr("percentile_approx(abs(move), 0.5)").over(throughout(series))
+    usual_move = F.percentile_approx(F.abs("move"), 0.5).over(throughout(series))
+    context = {
+        "next_move": F.lead("move").over(series),
+        "usual_move": F.greatest(usual_move, F.lit(SMALLEST_USUAL_MOVE)),
+        "usual_log_volume": F.percentile_approx(F.ln("volume"), 0.5).over(throughout(series)),
+    }
+    features = [f"{bounded(value, LARGEST_FEATURE)} AS {name}" for name, value in _FEATURES.items()]
     return (
         bars.withColumn("move", F.ln("close") - F.ln(F.lag("close").over(series)))
-        .withColumns(
-            {
-                "next_move": F.lead("move").over(series),
-                "usual_move": F.greatest(usual_move, F.lit(SMALLEST_USUAL_MOVE)),
-                "usual_log_volume": F.expr("percentile_approx(ln(volume), 0.5)").over(throughout(series)),
-            }
-        )
-        .selectExpr(*BAR, *[f"{bounded(value, 1e4)} AS {name}" for name, value in _FEATURES.items()])
+        .withColumns(context)
+        .selectExpr(*BAR, *features)
     )
 
 
@@ -62,7 +67,7 @@ def bad_bar_scores(bars: DataFrame) -> DataFrame:
     mean, covariance = np.zeros(len(_FEATURES)), 4 * np.eye(len(_FEATURES))
     for _ in range(REFITS):
         ordinary = features.where(f"{_distance(mean, covariance)} <= {ORDINARY_SCORE}")
-        fitted: Moments | None = collect_moments(ordinary, list(_FEATURES)).get(())
+        fitted = collect_moments(ordinary, list(_FEATURES)).get(())
         if fitted:
             mean, covariance = fitted.mean, fitted.covariance + MIN_VARIANCE * np.eye(len(mean))
 

@@ -20,7 +20,7 @@ REFINEMENTS = 5
 
 
 def garch_fit(bars: DataFrame) -> DataFrame:
-    """Each series' most likely ``alpha`` and ``beta``, and its volatility forecast for the next bar."""
+    """Each series' most likely ``alpha`` and ``beta``, and the volatility of its next bar."""
     fitted = ["long_variance", "alpha", "beta", "log_likelihood", "next_volatility"]
     result = dict(SERIES_TYPES, n=LONG, **dict.fromkeys(fitted, DOUBLE))
     fits = map_histories(bars.select(*BAR, "close"), _fit_kernel, result)
@@ -69,7 +69,8 @@ def _fit_kernel(series: Groups) -> dict:
         search.consider(grid[: GRID_POINTS - used], beta)
     for halving, beta_sign in product(range(1, REFINEMENTS + 1), [0, -1, 1]):
         step = 1 / (GRID_POINTS * 2**halving)
-        search.consider([search.alpha + sign * step for sign in (0, -1, 1)], search.beta + beta_sign * step)
+        alphas = [search.alpha + sign * step for sign in (0, -1, 1)]
+        search.consider(alphas, search.beta + beta_sign * step)
     return series.per_group(SERIES) | {
         "n": series.sizes - 1,
         "long_variance": search.variance,

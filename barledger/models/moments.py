@@ -5,13 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-
-from barledger.functions.frames import aggregate
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums of products of the features, with a constant 1 as feature zero. They add across groups."""
+    """Sums of products of the features, feature zero being a constant 1. They add across groups."""
 
     sums: np.ndarray
 
@@ -38,7 +37,7 @@ def collect_moments(
     terms = ["1D", *features]
     upper = np.triu_indices(len(terms))
     products = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))
-    totals = aggregate(rows, keys, f"array({products}) AS sums").where("sums[0] > 0")
+    totals = rows.groupBy(*keys).agg(F.expr(f"array({products}) AS sums")).where("sums[0] > 0")
     groups = {}
     for *key, sums in totals.collect():
         matrix = np.zeros((len(terms), len(terms)))

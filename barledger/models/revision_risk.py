@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from barledger.functions import rules
 from barledger.functions.dates import utc_date
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.functions.windows import before, history
-from barledger.schemas import BAR, MEASURES
+from barledger.schemas import BAR, BY_BAR, MEASURES
 from barledger.sources.scratch import materialize
 
 # Hashing gives each provider a weight of its own without a pass to list them.
@@ -38,15 +38,13 @@ def revision_examples(raw: DataFrame, cutoff: date) -> DataFrame:
     A series' record counts only its earlier examples from before ``cutoff``, so no bar's features
     depend on its own outcome, or on that of any bar which is being scored.
     """
-    first_rows = aggregate(
-        raw,
-        BAR,
-        f"min_by(struct({', '.join(MEASURES)}, ingested_at), run_id) AS first_row",
-        "min(row_hash) != max(row_hash) AS revised",
-    ).selectExpr(*BAR, "revised", "first_row.*")
+    first_row = f"min_by(struct({', '.join(MEASURES)}, ingested_at), run_id) AS first_row"
     trains, earlier = f"trading_date < DATE '{cutoff}'", before(history())
     return (
-        first_rows.where(utc_date("ingested_at") == F.col("trading_date"))
+        raw.groupBy(BY_BAR)
+        .agg(*sql(first_row, "min(row_hash) != max(row_hash) AS revised"))
+        .selectExpr(*BAR, "revised", "first_row.*")
+        .where(utc_date("ingested_at") == F.col("trading_date"))
         .withColumns(
             {
                 "revised_before": F.expr(f"count_if({trains} AND revised)").over(earlier),

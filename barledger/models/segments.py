@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.operators.indicators import with_returns
-from barledger.schemas import SERIES
+from barledger.schemas import BY_SERIES, SERIES
 from barledger.sources.scratch import materialize
 
 MIN_BARS = 21
@@ -23,8 +23,8 @@ _TRAITS = {
 def series_traits(bars: DataFrame) -> DataFrame:
     """The typical move, mean range and liquidity of each series with enough bars."""
     traits = [f"{value} AS {name}" for name, value in _TRAITS.items()]
-    per_series = aggregate(with_returns(bars), SERIES, "count(*) AS bars", *traits)
-    return per_series.where(f"bars >= {MIN_BARS}").drop("bars")
+    per_series = with_returns(bars).groupBy(BY_SERIES).agg(*sql("count(*) AS bars", *traits))
+    return per_series.where(f"bars >= {MIN_BARS}").select(*SERIES, *_TRAITS)
 
 
 def series_segments(bars: DataFrame, segments: int = 6) -> DataFrame:

@@ -1,13 +1,11 @@
 """Returns, moving averages and rolling variance. Frames count bars, not days."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import keys_first, sql
 from barledger.functions.windows import growth, history, last_bars, newest_first
-from barledger.schemas import BAR, SERIES
+from barledger.schemas import BAR, BY_BAR, BY_SERIES, SERIES
 
 SHORT_BARS = 20
 LONG_BARS = 50
@@ -50,6 +48,17 @@ def tech_indicators(bars: DataFrame) -> DataFrame:
     return with_indicators(bars).selectExpr(*BAR, "close", *INDICATORS)
 
 
+def return_moments(bars: DataFrame) -> DataFrame:
+    """The count, mean and mean square of the returns in each bar's frame, full or not."""
+    frame = last_bars(VARIANCE_RETURNS)
+    return with_returns(bars).select(
+        *BAR,
+        F.count("daily_return").over(frame).alias("returns"),
+        F.avg("daily_return").over(frame).alias("mean_return"),
+        F.expr("avg(daily_return * daily_return)").over(frame).alias("mean_square"),
+    )
+
+
 def latest_close(curated: DataFrame) -> DataFrame:
     """Each series' newest bar. Spark cuts to one row per series before it shuffles."""
     newest = curated.withColumn("age", F.row_number().over(newest_first())).where("age = 1")
@@ -63,52 +72,52 @@ def latest_close(curated: DataFrame) -> DataFrame:
     )
 
 
-def recent_bars(bars: DataFrame) -> DataFrame:
-    """The bars that a series' latest indicators depend on; ``age`` is 1 for the newest."""
-    aged = bars.withColumn("age", F.row_number().over(newest_first()))
-    return aged.where(f"age <= {LOOK_BACK}")
-
-
-def latest_indicators(bars: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def latest_indicators(bars: DataFrame, *also: Column) -> DataFrame:
     """The last row of ``tech_indicators`` for each series, without computing the others.
 
-    Older bars are cut before the shuffle, and one aggregate replaces the sliding frames. ``also``
-    lists further aggregates over the bars that remain.
+    Bars beyond the longest frame are cut before the shuffle, and one aggregate replaces the sliding
+    frames. ``also`` are further aggregates over the bars that remain.
     """
-    returns = recent_bars(bars).withColumn(
-        "daily_return", growth("close", F.lead("close").over(newest_first()))
-    )
     framed = f"if(age <= {VARIANCE_RETURNS}, daily_return, NULL)"
-    return aggregate(
-        returns,
-        SERIES,
-        "max(trading_date) AS latest_date",
-        "min_by(close, age) AS latest_close",
-        "min_by(daily_return, age) AS daily_return",
-        f"avg(if(age <= {SHORT_BARS}, close, NULL)) AS sma_20",
-        f"avg(if(age <= {LONG_BARS}, close, NULL)) AS sma_50",
-        f"""CASE
-            WHEN count({framed}) < {VARIANCE_RETURNS} THEN NULL
-            WHEN min({framed}) = max({framed}) THEN 0
-            ELSE var_pop({framed})
-        END AS var_20d""",
-        *also,
+    variance = f"""CASE
+        WHEN count({framed}) < {VARIANCE_RETURNS} THEN NULL
+        WHEN min({framed}) = max({framed}) THEN 0
+        ELSE var_pop({framed})
+    END AS var_20d"""
+    return (
+        bars.withColumn("age", F.row_number().over(newest_first()))
+        .where(f"age <= {LOOK_BACK}")
+        .withColumn("daily_return", growth("close", F.lead("close").over(newest_first())))
+        .groupBy(BY_SERIES)
+        .agg(
+            *sql(
+                "max(trading_date) AS latest_date",
+                "min_by(close, age) AS latest_close",
+                "min_by(daily_return, age) AS daily_return",
+                f"avg(if(age <= {SHORT_BARS}, close, NULL)) AS sma_20",
+                f"avg(if(age <= {LONG_BARS}, close, NULL)) AS sma_50",
+                variance,
+            ),
+            *also,
+        )
+        .transform(keys_first, SERIES)
     )
 
 
 def refreshed_indicators(curated: DataFrame, staged: DataFrame) -> DataFrame:
     """The rows of ``tech_indicators`` that change once ``staged`` is laid over ``curated``."""
     closes = curated.selectExpr(*BAR, "close")
-    changed = staged.selectExpr(*BAR, "close").join(closes, [*BAR, "close"], "left_anti")
+    changed = staged.selectExpr(*BAR, "close").join(closes, [*BY_BAR, "close"], "left_anti")
     overlaid = (
-        closes.join(changed, SERIES, "left_semi")
+        closes.join(changed, BY_SERIES, "left_semi")
         .selectExpr("*", "false AS changed")
         .unionByName(changed.selectExpr("*", "true AS changed"))
-        .repartition(*SERIES)
+        .repartition(*BY_SERIES)
+        .groupBy(BY_BAR)
+        .agg(*sql("max_by(close, changed) AS close", "max(changed) AS changed"))
     )
-    bars = aggregate(overlaid, BAR, "max_by(close, changed) AS close", "max(changed) AS changed")
     return (
-        with_indicators(bars)
+        with_indicators(overlaid)
         .withColumn("affected", F.max("changed").over(last_bars(LOOK_BACK)))
         .where("affected")
         .selectExpr(*BAR, "close", *INDICATORS)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
-from barledger.schemas import ATTEMPT, BAR, CURATED_BARS, MEASURES
+from barledger.functions.frames import sql
+from barledger.schemas import ATTEMPT, BAR, BY_BAR, CURATED_BARS, MEASURES
 
 _ACTION = """CASE
-    WHEN held IS NULL THEN 'insert'
-    WHEN held.row_hash != row_hash THEN 'revise'
-    WHEN held.last_run_id != run_id THEN 'same'
+    WHEN held.row_hash IS NULL THEN 'insert'
+    WHEN held.row_hash != new.row_hash THEN 'revise'
+    WHEN held.last_run_id != new.run_id THEN 'same'
     ELSE 'keep'
 END"""
 
@@ -24,19 +24,20 @@ def merge_changes(staged: DataFrame, curated: DataFrame) -> DataFrame:
     already and stays as it is, so merging twice changes nothing. Nothing is ever deleted.
     """
     # An outer join cannot broadcast its staged side. This semi join can, when that side is small,
-    # which spares a small run from shuffling curated. A large run shuffles it once either way.
-    matched = curated.join(staged.select(*BAR), BAR, "left_semi")
-    stored = ", ".join(name for name in CURATED_BARS.columns if name not in BAR)
+    # which spares a small run from shuffling curated. A large run shuffles it once either way,
+    # unless it is bucketed.
+    matched = curated.join(staged, BY_BAR, "left_semi")
     return (
-        staged.join(matched.selectExpr(*BAR, f"struct({stored}) AS held"), BAR, "left")
+        staged.alias("new")
+        .join(matched.alias("held"), BY_BAR, "left")
         .withColumn("action", F.expr(_ACTION))
         .selectExpr(
             *BAR,
-            *[f"if({TAKES_NEW_VALUES}, {name}, held.{name}) AS {name}" for name in MEASURES],
-            "row_hash",
-            "coalesce(held.first_ingested_at, ingested_at) AS first_ingested_at",
-            "if(action = 'keep', held.last_ingested_at, ingested_at) AS last_ingested_at",
-            "run_id AS last_run_id",
+            *[f"if({TAKES_NEW_VALUES}, new.{name}, held.{name}) AS {name}" for name in MEASURES],
+            "new.row_hash",
+            "coalesce(held.first_ingested_at, new.ingested_at) AS first_ingested_at",
+            "if(action = 'keep', held.last_ingested_at, new.ingested_at) AS last_ingested_at",
+            "new.run_id AS last_run_id",
             "coalesce(held.revision_count, 0) + if(action = 'revise', 1, 0) AS revision_count",
             "coalesce(held.is_revised, false) OR action = 'revise' AS is_revised",
             "action",
@@ -47,18 +48,23 @@ def merge_changes(staged: DataFrame, curated: DataFrame) -> DataFrame:
 
 def merge_counts(changes: DataFrame) -> DataFrame:
     """Per run and series, how many staged bars took each action, and the first that changed."""
-    return aggregate(
-        changes.withColumnRenamed("last_run_id", "run_id"),
-        ATTEMPT,
-        "count(*) AS stg_count",
-        "count_if(action = 'insert') AS ins",
-        "count_if(action = 'revise') AS upd",
-        "count_if(action = 'same') AS same",
-        "count_if(action = 'keep') AS done",
-        f"min(if({TAKES_NEW_VALUES}, trading_date, NULL)) AS first_change",
+    return (
+        changes.withColumnRenamed("last_run_id", "run_id")
+        .groupBy(ATTEMPT)
+        .agg(
+            *sql(
+                "count(*) AS stg_count",
+                "count_if(action = 'insert') AS ins",
+                "count_if(action = 'revise') AS upd",
+                "count_if(action = 'same') AS same",
+                "count_if(action = 'keep') AS done",
+                f"min(if({TAKES_NEW_VALUES}, trading_date, NULL)) AS first_change",
+            )
+        )
     )
 
 
-def with_actions(merged: DataFrame, changes: DataFrame) -> DataFrame:
-    """A merged table with the ``action`` each bar took; ``keep`` for bars that were not staged."""
-    return merged.join(changes.select(*BAR, "action"), BAR, "left").fillna({"action": "keep"})
+def merged_with_actions(curated: DataFrame, changes: DataFrame) -> DataFrame:
+    """Curated after these changes, with the ``action`` each bar took: ``keep`` if it had none."""
+    untouched = curated.join(changes, BY_BAR, "left_anti").withColumn("action", F.lit("keep"))
+    return changes.selectExpr(*CURATED_BARS.columns, "action").unionByName(untouched)

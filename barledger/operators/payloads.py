@@ -7,7 +7,8 @@ forgives a wrong header and lets one bad file fail the whole scan.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.parsing import field_text, split_fields
+from barledger.functions.frames import with_column_once
+from barledger.functions.parsing import date_sql, fields_sql, first_field_sql, unquoted_sql
 from barledger.schemas import FIELD_TEXTS, FILE
 
 # The agreed first line of a file.
@@ -17,26 +18,28 @@ HEADER = ["Date", "Open", "High", "Low", "Close", "Volume"]
 WEB_PAGE_MARKS = ["<html", "<!doctype html"]
 SCREENED_BYTES = 300
 
+# SQL for all lines of a readable payload, without their endings.
+LINES = r"split(replace(string(content), '\r\n', '\n'), '\n')"
+
 # Latin-1 maps every byte to one character, so this cannot fail on invalid UTF-8.
 _HEAD = f"decode(substring(content, 1, {SCREENED_BYTES}), 'ISO-8859-1')"
 _HEADER_LINE = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in HEADER) + r"(?:\r?\n|\z)"
-_LINES = r"split(replace(string(content), '\r\n', '\n'), '\n')"
+_NO_DATA = f"""
+    WHEN coalesce(length(content), 0) = 0 THEN 'no_payload'
+    WHEN {_HEAD} RLIKE '(?i){"|".join(WEB_PAGE_MARKS)}' THEN 'html'"""
+_UNREADABLE = f"""
+    WHEN NOT is_valid_utf8(string(content)) THEN 'bad_encoding'
+    WHEN {_HEAD} NOT RLIKE r'{_HEADER_LINE}' THEN 'bad_header'"""
 
 
 def download_refusal() -> Column:
     """``no_payload`` or ``html`` for a download that brought no data, else null."""
-    is_web_page = F.expr(_HEAD).rlike("(?i)" + "|".join(WEB_PAGE_MARKS))
-    is_empty = F.expr("coalesce(length(content), 0) = 0")
-    return F.when(is_empty, "no_payload").when(is_web_page, "html")
+    return F.expr(f"CASE {_NO_DATA} END")
 
 
 def file_refusal() -> Column:
     """The first reason why a file cannot be read, or null if it can."""
-    return F.coalesce(
-        download_refusal(),
-        F.expr("if(is_valid_utf8(string(content)), NULL, 'bad_encoding')"),
-        F.when(~F.expr(_HEAD).rlike(_HEADER_LINE), "bad_header"),
-    )
+    return F.expr(f"CASE {_NO_DATA} {_UNREADABLE} END")
 
 
 def readable_files(files: DataFrame) -> DataFrame:
@@ -50,24 +53,42 @@ def validate_files(files: DataFrame) -> DataFrame:
         *FILE,
         "bigint(coalesce(length(content), 0)) AS size_bytes",
         "coalesce(refusal, 'ok') AS verdict",
-        f"if(refusal IS NULL, size(array_remove({_LINES}, '')) - 1L, NULL) AS record_count",
+        f"if(refusal IS NULL, size(array_remove({LINES}, '')) - 1L, NULL) AS record_count",
     )
 
 
-def file_records(files: DataFrame, keep_refused: bool = False) -> DataFrame:
-    """One row per record: the file's other columns, ``line_no``, ``line`` and the six texts.
+def record_lines(files: DataFrame, keep_refused: bool = False) -> DataFrame:
+    """One row per record: the file's other columns, ``line_no`` and the ``line`` as it was sent.
 
     Refused files are skipped. With ``keep_refused`` each gives one row instead, which has the
-    reason in ``refusal`` and no texts.
+    reason in ``refusal`` and no line.
     """
-    lines = (
-        files.withColumn("refusal", file_refusal())
-        .selectExpr("*", f"posexplode_outer(if(refusal IS NULL, {_LINES}, NULL)) AS (offset, line)")
+    return (
+        with_column_once(files, "refusal", file_refusal())
+        .selectExpr("*", f"posexplode_outer(if(refusal IS NULL, {LINES}, NULL)) AS (offset, line)")
         .where("offset > 0 AND line != ''" + (" OR refusal IS NOT NULL" if keep_refused else ""))
+        .withColumn("line_no", F.expr("offset + 1L"))
+        .drop("content", "offset")
     )
-    texts = {name: field_text("fields", index) for index, name in enumerate(FIELD_TEXTS)}
+
+
+def with_line_date(lines: DataFrame) -> DataFrame:
+    """Add ``trading_date``, so that lines can be cut by date before they are split."""
+    dated = lines.withColumn("date_text", F.expr(first_field_sql("line")))
+    return with_column_once(dated, "trading_date", F.expr(date_sql("date_text")))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the six texts of each line. An empty field is empty text, and a missing one is null."""
+    items = {name: F.expr(f"get(fields, {index})") for index, name in enumerate(FIELD_TEXTS)}
     return (
-        lines.withColumn("fields", split_fields("line", len(FIELD_TEXTS)))
-        .withColumns({"line_no": F.expr("offset + 1L"), **texts})
-        .drop("content", "offset", "fields")
+        lines.withColumn("fields", F.expr(fields_sql("line", len(FIELD_TEXTS))))
+        .withColumns(items)
+        .withColumns({name: F.expr(unquoted_sql(name)) for name in FIELD_TEXTS})
+        .drop("fields")
     )
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """The records of all readable files as six texts each, with their file and line number."""
+    return with_fields(record_lines(files)).selectExpr("file_id", "line_no", *FILE, *FIELD_TEXTS)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import FLOOR_DATE, date_literal
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.functions.text import URL_TEMPLATE, series_file_name, series_url
 from barledger.operators.payloads import download_refusal
-from barledger.schemas import FILE, SERIES
+from barledger.schemas import BY_FILE, BY_SERIES, FILE, SERIES
 
 # Each load rereads this many calendar days before the watermark, to catch late corrections.
 OVERLAP_DAYS = 10
@@ -26,6 +26,11 @@ def window_start(watermark: str, overlap_days: int = OVERLAP_DAYS) -> Column:
     return F.coalesce(F.date_sub(watermark, overlap_days), date_literal(FLOOR_DATE))
 
 
+def with_watermark(series: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Add each series' ``last_success_date``, whatever its status; null for a new series."""
+    return series.join(watermarks.selectExpr(*SERIES, "last_success_date"), BY_SERIES, "left")
+
+
 def incremental_windows(
     series: DataFrame, watermarks: DataFrame, today: date, overlap_days: int = OVERLAP_DAYS
 ) -> DataFrame:
@@ -34,13 +39,13 @@ def incremental_windows(
         "date_from": window_start("last_success_date", overlap_days),
         "date_to": date_literal(today),
     }
-    marks = watermarks.selectExpr(*SERIES, "last_success_date")
-    return series.join(marks, SERIES, "left").withColumns(window).drop("last_success_date")
+    return with_watermark(series, watermarks).withColumns(window).drop("last_success_date")
 
 
 def full_windows(series: DataFrame, today: date) -> DataFrame:
     """Add a ``date_from`` and ``date_to`` that span the whole history."""
-    return series.withColumns({"date_from": date_literal(FLOOR_DATE), "date_to": date_literal(today)})
+    window = {"date_from": date_literal(FLOOR_DATE), "date_to": date_literal(today)}
+    return series.withColumns(window)
 
 
 def source_manifest(series: DataFrame, url_template: str = URL_TEMPLATE) -> DataFrame:
@@ -48,20 +53,29 @@ def source_manifest(series: DataFrame, url_template: str = URL_TEMPLATE) -> Data
     return series.withColumns({"file_name": series_file_name(), "url": series_url(url_template)})
 
 
+def delivery_of(files: DataFrame, day: date) -> DataFrame:
+    """The files that were requested for one day, however late they landed."""
+    return files.where(F.col("delivery_date") == date_literal(day))
+
+
 def newest_files(files: DataFrame) -> DataFrame:
     """The ``file_id`` that landed last under each name. No payload is read."""
-    return aggregate(files, FILE, f"max({_NEWEST}).file_id AS file_id")
+    return files.groupBy(BY_FILE).agg(F.expr(f"max({_NEWEST}).file_id AS file_id"))
 
 
 def cached_files(files: DataFrame, today: date) -> DataFrame:
     """The cache as of today: the newest earlier download of each name that brought data."""
-    kept = files.where(F.col("delivery_date") < date_literal(today)).where(download_refusal().isNull())
-    sized = kept.selectExpr(*FILE, "file_id", "landed_at", "bigint(length(content)) AS size")
-    return aggregate(
-        sized,
-        FILE,
-        f"max({_NEWEST}).file_id AS cached_file_id",
-        f"max_by(size, {_NEWEST}) AS cached_bytes",
+    return (
+        files.where(F.col("delivery_date") < date_literal(today))
+        .where(download_refusal().isNull())
+        .selectExpr(*FILE, "file_id", "landed_at", "bigint(length(content)) AS size")
+        .groupBy(BY_FILE)
+        .agg(
+            *sql(
+                f"max({_NEWEST}).file_id AS cached_file_id",
+                f"max_by(size, {_NEWEST}) AS cached_bytes",
+            )
+        )
     )
 
 
@@ -73,11 +87,10 @@ def choose_files(series: DataFrame, files: DataFrame, today: date, refresh: bool
     """
     named = series.withColumn("file_name", series_file_name())
     if refresh:
-        return named.join(newest_files(files), FILE, "left").withColumn("source", F.lit("fetch"))
-    todays = newest_files(files.where(F.col("delivery_date") == date_literal(today)))
+        return named.join(newest_files(files), BY_FILE, "left").withColumn("source", F.lit("fetch"))
     return (
-        named.join(todays, FILE, "left")
-        .join(cached_files(files, today), FILE, "left")
+        named.join(newest_files(delivery_of(files, today)), BY_FILE, "left")
+        .join(cached_files(files, today), BY_FILE, "left")
         .selectExpr(
             *named.columns,
             f"if({_REUSABLE}, cached_file_id, file_id) AS file_id",
@@ -95,9 +108,9 @@ def plan_fetches(
 ) -> DataFrame:
     """For each series with a load window: its address, and whether the cache saves a download."""
     manifest = source_manifest(windows, url_template)
-    sharing = aggregate(manifest, FILE, "count(*) AS series_on_file")
-    per_file = sharing.join(cached_files(files, today), FILE, "left")
-    return manifest.join(per_file, FILE).selectExpr(
+    sharing = manifest.groupBy(BY_FILE).agg(F.count("*").alias("series_on_file"))
+    per_file = sharing.join(cached_files(files, today), BY_FILE, "left")
+    return manifest.join(per_file, BY_FILE).selectExpr(
         *SERIES,
         "file_name",
         "url",

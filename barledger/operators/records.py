@@ -1,18 +1,17 @@
 """Type and judge text records, whether they came in files or were pushed one by one."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions import rules
-from barledger.functions.frames import aggregate, with_column_once
-from barledger.functions.parsing import parse_date, parse_number
+from barledger.functions.frames import fresh_ids, stack, with_column_once
+from barledger.functions.parsing import all_plain, date_sql, parse_number
 from barledger.functions.text import row_hash
-from barledger.functions.windows import before, history, throughout
-from barledger.operators.payloads import file_records
-from barledger.schemas import BAR, FIELD_TEXTS, FILE, MEASURES, SERIES
+from barledger.functions.windows import throughout
+from barledger.operators.payloads import record_lines, with_fields, with_line_date
+from barledger.schemas import BAR, BY_BAR, BY_SERIES, FIELD_TEXTS, MEASURE_TEXTS, MEASURES, SERIES
 
 _VERDICT = f"""CASE
     WHEN trading_date IS NULL THEN 'bad_date'
@@ -29,14 +28,21 @@ END"""
 MALFORMED = "verdict IN ('bad_date', 'bad_number')"
 LANDABLE = "verdict IN ('ok', 'bad_price')"
 
+# A record without a date is in every window, since nobody can tell where it belongs.
+IN_WINDOW = "coalesce(trading_date BETWEEN date_from AND date_to, true)"
+
 
 def with_date(records: DataFrame) -> DataFrame:
-    return with_column_once(records, "trading_date", parse_date("date_text"))
+    return with_column_once(records, "trading_date", F.expr(date_sql("date_text")))
 
 
 def with_verdict(dated: DataFrame) -> DataFrame:
     """Add the five measures and the record's ``verdict``: its first fault, or ``ok``."""
-    typed = dated.withColumns({name: parse_number(f"{name}_text") for name in MEASURES})
+    typed = (
+        dated.withColumn("is_plain", all_plain(*MEASURE_TEXTS))
+        .withColumns({name: parse_number(f"{name}_text", "is_plain") for name in MEASURES})
+        .drop("is_plain")
+    )
     return with_column_once(typed, "verdict", F.expr(_VERDICT))
 
 
@@ -45,14 +51,13 @@ def judge_records(records: DataFrame) -> DataFrame:
     return with_verdict(with_date(records)).withColumn("row_hash", row_hash())
 
 
-def judge_in_window(records: DataFrame) -> DataFrame:
-    """``judge_records`` for the records from their ``date_from`` to their ``date_to``.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """``judge_records`` for the lines of a series' file from its ``date_from`` to its ``date_to``.
 
-    Records without a date stay, since nobody can tell where they belong. The others are cut
-    before their numbers are parsed, which on a nightly load spares most of each file.
+    The others are cut before they are split, which on a nightly load spares most of each file.
     """
-    inside = with_date(records).where("coalesce(trading_date BETWEEN date_from AND date_to, true)")
-    return with_verdict(inside).withColumn("row_hash", row_hash())
+    inside = with_line_date(lines).where(IN_WINDOW)
+    return with_verdict(with_fields(inside)).withColumn("row_hash", row_hash())
 
 
 def nan_as_null(typed: DataFrame) -> DataFrame:
@@ -66,89 +71,62 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     return typed.selectExpr("record_id", *BAR, *MEASURES, "row_hash", "verdict")
 
 
-def first_per_date(judged: DataFrame, position: str, also: Sequence[str] = ()) -> DataFrame:
-    """One row per bar: its first landable record by ``position`` as the struct ``bar``, if any.
-
-    ``also`` lists further aggregates over all the bar's records.
-    """
-    record = f"struct({position}, {', '.join(MEASURES)}, row_hash)"
-    first = f"min_by({record}, if({LANDABLE}, {position}, NULL)) AS bar"
-    return aggregate(judged, BAR, first, *also)
-
-
 def sift_records(judged: DataFrame, position: str, refusal: str = "NULL") -> DataFrame:
-    """Decide what each series lands: its first good record per date, or nothing at all.
+    """Decide what each series lands: its first good record per date by ``position``, or nothing.
 
     A series with a malformed record, or with a reason in the ``refusal`` column, gives a single row
     that names the ``error``. A bad date outranks a bad number. All other rows are bars to land.
+    A series' records meet in one task, so their number must be bounded, as that of a file is.
     """
-    error = f"min(coalesce({refusal}, if({MALFORMED}, verdict, NULL))) AS error"
-    series = history()
-    dated = first_per_date(judged, position, [error]).withColumns(
-        {
-            "error": F.first("error", ignorenulls=True).over(throughout(series)),
-            "nth": F.row_number().over(series),
-        }
+    series = Window.partitionBy(BY_SERIES).orderBy("trading_date", position)
+    error = F.expr(f"coalesce({refusal}, if({MALFORMED}, verdict, NULL))")
+    return (
+        judged.where(f"{LANDABLE} OR {MALFORMED}")
+        .withColumns(
+            {
+                "error": F.first(error, ignorenulls=True).over(throughout(series)),
+                "date_before": F.lag("trading_date").over(series),
+                "nth": F.row_number().over(series),
+            }
+        )
+        .where("if(error IS NULL, trading_date IS DISTINCT FROM date_before, nth = 1)")
+        .selectExpr(*BAR, *MEASURES, "row_hash", position, "error")
     )
-    return dated.where("if(error IS NULL, bar IS NOT NULL, nth = 1)").select(*BAR, "bar.*", "error")
 
 
 def sift_files(attempts: DataFrame, files: DataFrame) -> DataFrame:
     """``sift_records`` over the file and window that each attempt names."""
     reads = attempts.selectExpr(*SERIES, "date_from", "date_to", "file_id")
     payloads = reads.join(files.selectExpr("file_id", "content"), "file_id")
-    judged = judge_in_window(file_records(payloads, keep_refused=True))
-    # A series reads one file, so one shuffle by series safely serves both steps of the sifting.
-    return sift_records(judged.repartition(*SERIES), "line_no", refusal="refusal")
+    judged = judge_lines(record_lines(payloads, keep_refused=True))
+    missing = reads.where("file_id IS NULL").selectExpr(*SERIES, "'missing_file' AS error")
+    return stack(sift_records(judged, "line_no", refusal="refusal"), missing)
+
+
+def sift_feed(feed: DataFrame, windows: DataFrame) -> DataFrame:
+    """``sift_records`` over the pushed records of the series that have a load window.
+
+    Only a bar's first record of each verdict can matter. Every task cuts its records down to those
+    before the shuffle, so a series that is pushed all day ends up no larger than any other.
+    """
+    alike = Window.partitionBy(*BY_BAR, "verdict").orderBy("record_id")
+    firsts = (
+        with_verdict(with_date(feed))
+        .withColumn("nth", F.row_number().over(alike))
+        .where("nth = 1")
+        .join(windows.selectExpr(*SERIES, "date_from", "date_to"), BY_SERIES)
+        .where(IN_WINDOW)
+    )
+    return sift_records(firsts.withColumn("row_hash", row_hash()), "record_id")
 
 
 def stamp_lineage(bars: DataFrame, run_id: str, clock: datetime, after_id: int) -> DataFrame:
     """Make bars into raw rows of a run, with unique ``raw_id`` values above ``after_id``."""
-    # With the task in the low bits, a run of many tasks uses up far fewer ids than the counter would.
-    row_in_task = f"monotonically_increasing_id() % {1 << 33}"
     return bars.withColumns(
         {
-            "raw_id": F.expr(f"{after_id + 1}L + ({row_in_task}) * {1 << 20} + spark_partition_id()"),
+            "raw_id": fresh_ids(after_id),
             "source_url": F.expr("provider || '_download'"),
             "ingested_at": F.lit(clock),
             "run_id": F.lit(run_id),
         }
     )
-
-
-def faulty_file_records(files: DataFrame) -> DataFrame:
-    """Every record of a readable file that a load would drop or fail on, whatever its window."""
-    # Whole payloads are shuffled, so their far more numerous records never are.
-    payloads = files.selectExpr("file_id", *FILE, "content").repartition("file_id")
-    judged = with_verdict(with_date(file_records(payloads)))
-    same_date = Window.partitionBy("file_id", "trading_date").orderBy("line_no")
-    return (
-        judged.withColumn("earlier", F.expr(f"count_if({LANDABLE})").over(before(same_date)))
-        .withColumn("verdict", F.expr(f"if({LANDABLE} AND earlier > 0, 'repeated_date', verdict)"))
-        .where("verdict != 'ok'")
-        .selectExpr(
-            "file_id",
-            "line_no",
-            *FILE,
-            "verdict AS reason",
-            f"if({MALFORMED} OR verdict = 'bad_price', 'fails_series', 'dropped') AS effect",
-            "line AS raw_line",
-        )
-    )
-
-
-def rejected_feed_records(judged: DataFrame, sifted: DataFrame) -> DataFrame:
-    """The judged pushed records that ``sift_records`` did not keep, each with its ``reason``."""
-    landed = sifted.where("error IS NULL").select("record_id")
-    failed = sifted.where("error IS NOT NULL").select(*SERIES, "error")
-    reason = f"""CASE
-        WHEN NOT {LANDABLE} THEN verdict
-        WHEN error IS NOT NULL THEN 'series_failed'
-        ELSE 'repeated_date'
-    END"""
-    return (
-        judged.join(landed, "record_id", "left_anti")
-        .distinct()
-        .join(failed, SERIES, "left")
-        .withColumn("reason", F.expr(reason))
-    )

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions import rules
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import keys_first
 from barledger.functions.text import two_decimals
 from barledger.operators.indicators import latest_indicators
+from barledger.operators.staging import admitted_rows
 from barledger.operators.watchlist import active_series
 from barledger.scaling.numbering import number_rows
-from barledger.schemas import ATTEMPT, BAR, SERIES
+from barledger.schemas import BY_BAR, BY_SERIES, SERIES
 
 # The lines that the text report begins with, and what separates its fields.
 HEADING = ["=== Watchlist Report ===", "symbol | date | close | ret% | sma20 | sma50 | vol20%"]
@@ -28,8 +28,7 @@ _TEXT_SOURCES = {
 
 def watchlist_report(curated: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per active series that has bars, as of its own latest bar. Nothing is annualised."""
-    latest = latest_indicators(curated).join(active_series(watchlist), SERIES)
-    return latest.selectExpr(
+    return only_series(latest_indicators(curated), active_series(watchlist)).selectExpr(
         "*",
         "daily_return * 100 AS ret_pct",
         "if(var_20d > 0, sqrt(var_20d) * 100, NULL) AS vol_pct",
@@ -48,12 +47,21 @@ def report_lines(report: DataFrame) -> DataFrame:
 def report_as_of(raw: DataFrame, watchlist: DataFrame, moment: datetime) -> DataFrame:
     """The report as it stood at a past moment, rebuilt from what raw held by then."""
     then = F.lit(moment)
-    known = raw.where(F.col("ingested_at") <= then)
-    refused = known.where(rules.BAD_PRICE).select(*ATTEMPT)
-    closes = aggregate(
-        known.join(refused, ATTEMPT, "left_anti"), BAR, "max_by(close, run_id) AS close"
+    closes = (
+        admitted_rows(raw.where(F.col("ingested_at") <= then))
+        .groupBy(BY_BAR)
+        .agg(F.max_by("close", "run_id").alias("close"))
     )
     listed = watchlist.where(
         (F.col("added_at") <= then) & (F.isnull("removed_at") | (F.col("removed_at") > then))
     )
-    return latest_indicators(closes).join(listed.select(*SERIES), SERIES)
+    return only_series(latest_indicators(closes), listed)
+
+
+def only_series(figures: DataFrame, listed: DataFrame) -> DataFrame:
+    """The figures of the ``listed`` series, which must be distinct.
+
+    Catalyst would push a semi join below the aggregate that made the figures, and shuffle every bar
+    for it. An inner join stays where there is one row per series.
+    """
+    return figures.join(listed.select(BY_SERIES), BY_SERIES).transform(keys_first, SERIES)

@@ -9,53 +9,44 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate, stack
-from barledger.schemas import ATTEMPT, SERIES
+from barledger.functions.frames import sql, stack
+from barledger.schemas import BY_ATTEMPT, BY_SERIES, SERIES
 
 ATTEMPT_COUNTS = ["raw_count", "stg_count", "ins", "upd", "same"]
 
 
-def _opening(clock: datetime, counts: list[str]) -> dict[str, Column]:
-    return {
-        "status": F.lit("partial"),
-        "started_at": F.lit(clock),
-        "ended_at": F.expr("timestamp(NULL)"),
-        **dict.fromkeys(counts, F.expr("0L")),
-    }
-
-
 def open_attempts(windows: DataFrame, run_id: str, clock: datetime) -> DataFrame:
     """An open attempt for each series with a load window."""
     identity = {"run_id": F.lit(run_id), "error_message": F.expr("string(NULL)")}
     return windows.withColumns(identity | _opening(clock, ATTEMPT_COUNTS))
 
 
-def open_runs(attempts: DataFrame, clock: datetime) -> DataFrame:
-    """An open row for each run that the attempts belong to."""
-    totals = aggregate(attempts, ["run_id"], "count(*) AS symbols_total")
-    return totals.withColumns(_opening(clock, ["symbols_success", "symbols_failed"]))
+def open_run(attempts: DataFrame, run_id: str, clock: datetime) -> DataFrame:
+    """The open row of the run that makes these attempts."""
+    opening = _opening(clock, ["symbols_success", "symbols_failed"])
+    total = attempts.selectExpr("count(*) AS symbols_total")
+    return total.withColumns({"run_id": F.lit(run_id), **opening})
 
 
 def close_attempts(
     attempts: DataFrame, landed: DataFrame, changes: DataFrame, clock: datetime
 ) -> DataFrame:
-    """Close attempts by what they ``landed`` in raw and by their ``changes`` to curated.
+    """Close attempts, one per series, by what they ``landed`` and their ``changes`` to curated.
 
     An attempt that has an ``error_message`` already keeps it. Otherwise it failed with ``no_rows``
     if it landed nothing, and with ``bad_price`` if staging refused what it landed.
     """
     steps = stack(
-        landed.selectExpr(*ATTEMPT, "'land' AS action"),
-        changes.selectExpr("last_run_id AS run_id", *SERIES, "action"),
+        landed.selectExpr(*SERIES, "'land' AS action"), changes.selectExpr(*SERIES, "action")
     )
-    counts = aggregate(
-        steps,
-        ATTEMPT,
-        "count_if(action = 'land') AS raw_count",
-        "count_if(action != 'land') AS stg_count",
-        "count_if(action = 'insert') AS ins",
-        "count_if(action = 'revise') AS upd",
-        "count_if(action = 'same') AS same",
+    counts = steps.groupBy(BY_SERIES).agg(
+        *sql(
+            "count_if(action = 'land') AS raw_count",
+            "count_if(action != 'land') AS stg_count",
+            "count_if(action = 'insert') AS ins",
+            "count_if(action = 'revise') AS upd",
+            "count_if(action = 'same') AS same",
+        )
     )
     error = """coalesce(
         error_message,
@@ -67,30 +58,30 @@ def close_attempts(
         "ended_at": F.lit(clock),
         **{name: F.expr(f"coalesce({name}, 0)") for name in ATTEMPT_COUNTS},
     }
-    return attempts.drop(*ATTEMPT_COUNTS).join(counts, ATTEMPT, "left").withColumns(closing)
+    return attempts.drop(*ATTEMPT_COUNTS).join(counts, BY_SERIES, "left").withColumns(closing)
 
 
 def interrupted_attempts(attempts: DataFrame) -> DataFrame:
     """The open attempts that no later attempt of their series has overtaken."""
-    last = aggregate(attempts, SERIES, "max(run_id) AS run_id")
-    return attempts.where("ended_at IS NULL").join(last, ATTEMPT, "left_semi")
+    last = attempts.groupBy(BY_SERIES).agg(F.max("run_id").alias("run_id"))
+    return attempts.where("ended_at IS NULL").join(last, BY_ATTEMPT, "left_semi")
 
 
 def tally_runs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Run rows restated from their attempts, closed if none is ``pending``."""
-    tallies = aggregate(
-        attempts,
-        ["run_id"],
-        "count_if(status = 'success') AS symbols_success",
-        "count_if(status = 'failed') AS symbols_failed",
-        "max(ended_at) AS last_ended_at",
+    tallies = attempts.groupBy("run_id").agg(
+        *sql(
+            "count_if(status = 'success') AS symbols_success",
+            "count_if(status = 'failed') AS symbols_failed",
+            "max(ended_at) AS last_ended_at",
+        )
     )
     status = """CASE
         WHEN pending > 0 THEN 'partial'
         WHEN symbols_failed = 0 THEN 'success'
         WHEN symbols_success = 0 THEN 'failed'
         ELSE 'partial'
-    END"""
+    END AS status"""
     return (
         runs.selectExpr("run_id", "started_at", "symbols_total")
         .join(tallies, "run_id", "left")
@@ -100,10 +91,19 @@ def tally_runs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
             "run_id",
             "started_at",
             "if(pending = 0, coalesce(last_ended_at, started_at), NULL) AS ended_at",
-            f"{status} AS status",
+            status,
             "symbols_total",
             "symbols_success",
             "symbols_failed",
             "pending",
         )
     )
+
+
+def _opening(clock: datetime, counts: list[str]) -> dict[str, Column]:
+    return {
+        "status": F.lit("partial"),
+        "started_at": F.lit(clock),
+        "ended_at": F.expr("timestamp(NULL)"),
+        **dict.fromkeys(counts, F.expr("0L")),
+    }

@@ -6,43 +6,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions import rules
-from barledger.functions.frames import aggregate
-from barledger.schemas import ATTEMPT, MEASURES, SERIES, STAGED_BARS
+from barledger.functions.frames import sql
+from barledger.functions.windows import throughout
+from barledger.scaling.hot_keys import prefilter
+from barledger.schemas import BY_ATTEMPT, BY_SERIES, STAGED_BARS
+from barledger.sources.scratch import materialize
+
+
+def rows_of_attempts(raw: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The raw rows that these attempts landed. Rows of other runs are dropped at the scan."""
+    return prefilter(raw, attempts, "run_id").join(attempts, BY_ATTEMPT, "left_semi")
 
 
 def latest_raw_rows(raw: DataFrame) -> DataFrame:
     """One row per run and bar: the values ingested last, when that was, and how many rows came."""
-    per_bar = aggregate(
-        raw,
-        [*ATTEMPT, "trading_date"],
-        f"max_by(struct({', '.join(MEASURES)}, row_hash), struct(ingested_at, raw_id)) AS latest",
-        "max(ingested_at) AS raw_max_ingested_at",
-        "count(*) AS raw_row_count",
+    copies = Window.partitionBy(*BY_ATTEMPT, "trading_date")
+    copies = copies.orderBy(F.desc("ingested_at"), F.desc("raw_id"))
+    numbered = raw.withColumns(
+        {"age": F.row_number().over(copies), "raw_row_count": F.count("*").over(throughout(copies))}
     )
-    return per_bar.selectExpr("*", "latest.*").drop("latest")
+    return numbered.where("age = 1").withColumnRenamed("ingested_at", "raw_max_ingested_at")
 
 
 def stage_rows(raw: DataFrame, clock: datetime) -> DataFrame:
     """Staged rows for the attempts in ``raw``. An attempt with a bad price stages none."""
-    # An attempt is at most one series' history, so one shuffle by attempt serves both steps.
-    latest = latest_raw_rows(raw.repartition(*ATTEMPT))
-    refused = F.expr(f"bool_or({rules.BAD_PRICE})").over(Window.partitionBy(*ATTEMPT))
+    # An attempt is at most one series' history, so one shuffle and one sort serve both steps.
+    latest = latest_raw_rows(raw.repartition(*BY_ATTEMPT))
+    refused = F.expr(f"bool_or({rules.BAD_PRICE})").over(Window.partitionBy(BY_ATTEMPT))
     gated = latest.withColumns({"refused": refused, "ingested_at": F.lit(clock)})
     return gated.where("NOT refused").selectExpr(*STAGED_BARS.columns)
 
 
+def admitted_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows of all the attempts that staging does not refuse."""
+    # Stored first, so that Spark knows if it is small enough to spare raw a shuffle.
+    refused = materialize(raw.where(rules.BAD_PRICE).select(BY_ATTEMPT).distinct(), "refused")
+    return raw.join(refused, BY_ATTEMPT, "left_anti")
+
+
 def replace_series(staged: DataFrame, scope: DataFrame, fresh: DataFrame) -> DataFrame:
     """Staging with every row of the series in ``scope`` gone and the ``fresh`` rows in."""
-    return staged.join(scope.select(*SERIES), SERIES, "left_anti").unionByName(fresh)
+    return fresh.unionByName(staged.join(scope, BY_SERIES, "left_anti"))
 
 
 def attempts_ahead_of_staging(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Each series' last run in raw, where staging is older; ``refused`` if it has a bad price."""
-    attempts = aggregate(raw, ATTEMPT, f"bool_or({rules.BAD_PRICE}) AS refused")
-    last = aggregate(attempts, SERIES, "max(run_id) AS run_id", "max_by(refused, run_id) AS refused")
-    reached = aggregate(staged, SERIES, "max(run_id) AS staged_run_id")
+    reached = staged.groupBy(BY_SERIES).agg(F.max("run_id").alias("staged_run_id"))
     return (
-        last.join(reached, SERIES, "left")
+        raw.groupBy(BY_ATTEMPT)
+        .agg(F.expr(f"bool_or({rules.BAD_PRICE}) AS refused"))
+        .groupBy(BY_SERIES)
+        .agg(*sql("max(run_id) AS run_id", "max_by(refused, run_id) AS refused"))
+        .join(reached, BY_SERIES, "left")
         .where("staged_run_id IS NULL OR staged_run_id < run_id")
-        .select(*ATTEMPT, "refused")
+        .drop("staged_run_id")
     )

@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
-from barledger.schemas import SERIES
+from barledger.functions.frames import sql
+from barledger.schemas import BY_SERIES, DEFAULT_SYMBOLS, SERIES
 
+# The symbols that a provider starts with unless others are given, and the note that they get.
+STARTER_SYMBOLS = ["AAPL.US", "GLD.US", "MSFT.US", "QQQ.US", "SLV.US", "SPY.US"]
 SEED_NOTE = "seeded default symbol"
 
 _COMMAND_FAULT = """CASE
@@ -35,16 +37,19 @@ def command_effects(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
     folds into one aggregate and is never replayed, however long it is.
     """
     issued = "struct(issued_at, command_id)"
-    net = aggregate(
-        commands.where(f"{_COMMAND_FAULT} IS NULL"),
-        SERIES,
-        "min(if(action = 'add', issued_at, NULL)) AS first_added_at",
-        f"max_by(notes, if(action = 'add' AND notes IS NOT NULL, {issued}, NULL)) AS new_notes",
-        f"max_by(action, {issued}) AS last_action",
-        "max(issued_at) AS last_issued_at",
-    )
+    sets_notes = "action = 'add' AND notes IS NOT NULL"
     return (
-        net.join(watchlist, SERIES, "left")
+        commands.where(f"{_COMMAND_FAULT} IS NULL")
+        .groupBy(BY_SERIES)
+        .agg(
+            *sql(
+                "min(if(action = 'add', issued_at, NULL)) AS first_added_at",
+                f"max_by(notes, if({sets_notes}, {issued}, NULL)) AS new_notes",
+                f"max_by(action, {issued}) AS last_action",
+                "max(issued_at) AS last_issued_at",
+            )
+        )
+        .join(watchlist, BY_SERIES, "left")
         .where("added_at IS NOT NULL OR first_added_at IS NOT NULL")
         .selectExpr(
             *SERIES,
@@ -56,6 +61,12 @@ def command_effects(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
+def starter_symbols(spark: SparkSession, provider: str) -> DataFrame:
+    """``STARTER_SYMBOLS`` as the default symbols of one provider."""
+    rows = [(provider, symbol) for symbol in STARTER_SYMBOLS]
+    return spark.createDataFrame(rows, DEFAULT_SYMBOLS.schema)
+
+
 def seed_rows(watchlist: DataFrame, defaults: DataFrame, clock: datetime) -> DataFrame:
     """Watchlist rows for the default symbols of providers that have no row at all."""
     unlisted = defaults.join(watchlist.select("provider").distinct(), "provider", "left_anti")

@@ -4,42 +4,42 @@ A watermark here is a stored date per series: that of its latest curated bar. It
 with Spark's event-time watermark, which is global and would drop a new series' backfill as late.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import FLOOR_DATE, date_literal
-from barledger.functions.frames import aggregate
-from barledger.operators.planning import OVERLAP_DAYS, window_start
-from barledger.schemas import ATTEMPT, SERIES
+from barledger.operators.planning import OVERLAP_DAYS, window_start, with_watermark
+from barledger.schemas import BY_SERIES, SERIES
 
 
 def high_water_marks(bars: DataFrame) -> DataFrame:
     """Each series' ``latest_date``."""
-    return aggregate(bars, SERIES, "max(trading_date) AS latest_date")
+    return bars.groupBy(BY_SERIES).agg(F.max("trading_date").alias("latest_date"))
 
 
-def advance_watermarks(
-    watermarks: DataFrame, outcomes: DataFrame, bars: DataFrame, clock: datetime
-) -> DataFrame:
-    """The new watermark row of each attempted series.
+def with_next_watermark(outcomes: DataFrame, watermarks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the ``last_success_date`` that each closed attempt leaves its series with.
 
     A success moves to the latest of the merged ``bars``. A failure stays where it was, so that the
     next run asks for the same window again.
     """
     reached = F.expr("if(status = 'success', latest_date, last_success_date)")
     return (
-        outcomes.select(*ATTEMPT, "status")
-        .join(high_water_marks(bars), SERIES, "left")
-        .join(watermarks.select(*SERIES, "last_success_date"), SERIES, "left")
-        .select(
-            *SERIES,
-            F.coalesce(reached, date_literal(FLOOR_DATE)).alias("last_success_date"),
-            F.expr("run_id AS last_run_id"),
-            F.lit(clock).alias("last_updated_at"),
-            "status",
-        )
+        with_watermark(outcomes, watermarks)
+        .join(high_water_marks(bars), BY_SERIES, "left")
+        .withColumn("last_success_date", F.coalesce(reached, date_literal(FLOOR_DATE)))
+        .drop("latest_date")
+    )
+
+
+def watermark_rows(outcomes: DataFrame) -> DataFrame:
+    """The rows to upsert into the watermarks for the result of ``with_next_watermark``."""
+    return outcomes.selectExpr(
+        *SERIES,
+        "last_success_date",
+        "run_id AS last_run_id",
+        "ended_at AS last_updated_at",
+        "status",
     )
 
 
@@ -52,18 +52,13 @@ def watermark_findings(
         WHEN old_date IS NULL THEN 'missing'
         WHEN old_date < new_date THEN 'behind'
         ELSE 'ahead'
-    END"""
+    END AS finding"""
+    status = "if(latest_date IS NULL, 'failed', 'success') AS status"
     return (
         high_water_marks(bars)
-        .join(stored, SERIES, "full")
+        .join(stored, BY_SERIES, "full")
         .withColumn("new_date", F.coalesce("latest_date", date_literal(FLOOR_DATE)))
         .where("old_date IS DISTINCT FROM new_date")
-        .selectExpr(
-            *SERIES,
-            "old_date",
-            "new_date",
-            f"{finding} AS finding",
-            "if(latest_date IS NULL, 'failed', 'success') AS status",
-        )
+        .selectExpr(*SERIES, "old_date", "new_date", finding, status)
         .withColumn("next_date_from", window_start("new_date", overlap_days))
     )

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from barledger.audits.revisions import bar_versions
 from barledger.operators import indicators
 from barledger.operators.payloads import validate_files
-from barledger.operators.records import faulty_file_records
+from barledger.operators.quarantine import faulty_file_records
 from barledger.schemas import (
-    BAR,
     BAR_TYPES,
+    BY_BAR,
     DOUBLE,
     LONG,
     MEASURE_TYPES,
@@ -20,11 +20,13 @@ from barledger.sources.scratch import materialize
 from barledger.sources.store import Store
 
 INDICATORS = TableSpec(
-    "indicators", BAR, dict(BAR_TYPES, close=DOUBLE, **dict.fromkeys(indicators.INDICATORS, DOUBLE))
+    "indicators",
+    key=BY_BAR,
+    types=dict(BAR_TYPES, close=DOUBLE, **dict.fromkeys(indicators.INDICATORS, DOUBLE)),
 )
 BAR_VERSIONS = TableSpec(
     "bar_versions",
-    key=[*BAR, "version_no"],
+    key=[*BY_BAR, "version_no"],
     types=dict(
         **BAR_TYPES,
         version_no=LONG,

@@ -1,23 +1,31 @@
-"""Land records that providers pushed one by one, already split into fields, as one run."""
+"""Load records that providers pushed one by one, already split into fields, as one run."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.operators import planning, records
-from barledger.operators.watchlist import active_series
-from barledger.plans.load import append_raw
+from barledger.operators.quarantine import rejected_feed_records
+from barledger.operators.records import sift_feed
+from barledger.plans import load
 from barledger.plans.run import Run
-from barledger.schemas import ATTEMPT, BAR, FEED_ROWS, SERIES, SERIES_TYPES, STRING, TableSpec
+from barledger.schemas import (
+    BY_ATTEMPT,
+    BY_BAR,
+    BY_SERIES,
+    FEED_ROWS,
+    SERIES_TYPES,
+    STRING,
+    TableSpec,
+)
 from barledger.sources.scratch import materialize
 from barledger.sources.store import Store
 
 REJECTED_FEED_RECORDS = TableSpec(
     "rejected_feed_records",
-    ["run_id", "record_id"],
-    dict(run_id=STRING, **FEED_ROWS.types, reason=STRING),
+    key=["record_id", "run_id"],
+    types=dict(run_id=STRING, **FEED_ROWS.types, reason=STRING),
 )
 FAILED_FEED_SERIES = TableSpec(
-    "failed_feed_series", ATTEMPT, dict(run_id=STRING, **SERIES_TYPES, error=STRING)
+    "failed_feed_series", key=BY_ATTEMPT, types=dict(run_id=STRING, **SERIES_TYPES, error=STRING)
 )
 
 
@@ -29,18 +37,33 @@ def land_feed(store: Store, feed: DataFrame, run: Run) -> DataFrame:
     """
     if store.raw_bars.has(run.run_id):
         return store.raw_bars.written(run.run_id)
-    windows = planning.incremental_windows(
-        active_series(store.watchlist.read()), store.watermarks.read(), run.today, run.overlap_days
-    )
-    # Spark can split a hot series in a join only when both sides come straight from a shuffle.
-    judged = records.judge_in_window(feed.join(materialize(windows, "feed-windows"), SERIES))
-    sifted = materialize(records.sift_records(judged, "record_id"), "feed-intake")
-
-    run_id = F.lit(run.run_id)
-    rejected = records.rejected_feed_records(judged, sifted).withColumn("run_id", run_id)
-    failed = sifted.where("error IS NOT NULL").withColumn("run_id", run_id)
-    store.table(REJECTED_FEED_RECORDS).append(rejected, run.run_id)
-    store.table(FAILED_FEED_SERIES).append(failed, run.run_id)
-
-    adopted = store.raw_bars.read().where(F.col("run_id") == run_id).select(*BAR)
-    return append_raw(store, sifted.where("error IS NULL").join(adopted, BAR, "left_anti"), run)
+    sifted = _sift_and_quarantine(store, feed, load.load_windows(store, run), run)
+    adopted = store.raw_bars.read().where(F.col("run_id") == run.run_id)
+    new = sifted.where("error IS NULL").join(adopted, BY_BAR, "left_anti")
+    return load.append_raw(store, new, run)
+
+
+def load_feed(store: Store, feed: DataFrame, run: Run) -> None:
+    """A whole run on pushed records: land, stage, merge and log, with restarts as for files.
+
+    Only the active series that have pushed something are attempted.
+    """
+    state = load.run_state(store, run)
+    if state == "finished":
+        return
+    if state == "new":
+        pushing = feed.select(BY_SERIES).distinct()
+        load.log_attempts(store, load.load_windows(store, run).join(pushing, BY_SERIES), run)
+    sifted = _sift_and_quarantine(store, feed, load.logged_attempts(store, run), run)
+    load.finish_run(store, sifted, run)
+
+
+def _sift_and_quarantine(store: Store, feed: DataFrame, windows: DataFrame, run: Run) -> DataFrame:
+    sifted = materialize(sift_feed(feed, windows), "feed-intake")
+    quarantines = [
+        (REJECTED_FEED_RECORDS, rejected_feed_records(feed, windows, sifted)),
+        (FAILED_FEED_SERIES, sifted.where("error IS NOT NULL")),
+    ]
+    for spec, rows in quarantines:
+        store.table(spec).append(rows.withColumn("run_id", F.lit(run.run_id)), run.run_id)
+    return sifted

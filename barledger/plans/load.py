@@ -6,25 +6,58 @@ Starting a stopped run again therefore carries on where it stopped. The number o
 not depend on the number of series.
 """
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.operators import merge, planning, records, runlog, staging, watermarks
+from barledger.operators.payloads import readable_files
 from barledger.operators.watchlist import active_series
 from barledger.plans.run import Run
 from barledger.plans.watchlist import seed_defaults
-from barledger.schemas import ATTEMPT, BAR, BAR_TYPES, MEASURE_TYPES, SERIES, STRING, TableSpec
+from barledger.schemas import (
+    BAR_TYPES,
+    BY_ATTEMPT,
+    BY_BAR,
+    BY_SERIES,
+    DATE,
+    MEASURE_TYPES,
+    SERIES,
+    STRING,
+    SYMBOL_RUNS,
+    TableSpec,
+)
+from barledger.sources.scratch import materialize
 from barledger.sources.store import Store
 
-# What the latest run made of its files: the bars to land, and a row for each series that failed.
-INTAKE = TableSpec("intake", BAR, dict(**BAR_TYPES, **MEASURE_TYPES, row_hash=STRING, error=STRING))
+log = logging.getLogger(__name__)
+
+# What the latest run made of its input: the bars to land, and a row for each series that failed.
+INTAKE = TableSpec(
+    "intake", key=BY_BAR, types=dict(**BAR_TYPES, **MEASURE_TYPES, row_hash=STRING, error=STRING)
+)
+
+# How each attempt ended. The watermarks and both logs are written from here, so they cannot differ.
+OUTCOMES = TableSpec(
+    "load_outcomes",
+    key=BY_ATTEMPT,
+    types=dict(SYMBOL_RUNS.types, last_success_date=DATE),
+    remarks=SYMBOL_RUNS.remarks,
+)
+
+Layer = Literal["raw", "curated"]
 
 
 class LoadRefused(RuntimeError):
-    """A run was not started, and nothing about it was logged."""
+    """A run may not start or go on. No bar, watermark or log row was written."""
+
+
+class NothingToLoad(LoadRefused):
+    """A run has no series."""
 
 
 def run_load(
@@ -32,7 +65,7 @@ def run_load(
     files: DataFrame,
     run: Run,
     default_symbols: DataFrame | None = None,
-    stop_after: Literal["raw", "curated"] | None = None,
+    stop_after: Layer | None = None,
 ) -> None:
     """Do a run, or the rest of it. A run that has finished is left as it is.
 
@@ -40,29 +73,15 @@ def run_load(
     watchlist rows first get their ``default_symbols``. ``stop_after`` leaves the run open after
     that layer, so that it can be inspected before it goes further.
     """
-    if store.runs.has(_closing(run)):
+    state = run_state(store, run)
+    if state == "finished":
         return
-    if not store.symbol_runs.has(_opening(run)):
-        if _finished_before_adoption(store, run):
-            return
+    if state == "new":
         if default_symbols is not None:
             seed_defaults(store, default_symbols, run.clock)
-        store.symbol_runs.append(_plan_attempts(store, files, run), _opening(run))
-    attempts = store.symbol_runs.written(_opening(run))
-    opened = store.runs.append(runlog.open_runs(attempts, run.clock), _opening(run))
-
-    intake = store.table(INTAKE).replace(records.sift_files(attempts, files), run.run_id)
-    landed = append_raw(store, intake.where("error IS NULL"), run)
-    if stop_after == "raw":
-        return
-
-    attempts = _with_file_errors(attempts, intake)
-    changes = _stage_and_merge(store, attempts, landed, run)
-    if stop_after == "curated":
-        return
-
-    outcomes = _close_attempts(store, attempts, landed, changes, run)
-    store.runs.upsert(runlog.tally_runs(opened, outcomes), _closing(run))
+        reads = planning.choose_files(load_windows(store, run), files, run.today, run.refresh)
+        log_attempts(store, reads, run)
+    finish_run(store, records.sift_files(logged_attempts(store, run), files), run, stop_after)
 
 
 def catch_up(
@@ -74,40 +93,36 @@ def catch_up(
     if runs and default_symbols is not None:
         seed_defaults(store, default_symbols, runs[0].clock)
     for run in runs:
-        run_load(store, files.where(f"delivery_date = DATE '{run.today}'"), run)
+        run_load(store, planning.delivery_of(files, run.today), run)
     return runs
 
 
-def resume_attempts(store: Store, run: Run) -> DataFrame:
+def retry_failed(store: Store, files: DataFrame, run: Run) -> None:
+    """Load the active series whose last load failed, each from its newest file that is readable."""
+    try:
+        run_load(store, readable_files(files), replace(run, only_failed=True, refresh=True))
+    except NothingToLoad:
+        log.info("run %s: no series has failed", run.run_id)
+
+
+def resume_attempts(store: Store, run: Run) -> None:
     """Finish the attempts that stopped runs left open, from the rows they had landed in raw.
 
     This needs no files, and so also serves runs that stopped before the store adopted their
-    tables. The attempts keep their own run ids; ``run`` names and times this repair. Returns the
-    closed attempts.
+    tables. The attempts keep their own run ids; ``run`` names and times this repair.
     """
     interrupted = runlog.interrupted_attempts(store.symbol_runs.read())
     reopened = interrupted.withColumn("error_message", F.expr("string(NULL)"))
-    attempts = store.symbol_runs.upsert(reopened, _opening(run))
-    landed = store.raw_bars.read().join(attempts, ATTEMPT, "left_semi")
-    changes = _stage_and_merge(store, attempts, landed, run)
-    return _close_attempts(store, attempts, landed, changes, run)
-
-
-def append_raw(store: Store, bars: DataFrame, run: Run) -> DataFrame:
-    """Land typed bars in raw as the rows of a run, once. Returns the run's raw rows."""
-    if store.raw_bars.has(run.run_id):
-        return store.raw_bars.written(run.run_id)
-    rows = records.stamp_lineage(bars, run.run_id, run.clock, store.raw_bars.highest("raw_id"))
-    return store.raw_bars.append(rows, run.run_id)
+    attempts = store.symbol_runs.upsert(reopened, run.opening)
+    landed = materialize(staging.rows_of_attempts(store.raw_bars.read(), attempts), "landed")
+    staged = _restage(store, attempts, landed, run).join(attempts, BY_SERIES, "left_semi")
+    _close_attempts(store, attempts, landed, _merge(store, staged, run), run)
 
 
 def run_outcomes(store: Store, runs: Sequence[Run]) -> DataFrame:
     """The closed attempts of some runs, each with its file and the watermark that it left."""
-    attempts = store.symbol_runs.written(*map(_closing, runs))
-    marks = store.watermarks.written(*[run.run_id for run in runs])
-    return attempts.withColumnRenamed("error_message", "error").join(
-        marks.selectExpr("last_run_id AS run_id", *SERIES, "last_success_date"), ATTEMPT
-    )
+    outcomes = store.table(OUTCOMES).written(*[run.run_id for run in runs])
+    return outcomes.withColumnRenamed("error_message", "error")
 
 
 def run_changes(store: Store, run: Run) -> DataFrame:
@@ -115,48 +130,85 @@ def run_changes(store: Store, run: Run) -> DataFrame:
     return store.curated_bars.written(run.run_id).where(merge.TAKES_NEW_VALUES)
 
 
-def _opening(run: Run) -> str:
-    return f"{run.run_id}-open"
+def run_state(store: Store, run: Run) -> Literal["new", "open", "finished"]:
+    """How far a run has got. One that is open but cannot safely go on is refused."""
+    if store.runs.has(run.closing):
+        return "finished"
+    labels = store.symbol_runs.labels()
+    if run.opening in labels:
+        later = labels[labels.index(run.opening) + 1 :]
+        if run.closing not in later and any(label.endswith("-open") for label in later):
+            raise LoadRefused(f"run {run.run_id} was overtaken, and would undo newer bars")
+        return "open"
+    adopted = store.runs.read().where(F.col("run_id") == run.run_id).select("ended_at").first()
+    if adopted and adopted.ended_at is None:
+        raise LoadRefused(f"run {run.run_id} was opened elsewhere; resume its attempts instead")
+    return "finished" if adopted else "new"
 
 
-def _closing(run: Run) -> str:
-    return f"{run.run_id}-close"
+def load_windows(store: Store, run: Run) -> DataFrame:
+    """The series that a run takes, each with the dates to load."""
+    series = active_series(store.watchlist.read(), run.provider)
+    marks = store.watermarks.read()
+    if run.only_failed:
+        series = series.join(marks.where("status = 'failed'"), BY_SERIES, "left_semi")
+    if run.full_history:
+        return planning.full_windows(series, run.today)
+    return planning.incremental_windows(series, marks, run.today, run.overlap_days)
 
 
-def _finished_before_adoption(store: Store, run: Run) -> bool:
-    """Whether an adopted log has closed this run. If it left the run open, loading is refused."""
-    logged = store.runs.read().where(F.col("run_id") == run.run_id).select("ended_at").first()
-    if logged and logged.ended_at is None:
-        raise LoadRefused(f"run {run.run_id} was opened elsewhere; resume its attempts instead")
-    return logged is not None
+def log_attempts(store: Store, reads: DataFrame, run: Run) -> None:
+    """Open attempts that fix each series' window and file, so that a restart reads the same."""
+    if reads.isEmpty():
+        raise NothingToLoad(f"run {run.run_id} has no active series")
+    store.symbol_runs.append(runlog.open_attempts(reads, run.run_id, run.clock), run.opening)
 
 
-def _plan_attempts(store: Store, files: DataFrame, run: Run) -> DataFrame:
-    """Open attempts that fix each series' window and file, so that a restart reads the same."""
-    series = active_series(store.watchlist.read())
-    if series.isEmpty():
-        raise LoadRefused("the watchlist has no active series")
-    if run.full_history:
-        windows = planning.full_windows(series, run.today)
-    else:
-        marks = store.watermarks.read()
-        windows = planning.incremental_windows(series, marks, run.today, run.overlap_days)
-    reads = planning.choose_files(windows, files, run.today, run.refresh)
-    return runlog.open_attempts(reads, run.run_id, run.clock)
+def logged_attempts(store: Store, run: Run) -> DataFrame:
+    return store.symbol_runs.written(run.opening)
 
 
-def _with_file_errors(attempts: DataFrame, intake: DataFrame) -> DataFrame:
-    failed = intake.where("error IS NOT NULL").selectExpr(*SERIES, "error")
-    error = F.expr("if(file_id IS NULL, 'missing_file', error)")
-    return attempts.join(failed, SERIES, "left").withColumn("error_message", error).drop("error")
+def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | None = None) -> None:
+    """Take the sifted input of a run's logged attempts through the layers, and close the run."""
+    attempts = logged_attempts(store, run)
+    opened = store.runs.append(runlog.open_run(attempts, run.run_id, run.clock), run.opening)
 
+    intake = store.table(INTAKE).replace(sifted, run.run_id)
+    landed = append_raw(store, intake.where("error IS NULL"), run)
+    log.info("run %s: landed in raw", run.run_id)
+    if stop_after == "raw":
+        return
+
+    errors = intake.where("error IS NOT NULL").selectExpr(*SERIES, "error AS error_message")
+    attempts = attempts.drop("error_message").join(errors, BY_SERIES, "left")
+    staged = _restage(store, attempts, landed, run).where(F.col("run_id") == run.run_id)
+    changes = _merge(store, staged, run)
+    log.info("run %s: merged into curated", run.run_id)
+    if stop_after == "curated":
+        return
 
-def _stage_and_merge(store: Store, attempts: DataFrame, landed: DataFrame, run: Run) -> DataFrame:
-    """Restage the series that got as far as raw, and merge them. Returns the merged rows."""
+    outcomes = _close_attempts(store, attempts, landed, changes, run)
+    store.runs.upsert(runlog.tally_runs(opened, outcomes), run.closing)
+    log.info("run %s: closed", run.run_id)
+
+
+def append_raw(store: Store, bars: DataFrame, run: Run) -> DataFrame:
+    """Land typed bars in raw as the rows of a run, once. Returns the run's raw rows."""
+    if store.raw_bars.has(run.run_id):
+        return store.raw_bars.written(run.run_id)
+    rows = records.stamp_lineage(bars, run.run_id, run.clock, store.raw_bars.highest("raw_id"))
+    return store.raw_bars.append(rows, run.run_id)
+
+
+def _restage(store: Store, attempts: DataFrame, landed: DataFrame, run: Run) -> DataFrame:
+    """Replace the staged rows of the series that got as far as raw. Returns the whole table."""
     reached_raw = attempts.where("error_message IS NULL")
     fresh = staging.stage_rows(landed, run.clock)
     restaged = staging.replace_series(store.staged_bars.read(), reached_raw, fresh)
-    staged = store.staged_bars.replace(restaged, run.run_id).join(attempts, ATTEMPT, "left_semi")
+    return store.staged_bars.replace(restaged, run.run_id)
+
+
+def _merge(store: Store, staged: DataFrame, run: Run) -> DataFrame:
     changes = merge.merge_changes(staged, store.curated_bars.read())
     return store.curated_bars.upsert(changes, run.run_id)
 
@@ -164,9 +216,11 @@ def _stage_and_merge(store: Store, attempts: DataFrame, landed: DataFrame, run:
 def _close_attempts(
     store: Store, attempts: DataFrame, landed: DataFrame, changes: DataFrame, run: Run
 ) -> DataFrame:
-    outcomes = runlog.close_attempts(attempts, landed, changes, run.clock)
-    marks = watermarks.advance_watermarks(
-        store.watermarks.read(), outcomes, store.curated_bars.keys(), run.clock
+    closed = runlog.close_attempts(attempts, landed, changes, run.clock)
+    marked = watermarks.with_next_watermark(
+        closed, store.watermarks.read(), store.curated_bars.unresolved()
     )
-    store.watermarks.upsert(marks, run.run_id)
-    return store.symbol_runs.upsert(outcomes, _closing(run))
+    outcomes = store.table(OUTCOMES).append(marked, run.run_id)
+    store.watermarks.merge(watermarks.watermark_rows(outcomes), run.run_id)
+    store.symbol_runs.upsert(outcomes, run.closing)
+    return outcomes

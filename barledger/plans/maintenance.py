@@ -1,16 +1,20 @@
 """Jobs that bring one table back in line with the table before it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barledger.audits.revisions import curated_from_raw
 from barledger.operators import merge, runlog, staging, watermarks
 from barledger.plans.run import Run
-from barledger.schemas import ATTEMPT, BOOLEAN, CURATED_BARS, SERIES_TYPES, STRING, TableSpec
+from barledger.schemas import BOOLEAN, BY_ATTEMPT, CURATED_BARS, SERIES_TYPES, STRING, TableSpec
+from barledger.sources.scratch import materialize
 from barledger.sources.store import Store
 
 # The attempts that were restaged from raw, and whether a bad price made staging refuse them.
 STAGING_REBUILDS = TableSpec(
-    "staging_rebuilds", ATTEMPT, dict(run_id=STRING, **SERIES_TYPES, refused=BOOLEAN)
+    "staging_rebuilds", key=BY_ATTEMPT, types=dict(run_id=STRING, **SERIES_TYPES, refused=BOOLEAN)
 )
 
 
@@ -19,22 +23,42 @@ def rebuild_staging(store: Store, run: Run) -> DataFrame:
     raw, staged = store.raw_bars.read(), store.staged_bars.read()
     ahead = staging.attempts_ahead_of_staging(raw, staged)
     rebuilt = store.table(STAGING_REBUILDS).upsert(ahead, run.run_id)
-    fresh = staging.stage_rows(raw.join(rebuilt.where("NOT refused"), ATTEMPT, "left_semi"), run.clock)
-    return store.staged_bars.replace(staging.replace_series(staged, rebuilt, fresh), run.run_id)
+    fresh = staging.stage_rows(staging.rows_of_attempts(raw, rebuilt), run.clock)
+    restaged = staging.replace_series(staged, rebuilt, fresh)
+    return store.staged_bars.replace(restaged, f"{run.run_id}-rebuild")
 
 
 def merge_staging(store: Store) -> DataFrame:
-    """Merge all of staging into curated. Returns the stored table with each bar's ``action``."""
+    """Merge all of staging into curated. Returns the staged bars as merged, with their ``action``.
+
+    Only the bars that change are written, and readers see all of them or none.
+    """
     changes = merge.merge_changes(store.staged_bars.read(), store.curated_bars.read())
+    changes = materialize(changes, "changes")
     store.curated_bars.upsert(changes.where("action != 'keep'").selectExpr(*CURATED_BARS.columns))
-    return merge.with_actions(store.curated_bars.read(), changes)
+    return changes
+
+
+def rebuild_curated(store: Store, run: Run, without_runs: Sequence[str] = ()) -> DataFrame:
+    """Replace curated with what replaying raw gives, and the watermarks to match.
+
+    This recovers a lost or damaged table. With ``without_runs`` it takes back bad runs: their rows
+    stay in raw, but leave no trace in curated or staging. Returns the new curated table.
+    """
+    is_kept = ~F.col("run_id").isin(list(without_runs))
+    if without_runs:
+        store.staged_bars.replace(store.staged_bars.read().where(is_kept))
+    store.curated_bars.replace(curated_from_raw(store.raw_bars.read().where(is_kept)))
+    repair_watermarks(store, run)
+    return store.curated_bars.read()
 
 
 def repair_watermarks(store: Store, run: Run) -> DataFrame:
     """Set each wrong watermark to its series' latest curated date. Returns what was wrong."""
     findings = watermarks.watermark_findings(
-        store.curated_bars.keys(), store.watermarks.read(), run.overlap_days
+        store.curated_bars.unresolved(), store.watermarks.read(), run.overlap_days
     )
+    findings = materialize(findings, "watermark-findings")
     repaired = {
         "last_success_date": F.col("new_date"),
         "last_run_id": F.lit(run.run_id),
@@ -47,6 +71,6 @@ def repair_watermarks(store: Store, run: Run) -> DataFrame:
 def close_finished_runs(store: Store) -> DataFrame:
     """Close the open runs that have no attempt pending. Returns the tallies of all open runs."""
     still_open = store.runs.read().where("ended_at IS NULL")
-    tallies = runlog.tally_runs(still_open, store.symbol_runs.read())
+    tallies = materialize(runlog.tally_runs(still_open, store.symbol_runs.read()), "run-tallies")
     store.runs.upsert(tallies.where("pending = 0"))
     return tallies

@@ -15,7 +15,8 @@ class Run:
 
     ``clock`` stamps every row the run writes, and its UTC date ends every load window.
     ``refresh`` takes the newest files, where otherwise cached ones are reused. ``full_history``
-    ignores the watermarks and reloads everything.
+    ignores the watermarks and reloads everything. ``provider`` keeps the run to that provider's
+    series, and ``only_failed`` to those whose last load failed.
     """
 
     run_id: str
@@ -23,6 +24,8 @@ class Run:
     overlap_days: int = OVERLAP_DAYS
     refresh: bool = True
     full_history: bool = False
+    provider: str | None = None
+    only_failed: bool = False
 
     def __post_init__(self):
         if self.clock.tzinfo is None:
@@ -43,3 +46,13 @@ class Run:
     @property
     def today(self) -> date:
         return self.clock.astimezone(UTC).date()
+
+    @property
+    def opening(self) -> str:
+        """The label of the writes that open the run's log rows."""
+        return f"{self.run_id}-open"
+
+    @property
+    def closing(self) -> str:
+        """The label of the writes that close them."""
+        return f"{self.run_id}-close"

@@ -10,7 +10,9 @@ from barledger.schemas import STRING, WATCHLIST_COMMANDS, TableSpec
 from barledger.sources.store import Store
 
 REJECTED_COMMANDS = TableSpec(
-    "rejected_commands", WATCHLIST_COMMANDS.key, dict(WATCHLIST_COMMANDS.types, reason=STRING)
+    "rejected_commands",
+    key=WATCHLIST_COMMANDS.key,
+    types=dict(WATCHLIST_COMMANDS.types, reason=STRING),
 )
 
 
@@ -32,10 +34,10 @@ def remove_symbols(store: Store, requests: DataFrame) -> None:
 
 def seed_defaults(store: Store, default_symbols: DataFrame, clock: datetime) -> None:
     """Give each provider that has no watchlist row its default symbols."""
-    seeds = watchlist.seed_rows(store.watchlist.keys(), default_symbols, clock)
+    seeds = watchlist.seed_rows(store.watchlist.read(), default_symbols, clock)
     if not seeds.isEmpty():
         store.watchlist.append(seeds)
 
 
 def _apply(store: Store, commands: DataFrame) -> None:
-    store.watchlist.upsert(watchlist.command_effects(store.watchlist.read(), commands))
+    store.watchlist.merge(watchlist.command_effects(store.watchlist.read(), commands))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barledger.analytics import (
     cleaning,
-    comovement,
+    correlations,
     duplicates,
+    factor,
     market,
     periods,
     risk,
@@ -49,6 +50,11 @@ def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.return_outliers(read_table(spark, data_dir, CURATED_BARS))
 
 
+def frozen_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more bars in which a series' close did not move."""
+    return cleaning.frozen_closes(read_table(spark, data_dir, CURATED_BARS))
+
+
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes and volumes with the jumps of splits taken out."""
     return cleaning.split_adjusted_closes(read_table(spark, data_dir, CURATED_BARS))
@@ -64,6 +70,16 @@ def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.sma_crossovers(read_table(spark, data_dir, CURATED_BARS))
 
 
+def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands two deviations either side of the 20-bar average, and the close's place in them."""
+    return signals.bollinger_bands(read_table(spark, data_dir, CURATED_BARS))
+
+
+def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume-weighted price, relative volume and on-balance volume of every bar."""
+    return signals.volume_indicators(read_table(spark, data_dir, CURATED_BARS))
+
+
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential moving averages and their convergence-divergence signal."""
     return signals.ema_macd(read_table(spark, data_dir, CURATED_BARS))
@@ -111,6 +127,11 @@ def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.clipped_volatility(read_table(spark, data_dir, CURATED_BARS))
 
 
+def loss_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often losses broke the 99 percent limit that the 20-bar volatility implied."""
+    return risk.loss_limit_backtest(read_table(spark, data_dir, CURATED_BARS))
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate tails and median of returns, per provider and month."""
     return risk.return_quantiles(read_table(spark, data_dir, CURATED_BARS))
@@ -118,12 +139,12 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquid_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covariance and correlation matrix of the 500 most traded series."""
-    return comovement.liquid_correlations(read_table(spark, data_dir, CURATED_BARS))
+    return correlations.liquid_correlations(read_table(spark, data_dir, CURATED_BARS))
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' loading on the dominant common factor of recent returns."""
-    return comovement.market_factor(read_table(spark, data_dir, CURATED_BARS))
+    return factor.market_factor(read_table(spark, data_dir, CURATED_BARS))
 
 
 def approx_similar_series(spark: SparkSession, data_dir: str) -> DataFrame:

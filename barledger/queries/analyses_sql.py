@@ -7,6 +7,7 @@ from barledger.queries.common_sql import (
     OHLCV,
     K,
     indicators,
+    last_bars,
     returns,
     stripped,
     utc_date,
@@ -69,6 +70,17 @@ FROM ({returns()}) WINDOW w AS ({HISTORY} ROWS BETWEEN 20 PRECEDING AND 1 PRECED
 QUALIFY count(daily_return) OVER w = 20 AND min(daily_return) OVER w < max(daily_return) OVER w
     AND abs(z_score) > 4"""
 
+FROZEN_CLOSES = f"""
+SELECT {K}, min(trading_date) AS first_date, max(trading_date) AS last_date, close,
+    count(*) AS bars, count(*) FILTER (volume > 0) AS traded_bars,
+    last_date = max(latest_date) AS is_ongoing
+FROM (
+    SELECT *, max(trading_date) OVER (PARTITION BY {K}) AS latest_date,
+        row_number() OVER ({HISTORY})
+            - row_number() OVER (PARTITION BY {K}, close ORDER BY trading_date) AS island
+    FROM curated_bars)
+GROUP BY {K}, close, island HAVING bars >= 5"""
+
 SPLIT_ADJUSTED_CLOSES = f"""
 SELECT {KD}, split_ratio,
     coalesce(product(split_ratio) OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
@@ -95,6 +107,23 @@ SELECT {KD}, direction, close, sma_20, sma_50, lead(trading_date) OVER ({HISTORY
     lead(close) OVER ({HISTORY}) / close - 1 AS return_to_next
 FROM crossings"""
 
+BOLLINGER_BANDS = f"""
+SELECT {KD}, close, sma_20, sma_20 - 2 * deviation AS lower_band,
+    sma_20 + 2 * deviation AS upper_band,
+    0.5 + (close - sma_20) / nullif(4 * deviation, 0) AS band_position
+FROM (
+    SELECT *, avg(close) OVER w AS sma_20,
+        if(min(close) OVER w < max(close) OVER w, stddev_pop(close) OVER w, 0) AS deviation
+    FROM curated_bars WINDOW w AS {last_bars(20)} QUALIFY count(*) OVER w = 20)"""
+
+VOLUME_INDICATORS = f"""
+SELECT {KD},
+    sum((high + low + close) / 3 * volume) OVER w / nullif(sum(volume) OVER w, 0) AS vwap_20,
+    volume / nullif(avg(volume) OVER w, 0) AS relative_volume,
+    sum(CASE WHEN close > prev_close THEN volume WHEN close < prev_close THEN -volume ELSE 0 END)
+        OVER ({HISTORY}) AS on_balance_volume
+FROM ({returns()}) WINDOW w AS {last_bars(20)}"""
+
 DAILY_TOP_MOVERS = f"""
 SELECT provider, trading_date, if(daily_return > 0, 'gainer', 'loser') AS side,
     (row_number() OVER (PARTITION BY provider, trading_date, sign(daily_return)
@@ -158,6 +187,14 @@ SELECT trading_date, (10 * i // n + 1)::INT AS decile, count(*) AS bars,
     avg(volatility) AS mean_volatility, avg(next_return) AS mean_next_return
 FROM ranked GROUP BY ALL"""
 
+LOSS_LIMIT_BACKTEST = f"""
+SELECT provider, date_trunc('month', trading_date)::DATE AS month_start, count(*) AS bars,
+    count(*) FILTER (daily_return < -loss_limit) AS breaches, breaches / bars AS breach_rate,
+    avg(loss_limit) AS mean_limit,
+    avg(-daily_return - loss_limit) FILTER (daily_return < -loss_limit) AS mean_excess_loss
+FROM (SELECT *, 2.326 * sqrt(lag(var_20d) OVER ({HISTORY})) AS loss_limit FROM ({indicators()}))
+WHERE loss_limit > 0 GROUP BY provider, month_start"""
+
 LIQUID_CORRELATIONS = f"""
 WITH liquid AS (
     SELECT {K} FROM curated_bars GROUP BY {K} ORDER BY sum(floor(close * volume)::HUGEINT) DESC, {K}

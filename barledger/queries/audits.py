@@ -79,6 +79,11 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.failure_streaks(read_table(spark, data_dir, SYMBOL_RUNS))
 
 
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's failed loads, counted by kind of error."""
+    return health.failure_reasons(read_table(spark, data_dir, SYMBOL_RUNS))
+
+
 def load_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load outcomes, volumes and durations by provider, with subtotals."""
     return health.load_health_rollup(read_table(spark, data_dir, SYMBOL_RUNS))

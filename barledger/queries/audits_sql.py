@@ -181,6 +181,16 @@ streaks AS (
     FROM decided WHERE status = 'failed' GROUP BY {K}, successes)
 SELECT *, (epoch(recovered_at) - epoch(started_at))::BIGINT AS seconds_to_recover FROM streaks"""
 
+FAILURE_REASONS = """
+SELECT provider, coalesce(trim(split_part(anonymous, ':', 1)), 'unknown') AS reason,
+    count(*) AS failures, count(DISTINCT provider_symbol) AS series_count,
+    min(started_at) AS first_seen_at, max(started_at) AS last_seen_at,
+    count(*) / sum(count(*)) OVER (PARTITION BY provider) AS share
+FROM (
+    SELECT *, replace(' ' || error_message, ' ' || provider_symbol, ' <symbol>') AS anonymous
+    FROM symbol_runs WHERE status = 'failed')
+GROUP BY provider, reason"""
+
 LOAD_HEALTH_ROLLUP = f"""
 SELECT provider, run_date, count(*) AS attempts, count(DISTINCT series) AS series_count,
     count(*) FILTER (status = 'success') AS succeeded, count(*) FILTER (status = 'failed') AS failed,

@@ -12,7 +12,7 @@ from barledger.plans.derived import quarantine_records, screen_files
 from barledger.plans.feed import land_feed
 from barledger.plans.run import Run
 from barledger.queries.snapshot import EOD_RUN, FEED_RUN, read_tables, working_store
-from barledger.schemas import FEED_ROWS, FIELD_TEXTS, FILE, SOURCE_FILES, WATCHLIST, WATERMARKS
+from barledger.schemas import FEED_ROWS, SOURCE_FILES, WATCHLIST, WATERMARKS
 from barledger.sources.landing import read_landing_folder, write_landing_folder
 from barledger.sources.scratch import new_folder
 from barledger.sources.tables import read_table
@@ -34,8 +34,7 @@ def landing_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the payloads to a landing folder, and read that as text records with line numbers."""
     folder = new_folder(spark, "landing")
     write_landing_folder(read_table(spark, data_dir, SOURCE_FILES), folder)
-    records = file_records(read_landing_folder(spark, folder))
-    return records.selectExpr("file_id", "line_no", *FILE, *FIELD_TEXTS)
+    return file_records(read_landing_folder(spark, folder))
 
 
 def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,21 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import keys_first
 from barledger.operators.runlog import ATTEMPT_COUNTS
 from barledger.plans import load
+from barledger.plans.feed import load_feed
 from barledger.plans.run import Run
 from barledger.plans.watchlist import apply_commands
-from barledger.queries.snapshot import EOD_RUN, REPAIR_RUN, read_tables, working_store
+from barledger.queries.snapshot import EOD_RUN, FEED_RUN, REPAIR_RUN, read_tables, working_store
 from barledger.schemas import (
     ATTEMPT,
     BAR,
+    BY_SERIES,
     DEFAULT_SYMBOLS,
+    FEED_ROWS,
     MEASURES,
     SERIES,
     SOURCE_FILES,
@@ -77,8 +81,9 @@ def onboard_new_symbols(spark: SparkSession, data_dir: str, run: Run = EOD_RUN)
     store = working_store(spark, data_dir)
     apply_commands(store, read_table(spark, data_dir, WATCHLIST_COMMANDS))
     bars = _loaded(store, data_dir, run).curated_bars.read()
-    counts = aggregate(bars, SERIES, "count(*) AS bar_count")
-    return store.watermarks.read().join(counts, SERIES, "left").fillna(0, ["bar_count"])
+    counts = bars.groupBy(BY_SERIES).agg(F.count("*").alias("bar_count"))
+    marks = store.watermarks.read().join(counts, BY_SERIES, "left")
+    return marks.fillna(0, ["bar_count"]).transform(keys_first, SERIES)
 
 
 def history_restatement(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
@@ -88,6 +93,20 @@ def history_restatement(spark: SparkSession, data_dir: str, run: Run = EOD_RUN)
     return changes.selectExpr(*BAR, "action", *MEASURES, "row_hash", "old_close", "revision_count")
 
 
+def retry_failed_series(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
+    """Load the series that failed last time from their newest readable file. One row for each."""
+    store = working_store(spark, data_dir)
+    load.retry_failed(store, read_table(spark, data_dir, SOURCE_FILES), run)
+    return load.run_outcomes(store, [run]).selectExpr(*SERIES, "file_id", *_OUTCOME)
+
+
+def feed_load(spark: SparkSession, data_dir: str, run: Run = FEED_RUN) -> DataFrame:
+    """Take the pushed records through to curated. One row per active series that pushed any."""
+    store = working_store(spark, data_dir)
+    load_feed(store, read_table(spark, data_dir, FEED_ROWS), run)
+    return load.run_outcomes(store, [run]).selectExpr(*SERIES, *_OUTCOME)
+
+
 def _loaded(store: Store, data_dir: str, run: Run) -> Store:
     files, defaults = read_tables(store.spark, data_dir, SOURCE_FILES, DEFAULT_SYMBOLS)
     load.run_load(store, files, run, defaults)

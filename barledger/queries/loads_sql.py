@@ -14,10 +14,11 @@ from barledger.queries.common_sql import (
 from barledger.queries.watchlists_sql import WATCHLIST_APPLY_COMMANDS
 
 _DELIVERY_DAYS = ["2024-06-26", "2024-06-27", "2024-06-28"]
+_NEWEST_FILES = newest_files()
 _COUNTS = "raw_count, stg_count, ins, upd, same"
 
 
-def _start(watchlist: str = "FROM watchlist", stored: str = "true") -> str:
+def _start(watchlist: str = "FROM watchlist", stored: str = "true", seeded: str = "true") -> str:
     """Defines ``series``, and ``curated_0`` and ``marks_0`` as they are before any run."""
     return f"""
     WITH {FILES_AND_RECORDS},
@@ -25,7 +26,8 @@ def _start(watchlist: str = "FROM watchlist", stored: str = "true") -> str:
     series AS (
         SELECT {K}, {FILE_NAME} AS file_name FROM (
             SELECT {K} FROM listed WHERE is_active UNION ALL
-            SELECT {K} FROM default_symbols WHERE provider NOT IN (SELECT provider FROM listed))),
+            SELECT {K} FROM default_symbols
+            WHERE {seeded} AND provider NOT IN (SELECT provider FROM listed))),
     curated_0 AS (FROM curated_bars WHERE {stored}),
     marks_0 AS (FROM watermarks WHERE {stored})"""
 
@@ -33,20 +35,28 @@ def _start(watchlist: str = "FROM watchlist", stored: str = "true") -> str:
 def _run(
     n: int = 1,
     day: str = "2024-06-28",
-    chosen: str = newest_files(),
+    chosen: str = _NEWEST_FILES,
     start: str = "last_success_date - 10",
 ) -> str:
-    """Defines ``outcome_n``, ``merged_n``, ``curated_n`` and ``marks_n`` from those of run n - 1."""
+    """A run on files: ``_load``, with each series reading the ``chosen`` file of its name."""
+    plan = f"{_windows(n, day, start)} LEFT JOIN ({chosen}) USING (provider, file_name)"
+    return _load(n, day, plan, f"plan_{n} JOIN records USING (file_id)")
+
+
+def _windows(n: int, day: str, start: str = "last_success_date - 10") -> str:
+    return f"""
+    SELECT *, last_success_date AS old_mark, coalesce({start}, DATE '1900-01-01') AS date_from,
+        DATE '{day}' AS date_to
+    FROM series LEFT JOIN (SELECT {K}, last_success_date FROM marks_{n - 1}) USING ({K})"""
+
+
+def _load(n: int, day: str, plan: str, records: str) -> str:
+    """Defines ``outcome_n``, ``merged_n``, ``curated_n`` and ``marks_n`` from the run before."""
     run_id, clock = f"'{day.replace('-', '')}T230000Z_eod_dev'", f"TIMESTAMPTZ '{day} 23:00:00+00'"
     return f""",
-    plan_{n} AS MATERIALIZED (
-        SELECT {K}, file_id, file_verdict, last_success_date AS old_mark,
-            coalesce({start}, DATE '1900-01-01') AS date_from, DATE '{day}' AS date_to
-        FROM series LEFT JOIN marks_{n - 1} USING ({K})
-        LEFT JOIN ({chosen}) USING (provider, file_name)),
+    plan_{n} AS MATERIALIZED ({plan}),
     read_{n} AS MATERIALIZED (
-        SELECT *, trading_date BETWEEN date_from AND date_to AS inside
-        FROM ({typed(f"plan_{n} JOIN records USING (file_id)")})),
+        SELECT *, trading_date BETWEEN date_from AND date_to AS inside FROM ({typed(records)})),
     kept_{n} AS MATERIALIZED (
         SELECT {KD}, {OHLCV}, {ROW_HASH} AS row_hash, verdict FROM read_{n}
         WHERE inside AND verdict IN ('ok', 'bad_price')
@@ -93,7 +103,8 @@ def _run(
             SELECT {K}, count(*) FILTER (action = 'insert') AS i,
                 count(*) FILTER (action = 'revise') AS u, count(*) FILTER (action = 'same') AS s
             FROM merged_{n} GROUP BY ALL) USING ({K})
-        LEFT JOIN (SELECT {K}, max(trading_date) AS latest FROM curated_{n} GROUP BY ALL) USING ({K})),
+        LEFT JOIN (
+            SELECT {K}, max(trading_date) AS latest FROM curated_{n} GROUP BY ALL) USING ({K})),
     marks_{n} AS MATERIALIZED (
         SELECT * FROM marks_{n - 1} ANTI JOIN outcome_{n} USING ({K})
         UNION ALL SELECT {K}, last_success_date, run_id, {clock}, status FROM outcome_{n})"""
@@ -135,6 +146,19 @@ HISTORY_RESTATEMENT = f"""{_start()} {_run(start="NULL")}
 SELECT {KD}, action, {OHLCV}, row_hash, old_close, revision_count
 FROM merged_1 WHERE action != 'same'"""
 
+_FAILED = f"FROM watchlist SEMI JOIN (FROM watermarks WHERE status = 'failed') USING ({K})"
+RETRY_FAILED_SERIES = f"""
+{_start(_FAILED, seeded="false")} {_run(chosen=newest_files("file_verdict = 'ok'"))}
+SELECT {K}, file_id, status, error, {_COUNTS}, last_success_date FROM outcome_1"""
+
+# Each series' pushed records stand in for a readable file, with the record id as the line number.
+_PUSHING = f"FROM watchlist SEMI JOIN feed_rows USING ({K})"
+_FEED_PLAN = f"SELECT *, 0 AS file_id, 'ok' AS file_verdict FROM ({_windows(1, '2024-07-09')})"
+_PUSHES = f"plan_1 JOIN (SELECT DISTINCT *, record_id AS line_no FROM feed_rows) USING ({K})"
+FEED_LOAD = f"""
+{_start(_PUSHING, seeded="false")} {_load(1, "2024-07-09", _FEED_PLAN, _PUSHES)}
+SELECT {K}, status, error, {_COUNTS}, last_success_date FROM outcome_1"""
+
 RESUME_INTERRUPTED_RUN = f"""
 WITH unfinished AS (
     SELECT run_id, {K} FROM symbol_runs

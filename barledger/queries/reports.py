@@ -1,4 +1,4 @@
-"""The views over curated bars, the watchlist report and the SQL catalog."""
+"""What leaves the store: views over curated bars, the report, the export and the SQL catalog."""
 
 from datetime import UTC, datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.operators import indicators, report
 from barledger.plans import catalog
 from barledger.plans.derived import build_indicators, refresh_indicators
+from barledger.plans.export import export_bars
 from barledger.plans.report import write_report
 from barledger.queries.snapshot import read_tables, working_store
 from barledger.schemas import CURATED_BARS, RAW_BARS, STORE_TABLES, WATCHLIST
@@ -26,6 +27,11 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.daily_returns(read_table(spark, data_dir, CURATED_BARS))
 
 
+def return_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, mean and mean square of every bar's last 20 returns."""
+    return indicators.return_moments(read_table(spark, data_dir, CURATED_BARS))
+
+
 def tech_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return, both moving averages and the rolling variance of every bar."""
     return indicators.tech_indicators(read_table(spark, data_dir, CURATED_BARS))
@@ -53,6 +59,11 @@ def indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_indicators(store)
 
 
+def curated_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the curated bars as CSV. Returns the manifest, a row per provider and year."""
+    return export_bars(working_store(spark, data_dir), new_folder(spark, "export"))
+
+
 def store_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an empty store to SQL and copy the snapshot into it. Counts each table and view."""
     store = working_store(spark, data_dir, tables=[])

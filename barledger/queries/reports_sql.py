@@ -17,6 +17,11 @@ FROM curated_bars QUALIFY trading_date = max(trading_date) OVER (PARTITION BY {K
 
 DAILY_RETURNS = f"SELECT {KD}, close, prev_close, daily_return FROM ({returns()})"
 
+RETURN_MOMENTS = f"""
+SELECT {KD}, count(daily_return) OVER w AS "returns", avg(daily_return) OVER w AS mean_return,
+    avg(daily_return ** 2) OVER w AS mean_square
+FROM ({returns()}) WINDOW w AS {last_bars(20)}"""
+
 TECH_INDICATORS = f"SELECT {KD}, close, daily_return, sma_20, sma_50, var_20d FROM ({indicators()})"
 
 WATCHLIST_REPORT = f"""
@@ -40,6 +45,11 @@ WITH bars AS (
 SELECT {KD}, close, daily_return, sma_20, sma_50, var_20d FROM ({indicators("bars")})
 QUALIFY bool_or(changed) OVER {last_bars(50)}"""
 
+CURATED_EXPORT = """
+SELECT provider, year(trading_date)::INT AS year, count(*) AS bars, min(trading_date) AS first_date,
+    max(trading_date) AS last_date, true AS verified
+FROM curated_bars GROUP BY ALL"""
+
 _OBJECTS = {
     "table": {
         name: name

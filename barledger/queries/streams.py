@@ -1,10 +1,9 @@
 """The streaming jobs, replayed over the snapshot in waves, with a stop and a resume after each."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from barledger.queries.snapshot import read_tables, working_store
 from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES, SYMBOL_RUNS
@@ -12,20 +11,22 @@ from barledger.sources.store import Store
 from barledger.sources.tables import read_table
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
-from barledger.streaming.replay import replay, waves_by
+from barledger.streaming.replay import StreamingJob, replay, waves_by
 
 
 def stream_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries as they land. Returns the final curated table."""
     store = working_store(spark, data_dir)
     files, defaults = read_tables(spark, data_dir, SOURCE_FILES, DEFAULT_SYMBOLS)
-    replay(files, F.col("delivery_date"), lambda rows: start_delivery_load(rows, store, defaults))
+    job = partial(start_delivery_load, default_symbols=defaults)
+    replay(files, F.col("delivery_date"), store, job)
     return store.curated_bars.read()
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pushed bar's newest valid record, and how it compares with curated."""
-    return bars.pushed_bar_actions(_after_feed(spark, data_dir, bars.start_bar_upserts))
+    store = _after_feed(spark, data_dir, bars.start_bar_upserts, bars.start_quarantine)
+    return bars.pushed_bar_actions(store)
 
 
 def stream_watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +55,19 @@ def stream_provider_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each raw row that changed a bar seen before."""
     store, raw = working_store(spark, data_dir), read_table(spark, data_dir, RAW_BARS)
-    waves = waves_by(raw, "ingested_at", order="run_id")
-    replay(raw, waves, lambda rows: alerts.start_revision_alerts(rows, store))
+    replay(raw, waves_by(raw, "ingested_at", order="run_id"), store, alerts.start_revision_alerts)
     return store.table(alerts.REVISION_ALERTS).read()
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished attempts per provider and sliding half hour, with outages flagged."""
     store, attempts = working_store(spark, data_dir), read_table(spark, data_dir, SYMBOL_RUNS)
-    waves = waves_by(attempts, "ended_at")
-    replay(attempts, waves, lambda rows: monitors.start_load_monitor(rows, store))
+    replay(attempts, waves_by(attempts, "ended_at"), store, monitors.start_load_monitor)
     return store.table(monitors.LOAD_MONITOR).read()
 
 
-def _after_feed(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, Store], StreamingQuery]
-) -> Store:
-    """A store in which a job has handled all pushed records, in the order they were received."""
+def _after_feed(spark: SparkSession, data_dir: str, *jobs: StreamingJob) -> Store:
+    """A store in which jobs have handled all pushed records, in the order they were received."""
     store, feed = working_store(spark, data_dir), read_table(spark, data_dir, FEED_ROWS)
-    replay(feed, waves_by(feed, "received_at"), lambda rows: start(rows, store))
+    replay(feed, waves_by(feed, "received_at"), store, *jobs)
     return store

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.operators.merge import merge_changes, merge_counts
+from barledger.operators.indicators import latest_close
+from barledger.operators.merge import merge_changes, merge_counts, merged_with_actions
 from barledger.operators.runlog import tally_runs
 from barledger.plans import maintenance
 from barledger.plans.run import Run
 from barledger.queries.snapshot import REPAIR_RUN, read_tables, working_store
-from barledger.schemas import CURATED_BARS, RUNS, STAGED_BARS, SYMBOL_RUNS
+from barledger.schemas import CURATED_BARS, RAW_BARS, RUNS, STAGED_BARS, SYMBOL_RUNS
 
 
 def staging_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
@@ -17,7 +18,25 @@ def staging_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -
 
 def curated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into curated. Returns the curated table, with the action each bar took."""
-    return maintenance.merge_staging(working_store(spark, data_dir))
+    store = working_store(spark, data_dir)
+    before = store.curated_bars.read()
+    return merged_with_actions(before, maintenance.merge_staging(store))
+
+
+def bucketed_merge(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Bucket curated by series, and merge staging without shuffling it. Returns the latest closes.
+
+    Unless told otherwise, there are as many buckets as the session has shuffle partitions.
+    """
+    store = working_store(spark, data_dir)
+    store.curated_bars.compact(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    maintenance.merge_staging(store)
+    return latest_close(store.curated_bars.read())
+
+
+def curated_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
+    """Recover the curated table and the watermarks from raw alone. Returns the curated table."""
+    return maintenance.rebuild_curated(working_store(spark, data_dir, [RAW_BARS]), run)
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,23 @@ WITH touched AS (
     FROM curated_bars c JOIN staged_bars s USING ({KD}, row_hash) WHERE last_run_id != run_id)
 SELECT * FROM touched UNION ALL SELECT *, 'keep' FROM curated_bars ANTI JOIN touched USING ({KD})"""
 
+BUCKETED_MERGE = f"""
+SELECT {K}, trading_date AS latest_date, close AS latest_close, volume AS latest_volume,
+    last_ingested_at, last_run_id
+FROM ({CURATED_MERGE}) QUALIFY trading_date = max(trading_date) OVER (PARTITION BY {K})"""
+
+CURATED_REBUILD = f"""
+WITH admitted AS (
+    FROM raw_bars QUALIFY min(least(open, high, low, close)) OVER (PARTITION BY run_id, {K}) > 0),
+compared AS (
+    SELECT *, row_hash != lag(row_hash) OVER (PARTITION BY {KD} ORDER BY run_id) AS changed
+    FROM admitted)
+SELECT {KD}, {OHLCV}, row_hash, first(ingested_at) OVER w AS first_ingested_at,
+    ingested_at AS last_ingested_at, run_id AS last_run_id,
+    count(*) FILTER (changed) OVER w AS revision_count, revision_count > 0 AS is_revised
+FROM compared WINDOW w AS (PARTITION BY {KD} ORDER BY run_id)
+QUALIFY lead(run_id) OVER w IS NULL"""
+
 MERGE_PREVIEW = f"""
 SELECT run_id, {K}, count(*) AS stg_count, count(*) FILTER (c.row_hash IS NULL) AS ins,
     count(*) FILTER (c.row_hash != s.row_hash) AS upd,

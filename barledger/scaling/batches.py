@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from barledger.schemas import SERIES, struct_of
+from barledger.schemas import BY_SERIES, struct_of
 
 
 class Groups:
@@ -74,12 +74,8 @@ def map_groups(
     order: Sequence[str],
     kernel: Kernel,
     result: dict[str, DataType],
-    tasks: int | None = None,
 ) -> DataFrame:
-    """Apply ``kernel``, which returns the ``result`` columns by name, to groups in ``order``.
-
-    Give ``tasks`` where the work per row is heavy, since Spark sizes tasks by bytes alone.
-    """
+    """Apply ``kernel``, which returns the ``result`` columns by name, to groups in ``order``."""
     schema = struct_of(result)
     arrow_schema = to_arrow_schema(schema)
 
@@ -90,13 +86,12 @@ def map_groups(
                 columns = kernel(groups)
             yield from pa.table(dict(columns)).select(schema.names).cast(arrow_schema).to_batches()
 
-    placed = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
-    return placed.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
 def map_histories(bars: DataFrame, kernel: Kernel, result: dict[str, DataType]) -> DataFrame:
     """``map_groups`` over each series' bars, oldest first. The calendar bounds their number."""
-    return map_groups(bars, SERIES, ["trading_date"], kernel, result)
+    return map_groups(bars, BY_SERIES, ["trading_date"], kernel, result)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Groups]:

@@ -5,8 +5,10 @@ grows with the logarithm of the longest chain, and the edges never multiply.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
+from barledger.scaling.hot_keys import salted_join
 from barledger.sources.scratch import materialize
 
 
@@ -23,14 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return aggregate(edges, ["node"], "min(root) AS least")
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's own least neighbour."""
-    # Stored first, so that Spark can broadcast it or split the join at a very popular root.
-    parents = materialize(_least_neighbours(edges).toDF("root", "least"), "parents")
-    return edges.join(parents, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    parents = _least_neighbours(edges).toDF("root", "least")
+    moved = salted_join(edges, parents, ["root"], spread_by="node", how="left")
+    return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -43,5 +45,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root itself."""
     ends = edges.selectExpr("node", "1 AS is_leaf").union(edges.selectExpr("root", "0"))
-    degrees = aggregate(ends, ["node"], "max(is_leaf) AS is_leaf", "count(*) AS degree")
+    degrees = ends.groupBy("node").agg(*sql("max(is_leaf) AS is_leaf", "count(*) AS degree"))
     return degrees.where("is_leaf = 1 AND degree > 1").isEmpty()

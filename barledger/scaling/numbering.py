@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import aggregate
+from barledger.functions.frames import sql
 from barledger.functions.windows import so_far, throughout
 from barledger.sources.scratch import materialize
 
@@ -22,11 +22,15 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     # Range boundaries can differ between attempts, so the counters are pinned before they are used.
     counted = materialize(counted, "numbered")
     tasks = Window.partitionBy(group).orderBy("task")
-    spans = aggregate(counted, [group, "task"], "count(*) AS size", "max(counter) AS last").select(
-        group,
-        "task",
-        (F.sum("size").over(so_far(tasks)) - F.col("last")).alias("shift"),
-        F.sum("size").over(throughout(tasks)).alias("total"),
+    spans = (
+        counted.groupBy(group, "task")
+        .agg(*sql("count(*) AS size", "max(counter) AS last"))
+        .select(
+            group,
+            "task",
+            (F.sum("size").over(so_far(tasks)) - F.col("last")).alias("shift"),
+            F.sum("size").over(throughout(tasks)).alias("total"),
+        )
     )
     return counted.join(spans, [group, "task"]).selectExpr(
         *rows.columns, "counter + shift AS position", "total"

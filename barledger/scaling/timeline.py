@@ -13,28 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.windows import before, throughout
-
-# A key with more rows than this is split.
-HOT_KEY_ROWS_SETTING = "spark.barledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-# Only the largest keys are split, so that their list stays small. Any other key goes through the
-# plain window, and holds less than one part in this many of the rows.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of every hot key, or None if no key is hot."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count()
-    hot = sizes.where(f"count > {hot_key_rows(rows)}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})")
+from barledger.scaling.hot_keys import find_hot_keys
+from barledger.sources.scratch import materialize
 
 
 class Timeline:
@@ -63,22 +43,21 @@ class Timeline:
         """
         direction = F.desc if backwards else F.asc
         order = [direction(name) for name in self._order]
-        rows = rows.withColumn("carried", carry)
         if self._is_hot is None:
-            return _walk_within(rows, self._keys, order)
+            return _walk_within(rows, self._keys, order, carry)
 
         block_key = [*self._keys, "block"]
         rows = rows.withColumn("block", F.when(self._is_hot, self._block))
-        when_carrying = F.when(F.isnotnull("carried"), F.struct(*self._order))
+        when_carrying = F.when(carry.isNotNull(), F.struct(self._order))
         last_by = F.min_by if backwards else F.max_by
-        across = Window.partitionBy(*self._keys).orderBy(direction("block"))
+        across = Window.partitionBy(self._keys).orderBy(direction("block"))
         blocks = (
             rows.where(self._is_hot)
-            .groupBy(*block_key)
-            .agg(last_by("carried", when_carrying).alias("carried"), F.count("*").alias("size"))
+            .groupBy(block_key)
+            .agg(last_by(carry, when_carrying).alias("last"), F.count("*").alias("size"))
             .select(
                 *block_key,
-                F.expr("lag(carried) IGNORE NULLS").over(across).alias("carried_in"),
+                F.last("last", ignorenulls=True).over(before(across)).alias("carried_in"),
                 F.sum("size").over(before(across)).alias("rows_before"),
                 F.sum("size").over(throughout(across)).alias("rows_in_all"),
             )
@@ -89,16 +68,23 @@ class Timeline:
             "total": F.coalesce("rows_in_all", "total"),
         }
         return (
-            _walk_within(rows, block_key, order)
+            _walk_within(rows, block_key, order, carry)
             .join(blocks, block_key, "left")
             .withColumns(stitched)
             .drop("block", "carried_in", "rows_before", "rows_in_all")
         )
 
+    def walk_again(self, walked: DataFrame, carry: Column, backwards: bool = False) -> DataFrame:
+        """``walk`` over what an earlier walk left, which is stored if hot keys would repeat it."""
+        rows = walked if self._is_hot is None else materialize(walked, "walked")
+        return self.walk(rows, carry, backwards)
+
 
-def _walk_within(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns(
+def _walk_within(rows: DataFrame, keys: list[str], order: list[Column], carry: Column) -> DataFrame:
+    window = Window.partitionBy(keys).orderBy(order)
+    # The carry is built after the shuffle, which would otherwise move its fields twice.
+    placed = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return placed.withColumn("carried", carry).withColumns(
         {
             "carried": F.expr("lag(carried) IGNORE NULLS").over(window),
             "position": F.row_number().over(window).cast("long"),

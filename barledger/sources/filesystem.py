@@ -7,18 +7,16 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it, and nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The full address, with the scheme and the working folder that a bare path leaves implicit.
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    @property
-    def uri(self) -> str:
-        """The folder's full address, with the scheme that a bare path leaves implicit."""
-        return self._files.makeQualified(self._at("")).toUri().toString()
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -26,8 +24,10 @@ class Folder:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
             return []
-        entries = self._files.listStatus(self._at(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Fetched as one text, "{parent/a,parent/b}", and not with calls to the JVM for each entry.
+        parent = self._at(subfolder)
+        listing = self._as_text(self._paths_of(self._files.listStatus(parent)))[1:-1]
+        return sorted(f",{listing}".split(f",{parent.toString()}/")[1:])
 
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))

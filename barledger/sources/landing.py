@@ -9,6 +9,7 @@ Names are percent-encoded, and one too long for a file system continues in a sub
 import posixpath
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -27,7 +28,7 @@ def write_landing_folder(files: DataFrame, root: str) -> None:
     """Write each non-empty payload under ``root``, byte for byte, from the executors."""
     folder = Folder(files.sparkSession, root)
     folder.make("")
-    root_uri = folder.uri.replace("s3a://", "s3://", 1)
+    root_uri = quote(folder.path.replace("s3a://", "s3://", 1), safe=":/@")
     name = F.format_string(
         "delivery_date=%s/provider=%s/%d@%s",
         F.expr("string(delivery_date)"),

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, [path], rows.schema)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a few writes in a row. The lineage stays, so a lost block is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

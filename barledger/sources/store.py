@@ -1,7 +1,7 @@
-"""The store: tables kept as folders of Parquet that can be changed safely without a table format.
+"""The store: tables kept as folders of Parquet, changed in a way that survives a stopped job.
 
 Parquet has no ``MERGE``, and overwriting a path destroys it if the job stops. So every write goes
-to a new folder, a *layer*, which counts only once an empty marker file names it::
+to a new folder, a *part*, which counts only once an empty marker file names it::
 
     <root>/_store.json
     <root>/curated_bars/000001.full.<label>.<token>/part-*.parquet
@@ -10,7 +10,7 @@ to a new folder, a *layer*, which counts only once an empty marker file names it
 
 A write therefore costs what it changes, a stop leaves the old table intact, and a DataFrame keeps
 showing the table as it was when it was read. A label is written at most once per table, which is
-what makes a restarted job or a replayed stream batch harmless. A store has one writer at a time.
+what makes a restarted job or a replayed stream batch harmless. A table has one writer at a time.
 """
 
 import json
@@ -24,20 +24,22 @@ from pyspark.sql import functions as F
 
 from barledger import schemas
 from barledger.functions.frames import stack
-from barledger.schemas import TableSpec
+from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
 from barledger.sources.filesystem import Folder
-from barledger.sources.tables import read_parquet
+from barledger.sources.tables import read_bucketed, read_parquet, write_bucketed
 
+# The kinds of part. A full part that is bucketed has the number of buckets after a hyphen.
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
 # Readers resolve upserts with a join, so a table is rewritten once this many have piled up.
 COMPACT_AFTER_UPSERTS = 16
 
 _DEFINITION = "_store.json"
+_MARKERS = "_done"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
 
-class Layer(NamedTuple):
+class Part(NamedTuple):
     number: str
     kind: str
     label: str
@@ -48,6 +50,14 @@ class Layer(NamedTuple):
         return ".".join(self)
 
 
+class Contents(NamedTuple):
+    """The folders that are simply read, and the upserts that override them, oldest first."""
+
+    settled: list[str]
+    upserts: list[str]
+    buckets: int = 0
+
+
 class Table:
     """One table of a store. Every write returns the rows it stored, read back from storage."""
 
@@ -57,97 +67,130 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        settled, upserts = self._live_paths()
-        rows = self._scan(settled)
+        settled, upserts, buckets = self._contents()
+        if buckets:
+            rows = read_bucketed(self.store.spark, settled[0], self.spec.schema, buckets)
+        else:
+            rows = self._scan(settled)
         if not upserts:
             return rows
-        untouched = rows.join(self._scan(upserts), self.spec.key, "left_anti")
-        return self._newest(upserts).unionByName(untouched)
+        changed = self._newest(upserts)
+        if buckets:
+            changed = changed.repartition(buckets, *BY_SERIES)
+        return changed.unionByName(rows.join(self._scan(upserts), self.spec.key, "left_anti"))
 
-    def keys(self) -> DataFrame:
-        """The table's keys, some perhaps repeated. Unlike ``read``, this never needs a join."""
-        settled, upserts = self._live_paths()
-        return self._scan(settled + upserts).selectExpr(*self.spec.key)
+    def unresolved(self) -> DataFrame:
+        """The current rows and perhaps some that they overwrote. This never needs a join."""
+        settled, upserts, _ = self._contents()
+        return self._scan(settled + upserts)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys the table does not hold yet."""
-        return self._write(rows, APPEND, label)
+        return self._write(rows, UPSERT if self._contents().buckets else APPEND, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write(rows, FULL, label)
+        return self._write(rows, FULL, label, self._contents().buckets)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add or overwrite rows by key. Only ``rows`` are written, one per key."""
         stored = self._write(rows, UPSERT, label)
-        if len(self._live_paths()[1]) >= COMPACT_AFTER_UPSERTS:
+        if len(self._contents().upserts) >= COMPACT_AFTER_UPSERTS:
             self.compact()
         return stored
 
-    def compact(self) -> None:
-        """Fold all layers into one folder of plain Parquet, sorted by key within each file."""
-        self.replace(self.read().sortWithinPartitions(*self.spec.key))
+    def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """``upsert`` by rewriting the table, which is cheaper where much of it changes."""
+        key = self.spec.key
+        values = ", ".join(name for name in self.spec.columns if name not in key)
+        old = self.read().selectExpr(*key, f"struct({values}) AS old")
+        both = rows.selectExpr(*key, f"struct({values}) AS new").join(old, key, "full")
+        merged = both.selectExpr(*key, "coalesce(new, old) AS kept").selectExpr(*key, "kept.*")
+        return self.replace(merged, label)
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Fold all parts into one folder of Parquet, sorted by key within each file.
+
+        With ``buckets``, a table of bars is laid out by series, now and in every later rewrite.
+        Merges and windows then shuffle only what has changed since. Zero undoes that.
+        """
+        if buckets and self.spec.key != BY_BAR:
+            raise ValueError(f"{self.spec.name} is not keyed by bar, so its buckets could be skewed")
+        buckets = self._contents().buckets if buckets is None else buckets
+        self._write(self.read().sortWithinPartitions(self.spec.key), FULL, None, buckets)
+
+    def labels(self) -> list[str]:
+        """The labels of all writes so far, oldest first."""
+        return [part.label for part in self._parts()]
 
     def has(self, label: str) -> bool:
-        return any(layer.label == label for layer in self._layers())
+        return label in self.labels()
 
     def written(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels, with their remarks."""
-        paths = [self._path(layer.name) for layer in self._layers() if layer.label in labels]
+        paths = [self._path(part.name) for part in self._parts() if part.label in labels]
         schema = schemas.struct_of(self.spec.types | self.spec.remarks)
         return read_parquet(self.store.spark, paths, schema)
 
     def highest(self, counter: str) -> int:
-        """The top value of a column that rises from write to write, without a scan of them all."""
-        for path in reversed(self._live_paths()[0]):
+        """The top value of a column that rises from append to append, without scanning them all."""
+        for path in reversed(self._contents().settled):
             top = self._scan([path]).agg(F.max(counter)).first()[0]
             if top is not None:
                 return top
         return 0
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and unfinished layers, for a retention job to remove while no job runs."""
-        settled, upserts = self._live_paths()
-        names = [name for name in self.store.folder.names(self.spec.name) if name != "_done"]
+        """Superseded and unfinished parts, for a retention job to remove while no run is open."""
+        settled, upserts, _ = self._contents()
+        names = [name for name in self.store.folder.names(self.spec.name) if name != _MARKERS]
         return [path for path in map(self._path, names) if path not in settled + upserts]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, buckets: int = 0) -> DataFrame:
         token = uuid.uuid4().hex[:12]
         label = label or token
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, '_' and '-', not {label!r}")
-        layers = self._layers()
-        if all(layer.label != label for layer in layers):
-            number = int(layers[-1].number) + 1 if layers else 1
-            name = Layer(f"{number:06d}", kind, label, token).name
-            remarks = [column for column in self.spec.remarks if column in rows.columns]
-            schema = schemas.struct_of(self.spec.types | {c: self.spec.remarks[c] for c in remarks})
-            rows.selectExpr(*schema.names).to(schema).write.parquet(self._path(name))
-            self.store.folder.create(f"{self.spec.name}/_done/{name}")
+        labels = self.labels()
+        if label not in labels:
+            kind = f"{kind}-{buckets}" if buckets else kind
+            name = Part(f"{len(labels) + 1:06d}", kind, label, token).name
+            if buckets:
+                write_bucketed(self._conformed(rows), self._path(name), buckets)
+            else:
+                self._conformed(rows).write.parquet(self._path(name))
+            self.store.folder.create(f"{self.spec.name}/{_MARKERS}/{name}")
             self.store.after_write(self)
         return self.written(label)
 
-    def _layers(self) -> list[Layer]:
-        names = self.store.folder.names(f"{self.spec.name}/_done")
-        layers = [Layer(*name.split(".")) for name in names]
-        return sorted(layers, key=lambda layer: int(layer.number))
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in their declared types, and those remarks that ``rows`` have."""
+        remarks = {name: kind for name, kind in self.spec.remarks.items() if name in rows.columns}
+        schema = schemas.struct_of(self.spec.types | remarks)
+        return rows.selectExpr(*schema.names).to(schema)
+
+    def _parts(self) -> list[Part]:
+        names = self.store.folder.names(f"{self.spec.name}/{_MARKERS}")
+        return sorted((Part(*name.split(".")) for name in names), key=lambda part: int(part.number))
 
-    def _live_paths(self) -> tuple[list[str], list[str]]:
-        """The paths that are simply read, and the upserts that override them, oldest first."""
+    def _contents(self) -> Contents:
         adopted = self.store.adopted.get(self.spec.name)
-        settled, upserts = [adopted] if adopted else [], []
-        for layer in self._layers():
-            if layer.kind == FULL:
-                settled, upserts = [], []
-            (upserts if layer.kind == UPSERT else settled).append(self._path(layer.name))
-        return settled, upserts
+        contents = Contents([adopted] if adopted else [], [])
+        for part in self._parts():
+            kind, _, buckets = part.kind.partition("-")
+            path = self._path(part.name)
+            if kind == FULL:
+                contents = Contents([path], [], int(buckets or 0))
+            else:
+                (contents.upserts if kind == UPSERT else contents.settled).append(path)
+        return contents
 
     def _newest(self, upserts: list[str]) -> DataFrame:
         if len(upserts) == 1:
             return self._scan(upserts)
-        aged = [self._scan([path]).selectExpr("*", f"{-n} AS age") for n, path in enumerate(upserts)]
-        rank = F.row_number().over(Window.partitionBy(*self.spec.key).orderBy("age"))
-        return stack(*aged).withColumn("age", rank).where("age = 1").drop("age")
+        parts = [self._scan([path]).withColumn("nth", F.lit(n)) for n, path in enumerate(upserts)]
+        age = F.row_number().over(Window.partitionBy(self.spec.key).orderBy(F.desc("nth")))
+        return stack(*parts).withColumn("age", age).where("age = 1").drop("nth", "age")
 
     def _path(self, name: str) -> str:
         return f"{self.store.root}/{self.spec.name}/{name}"
@@ -166,8 +209,8 @@ class Store:
         are read in place, and never copied or changed.
         """
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.folder = Folder(spark, self.root)
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
         self.after_write: Callable[[Table], None] = lambda table: None
         self.adopted = self._define(dict(adopt or {}))
 

@@ -1,11 +1,12 @@
-"""Plain Parquet tables, read with their fixed schemas."""
+"""Parquet tables, plain or bucketed, always read with their fixed schemas."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barledger.schemas import TableSpec
+from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -23,3 +24,32 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
         return spark.read.schema(schema).parquet(*paths)
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def write_bucketed(bars: DataFrame, path: str, buckets: int) -> None:
+    """Write bars to a new folder in buckets of whole series, one sorted file for each."""
+    (
+        bars.repartition(buckets, *BY_SERIES)
+        .write.bucketBy(buckets, *BY_SERIES)
+        .sortBy(*BY_BAR)
+        .saveAsTable(_catalog_name(path), format="parquet", path=path)
+    )
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:
+    """Read what ``write_bucketed`` wrote, so that joins and windows by series need no shuffle.
+
+    Spark learns of buckets only from its catalog, so the folder is registered there if need be.
+    """
+    name = _catalog_name(path)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet
+        CLUSTERED BY ({", ".join(BY_SERIES)}) SORTED BY ({", ".join(BY_BAR)}) INTO {buckets} BUCKETS
+        LOCATION '{location}'"""
+    )
+    return spark.table(name)
+
+
+def _catalog_name(path: str) -> str:
+    return f"barledger_{hashlib.sha256(path.encode()).hexdigest()[:20]}"

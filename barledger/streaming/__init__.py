@@ -1,4 +1,5 @@
 """Structured Streaming jobs. Each takes a streaming DataFrame and keeps its results in a store.
 
-None sets an event-time watermark, because a record counts however late it comes.
+None sets an event-time watermark, because a record counts however late it comes. A caller who can
+bound lateness may set one on the stream given to a monitor, and Spark then drops its old state.
 """

@@ -8,16 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barledger.audits.revisions import revision_alerts
-from barledger.functions.dates import seconds_between, time_slot
-from barledger.functions.frames import aggregate, with_column_once
-from barledger.functions.parsing import parse_number
-from barledger.operators.records import with_date
-from barledger.schemas import BAR, BAR_TYPES, DATE, DOUBLE, LONG, RAW_BARS, STRING, TIMESTAMP, TableSpec
+from barledger.audits.mismatches import QUOTE_TYPES, mismatches, usable_quotes
+from barledger.audits.revisions import IS_REVISION, revision_alerts, with_previous
+from barledger.functions.frames import stack
+from barledger.schemas import (
+    BAR_TYPES,
+    BY_BAR,
+    BY_SERIES,
+    DATE,
+    DOUBLE,
+    LONG,
+    MEASURE_TYPES,
+    STRING,
+    TableSpec,
+)
+from barledger.sources.scratch import cached
 from barledger.sources.store import Store
 from barledger.streaming.runner import start_batches
 
-LAST_SEEN_ROWS = TableSpec("last_seen_rows", BAR, RAW_BARS.types)
+LAST_SEEN_ROWS = TableSpec(
+    "last_seen_rows",
+    key=BY_BAR,
+    types=dict(**BAR_TYPES, **MEASURE_TYPES, run_id=STRING, row_hash=STRING),
+)
 REVISION_ALERTS = TableSpec(
     "revision_alerts",
     key=["raw_id"],
@@ -31,9 +44,7 @@ REVISION_ALERTS = TableSpec(
         changed_fields=STRING,
     ),
 )
-PUSHED_QUOTES = TableSpec(
-    "pushed_quotes", ["record_id"], dict(record_id=LONG, **BAR_TYPES, close=DOUBLE, sent_at=TIMESTAMP)
-)
+PUSHED_QUOTES = TableSpec("pushed_quotes", key=["record_id"], types=QUOTE_TYPES)
 PROVIDER_MISMATCHES = TableSpec(
     "provider_mismatches",
     key=["record_a", "record_b"],
@@ -50,67 +61,34 @@ PROVIDER_MISMATCHES = TableSpec(
     ),
 )
 
-PAIRING_SECONDS = 3 * 3600
-MAX_AGREEING_SPREAD = 0.001
-
 
 def start_revision_alerts(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Alert on each raw row that changes a bar seen before. Runs must arrive in order."""
     last_seen = store.table(LAST_SEEN_ROWS)
 
     def compare(batch: DataFrame, label: str) -> None:
-        earlier = last_seen.read().join(batch, BAR, "left_semi")
-        # Alerts go first: a batch replayed between the two writes must still find the old rows.
-        store.table(REVISION_ALERTS).append(revision_alerts(batch.unionByName(earlier)), label)
-        newest = aggregate(batch, BAR, "max_by(struct(*), run_id) AS row")
-        last_seen.upsert(newest.select("row.*"), label)
-
-    return start_batches(raw, store, REVISION_ALERTS.name, compare, every)
-
-
-def start_mismatch_alerts(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+        reach = batch.groupBy(BY_SERIES).agg(F.min("trading_date").alias("reach"))
+        # Overwritten rows do no harm: they come before the current ones in the order of runs.
+        earlier = last_seen.unresolved().join(reach, BY_SERIES).where("trading_date >= reach")
+        compared = with_previous(stack(batch, earlier.drop("reach"))).where("raw_id IS NOT NULL")
+        with cached(compared.where(f"is_last OR {IS_REVISION}")) as news:
+            # Alerts go first: a batch replayed between the two writes must still find the old rows.
+            store.table(REVISION_ALERTS).append(revision_alerts(news), label)
+            last_seen.upsert(news.where("is_last"), label)
+
+    rows = raw.selectExpr("raw_id", *LAST_SEEN_ROWS.columns)
+    return start_batches(rows, store, REVISION_ALERTS.name, compare, every)
+
+
+def start_mismatch_alerts(
+    feed: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Alert on each pair of providers' records whose closes for a symbol and day disagree."""
     quotes = store.table(PUSHED_QUOTES)
 
     def pair(batch: DataFrame, label: str) -> None:
-        fresh = quotes.append(batch.distinct().join(quotes.keys(), "record_id", "left_anti"), label)
+        unseen = batch.join(quotes.read(), "record_id", "left_anti").distinct()
+        fresh = quotes.append(unseen, label)
         store.table(PROVIDER_MISMATCHES).append(mismatches(fresh, quotes.read()), label)
 
     return start_batches(usable_quotes(feed), store, PROVIDER_MISMATCHES.name, pair, every)
-
-
-def usable_quotes(feed: DataFrame) -> DataFrame:
-    """The records with a date and a finite, positive close. Their other fields do not matter."""
-    typed = with_column_once(with_date(feed), "close", parse_number("close_text"))
-    usable = typed.where("trading_date IS NOT NULL AND close > 0 AND close < double('inf')")
-    return usable.selectExpr(*PUSHED_QUOTES.columns)
-
-
-def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
-    """The disagreeing pairs of a ``fresh`` quote and a ``known`` one, each once.
-
-    A join on symbol and day would square the records of a symbol that is pushed all day. So a
-    quote first meets the other providers that sent nearby, then their distinct prices, and only
-    for a price that it disagrees with does it meet their records.
-    """
-    slot = time_slot("sent_at", PAIRING_SECONDS)
-    moment = ["provider_symbol", "trading_date", "slot"]
-    sender, price = [*moment, "other_provider"], [*moment, "other_provider", "other_close"]
-    sides = ["provider", "close", "record_id", "sent_at"]
-    others = known.withColumn("slot", slot).withColumnsRenamed({c: f"other_{c}" for c in sides})
-    spread = "greatest(close, other_close) / least(close, other_close) - 1"
-    pairs = (
-        fresh.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        .join(others.selectExpr(*sender).distinct(), moment)
-        .where("provider != other_provider")
-        .join(others.selectExpr(*price).distinct(), sender)
-        .where(f"{spread} > {MAX_AGREEING_SPREAD}D")
-        .join(others, price)
-        .where(F.abs(seconds_between("sent_at", "other_sent_at")) <= PAIRING_SECONDS)
-    )
-    ordered = [
-        f"if(provider {comparison} other_provider, {column}, other_{column}) AS {name}_{side}"
-        for side, comparison in [("a", "<"), ("b", ">")]
-        for name, column in [("record", "record_id"), ("provider", "provider"), ("close", "close")]
-    ]
-    return pairs.selectExpr("provider_symbol", "trading_date", *ordered, f"{spread} AS spread").distinct()

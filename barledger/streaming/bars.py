@@ -1,18 +1,24 @@
-"""Keep current bars and the watchlist report up to date from pushed records."""
+"""Keep current bars and the watchlist report up to date from pushed records.
+
+Spark's state holds the newest record of every bar, so a batch costs what it brings, and a record
+that is repeated, late or out of order cannot replace a newer one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import MapType
 
 from barledger.functions.dates import utc_date
-from barledger.functions.frames import aggregate, stack
 from barledger.operators.indicators import INDICATORS, latest_indicators
 from barledger.operators.records import judge_records
+from barledger.operators.report import only_series
 from barledger.operators.watchlist import active_series
 from barledger.schemas import (
     BAR,
     BAR_TYPES,
+    BY_BAR,
+    BY_SERIES,
     DATE,
     DOUBLE,
     FEED_ROWS,
@@ -23,92 +29,107 @@ from barledger.schemas import (
     STRING,
     TIMESTAMP,
     TableSpec,
-    struct_of,
 )
 from barledger.sources.store import Store
-from barledger.streaming.runner import start_batches
+from barledger.streaming.runner import start_batches, start_upserts
 
 PUSHED_BARS = TableSpec(
     "pushed_bars",
-    key=BAR,
+    key=BY_BAR,
     types=dict(**BAR_TYPES, **MEASURE_TYPES, row_hash=STRING, record_id=LONG, sent_at=TIMESTAMP),
 )
-INVALID_PUSHES = TableSpec("invalid_pushes", FEED_ROWS.key, dict(FEED_ROWS.types, reason=STRING))
-
-_CLOSE = struct_of(dict(trading_date=DATE, close=DOUBLE, sent_at=TIMESTAMP, record_id=LONG))
+INVALID_PUSHES = TableSpec(
+    "invalid_pushes", key=FEED_ROWS.key, types=dict(FEED_ROWS.types, reason=STRING)
+)
 
 # Beside its figures each series keeps the closes they came from, which is all that a later record
 # needs: bars are never removed, so one that has left the longest frame cannot return to it.
 LIVE_REPORT = TableSpec(
     "live_report",
-    key=SERIES,
+    key=BY_SERIES,
     types=dict(
         **SERIES_TYPES,
         latest_date=DATE,
         latest_close=DOUBLE,
         **dict.fromkeys(INDICATORS, DOUBLE),
-        recent=ArrayType(_CLOSE),
+        closes=MapType(DATE, DOUBLE),
     ),
 )
 
-_SENT = "struct(sent_at, record_id)"
+_CLOSES_BY_DATE = "map_from_entries(collect_list(struct(trading_date, close)))"
 
 
 def judge_pushes(feed: DataFrame) -> DataFrame:
     """``judge_records``, with the further verdict ``future_date`` for a bar sent before its day."""
     early = (F.col("verdict") == "ok") & (F.col("trading_date") > utc_date("sent_at"))
-    return judge_records(feed).withColumn("verdict", F.when(early, "future_date").otherwise(F.col("verdict")))
+    verdict = F.when(early, "future_date").otherwise(F.col("verdict"))
+    return judge_records(feed).withColumn("verdict", verdict)
 
 
-def newest_per_bar(records: DataFrame) -> DataFrame:
-    """Each bar's last record by ``sent_at``, then ``record_id``. Nulls there count as oldest."""
-    values = ", ".join(name for name in records.columns if name not in BAR)
-    newest = aggregate(records, BAR, f"max_by(struct({values}), {_SENT}) AS newest")
-    return newest.selectExpr(*BAR, "newest.*")
+def newest_valid_records(feed: DataFrame, *values: str) -> DataFrame:
+    """These values of each bar's last valid record, by ``sent_at`` and then ``record_id``."""
+    return (
+        judge_pushes(feed)
+        .where("verdict = 'ok'")
+        .groupBy(BY_BAR)
+        .agg(F.max_by(F.struct(*values), F.struct("sent_at", "record_id")).alias("newest"))
+        .selectExpr(*BAR, "newest.*")
+    )
 
 
 def start_bar_upserts(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert each bar's newest valid record into ``pushed_bars``, and quarantine invalid ones."""
-    bars = store.table(PUSHED_BARS)
+    """Upsert each bar's newest valid record into ``pushed_bars``."""
+    values = [name for name in PUSHED_BARS.columns if name not in BAR]
+    return start_upserts(newest_valid_records(feed, *values), store.table(PUSHED_BARS), every)
+
+
+def start_quarantine(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep each invalid record in ``invalid_pushes``, once, with its ``reason``."""
+    invalid = judge_pushes(feed).where("verdict != 'ok'")
 
-    def absorb(judged: DataFrame, label: str) -> None:
-        invalid = judged.where("verdict != 'ok'").selectExpr(*FEED_ROWS.columns, "verdict AS reason")
-        store.table(INVALID_PUSHES).upsert(invalid.distinct(), label)
-        newest = newest_per_bar(judged.where("verdict = 'ok'").selectExpr(*PUSHED_BARS.columns))
-        held = bars.read().selectExpr(*BAR, f"{_SENT} AS held")
-        bars.upsert(newest.join(held, BAR, "left").where(f"held IS NULL OR held < {_SENT}"), label)
+    def keep(batch: DataFrame, label: str) -> None:
+        store.table(INVALID_PUSHES).upsert(batch.distinct(), label)
 
-    return start_batches(judge_pushes(feed), store, PUSHED_BARS.name, absorb, every)
+    reasoned = invalid.selectExpr(*FEED_ROWS.columns, "verdict AS reason")
+    return start_batches(reasoned, store, INVALID_PUSHES.name, keep, every)
 
 
 def pushed_bar_actions(store: Store) -> DataFrame:
     """The pushed bars, each with the ``action`` that merging it into curated would take."""
-    held = store.curated_bars.read().selectExpr(*BAR, "row_hash AS held")
-    action = "CASE WHEN held IS NULL THEN 'insert' WHEN held != row_hash THEN 'revise' ELSE 'same' END"
-    compared = store.table(PUSHED_BARS).read().join(held, BAR, "left")
-    return compared.selectExpr(*PUSHED_BARS.columns, f"{action} AS action")
+    held = store.curated_bars.read().selectExpr(*BAR, "row_hash AS held_hash")
+    action = """CASE
+        WHEN held_hash IS NULL THEN 'insert'
+        WHEN held_hash != row_hash THEN 'revise'
+        ELSE 'same'
+    END AS action"""
+    compared = store.table(PUSHED_BARS).read().join(held, BY_BAR, "left")
+    return compared.selectExpr(*PUSHED_BARS.columns, action)
 
 
 def start_live_report(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Start ``live_report`` from the curated bars, then restate the series that each batch touches."""
+    """Start ``live_report`` from the curated bars, then restate the series of each batch."""
     report = store.table(LIVE_REPORT)
-    if not report.has("curated"):
-        unsent = ["timestamp(NULL) AS sent_at", "bigint(NULL) AS record_id"]
-        report.replace(_report_rows(store.curated_bars.read().selectExpr("*", *unsent)), "curated")
+    report.replace(_report_rows(store.curated_bars.read()), label="curated")
 
-    def restate(closes: DataFrame, label: str) -> None:
-        known = report.read().join(closes, SERIES, "left_semi").selectExpr(*SERIES, "inline(recent)")
-        report.upsert(_report_rows(newest_per_bar(stack(closes, known))), label)
+    def restate(changed: DataFrame, _label: str) -> None:
+        overlaid = "map_zip_with(pushed, nvl(closes, pushed), (day, new, old) -> nvl(new, old))"
+        bars = (
+            changed.groupBy(BY_SERIES)
+            .agg(F.expr(f"{_CLOSES_BY_DATE} AS pushed"))
+            .join(report.read(), BY_SERIES, "left")
+            .selectExpr(*SERIES, f"explode({overlaid}) AS (trading_date, close)")
+        )
+        report.upsert(_report_rows(bars))
 
-    valid = judge_pushes(feed).where("verdict = 'ok'").selectExpr(*SERIES, *_CLOSE.names)
-    return start_batches(valid, store, LIVE_REPORT.name, restate, every)
+    closes = newest_valid_records(feed, "close")
+    return start_batches(closes, store, LIVE_REPORT.name, restate, every)
 
 
 def live_report(store: Store) -> DataFrame:
     """The live figures of the series that are active now."""
-    figures = store.table(LIVE_REPORT).read().drop("recent")
-    return figures.join(active_series(store.watchlist.read()), SERIES)
+    figures = store.table(LIVE_REPORT).read().drop("closes")
+    return only_series(figures, active_series(store.watchlist.read()))
 
 
-def _report_rows(closes: DataFrame) -> DataFrame:
-    return latest_indicators(closes, [f"collect_list(struct({', '.join(_CLOSE.names)})) AS recent"])
+def _report_rows(bars: DataFrame) -> DataFrame:
+    return latest_indicators(bars, F.expr(f"{_CLOSES_BY_DATE} AS closes"))

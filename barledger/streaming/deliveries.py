@@ -13,12 +13,16 @@ def start_delivery_load(
     store: Store,
     default_symbols: DataFrame | None = None,
     every: str | None = None,
+    **settings,
 ) -> StreamingQuery:
-    """Load each delivery as one run. Deliveries must arrive whole and in date order.
+    """Load each delivery as one run, with these ``Run`` settings.
 
-    Run ids come from delivery dates and not from batches. So it makes no difference how many
-    deliveries a batch holds, and a replayed batch only finishes what it had left undone.
+    Deliveries must arrive whole and in date order. Run ids come from delivery dates and not from
+    batches. So it makes no difference how many deliveries a batch holds, and a replayed batch only
+    finishes what it had left undone.
     """
-    return start_batches(
-        files, store, "deliveries", lambda batch, _: catch_up(store, batch, default_symbols), every
-    )
+
+    def load(batch: DataFrame, _label: str) -> None:
+        catch_up(store, batch, default_symbols, **settings)
+
+    return start_batches(files, store, "deliveries", load, every)

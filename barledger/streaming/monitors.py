@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barledger.functions.dates import seconds_between, time_slot
-from barledger.functions.frames import aggregate
+from barledger.functions.dates import seconds_between
+from barledger.functions.frames import sql
 from barledger.functions.windows import so_far
 from barledger.operators.records import MALFORMED, judge_records
-from barledger.schemas import BOOLEAN, LONG, SERIES, SERIES_TYPES, STRING, TIMESTAMP, TableSpec
+from barledger.schemas import (
+    BOOLEAN,
+    BY_SERIES,
+    LONG,
+    SERIES,
+    SERIES_TYPES,
+    STRING,
+    TIMESTAMP,
+    TableSpec,
+)
 from barledger.sources.store import Store
 from barledger.streaming.runner import start_upserts
 
@@ -18,7 +27,7 @@ OUTAGE_MIN_ATTEMPTS = 5
 
 FEED_QUALITY = TableSpec(
     "feed_quality",
-    key=["provider", "window_start"],
+    key=["window_start", "provider"],
     types=dict(
         provider=STRING,
         window_start=TIMESTAMP,
@@ -30,10 +39,10 @@ FEED_QUALITY = TableSpec(
 )
 FEED_ACTIVITY = TableSpec(
     "feed_activity",
-    key=[*SERIES, "slot"],
+    key=[*BY_SERIES, "window_start"],
     types=dict(
         **SERIES_TYPES,
-        slot=LONG,
+        window_start=TIMESTAMP,
         first_sent_at=TIMESTAMP,
         last_sent_at=TIMESTAMP,
         records=LONG,
@@ -42,7 +51,7 @@ FEED_ACTIVITY = TableSpec(
 )
 LOAD_MONITOR = TableSpec(
     "load_monitor",
-    key=["provider", "window_start"],
+    key=["window_start", "provider"],
     types=dict(
         provider=STRING,
         window_start=TIMESTAMP,
@@ -53,72 +62,92 @@ LOAD_MONITOR = TableSpec(
     ),
 )
 
+# Copies of a record are equal in both. The time is there so that a watermark can expire the id.
+_RECORD = ["record_id", "sent_at"]
+
 
 def start_feed_quality(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Count each provider's records, malformed ones and late ones by the hour they were sent."""
-    measured = judge_records(feed).select(
-        "record_id",
-        "provider",
-        F.window("sent_at", "1 hour").start.alias("window_start"),
-        F.expr(f"{MALFORMED} AS is_malformed"),
-        seconds_between("sent_at", "received_at").alias("delay"),
-    )
-    hourly = aggregate(
-        measured.dropDuplicates(["record_id"]),
-        FEED_QUALITY.key,
-        "count(*) AS records",
-        "count_if(is_malformed) AS malformed",
-        f"count_if(delay > {LATE_AFTER_SECONDS}) AS late",
-        "max(delay) AS max_delay_seconds",
+    hourly = (
+        judge_records(feed)
+        .withColumn("delay", seconds_between("sent_at", "received_at"))
+        .selectExpr(*_RECORD, "provider", "delay", f"{MALFORMED} AS is_malformed")
+        .dropDuplicates(_RECORD)
+        .groupBy("provider", F.window("sent_at", "1 hour"))
+        .agg(
+            *sql(
+                "count(*) AS records",
+                "count_if(is_malformed) AS malformed",
+                f"count_if(delay > {LATE_AFTER_SECONDS}) AS late",
+                "max(delay) AS max_delay_seconds",
+            )
+        )
+        .withColumn("window_start", F.col("window.start"))
     )
     return start_upserts(hourly, store.table(FEED_QUALITY), every)
 
 
 def start_feed_activity(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Summarise each series' records per slot of time, for ``feed_sessions`` to join up.
+    """Summarise each series' records per window of time, for ``feed_sessions`` to join up.
 
-    A slot is as long as the session gap, so its records always belong to one session. Unlike
+    A window is as long as the session gap, so its records always belong to one session. Unlike
     ``session_window``, this aggregates before the shuffle and needs no limit on lateness.
     """
-    records = feed.selectExpr("record_id", *SERIES, "sent_at", "received_at").dropDuplicates(["record_id"])
-    slots = aggregate(
-        records.withColumn("slot", time_slot("sent_at", SESSION_GAP_SECONDS)),
-        FEED_ACTIVITY.key,
-        "min(sent_at) AS first_sent_at",
-        "max(sent_at) AS last_sent_at",
-        "count(*) AS records",
-        "max(received_at) AS last_received_at",
+    activity = (
+        feed.selectExpr(*_RECORD, *SERIES, "received_at")
+        .dropDuplicates(_RECORD)
+        .groupBy(*SERIES, F.window("sent_at", f"{SESSION_GAP_SECONDS} seconds"))
+        .agg(
+            *sql(
+                "min(sent_at) AS first_sent_at",
+                "max(sent_at) AS last_sent_at",
+                "count(*) AS records",
+                "max(received_at) AS last_received_at",
+            )
+        )
+        .withColumn("window_start", F.col("window.start"))
     )
-    return start_upserts(slots, store.table(FEED_ACTIVITY), every)
+    return start_upserts(activity, store.table(FEED_ACTIVITY), every)
 
 
 def feed_sessions(activity: DataFrame) -> DataFrame:
-    """Each series' bursts of records. A series has at most 48 slots a day, however much it sends."""
-    slots = Window.partitionBy(*SERIES).orderBy("slot")
+    """Each series' bursts of records. It has at most 48 windows a day, however much it sends."""
+    windows = Window.partitionBy(BY_SERIES).orderBy("window_start")
     after_pause = seconds_between("quiet_since", "first_sent_at") > SESSION_GAP_SECONDS
-    numbered = activity.withColumn("quiet_since", F.lag("last_sent_at").over(slots)).withColumn(
-        "session", F.count_if(after_pause).over(so_far(slots))
-    )
-    sessions = aggregate(
-        numbered,
-        [*SERIES, "session"],
-        "min(first_sent_at) AS session_start",
-        "max(last_sent_at) AS session_end",
-        "sum(records) AS records",
-        "max(last_received_at) AS last_received_at",
+    return (
+        activity.withColumn("quiet_since", F.lag("last_sent_at").over(windows))
+        .withColumn("session", F.count_if(after_pause).over(so_far(windows)))
+        .groupBy(*SERIES, "session")
+        .agg(
+            *sql(
+                "min(first_sent_at) AS session_start",
+                "max(last_sent_at) AS session_end",
+                "sum(records) AS records",
+                "max(last_received_at) AS last_received_at",
+            )
+        )
+        .drop("session")
     )
-    return sessions.drop("session")
 
 
-def start_load_monitor(attempts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_load_monitor(
+    attempts: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Watch finished attempts in sliding half hours. At least half failing is an ``outage``."""
-    window_start = F.window("ended_at", "30 minutes", "10 minutes").start
-    windows = aggregate(
-        attempts.where("ended_at IS NOT NULL").withColumn("window_start", window_start),
-        LOAD_MONITOR.key,
-        "count(*) AS attempts",
-        "count_if(status = 'failed') AS failures",
-        "sum(raw_count) AS rows_landed",
+    windows = (
+        attempts.where("ended_at IS NOT NULL")
+        .groupBy("provider", F.window("ended_at", "30 minutes", "10 minutes"))
+        .agg(
+            *sql(
+                "count(*) AS attempts",
+                "count_if(status = 'failed') AS failures",
+                "sum(raw_count) AS rows_landed",
+            )
+        )
+        .selectExpr(
+            "*",
+            "window.start AS window_start",
+            f"attempts >= {OUTAGE_MIN_ATTEMPTS} AND 2 * failures >= attempts AS outage",
+        )
     )
-    outage = F.expr(f"attempts >= {OUTAGE_MIN_ATTEMPTS} AND 2 * failures >= attempts")
-    return start_upserts(windows.withColumn("outage", outage), store.table(LOAD_MONITOR), every)
+    return start_upserts(windows, store.table(LOAD_MONITOR), every)

@@ -1,4 +1,4 @@
-"""Feed stored history to a streaming job in waves, to backfill its tables or to rehearse it."""
+"""Feed stored history to streaming jobs in waves, to backfill their tables or to rehearse them."""
 
 from collections.abc import Callable
 from itertools import accumulate
@@ -10,37 +10,42 @@ from pyspark.sql.streaming import StreamingQuery
 from barledger.functions.dates import utc_date
 from barledger.sources.filesystem import Folder
 from barledger.sources.scratch import new_folder
+from barledger.sources.store import Store
 
 WAVES = 3
 
+StreamingJob = Callable[[DataFrame, Store], StreamingQuery]
 
-def replay(rows: DataFrame, wave: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Let the rows arrive wave by wave, in the text order of ``wave``.
 
-    The job is started for each wave and stops when it has caught up, so every wave but the first
-    is handled by a job that resumed from its stored progress.
+def replay(rows: DataFrame, wave: Column, store: Store, *jobs: StreamingJob) -> None:
+    """Let the rows arrive unchanged, wave by wave, in the text order of ``wave``.
+
+    The jobs are started for each wave and stop when they have caught up, so every wave but the
+    first is handled by jobs that resumed from their stored progress.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "replay"))
+    folder = Folder(store.spark, new_folder(store.spark, "replay"))
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder.path}/waiting")
     folder.make("inbox")
-    inbox = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
+    inbox = store.spark.readStream.schema(rows.schema).parquet(
+        f"{folder.path}/inbox", recursiveFileLookup=True
+    )
     for name in folder.names("waiting"):
         if name.startswith("wave="):
             folder.move(f"waiting/{name}", f"inbox/{name}")
-            start(inbox).awaitTermination()
+            for query in [start(inbox, store) for start in jobs]:
+                query.awaitTermination()
 
 
 def waves_by(rows: DataFrame, time: str, order: str | None = None, waves: int = WAVES) -> Column:
-    """A wave for each row that never falls as ``order`` rises, with cuts between days of ``time``."""
-    order = order or time
-    days = rows.groupBy(utc_date(time)).agg(F.max(order).alias("last"), F.count("*").alias("size"))
+    """Waves of about equal size, cut between days of ``time``, that never fall as ``order`` rises."""
+    rising = F.col(order) if order else F.unix_micros(time)
+    days = rows.groupBy(utc_date(time)).agg(F.max(rising).alias("last"), F.count("*").alias("size"))
     days = sorted((day.last, day.size) for day in days.collect() if day.last is not None)
     reached = dict(zip((last for last, _ in days), accumulate(size for _, size in days)))
     share = max(reached.values(), default=0) / waves
     candidates = list(reached)[:-1]
     wave = F.lit(0)
     for number in range(1, waves if candidates else 0):
-        cut = min(candidates, key=lambda last: abs(reached[last] - number * share))
-        wave = F.when(F.col(order) > cut, number).otherwise(wave)
-    return F.format_string("%06d", wave)
+        _, cut = min((abs(reached[last] - number * share), last) for last in candidates)
+        wave = F.when(rising > cut, number).otherwise(wave)
+    return F.lpad(wave, 6, "0")

@@ -30,10 +30,14 @@ def start_batches(
     )
 
 
-def start_upserts(totals: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def start_upserts(updates: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes.
 
     The writes carry no label: Spark's state advances only if a replayed batch is computed again,
-    and upserting the same totals twice is harmless.
+    and upserting the same groups twice is harmless.
     """
-    return start_batches(totals, table.store, table.spec.name, lambda rows, _: table.upsert(rows), every)
+
+    def upsert(batch: DataFrame, _label: str) -> None:
+        table.upsert(batch)
+
+    return start_batches(updates, table.store, table.spec.name, upsert, every)

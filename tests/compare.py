@@ -2,10 +2,11 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barledger.schemas import INPUT_TABLES, STORE_TABLES
+from barledger.schemas import INPUT_TABLES, STORE_TABLES, TableSpec
 from barledger.sources.tables import table_path
 
 
@@ -18,9 +19,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def pandas_table(data_dir: str, spec: TableSpec) -> pd.DataFrame:
+    return pd.read_parquet(table_path(data_dir, spec))
+
+
+def sorted_pandas(rows: DataFrame, key: list[str]) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().sort_values(key, ignore_index=True)
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = _sorted(actual), _sorted(expected)
-    assert _signature(actual) == _signature(expected)
+    assert _signature(actual) == _signature(expected), f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]

@@ -1,26 +1,77 @@
-"""Fixtures shared by all tests: one Spark session and the folder of sample tables."""
+"""Fixtures shared by all tests: one Spark session, a fresh store, and the snapshots."""
 
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from hypothesis import HealthCheck, settings
 
+from barledger.scaling.hot_keys import HOT_KEY_ROWS_SETTING
+from barledger.schemas import BAR, CURATED_BARS, SERIES
 from barledger.session import build_session
+from barledger.sources.store import Store
+from tests.compare import pandas_table
+from tests.odd_snapshot import odd_tables, write_snapshot
 
+# Every example is a Spark job, so properties take few examples of many rows each.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
-@pytest.fixture(scope="session")
+# These make small tables take the paths of large ones, in a session that is not on UTC.
+AWKWARD_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-    }
-    session = build_session("local[*]", settings)
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -29,3 +80,24 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def snapshot(request, configure) -> str:
+    """The sample tables under the usual settings, then the odd ones under awkward settings."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    configure(AWKWARD_SETTINGS)
+    return request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def bars(snapshot) -> pd.DataFrame:
+    """The snapshot's curated bars in order, with their returns, for brute force to work on."""
+    rows = pandas_table(snapshot, CURATED_BARS).sort_values(BAR, ignore_index=True)
+    return rows.assign(daily_return=rows.close / rows.groupby(SERIES).close.shift() - 1)
