@@ -1,7 +1,6 @@
 """What fills the raw table, from mergeable sketches: one scan, and only sketches are shuffled."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barledger.functions.dates import utc_date, week_start
 from barledger.functions.frames import sql

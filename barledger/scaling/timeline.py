@@ -47,12 +47,12 @@ class Timeline:
             return _walk_within(rows, self._keys, order, carry)
 
         block_key = [*self._keys, "block"]
-        rows = rows.withColumn("block", F.when(self._is_hot, self._block))
+        blocked = rows.withColumn("block", F.when(self._is_hot, self._block))
         when_carrying = F.when(carry.isNotNull(), F.struct(self._order))
         last_by = F.min_by if backwards else F.max_by
         across = Window.partitionBy(self._keys).orderBy(direction("block"))
         blocks = (
-            rows.where(self._is_hot)
+            blocked.where(self._is_hot)
             .groupBy(block_key)
             .agg(last_by(carry, when_carrying).alias("last"), F.count("*").alias("size"))
             .select(
@@ -68,10 +68,10 @@ class Timeline:
             "total": F.coalesce("rows_in_all", "total"),
         }
         return (
-            _walk_within(rows, block_key, order, carry)
+            _walk_within(blocked, block_key, order, carry)
             .join(blocks, block_key, "left")
             .withColumns(stitched)
-            .drop("block", "carried_in", "rows_before", "rows_in_all")
+            .selectExpr(*rows.columns, *stitched)
         )
 
     def walk_again(self, walked: DataFrame, carry: Column, backwards: bool = False) -> DataFrame:

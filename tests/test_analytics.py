@@ -65,8 +65,9 @@ def test_clipped_volatility(spark, snapshot, bars):
             while (extreme := abs(kept - kept.mean()) > 3.000001 * kept.std()).any():
                 kept, passes = kept[~extreme], passes + 1
             expected.append((*key, len(returns), returns.std(), passes, len(kept), kept.std()))
-    result = analyses.clipped_volatility(spark, snapshot)
-    assert values(result, *result.columns) == [pytest.approx(row, rel=1e-10) for row in expected]
+    result = sorted_pandas(analyses.clipped_volatility(spark, snapshot), SERIES)
+    expected = pd.DataFrame(expected, columns=result.columns).astype(result.dtypes)
+    pd.testing.assert_frame_equal(result, expected, rtol=1e-10, atol=1e-12)
 
 
 def test_market_factor(spark, snapshot, bars):

@@ -24,7 +24,8 @@ def test_indicators_of_a_ramp():
     for n, row in enumerate(rows, 1):
         means = [statistics.mean(closes[:n][-frame:]) for frame in (20, 50)]
         variance = statistics.pvariance(returns[n - 20 : n]) if n > 20 else None
-        assert row == pytest.approx((closes[n - 1], returns[n - 1], *means, variance), rel=1e-9)
+        expected = [closes[n - 1], returns[n - 1], *means, variance]
+        assert list(row) == [value and pytest.approx(value, 1e-9, 0) for value in expected]
 
 
 def test_a_return_on_a_close_of_zero_is_null():
