@@ -38,7 +38,7 @@ def return_outliers(bars: DataFrame, min_z_score: float = 4.0) -> DataFrame:
 
 
 def frozen_closes(bars: DataFrame, min_bars: int = MIN_FROZEN_BARS) -> DataFrame:
-    """Stretches of bars with the same close: a halt if none traded, and a stuck feed if some did."""
+    """Stretches of bars with the same close: a halt if none traded, or else a stuck feed."""
     series = history()
     moved = F.col("close") != F.lag("close").over(series)
     return (

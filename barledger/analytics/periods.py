@@ -104,7 +104,7 @@ def trailing_returns(bars: DataFrame) -> DataFrame:
 
 
 def yearly_range(bars: DataFrame) -> DataFrame:
-    """The 52-week high and low at every bar, where the close lies between them, and new extremes."""
+    """The 52-week high and low at every bar, the close's place between them, and new extremes."""
     earlier = _by_day().rangeBetween(1 - YEAR_DAYS, -1)
     framed = _with_day(bars).withColumns(
         {

@@ -7,15 +7,19 @@ from barledger.functions.dates import FLOOR_DATE, date_literal, time_slot
 from barledger.functions.frames import sql
 from barledger.functions.parsing import date_sql, fields_sql, first_field_sql, unquoted_sql
 from barledger.functions.text import series_file_name
-from barledger.operators.payloads import LINES, readable_files, record_lines
+from barledger.operators.payloads import (
+    lines_sql,
+    readable_files,
+    record_lines,
+    with_date_count,
+    with_lines,
+)
 from barledger.operators.planning import OVERLAP_DAYS, newest_files
 from barledger.operators.records import LANDABLE, judge_lines, sift_records
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import BAR, BY_BAR, BY_FILE, BY_SERIES, FIELD_TEXTS, FILE, MEASURES, SERIES
 from barledger.sources.scratch import materialize
 
-CHANGE_KINDS = ["added", "removed", "changed", "unchanged"]
-
 
 def missed_corrections(
     files: DataFrame, watermarks: DataFrame, curated: DataFrame, overlap_days: int = OVERLAP_DAYS
@@ -30,7 +34,7 @@ def missed_corrections(
     readable = newest_files(files).join(readable_files(files).select("file_id"), "file_id")
     compared = materialize(unseen.join(readable, BY_FILE), "compared-files")
 
-    lines = record_lines(compared.join(files.select("file_id", "content"), "file_id"))
+    lines = record_lines(with_lines(compared.join(files.select("file_id", "content"), "file_id")))
     sent = sift_records(judge_lines(lines).where(LANDABLE), "line_no")
     values = f"struct({', '.join(MEASURES)}, row_hash)"
     kind = f"""CASE
@@ -53,55 +57,72 @@ def missed_corrections(
 def delivery_changes(files: DataFrame) -> DataFrame:
     """For each readable file, the dates added, removed and rewritten since the one before it.
 
-    The two payloads of a pair meet in one row, so their records are compared without a shuffle,
-    and only the few lines that differ are ever split into fields.
+    The two payloads of a pair meet in one row, so their records are compared without a shuffle.
     """
+    earlier_files = files.selectExpr("file_id AS previous_file_id", "content AS previous_content")
     pairs = (
         _consecutive_files(files)
         .join(files.select("file_id", "content"), "file_id")
-        .join(
-            files.selectExpr("file_id AS previous_file_id", "content AS previous_content"),
-            "previous_file_id",
+        .join(earlier_files, "previous_file_id")
+        .selectExpr("*", f"{lines_sql()} AS later", f"{lines_sql('previous_content')} AS earlier")
+        # A line that both have cannot be a change, unless it competes with another for its date.
+        .withColumns(
+            {
+                "later": F.expr("if(has_repeats, later, array_except(later, earlier))"),
+                "earlier": F.expr("if(has_repeats, earlier, array_except(earlier, later))"),
+            }
         )
-        .transform(_with_first_lines, "later")
-        .withColumn("content", F.col("previous_content"))
-        .transform(_with_first_lines, "earlier")
+        .transform(_first_line_by_date, "later")
+        .transform(_first_line_by_date, "earlier")
     )
     kinds = f"""map_zip_with(later, earlier, (day, new, old) -> CASE
         WHEN old IS NULL THEN 'added'
         WHEN new IS NULL THEN 'removed'
-        WHEN new = old OR {_measure_texts("new")} <=> {_measure_texts("old")} THEN 'unchanged'
-        ELSE 'changed'
+        WHEN new != old AND {_measure_texts("new")} != {_measure_texts("old")} THEN 'changed'
     END)"""
     pair = ["file_id", "previous_file_id", *FILE]
     return (
-        pairs.selectExpr(*pair, f"explode_outer({kinds}) AS (day, kind)")
+        pairs.selectExpr(*pair, "date_count", f"explode_outer({kinds}) AS (day, kind)")
         .groupBy(pair)
         .agg(
             *sql(
-                *[f"count_if(kind = '{kind}') AS {kind}" for kind in CHANGE_KINDS],
-                "min(if(kind != 'unchanged', day, NULL)) AS earliest_change",
+                "count_if(kind = 'added') AS added",
+                "count_if(kind = 'removed') AS removed",
+                "count_if(kind = 'changed') AS changed",
+                "max(date_count) - count_if(kind IN ('added', 'changed')) AS unchanged",
+                "min(if(kind IS NULL, NULL, day)) AS earliest_change",
             )
         )
     )
 
 
 def _consecutive_files(files: DataFrame) -> DataFrame:
-    readable = materialize(readable_files(files).select("file_id", *FILE, "landed_at"), "readable")
-    timeline = Timeline(readable, BY_FILE, ["landed_at", "file_id"], time_slot("landed_at", 60))
-    linked = timeline.walk(readable, F.col("file_id")).where("carried IS NOT NULL")
-    return linked.selectExpr("file_id", "carried AS previous_file_id", *FILE)
+    """Each readable file beside the one before it. No payload is sorted to find that."""
+    summaries = with_date_count(with_lines(files)).where("refusal IS NULL").drop("lines")
+    readable = materialize(summaries, "readable-files")
+    return (
+        Timeline(readable, BY_FILE, ["landed_at", "file_id"], time_slot("landed_at", 60))
+        .walk(readable, F.struct("file_id", "repeats_a_date"))
+        .where("carried IS NOT NULL")
+        .selectExpr(
+            "file_id",
+            "carried.file_id AS previous_file_id",
+            *FILE,
+            "date_count",
+            "repeats_a_date OR carried.repeats_a_date AS has_repeats",
+        )
+    )
 
 
-def _with_first_lines(files: DataFrame, name: str) -> DataFrame:
-    """Add a map from each well-formed date in ``content`` to the first line that has it."""
+def _first_line_by_date(files: DataFrame, lines: str) -> DataFrame:
+    """Turn an array of lines into a map from each good date to the first line that has it."""
     day = date_sql(first_field_sql("line"))
-    dated = f"transform({LINES}, (line, number) -> struct({day} AS day, number, line))"
+    dated = f"transform({lines}, (line, number) -> struct({day} AS day, number, line))"
     is_first = "entry.day IS NOT NULL AND entry.day IS DISTINCT FROM get(by_day, place - 1).day"
     return (
         files.withColumn("by_day", F.expr(f"sort_array({dated})"))
         .withColumn("firsts", F.expr(f"filter(by_day, (entry, place) -> {is_first})"))
-        .withColumn(name, F.expr("map_from_arrays(firsts.day, firsts.line)"))
+        .withColumn(lines, F.expr("map_from_arrays(firsts.day, firsts.line)"))
         .drop("by_day", "firsts")
     )
 

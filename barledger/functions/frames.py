@@ -39,4 +39,4 @@ def fresh_ids(after: int) -> Column:
     with ``monotonically_increasing_id`` alone.
     """
     row_in_task = f"monotonically_increasing_id() % {1 << 33}"
-    return F.expr(f"{after + 1}L + ({row_in_task}) * {1 << 20} + spark_partition_id()")
+    return F.expr(f"{after + 1}L + ({row_in_task}) * {1 << 24} + spark_partition_id()")

@@ -86,8 +86,9 @@ def bad_bar_scores(bars: DataFrame) -> DataFrame:
 def _distance(mean: np.ndarray, covariance: np.ndarray) -> str:
     """SQL for the Mahalanobis distance: the length of the whitened feature vector."""
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    centred = [f"({name} - {centre}D)" for name, centre in zip(_FEATURES, mean)]
     axes = [
-        " + ".join(f"{weight}D * {name}" for weight, name in zip(row, _FEATURES)) + f" - {row @ mean}D"
-        for row in whitening
+        " + ".join(f"{weight}D * {feature}" for weight, feature in zip(row, centred) if weight)
+        for row in np.tril(whitening)
     ]
     return f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})"

@@ -42,7 +42,7 @@ _FEATURES = {
 
 
 def direction_examples(bars: DataFrame) -> DataFrame:
-    """Bars with all indicators: their features, whether the next close ``rose``, and when it did."""
+    """Bars with all indicators: their features, whether the next close ``rose``, and when."""
     series = history()
     return (
         with_indicators(bars)

@@ -62,7 +62,7 @@ class _Search:
 
 
 def _fit_kernel(series: Groups) -> dict:
-    """Search a full grid, since the likelihood can have several peaks, then close in on the best."""
+    """Search a full grid, as the likelihood can have several peaks, then close in on the best."""
     search = _Search(series)
     grid = [np.full(len(series.sizes), point / GRID_POINTS) for point in range(GRID_POINTS)]
     for used, beta in enumerate(grid):

@@ -18,9 +18,6 @@ HEADER = ["Date", "Open", "High", "Low", "Close", "Volume"]
 WEB_PAGE_MARKS = ["<html", "<!doctype html"]
 SCREENED_BYTES = 300
 
-# SQL for all lines of a readable payload, without their endings.
-LINES = r"split(replace(string(content), '\r\n', '\n'), '\n')"
-
 # Latin-1 maps every byte to one character, so this cannot fail on invalid UTF-8.
 _HEAD = f"decode(substring(content, 1, {SCREENED_BYTES}), 'ISO-8859-1')"
 _HEADER_LINE = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in HEADER) + r"(?:\r?\n|\z)"
@@ -32,6 +29,13 @@ _UNREADABLE = f"""
     WHEN {_HEAD} NOT RLIKE r'{_HEADER_LINE}' THEN 'bad_header'"""
 
 
+def lines_sql(content: str = "content") -> str:
+    """SQL for all lines of a readable payload, without their endings."""
+    text = f"string({content})"
+    # Looking for a CR is several times cheaper than a replacement that finds none.
+    return rf"split(if(contains({text}, '\r'), replace({text}, '\r\n', '\n'), {text}), '\n')"
+
+
 def download_refusal() -> Column:
     """``no_payload`` or ``html`` for a download that brought no data, else null."""
     return F.expr(f"CASE {_NO_DATA} END")
@@ -53,22 +57,38 @@ def validate_files(files: DataFrame) -> DataFrame:
         *FILE,
         "bigint(coalesce(length(content), 0)) AS size_bytes",
         "coalesce(refusal, 'ok') AS verdict",
-        f"if(refusal IS NULL, size(array_remove({LINES}, '')) - 1L, NULL) AS record_count",
+        f"if(refusal IS NULL, size(array_remove({lines_sql()}, '')) - 1L, NULL) AS record_count",
+    )
+
+
+def with_lines(files: DataFrame) -> DataFrame:
+    """Replace ``content`` with the array ``lines``, which is null if there is a ``refusal``."""
+    screened = with_column_once(files, "refusal", file_refusal())
+    lines = F.expr(f"if(refusal IS NULL, {lines_sql()}, NULL)")
+    return screened.withColumn("lines", lines).drop("content")
+
+
+def with_date_count(lined: DataFrame) -> DataFrame:
+    """Add a file's ``date_count`` of distinct good dates, and whether it ``repeats_a_date``."""
+    dates = f"array_compact(transform(lines, line -> {date_sql(first_field_sql('line'))}))"
+    return (
+        with_column_once(lined, "dates", F.expr(dates))
+        .selectExpr("*", "size(array_distinct(dates)) AS date_count")
+        .selectExpr("*", "date_count < size(dates) AS repeats_a_date")
+        .drop("dates")
     )
 
 
-def record_lines(files: DataFrame, keep_refused: bool = False) -> DataFrame:
+def record_lines(lined: DataFrame, keep_refused: bool = False) -> DataFrame:
     """One row per record: the file's other columns, ``line_no`` and the ``line`` as it was sent.
 
-    Refused files are skipped. With ``keep_refused`` each gives one row instead, which has the
-    reason in ``refusal`` and no line.
+    Refused files are skipped. With ``keep_refused`` each gives one row instead, without a line.
     """
     return (
-        with_column_once(files, "refusal", file_refusal())
-        .selectExpr("*", f"posexplode_outer(if(refusal IS NULL, {LINES}, NULL)) AS (offset, line)")
+        lined.selectExpr("*", "posexplode_outer(lines) AS (offset, line)")
         .where("offset > 0 AND line != ''" + (" OR refusal IS NOT NULL" if keep_refused else ""))
         .withColumn("line_no", F.expr("offset + 1L"))
-        .drop("content", "offset")
+        .drop("lines", "offset")
     )
 
 
@@ -91,4 +111,5 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """The records of all readable files as six texts each, with their file and line number."""
-    return with_fields(record_lines(files)).selectExpr("file_id", "line_no", *FILE, *FIELD_TEXTS)
+    records = with_fields(record_lines(with_lines(files)))
+    return records.selectExpr("file_id", "line_no", *FILE, *FIELD_TEXTS)

@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import with_column_once
 from barledger.functions.windows import before
-from barledger.operators.payloads import record_lines, with_fields
+from barledger.operators.payloads import record_lines, with_date_count, with_fields, with_lines
 from barledger.operators.records import IN_WINDOW, LANDABLE, MALFORMED, with_date, with_verdict
 from barledger.scaling.hot_keys import salted_join
 from barledger.schemas import BY_SERIES, FEED_ROWS, FILE, SERIES
 
-# Whatever at the start of a line could be a date, so that no repeated date is overlooked.
-_POSSIBLE_DATES = r"""try_cast(
-    regexp_extract_all(replace(decode(content, 'ISO-8859-1'), '"'), r'\n([0-9-]++)', 1)
-    AS array<date>)"""
-
 
 def faulty_file_records(files: DataFrame) -> DataFrame:
     """Every record of a readable file that a load would drop or fail on, whatever its window."""
-    dated = files.selectExpr("file_id", *FILE, "content", f"{_POSSIBLE_DATES} AS dates")
-    repeats = F.expr("size(array_distinct(dates)) < size(dates)")
-    lines = record_lines(with_column_once(dated, "repeats_a_date", repeats).drop("dates"))
+    lines = record_lines(with_date_count(with_lines(files)))
     same_date = Window.partitionBy("file_id", "trading_date").orderBy("line_no")
     return (
         with_verdict(with_date(with_fields(lines)))

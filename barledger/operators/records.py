@@ -10,7 +10,7 @@ from barledger.functions.frames import fresh_ids, stack, with_column_once
 from barledger.functions.parsing import all_plain, date_sql, parse_number
 from barledger.functions.text import row_hash
 from barledger.functions.windows import throughout
-from barledger.operators.payloads import record_lines, with_fields, with_line_date
+from barledger.operators.payloads import record_lines, with_fields, with_line_date, with_lines
 from barledger.schemas import BAR, BY_BAR, BY_SERIES, FIELD_TEXTS, MEASURE_TEXTS, MEASURES, SERIES
 
 _VERDICT = f"""CASE
@@ -98,7 +98,7 @@ def sift_files(attempts: DataFrame, files: DataFrame) -> DataFrame:
     """``sift_records`` over the file and window that each attempt names."""
     reads = attempts.selectExpr(*SERIES, "date_from", "date_to", "file_id")
     payloads = reads.join(files.selectExpr("file_id", "content"), "file_id")
-    judged = judge_lines(record_lines(payloads, keep_refused=True))
+    judged = judge_lines(record_lines(with_lines(payloads), keep_refused=True))
     missing = reads.where("file_id IS NULL").selectExpr(*SERIES, "'missing_file' AS error")
     return stack(sift_records(judged, "line_no", refusal="refusal"), missing)
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql
-from barledger.schemas import BY_SERIES, DEFAULT_SYMBOLS, SERIES
+from barledger.schemas import BY_SERIES, SERIES
 
-# The symbols that a provider starts with unless others are given, and the note that they get.
+# The symbols that a provider starts with unless others are given, and the notes that seeds get.
 STARTER_SYMBOLS = ["AAPL.US", "GLD.US", "MSFT.US", "QQQ.US", "SLV.US", "SPY.US"]
+STARTER_NOTES = {"AAPL.US": "seed symbol"}
 SEED_NOTE = "seeded default symbol"
 
 _COMMAND_FAULT = """CASE
@@ -63,8 +64,8 @@ def command_effects(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
 
 def starter_symbols(spark: SparkSession, provider: str) -> DataFrame:
     """``STARTER_SYMBOLS`` as the default symbols of one provider."""
-    rows = [(provider, symbol) for symbol in STARTER_SYMBOLS]
-    return spark.createDataFrame(rows, DEFAULT_SYMBOLS.schema)
+    rows = [(provider, symbol, STARTER_NOTES.get(symbol, SEED_NOTE)) for symbol in STARTER_SYMBOLS]
+    return spark.createDataFrame(rows, "provider string, provider_symbol string, notes string")
 
 
 def seed_rows(watchlist: DataFrame, defaults: DataFrame, clock: datetime) -> DataFrame:
@@ -75,6 +76,6 @@ def seed_rows(watchlist: DataFrame, defaults: DataFrame, clock: datetime) -> Dat
             "is_active": F.lit(True),
             "added_at": F.lit(clock),
             "removed_at": F.expr("timestamp(NULL)"),
-            "notes": F.lit(SEED_NOTE),
+            "notes": F.col("notes") if "notes" in defaults.columns else F.lit(SEED_NOTE),
         }
     )

@@ -1,4 +1,4 @@
-"""Hand the curated bars to consumers who take CSV, with a manifest that was checked against them."""
+"""Hand the curated bars to consumers who take CSV, with a manifest of what was written."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

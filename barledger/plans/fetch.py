@@ -24,7 +24,8 @@ def fetch_files(
     for ``run_load`` to choose from.
     """
     files = store.table(SOURCE_FILES)
-    plan = plan_fetches(load_windows(store, run), files.read(), run.today, run.refresh, url_template)
+    windows = load_windows(store, run)
+    plan = plan_fetches(windows, files.read(), run.today, run.refresh, url_template)
     requests = plan.where("action = 'fetch'").groupBy(BY_FILE).agg(F.min("url").alias("url"))
     stamps = {
         "file_id": fresh_ids(after=files.highest("file_id")),

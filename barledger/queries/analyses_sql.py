@@ -24,7 +24,8 @@ FROM bars JOIN (SELECT DISTINCT market, trading_date AS market_day FROM bars) US
 WHERE market_day > after_date AND market_day < trading_date GROUP BY ALL"""
 
 PERIOD_BARS = f"""
-SELECT *, close / lag(close) OVER (PARTITION BY {K}, period ORDER BY period_start) - 1 AS period_return
+SELECT *, close / lag(close) OVER (PARTITION BY {K}, period ORDER BY period_start) - 1
+    AS period_return
 FROM (
     SELECT {K}, period, date_trunc(period, trading_date)::DATE AS period_start,
         arg_min(open, trading_date) AS open, max(high) AS high, min(low) AS low,
@@ -49,7 +50,8 @@ SELECT {K}, a.trading_date, a.close,
         AS return_30d,
     a.close / arg_max(b.close, b.trading_date) FILTER (b.trading_date <= a.trading_date - 90) - 1
         AS return_90d,
-    a.close / arg_max(b.close, b.trading_date) FILTER (year(b.trading_date) < year(a.trading_date)) - 1
+    a.close / arg_max(b.close, b.trading_date)
+        FILTER (year(b.trading_date) < year(a.trading_date)) - 1
         AS return_ytd
 FROM curated_bars a JOIN curated_bars b USING ({K}) GROUP BY {K}, a.trading_date, a.close"""
 
@@ -65,7 +67,8 @@ GROUP BY {K}, a.trading_date, a.close"""
 RETURN_OUTLIERS = f"""
 SELECT {KD}, daily_return,
     (daily_return - avg(daily_return) OVER w) / stddev_pop(daily_return) OVER w AS z_score,
-    volume / nullif(avg(volume) OVER w, 0) AS volume_ratio, close > high OR close < low AS outside_range
+    volume / nullif(avg(volume) OVER w, 0) AS volume_ratio,
+        close > high OR close < low AS outside_range
 FROM ({returns()}) WINDOW w AS ({HISTORY} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(daily_return) OVER w = 20 AND min(daily_return) OVER w < max(daily_return) OVER w
     AND abs(z_score) > 4"""
@@ -83,7 +86,8 @@ GROUP BY {K}, close, island HAVING bars >= 5"""
 
 SPLIT_ADJUSTED_CLOSES = f"""
 SELECT {KD}, split_ratio,
-    coalesce(product(split_ratio) OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
+    coalesce(product(split_ratio)
+        OVER ({HISTORY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
         AS factor,
     close / factor AS adj_close, volume * factor AS adj_volume
 FROM (
@@ -99,11 +103,13 @@ FROM curated_bars GROUP BY provider_symbol, trading_date HAVING count(*) > 1"""
 
 SMA_CROSSOVERS = f"""
 WITH sides AS (
-    SELECT *, CASE WHEN abs(sma_20 - sma_50) > 1e-9 * sma_50 THEN if(sma_20 > sma_50, 'up', 'down') END
+    SELECT *, CASE WHEN abs(sma_20 - sma_50) > 1e-9 * sma_50
+        THEN if(sma_20 > sma_50, 'up', 'down') END
         AS direction
     FROM ({indicators()}) QUALIFY row_number() OVER ({HISTORY}) >= 50),
 crossings AS (FROM sides QUALIFY direction != lag(direction IGNORE NULLS) OVER ({HISTORY}))
-SELECT {KD}, direction, close, sma_20, sma_50, lead(trading_date) OVER ({HISTORY}) AS next_cross_date,
+SELECT {KD}, direction, close, sma_20, sma_50,
+    lead(trading_date) OVER ({HISTORY}) AS next_cross_date,
     lead(close) OVER ({HISTORY}) / close - 1 AS return_to_next
 FROM crossings"""
 
@@ -135,10 +141,12 @@ MARKET_BREADTH = f"""
 SELECT *, (sum(advancers - decliners) OVER (PARTITION BY provider ORDER BY trading_date))::BIGINT
     AS ad_line
 FROM (
-    SELECT provider, trading_date, count(*) AS bars, count(*) FILTER (close > prev_close) AS advancers,
+    SELECT provider, trading_date, count(*) AS bars,
+        count(*) FILTER (close > prev_close) AS advancers,
         count(*) FILTER (close < prev_close) AS decliners,
         count(*) FILTER (close = prev_close) AS unchanged,
-        count(*) FILTER (close > 1.000000001 * sma_50) AS above_sma_50, sum(close * volume) AS turnover
+        count(*) FILTER (close > 1.000000001 * sma_50) AS above_sma_50,
+            sum(close * volume) AS turnover
     FROM ({indicators()}) GROUP BY ALL)"""
 
 WATCHLIST_INDEX = f"""
@@ -152,22 +160,27 @@ FROM (
     GROUP BY ALL)"""
 
 MAX_DRAWDOWN = f"""
-WITH falls AS (SELECT *, max(close) OVER ({HISTORY}) AS peak, 1 - close / peak AS fall FROM curated_bars),
-worst AS (FROM falls QUALIFY row_number() OVER (PARTITION BY {K} ORDER BY fall DESC, trading_date) = 1)
+WITH falls AS (SELECT *, max(close) OVER ({HISTORY}) AS peak, 1 - close / peak AS fall
+    FROM curated_bars),
+worst AS (FROM falls QUALIFY row_number()
+    OVER (PARTITION BY {K} ORDER BY fall DESC, trading_date) = 1)
 SELECT {K}, w.fall AS max_drawdown,
     max(b.trading_date) FILTER (w.fall > 0 AND b.trading_date < w.trading_date AND b.close = w.peak)
         AS peak_date,
     max(w.trading_date) FILTER (w.fall > 0) AS trough_date,
-    min(b.trading_date) FILTER (w.fall > 0 AND b.trading_date > w.trading_date AND b.close >= w.peak)
+    min(b.trading_date) FILTER (w.fall > 0 AND b.trading_date > w.trading_date
+        AND b.close >= w.peak)
         AS recovery_date,
     arg_max(b.fall, b.trading_date) AS current_drawdown
 FROM worst w JOIN falls b USING ({K}) GROUP BY {K}, w.fall"""
 
 BENCHMARK_BETA = f"""
 WITH pairs AS (
-    SELECT {K}, close / lag(close) OVER ({HISTORY}) - 1 AS y, level / lag(level) OVER ({HISTORY}) - 1 AS x
+    SELECT {K}, close / lag(close) OVER ({HISTORY}) - 1 AS y,
+        level / lag(level) OVER ({HISTORY}) - 1 AS x
     FROM curated_bars JOIN (
-        SELECT trading_date, close AS level FROM curated_bars WHERE ({K}) = ('alderfeed', 'BROAD.IX')
+        SELECT trading_date, close AS level FROM curated_bars
+        WHERE ({K}) = ('alderfeed', 'BROAD.IX')
     ) USING (trading_date)
     WHERE ({K}) != ('alderfeed', 'BROAD.IX'))
 SELECT {K}, count(y) AS n, if(min(x) < max(x), regr_slope(y, x), NULL) AS beta,

@@ -42,7 +42,8 @@ _BAR_RULES = {
 }
 _LOG_STATUS = "status NOT IN ('success', 'failed', 'partial')"
 _TYPED_FEED = f"""(
-    SELECT record_id, {KD}, {MEASURES_WITHOUT_NAN}, sent_at, received_at FROM ({typed("feed_rows")}))"""
+    SELECT record_id, {KD}, {MEASURES_WITHOUT_NAN}, sent_at, received_at
+    FROM ({typed("feed_rows")}))"""
 
 CONSTRAINT_AUDIT = " UNION ALL ".join(
     [
@@ -73,7 +74,8 @@ LAYER_SAMPLES = " UNION ALL ".join(
     f"""
     SELECT '{layer}' AS layer, run_id, {K},
         (row_number() OVER (PARTITION BY run_id, {K} ORDER BY trading_date))::INT AS sample_no,
-        trading_date, open, close, volume, row_hash, {time} AS raw_ingested_at, {count} AS raw_row_count
+        trading_date, open, close, volume, row_hash, {time} AS raw_ingested_at,
+            {count} AS raw_row_count
     FROM {layer}_bars QUALIFY sample_no <= 2"""
     for layer, time, count in [
         ("raw", "ingested_at", "NULL::BIGINT"),
@@ -108,9 +110,11 @@ REVISION_LAG_PROFILE = f"""
 SELECT *, sum(revisions) OVER (PARTITION BY provider ORDER BY lag_days)
     / sum(revisions) OVER (PARTITION BY provider) AS covered_share
 FROM (
-    SELECT provider, ({utc_date("ingested_at")} - trading_date)::INT AS lag_days, count(*) AS revisions,
+    SELECT provider, ({utc_date("ingested_at")} - trading_date)::INT AS lag_days,
+        count(*) AS revisions,
         count(*) FILTER ([{OHLCV}]
-            = [previous.open, previous.high, previous.low, previous.close, previous.volume]) AS text_only,
+            = [previous.open, previous.high, previous.low, previous.close, previous.volume])
+                AS text_only,
         count(*) FILTER (close != previous.close) AS close_changes
     FROM {RAW_WITH_PREVIOUS} WHERE row_hash != previous.row_hash GROUP BY ALL)"""
 
@@ -143,10 +147,12 @@ entries AS (
     FROM ({typed("records")}) WHERE trading_date IS NOT NULL
     QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id, trading_date)),
 compared AS (
-    SELECT file_id, trading_date, CASE WHEN o.texts IS NULL THEN 'added' WHEN n.texts IS NULL THEN 'removed'
+    SELECT file_id, trading_date,
+        CASE WHEN o.texts IS NULL THEN 'added' WHEN n.texts IS NULL THEN 'removed'
         WHEN o.texts IS DISTINCT FROM n.texts THEN 'changed' ELSE 'unchanged' END AS kind
     FROM entries n FULL JOIN (
-        SELECT p.file_id, trading_date, texts FROM pairs p JOIN entries e ON e.file_id = previous_file_id
+        SELECT p.file_id, trading_date, texts
+        FROM pairs p JOIN entries e ON e.file_id = previous_file_id
     ) o USING (file_id, trading_date))
 SELECT file_id, previous_file_id, provider, file_name, count(*) FILTER (kind = 'added') AS added,
     count(*) FILTER (kind = 'removed') AS removed, count(*) FILTER (kind = 'changed') AS changed,
@@ -157,26 +163,32 @@ FROM pairs LEFT JOIN compared USING (file_id) GROUP BY ALL"""
 STALE_SERIES = f"""
 WITH loads AS (
     SELECT {K}, last_success_run_id,
-        count(*) FILTER (status = 'failed' AND coalesce(run_id > last_success_run_id, true)) AS failures
+        count(*) FILTER (status = 'failed' AND coalesce(run_id > last_success_run_id, true))
+            AS failures
     FROM (
-        SELECT *, max(run_id) FILTER (status = 'success') OVER (PARTITION BY {K}) AS last_success_run_id
+        SELECT *, max(run_id) FILTER (status = 'success')
+            OVER (PARTITION BY {K}) AS last_success_run_id
         FROM symbol_runs)
     GROUP BY ALL)
-SELECT {K}, latest_date, ((SELECT max(trading_date) FROM curated_bars) - latest_date)::INT AS days_behind,
+SELECT {K}, latest_date, ((SELECT max(trading_date) FROM curated_bars) - latest_date)::INT
+    AS days_behind,
     last_success_run_id, coalesce(failures, 0) AS failures_since,
     CASE WHEN latest_date IS NULL THEN 'never_loaded'
         WHEN latest_date < (SELECT max(trading_date) FROM curated_bars) - 10 THEN 'stale'
         WHEN failures > 0 THEN 'failing' ELSE 'current' END AS state
 FROM {ACTIVE} LEFT JOIN loads USING ({K})
-LEFT JOIN (SELECT {K}, max(trading_date) AS latest_date FROM curated_bars GROUP BY ALL) USING ({K})"""
+LEFT JOIN (SELECT {K}, max(trading_date) AS latest_date FROM curated_bars GROUP BY ALL)
+    USING ({K})"""
 
 FAILURE_STREAKS = f"""
 WITH decided AS (
-    SELECT *, count(*) FILTER (status = 'success') OVER w AS successes, lead(ended_at) OVER w AS next_end
+    SELECT *, count(*) FILTER (status = 'success') OVER w AS successes,
+        lead(ended_at) OVER w AS next_end
     FROM symbol_runs WHERE status != 'partial' WINDOW w AS (PARTITION BY {K} ORDER BY run_id)),
 streaks AS (
     SELECT {K}, min(run_id) AS first_run_id, max(run_id) AS last_run_id, count(*) AS failures,
-        first(started_at ORDER BY run_id) AS started_at, last(error_message ORDER BY run_id) AS last_error,
+        first(started_at ORDER BY run_id) AS started_at,
+            last(error_message ORDER BY run_id) AS last_error,
         last(next_end ORDER BY run_id) AS recovered_at
     FROM decided WHERE status = 'failed' GROUP BY {K}, successes)
 SELECT *, (epoch(recovered_at) - epoch(started_at))::BIGINT AS seconds_to_recover FROM streaks"""
@@ -193,7 +205,8 @@ GROUP BY provider, reason"""
 
 LOAD_HEALTH_ROLLUP = f"""
 SELECT provider, run_date, count(*) AS attempts, count(DISTINCT series) AS series_count,
-    count(*) FILTER (status = 'success') AS succeeded, count(*) FILTER (status = 'failed') AS failed,
+    count(*) FILTER (status = 'success') AS succeeded,
+        count(*) FILTER (status = 'failed') AS failed,
     count(*) FILTER (status = 'partial') AS unfinished, sum(raw_count)::BIGINT AS rows_landed,
     sum(ins)::BIGINT AS rows_inserted, sum(upd)::BIGINT AS rows_revised,
     list(seconds ORDER BY seconds NULLS LAST)[(50 * count(seconds) + 99) // 100] AS p50_seconds,

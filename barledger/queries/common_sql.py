@@ -67,7 +67,8 @@ files AS (
         WHEN size_bytes = 0 THEN 'no_payload'
         WHEN regexp_matches(content[1:300]::VARCHAR, '(?i)<html|<!doctype html') THEN 'html'
         WHEN lines IS NULL THEN 'bad_encoding'
-        WHEN list_transform(string_split(lines[1], ','), lambda f: regexp_replace(f, '^"(.*)"$', '\1'))
+        WHEN list_transform(string_split(lines[1], ','),
+            lambda f: regexp_replace(f, '^"(.*)"$', '\1'))
             != ['Date', 'Open', 'High', 'Low', 'Close', 'Volume'] THEN 'bad_header'
         ELSE 'ok' END AS file_verdict
     FROM decoded),
@@ -107,7 +108,8 @@ def indicators(bars: str = "curated_bars") -> str:
     return f"""
     SELECT *, avg(close) OVER {last_bars(20)} AS sma_20, avg(close) OVER {last_bars(50)} AS sma_50,
         CASE WHEN count(daily_return) OVER {last_bars(20)} < 20 THEN NULL
-            WHEN min(daily_return) OVER {last_bars(20)} = max(daily_return) OVER {last_bars(20)} THEN 0
+            WHEN min(daily_return) OVER {last_bars(20)} = max(daily_return) OVER {last_bars(20)}
+                THEN 0
             ELSE var_pop(daily_return) OVER {last_bars(20)} END AS var_20d
     FROM ({returns(bars)})"""
 

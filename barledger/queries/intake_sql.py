@@ -18,7 +18,8 @@ MEASURES_WITHOUT_NAN = ", ".join(f"if(isnan({m}), NULL, {m}) AS {m}" for m in OH
 FETCH_PLAN = f"""
 WITH {FILES_AND_RECORDS}
 SELECT {K}, file_name,
-    'https://' || provider || '.example/?s=' || lower({stripped("provider_symbol")}) || '&i=d' AS url,
+    'https://' || provider || '.example/?s=' || lower({stripped("provider_symbol")}) || '&i=d'
+        AS url,
     count(*) OVER (PARTITION BY provider, file_name) AS series_on_file,
     file_id AS cached_file_id, size_bytes AS cached_bytes,
     if(size_bytes > 100, 'reuse', 'fetch') AS action,

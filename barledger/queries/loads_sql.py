@@ -132,7 +132,8 @@ SELECT {K}, if(file_id IN (SELECT file_id {_REUSED}), 'reuse', 'fetch') AS sourc
 FROM outcome_1"""
 
 CATCH_UP_LOAD = f"""{_EACH_DELIVERY}
-SELECT * EXCLUDE (file_id) FROM (FROM outcome_1 UNION ALL FROM outcome_2 UNION ALL FROM outcome_3)"""
+SELECT * EXCLUDE (file_id) FROM (FROM outcome_1 UNION ALL FROM outcome_2 UNION ALL
+    FROM outcome_3)"""
 
 CURATED_AFTER_DELIVERIES = f"{_EACH_DELIVERY} SELECT * FROM curated_3"
 
@@ -179,4 +180,5 @@ SELECT run_id, {K}, if(error IS NULL, 'success', 'failed') AS status, error, raw
     if(error IS NULL, greatest(landed_until, held_until),
         coalesce(w.last_success_date, DATE '1900-01-01')) AS last_success_date
 FROM counted LEFT JOIN watermarks w USING ({K})
-LEFT JOIN (SELECT {K}, max(trading_date) AS held_until FROM curated_bars GROUP BY ALL) USING ({K})"""
+LEFT JOIN (SELECT {K}, max(trading_date) AS held_until FROM curated_bars GROUP BY ALL)
+    USING ({K})"""

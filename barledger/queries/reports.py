@@ -12,6 +12,7 @@ from barledger.plans.report import write_report
 from barledger.queries.snapshot import read_tables, working_store
 from barledger.schemas import CURATED_BARS, RAW_BARS, STORE_TABLES, WATCHLIST
 from barledger.sources.scratch import new_folder
+from barledger.sources.store import Store
 from barledger.sources.tables import read_table
 
 PAST_MOMENT = datetime(2024, 6, 8, tzinfo=UTC)
@@ -71,6 +72,6 @@ def store_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     before = catalog.describe(spark).selectExpr("object_name", "row_count AS rows_before")
     for spec in STORE_TABLES:
         store.table(spec).append(read_table(spark, data_dir, spec))
-    catalog.publish(store)
+    catalog.publish(Store(spark, store.root))
     counts = catalog.describe(spark).join(before, "object_name")
     return counts.select("object_name", "kind", "rows_before", "row_count", "series_count")

@@ -50,11 +50,9 @@ SELECT provider, year(trading_date)::INT AS year, count(*) AS bars, min(trading_
     max(trading_date) AS last_date, true AS verified
 FROM curated_bars GROUP BY ALL"""
 
+_TABLES = "raw_bars staged_bars curated_bars watermarks watchlist runs symbol_runs".split()
 _OBJECTS = {
-    "table": {
-        name: name
-        for name in "raw_bars staged_bars curated_bars watermarks watchlist runs symbol_runs".split()
-    },
+    "table": {name: name for name in _TABLES},
     "view": {
         "latest_close": f"({LATEST_CLOSE})",
         "daily_returns": f"({DAILY_RETURNS})",
@@ -64,7 +62,8 @@ _OBJECTS = {
 }
 STORE_SQL_CATALOG = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS object_name, '{kind}' AS kind, 0::BIGINT AS rows_before, count(*) AS row_count,
+    SELECT '{name}' AS object_name, '{kind}' AS kind, 0::BIGINT AS rows_before,
+        count(*) AS row_count,
         {"NULL::BIGINT" if name == "runs" else f"count(DISTINCT ({K}))"} AS series_count
     FROM {rows}"""
     for kind, objects in _OBJECTS.items()

@@ -23,6 +23,6 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 def working_store(
     spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = STORE_TABLES
 ) -> Store:
-    """A new store in which ``tables`` start as the snapshot's, without a copy, and the rest empty."""
+    """A new store in which ``tables`` start as the snapshot's, uncopied, and the rest empty."""
     adopted = {spec.name: table_path(data_dir, spec) for spec in tables}
     return Store(spark, new_folder(spark, "store"), adopted)

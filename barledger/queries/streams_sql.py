@@ -34,7 +34,8 @@ WITH bars AS (
 SELECT * FROM ({latest_indicators("bars")}) JOIN {ACTIVE} USING ({K})"""
 
 STREAM_FEED_QUALITY = f"""
-SELECT provider, to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS window_start, count(*) AS records,
+SELECT provider, to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS window_start,
+    count(*) AS records,
     count(*) FILTER (verdict IN ('bad_date', 'bad_number')) AS malformed,
     count(*) FILTER (epoch(received_at) - epoch(sent_at) > 3600) AS late,
     max(epoch(received_at) - epoch(sent_at))::BIGINT AS max_delay_seconds
@@ -45,7 +46,8 @@ WITH paused AS (
     SELECT *, epoch(sent_at) - epoch(lag(sent_at) OVER (PARTITION BY {K} ORDER BY sent_at)) AS pause
     FROM (SELECT DISTINCT * FROM feed_rows)),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY {K} ORDER BY sent_at) AS burst FROM paused)
+    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY {K} ORDER BY sent_at) AS burst
+    FROM paused)
 SELECT {K}, min(sent_at) AS session_start, max(sent_at) AS session_end, count(*) AS records,
     max(received_at) AS last_received_at
 FROM numbered GROUP BY {K}, burst"""
@@ -56,7 +58,8 @@ SELECT a.record_id AS record_a, b.record_id AS record_b, provider_symbol, tradin
     a.provider AS provider_a, b.provider AS provider_b, a.close AS close_a, b.close AS close_b,
     greatest(a.close, b.close) / least(a.close, b.close) - 1 AS spread
 FROM quotes a JOIN quotes b USING (provider_symbol, trading_date)
-WHERE a.provider < b.provider AND abs(epoch(a.sent_at) - epoch(b.sent_at)) <= 10800 AND spread > 0.001"""
+WHERE a.provider < b.provider AND abs(epoch(a.sent_at) - epoch(b.sent_at)) <= 10800
+    AND spread > 0.001"""
 
 STREAM_REVISION_ALERTS = f"""
 SELECT raw_id, {KD}, run_id, previous.run_id AS previous_run_id, previous.close AS old_close,
@@ -67,4 +70,5 @@ STREAM_RUN_MONITOR = """
 SELECT provider, to_timestamp((floor(epoch(ended_at) / 600) - back) * 600) AS window_start,
     count(*) AS attempts, count(*) FILTER (status = 'failed') AS failures,
     sum(raw_count)::BIGINT AS rows_landed, attempts >= 5 AND failures >= attempts / 2 AS outage
-FROM (SELECT *, unnest([0, 1, 2]) AS back FROM symbol_runs WHERE ended_at IS NOT NULL) GROUP BY 1, 2"""
+FROM (SELECT *, unnest([0, 1, 2]) AS back FROM symbol_runs WHERE ended_at IS NOT NULL)
+GROUP BY 1, 2"""

@@ -17,11 +17,13 @@ QUALIFY min(least(open, high, low, close)) OVER (PARTITION BY {K}) > 0"""
 
 CURATED_MERGE = f"""
 WITH touched AS (
-    SELECT {KD}, {OHLCV}, row_hash, ingested_at AS first_ingested_at, ingested_at AS last_ingested_at,
+    SELECT {KD}, {OHLCV}, row_hash, ingested_at AS first_ingested_at,
+        ingested_at AS last_ingested_at,
         run_id AS last_run_id, 0::BIGINT AS revision_count, false AS is_revised, 'insert' AS action
     FROM staged_bars ANTI JOIN curated_bars USING ({KD})
     UNION ALL
-    SELECT {KD}, s.open, s.high, s.low, s.close, s.volume, s.row_hash, first_ingested_at, ingested_at,
+    SELECT {KD}, s.open, s.high, s.low, s.close, s.volume, s.row_hash, first_ingested_at,
+        ingested_at,
         run_id, revision_count + 1, true, 'revise'
     FROM staged_bars s JOIN curated_bars c USING ({KD}) WHERE s.row_hash != c.row_hash
     UNION ALL
@@ -56,7 +58,8 @@ FROM staged_bars s LEFT JOIN curated_bars c USING ({KD}) GROUP BY run_id, {K}"""
 
 WATERMARK_REPAIR = f"""
 SELECT {K}, last_success_date AS old_date, coalesce(latest, DATE '1900-01-01') AS new_date,
-    CASE WHEN old_date IS NULL THEN 'missing' WHEN old_date < new_date THEN 'behind' ELSE 'ahead' END
+    CASE WHEN old_date IS NULL THEN 'missing' WHEN old_date < new_date THEN 'behind'
+        ELSE 'ahead' END
         AS finding,
     if(latest IS NULL, 'failed', 'success') AS status, new_date - 10 AS next_date_from
 FROM (SELECT {K}, max(trading_date) AS latest FROM curated_bars GROUP BY ALL)
@@ -67,7 +70,8 @@ def _run_tallies(runs: str) -> str:
     return f"""
     WITH tallied AS (
         SELECT run_id, r.started_at, symbols_total, max(a.ended_at) AS last_end,
-            count(*) FILTER (a.status = 'success') AS good, count(*) FILTER (a.status = 'failed') AS bad,
+            count(*) FILTER (a.status = 'success') AS good,
+                count(*) FILTER (a.status = 'failed') AS bad,
             greatest(symbols_total - good - bad, 0) AS pending
         FROM {runs} r LEFT JOIN symbol_runs a USING (run_id)
         GROUP BY run_id, r.started_at, symbols_total)

@@ -18,14 +18,16 @@ def active_watchlist(spark: SparkSession, data_dir: str, provider: str | None =
 
 def watchlist_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the commands that add or reactivate a symbol."""
-    store, commands = working_store(spark, data_dir), read_table(spark, data_dir, WATCHLIST_COMMANDS)
+    store = working_store(spark, data_dir)
+    commands = read_table(spark, data_dir, WATCHLIST_COMMANDS)
     watchlist.add_symbols(store, commands.where("action = 'add'"))
     return store.watchlist.read()
 
 
 def watchlist_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the commands that deactivate a symbol."""
-    store, commands = working_store(spark, data_dir), read_table(spark, data_dir, WATCHLIST_COMMANDS)
+    store = working_store(spark, data_dir)
+    commands = read_table(spark, data_dir, WATCHLIST_COMMANDS)
     watchlist.remove_symbols(store, commands.where("action = 'remove'"))
     return store.watchlist.read()
 

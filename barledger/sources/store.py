@@ -115,7 +115,7 @@ class Table:
         Merges and windows then shuffle only what has changed since. Zero undoes that.
         """
         if buckets and self.spec.key != BY_BAR:
-            raise ValueError(f"{self.spec.name} is not keyed by bar, so its buckets could be skewed")
+            raise ValueError(f"{self.spec.name} is not keyed by bar, so buckets could be skewed")
         buckets = self._contents().buckets if buckets is None else buckets
         self._write(self.read().sortWithinPartitions(self.spec.key), FULL, None, buckets)
 
@@ -226,9 +226,11 @@ class Store:
         return Table(self, spec)
 
     def _define(self, adopt: dict[str, str]) -> dict[str, str]:
-        """Record a new store's schemas, or check those of an old one. Returns what it adopted."""
+        """Create a new store's tables, or check an old one's schemas. Returns what it adopted."""
         tables = {spec.name: spec.schema.simpleString() for spec in schemas.STORE_TABLES}
         if not self.folder.exists(_DEFINITION):
+            for name in tables:
+                self.folder.make(name)
             draft = f"{_DEFINITION}.{uuid.uuid4().hex}"
             self.folder.create(draft, json.dumps({"tables": tables, "adopted": adopt}, indent=2))
             self.folder.move(draft, _DEFINITION)

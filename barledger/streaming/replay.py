@@ -37,7 +37,7 @@ def replay(rows: DataFrame, wave: Column, store: Store, *jobs: StreamingJob) ->
 
 
 def waves_by(rows: DataFrame, time: str, order: str | None = None, waves: int = WAVES) -> Column:
-    """Waves of about equal size, cut between days of ``time``, that never fall as ``order`` rises."""
+    """Waves of similar size, cut between days of ``time``, that never fall as ``order`` rises."""
     rising = F.col(order) if order else F.unix_micros(time)
     days = rows.groupBy(utc_date(time)).agg(F.max(rising).alias("last"), F.count("*").alias("size"))
     days = sorted((day.last, day.size) for day in days.collect() if day.last is not None)

@@ -1,12 +1,15 @@
 """Start a stream that writes to a store and keeps its progress beside it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barledger.sources.store import Store, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_batches(
     rows: DataFrame,
@@ -21,13 +24,14 @@ def start_batches(
     stream runs ``every`` interval, such as "1 minute", or else stops when it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_partitions(rows.sparkSession):
+        return (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
+            .option("checkpointLocation", f"{store.root}/_streams/{name}")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def start_upserts(updates: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -41,3 +45,22 @@ def start_upserts(updates: DataFrame, table: Table, every: str | None = None) ->
         table.upsert(batch)
 
     return start_batches(updates, table.store, table.spec.name, upsert, every)
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Fit the partitions of a stream that starts now to the cores, unless the session sets them.
+
+    A stream keeps the number it first started with, and adaptive execution cannot correct it. A
+    cluster may still be growing, so it never gets fewer than Spark's default.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(_PARTITIONS))
+    spark.conf.set(_PARTITIONS, max(least, context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

@@ -1,0 +1,36 @@
+"""Find the ready-made queries, so that a new one is tested without being listed anywhere."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
+from types import ModuleType
+
+from barledger.queries import (
+    analyses,
+    audits,
+    intake,
+    loads,
+    models,
+    reports,
+    streams,
+    upkeep,
+    watchlists,
+)
+
+QUERY_MODULES = [analyses, audits, intake, loads, models, reports, streams, upkeep, watchlists]
+
+
+def queries_of(*modules: ModuleType) -> list[Callable]:
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+def sql_of(query: Callable) -> str | None:
+    """The DuckDB statement that lies beside a query, if it has one."""
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)

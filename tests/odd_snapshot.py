@@ -221,8 +221,8 @@ def _runs(rng: random.Random, attempts: list[dict]) -> list[dict]:
     run_ids = sorted({attempt["run_id"] for attempt in attempts})[1:] + [_run_id(_at(LAST_SENT))]
     still_open = {"ended_at": None, "status": "partial"}
     return [
-        {"run_id": run_id, "symbols_total": rng.choice([0, 1, 1, 99])} | rng.choice([{}, still_open])
-        for run_id in run_ids
+        {"run_id": run, "symbols_total": rng.choice([0, 1, 1, 99])} | rng.choice([{}, still_open])
+        for run in run_ids
     ]
 
 

@@ -1,23 +1,14 @@
 """Queries finish on tables that are empty, and on prices that are infinite or nearly zero."""
 
-import inspect
 import math
 
 import pytest
 
 from barledger.queries import analyses, audits, intake, models, reports, upkeep, watchlists
+from tests.listing import queries_of
 from tests.odd_snapshot import odd_tables, write_snapshot
 
 
-def queries_of(*modules) -> list:
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})

@@ -91,11 +91,11 @@ def test_backfill_revision_and_reversal(store):
 
 
 def test_each_kind_of_bad_input_fails_only_its_own_series(store):
-    good = "2024-01-15,10,11,9,10,1000"
+    good, high_below_low = "2024-01-15,10,11,9,10,1000", "2024-01-15,10,9,11,10,1000"
     # Each symbol has its payload, made up for the test, its error and the rows that it lands.
     cases = {
         "good": (csv_bytes(good, "", '2024-1-16,"10",11,9,99,0,extra'), None, 2),
-        "dropped": (csv_bytes("2024-01-15,1,9,11,1,1", good, good, "2024-01-16,1,1,1,1,-1"), None, 1),
+        "dropped": (csv_bytes(high_below_low, good, good, "2024-01-16,1,1,1,1,-1"), None, 1),
         "old_typo": (csv_bytes("2023-01-02,N/A", good, "2030-01-01,0,0,0,0,0"), None, 1),
         "empty": (b"", "no_payload", 0),
         "page": (b"<html>", "html", 0),

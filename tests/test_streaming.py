@@ -106,3 +106,23 @@ def test_a_watermark_set_by_the_caller_lets_old_state_go(store):
     replay(frame(FEED_ROWS, [{}, {"sent_at": after(86_400)}]), F.lit(0), store, start)
     assert values(store.table(monitors.FEED_QUALITY).read(), "records") == [1, 1]
     assert [state.numRowsTotal for state in queries[-1].lastProgress.stateOperators] == [1, 1]
+
+
+def test_state_is_fitted_to_the_cores_only_where_the_session_is_silent(spark, store, configure):
+    setting, partitions = "spark.sql.shuffle.partitions", []
+
+    def measured(job: StreamingJob) -> StreamingJob:
+        def start(feed, store):
+            query = job(feed, store)
+            query.awaitTermination()
+            partitions.append(query.lastProgress.stateOperators[0].numShufflePartitions)
+            return query
+
+        return start
+
+    configure({setting: "3"})
+    replay(frame(FEED_ROWS, [{}]), F.lit(0), store, measured(monitors.start_feed_quality))
+    spark.conf.unset(setting)
+    replay(frame(FEED_ROWS, [{}]), F.lit(0), store, measured(monitors.start_feed_activity))
+    assert partitions == [3, spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(setting, None) is None
