@@ -46,6 +46,30 @@ def duplicate_series_groups(bars: DataFrame, min_shared: int = MIN_SHARED_QUOTES
     )
 
 
+def consolidated_bars(bars: DataFrame, groups: DataFrame) -> DataFrame:
+    """One history per group: on each date, the bar of the member that has the most bars in all.
+
+    This splices renamed symbols together and fills one provider's gaps from another. ``sources``
+    counts the members that have the date, and ``closes_agree`` tells whether they all concur.
+    """
+    lengths = bars.groupBy(BY_SERIES).agg(F.count("*").alias("length"))
+    source = "provider AS source_provider, provider_symbol AS source_symbol"
+    preference = "struct(-length, provider, provider_symbol)"
+    key = ["group_provider", "group_symbol", "trading_date"]
+    return (
+        bars.join(groups.join(lengths, BY_SERIES), BY_SERIES)
+        .groupBy("group_symbol", "group_provider", "trading_date")
+        .agg(
+            *sql(
+                f"min_by(struct({', '.join(MEASURES)}, {source}), {preference}) AS chosen",
+                "count(*) AS sources",
+                "min(close) = max(close) AS closes_agree",
+            )
+        )
+        .select(*key, "chosen.*", "sources", "closes_agree")
+    )
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """Give each row a unique number, and store them so that no recomputation can change it."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"{name}s")

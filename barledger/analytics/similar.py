@@ -6,7 +6,6 @@ series are added. Each is checked exactly by a matrix product, a crowded one in
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.analytics.correlations import PAIR_TYPES
-from barledger.analytics.vectors import RECENT_DATES, as_lists, as_matrix, recent_return_vectors
+from barledger.analytics.vectors import as_lists, as_matrix, recent_return_vectors
+from barledger.functions.frames import sql
 from barledger.scaling.batches import Groups, map_groups
 from barledger.scaling.hot_keys import salted_join
 from barledger.scaling.tiles import TILE, into_tiles
@@ -24,12 +24,14 @@ from barledger.schemas import DOUBLE, SERIES
 from barledger.sources.scratch import materialize
 
 # The chance of missing a pair that lies right at the threshold. Closer pairs are missed less.
-MISS_RATE = 0.001
+MISS_RATE = 0.01
 
 SERIES_PER_BUCKET = 256
 SERIES_PER_SLICE = 2000
 SEED = 60
 
+_BUCKET = ["band", "bucket"]
+
 
 def similar_series(
     bars: DataFrame,
@@ -40,65 +42,92 @@ def similar_series(
     """Each pair of series whose rank correlation reaches the threshold, with its true value."""
     if not 0 < min_correlation < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    vectors = materialize(recent_return_vectors(bars).drop("n"), "return-vectors")
-    planes = _hyperplanes(vectors.count() / series_per_bucket, min_correlation)
-    signed = vectors.mapInArrow(
-        partial(_rank_and_hash, planes=planes),
-        "provider string, provider_symbol string, ranks array<tinyint>, buckets array<bigint>",
-    )
-    entries = materialize(signed, "ranks").selectExpr("*", "posexplode(buckets) AS (band, bucket)")
+    rank = F.arrow_udf(_centred_ranks, "array<tinyint>")
+    ranked = recent_return_vectors(bars).select(*SERIES, rank("vector").alias("ranks"))
+    ranked = materialize(ranked, "ranks")
+    planes = _hyperplanes(ranked, min_correlation, series_per_bucket)
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(ranks: pa.Array) -> pa.Array:
+        return as_lists(_buckets(as_matrix(ranks), planes))
 
-    bucket = ["band", "bucket"]
-    sizes = entries.groupBy(bucket).agg(F.expr(f"ceil(count(*) / {series_per_slice}) AS slices"))
+    entries = ranked.select("*", F.posexplode(buckets("ranks")).alias(*_BUCKET))
+    sizes = entries.groupBy(_BUCKET).agg(F.expr(f"ceil(count(*) / {series_per_slice}) AS slices"))
     crowded = materialize(sizes.where("slices > 1"), "crowded-buckets")
-    sliced = salted_join(entries, crowded, bucket, spread_by="provider_symbol", how="left")
+    sliced = salted_join(entries, crowded, _BUCKET, spread_by="provider_symbol", how="left")
     tiles = into_tiles(sliced, F.expr("coalesce(slices, 1)"))
-    kernel = partial(_close_pairs, min_correlation=min_correlation)
-    return map_groups(tiles, [*bucket, *TILE], SERIES, kernel, dict(PAIR_TYPES, correlation=DOUBLE))
+    kernel = partial(_close_pairs, planes=planes, min_correlation=min_correlation)
+    result = dict(PAIR_TYPES, correlation=DOUBLE)
+    return map_groups(tiles, [*_BUCKET, *TILE], SERIES, kernel, result)
+
+
+def _centred_ranks(vectors: pa.Array) -> pa.Array:
+    """Ranks, doubled and centred, so that even shared ones are small whole numbers."""
+    returns = pd.DataFrame(as_matrix(vectors))
+    return as_lists((2 * returns.rank(axis=1) - (returns.shape[1] + 1)).to_numpy(np.int8))
 
 
-def _hyperplanes(buckets: float, min_correlation: float) -> np.ndarray:
-    """Planes by date, band and bit: bits for that many buckets, and bands to meet the miss rate."""
-    bits = math.ceil(math.log2(max(buckets, 2)))
-    same_bucket = (1 - math.acos(min_correlation) / math.pi) ** bits
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-same_bucket))
-    return np.random.default_rng(SEED).standard_normal((RECENT_DATES, bands, bits))
+def _hyperplanes(ranked: DataFrame, min_correlation: float, series_per_bucket: int) -> np.ndarray:
+    """Planes by date, band and bit.
 
+    There are enough bits to thin out typical pairs, which the market already makes somewhat alike,
+    and enough bands for a close pair to meet in one of them.
+    """
+    dates = (
+        ranked.selectExpr("posexplode(ranks) AS (day, rank)")
+        .groupBy("day")
+        .agg(*sql("count(*) AS series", "avg(rank) AS mean", "avg(pow(rank, 2)) AS mean_square"))
+        .collect()
+    )
+    if not dates or dates[0].series <= series_per_bucket:
+        return np.zeros((len(dates), 1, 0))
+    typical = sum(day.mean**2 for day in dates) / sum(day.mean_square for day in dates)
+    typical = min(typical, min_correlation / 2)
+    bits = math.ceil(math.log(series_per_bucket / dates[0].series, _same_side(typical)))
+    bands = math.ceil(math.log(MISS_RATE, 1 - _same_side(min_correlation) ** bits))
+    # With whole numbers the products are exact, so every task puts a series on the same side.
+    return np.rint(np.random.default_rng(SEED).normal(0, 1000, (len(dates), bands, bits)))
+
+
+def _same_side(correlation: float) -> float:
+    """The chance that a random plane does not part two series."""
+    return 1 - math.acos(correlation) / math.pi
 
-def _rank_and_hash(
-    batches: Iterator[pa.RecordBatch], planes: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        returns = as_matrix(batch["vector"])
-        dates = returns.shape[1]
-        # Doubled and centred, even shared ranks are small whole numbers.
-        ranks = 2 * pd.DataFrame(returns).rank(axis=1).to_numpy() - (dates + 1)
-        sides = np.tensordot(ranks, planes[:dates], axes=1) > 0
-        buckets = sides @ (1 << np.arange(planes.shape[2]))
-        lists = {"ranks": as_lists(ranks.astype(np.int8)), "buckets": as_lists(buckets)}
-        yield pa.record_batch({name: batch[name] for name in SERIES} | lists)
 
+def _buckets(ranks: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Each series' bucket in each band."""
+    return (np.tensordot(ranks, planes, axes=1) > 0) @ (1 << np.arange(planes.shape[2]))
 
-def _close_pairs(tiles: Groups, min_correlation: float) -> dict:
+
+def _close_pairs(tiles: Groups, planes: np.ndarray, min_correlation: float) -> dict:
     ranks = as_matrix(tiles.table["ranks"].combine_chunks()).astype(float)
-    buckets = as_matrix(tiles.table["buckets"].combine_chunks())
     squares = (ranks * ranks).sum(axis=1)
-    band, slices = tiles.numbers("band"), tiles.numbers("slice")
+    a, b = _candidates(tiles, ranks / np.sqrt(squares)[:, None], min_correlation)
+
+    # A pair is reported only by the first band in which it meets, which saves a distinct.
+    involved = np.union1d(a, b)
+    buckets = np.zeros((len(ranks), planes.shape[1]), np.int64)
+    buckets[involved] = _buckets(ranks[involved], planes)
+    band = tiles.numbers("band")
+    for earlier in range(band.max()):
+        first_meeting = (band[a] <= earlier) | (buckets[a, earlier] != buckets[b, earlier])
+        a, b = a[first_meeting], b[first_meeting]
+
+    correlation = sum(day[a] * day[b] for day in ranks.T) / np.sqrt(squares[a] * squares[b])
+    close = correlation >= min_correlation
+    keys = [tiles.table[name].take(side[close]) for side in (a, b) for name in SERIES]
+    return dict(zip(PAIR_TYPES, keys), correlation=correlation[close])
+
+
+def _candidates(tiles: Groups, units: np.ndarray, min_correlation: float) -> np.ndarray:
+    """Pairs of rows that may reach the threshold, found in single precision with a margin."""
+    units = units.astype(np.float32)
+    slices = tiles.numbers("slice")
     on_diagonal = np.equal(*map(tiles.numbers, TILE))
-
     found = []
     for start, size in zip(tiles.starts, tiles.sizes):
-        rows = slice(start, start + size)
-        cosines = ranks[rows] @ ranks[rows].T / np.sqrt(np.outer(squares[rows], squares[rows]))
-        a, b = np.array(np.nonzero(cosines >= min_correlation)) + start
-        keep = (a < b) & (on_diagonal[start] | (slices[a] != slices[b]))
-        # A pair is reported only by the first band in which it meets, which saves a distinct.
-        for earlier in range(band[start]):
-            a, b = a[keep], b[keep]
-            keep = buckets[a, earlier] != buckets[b, earlier]
-        a, b = a[keep], b[keep]
-        found.append((a, b, cosines[a - start, b - start]))
-
-    a, b, correlation = map(np.concatenate, zip(*found))
-    keys = [tiles.table[name].take(side) for side in (a, b) for name in SERIES]
-    return dict(zip(PAIR_TYPES, keys), correlation=correlation)
+        tile = units[start : start + size]
+        cells = np.flatnonzero(tile @ tile.T.copy() > min_correlation - 1e-4)
+        a, b = pairs = np.array(np.divmod(cells, size)) + start
+        found.append(pairs[:, (a < b) & (on_diagonal[start] | (slices[a] != slices[b]))])
+    return np.hstack(found)

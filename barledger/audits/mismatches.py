@@ -1,19 +1,21 @@
-"""Pushed records in which two providers give different closes for one symbol and day."""
+"""Pushed closes that are at odds with another provider's, or with the series' stored history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import seconds_between, time_slot
-from barledger.functions.frames import sql, with_column_once
+from barledger.functions.frames import sql, stack, with_column_once
 from barledger.functions.parsing import parse_number
+from barledger.functions.windows import before, growth, history
 from barledger.operators.records import with_date
 from barledger.scaling.hot_keys import prefilter, salted_join
-from barledger.schemas import BAR_TYPES, DOUBLE, LONG, TIMESTAMP
+from barledger.schemas import BAR, BAR_TYPES, BY_BAR, BY_SERIES, DOUBLE, LONG, TIMESTAMP
 
 QUOTE_TYPES = dict(record_id=LONG, **BAR_TYPES, close=DOUBLE, sent_at=TIMESTAMP)
 
 PAIRING_SECONDS = 3 * 3600
 MAX_AGREEING_SPREAD = 0.001
+MAX_PLAUSIBLE_MOVE = 0.15
 
 _PRICE = ["provider_symbol", "trading_date", "slot", "provider", "close"]
 _OTHER_MOMENT = ["provider_symbol", "trading_date", "other_slot"]
@@ -28,6 +30,34 @@ def usable_quotes(feed: DataFrame) -> DataFrame:
     return usable.selectExpr(*QUOTE_TYPES)
 
 
+def price_jumps(
+    feed: DataFrame, curated: DataFrame, max_move: float = MAX_PLAUSIBLE_MOVE
+) -> DataFrame:
+    """Pushed records whose close is far from their series' last stored close of an earlier date.
+
+    That close is looked up once per pushed bar, by sorting the bar in among the stored ones.
+    """
+    quotes = usable_quotes(feed)
+    pushed = quotes.selectExpr(*BAR, "true AS is_pushed").distinct()
+    stored = F.expr("if(close IS NULL, NULL, struct(trading_date AS prior_date, close))")
+    priors = (
+        stack(pushed, curated.select(*BAR, "close"))
+        .repartition(*BY_SERIES)
+        .groupBy(BY_BAR)
+        .agg(*sql("max(is_pushed) AS is_pushed", "max(close) AS close"))
+        .withColumn("prior", F.last(stored, ignorenulls=True).over(before(history())))
+        .where("is_pushed")
+        .selectExpr(*BAR, "prior.prior_date", "prior.close AS prior_close")
+    )
+    return (
+        salted_join(quotes, priors, BY_BAR, spread_by="record_id")
+        .withColumn("move", growth("close", "prior_close"))
+        .where(F.abs("move") > max_move)
+        .select("record_id", *BAR, "close", "prior_date", "prior_close", "move")
+        .distinct()
+    )
+
+
 def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     """The disagreeing pairs of a ``fresh`` quote and a ``known`` one sent about then, each once.
 

@@ -147,10 +147,13 @@ def audit_command(store: Store, args: Arguments) -> None:
 
 
 def compact_command(store: Store, args: Arguments) -> None:
-    """Rewrite a table as one folder, and list the folders that are no longer needed."""
-    table = store.table(_TABLES[args.table])
-    table.compact(args.buckets)
-    print(*table.obsolete_folders(), sep="\n")
+    """Rewrite a table as one folder, which is the fastest to read."""
+    store.table(_TABLES[args.table]).compact(args.buckets)
+
+
+def obsolete_command(store: Store, args: Arguments) -> None:
+    """List the folders that no table needs. Remove them only while no job is running or open."""
+    print(*store.obsolete_folders(), sep="\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -206,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     statement.add_argument("--out", help="a new folder for the whole result, as Parquet")
 
     add("audit", audit_command)
+    add("obsolete", obsolete_command)
     compact = add("compact", compact_command)
     compact.add_argument("table", choices=list(_TABLES))
     compact.add_argument("--buckets", type=int, help="lay bars out in this many buckets of series")

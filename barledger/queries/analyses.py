@@ -155,3 +155,9 @@ def approx_similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of series that are one instrument under several names."""
     return duplicates.duplicate_series_groups(read_table(spark, data_dir, CURATED_BARS))
+
+
+def consolidated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per instrument, spliced from all the series that stand for it."""
+    bars = read_table(spark, data_dir, CURATED_BARS)
+    return duplicates.consolidated_bars(bars, duplicates.duplicate_series_groups(bars))

@@ -8,6 +8,7 @@ from barledger.queries.common_sql import (
     K,
     indicators,
     last_bars,
+    mean_close,
     returns,
     stripped,
     utc_date,
@@ -118,7 +119,7 @@ SELECT {KD}, close, sma_20, sma_20 - 2 * deviation AS lower_band,
     sma_20 + 2 * deviation AS upper_band,
     0.5 + (close - sma_20) / nullif(4 * deviation, 0) AS band_position
 FROM (
-    SELECT *, avg(close) OVER w AS sma_20,
+    SELECT *, {mean_close(20)} AS sma_20,
         if(min(close) OVER w < max(close) OVER w, stddev_pop(close) OVER w, 0) AS deviation
     FROM curated_bars WINDOW w AS {last_bars(20)} QUALIFY count(*) OVER w = 20)"""
 
@@ -233,3 +234,12 @@ SELECT r.series[1] AS provider, r.series[2] AS provider_symbol, min(member)[1] A
     min(member)[2] AS group_symbol, count(DISTINCT member) AS group_size,
     min(trading_date) AS group_first_date, max(trading_date) AS group_last_date
 FROM reach r JOIN bars b ON b.series = r.member GROUP BY r.series"""
+
+CONSOLIDATED_BARS = f"""
+SELECT group_provider, group_symbol, trading_date, {OHLCV}, provider AS source_provider,
+    provider_symbol AS source_symbol, count(*) OVER w AS sources,
+    min(close) OVER w = max(close) OVER w AS closes_agree
+FROM (SELECT *, count(*) OVER (PARTITION BY {K}) AS bars FROM curated_bars)
+JOIN ({DUPLICATE_SERIES_GROUPS}) USING ({K})
+WINDOW w AS (PARTITION BY group_provider, group_symbol, trading_date)
+QUALIFY row_number() OVER (w ORDER BY bars DESC, {K}) = 1"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.audits import constraints, deliveries, growth, health, reconciliation, revisions
+from barledger.audits.mismatches import price_jumps
 from barledger.plans.derived import build_bar_versions
 from barledger.queries.snapshot import read_tables, working_store
 from barledger.schemas import (
@@ -69,6 +70,11 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_changes(read_table(spark, data_dir, SOURCE_FILES))
 
 
+def feed_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pushed records more than 15 percent off the stored close before them, to check by hand."""
+    return price_jumps(*read_tables(spark, data_dir, FEED_ROWS, CURATED_BARS))
+
+
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshness of each active series."""
     return health.stale_series(*read_tables(spark, data_dir, WATCHLIST, CURATED_BARS, SYMBOL_RUNS))

@@ -160,6 +160,14 @@ SELECT file_id, previous_file_id, provider, file_name, count(*) FILTER (kind = '
     min(trading_date) FILTER (kind != 'unchanged') AS earliest_change
 FROM pairs LEFT JOIN compared USING (file_id) GROUP BY ALL"""
 
+FEED_PRICE_JUMPS = f"""
+SELECT DISTINCT record_id, f.provider, f.provider_symbol, f.trading_date, f.close,
+    c.trading_date AS prior_date, c.close AS prior_close, f.close / c.close - 1 AS "move"
+FROM ({typed("feed_rows")}) f ASOF JOIN curated_bars c
+    ON f.provider = c.provider AND f.provider_symbol = c.provider_symbol
+    AND f.trading_date > c.trading_date
+WHERE isfinite(f.close) AND f.close > 0 AND abs(f.close / c.close - 1) > 0.15"""
+
 STALE_SERIES = f"""
 WITH loads AS (
     SELECT {K}, last_success_run_id,

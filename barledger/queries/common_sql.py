@@ -104,21 +104,27 @@ def returns(bars: str = "curated_bars") -> str:
     FROM {bars}"""
 
 
-def indicators(bars: str = "curated_bars") -> str:
+def mean_close(count: int, newest_first: bool = False) -> str:
+    """A moving average that is summed in a fixed order, so that even its last bits are fixed."""
+    closes = f"list(close) OVER {last_bars(count)}"
+    return f"list_avg(list_reverse({closes}))" if newest_first else f"list_avg({closes})"
+
+
+def indicators(bars: str = "curated_bars", newest_first: bool = False) -> str:
     return f"""
-    SELECT *, avg(close) OVER {last_bars(20)} AS sma_20, avg(close) OVER {last_bars(50)} AS sma_50,
-        CASE WHEN count(daily_return) OVER {last_bars(20)} < 20 THEN NULL
-            WHEN min(daily_return) OVER {last_bars(20)} = max(daily_return) OVER {last_bars(20)}
-                THEN 0
-            ELSE var_pop(daily_return) OVER {last_bars(20)} END AS var_20d
-    FROM ({returns(bars)})"""
+    SELECT *, {mean_close(20, newest_first)} AS sma_20, {mean_close(50, newest_first)} AS sma_50,
+        CASE WHEN count(daily_return) OVER w < 20 THEN NULL
+            WHEN min(daily_return) OVER w = max(daily_return) OVER w THEN 0
+            ELSE var_pop(daily_return) OVER w END AS var_20d
+    FROM ({returns(bars)}) WINDOW w AS {last_bars(20)}"""
 
 
 def latest_indicators(bars: str = "curated_bars") -> str:
     return f"""
     SELECT {K}, trading_date AS latest_date, close AS latest_close, daily_return, sma_20, sma_50,
         var_20d
-    FROM ({indicators(bars)}) QUALIFY trading_date = max(trading_date) OVER (PARTITION BY {K})"""
+    FROM ({indicators(bars, newest_first=True)})
+    QUALIFY trading_date = max(trading_date) OVER (PARTITION BY {K})"""
 
 
 ACTIVE = f"(SELECT {K} FROM watchlist WHERE is_active)"

@@ -54,5 +54,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     A short list of values reaches the scan, where a join would shuffle the whole table first. If
     the list is long, all rows are returned, and the join alone picks the right ones.
     """
-    values = [row[0] for row in wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
-    return rows.where(F.col(column).isin(values)) if len(values) <= MAX_LISTED_VALUES else rows
+    # The values travel as text, since very old dates do not survive the trip through Python.
+    listed = wanted.select(F.col(column).cast("string")).distinct().take(MAX_LISTED_VALUES + 1)
+    if len(listed) > MAX_LISTED_VALUES:
+        return rows
+    kind = rows.schema[column].dataType
+    return rows.where(F.col(column).isin([F.lit(text).cast(kind) for (text,) in listed]))

@@ -28,15 +28,17 @@ from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
 from barledger.sources.filesystem import Folder
 from barledger.sources.tables import read_bucketed, read_parquet, write_bucketed
 
-# The kinds of part. A full part that is bucketed has the number of buckets after a hyphen.
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+# The kinds of part. A full one replaces all before it, and a folded one all upserts before it. If
+# a full one is bucketed, the number of buckets follows after a hyphen.
+FULL, APPEND, UPSERT, FOLDED = "full", "append", "upsert", "folded"
 
-# Readers resolve upserts with a join, so a table is rewritten once this many have piled up.
-COMPACT_AFTER_UPSERTS = 16
+# Readers have to pick each key's newest upsert, so this many are folded into one.
+FOLD_AFTER_UPSERTS = 16
 
 _DEFINITION = "_store.json"
 _MARKERS = "_done"
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
+_PART_NAME = re.compile(rf"[0-9]+(\.{_LABEL.pattern}){{3}}")
 
 
 class Part(NamedTuple):
@@ -95,8 +97,9 @@ class Table:
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add or overwrite rows by key. Only ``rows`` are written, one per key."""
         stored = self._write(rows, UPSERT, label)
-        if len(self._contents().upserts) >= COMPACT_AFTER_UPSERTS:
-            self.compact()
+        upserts = self._contents().upserts
+        if len(upserts) >= FOLD_AFTER_UPSERTS:
+            self._write(self._newest(upserts), FOLDED, None)
         return stored
 
     def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -143,7 +146,7 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished parts, for a retention job to remove while no run is open."""
         settled, upserts, _ = self._contents()
-        names = [name for name in self.store.folder.names(self.spec.name) if name != _MARKERS]
+        names = filter(_PART_NAME.fullmatch, self.store.folder.names(self.spec.name))
         return [path for path in map(self._path, names) if path not in settled + upserts]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, buckets: int = 0) -> DataFrame:
@@ -151,10 +154,11 @@ class Table:
         label = label or token
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, '_' and '-', not {label!r}")
-        labels = self.labels()
-        if label not in labels:
+        parts = self._parts()
+        if all(part.label != label for part in parts):
+            number = int(parts[-1].number) + 1 if parts else 1
             kind = f"{kind}-{buckets}" if buckets else kind
-            name = Part(f"{len(labels) + 1:06d}", kind, label, token).name
+            name = Part(f"{number:06d}", kind, label, token).name
             if buckets:
                 write_bucketed(self._conformed(rows), self._path(name), buckets)
             else:
@@ -181,6 +185,8 @@ class Table:
             path = self._path(part.name)
             if kind == FULL:
                 contents = Contents([path], [], int(buckets or 0))
+            elif kind == FOLDED:
+                contents = contents._replace(upserts=[path])
             else:
                 (contents.upserts if kind == UPSERT else contents.settled).append(path)
         return contents
@@ -196,7 +202,15 @@ class Table:
         return f"{self.store.root}/{self.spec.name}/{name}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return read_parquet(self.store.spark, paths, self.spec.schema)
+        """One scan of the store's own folders, and one of an adopted folder, if it is among them.
+
+        That one may be partitioned, and Spark cannot mix layouts in a scan.
+        """
+        adopted = self.store.adopted.get(self.spec.name)
+        own = read_parquet(self.store.spark, [p for p in paths if p != adopted], self.spec.schema)
+        if adopted not in paths:
+            return own
+        return own.unionByName(read_parquet(self.store.spark, [adopted], self.spec.schema))
 
 
 class Store:
@@ -225,6 +239,12 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def obsolete_folders(self) -> list[str]:
+        """``Table.obsolete_folders`` of every table under the root, core or not."""
+        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        tables = [self.table(TableSpec(name, key=[], types={})) for name in names]
+        return [path for table in tables for path in table.obsolete_folders()]
+
     def _define(self, adopt: dict[str, str]) -> dict[str, str]:
         """Create a new store's tables, or check an old one's schemas. Returns what it adopted."""
         tables = {spec.name: spec.schema.simpleString() for spec in schemas.STORE_TABLES}

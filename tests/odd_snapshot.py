@@ -26,6 +26,7 @@ LENGTHS = [1, 2, 14, 15, 20, 21, 22, 49, 50, 51, 52, 64, 70, 90, 300]
 LAST_STORED, LAST_SENT = date(2024, 6, 25), date(2024, 7, 3)
 
 ODD_DATES = ["", "2024-02-30", "2024", "2024-06-20 ", "20240620", "2024-06-20T00", "２０２４-06-20"]
+FAR_DATES = ["0224-06-20", "1582-10-10", "1899-12-25", "9999-12-31"]
 ODD_NUMBERS = ["", "N/A", "7d", "1_200", "0x1p4", "1,5", ".", "1.2.3", "1e", '7"', "٧"]
 UNUSUAL_NUMBERS = ["nan", "-NaN", "0", "-0", "-1", " 7 ", "\u00a07.\t", "+.5", "7.5E3", "1e-400"]
 BROKEN_FILES = [
@@ -123,7 +124,7 @@ def _spoiled(rng: random.Random, texts: list[str]) -> list[str]:
     year, month, day = map(int, texts[0].split("-"))
     field = rng.randint(1, 5)
     number = rng.choice(ODD_NUMBERS + 3 * UNUSUAL_NUMBERS)
-    other_day = rng.choice([f"{year}-{month}-{day}", "1899-12-25", "2030-01-01"])
+    other_day = rng.choice(2 * [f"{year}-{month}-{day}"] + FAR_DATES)
     choices = [
         [*texts[:field], number, *texts[field + 1 :]],
         [other_day, *texts[1:]],

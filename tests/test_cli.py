@@ -42,7 +42,8 @@ def test_add_load_report_and_remove(cli, tmp_path):
 
     cli("remove", "demo", "AAA.US")
     assert "AAA.US" not in cli("report", "--out", tmp_path / "report")
-    assert "upsert" in cli("compact", "curated_bars", "--buckets", 2)
+    cli("compact", "curated_bars", "--buckets", 2)
+    assert "curated_bars/000001.upsert" in cli("obsolete")
     cli("rebuild")
     assert "|11.0 " in cli("sql", "SELECT latest_close FROM latest_close")
     assert "|true " in cli("export", tmp_path / "export")

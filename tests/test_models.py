@@ -133,3 +133,19 @@ def test_planted_errors_are_the_suspect_bars():
     rows[300]["volume"] *= 1e6
     suspects = bad_bars.bad_bar_scores(frame(CURATED_BARS, rows)).where("is_suspect")
     assert values(suspects, "trading_date") == [day(100), day(101), day(200), day(300)]
+
+
+def test_every_bar_gets_a_finite_score_and_few_are_suspect(spark, snapshot, bars):
+    result = sorted_pandas(models.bad_bar_scores(spark, snapshot), BAR)
+    pd.testing.assert_frame_equal(result[BAR], bars[BAR])
+    assert np.isfinite(result.score).all()
+    assert 0 < result.is_suspect.mean() < 0.05
+
+
+def test_direction_models_are_trained_on_just_the_outcomes_known_before(spark, snapshot, bars):
+    series = bars.groupby(SERIES)
+    known_on = series.trading_date.shift(-1)[series.cumcount() >= 20].dropna()
+    result = models.next_day_direction(spark, snapshot).toPandas()
+    assert result.rise_probability.between(0, 1).all()
+    for month, trained_on in result.groupby("model_month").trained_on.max().items():
+        assert trained_on == (known_on < month).sum()

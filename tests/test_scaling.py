@@ -88,6 +88,11 @@ def test_a_prefilter_gives_way_when_its_list_would_be_long(spark, skewed):
     assert prefilter(skewed, spark.range(MAX_LISTED_VALUES + 1), "id").count() == skewed.count()
 
 
+def test_a_prefilter_keeps_very_old_dates(spark):
+    days = spark.sql("SELECT explode(array(DATE '0224-06-20', DATE '1582-10-10')) AS day")
+    assert prefilter(days, days, "day").count() == 2
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark, skewed):
     chain = np.random.default_rng(0).permutation(200).tolist()
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 999)], (300, 300)]

@@ -9,7 +9,7 @@ from barledger.operators.merge import merge_changes, merged_with_actions
 from barledger.plans import catalog, derived, maintenance
 from barledger.queries.snapshot import REPAIR_RUN, working_store
 from barledger.schemas import CURATED_BARS, SOURCE_FILES, WATCHLIST
-from barledger.sources.store import COMPACT_AFTER_UPSERTS, Store
+from barledger.sources.store import FOLD_AFTER_UPSERTS, Store
 from barledger.sources.tables import read_table
 from tests.compare import assert_same_table
 from tests.rows import bars_of, frame, series_rows, values
@@ -63,25 +63,29 @@ def test_a_write_that_fails_leaves_the_old_table(store):
     assert not store.curated_bars.has("run")
 
 
-def test_upserts_are_folded_before_they_pile_up(store):
-    for close in range(COMPACT_AFTER_UPSERTS):
+def test_upserts_are_folded_before_they_pile_up_and_the_rest_is_left_alone(store):
+    store.curated_bars.replace(bars_of([99, 99, 99]))
+    store.curated_bars.upsert(bars_of([50, 50]))
+    for close in range(FOLD_AFTER_UPSERTS):
         store.curated_bars.upsert(bars_of([close]))
-    assert closes(store) == [COMPACT_AFTER_UPSERTS - 1]
-    assert len(store.curated_bars.obsolete_folders()) == COMPACT_AFTER_UPSERTS
+    assert closes(store) == [FOLD_AFTER_UPSERTS - 1, 50, 99]
+    obsolete_kinds = [path.split(".")[-3] for path in store.obsolete_folders()]
+    assert obsolete_kinds == ["upsert"] * FOLD_AFTER_UPSERTS
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
     source = tmp_path / "existing"
-    bars_of([1, 2]).write.parquet(str(source))
+    bars_of([1, 2]).write.partitionBy("provider").parquet(str(source))
 
     def contents() -> dict[Path, bytes]:
-        return {path: path.read_bytes() for path in source.iterdir()}
+        return {path: path.read_bytes() for path in source.rglob("*") if path.is_file()}
 
     before = contents()
     store = Store(spark, str(tmp_path / "store"), {"curated_bars": str(source)})
     store.curated_bars.upsert(bars_of([5]))
+    store.curated_bars.append(frame(CURATED_BARS, series_rows([9], start=2)))
     store.curated_bars.compact()
-    assert closes(store) == [5, 2]
+    assert closes(store) == [5, 2, 9]
     assert contents() == before
     assert all(path.startswith(store.root) for path in store.curated_bars.obsolete_folders())
     with pytest.raises(ValueError, match="cannot adopt"):
