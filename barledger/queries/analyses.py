@@ -21,139 +21,181 @@ INDEX_SERIES = ("alderfeed", "BROAD.IX")
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in each series' history, in days on which its market traded."""
+    """Where a series has no bars although its market was open.
+
+    A market's calendar is taken from the bars of all its series, so holidays need no list.
+    """
     return periods.bar_gaps(read_table(spark, data_dir, CURATED_BARS))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly bars."""
+    """Weekly and monthly bars, each with its return, for charts and slower strategies."""
     return periods.period_bars(read_table(spark, data_dir, CURATED_BARS))
 
 
 def filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free table of weekday closes."""
+    """A close for every weekday of a series' life, so that series can be joined by date.
+
+    Filled days are marked, and have no volume.
+    """
     return periods.filled_closes(read_table(spark, data_dir, CURATED_BARS))
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's return over the past week, month and quarter, and the year to date."""
+    """Each bar's performance over 7, 30 and 90 calendar days, and since the turn of the year."""
     return periods.trailing_returns(read_table(spark, data_dir, CURATED_BARS))
 
 
 def yearly_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 52-week high and low at every bar."""
+    """Where each bar stands within its last 52 weeks, and whether it broke out of them."""
     return periods.yearly_range(read_table(spark, data_dir, CURATED_BARS))
 
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars whose return is more than four deviations from the series' recent ones."""
+    """Moves of more than four deviations of the 20 returns before them.
+
+    The volume against its usual level helps to tell news from a wrong price.
+    """
     return cleaning.return_outliers(read_table(spark, data_dir, CURATED_BARS))
 
 
 def frozen_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of five or more bars in which a series' close did not move."""
+    """Stretches of five or more bars in which a series' close did not move.
+
+    Without volume that is a halt. With volume, the provider is probably repeating an old price.
+    """
     return cleaning.frozen_closes(read_table(spark, data_dir, CURATED_BARS))
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes and volumes with the jumps of splits taken out."""
+    """Closes and volumes made comparable across stock splits.
+
+    Incremental loads leave old bars at pre-split prices, so splits are inferred from overnight
+    jumps of a typical ratio.
+    """
     return cleaning.split_adjusted_closes(read_table(spark, data_dir, CURATED_BARS))
 
 
 def provider_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A consensus close where providers carry the same symbol, and where they disagree."""
+    """The median close of each symbol and day that has several providers.
+
+    A day is ``disputed`` if they are more than half a percent apart.
+    """
     return cleaning.provider_consensus(read_table(spark, data_dir, CURATED_BARS))
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the 20-bar average crosses the 50-bar average."""
+    """The bars at which the trend turns, as told by the 20-bar and 50-bar averages.
+
+    Each has the return up to the next turn, which is what following the signal would have earned.
+    """
     return signals.sma_crossovers(read_table(spark, data_dir, CURATED_BARS))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bands two deviations either side of the 20-bar average, and the close's place in them."""
+    """Bands two deviations either side of the 20-bar average, to show a stretched close."""
     return signals.bollinger_bands(read_table(spark, data_dir, CURATED_BARS))
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume-weighted price, relative volume and on-balance volume of every bar."""
+    """Whether volume backs a move: its weighted price, relative size and running balance."""
     return signals.volume_indicators(read_table(spark, data_dir, CURATED_BARS))
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential moving averages and their convergence-divergence signal."""
+    """Momentum at every bar: two exponential averages, their difference and its signal line."""
     return signals.ema_macd(read_table(spark, data_dir, CURATED_BARS))
 
 
 def wilder_rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar relative strength index and average true range."""
+    """How overbought a series is at every bar, and how far it typically travels in one."""
     return signals.wilder_rsi_atr(read_table(spark, data_dir, CURATED_BARS))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten biggest gainers and losers of the active watchlist, per provider and day."""
+    """Each provider's daily leaderboard: the ten active series that rose most, and fell most."""
     return market.daily_top_movers(*read_tables(spark, data_dir, CURATED_BARS, WATCHLIST))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily advancers, decliners and turnover per provider."""
+    """How widely each day's move was shared among a provider's series.
+
+    It counts risers, fallers and series above their long average, and keeps the running balance of
+    the first two.
+    """
     return market.market_breadth(read_table(spark, data_dir, CURATED_BARS))
 
 
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equal-weighted index of each provider's watchlist, with the members of each day."""
+    """What holding each provider's watchlist in equal parts would have returned.
+
+    A series counts only while it was listed, so those removed since do not vanish from the past.
+    """
     return market.watchlist_index(*read_tables(spark, data_dir, CURATED_BARS, WATCHLIST))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' worst fall from a peak, and when it recovered."""
+    """The most that a holder of each series could have lost, with the dates of that episode."""
     return risk.max_drawdown(read_table(spark, data_dir, CURATED_BARS))
 
 
 def benchmark_beta(
     spark: SparkSession, data_dir: str, index: tuple[str, str] = INDEX_SERIES
 ) -> DataFrame:
-    """Each series' beta, alpha and correlation against the index series."""
+    """How much of each series' movement comes from the index, and what is left over."""
     return risk.benchmark_beta(read_table(spark, data_dir, CURATED_BARS), *index)
 
 
 def volatility_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's volatility deciles, and what each returned next."""
+    """Whether risk is rewarded: each day's ten volatility classes, and their next returns."""
     return risk.volatility_deciles(read_table(spark, data_dir, CURATED_BARS))
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volatility that resists splits and mistyped prices."""
+    """Each series' volatility with and without its extreme returns.
+
+    One unadjusted split or slipped decimal point is enough to dominate the plain figure.
+    """
     return risk.clipped_volatility(read_table(spark, data_dir, CURATED_BARS))
 
 
 def loss_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often losses broke the 99 percent limit that the 20-bar volatility implied."""
+    """Whether the report's volatility can be trusted as a measure of risk.
+
+    Per provider and month, it counts the losses beyond the 99 percent limit that it implied.
+    """
     return risk.loss_limit_backtest(read_table(spark, data_dir, CURATED_BARS))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate tails and median of returns, per provider and month."""
+    """What an ordinary and an extreme return were, per provider and month, from a sketch."""
     return risk.return_quantiles(read_table(spark, data_dir, CURATED_BARS))
 
 
 def liquid_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The covariance and correlation matrix of the 500 most traded series."""
+    """How the 500 most traded series move with one another, as input to portfolio risk."""
     return correlations.liquid_correlations(read_table(spark, data_dir, CURATED_BARS))
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' loading on the dominant common factor of recent returns."""
+    """The movement that all series have shared lately, and how closely each has followed it."""
     return factor.market_factor(read_table(spark, data_dir, CURATED_BARS))
 
 
 def approx_similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of series whose recent returns have a rank correlation of at least 0.9."""
+    """Pairs of series whose recent returns have a rank correlation of 0.9 or more.
+
+    They are candidates for hedges, or one instrument listed twice. About one pair in a hundred at
+    the threshold may be missed.
+    """
     return similar.similar_series(read_table(spark, data_dir, CURATED_BARS))
 
 
 def duplicate_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of series that are one instrument under several names."""
+    """For every series, the group of those that are really the same instrument.
+
+    Shared bars give them away whatever they are called, so that nothing is counted twice.
+    """
     return duplicates.duplicate_series_groups(read_table(spark, data_dir, CURATED_BARS))
 
 

@@ -21,7 +21,10 @@ from barledger.sources.tables import read_table
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of each declared rule in the stored tables, and in the feed were it stored."""
+    """How many rows break each rule of each table, since Parquet enforces none of them.
+
+    The feed is audited too, which shows how much the load has to keep out.
+    """
     tables = {spec.name: read_table(spark, data_dir, spec) for spec in STORE_TABLES}
     tables[FEED_ROWS.name] = constraints.feed_as_stored(read_table(spark, data_dir, FEED_ROWS))
     return constraints.audit_tables(tables)
@@ -34,72 +37,106 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempts whose logged counts disagree with what raw and staging hold."""
+    """The attempts for which the log and the layers tell different stories.
+
+    Such a difference means lost rows, a lost log entry or a run that stopped halfway.
+    """
     layers = read_tables(spark, data_dir, SYMBOL_RUNS, RAW_BARS, STAGED_BARS)
     return reconciliation.count_findings(*layers)
 
 
 def layer_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two earliest raw and staged bars of every run and series."""
+    """The first two bars that each attempt has in raw and in staging, for a person to look over."""
     return reconciliation.layer_samples(*read_tables(spark, data_dir, RAW_BARS, STAGED_BARS))
 
 
 def curated_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars on which curated disagrees with their history in raw."""
+    """The bars on which curated is not what their rows in raw imply.
+
+    This finds bars that were never merged, bars without evidence, and wrong revision counts.
+    """
     return reconciliation.curated_findings(*read_tables(spark, data_dir, RAW_BARS, CURATED_BARS))
 
 
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each bar's versions, with the time each was valid."""
+    """Store and return what each bar has been, and from when to when.
+
+    It answers what was known at any moment with a fraction of the rows of raw.
+    """
     return build_bar_versions(working_store(spark, data_dir))
 
 
 def revision_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the trading day each provider revises bars."""
+    """Revisions by provider and by the age of the bar.
+
+    ``covered_share`` is how many of them an overlap of that many days would catch.
+    """
     return revisions.revision_lag_profile(read_table(spark, data_dir, RAW_BARS))
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source changes too old for the overlap, which incremental loads will never see."""
+    """Old bars on which the provider's newest file differs from curated.
+
+    They lie before the overlap, so they stay wrong until the history is restated.
+    """
     tables = read_tables(spark, data_dir, SOURCE_FILES, WATERMARKS, CURATED_BARS)
     return deliveries.missed_corrections(*tables)
 
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much history each download adds, drops and rewrites against the one before it."""
+    """For each readable file, the dates it adds, drops and rewrites against the one before.
+
+    A normal day adds one bar. Anything else says that the provider has been editing history.
+    """
     return deliveries.delivery_changes(read_table(spark, data_dir, SOURCE_FILES))
 
 
 def feed_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pushed records more than 15 percent off the stored close before them, to check by hand."""
+    """Pushed records more than 15 percent off the stored close before them.
+
+    They pass every rule of the load, yet most are splits or typing errors.
+    """
     return price_jumps(*read_tables(spark, data_dir, FEED_ROWS, CURATED_BARS))
 
 
 def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The freshness of each active series."""
+    """Whether each active series is current, failing, stale or has never loaded.
+
+    A load can succeed on a file that has stopped growing, so the bars are checked as well as the
+    log.
+    """
     return health.stale_series(*read_tables(spark, data_dir, WATCHLIST, CURATED_BARS, SYMBOL_RUNS))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' stretches of consecutive failed loads, and the time to recovery."""
+    """Every unbroken sequence of failures of a series, and the time until it loaded again.
+
+    One row per incident is easier to act on than one per failed night.
+    """
     return health.failure_streaks(read_table(spark, data_dir, SYMBOL_RUNS))
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's failed loads, counted by kind of error."""
+    """Each provider's failed loads by kind of error, to show what to fix first."""
     return health.failure_reasons(read_table(spark, data_dir, SYMBOL_RUNS))
 
 
 def load_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily load outcomes, volumes and durations by provider, with subtotals."""
+    """The operations dashboard: attempts, rows and durations per provider and day, with totals."""
     return health.load_health_rollup(read_table(spark, data_dir, SYMBOL_RUNS))
 
 
 def approx_raw_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct series, bars, versions and runs in raw, per provider and week."""
+    """Rows of raw against estimated distinct series, bars, versions and runs, by week.
+
+    The gap between rows and versions is the storage that the overlap spends on repeats.
+    """
     return growth.raw_cardinality(read_table(spark, data_dir, RAW_BARS))
 
 
 def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series that make up at least 2 percent of a day's raw rows."""
+    """The series that make up 2 percent or more of a day's raw rows.
+
+    They are either backfills or jobs that reload far too often.
+    """
     return growth.heavy_series(read_table(spark, data_dir, RAW_BARS))

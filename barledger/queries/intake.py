@@ -19,36 +19,59 @@ from barledger.sources.tables import read_table
 
 
 def fetch_plan(spark: SparkSession, data_dir: str, today: date = EOD_RUN.today) -> DataFrame:
-    """Each active series' file name, address and load window, and whether it needs a download."""
+    """The work list for a downloader: one row per active series.
+
+    It has the series' address, file name and load window, and ``reuse`` or ``fetch`` according to
+    whether a cached file will do.
+    """
     watchlist, watermarks, files = read_tables(spark, data_dir, WATCHLIST, WATERMARKS, SOURCE_FILES)
     windows = planning.incremental_windows(active_series(watchlist), watermarks, today)
     return planning.plan_fetches(windows, files, today)
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for every landed file. The refused ones are also stored."""
+    """A verdict for every landed file. The refused ones are also stored.
+
+    Providers answer with error pages, notices and broken text as readily as with data, and this
+    shows which before a load depends on it.
+    """
     return screen_files(working_store(spark, data_dir), read_table(spark, data_dir, SOURCE_FILES))
 
 
 def landing_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the payloads to a landing folder, and read that as text records with line numbers."""
+    """Lay the payloads out as a landing folder, and read that back as text records.
+
+    Each record keeps its file and line number, so that any later complaint can be traced to what
+    was sent. Files that are not readable are passed over.
+    """
     folder = new_folder(spark, "landing")
     write_landing_folder(read_table(spark, data_dir, SOURCE_FILES), folder)
     return file_records(read_landing_folder(spark, folder))
 
 
 def file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every file record that a load would drop or fail on, with the reason."""
+    """Store and return the faulty lines of all readable files.
+
+    A load drops such lines without a word, or fails their series. Here each has its reason, its
+    effect and its original text, ready to be sent back to the provider.
+    """
     files = read_table(spark, data_dir, SOURCE_FILES)
     return quarantine_records(working_store(spark, data_dir), files)
 
 
 def feed_typed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pushed record once: typed, fingerprinted and judged."""
+    """Every pushed record once, with its date, numbers, hash and verdict.
+
+    A field that cannot be used is null, and the record's other fields are still given.
+    """
     return typed_feed(read_table(spark, data_dir, FEED_ROWS))
 
 
 def feed_raw_append(spark: SparkSession, data_dir: str, run: Run = FEED_RUN) -> DataFrame:
-    """Land the pushed records in raw as one run. Returns the rows appended."""
+    """Land the pushed records in raw as one run. Returns the rows appended.
+
+    The rules are those for files, so raw means the same whichever way a bar came. What does not
+    land is quarantined.
+    """
     feed = read_table(spark, data_dir, FEED_ROWS)
     return land_feed(working_store(spark, data_dir), feed, run).drop("raw_id")

@@ -32,25 +32,41 @@ _OUTCOME = ["status", "error", *ATTEMPT_COUNTS, "last_success_date"]
 
 
 def incremental_load(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Load every active series from its newest file. One row per series, with its outcome."""
+    """The nightly run on fresh files. Returns each active series' outcome.
+
+    A series rereads the ten days before its watermark, because providers correct recent bars, and a
+    new one gets its whole history. The counts tell how many bars were landed, staged, inserted,
+    revised and found unchanged; ``error`` tells why a series failed.
+    """
     store = _loaded(working_store(spark, data_dir), data_dir, run)
     return load.run_outcomes(store, [run]).selectExpr(*SERIES, *_WINDOWED_OUTCOME)
 
 
 def initial_backfill(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Load whole histories into a store that has only a watchlist. Returns the curated table."""
+    """Set up a store from nothing but a watchlist. Returns the curated table.
+
+    With no watermarks yet, every series is loaded from its first bar.
+    """
     store = working_store(spark, data_dir, [WATCHLIST])
     return _loaded(store, data_dir, run).curated_bars.read()
 
 
 def cached_load(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Load without refresh. One row per series, with the file it reused or fetched."""
+    """The nightly run with as few downloads as possible. Returns each series' outcome and file.
+
+    A series rereads an earlier file if it has a usable one, however old. That suits reruns and
+    rehearsals, which should not use up a provider's quota.
+    """
     store = _loaded(working_store(spark, data_dir), data_dir, replace(run, refresh=False))
     return load.run_outcomes(store, [run]).selectExpr(*SERIES, "source", "file_id", *_OUTCOME)
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each waiting delivery as a run of its own. One row per run and series."""
+    """Recover from an outage by loading every waiting delivery. One row per run and series.
+
+    Deliveries are taken oldest first, each as a run of its own, so that revisions are counted as if
+    no night had been missed.
+    """
     store = working_store(spark, data_dir)
     runs = load.catch_up(store, *read_tables(spark, data_dir, SOURCE_FILES, DEFAULT_SYMBOLS))
     outcomes = load.run_outcomes(store, runs)
@@ -58,9 +74,10 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Stop a load twice, finish it, and start it once more. Returns the curated table.
+    """Run the load with a stop after raw and one after curated. Returns the curated table.
 
-    The store is reopened for every start, so that each has nothing to go on but what is stored.
+    The store is reopened for every start, so each has nothing to go on but what is stored. The last
+    start finds the run finished and does nothing. The table is that of an undisturbed run.
     """
     root = working_store(spark, data_dir).root
     files, defaults = read_tables(spark, data_dir, SOURCE_FILES, DEFAULT_SYMBOLS)
@@ -70,14 +87,21 @@ def load_restart(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> Data
 
 
 def resume_interrupted_run(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
-    """Finish open attempts from the rows that they had landed. One row per finished attempt."""
+    """Clean up after a run that died. Returns the outcome of each attempt it had left open.
+
+    What the run had landed in raw is staged and merged, so no file is needed, and bars that it had
+    merged already are not counted again.
+    """
     store = working_store(spark, data_dir)
     load.resume_attempts(store, run)
     return load.run_outcomes(store, [run]).selectExpr(*ATTEMPT, *_OUTCOME)
 
 
 def onboard_new_symbols(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Change the watchlist, then load. Returns the watermarks, each with its series' bar count."""
+    """Apply pending watchlist changes, then load. Returns the watermarks, with bar counts.
+
+    New series are backfilled in the same run that tops up the others. Removed ones are left alone.
+    """
     store = working_store(spark, data_dir)
     apply_commands(store, read_table(spark, data_dir, WATCHLIST_COMMANDS))
     bars = _loaded(store, data_dir, run).curated_bars.read()
@@ -87,21 +111,31 @@ def onboard_new_symbols(spark: SparkSession, data_dir: str, run: Run = EOD_RUN)
 
 
 def history_restatement(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Reload whole histories over the stored ones. One row per bar inserted or revised."""
+    """Reload everything, ignoring the watermarks. One row per bar inserted or revised.
+
+    Providers rewrite whole histories after a split, and the nightly overlap is too short to see it.
+    """
     store = _loaded(working_store(spark, data_dir), data_dir, replace(run, full_history=True))
     changes = load.run_changes(store, run)
     return changes.selectExpr(*BAR, "action", *MEASURES, "row_hash", "old_close", "revision_count")
 
 
 def retry_failed_series(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
-    """Load the series that failed last time from their newest readable file. One row for each."""
+    """Give the series that failed last time another try. Returns their outcomes.
+
+    Each reads its newest file that is readable, so a good download is used even if an error page
+    came after it.
+    """
     store = working_store(spark, data_dir)
     load.retry_failed(store, read_table(spark, data_dir, SOURCE_FILES), run)
     return load.run_outcomes(store, [run]).selectExpr(*SERIES, "file_id", *_OUTCOME)
 
 
 def feed_load(spark: SparkSession, data_dir: str, run: Run = FEED_RUN) -> DataFrame:
-    """Take the pushed records through to curated. One row per active series that pushed any."""
+    """Take pushed records through to curated. One outcome per active series that pushed any.
+
+    This is the nightly run for providers that push records and offer no files.
+    """
     store = working_store(spark, data_dir)
     load_feed(store, read_table(spark, data_dir, FEED_ROWS), run)
     return load.run_outcomes(store, [run]).selectExpr(*SERIES, *_OUTCOME)

@@ -19,7 +19,11 @@ LAST_SETTLED_DAY = date(2024, 6, 14)
 def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The predicted and the actual size of the next five moves, for bars from the cutoff on."""
+    """How large each series' next five moves will be, for bars from the cutoff on.
+
+    The model is trained on what was known before, saved and loaded again. The actual size and a
+    constant baseline stand beside each prediction, so that it can be judged.
+    """
     bars = read_table(spark, data_dir, CURATED_BARS)
     return volatility.volatility_forecast(bars, cutoff, new_folder(spark, "volatility-model"))
 
@@ -30,26 +34,36 @@ def revision_risk(
     cutoff: date = TRAINING_CUTOFF,
     last_day: date = LAST_SETTLED_DAY,
 ) -> DataFrame:
-    """The probability that each fresh bar from the cutoff on gets revised, and whether it was."""
+    """How likely each fresh bar from the cutoff on is to be corrected, and whether it was.
+
+    Consumers who cannot take a correction can hold back the risky ones.
+    """
     raw = read_table(spark, data_dir, RAW_BARS)
     return revision_model.revision_risk(raw, cutoff, last_day, new_folder(spark, "revision-model"))
 
 
 def series_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six segments of series with similar volatility and liquidity."""
+    """Six peer groups of series with similar volatility and liquidity, for fair comparisons."""
     return segments.series_segments(read_table(spark, data_dir, CURATED_BARS))
 
 
 def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A conditional-variance model for each series, and its next bar's volatility."""
+    """How each series' volatility reacts to shocks and fades, and its level on the next bar."""
     return garch.garch_fit(read_table(spark, data_dir, CURATED_BARS))
 
 
 def next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each bar's next close rises, from a model retrained every month."""
+    """The probability that each bar's next close rises, from a model retrained every month.
+
+    Each prediction is out of sample and stands beside what happened. On ordinary market data,
+    expect it to do no better than a coin.
+    """
     return direction.next_day_direction(read_table(spark, data_dir, CURATED_BARS))
 
 
 def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each curated bar looks like a data error, and in what respect."""
+    """How much each curated bar looks like a data error, and in what respect.
+
+    It ranks for inspection the bars that break no rule and are still implausible.
+    """
     return bad_bars.bad_bar_scores(read_table(spark, data_dir, CURATED_BARS))

@@ -19,54 +19,79 @@ PAST_MOMENT = datetime(2024, 6, 8, tzinfo=UTC)
 
 
 def latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest close and volume of every series, with the load that last touched them."""
+    """Where every series stands: its newest bar's date, close and volume, and which run saw it."""
     return indicators.latest_close(read_table(spark, data_dir, CURATED_BARS))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The simple return of every bar on the bar before it."""
+    """Each bar's close, the close before it and the change between them.
+
+    This is the base of every other indicator. Gaps between dates are not filled.
+    """
     return indicators.daily_returns(read_table(spark, data_dir, CURATED_BARS))
 
 
 def return_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, mean and mean square of every bar's last 20 returns."""
+    """The count, mean and mean square of every bar's last 20 returns.
+
+    Unlike a variance these can be pooled over series, and they exist before the frame is full.
+    """
     return indicators.return_moments(read_table(spark, data_dir, CURATED_BARS))
 
 
 def tech_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The return, both moving averages and the rolling variance of every bar."""
+    """Trend and risk at every bar: its return, two moving averages and the variance of returns.
+
+    The averages span 20 and 50 bars and start short. The variance waits for 20 returns.
+    """
     return indicators.tech_indicators(read_table(spark, data_dir, CURATED_BARS))
 
 
 def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest close and indicators of each active series."""
+    """The morning overview: one row of current figures per active series.
+
+    Each series is shown at its own latest bar, so a stale one is visible by its date.
+    """
     return report.watchlist_report(*read_tables(spark, data_dir, CURATED_BARS, WATCHLIST))
 
 
 def watchlist_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report as text, sorted by symbol. Returns its numbered lines."""
+    """Write the overview as text for people, in symbol order. Returns its numbered lines."""
     return write_report(working_store(spark, data_dir), new_folder(spark, "report"))
 
 
 def report_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
-    """The report as it stood at a past moment, free of later revisions."""
+    """What the report would have shown at a past moment, for audits and backtests.
+
+    It is rebuilt from raw, since curated has been overwritten by corrections that came later.
+    """
     return report.report_as_of(*read_tables(spark, data_dir, RAW_BARS, WATCHLIST), moment)
 
 
 def indicator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the indicator table, then rewrite and return just the rows that staging affects."""
+    """Store the indicator table, then update it for staging. Returns the rows rewritten.
+
+    A new or changed close reaches only the next 49 bars, so the rest need not be written again.
+    """
     store = working_store(spark, data_dir)
     build_indicators(store)
     return refresh_indicators(store)
 
 
 def curated_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the curated bars as CSV. Returns the manifest, a row per provider and year."""
+    """Export the curated bars as CSV, for consumers without Spark. Returns the manifest.
+
+    It has a row per provider and year, checked against the files as they read back.
+    """
     return export_bars(working_store(spark, data_dir), new_folder(spark, "export"))
 
 
 def store_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish an empty store to SQL and copy the snapshot into it. Counts each table and view."""
+    """Offer a new store to SQL users and copy the snapshot into it. One row per table and view.
+
+    The counts before and after show that every name answers even when empty, and that setting up a
+    second time loses nothing.
+    """
     store = working_store(spark, data_dir, tables=[])
     catalog.publish(store)
     before = catalog.describe(spark).selectExpr("object_name", "row_count AS rows_before")

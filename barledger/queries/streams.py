@@ -15,7 +15,7 @@ from barledger.streaming.replay import StreamingJob, replay, waves_by
 
 
 def stream_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries as they land. Returns the final curated table."""
+    """The load without a scheduler: each delivery starts a run. Returns the final curated table."""
     store = working_store(spark, data_dir)
     files, defaults = read_tables(spark, data_dir, SOURCE_FILES, DEFAULT_SYMBOLS)
     job = partial(start_delivery_load, default_symbols=defaults)
@@ -24,43 +24,52 @@ def stream_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pushed bar's newest valid record, and how it compares with curated."""
+    """The current version of every pushed bar, and what merging it into curated would do.
+
+    Invalid records go to a quarantine by a second stream.
+    """
     store = _after_feed(spark, data_dir, bars.start_bar_upserts, bars.start_quarantine)
     return bars.pushed_bar_actions(store)
 
 
 def stream_watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watchlist report once all pushed bars and corrections have arrived."""
+    """The report as pushed bars and corrections leave it, without waiting for the nightly run."""
     return bars.live_report(_after_feed(spark, data_dir, bars.start_live_report))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's pushed records by the hour: volume, malformed rows and lateness."""
+    """How much each provider pushed in each hour, and how much of it was malformed or late."""
     store = _after_feed(spark, data_dir, monitors.start_feed_quality)
     return store.table(monitors.FEED_QUALITY).read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts in which each series' records were pushed."""
+    """The separate pushes of each series, told apart by pauses of over half an hour."""
     store = _after_feed(spark, data_dir, monitors.start_feed_activity)
     return monitors.feed_sessions(store.table(monitors.FEED_ACTIVITY).read())
 
 
 def stream_provider_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of live records in which two providers disagree on a close."""
+    """Pairs of records, sent within three hours, in which two providers differ on a close.
+
+    One of the two is wrong, and it is better to know before either is loaded.
+    """
     store = _after_feed(spark, data_dir, alerts.start_mismatch_alerts)
     return store.table(alerts.PROVIDER_MISMATCHES).read()
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each raw row that changed a bar seen before."""
+    """One alert for each raw row that changed a bar, so that its consumers can recompute."""
     store, raw = working_store(spark, data_dir), read_table(spark, data_dir, RAW_BARS)
     replay(raw, waves_by(raw, "ingested_at", order="run_id"), store, alerts.start_revision_alerts)
     return store.table(alerts.REVISION_ALERTS).read()
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished attempts per provider and sliding half hour, with outages flagged."""
+    """Finished attempts per provider and sliding half hour.
+
+    Many failures at once point at the provider and not at single series, and are flagged.
+    """
     store, attempts = working_store(spark, data_dir), read_table(spark, data_dir, SYMBOL_RUNS)
     replay(attempts, waves_by(attempts, "ended_at"), store, monitors.start_load_monitor)
     return store.table(monitors.LOAD_MONITOR).read()

@@ -12,21 +12,28 @@ from barledger.schemas import CURATED_BARS, RAW_BARS, RUNS, STAGED_BARS, SYMBOL_
 
 
 def staging_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
-    """Restage the series whose raw rows are ahead of staging. Returns the staging table."""
+    """Restage the series that a stopped run landed but never staged. Returns the staging table.
+
+    A series with a bad price in its last run is left with no staged rows, so that none is merged.
+    """
     return maintenance.rebuild_staging(working_store(spark, data_dir), run)
 
 
 def curated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge staging into curated. Returns the curated table, with the action each bar took."""
+    """Merge staging into curated. Returns the new curated table, with the action each bar took.
+
+    A changed hash counts as a revision. Nothing is deleted, and merging twice changes nothing.
+    """
     store = working_store(spark, data_dir)
     before = store.curated_bars.read()
     return merged_with_actions(before, maintenance.merge_staging(store))
 
 
 def bucketed_merge(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """Bucket curated by series, and merge staging without shuffling it. Returns the latest closes.
+    """Bucket curated by series, then merge staging into it. Returns the latest closes.
 
-    Unless told otherwise, there are as many buckets as the session has shuffle partitions.
+    After the one rewrite, neither the merge nor the view shuffles the stored bars. By default there
+    are as many buckets as the session has shuffle partitions.
     """
     store = working_store(spark, data_dir)
     store.curated_bars.compact(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -35,22 +42,35 @@ def bucketed_merge(spark: SparkSession, data_dir: str, buckets: int | None = Non
 
 
 def curated_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
-    """Recover the curated table and the watermarks from raw alone. Returns the curated table."""
+    """Recover from the loss of curated and the watermarks. Returns the new curated table.
+
+    Raw keeps every row of every run, so the revision counts come back along with the values.
+    """
     return maintenance.rebuild_curated(working_store(spark, data_dir, [RAW_BARS]), run)
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and series, what merging staging would do. Nothing is written."""
+    """A dry run of the merge: per run and series, how many bars would take each action.
+
+    An unusual number of revisions is a reason to look before merging.
+    """
     return merge_counts(merge_changes(*read_tables(spark, data_dir, STAGED_BARS, CURATED_BARS)))
 
 
 def watermark_repair(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
-    """Correct the watermarks that are missing, behind or ahead. One row per correction."""
+    """Reset the watermarks that disagree with the bars. One row per correction.
+
+    One that is ahead makes loads skip bars, and one that is behind or missing makes them reread too
+    much.
+    """
     return maintenance.repair_watermarks(working_store(spark, data_dir), run)
 
 
 def run_log_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tally the runs that were left open, and close those whose series have all finished."""
+    """Close the runs whose attempts have all ended. One row per run that was open.
+
+    A run that dies just before its last write would otherwise look unfinished forever.
+    """
     return maintenance.close_finished_runs(working_store(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ def active_watchlist(spark: SparkSession, data_dir: str, provider: str | None =
 
 
 def watchlist_add(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply only the commands that add or reactivate a symbol."""
+    """Carry out the requests to start following a symbol, and no others.
+
+    A symbol that was removed comes back with its first ``added_at``, and with its old notes unless
+    new ones are given.
+    """
     store = working_store(spark, data_dir)
     commands = read_table(spark, data_dir, WATCHLIST_COMMANDS)
     watchlist.add_symbols(store, commands.where("action = 'add'"))
@@ -25,7 +29,10 @@ def watchlist_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_remove(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply only the commands that deactivate a symbol."""
+    """Carry out the requests to stop following a symbol, and no others.
+
+    Rows are only deactivated, so that past reports can still be reproduced.
+    """
     store = working_store(spark, data_dir)
     commands = read_table(spark, data_dir, WATCHLIST_COMMANDS)
     watchlist.remove_symbols(store, commands.where("action = 'remove'"))
@@ -33,7 +40,10 @@ def watchlist_remove(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_apply_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all commands in the order they were issued, and quarantine the invalid ones."""
+    """Carry out all requests as if one by one, and quarantine those that make no sense.
+
+    Order matters: a removal before the first add does nothing, and one after it stands.
+    """
     store = working_store(spark, data_dir)
     watchlist.apply_commands(store, read_table(spark, data_dir, WATCHLIST_COMMANDS))
     return store.watchlist.read()
@@ -42,7 +52,10 @@ def watchlist_apply_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_defaults(
     spark: SparkSession, data_dir: str, clock: datetime = EOD_RUN.clock
 ) -> DataFrame:
-    """Give each provider without watchlist rows its default symbols."""
+    """Seed the providers that have never had a watchlist row, so their first load has work.
+
+    A provider whose symbols were all removed on purpose is not seeded again.
+    """
     store = working_store(spark, data_dir)
     watchlist.seed_defaults(store, read_table(spark, data_dir, DEFAULT_SYMBOLS), clock)
     return store.watchlist.read()
