@@ -26,8 +26,8 @@ def duplicate_series_groups(bars: DataFrame, min_shared: int = MIN_SHARED_QUOTES
         *sql("min(trading_date) AS first_date", "max(trading_date) AS last_date")
     )
     series = _numbered(spans, "node")
-    traded = bars.where("volume > 0").join(series, BY_SERIES).select("node", *_QUOTE)
-    members = _with_root(series, _roots(_shared_holdings(traded), min_shared))
+    holdings = _shared_holdings(bars.where("volume > 0"), series)
+    members = _with_root(series, _roots(holdings, min_shared))
     groups = members.groupBy("root").agg(
         *sql(
             "min(struct(provider, provider_symbol)) AS first_member",
@@ -76,7 +76,13 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _roots(holdings: DataFrame, min_shared: int) -> DataFrame:
-    ties = holdings.groupBy("node", "first_holder").count().where(f"count >= {min_shared}")
+    first_holders = holdings.groupBy("quote").agg(F.min("node").alias("first_holder"))
+    ties = (
+        salted_join(holdings, first_holders, ["quote"], spread_by="node")
+        .groupBy("node", "first_holder")
+        .count()
+        .where(f"count >= {min_shared}")
+    )
     roots = connected_components(ties.selectExpr("node AS a", "first_holder AS b"))
     profiles = _unsettled_profiles(_with_root(holdings, roots), min_shared)
     if profiles.isEmpty():
@@ -88,12 +94,12 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_holdings(traded: DataFrame) -> DataFrame:
-    """Who holds each quote that has several holders, and who is the first of them."""
-    quotes = traded.groupBy(_QUOTE).agg(*sql("count(*) AS holders", "min(node) AS first_holder"))
+def _shared_holdings(traded: DataFrame, series: DataFrame) -> DataFrame:
+    """Who holds each quote that has several holders. Most bars drop out here."""
+    quotes = traded.groupBy(_QUOTE).agg(F.count("*").alias("holders"))
     shared = _numbered(quotes.where("holders > 1"), "quote")
-    holdings = salted_join(traded, shared, _QUOTE, spread_by="node")
-    return materialize(holdings.select("node", "quote", "holders", "first_holder"), "holdings")
+    held = salted_join(traded, shared, _QUOTE, spread_by="provider_symbol").join(series, BY_SERIES)
+    return materialize(held.select("node", "quote", "holders"), "holdings")
 
 
 def _unsettled_profiles(holdings: DataFrame, min_shared: int) -> DataFrame:

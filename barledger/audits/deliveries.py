@@ -59,12 +59,14 @@ def delivery_changes(files: DataFrame) -> DataFrame:
 
     The two payloads of a pair meet in one row, so their records are compared without a shuffle.
     """
-    earlier_files = files.selectExpr("file_id AS previous_file_id", "content AS previous_content")
+    # Payloads compress so well that Spark could take them to be small enough to broadcast.
+    payloads = files.select("file_id", "content").hint("merge")
     pairs = (
         _consecutive_files(files)
-        .join(files.select("file_id", "content"), "file_id")
-        .join(earlier_files, "previous_file_id")
-        .selectExpr("*", f"{lines_sql()} AS later", f"{lines_sql('previous_content')} AS earlier")
+        .join(payloads.toDF("new_id", "new"), "new_id")
+        .join(payloads.toDF("old_id", "old"), "old_id")
+        .selectExpr("*", f"{lines_sql('new')} AS later", f"{lines_sql('old')} AS earlier")
+        .drop("new", "old")
         # A line that both have cannot be a change, unless it competes with another for its date.
         .withColumns(
             {
@@ -82,7 +84,8 @@ def delivery_changes(files: DataFrame) -> DataFrame:
     END)"""
     pair = ["file_id", "previous_file_id", *FILE]
     return (
-        pairs.selectExpr(*pair, "date_count", f"explode_outer({kinds}) AS (day, kind)")
+        pairs.withColumnsRenamed({"new_id": "file_id", "old_id": "previous_file_id"})
+        .selectExpr(*pair, "date_count", f"explode_outer({kinds}) AS (day, kind)")
         .groupBy(pair)
         .agg(
             *sql(
@@ -105,8 +108,8 @@ def _consecutive_files(files: DataFrame) -> DataFrame:
         .walk(readable, F.struct("file_id", "repeats_a_date"))
         .where("carried IS NOT NULL")
         .selectExpr(
-            "file_id",
-            "carried.file_id AS previous_file_id",
+            "file_id AS new_id",
+            "carried.file_id AS old_id",
             *FILE,
             "date_count",
             "repeats_a_date OR carried.repeats_a_date AS has_repeats",

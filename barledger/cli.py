@@ -61,8 +61,10 @@ def init_command(store: Store, args: Arguments) -> None:
 
 
 def load_command(store: Store, args: Arguments) -> None:
-    """Load every active series from its file. Repeat the run id and clock to restart a run."""
-    run = _run(args, refresh=args.refresh, full_history=args.full_history, only_failed=args.failed)
+    """Load every active series from its file. Repeat the clock to restart a run."""
+    # The cache exists to save downloads. Of the files that have landed, the newest is always read.
+    refresh = args.refresh or args.landing is not None
+    run = _run(args, refresh=refresh, full_history=args.full_history, only_failed=args.failed)
     _seed(store, args)
     if args.url_template:
         files = fetch_files(store, run, args.url_template, args.connections)
@@ -178,10 +180,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     files = _with_run_options(add("load", load_command))
     source = files.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help="read the files of this landing folder")
+    source.add_argument("--landing", help="read the newest files of this landing folder")
     source.add_argument("--url-template", help="download from here; takes {provider} and {symbol}")
     files.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
-    files.add_argument("--refresh", action="store_true", help="do not reuse cached files")
+    files.add_argument("--refresh", action="store_true", help="download even what is cached")
     files.add_argument("--full-history", action="store_true", help="ignore the watermarks")
     files.add_argument("--failed", action="store_true", help="only series that failed last time")
     files.add_argument("--verbose", action="store_true", help="show samples of raw and staging")

@@ -37,12 +37,8 @@ def rejected_feed_records(feed: DataFrame, windows: DataFrame, sifted: DataFrame
     landed = sifted.where("error IS NULL").select("record_id")
     failed = sifted.where("error IS NOT NULL").selectExpr(*SERIES, "error")
     series = windows.selectExpr(*SERIES, "date_from", "date_to").join(failed, BY_SERIES, "left")
-    left_over = (
-        salted_join(feed, series, BY_SERIES, spread_by="record_id")
-        .repartition("record_id")
-        .join(landed, "record_id", "left_anti")
-        .distinct()
-    )
+    unlanded = feed.join(landed, "record_id", "left_anti").distinct()
+    left_over = salted_join(unlanded, series, BY_SERIES, spread_by="record_id", measure=feed)
     reason = f"""CASE
         WHEN NOT {LANDABLE} THEN verdict
         WHEN error IS NOT NULL THEN 'series_failed'

@@ -31,14 +31,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    measure: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a ``lookup`` that has few rows for any key.
 
     A hot key's rows are dealt over all tasks by the column ``spread_by``, and its lookup rows are
-    copied to each. ``how`` may be any join that keeps no unmatched lookup rows.
+    copied to each. ``how`` may be any join that keeps no unmatched lookup rows. If ``rows`` are
+    costly to compute, give the table that they come from as the one to ``measure``.
     """
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = find_hot_keys(rows if measure is None else measure, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,7 @@
 """The command line, on real files."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -31,9 +33,12 @@ def land(root: Path, day: str, content: bytes) -> None:
     folder = root / f"delivery_date={day}" / "provider=demo"
     folder.mkdir(parents=True)
     (folder / "aaa_us_d.csv").write_bytes(content)
+    landed_at = datetime.fromisoformat(day).timestamp()
+    os.utime(folder / "aaa_us_d.csv", (landed_at, landed_at))
 
 
 def test_add_load_report_and_remove(cli, tmp_path):
+    land(tmp_path / "landing", "2024-01-02", csv_bytes(FIRST, FIRST, FIRST))
     land(tmp_path / "landing", "2024-01-03", csv_bytes(FIRST, SECOND))
     cli("add", "demo", "AAA.US", "BBB.US", "--notes", "to follow")
     printed = cli("load", "--landing", tmp_path / "landing", "--verbose")
