@@ -53,6 +53,11 @@ def source_manifest(series: DataFrame, url_template: str = URL_TEMPLATE) -> Data
     return series.withColumns({"file_name": series_file_name(), "url": series_url(url_template)})
 
 
+def delivery_dates(files: DataFrame) -> list[date]:
+    """The days that have a delivery, oldest first."""
+    return sorted(day for (day,) in files.select("delivery_date").distinct().collect())
+
+
 def delivery_of(files: DataFrame, day: date) -> DataFrame:
     """The files that were requested for one day, however late they landed."""
     return files.where(F.col("delivery_date") == date_literal(day))

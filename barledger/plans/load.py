@@ -88,8 +88,7 @@ def catch_up(
     store: Store, files: DataFrame, default_symbols: DataFrame | None = None, **settings
 ) -> list[Run]:
     """Load each delivery in ``files`` as a run of its own, oldest first. Returns the runs."""
-    days = sorted(row.delivery_date for row in files.select("delivery_date").distinct().collect())
-    runs = [Run.of_delivery(day, **settings) for day in days]
+    runs = [Run.of_delivery(day, **settings) for day in planning.delivery_dates(files)]
     if runs and default_symbols is not None:
         seed_defaults(store, default_symbols, runs[0].clock)
     for run in runs:

@@ -3,8 +3,8 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barledger.operators.planning import delivery_dates, delivery_of
 from barledger.queries.snapshot import read_tables, working_store
 from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES, SYMBOL_RUNS
 from barledger.sources.store import Store
@@ -18,8 +18,8 @@ def stream_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load without a scheduler: each delivery starts a run. Returns the final curated table."""
     store = working_store(spark, data_dir)
     files, defaults = read_tables(spark, data_dir, SOURCE_FILES, DEFAULT_SYMBOLS)
-    job = partial(start_delivery_load, default_symbols=defaults)
-    replay(files, F.col("delivery_date"), store, job)
+    deliveries = [delivery_of(files, day) for day in delivery_dates(files)]
+    replay(deliveries, store, partial(start_delivery_load, default_symbols=defaults))
     return store.curated_bars.read()
 
 
@@ -61,7 +61,7 @@ def stream_provider_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each raw row that changed a bar, so that its consumers can recompute."""
     store, raw = working_store(spark, data_dir), read_table(spark, data_dir, RAW_BARS)
-    replay(raw, waves_by(raw, "ingested_at", order="run_id"), store, alerts.start_revision_alerts)
+    replay(waves_by(raw, "ingested_at", order="run_id"), store, alerts.start_revision_alerts)
     return store.table(alerts.REVISION_ALERTS).read()
 
 
@@ -71,12 +71,12 @@ def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     Many failures at once point at the provider and not at single series, and are flagged.
     """
     store, attempts = working_store(spark, data_dir), read_table(spark, data_dir, SYMBOL_RUNS)
-    replay(attempts, waves_by(attempts, "ended_at"), store, monitors.start_load_monitor)
+    replay(waves_by(attempts, "ended_at"), store, monitors.start_load_monitor)
     return store.table(monitors.LOAD_MONITOR).read()
 
 
 def _after_feed(spark: SparkSession, data_dir: str, *jobs: StreamingJob) -> Store:
     """A store in which jobs have handled all pushed records, in the order they were received."""
     store, feed = working_store(spark, data_dir), read_table(spark, data_dir, FEED_ROWS)
-    replay(feed, waves_by(feed, "received_at"), store, *jobs)
+    replay(waves_by(feed, "received_at"), store, *jobs)
     return store

@@ -16,7 +16,9 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     The rows are sorted by range, which balances tasks whatever the sizes of groups or of ties.
     Each task counts its own rows, and only one summary row per task and group meets a window.
     """
-    counted = rows.orderBy(group, *order).selectExpr(
+    # A range sort reads its input twice, the first time to find the boundaries.
+    ordered = materialize(rows, "unnumbered").orderBy(group, *order)
+    counted = ordered.selectExpr(
         "*", "spark_partition_id() AS task", "monotonically_increasing_id() AS counter"
     )
     # Range boundaries can differ between attempts, so the counters are pinned before they are used.

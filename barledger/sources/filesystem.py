@@ -24,10 +24,12 @@ class Folder:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
             return []
+        paths = self._paths_of(self._files.listStatus(self._at(subfolder)))
+        if not paths:
+            return []
         # Fetched as one text, "{parent/a,parent/b}", and not with calls to the JVM for each entry.
-        parent = self._at(subfolder)
-        listing = self._as_text(self._paths_of(self._files.listStatus(parent)))[1:-1]
-        return sorted(f",{listing}".split(f",{parent.toString()}/")[1:])
+        listing, parent = self._as_text(paths)[1:-1], paths[0].getParent().toString()
+        return sorted(f",{listing}".split(f",{parent}/")[1:])
 
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))

@@ -163,6 +163,8 @@ class Table:
                 write_bucketed(self._conformed(rows), self._path(name), buckets)
             else:
                 self._conformed(rows).write.parquet(self._path(name))
+            if self._parts() != parts:
+                raise RuntimeError(f"another job wrote {self.spec.name} meanwhile; try again")
             self.store.folder.create(f"{self.spec.name}/{_MARKERS}/{name}")
             self.store.after_write(self)
         return self.written(label)

@@ -1,14 +1,13 @@
 """Feed stored history to streaming jobs in waves, to backfill their tables or to rehearse them."""
 
-from collections.abc import Callable
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barledger.functions.dates import utc_date
-from barledger.sources.filesystem import Folder
 from barledger.sources.scratch import new_folder
 from barledger.sources.store import Store
 
@@ -17,35 +16,40 @@ WAVES = 3
 StreamingJob = Callable[[DataFrame, Store], StreamingQuery]
 
 
-def replay(rows: DataFrame, wave: Column, store: Store, *jobs: StreamingJob) -> None:
-    """Let the rows arrive unchanged, wave by wave, in the text order of ``wave``.
+def replay(waves: Sequence[DataFrame], store: Store, *jobs: StreamingJob) -> None:
+    """Let rows arrive unchanged in a folder that the jobs read as a stream, wave by wave.
 
     The jobs are started for each wave and stop when they have caught up, so every wave but the
     first is handled by jobs that resumed from their stored progress.
     """
-    folder = Folder(store.spark, new_folder(store.spark, "replay"))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder.path}/waiting")
-    folder.make("inbox")
-    inbox = store.spark.readStream.schema(rows.schema).parquet(
-        f"{folder.path}/inbox", recursiveFileLookup=True
-    )
-    for name in folder.names("waiting"):
-        if name.startswith("wave="):
-            folder.move(f"waiting/{name}", f"inbox/{name}")
-            for query in [start(inbox, store) for start in jobs]:
-                query.awaitTermination()
-
-
-def waves_by(rows: DataFrame, time: str, order: str | None = None, waves: int = WAVES) -> Column:
-    """Waves of similar size, cut between days of ``time``, that never fall as ``order`` rises."""
+    inbox = new_folder(store.spark, "inbox")
+    for wave in waves:
+        wave.write.mode("append").parquet(inbox)
+        stream = store.spark.readStream.schema(wave.schema).parquet(inbox)
+        for query in [start(stream, store) for start in jobs]:
+            query.awaitTermination()
+
+
+def waves_by(rows: DataFrame, time: str, order: str | None = None) -> list[DataFrame]:
+    """All the rows in a few waves of similar size, rising by ``order`` or else by ``time``.
+
+    The cuts lie between days of ``time``. Rows that have no place in the order come first.
+    """
     rising = F.col(order) if order else F.unix_micros(time)
+    beyond = [rising.isNotNull() & (rising > cut) for cut in _cuts(rows, time, rising)]
+    edges = [F.lit(True), *beyond, F.lit(False)]
+    return [rows.where(begun & ~ended) for begun, ended in pairwise(edges)]
+
+
+def _cuts(rows: DataFrame, time: str, rising: Column) -> list:
+    """The last values of the days that come closest to dividing the rows evenly."""
     days = rows.groupBy(utc_date(time)).agg(F.max(rising).alias("last"), F.count("*").alias("size"))
     days = sorted((day.last, day.size) for day in days.collect() if day.last is not None)
-    reached = dict(zip((last for last, _ in days), accumulate(size for _, size in days)))
-    share = max(reached.values(), default=0) / waves
-    candidates = list(reached)[:-1]
-    wave = F.lit(0)
-    for number in range(1, waves if candidates else 0):
-        _, cut = min((abs(reached[last] - number * share), last) for last in candidates)
-        wave = F.when(rising > cut, number).otherwise(wave)
-    return F.lpad(wave, 6, "0")
+    if len(days) < 2:
+        return []
+    *reached, total = accumulate(size for _, size in days)
+
+    def nearest(goal: float):
+        return min((abs(count - goal), last) for count, (last, _) in zip(reached, days))[1]
+
+    return sorted({nearest(total * wave / WAVES) for wave in range(1, WAVES)})

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barledger.operators.merge import merge_changes, merged_with_actions
@@ -63,6 +64,20 @@ def test_a_write_that_fails_leaves_the_old_table(store):
     assert not store.curated_bars.has("run")
 
 
+def test_a_write_that_another_job_overtakes_is_not_published(spark, store, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        Store(spark, store.root).curated_bars.replace(bars_of([2]))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        store.curated_bars.replace(bars_of([1]))
+    assert closes(store) == [2]
+
+
 def test_upserts_are_folded_before_they_pile_up_and_the_rest_is_left_alone(store):
     store.curated_bars.replace(bars_of([99, 99, 99]))
     store.curated_bars.upsert(bars_of([50, 50]))

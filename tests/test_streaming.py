@@ -4,21 +4,25 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from barledger.queries import streams_sql
 from barledger.queries.snapshot import working_store
-from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES
+from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES, SYMBOL_RUNS
 from barledger.sources.tables import read_table
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
-from barledger.streaming.replay import StreamingJob, replay
+from barledger.streaming.replay import StreamingJob, replay, waves_by
 from tests.compare import assert_same_table, run_sql
 from tests.rows import after, frame, values
 
-# Repeats of a record land in different waves, and old records come after new ones.
-SHUFFLED = "monotonically_increasing_id() % 2"
-IN_RUN_ORDER = "int(run_id > '20240610')"
+
+def out_of_order(feed):
+    """Two waves, in which old records come after new ones and a third of all come again."""
+    return [feed.where("record_id % 3 != 0"), feed.where("record_id % 3 != 1")]
+
+
+def in_run_order(raw):
+    return [raw.where("run_id < '20240610'"), raw.where("run_id >= '20240610'")]
 
 
 def stored(spec):
@@ -65,30 +69,45 @@ CASES = {
 @pytest.mark.parametrize("case", CASES)
 def test_a_stream_killed_within_a_batch_loses_and_repeats_nothing(spark, odd_dir, case):
     job, result, sql = CASES[case]
-    source, wave = (RAW_BARS, IN_RUN_ORDER) if case == "revisions" else (FEED_ROWS, SHUFFLED)
+    source, waves = (RAW_BARS, in_run_order) if case == "revisions" else (FEED_ROWS, out_of_order)
     store = working_store(spark, odd_dir)
-    replay(read_table(spark, odd_dir, source), F.expr(wave), store, killed_once_per_wave(job))
+    replay(waves(read_table(spark, odd_dir, source)), store, killed_once_per_wave(job))
     assert_same_table(result(store), run_sql(sql, odd_dir))
 
 
 def test_deliveries_that_arrive_together_are_still_loaded_one_by_one(spark, odd_dir):
     store = working_store(spark, odd_dir)
     job = partial(start_delivery_load, default_symbols=read_table(spark, odd_dir, DEFAULT_SYMBOLS))
-    replay(read_table(spark, odd_dir, SOURCE_FILES), F.lit(0), store, killed_once_per_wave(job))
+    replay([read_table(spark, odd_dir, SOURCE_FILES)], store, killed_once_per_wave(job))
     assert_same_table(store.curated_bars.read(), run_sql(streams_sql.STREAM_DELIVERY_LOAD, odd_dir))
 
 
+def test_waves_hold_every_row_once_and_in_order():
+    ends = [None, *[after(86_400 * day) for day in range(6)]]
+    attempts = frame(SYMBOL_RUNS, [{"ins": n, "ended_at": end} for n, end in enumerate(ends)])
+    waves = waves_by(attempts, "ended_at")
+    assert [values(wave, "ins") for wave in waves] == [[0, 1, 2], [3, 4], [5, 6]]
+
+
+@pytest.mark.parametrize("case", ["upserts", "report", "mismatches"])
+def test_a_batch_without_a_usable_record_does_not_stop_a_stream(store, case):
+    job, result, _ = CASES[case]
+    replay([frame(FEED_ROWS, [{"close_text": "N/A"}])], store, job)
+    assert result(store).isEmpty()
+
+
 def test_invalid_pushes_are_quarantined_once_with_their_reason(store):
     early = {"record_id": 7, "date_text": "2024-01-02"}
     feed = frame(FEED_ROWS, [{}, {"low_text": "11"}, early, early, early])
-    replay(feed.coalesce(1), F.expr(SHUFFLED), store, bars.start_quarantine)
+    replay([feed, feed], store, bars.start_quarantine)
     invalid = store.table(bars.INVALID_PUSHES).read()
     assert values(invalid, "record_id", "reason") == [(2, "high_below_low"), (7, "future_date")]
 
 
 def test_a_late_record_joins_two_sessions(store):
-    feed = frame(FEED_ROWS, [{"sent_at": after(seconds)} for seconds in (0, 3600, 5401, 1800)])
-    replay(feed, F.expr("int(record_id = 4)"), store, monitors.start_feed_activity)
+    on_time = frame(FEED_ROWS, [{"sent_at": after(seconds)} for seconds in (0, 3600, 5401)])
+    late = frame(FEED_ROWS, [{"record_id": 4, "sent_at": after(1800)}])
+    replay([on_time, late], store, monitors.start_feed_activity)
     sessions = monitors.feed_sessions(store.table(monitors.FEED_ACTIVITY).read())
     assert values(sessions, "session_start", "session_end", "records") == [
         (after(0), after(3600), 3),
@@ -103,7 +122,7 @@ def test_a_watermark_set_by_the_caller_lets_old_state_go(store):
         queries.append(monitors.start_feed_quality(feed.withWatermark("sent_at", "1 hour"), store))
         return queries[-1]
 
-    replay(frame(FEED_ROWS, [{}, {"sent_at": after(86_400)}]), F.lit(0), store, start)
+    replay([frame(FEED_ROWS, [{}, {"sent_at": after(86_400)}])], store, start)
     assert values(store.table(monitors.FEED_QUALITY).read(), "records") == [1, 1]
     assert [state.numRowsTotal for state in queries[-1].lastProgress.stateOperators] == [1, 1]
 
@@ -121,8 +140,8 @@ def test_state_is_fitted_to_the_cores_only_where_the_session_is_silent(spark, st
         return start
 
     configure({setting: "3"})
-    replay(frame(FEED_ROWS, [{}]), F.lit(0), store, measured(monitors.start_feed_quality))
+    replay([frame(FEED_ROWS, [{}])], store, measured(monitors.start_feed_quality))
     spark.conf.unset(setting)
-    replay(frame(FEED_ROWS, [{}]), F.lit(0), store, measured(monitors.start_feed_activity))
+    replay([frame(FEED_ROWS, [{}])], store, measured(monitors.start_feed_activity))
     assert partitions == [3, spark.sparkContext.defaultParallelism]
     assert spark.conf.get(setting, None) is None
