@@ -123,15 +123,14 @@ def _overlaps(profiles: DataFrame, min_shared: int) -> DataFrame:
     rare = f"explode(slice(quotes, 1, size(quotes) - {min_shared - 1})) AS quote"
     ours = profiles.selectExpr("root AS a", "profile AS profile_a", rare)
     theirs = ours.toDF("b", "profile_b", "quote")
-    quotes = profiles.select("profile", "quotes")
-    return (
-        salted_join(ours, theirs.select("quote", "b").distinct(), ["quote"], spread_by="profile_a")
-        .where("a < b")
-        .join(theirs, ["quote", "b"])
-        .drop("quote")
-        .distinct()
-        .join(quotes.toDF("profile_a", "quotes_a"), "profile_a")
-        .join(quotes.toDF("profile_b", "quotes_b"), "profile_b")
-        .where(f"size(array_intersect(quotes_a, quotes_b)) >= {min_shared}")
-        .select("a", "b")
-    )
+    groups = theirs.select("quote", "b").distinct()
+    wanted = salted_join(ours, groups, ["quote"], spread_by="profile_a").where("a < b")
+    candidates = salted_join(theirs, wanted, ["quote", "b"], spread_by="profile_b")
+    pairs = candidates = materialize(candidates.drop("quote").distinct(), "candidates")
+    for side, other in ["ab", "ba"]:
+        quotes = profiles.selectExpr(f"profile AS profile_{side}", f"quotes AS quotes_{side}")
+        pairs = salted_join(
+            pairs, quotes, [f"profile_{side}"], spread_by=f"profile_{other}", measure=candidates
+        )
+    linked = pairs.where(f"size(array_intersect(quotes_a, quotes_b)) >= {min_shared}")
+    return linked.select("a", "b")

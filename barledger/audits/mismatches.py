@@ -68,11 +68,11 @@ def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     ours = fresh.withColumn("slot", slot)
     theirs = prefilter(known, fresh, "trading_date").withColumn("slot", slot)
     disputes = _disputes(ours.select(_PRICE).distinct(), theirs.select(_PRICE).distinct())
+    disputed = salted_join(ours, disputes, _PRICE, spread_by="record_id")
     others = theirs.select(*_PRICE, "record_id", "sent_at")
-    pairs = (
-        salted_join(ours, disputes, _PRICE, spread_by="record_id")
-        .join(others.toDF(*_OTHER_PRICE, "other_record_id", "other_sent_at"), _OTHER_PRICE)
-        .where(F.abs(seconds_between("sent_at", "other_sent_at")) <= PAIRING_SECONDS)
+    others = others.toDF(*_OTHER_PRICE, "other_record_id", "other_sent_at")
+    pairs = salted_join(others, disputed, _OTHER_PRICE, spread_by="other_record_id").where(
+        F.abs(seconds_between("sent_at", "other_sent_at")) <= PAIRING_SECONDS
     )
     sides = [
         f"if(provider {comparison} other_provider, {column}, other_{column}) AS {name}_{side}"

@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize(_large_star(edges), "edges")
+        edges = materialize(_small_star(edges), "edges")
     return edges
 
 
@@ -38,8 +39,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     least = _least_neighbours(edges)
-    siblings = edges.join(least, "node").where("root != least").select("root", "least")
-    return least.union(siblings).toDF("node", "root").distinct()
+    siblings = salted_join(edges, least, ["node"], spread_by="root").where("root != least")
+    return least.union(siblings.select("root", "least")).toDF("node", "root").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 """Find the keys that are too large for one task, and join around them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,16 @@ SLOTS = 1 << 16
 # In a very large table every slot is full, so a hot one must also be this far above the average.
 HOT_SLOT_FACTOR = 4
 
+SALTS_PER_TASK = 2
+
 # The longest list of values that is turned into a filter.
 MAX_LISTED_VALUES = 1000
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of every hot key, or None if no key is hot."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    slot = f"pmod(xxhash64({', '.join(keys)}), {SLOTS})"
-    sizes = dict(rows.groupBy(F.expr(slot)).count().where(f"count > {limit}").collect())
-    far_above_average = HOT_SLOT_FACTOR * sum(sizes.values()) / SLOTS
-    hot = [str(number) for number, size in sizes.items() if size > far_above_average]
-    return F.expr(f"{slot} IN ({', '.join(hot)})") if hot else None
+    hot = _hot_slots(rows, keys)
+    return _in_slots(keys, hot) if hot else None
 
 
 def salted_join(
@@ -40,15 +39,18 @@ def salted_join(
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a ``lookup`` that has few rows for any key.
 
-    A hot key's rows are dealt over all tasks by the column ``spread_by``, and its lookup rows are
-    copied to each. ``how`` may be any join that keeps no unmatched lookup rows. If ``rows`` are
+    A hot key's rows are dealt over several tasks by the column ``spread_by``, and its lookup rows
+    are copied to each. ``how`` may be any join that keeps no unmatched lookup rows. If ``rows`` are
     costly to compute, give the table that they come from as the one to ``measure``.
     """
-    is_hot = find_hot_keys(rows if measure is None else measure, keys)
-    if is_hot is None:
+    hot = _hot_slots(rows if measure is None else measure, keys)
+    if not hot:
         return rows.join(lookup, list(keys), how)
+    # The hot slots share the salts by size, so the copies are as few for many of them as for one.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, 2 * tasks).otherwise(1)
+    rows_per_salt = sum(hot.values()) / (SALTS_PER_TASK * tasks)
+    shares = ", ".join(f"{slot}, {math.ceil(size / rows_per_salt)}" for slot, size in hot.items())
+    salts = F.when(_in_slots(keys, hot), F.expr(f"map({shares})[{_slot(keys)}]")).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
@@ -66,3 +68,20 @@ def prefilter(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
         return rows
     kind = rows.schema[column].dataType
     return rows.where(F.col(column).isin([F.lit(text).cast(kind) for (text,) in listed]))
+
+
+def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of rows in each hot slot, largest first."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sizes = dict(rows.groupBy(F.expr(_slot(keys))).count().where(f"count > {limit}").collect())
+    far_above_average = HOT_SLOT_FACTOR * sum(sizes.values()) / SLOTS
+    largest_first = sorted(sizes, key=sizes.get, reverse=True)
+    return {slot: sizes[slot] for slot in largest_first if sizes[slot] > far_above_average}
+
+
+def _slot(keys: Sequence[str]) -> str:
+    return f"int(pmod(xxhash64({', '.join(keys)}), {SLOTS}))"
+
+
+def _in_slots(keys: Sequence[str], slots: Iterable[int]) -> Column:
+    return F.expr(f"{_slot(keys)} IN ({', '.join(map(str, slots))})")

@@ -11,8 +11,11 @@ from barledger.analytics.correlations import liquid_correlations
 from barledger.analytics.duplicates import duplicate_series_groups
 from barledger.analytics.risk import QUANTILES
 from barledger.queries import analyses, audits
+from barledger.queries.analyses_sql import DUPLICATE_SERIES_GROUPS
+from barledger.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from barledger.schemas import BAR, CURATED_BARS, RAW_BARS, SERIES
-from tests.compare import pandas_table, sorted_pandas
+from tests.compare import assert_same_table, pandas_table, run_sql, sorted_pandas
+from tests.odd_snapshot import write_snapshot
 from tests.rows import frame, series_rows, values
 
 
@@ -115,7 +118,9 @@ def test_the_correlation_matrix_keeps_to_the_most_traded_series():
     ]
 
 
-def test_series_link_even_when_others_hold_each_of_their_shared_quotes():
+@pytest.mark.parametrize("hot_key_rows", ["0", "1000"])
+def test_series_link_even_when_others_hold_each_of_their_shared_quotes(configure, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
     shared = range(1, 11)
     rows = series_rows(shared, "X") + series_rows(shared, "Y") + series_rows(shared[:9], "NINE")
     for n in range(200):
@@ -124,6 +129,15 @@ def test_series_link_even_when_others_hold_each_of_their_shared_quotes():
     assert values(groups, "provider_symbol", "group_symbol") == [("X", "X"), ("Y", "X")]
 
 
+def test_duplicate_groups_where_most_series_share_a_few_quotes_by_chance(spark, tmp_path):
+    closes = np.random.default_rng(0).integers(1, 9, (60, 36))
+    rows = [row for n, one in enumerate(closes) for row in series_rows(one, f"S{n}")]
+    folder = write_snapshot(tmp_path, {"curated_bars": rows})
+    expected = run_sql(DUPLICATE_SERIES_GROUPS, folder)
+    assert len(expected["group_size"].unique()) > 2
+    assert_same_table(analyses.duplicate_series_groups(spark, folder), expected)
+
+
 def test_return_quantiles_are_within_a_thousandth_in_rank(spark, snapshot, bars):
     returns = bars.dropna(subset="daily_return")
     months = returns.trading_date.map(lambda day: day.replace(day=1))

@@ -65,6 +65,14 @@ def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, skewe
     assert largest_task_share(salted) < 0.25
 
 
+def test_hot_keys_are_spread_in_proportion_to_their_size(spark, skewed):
+    rows = skewed.selectExpr("id", "if(key = 0, 0, 1 + key % 20) AS key")
+    joined = salted_join(rows, spark.range(21).toDF("key"), ["key"], "id")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task
+    assert tasks.size().sum() == 6000
+    assert tasks.nunique()[0] > 2 and set(tasks.nunique()[1:]) == {1}
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_a_hot_key_is_walked_in_blocks_with_the_same_result(skewed, configure, backwards):
     def walk() -> DataFrame:
