@@ -26,8 +26,8 @@ def duplicate_series_groups(bars: DataFrame, min_shared: int = MIN_SHARED_QUOTES
         *sql("min(trading_date) AS first_date", "max(trading_date) AS last_date")
     )
     series = _numbered(spans, "node")
-    holdings = _shared_holdings(bars.where("volume > 0"), series)
-    members = _with_root(series, _roots(holdings, min_shared))
+    holdings, most_holders = _shared_holdings(bars.where("volume > 0"), series)
+    members = _with_root(series, _roots(holdings, most_holders, min_shared))
     groups = members.groupBy("root").agg(
         *sql(
             "min(struct(provider, provider_symbol)) AS first_member",
@@ -75,16 +75,17 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"{name}s")
 
 
-def _roots(holdings: DataFrame, min_shared: int) -> DataFrame:
+def _roots(holdings: DataFrame, most_holders: int, min_shared: int) -> DataFrame:
+    """The least node of each linked node's group."""
     first_holders = holdings.groupBy("quote").agg(F.min("node").alias("first_holder"))
     ties = (
-        salted_join(holdings, first_holders, ["quote"], spread_by="node")
+        salted_join(holdings, first_holders, ["quote"], spread_by="node", at_most=most_holders)
         .groupBy("node", "first_holder")
         .count()
         .where(f"count >= {min_shared}")
     )
     roots = connected_components(ties.selectExpr("node AS a", "first_holder AS b"))
-    profiles = _unsettled_profiles(_with_root(holdings, roots), min_shared)
+    profiles = _unsettled_profiles(_with_root(holdings, roots), most_holders, min_shared)
     if profiles.isEmpty():
         return roots
     return connected_components(roots.toDF("a", "b").union(_overlaps(profiles, min_shared)))
@@ -94,19 +95,22 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_holdings(traded: DataFrame, series: DataFrame) -> DataFrame:
-    """Who holds each quote that has several holders. Most bars drop out here."""
+def _shared_holdings(traded: DataFrame, series: DataFrame) -> tuple[DataFrame, int]:
+    """Who holds each quote that has several holders, and the most that any has."""
     quotes = traded.groupBy(_QUOTE).agg(F.count("*").alias("holders"))
     shared = _numbered(quotes.where("holders > 1"), "quote")
-    held = salted_join(traded, shared, _QUOTE, spread_by="provider_symbol").join(series, BY_SERIES)
-    return materialize(held.select("node", "quote", "holders"), "holdings")
+    most_holders = shared.agg(F.max("holders")).first()[0] or 0
+    held = salted_join(traded, shared, _QUOTE, spread_by="provider_symbol", at_most=most_holders)
+    holdings = held.join(series, BY_SERIES).select("node", "quote", "holders")
+    return materialize(holdings, "holdings"), most_holders
 
 
-def _unsettled_profiles(holdings: DataFrame, min_shared: int) -> DataFrame:
+def _unsettled_profiles(holdings: DataFrame, most_holders: int, min_shared: int) -> DataFrame:
     """The distinct sets of quotes, rarest first, through which a group could link to another."""
-    spanning = holdings.groupBy("quote").agg(F.expr("min(root) != max(root) AS spans"))
+    quotes = holdings.groupBy("quote").agg(F.expr("min(root) != max(root) AS spans_groups"))
+    spanning = quotes.where("spans_groups")
     profiles = (
-        salted_join(holdings, spanning.where("spans"), ["quote"], spread_by="node")
+        salted_join(holdings, spanning, ["quote"], spread_by="node", at_most=most_holders)
         .groupBy("node", "root")
         .agg(F.expr("sort_array(collect_list(struct(holders, quote))).quote AS quotes"))
         .where(f"size(quotes) >= {min_shared}")

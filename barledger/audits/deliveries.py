@@ -1,9 +1,9 @@
 """What providers change from one download to the next, and what incremental loads miss of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barledger.functions.dates import FLOOR_DATE, date_literal, time_slot
+from barledger.functions.dates import FLOOR_DATE, date_literal
 from barledger.functions.frames import sql
 from barledger.functions.parsing import date_sql, fields_sql, first_field_sql, unquoted_sql
 from barledger.functions.text import series_file_name
@@ -15,7 +15,7 @@ from barledger.operators.payloads import (
     with_lines,
 )
 from barledger.operators.planning import OVERLAP_DAYS, newest_files
-from barledger.operators.records import LANDABLE, judge_lines, sift_records
+from barledger.operators.records import LANDABLE, judge_lines
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import BAR, BY_BAR, BY_FILE, BY_SERIES, FIELD_TEXTS, FILE, MEASURES, SERIES
 from barledger.sources.scratch import materialize
@@ -35,7 +35,13 @@ def missed_corrections(
     compared = materialize(unseen.join(readable, BY_FILE), "compared-files")
 
     lines = record_lines(with_lines(compared.join(files.select("file_id", "content"), "file_id")))
-    sent = sift_records(judge_lines(lines).where(LANDABLE), "line_no")
+    # The shuffle and sort that pick each date's first line also serve the join to curated.
+    sent = (
+        judge_lines(lines)
+        .where(LANDABLE)
+        .withColumn("first_line_no", F.min("line_no").over(Window.partitionBy(BY_BAR)))
+        .where("line_no = first_line_no")
+    )
     values = f"struct({', '.join(MEASURES)}, row_hash)"
     kind = f"""CASE
         WHEN held IS NULL THEN 'added'
@@ -104,7 +110,7 @@ def _consecutive_files(files: DataFrame) -> DataFrame:
     summaries = with_date_count(with_lines(files)).where("refusal IS NULL").drop("lines")
     readable = materialize(summaries, "readable-files")
     return (
-        Timeline(readable, BY_FILE, ["landed_at", "file_id"], time_slot("landed_at", 60))
+        Timeline(readable, BY_FILE, ["landed_at", "file_id"])
         .walk(readable, F.struct("file_id", "repeats_a_date"))
         .where("carried IS NOT NULL")
         .selectExpr(

@@ -1,6 +1,6 @@
 """Pushed closes that are at odds with another provider's, or with the series' stored history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import seconds_between, time_slot
@@ -8,7 +8,7 @@ from barledger.functions.frames import sql, stack, with_column_once
 from barledger.functions.parsing import parse_number
 from barledger.functions.windows import before, growth, history
 from barledger.operators.records import with_date
-from barledger.scaling.hot_keys import prefilter, salted_join
+from barledger.scaling.hot_keys import salted_join
 from barledger.schemas import BAR, BAR_TYPES, BY_BAR, BY_SERIES, DOUBLE, LONG, TIMESTAMP
 
 QUOTE_TYPES = dict(record_id=LONG, **BAR_TYPES, close=DOUBLE, sent_at=TIMESTAMP)
@@ -58,6 +58,19 @@ def price_jumps(
     )
 
 
+def sent_around(quotes: DataFrame) -> Column:
+    """A condition that keeps every record sent near enough to repeat or pair with one of these.
+
+    It reaches the scan, so a batch is not compared with all the history that a feed has built up.
+    """
+    sent = F.unix_seconds("sent_at")
+    first, last = quotes.agg(F.min(sent), F.max(sent)).first()
+    if first is None:
+        return F.lit(False)
+    ends = [first - PAIRING_SECONDS, last + PAIRING_SECONDS + 1]
+    return F.col("sent_at").between(*[F.timestamp_seconds(F.lit(end)) for end in ends])
+
+
 def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     """The disagreeing pairs of a ``fresh`` quote and a ``known`` one sent about then, each once.
 
@@ -66,7 +79,7 @@ def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     """
     slot = time_slot("sent_at", PAIRING_SECONDS)
     ours = fresh.withColumn("slot", slot)
-    theirs = prefilter(known, fresh, "trading_date").withColumn("slot", slot)
+    theirs = known.withColumn("slot", slot)
     disputes = _disputes(ours.select(_PRICE).distinct(), theirs.select(_PRICE).distinct())
     disputed = salted_join(ours, disputes, _PRICE, spread_by="record_id")
     others = theirs.select(*_PRICE, "record_id", "sent_at")

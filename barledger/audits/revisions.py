@@ -1,14 +1,16 @@
 """What the append-only raw table says about how bars were revised."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import utc_date
 from barledger.functions.frames import sql
 from barledger.functions.windows import so_far, throughout
-from barledger.operators.staging import admitted_rows
+from barledger.operators.staging import admitted_rows, refused_attempts
 from barledger.scaling.timeline import Timeline
-from barledger.schemas import BAR, BY_BAR, MEASURES
+from barledger.schemas import BAR, BY_ATTEMPT, BY_BAR, MEASURES
 
 IS_REVISION = "previous.row_hash != row_hash"
 
@@ -101,3 +103,17 @@ def curated_from_raw(raw: DataFrame) -> DataFrame:
         .selectExpr("*", "latest.*", "revision_count > 0 AS is_revised")
         .drop("latest")
     )
+
+
+def without_old_repeats(raw: DataFrame, keep_from: datetime) -> DataFrame:
+    """Raw without the rows from before ``keep_from`` that only saw their bar again, unchanged.
+
+    The first row of every version stays, as does each bar's last, so ``curated_from_raw`` gives
+    the same table as before. Refused attempts stay whole, as the evidence of what went wrong.
+    """
+    refused = refused_attempts(raw)
+    admitted = raw.join(refused, BY_ATTEMPT, "left_anti")
+    walked = Timeline.of_runs(raw, BY_BAR).walk(admitted, F.col("row_hash"))
+    is_repeat = F.expr("carried <=> row_hash AND position < total")
+    kept = walked.where(~is_repeat | (F.col("ingested_at") >= F.lit(keep_from)))
+    return kept.select(raw.columns).unionByName(raw.join(refused, BY_ATTEMPT, "left_semi"))

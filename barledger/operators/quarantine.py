@@ -7,12 +7,15 @@ from barledger.functions.windows import before
 from barledger.operators.payloads import record_lines, with_date_count, with_fields, with_lines
 from barledger.operators.records import IN_WINDOW, LANDABLE, MALFORMED, with_date, with_verdict
 from barledger.scaling.hot_keys import salted_join
+from barledger.scaling.tasks import task_count
 from barledger.schemas import BY_SERIES, FEED_ROWS, FILE, SERIES
 
 
 def faulty_file_records(files: DataFrame) -> DataFrame:
     """Every record of a readable file that a load would drop or fail on, whatever its window."""
-    lines = record_lines(with_date_count(with_lines(files)))
+    # Repeats of one file compress to almost nothing, so the scan's splits can be far from even.
+    dealt = files.repartition(task_count(files.sparkSession), "file_id")
+    lines = record_lines(with_date_count(with_lines(dealt)))
     same_date = Window.partitionBy("file_id", "trading_date").orderBy("line_no")
     return (
         with_verdict(with_date(with_fields(lines)))
@@ -34,7 +37,7 @@ def faulty_file_records(files: DataFrame) -> DataFrame:
 
 def rejected_feed_records(feed: DataFrame, windows: DataFrame, sifted: DataFrame) -> DataFrame:
     """The pushed records in a load window that ``sift_feed`` did not keep, with the ``reason``."""
-    landed = sifted.where("error IS NULL").select("record_id")
+    landed = sifted.where("error IS NULL").selectExpr("position AS record_id")
     failed = sifted.where("error IS NOT NULL").selectExpr(*SERIES, "error")
     series = windows.selectExpr(*SERIES, "date_from", "date_to").join(failed, BY_SERIES, "left")
     unlanded = feed.join(landed, "record_id", "left_anti").distinct()

@@ -1,5 +1,6 @@
 """Type and judge text records, whether they came in files or were pushed one by one."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -71,14 +72,19 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     return typed.selectExpr("record_id", *BAR, *MEASURES, "row_hash", "verdict")
 
 
-def sift_records(judged: DataFrame, position: str, refusal: str = "NULL") -> DataFrame:
+def sift_records(
+    judged: DataFrame, position: str, keys: Sequence[str] = BY_SERIES, refusal: str = "NULL"
+) -> DataFrame:
     """Decide what each series lands: its first good record per date by ``position``, or nothing.
 
     A series with a malformed record, or with a reason in the ``refusal`` column, gives a single row
-    that names the ``error``. A bad date outranks a bad number. All other rows are bars to land.
-    A series' records meet in one task, so their number must be bounded, as that of a file is.
+    that names the ``error``. A bad date outranks a bad number. All other rows are bars to land,
+    and they are ``admitted`` to staging unless one bar of the series has a bad price.
+
+    A series' records meet in one task, so their number must be bounded, as that of a file is. If
+    they are partitioned by a column that is the same for all of them, add that to the ``keys``.
     """
-    series = Window.partitionBy(BY_SERIES).orderBy("trading_date", position)
+    series = Window.partitionBy(*keys).orderBy("trading_date", position)
     error = F.expr(f"coalesce({refusal}, if({MALFORMED}, verdict, NULL))")
     return (
         judged.where(f"{LANDABLE} OR {MALFORMED}")
@@ -90,17 +96,21 @@ def sift_records(judged: DataFrame, position: str, refusal: str = "NULL") -> Dat
             }
         )
         .where("if(error IS NULL, trading_date IS DISTINCT FROM date_before, nth = 1)")
-        .selectExpr(*BAR, *MEASURES, "row_hash", position, "error")
+        .withColumn("admitted", F.expr("every(verdict = 'ok')").over(throughout(series)))
+        .selectExpr(*BAR, *MEASURES, "row_hash", f"{position} AS position", "admitted", "error")
     )
 
 
 def sift_files(attempts: DataFrame, files: DataFrame) -> DataFrame:
-    """``sift_records`` over the file and window that each attempt names."""
+    """``sift_records`` over the file and window that each attempt names.
+
+    Where the join shuffles the payloads, their records stay in place and are not shuffled again.
+    """
     reads = attempts.selectExpr(*SERIES, "date_from", "date_to", "file_id")
     payloads = reads.join(files.selectExpr("file_id", "content"), "file_id")
     judged = judge_lines(record_lines(with_lines(payloads), keep_refused=True))
     missing = reads.where("file_id IS NULL").selectExpr(*SERIES, "'missing_file' AS error")
-    return stack(sift_records(judged, "line_no", refusal="refusal"), missing)
+    return stack(sift_records(judged, "line_no", ["file_id", *BY_SERIES], "refusal"), missing)
 
 
 def sift_feed(feed: DataFrame, windows: DataFrame) -> DataFrame:

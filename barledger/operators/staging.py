@@ -37,11 +37,24 @@ def stage_rows(raw: DataFrame, clock: datetime) -> DataFrame:
     return gated.where("NOT refused").selectExpr(*STAGED_BARS.columns)
 
 
-def admitted_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows of all the attempts that staging does not refuse."""
+def stage_sifted(landed: DataFrame) -> DataFrame:
+    """``stage_rows`` without a shuffle, for raw rows that come straight from ``sift_records``.
+
+    That has left one row per bar, and has marked the series whose prices are all good.
+    """
+    single = {"raw_max_ingested_at": F.col("ingested_at"), "raw_row_count": F.lit(1)}
+    return landed.where("admitted").withColumns(single).selectExpr(*STAGED_BARS.columns)
+
+
+def refused_attempts(raw: DataFrame) -> DataFrame:
+    """The attempts in raw that staging refuses for a bad price."""
     # Stored first, so that Spark knows if it is small enough to spare raw a shuffle.
-    refused = materialize(raw.where(rules.BAD_PRICE).select(BY_ATTEMPT).distinct(), "refused")
-    return raw.join(refused, BY_ATTEMPT, "left_anti")
+    return materialize(raw.where(rules.BAD_PRICE).select(BY_ATTEMPT).distinct(), "refused")
+
+
+def admitted_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows of all the other attempts."""
+    return raw.join(refused_attempts(raw), BY_ATTEMPT, "left_anti")
 
 
 def replace_series(staged: DataFrame, scope: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from barledger.schemas import (
     TableSpec,
 )
 from barledger.sources.scratch import materialize
-from barledger.sources.store import Store
+from barledger.sources.store import APPEND, Store, Write
 
 REJECTED_FEED_RECORDS = TableSpec(
     "rejected_feed_records",
@@ -35,12 +35,16 @@ def land_feed(store: Store, feed: DataFrame, run: Run) -> DataFrame:
     Records in the window that do not land, and series that fail, are quarantined with a reason.
     Landing the same run again adds nothing.
     """
-    if store.raw_bars.has(run.run_id):
-        return store.raw_bars.written(run.run_id)
-    sifted = _sift_and_quarantine(store, feed, load.load_windows(store, run), run)
-    adopted = store.raw_bars.read().where(F.col("run_id") == run.run_id)
-    new = sifted.where("error IS NULL").join(adopted, BY_BAR, "left_anti")
-    return load.append_raw(store, new, run)
+    if not store.raw_bars.has(run.run_id):
+        windows = load.load_windows(store, run)
+        sifted = _sift(store, feed, windows, run)
+        adopted = store.raw_bars.read().where(F.col("run_id") == run.run_id)
+        new = sifted.where("error IS NULL").join(adopted, BY_BAR, "left_anti")
+        store.commit(
+            *_quarantine_writes(store, feed, windows, sifted, run),
+            Write(store.raw_bars, APPEND, load.as_raw_rows(store, new, run), run.run_id),
+        )
+    return store.raw_bars.written(run.run_id)
 
 
 def load_feed(store: Store, feed: DataFrame, run: Run) -> None:
@@ -52,18 +56,29 @@ def load_feed(store: Store, feed: DataFrame, run: Run) -> None:
     if state == "finished":
         return
     if state == "new":
-        pushing = feed.select(BY_SERIES).distinct()
-        load.log_attempts(store, load.load_windows(store, run).join(pushing, BY_SERIES), run)
-    sifted = _sift_and_quarantine(store, feed, load.logged_attempts(store, run), run)
+        pushing = materialize(feed.select(BY_SERIES).distinct(), "pushing-series")
+        series = load.run_series(store, run, among=pushing)
+        load.require_series(series, run)
+        load.log_attempts(store, load.load_windows(store, run, series), run)
+    attempts = load.logged_attempts(store, run)
+    sifted = _sift(store, feed, attempts, run)
+    store.commit(*_quarantine_writes(store, feed, attempts, sifted, run))
     load.finish_run(store, sifted, run)
 
 
-def _sift_and_quarantine(store: Store, feed: DataFrame, windows: DataFrame, run: Run) -> DataFrame:
-    sifted = materialize(sift_feed(feed, windows), "feed-intake")
+def _sift(store: Store, feed: DataFrame, windows: DataFrame, run: Run) -> DataFrame:
+    """Stored as the run's intake, so that records pushed after a stop do not enter its restart."""
+    return store.table(load.INTAKE).replace(sift_feed(feed, windows), run.run_id)
+
+
+def _quarantine_writes(
+    store: Store, feed: DataFrame, windows: DataFrame, sifted: DataFrame, run: Run
+) -> list[Write]:
     quarantines = [
         (REJECTED_FEED_RECORDS, rejected_feed_records(feed, windows, sifted)),
         (FAILED_FEED_SERIES, sifted.where("error IS NOT NULL")),
     ]
-    for spec, rows in quarantines:
-        store.table(spec).append(rows.withColumn("run_id", F.lit(run.run_id)), run.run_id)
-    return sifted
+    return [
+        Write(store.table(spec), APPEND, rows.withColumn("run_id", F.lit(run.run_id)), run.run_id)
+        for spec, rows in quarantines
+    ]

@@ -1,9 +1,9 @@
 """The main job: load every active series from its file through raw, staging and curated.
 
-The writes come in a fixed order: open the logs, raw, staging, curated, watermarks, close the logs.
-Each is labelled with the run id, so it happens once, and each reads what the earlier ones stored.
-Starting a stopped run again therefore carries on where it stopped. The number of Spark jobs does
-not depend on the number of series.
+Writes take effect in a fixed order: open the logs, raw, staging, curated, watermarks, close the
+logs. Each is labelled with the run id, so it happens once, and each is computed from stored rows
+alone. Starting a stopped run again therefore carries on where it stopped. The number of Spark jobs
+does not depend on the number of series.
 """
 
 import logging
@@ -11,20 +11,24 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barledger.audits.deliveries import missed_corrections
 from barledger.operators import merge, planning, records, runlog, staging, watermarks
 from barledger.operators.payloads import readable_files
 from barledger.operators.watchlist import active_series
 from barledger.plans.run import Run
 from barledger.plans.watchlist import seed_defaults
+from barledger.scaling.reach import in_reach, reach_of
 from barledger.schemas import (
     BAR_TYPES,
+    BOOLEAN,
     BY_ATTEMPT,
     BY_BAR,
     BY_SERIES,
     DATE,
+    LONG,
     MEASURE_TYPES,
     SERIES,
     STRING,
@@ -32,13 +36,17 @@ from barledger.schemas import (
     TableSpec,
 )
 from barledger.sources.scratch import materialize
-from barledger.sources.store import Store
+from barledger.sources.store import APPEND, FULL, UPSERT, Store, Write
 
 log = logging.getLogger(__name__)
 
 # What the latest run made of its input: the bars to land, and a row for each series that failed.
 INTAKE = TableSpec(
-    "intake", key=BY_BAR, types=dict(**BAR_TYPES, **MEASURE_TYPES, row_hash=STRING, error=STRING)
+    "intake",
+    key=BY_BAR,
+    types=dict(
+        **BAR_TYPES, **MEASURE_TYPES, row_hash=STRING, position=LONG, admitted=BOOLEAN, error=STRING
+    ),
 )
 
 # How each attempt ended. The watermarks and both logs are written from here, so they cannot differ.
@@ -66,12 +74,14 @@ def run_load(
     run: Run,
     default_symbols: DataFrame | None = None,
     stop_after: Layer | None = None,
+    among: DataFrame | None = None,
 ) -> None:
     """Do a run, or the rest of it. A run that has finished is left as it is.
 
     ``files`` holds the downloads, in the shape of ``schemas.SOURCE_FILES``. Providers without
     watchlist rows first get their ``default_symbols``. ``stop_after`` leaves the run open after
-    that layer, so that it can be inspected before it goes further.
+    that layer, so that it can be inspected before it goes further. ``among`` keeps the run to the
+    series that it lists.
     """
     state = run_state(store, run)
     if state == "finished":
@@ -79,8 +89,10 @@ def run_load(
     if state == "new":
         if default_symbols is not None:
             seed_defaults(store, default_symbols, run.clock)
-        reads = planning.choose_files(load_windows(store, run), files, run.today, run.refresh)
-        log_attempts(store, reads, run)
+        series = run_series(store, run, among)
+        require_series(series, run)
+        windows = load_windows(store, run, series)
+        log_attempts(store, planning.choose_files(windows, files, run.today, run.refresh), run)
     finish_run(store, records.sift_files(logged_attempts(store, run), files), run, stop_after)
 
 
@@ -104,6 +116,21 @@ def retry_failed(store: Store, files: DataFrame, run: Run) -> None:
         log.info("run %s: no series has failed", run.run_id)
 
 
+def restate_corrected(store: Store, files: DataFrame, run: Run) -> None:
+    """Reload the whole history of just those series that were corrected before their overlap.
+
+    A bar that was only respelled or withdrawn is no reason, since a reload would change no value.
+    """
+    marks, curated = store.watermarks.read(), store.curated_bars.read()
+    missed = missed_corrections(files, marks, curated, run.overlap_days)
+    corrected = missed.where("kind IN ('added', 'changed')").select(BY_SERIES).distinct()
+    restatement = replace(run, full_history=True, refresh=True)
+    try:
+        run_load(store, files, restatement, among=materialize(corrected, "corrected-series"))
+    except NothingToLoad:
+        log.info("run %s: no correction was missed", run.run_id)
+
+
 def resume_attempts(store: Store, run: Run) -> None:
     """Finish the attempts that stopped runs left open, from the rows they had landed in raw.
 
@@ -114,8 +141,13 @@ def resume_attempts(store: Store, run: Run) -> None:
     reopened = interrupted.withColumn("error_message", F.expr("string(NULL)"))
     attempts = store.symbol_runs.upsert(reopened, run.opening)
     landed = materialize(staging.rows_of_attempts(store.raw_bars.read(), attempts), "landed")
-    staged = _restage(store, attempts, landed, run).join(attempts, BY_SERIES, "left_semi")
-    _close_attempts(store, attempts, landed, _merge(store, staged, run), run)
+    staged = staging.stage_rows(landed, run.clock)
+    reached = in_reach(store.curated_bars, reach_of(landed))
+    store.commit(
+        _staging_write(store, attempts, staged, run), _curated_write(store, staged, reached, run)
+    )
+    outcomes = _record_outcomes(store, attempts, landed, reached, run)
+    store.commit(*_closing_writes(store, outcomes, run))
 
 
 def run_outcomes(store: Store, runs: Sequence[Run]) -> DataFrame:
@@ -139,27 +171,40 @@ def run_state(store: Store, run: Run) -> Literal["new", "open", "finished"]:
         if run.closing not in later and any(label.endswith("-open") for label in later):
             raise LoadRefused(f"run {run.run_id} was overtaken, and would undo newer bars")
         return "open"
-    adopted = store.runs.read().where(F.col("run_id") == run.run_id).select("ended_at").first()
+    logged = store.runs.unresolved().where(F.col("run_id") == run.run_id)
+    adopted = logged.select("ended_at").orderBy(F.desc_nulls_last("ended_at")).first()
     if adopted and adopted.ended_at is None:
         raise LoadRefused(f"run {run.run_id} was opened elsewhere; resume its attempts instead")
     return "finished" if adopted else "new"
 
 
-def load_windows(store: Store, run: Run) -> DataFrame:
-    """The series that a run takes, each with the dates to load."""
+def run_series(store: Store, run: Run, among: DataFrame | None = None) -> DataFrame:
+    """The active series that a run takes."""
     series = active_series(store.watchlist.read(), run.provider)
-    marks = store.watermarks.read()
+    if run.symbols:
+        series = series.where(F.col("provider_symbol").isin(*run.symbols))
     if run.only_failed:
-        series = series.join(marks.where("status = 'failed'"), BY_SERIES, "left_semi")
+        failed = store.watermarks.read().where("status = 'failed'")
+        series = series.join(failed, BY_SERIES, "left_semi")
+    return series if among is None else series.join(among, BY_SERIES, "left_semi")
+
+
+def require_series(series: DataFrame, run: Run) -> None:
+    if series.isEmpty():
+        raise NothingToLoad(f"run {run.run_id} has no active series")
+
+
+def load_windows(store: Store, run: Run, series: DataFrame | None = None) -> DataFrame:
+    """The dates to load for each of the ``series``, by default for all that the run takes."""
+    series = run_series(store, run) if series is None else series
     if run.full_history:
         return planning.full_windows(series, run.today)
+    marks = store.watermarks.read()
     return planning.incremental_windows(series, marks, run.today, run.overlap_days)
 
 
 def log_attempts(store: Store, reads: DataFrame, run: Run) -> None:
     """Open attempts that fix each series' window and file, so that a restart reads the same."""
-    if reads.isEmpty():
-        raise NothingToLoad(f"run {run.run_id} has no active series")
     store.symbol_runs.append(runlog.open_attempts(reads, run.run_id, run.clock), run.opening)
 
 
@@ -170,56 +215,70 @@ def logged_attempts(store: Store, run: Run) -> DataFrame:
 def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | None = None) -> None:
     """Take the sifted input of a run's logged attempts through the layers, and close the run."""
     attempts = logged_attempts(store, run)
-    opened = store.runs.append(runlog.open_run(attempts, run.run_id, run.clock), run.opening)
+    store.commit(
+        Write(store.runs, APPEND, runlog.open_run(attempts, run.run_id, run.clock), run.opening),
+        Write(store.table(INTAKE), FULL, sifted, run.run_id),
+    )
+    log.info("run %s: input read", run.run_id)
 
-    intake = store.table(INTAKE).replace(sifted, run.run_id)
-    landed = append_raw(store, intake.where("error IS NULL"), run)
-    log.info("run %s: landed in raw", run.run_id)
+    intake = store.table(INTAKE).written(run.run_id)
+    landed = as_raw_rows(store, intake.where("error IS NULL"), run)
+    raw_write = Write(store.raw_bars, APPEND, landed, run.run_id)
     if stop_after == "raw":
+        store.commit(raw_write)
         return
 
     errors = intake.where("error IS NOT NULL").selectExpr(*SERIES, "error AS error_message")
-    attempts = attempts.drop("error_message").join(errors, BY_SERIES, "left")
-    staged = _restage(store, attempts, landed, run).where(F.col("run_id") == run.run_id)
-    changes = _merge(store, staged, run)
-    log.info("run %s: merged into curated", run.run_id)
+    screened = attempts.drop("error_message").join(errors, BY_SERIES, "left")
+    staged = staging.stage_sifted(landed)
+    reached = in_reach(store.curated_bars, attempts)
+    store.commit(
+        raw_write,
+        _staging_write(store, screened.where("error_message IS NULL"), staged, run),
+        _curated_write(store, staged, reached, run),
+    )
+    log.info("run %s: landed, staged and merged", run.run_id)
     if stop_after == "curated":
         return
 
-    outcomes = _close_attempts(store, attempts, landed, changes, run)
-    store.runs.upsert(runlog.tally_runs(opened, outcomes), run.closing)
+    outcomes = _record_outcomes(store, screened, landed, reached, run)
+    closed_run = runlog.tally_runs(store.runs.written(run.opening), outcomes)
+    store.commit(
+        *_closing_writes(store, outcomes, run), Write(store.runs, UPSERT, closed_run, run.closing)
+    )
     log.info("run %s: closed", run.run_id)
 
 
-def append_raw(store: Store, bars: DataFrame, run: Run) -> DataFrame:
-    """Land typed bars in raw as the rows of a run, once. Returns the run's raw rows."""
-    if store.raw_bars.has(run.run_id):
-        return store.raw_bars.written(run.run_id)
-    rows = records.stamp_lineage(bars, run.run_id, run.clock, store.raw_bars.highest("raw_id"))
-    return store.raw_bars.append(rows, run.run_id)
+def as_raw_rows(store: Store, bars: DataFrame, run: Run) -> DataFrame:
+    """Typed bars with the lineage of a run, and with ids above all those in the store's raw."""
+    return records.stamp_lineage(bars, run.run_id, run.clock, store.raw_bars.highest("raw_id"))
 
 
-def _restage(store: Store, attempts: DataFrame, landed: DataFrame, run: Run) -> DataFrame:
-    """Replace the staged rows of the series that got as far as raw. Returns the whole table."""
-    reached_raw = attempts.where("error_message IS NULL")
-    fresh = staging.stage_rows(landed, run.clock)
-    restaged = staging.replace_series(store.staged_bars.read(), reached_raw, fresh)
-    return store.staged_bars.replace(restaged, run.run_id)
+def _staging_write(store: Store, series: DataFrame, staged: DataFrame, run: Run) -> Write:
+    """Replace the staged rows of these series. One that has no new rows is left without any."""
+    restaged = staging.replace_series(store.staged_bars.read(), series, staged)
+    return Write(store.staged_bars, FULL, restaged, run.run_id)
 
 
-def _merge(store: Store, staged: DataFrame, run: Run) -> DataFrame:
-    changes = merge.merge_changes(staged, store.curated_bars.read())
-    return store.curated_bars.upsert(changes, run.run_id)
+def _curated_write(store: Store, staged: DataFrame, reached: Column, run: Run) -> Write:
+    """Merge staged bars into curated, of which only the ``reached`` bars can match one."""
+    changes = merge.merge_changes(staged, store.curated_bars.read().where(reached))
+    return Write(store.curated_bars, UPSERT, changes, run.run_id)
 
 
-def _close_attempts(
-    store: Store, attempts: DataFrame, landed: DataFrame, changes: DataFrame, run: Run
+def _record_outcomes(
+    store: Store, attempts: DataFrame, landed: DataFrame, reached: Column, run: Run
 ) -> DataFrame:
+    changes = store.curated_bars.written(run.run_id)
     closed = runlog.close_attempts(attempts, landed, changes, run.clock)
-    marked = watermarks.with_next_watermark(
-        closed, store.watermarks.read(), store.curated_bars.unresolved()
-    )
-    outcomes = store.table(OUTCOMES).append(marked, run.run_id)
-    store.watermarks.merge(watermarks.watermark_rows(outcomes), run.run_id)
-    store.symbol_runs.upsert(outcomes, run.closing)
-    return outcomes
+    newest_bars = store.curated_bars.unresolved().where(reached)
+    marked = watermarks.with_next_watermark(closed, store.watermarks.read(), newest_bars)
+    return store.table(OUTCOMES).append(marked, run.run_id)
+
+
+def _closing_writes(store: Store, outcomes: DataFrame, run: Run) -> list[Write]:
+    marks = store.watermarks.overlaid_with(watermarks.watermark_rows(outcomes))
+    return [
+        Write(store.watermarks, FULL, marks, run.run_id),
+        Write(store.symbol_runs, UPSERT, outcomes, run.closing),
+    ]

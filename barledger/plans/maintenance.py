@@ -1,17 +1,30 @@
-"""Jobs that bring one table back in line with the table before it."""
+"""Jobs that keep a store in order: each repairs one table from the one before, or trims it."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.audits.revisions import curated_from_raw
+from barledger.audits.revisions import curated_from_raw, without_old_repeats
 from barledger.operators import merge, runlog, staging, watermarks
 from barledger.plans.run import Run
-from barledger.schemas import BOOLEAN, BY_ATTEMPT, CURATED_BARS, SERIES_TYPES, STRING, TableSpec
+from barledger.scaling.reach import in_reach, reach_of
+from barledger.schemas import (
+    ATTEMPT,
+    BOOLEAN,
+    BY_ATTEMPT,
+    CURATED_BARS,
+    SERIES_TYPES,
+    STRING,
+    TableSpec,
+)
 from barledger.sources.scratch import materialize
 from barledger.sources.store import Store
 
+# Raw keeps every row for this long. After that, only the rows that told something new.
+RAW_RETENTION_DAYS = 14
+
 # The attempts that were restaged from raw, and whether a bad price made staging refuse them.
 STAGING_REBUILDS = TableSpec(
     "staging_rebuilds", key=BY_ATTEMPT, types=dict(run_id=STRING, **SERIES_TYPES, refused=BOOLEAN)
@@ -28,13 +41,19 @@ def rebuild_staging(store: Store, run: Run) -> DataFrame:
     return store.staged_bars.replace(restaged, f"{run.run_id}-rebuild")
 
 
+def pending_changes(store: Store) -> DataFrame:
+    """What merging all of staging would make of each staged bar. Nothing is written."""
+    staged = store.staged_bars.read()
+    held = store.curated_bars.read().where(in_reach(store.curated_bars, reach_of(staged)))
+    return merge.merge_changes(staged, held)
+
+
 def merge_staging(store: Store) -> DataFrame:
     """Merge all of staging into curated. Returns the staged bars as merged, with their ``action``.
 
     Only the bars that change are written, and readers see all of them or none.
     """
-    changes = merge.merge_changes(store.staged_bars.read(), store.curated_bars.read())
-    changes = materialize(changes, "changes")
+    changes = materialize(pending_changes(store), "changes")
     store.curated_bars.upsert(changes.where("action != 'keep'").selectExpr(*CURATED_BARS.columns))
     return changes
 
@@ -53,6 +72,17 @@ def rebuild_curated(store: Store, run: Run, without_runs: Sequence[str] = ()) ->
     return store.curated_bars.read()
 
 
+def thin_raw(store: Store, run: Run, keep_days: int = RAW_RETENTION_DAYS) -> DataFrame:
+    """Rewrite raw without the old repeats that the overlap has piled up. Returns the new table.
+
+    Curated can still be rebuilt from what is left. The counts that old attempts logged will exceed
+    the rows they still have, and a run from before the cut can no longer be taken back exactly.
+    """
+    kept = without_old_repeats(store.raw_bars.read(), run.clock - timedelta(days=keep_days))
+    # Sorted by run again, so that a scan for one run can skip the others.
+    return store.raw_bars.replace(kept.sortWithinPartitions(*ATTEMPT), f"{run.run_id}-thin")
+
+
 def repair_watermarks(store: Store, run: Run) -> DataFrame:
     """Set each wrong watermark to its series' latest curated date. Returns what was wrong."""
     findings = watermarks.watermark_findings(

@@ -16,7 +16,7 @@ class Run:
     ``clock`` stamps every row the run writes, and its UTC date ends every load window.
     ``refresh`` takes the newest files, where otherwise cached ones are reused. ``full_history``
     ignores the watermarks and reloads everything. ``provider`` keeps the run to that provider's
-    series, and ``only_failed`` to those whose last load failed.
+    series, ``symbols`` to those symbols, and ``only_failed`` to series whose last load failed.
     """
 
     run_id: str
@@ -25,6 +25,7 @@ class Run:
     refresh: bool = True
     full_history: bool = False
     provider: str | None = None
+    symbols: tuple[str, ...] = ()
     only_failed: bool = False
 
     def __post_init__(self):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barledger.operators import watchlist
 from barledger.schemas import STRING, WATCHLIST_COMMANDS, TableSpec
-from barledger.sources.store import Store
+from barledger.sources.store import FULL, UPSERT, Store, Write
 
 REJECTED_COMMANDS = TableSpec(
     "rejected_commands",
@@ -18,18 +18,18 @@ REJECTED_COMMANDS = TableSpec(
 
 def apply_commands(store: Store, commands: DataFrame) -> None:
     """Apply add and remove commands in the order issued, and quarantine the invalid ones."""
-    store.table(REJECTED_COMMANDS).upsert(watchlist.invalid_commands(commands))
-    _apply(store, commands)
+    rejected = Write(store.table(REJECTED_COMMANDS), UPSERT, watchlist.invalid_commands(commands))
+    store.commit(rejected, _watchlist_write(store, commands))
 
 
 def add_symbols(store: Store, requests: DataFrame) -> None:
     """Add or reactivate series. ``requests`` are commands that need no ``action`` column."""
-    _apply(store, requests.withColumn("action", F.lit("add")))
+    store.commit(_watchlist_write(store, requests.withColumn("action", F.lit("add"))))
 
 
 def remove_symbols(store: Store, requests: DataFrame) -> None:
     """Deactivate series, keeping their rows and their history. Unlisted ones are ignored."""
-    _apply(store, requests.withColumn("action", F.lit("remove")))
+    store.commit(_watchlist_write(store, requests.withColumn("action", F.lit("remove"))))
 
 
 def seed_defaults(store: Store, default_symbols: DataFrame, clock: datetime) -> None:
@@ -39,5 +39,6 @@ def seed_defaults(store: Store, default_symbols: DataFrame, clock: datetime) ->
         store.watchlist.append(seeds)
 
 
-def _apply(store: Store, commands: DataFrame) -> None:
-    store.watchlist.merge(watchlist.command_effects(store.watchlist.read(), commands))
+def _watchlist_write(store: Store, commands: DataFrame) -> Write:
+    effects = watchlist.command_effects(store.watchlist.read(), commands)
+    return Write(store.watchlist, FULL, store.watchlist.overlaid_with(effects))

@@ -13,9 +13,8 @@ from barledger.analytics import (
     signals,
     similar,
 )
-from barledger.queries.snapshot import read_tables
+from barledger.queries.snapshot import read_table, read_tables
 from barledger.schemas import CURATED_BARS, WATCHLIST
-from barledger.sources.tables import read_table
 
 INDEX_SERIES = ("alderfeed", "BROAD.IX")
 

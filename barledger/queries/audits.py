@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.audits import constraints, deliveries, growth, health, reconciliation, revisions
 from barledger.audits.mismatches import price_jumps
 from barledger.plans.derived import build_bar_versions
-from barledger.queries.snapshot import read_tables, working_store
+from barledger.queries.snapshot import read_table, read_tables, working_store
 from barledger.schemas import (
     CURATED_BARS,
     FEED_ROWS,
@@ -17,7 +17,6 @@ from barledger.schemas import (
     WATCHLIST,
     WATERMARKS,
 )
-from barledger.sources.tables import read_table
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,10 @@ from barledger.operators.watchlist import active_series
 from barledger.plans.derived import quarantine_records, screen_files
 from barledger.plans.feed import land_feed
 from barledger.plans.run import Run
-from barledger.queries.snapshot import EOD_RUN, FEED_RUN, read_tables, working_store
+from barledger.queries.snapshot import EOD_RUN, FEED_RUN, read_table, read_tables, working_store
 from barledger.schemas import FEED_ROWS, SOURCE_FILES, WATCHLIST, WATERMARKS
 from barledger.sources.landing import read_landing_folder, write_landing_folder
 from barledger.sources.scratch import new_folder
-from barledger.sources.tables import read_table
 
 
 def fetch_plan(spark: SparkSession, data_dir: str, today: date = EOD_RUN.today) -> DataFrame:

@@ -11,7 +11,14 @@ from barledger.plans import load
 from barledger.plans.feed import load_feed
 from barledger.plans.run import Run
 from barledger.plans.watchlist import apply_commands
-from barledger.queries.snapshot import EOD_RUN, FEED_RUN, REPAIR_RUN, read_tables, working_store
+from barledger.queries.snapshot import (
+    EOD_RUN,
+    FEED_RUN,
+    REPAIR_RUN,
+    read_table,
+    read_tables,
+    working_store,
+)
 from barledger.schemas import (
     ATTEMPT,
     BAR,
@@ -25,7 +32,6 @@ from barledger.schemas import (
     WATCHLIST_COMMANDS,
 )
 from barledger.sources.store import Store
-from barledger.sources.tables import read_table
 
 _WINDOWED_OUTCOME = ["status", "error", "date_from", "date_to", *ATTEMPT_COUNTS]
 _OUTCOME = ["status", "error", *ATTEMPT_COUNTS, "last_success_date"]
@@ -120,6 +126,17 @@ def history_restatement(spark: SparkSession, data_dir: str, run: Run = EOD_RUN)
     return changes.selectExpr(*BAR, "action", *MEASURES, "row_hash", "old_close", "revision_count")
 
 
+def targeted_restatement(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
+    """Reload only the histories that providers have corrected. Returns those series' outcomes.
+
+    The newest files are compared with the bars before the overlap, and a series is reloaded if one
+    was added or changed there. That takes in what a full restatement would, but lands far less.
+    """
+    store = working_store(spark, data_dir)
+    load.restate_corrected(store, read_table(spark, data_dir, SOURCE_FILES), run)
+    return load.run_outcomes(store, [run]).selectExpr(*SERIES, *_OUTCOME)
+
+
 def retry_failed_series(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
     """Give the series that failed last time another try. Returns their outcomes.
 

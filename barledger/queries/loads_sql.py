@@ -1,5 +1,6 @@
 """The loads, stated in DuckDB SQL."""
 
+from barledger.queries.audits_sql import MISSED_CORRECTIONS
 from barledger.queries.common_sql import (
     CACHED_FILES,
     FILE_NAME,
@@ -147,6 +148,12 @@ HISTORY_RESTATEMENT = f"""{_start()} {_run(start="NULL")}
 SELECT {KD}, action, {OHLCV}, row_hash, old_close, revision_count
 FROM merged_1 WHERE action != 'same'"""
 
+_CORRECTED = f"""
+FROM watchlist
+SEMI JOIN (FROM ({MISSED_CORRECTIONS}) WHERE kind IN ('added', 'changed')) USING ({K})"""
+TARGETED_RESTATEMENT = f"""{_start(_CORRECTED, seeded="false")} {_run(start="NULL")}
+SELECT {K}, status, error, {_COUNTS}, last_success_date FROM outcome_1"""
+
 _FAILED = f"FROM watchlist SEMI JOIN (FROM watermarks WHERE status = 'failed') USING ({K})"
 RETRY_FAILED_SERIES = f"""
 {_start(_FAILED, seeded="false")} {_run(chosen=newest_files("file_verdict = 'ok'"))}

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barledger.models import bad_bars, direction, garch, segments, volatility
 from barledger.models import revision_risk as revision_model
+from barledger.queries.snapshot import read_table
 from barledger.schemas import CURATED_BARS, RAW_BARS
 from barledger.sources.scratch import new_folder
-from barledger.sources.tables import read_table
 
 TRAINING_CUTOFF = date(2024, 6, 1)
 

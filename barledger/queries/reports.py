@@ -9,11 +9,10 @@ from barledger.plans import catalog
 from barledger.plans.derived import build_indicators, refresh_indicators
 from barledger.plans.export import export_bars
 from barledger.plans.report import write_report
-from barledger.queries.snapshot import read_tables, working_store
+from barledger.queries.snapshot import read_table, read_tables, working_store
 from barledger.schemas import CURATED_BARS, RAW_BARS, STORE_TABLES, WATCHLIST
 from barledger.sources.scratch import new_folder
-from barledger.sources.store import Store
-from barledger.sources.tables import read_table
+from barledger.sources.store import APPEND, Store, Write
 
 PAST_MOMENT = datetime(2024, 6, 8, tzinfo=UTC)
 
@@ -95,8 +94,8 @@ def store_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, tables=[])
     catalog.publish(store)
     before = catalog.describe(spark).selectExpr("object_name", "row_count AS rows_before")
-    for spec in STORE_TABLES:
-        store.table(spec).append(read_table(spark, data_dir, spec))
+    given = zip(STORE_TABLES, read_tables(spark, data_dir, *STORE_TABLES))
+    store.commit(*[Write(store.table(spec), APPEND, rows) for spec, rows in given])
     catalog.publish(Store(spark, store.root))
     counts = catalog.describe(spark).join(before, "object_name")
     return counts.select("object_name", "kind", "rows_before", "row_count", "series_count")

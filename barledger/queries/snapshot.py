@@ -1,4 +1,8 @@
-"""Access to a snapshot folder, and the moments that its queries use unless told otherwise."""
+"""Access to a query's data, and the moments that the queries use unless told otherwise.
+
+A ``data_dir`` is either a snapshot, with one ``<table>.parquet`` per table, or the root of a store.
+Neither is ever changed.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -9,20 +13,30 @@ from barledger.plans.run import Run
 from barledger.schemas import STORE_TABLES, TableSpec
 from barledger.sources.scratch import new_folder
 from barledger.sources.store import Store
-from barledger.sources.tables import read_table, table_path
+from barledger.sources.tables import read_parquet, table_path
 
 EOD_RUN = Run.of_delivery(date(2024, 6, 28))
 FEED_RUN = Run.at(datetime(2024, 7, 9, 23, tzinfo=UTC), job="feed")
 REPAIR_RUN = Run.at(datetime(2024, 6, 26, 6, tzinfo=UTC), job="repair")
 
 
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    return read_tables(spark, data_dir, spec)[0]
+
+
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_table(spark, data_dir, spec) for spec in specs]
+    """The current rows of some tables. In a store, one that was never written is empty."""
+    if Store.exists(spark, data_dir):
+        store = Store(spark, data_dir)
+        return [store.table(spec).read() for spec in specs]
+    return [read_parquet(spark, [table_path(data_dir, spec)], spec.schema) for spec in specs]
 
 
 def working_store(
     spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = STORE_TABLES
 ) -> Store:
-    """A new store in which ``tables`` start as the snapshot's, uncopied, and the rest empty."""
-    adopted = {spec.name: table_path(data_dir, spec) for spec in tables}
-    return Store(spark, new_folder(spark, "store"), adopted)
+    """A new store in which ``tables`` start as the given ones, uncopied, and the rest empty."""
+    root = new_folder(spark, "store")
+    if Store.exists(spark, data_dir):
+        return Store(spark, data_dir).branch(root, tables)
+    return Store(spark, root, {spec.name: table_path(data_dir, spec) for spec in tables})

@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.operators.planning import delivery_dates, delivery_of
-from barledger.queries.snapshot import read_tables, working_store
+from barledger.queries.snapshot import read_table, read_tables, working_store
 from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES, SYMBOL_RUNS
 from barledger.sources.store import Store
-from barledger.sources.tables import read_table
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
 from barledger.streaming.replay import StreamingJob, replay, waves_by

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.operators.indicators import latest_close
-from barledger.operators.merge import merge_changes, merge_counts, merged_with_actions
+from barledger.operators.merge import merge_counts, merged_with_actions
 from barledger.operators.runlog import tally_runs
 from barledger.plans import maintenance
 from barledger.plans.run import Run
 from barledger.queries.snapshot import REPAIR_RUN, read_tables, working_store
-from barledger.schemas import CURATED_BARS, RAW_BARS, RUNS, STAGED_BARS, SYMBOL_RUNS
+from barledger.schemas import RAW_BARS, RUNS, SYMBOL_RUNS
 
 
 def staging_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
@@ -49,12 +49,21 @@ def curated_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -
     return maintenance.rebuild_curated(working_store(spark, data_dir, [RAW_BARS]), run)
 
 
+def raw_retention(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
+    """Trim raw to its last two weeks and the older rows that told something new. Returns raw.
+
+    The overlap lands every bar about nine times, which makes raw the largest table by far. Each
+    version of a bar stays, so curated can be rebuilt just as before.
+    """
+    return maintenance.thin_raw(working_store(spark, data_dir), run)
+
+
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: per run and series, how many bars would take each action.
 
     An unusual number of revisions is a reason to look before merging.
     """
-    return merge_counts(merge_changes(*read_tables(spark, data_dir, STAGED_BARS, CURATED_BARS)))
+    return merge_counts(maintenance.pending_changes(working_store(spark, data_dir)))
 
 
 def watermark_repair(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:

@@ -48,6 +48,14 @@ SELECT {KD}, {OHLCV}, row_hash, first(ingested_at) OVER w AS first_ingested_at,
 FROM compared WINDOW w AS (PARTITION BY {KD} ORDER BY run_id)
 QUALIFY lead(run_id) OVER w IS NULL"""
 
+RAW_RETENTION = f"""
+WITH gated AS (
+    SELECT *, min(least(open, high, low, close)) OVER (PARTITION BY run_id, {K}) <= 0 AS refused
+    FROM raw_bars)
+SELECT * EXCLUDE (refused) FROM gated WINDOW w AS (PARTITION BY {KD}, refused ORDER BY run_id)
+QUALIFY refused OR ingested_at >= TIMESTAMPTZ '2024-06-12 06:00:00+00'
+    OR row_hash IS DISTINCT FROM lag(row_hash) OVER w OR lead(run_id) OVER w IS NULL"""
+
 MERGE_PREVIEW = f"""
 SELECT run_id, {K}, count(*) AS stg_count, count(*) FILTER (c.row_hash IS NULL) AS ins,
     count(*) FILTER (c.row_hash != s.row_hash) AS upd,

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barledger.operators.watchlist import active_series
 from barledger.plans import watchlist
-from barledger.queries.snapshot import EOD_RUN, working_store
+from barledger.queries.snapshot import EOD_RUN, read_table, working_store
 from barledger.schemas import DEFAULT_SYMBOLS, SERIES, WATCHLIST, WATCHLIST_COMMANDS
-from barledger.sources.tables import read_table
 
 
 def active_watchlist(spark: SparkSession, data_dir: str, provider: str | None = None) -> DataFrame:

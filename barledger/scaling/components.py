@@ -19,32 +19,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = materialize(edges.distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
-    return edges
+    while True:
+        only_stars, top_degree = _shape(edges)
+        if only_stars:
+            return edges
+        edges = materialize(_large_star(edges, top_degree), "edges")
+        edges = materialize(_small_star(edges, top_degree), "edges")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, top_degree: int) -> DataFrame:
     """Move the lower end of each edge to that end's own least neighbour."""
     parents = _least_neighbours(edges).toDF("root", "least")
-    moved = salted_join(edges, parents, ["root"], spread_by="node", how="left")
+    moved = salted_join(edges, parents, ["root"], spread_by="node", how="left", at_most=top_degree)
     return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, top_degree: int) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     least = _least_neighbours(edges)
-    siblings = salted_join(edges, least, ["node"], spread_by="root").where("root != least")
-    return least.union(siblings.select("root", "least")).toDF("node", "root").distinct()
+    tied = salted_join(edges, least, ["node"], spread_by="root", at_most=top_degree)
+    siblings = tied.where("root != least").select("root", "least")
+    return least.union(siblings).toDF("node", "root").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root itself."""
+def _shape(edges: DataFrame) -> tuple[bool, int]:
+    """Whether every node has one root and no root has a root itself, and the highest degree."""
     ends = edges.selectExpr("node", "1 AS is_leaf").union(edges.selectExpr("root", "0"))
     degrees = ends.groupBy("node").agg(*sql("max(is_leaf) AS is_leaf", "count(*) AS degree"))
-    return degrees.where("is_leaf = 1 AND degree > 1").isEmpty()
+    return degrees.selectExpr("count_if(is_leaf = 1 AND degree > 1) = 0", "max(degree)").first()

@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barledger.scaling.tasks import task_count
+
 # A key with more rows than this is split.
 HOT_KEY_ROWS_SETTING = "spark.barledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -23,10 +26,21 @@ SALTS_PER_TASK = 2
 MAX_LISTED_VALUES = 1000
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of every hot key, or None if no key is hot."""
+class HotKeys(NamedTuple):
+    """A condition that holds for the rows of every hot key, and how many rows it holds for."""
+
+    condition: Column
+    rows: int
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Measure the keys in one scan of their columns. Returns None if no key is hot."""
     hot = _hot_slots(rows, keys)
-    return _in_slots(keys, hot) if hot else None
+    return HotKeys(_in_slots(keys, hot), sum(hot.values())) if hot else None
 
 
 def salted_join(
@@ -36,19 +50,21 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     measure: DataFrame | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a ``lookup`` that has few rows for any key.
 
     A hot key's rows are dealt over several tasks by the column ``spread_by``, and its lookup rows
     are copied to each. ``how`` may be any join that keeps no unmatched lookup rows. If ``rows`` are
-    costly to compute, give the table that they come from as the one to ``measure``.
+    costly to compute, give the table that they come from as the one to ``measure``. Nothing is
+    measured if a key is known to have ``at_most`` so few rows that none can be hot.
     """
-    hot = _hot_slots(rows if measure is None else measure, keys)
+    may_be_hot = at_most > hot_key_rows(rows.sparkSession)
+    hot = _hot_slots(rows if measure is None else measure, keys) if may_be_hot else {}
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The hot slots share the salts by size, so the copies are as few for many of them as for one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = sum(hot.values()) / (SALTS_PER_TASK * tasks)
+    rows_per_salt = sum(hot.values()) / (SALTS_PER_TASK * task_count(rows.sparkSession))
     shares = ", ".join(f"{slot}, {math.ceil(size / rows_per_salt)}" for slot, size in hot.items())
     salts = F.when(_in_slots(keys, hot), F.expr(f"map({shares})[{_slot(keys)}]")).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
@@ -72,7 +88,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
 def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of rows in each hot slot, largest first."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     sizes = dict(rows.groupBy(F.expr(_slot(keys))).count().where(f"count > {limit}").collect())
     far_above_average = HOT_SLOT_FACTOR * sum(sizes.values()) / SLOTS
     largest_first = sorted(sizes, key=sizes.get, reverse=True)

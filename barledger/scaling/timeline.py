@@ -2,38 +2,41 @@
 
 A series that is reloaded all day has no bound on its rows in raw, in the logs or among the files,
 so ``lag`` over a window of that key would sort them all in one task. Here the keys are measured
-first. A hot key is cut into blocks of time that are walked side by side, and each block then
-learns from a one-row summary of the others what came before it. The result is that of the plain
-window, which is also the plan used when no key is hot.
+first. A hot key is cut into blocks of consecutive rows that are walked side by side, and each block
+then learns from a one-row summary of the others what came before it. The result is that of the
+plain window, which is also the plan used when no key is hot.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barledger.functions.windows import before, throughout
-from barledger.scaling.hot_keys import find_hot_keys
+from barledger.scaling.hot_keys import HotKeys, find_hot_keys
+from barledger.scaling.tasks import task_count
 from barledger.sources.scratch import materialize
 
+# Blocks begin at sampled rows and so differ in size. Many to a task even that out.
+BLOCKS_PER_TASK = 16
+MAX_BLOCKS = 10_000
+SEED = 16
 
-class Timeline:
-    """The order of each key's rows.
 
-    ``order`` must be unique within a key, and ``block`` must be non-null and never fall as
-    ``order`` rises.
-    """
+class Timeline:
+    """The order of each key's rows, in which no two of them may tie."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._block = block
-        self._is_hot = find_hot_keys(rows, keys)
+        self._hot = find_hot_keys(rows, keys)
+        self._block = _block_number(rows, self._hot, self._order) if self._hot else None
 
     @classmethod
     def of_runs(cls, rows: DataFrame, keys: Sequence[str]) -> "Timeline":
-        """Rows in order of ``run_id``, whose first 13 characters are the minute the run began."""
-        return cls(rows, keys, ["run_id"], F.substring("run_id", 1, 13))
+        """Rows in the order of the runs that wrote them."""
+        return cls(rows, keys, ["run_id"])
 
     def walk(self, rows: DataFrame, carry: Column, backwards: bool = False) -> DataFrame:
         """Add three columns to the measured rows, or to any subset of them.
@@ -43,16 +46,16 @@ class Timeline:
         """
         direction = F.desc if backwards else F.asc
         order = [direction(name) for name in self._order]
-        if self._is_hot is None:
+        if self._hot is None:
             return _walk_within(rows, self._keys, order, carry)
 
         block_key = [*self._keys, "block"]
-        blocked = rows.withColumn("block", F.when(self._is_hot, self._block))
+        blocked = rows.withColumn("block", F.when(self._hot.condition, self._block))
         when_carrying = F.when(carry.isNotNull(), F.struct(self._order))
         last_by = F.min_by if backwards else F.max_by
         across = Window.partitionBy(self._keys).orderBy(direction("block"))
         blocks = (
-            blocked.where(self._is_hot)
+            blocked.where(self._hot.condition)
             .groupBy(block_key)
             .agg(last_by(carry, when_carrying).alias("last"), F.count("*").alias("size"))
             .select(
@@ -76,10 +79,30 @@ class Timeline:
 
     def walk_again(self, walked: DataFrame, carry: Column, backwards: bool = False) -> DataFrame:
         """``walk`` over what an earlier walk left, which is stored if hot keys would repeat it."""
-        rows = walked if self._is_hot is None else materialize(walked, "walked")
+        rows = walked if self._hot is None else materialize(walked, "walked")
         return self.walk(rows, carry, backwards)
 
 
+def _block_number(rows: DataFrame, hot: HotKeys, order: list[str]) -> Column:
+    """A number that never falls as ``order`` rises, and that few of the hot rows share.
+
+    It counts the sampled hot rows that come no later, by binary search. So blocks stay small even
+    if a key gets all its rows within one second.
+    """
+    blocks = min(BLOCKS_PER_TASK * task_count(rows.sparkSession), MAX_BLOCKS)
+    sample = rows.where(hot.condition).select(order).sample(min(1.0, blocks / hot.rows), SEED)
+    place = F.struct(order)
+    # As JSON, values of any type come back unchanged by Python's time zone and calendar.
+    texts = [text for (text,) in sample.select(F.to_json(place)).collect()]
+    starts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema)))
+    strides = [1 << bit for bit in range(len(texts).bit_length(), -1, -1)]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(starts, passed + stride - 1) <= place, stride).otherwise(0)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def _walk_within(rows: DataFrame, keys: list[str], order: list[Column], carry: Column) -> DataFrame:
     window = Window.partitionBy(keys).orderBy(order)
     # The carry is built after the shuffle, which would otherwise move its fields twice.

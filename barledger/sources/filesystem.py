@@ -31,6 +31,10 @@ class Folder:
         listing, parent = self._as_text(paths)[1:-1], paths[0].getParent().toString()
         return sorted(f",{listing}".split(f",{parent}/")[1:])
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))
 

@@ -16,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barledger.scaling.tasks import task_count
 from barledger.sources.filesystem import Folder
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,12 +46,14 @@ def write_landing_folder(files: DataFrame, root: str) -> None:
             yield batch.select(["name"])
 
     payloads = files.where("length(content) > 0").select(name.alias("name"), "content")
-    payloads.mapInArrow(write, "name string").count()
+    dealt = payloads.repartition(task_count(files.sparkSession), "name")
+    dealt.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``root``, or under one delivery of it, as ``schemas.SOURCE_FILES``."""
-    return _as_source_files(_listing(spark.read, root))
+    # Spark would start a task for every 32 files, however small they are.
+    return _as_source_files(_listing(spark.read, root)).coalesce(task_count(spark))
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:

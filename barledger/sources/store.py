@@ -14,11 +14,15 @@ what makes a restarted job or a replayed stream batch harmless. A table has one
 """
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +64,26 @@ class Contents(NamedTuple):
     buckets: int = 0
 
 
+class Write(NamedTuple):
+    """Rows for a table, as a ``FULL`` replacement, an ``APPEND`` or an ``UPSERT``.
+
+    A replacement keeps the table's number of ``buckets`` unless it gives another.
+    """
+
+    table: "Table"
+    kind: str
+    rows: DataFrame
+    label: str | None = None
+    buckets: int | None = None
+
+
+class Draft(NamedTuple):
+    """A part whose files are complete, and the parts that its table had when it was begun."""
+
+    part: Part
+    predecessors: list[Part]
+
+
 class Table:
     """One table of a store. Every write returns the rows it stored, read back from storage."""
 
@@ -69,7 +93,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        settled, upserts, buckets = self._contents()
+        settled, upserts, buckets = self.contents()
         if buckets:
             rows = read_bucketed(self.store.spark, settled[0], self.spec.schema, buckets)
         else:
@@ -83,33 +107,44 @@ class Table:
 
     def unresolved(self) -> DataFrame:
         """The current rows and perhaps some that they overwrote. This never needs a join."""
-        settled, upserts, _ = self._contents()
+        settled, upserts, _ = self.contents()
         return self._scan(settled + upserts)
 
+    def contents(self, parts: list[Part] | None = None) -> Contents:
+        """The folders that make up the table, now or when it had just these ``parts``."""
+        contents = self.store.adopted.get(self.spec.name, Contents([], []))
+        for part in self._parts() if parts is None else parts:
+            kind, _, buckets = part.kind.partition("-")
+            path = self._path(part.name)
+            if kind == FULL:
+                contents = Contents([path], [], int(buckets or 0))
+            elif kind == APPEND:
+                contents = contents._replace(settled=[*contents.settled, path])
+            elif kind == UPSERT:
+                contents = contents._replace(upserts=[*contents.upserts, path])
+            else:
+                contents = contents._replace(upserts=[path])
+        return contents
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys the table does not hold yet."""
-        return self._write(rows, UPSERT if self._contents().buckets else APPEND, label)
+        return self._write(Write(self, APPEND, rows, label))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write(rows, FULL, label, self._contents().buckets)
+        return self._write(Write(self, FULL, rows, label))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add or overwrite rows by key. Only ``rows`` are written, one per key."""
-        stored = self._write(rows, UPSERT, label)
-        upserts = self._contents().upserts
-        if len(upserts) >= FOLD_AFTER_UPSERTS:
-            self._write(self._newest(upserts), FOLDED, None)
-        return stored
+        return self._write(Write(self, UPSERT, rows, label))
 
-    def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """``upsert`` by rewriting the table, which is cheaper where much of it changes."""
+    def overlaid_with(self, rows: DataFrame) -> DataFrame:
+        """The table as upserting ``rows`` would leave it, to replace one that changes a lot."""
         key = self.spec.key
         values = ", ".join(name for name in self.spec.columns if name not in key)
         old = self.read().selectExpr(*key, f"struct({values}) AS old")
         both = rows.selectExpr(*key, f"struct({values}) AS new").join(old, key, "full")
-        merged = both.selectExpr(*key, "coalesce(new, old) AS kept").selectExpr(*key, "kept.*")
-        return self.replace(merged, label)
+        return both.selectExpr(*key, "coalesce(new, old) AS kept").selectExpr(*key, "kept.*")
 
     def compact(self, buckets: int | None = None) -> None:
         """Fold all parts into one folder of Parquet, sorted by key within each file.
@@ -119,8 +154,8 @@ class Table:
         """
         if buckets and self.spec.key != BY_BAR:
             raise ValueError(f"{self.spec.name} is not keyed by bar, so buckets could be skewed")
-        buckets = self._contents().buckets if buckets is None else buckets
-        self._write(self.read().sortWithinPartitions(self.spec.key), FULL, None, buckets)
+        rows = self.read().sortWithinPartitions(self.spec.key)
+        self._write(Write(self, FULL, rows, buckets=buckets))
 
     def labels(self) -> list[str]:
         """The labels of all writes so far, oldest first."""
@@ -131,43 +166,72 @@ class Table:
 
     def written(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels, with their remarks."""
-        paths = [self._path(part.name) for part in self._parts() if part.label in labels]
-        schema = schemas.struct_of(self.spec.types | self.spec.remarks)
-        return read_parquet(self.store.spark, paths, schema)
+        return self._rows_of([part for part in self._parts() if part.label in labels])
 
     def highest(self, counter: str) -> int:
         """The top value of a column that rises from append to append, without scanning them all."""
-        for path in reversed(self._contents().settled):
-            top = self._scan([path]).agg(F.max(counter)).first()[0]
-            if top is not None:
-                return top
+        for path in reversed(self.contents().settled):
+            top = self._scan([path]).select(counter).orderBy(F.desc(counter)).first()
+            if top:
+                return top[counter]
         return 0
 
+    def is_larger_than(self, size: int) -> bool:
+        """Whether the table's files hold more bytes than this. No Spark job is needed to tell."""
+        settled, upserts, _ = self.contents()
+        sizes = (Folder(self.store.spark, path).size() for path in settled + upserts)
+        return any(total > size for total in accumulate(sizes))
+
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished parts, for a retention job to remove while no run is open."""
-        settled, upserts, _ = self._contents()
+        settled, upserts, _ = self.contents()
         names = filter(_PART_NAME.fullmatch, self.store.folder.names(self.spec.name))
         return [path for path in map(self._path, names) if path not in settled + upserts]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, buckets: int = 0) -> DataFrame:
+    def draft(self, write: Write) -> Draft:
+        """Write a part that no reader sees yet, unless the table has one of that label."""
         token = uuid.uuid4().hex[:12]
-        label = label or token
+        label = write.label or token
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, '_' and '-', not {label!r}")
         parts = self._parts()
-        if all(part.label != label for part in parts):
-            number = int(parts[-1].number) + 1 if parts else 1
-            kind = f"{kind}-{buckets}" if buckets else kind
-            name = Part(f"{number:06d}", kind, label, token).name
-            if buckets:
-                write_bucketed(self._conformed(rows), self._path(name), buckets)
-            else:
-                self._conformed(rows).write.parquet(self._path(name))
-            if self._parts() != parts:
-                raise RuntimeError(f"another job wrote {self.spec.name} meanwhile; try again")
-            self.store.folder.create(f"{self.spec.name}/{_MARKERS}/{name}")
-            self.store.after_write(self)
-        return self.written(label)
+        for part in parts:
+            if part.label == label:
+                return Draft(part, parts)
+
+        number = f"{int(parts[-1].number) + 1 if parts else 1:06d}"
+        buckets = self.contents(parts).buckets if write.buckets is None else write.buckets
+        rows = self._conformed(write.rows)
+        if buckets and write.kind == FULL:
+            part = Part(number, f"{FULL}-{buckets}", label, token)
+            write_bucketed(rows, self._path(part.name), buckets)
+        else:
+            # Loose files beside the buckets would undo the layout, so there they count as upserts.
+            kind = UPSERT if buckets and write.kind == APPEND else write.kind
+            part = Part(number, kind, label, token)
+            rows.write.parquet(self._path(part.name))
+        return Draft(part, parts)
+
+    def publish(self, draft: Draft) -> None:
+        """Make a drafted part count, by creating its marker."""
+        if draft.part in draft.predecessors:
+            return
+        if self._parts() != draft.predecessors:
+            raise RuntimeError(f"another job wrote {self.spec.name} meanwhile; try again")
+        self.store.folder.create(f"{self.spec.name}/{_MARKERS}/{draft.part.name}")
+        self.store.after_write(self)
+        upserts = self.contents([*draft.predecessors, draft.part]).upserts
+        if len(upserts) >= FOLD_AFTER_UPSERTS:
+            self._write(Write(self, FOLDED, self._newest(upserts)))
+
+    def _write(self, write: Write) -> DataFrame:
+        draft = self.draft(write)
+        self.publish(draft)
+        return self._rows_of([draft.part])
+
+    def _rows_of(self, parts: list[Part]) -> DataFrame:
+        schema = schemas.struct_of(self.spec.types | self.spec.remarks)
+        return read_parquet(self.store.spark, [self._path(part.name) for part in parts], schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their declared types, and those remarks that ``rows`` have."""
@@ -179,20 +243,6 @@ class Table:
         names = self.store.folder.names(f"{self.spec.name}/{_MARKERS}")
         return sorted((Part(*name.split(".")) for name in names), key=lambda part: int(part.number))
 
-    def _contents(self) -> Contents:
-        adopted = self.store.adopted.get(self.spec.name)
-        contents = Contents([adopted] if adopted else [], [])
-        for part in self._parts():
-            kind, _, buckets = part.kind.partition("-")
-            path = self._path(part.name)
-            if kind == FULL:
-                contents = Contents([path], [], int(buckets or 0))
-            elif kind == FOLDED:
-                contents = contents._replace(upserts=[path])
-            else:
-                (contents.upserts if kind == UPSERT else contents.settled).append(path)
-        return contents
-
     def _newest(self, upserts: list[str]) -> DataFrame:
         if len(upserts) == 1:
             return self._scan(upserts)
@@ -204,21 +254,19 @@ class Table:
         return f"{self.store.root}/{self.spec.name}/{name}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        """One scan of the store's own folders, and one of an adopted folder, if it is among them.
-
-        That one may be partitioned, and Spark cannot mix layouts in a scan.
-        """
-        adopted = self.store.adopted.get(self.spec.name)
-        own = read_parquet(self.store.spark, [p for p in paths if p != adopted], self.spec.schema)
-        if adopted not in paths:
-            return own
-        return own.unionByName(read_parquet(self.store.spark, [adopted], self.spec.schema))
+        """One scan of the parts, and one of an adopted folder, which may be laid out otherwise."""
+        adopted = [path for path in paths if not _PART_NAME.fullmatch(posixpath.basename(path))]
+        parts = [path for path in paths if path not in adopted]
+        layouts = [parts, adopted] if parts and adopted else [paths]
+        return stack(*[read_parquet(self.store.spark, same, self.spec.schema) for same in layouts])
 
 
 class Store:
     """The seven core tables under one root, and any further table that a job keeps there."""
 
-    def __init__(self, spark: SparkSession, root: str, adopt: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, adopt: Mapping[str, str | Contents] | None = None
+    ):
         """Open the store at ``root``, first creating its tables, empty, if it is new.
 
         ``adopt`` maps table names to existing Parquet that a new store starts from. Those files
@@ -228,7 +276,7 @@ class Store:
         self.folder = Folder(spark, root)
         self.root = self.folder.path
         self.after_write: Callable[[Table], None] = lambda table: None
-        self.adopted = self._define(dict(adopt or {}))
+        self.adopted = self._define(_as_contents(adopt or {}))
 
         self.raw_bars = self.table(schemas.RAW_BARS)
         self.staged_bars = self.table(schemas.STAGED_BARS)
@@ -238,16 +286,38 @@ class Store:
         self.runs = self.table(schemas.RUNS)
         self.symbol_runs = self.table(schemas.SYMBOL_RUNS)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return Folder(spark, root).exists(_DEFINITION)
+
+    def branch(self, root: str, specs: Sequence[TableSpec] = schemas.STORE_TABLES) -> "Store":
+        """A new store in which these tables start as they are here, to try a job out on."""
+        return Store(self.spark, root, {spec.name: self.table(spec).contents() for spec in specs})
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def commit(self, *writes: Write) -> None:
+        """Compute writes to different tables side by side, and publish them in the order given.
+
+        The cluster stays busy while any of them has tasks left, and yet a stop can leave only what
+        doing them one after another could.
+        """
+        with ThreadPoolExecutor(len(writes)) as pool:
+            drafts = [
+                pool.submit(inheritable_thread_target(self.spark)(write.table.draft), write)
+                for write in writes
+            ]
+            for write, draft in zip(writes, drafts):
+                write.table.publish(draft.result())
+
     def obsolete_folders(self) -> list[str]:
         """``Table.obsolete_folders`` of every table under the root, core or not."""
         names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
         tables = [self.table(TableSpec(name, key=[], types={})) for name in names]
         return [path for table in tables for path in table.obsolete_folders()]
 
-    def _define(self, adopt: dict[str, str]) -> dict[str, str]:
+    def _define(self, adopt: dict[str, Contents]) -> dict[str, Contents]:
         """Create a new store's tables, or check an old one's schemas. Returns what it adopted."""
         tables = {spec.name: spec.schema.simpleString() for spec in schemas.STORE_TABLES}
         if not self.folder.exists(_DEFINITION):
@@ -259,6 +329,14 @@ class Store:
         stored = json.loads(self.folder.read_text(_DEFINITION))
         if stored["tables"] != tables:
             raise ValueError(f"the store at {self.root} was created with other schemas")
-        if adopt and adopt != stored["adopted"]:
+        adopted = _as_contents(stored["adopted"])
+        if adopt and adopt != adopted:
             raise ValueError(f"the store at {self.root} exists and cannot adopt other tables")
-        return stored["adopted"]
+        return adopted
+
+
+def _as_contents(sources: Mapping[str, str | Sequence]) -> dict[str, Contents]:
+    return {
+        name: Contents([source], []) if isinstance(source, str) else Contents(*source)
+        for name, source in sources.items()
+    }

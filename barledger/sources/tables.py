@@ -10,14 +10,10 @@ from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
+    """Where a snapshot keeps a table, which may be one file or a folder of them."""
     return f"{data_dir}/{spec.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return read_parquet(spark, [table_path(data_dir, spec)], spec.schema)
-
-
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """One scan over all the paths, or an empty frame of that schema if there are none."""
     if paths:

@@ -5,16 +5,15 @@ and one hot bar or symbol can then be spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barledger.audits.mismatches import QUOTE_TYPES, mismatches, usable_quotes
+from barledger.audits.mismatches import QUOTE_TYPES, mismatches, sent_around, usable_quotes
 from barledger.audits.revisions import IS_REVISION, revision_alerts, with_previous
 from barledger.functions.frames import stack
+from barledger.scaling.reach import in_reach, reach_of
 from barledger.schemas import (
     BAR_TYPES,
     BY_BAR,
-    BY_SERIES,
     DATE,
     DOUBLE,
     LONG,
@@ -67,10 +66,9 @@ def start_revision_alerts(raw: DataFrame, store: Store, every: str | None = None
     last_seen = store.table(LAST_SEEN_ROWS)
 
     def compare(batch: DataFrame, label: str) -> None:
-        reach = batch.groupBy(BY_SERIES).agg(F.min("trading_date").alias("reach"))
         # Overwritten rows do no harm: they come before the current ones in the order of runs.
-        earlier = last_seen.unresolved().join(reach, BY_SERIES).where("trading_date >= reach")
-        compared = with_previous(stack(batch, earlier.drop("reach"))).where("raw_id IS NOT NULL")
+        earlier = last_seen.unresolved().where(in_reach(last_seen, reach_of(batch)))
+        compared = with_previous(stack(batch, earlier)).where("raw_id IS NOT NULL")
         with cached(compared.where(f"is_last OR {IS_REVISION}")) as news:
             # Alerts go first: a batch replayed between the two writes must still find the old rows.
             store.table(REVISION_ALERTS).append(revision_alerts(news), label)
@@ -87,8 +85,10 @@ def start_mismatch_alerts(
     quotes = store.table(PUSHED_QUOTES)
 
     def pair(batch: DataFrame, label: str) -> None:
-        unseen = batch.join(quotes.read(), "record_id", "left_anti").distinct()
+        is_near = sent_around(batch)
+        unseen = batch.join(quotes.read().where(is_near), "record_id", "left_anti").distinct()
         fresh = quotes.append(unseen, label)
-        store.table(PROVIDER_MISMATCHES).append(mismatches(fresh, quotes.read()), label)
+        pairs = mismatches(fresh, quotes.read().where(is_near))
+        store.table(PROVIDER_MISMATCHES).append(pairs, label)
 
     return start_batches(usable_quotes(feed), store, PROVIDER_MISMATCHES.name, pair, every)

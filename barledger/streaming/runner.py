@@ -6,10 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barledger.scaling.tasks import PARTITIONS_SETTING, task_count
 from barledger.sources.store import Store, Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_batches(
     rows: DataFrame,
@@ -51,16 +50,13 @@ def start_upserts(updates: DataFrame, table: Table, every: str | None = None) ->
 def _state_partitions(spark: SparkSession) -> Iterator[None]:
     """Fit the partitions of a stream that starts now to the cores, unless the session sets them.
 
-    A stream keeps the number it first started with, and adaptive execution cannot correct it. A
-    cluster may still be growing, so it never gets fewer than Spark's default.
+    A stream keeps the number it first started with, and adaptive execution cannot correct it.
     """
-    if spark.conf.get(_PARTITIONS, None) is not None:
+    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
         yield
         return
-    context = spark.sparkContext
-    least = 1 if context.master.startswith("local") else int(spark.conf.get(_PARTITIONS))
-    spark.conf.set(_PARTITIONS, max(least, context.defaultParallelism))
+    spark.conf.set(PARTITIONS_SETTING, task_count(spark))
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        spark.conf.unset(PARTITIONS_SETTING)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from barledger.scaling.hot_keys import HOT_KEY_ROWS_SETTING
+from barledger.scaling.reach import SMALL_TABLE_BYTES_SETTING
 from barledger.schemas import BAR, CURATED_BARS, SERIES
 from barledger.session import build_session
 from barledger.sources.store import Store
@@ -27,6 +28,7 @@ settings.load_profile("spark")
 # These make small tables take the paths of large ones, in a session that is not on UTC.
 AWKWARD_SETTINGS = {
     HOT_KEY_ROWS_SETTING: "12",
+    SMALL_TABLE_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
@@ -41,6 +43,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tables are too small to repay the optimising compiler, or compiling code twice.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

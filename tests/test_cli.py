@@ -8,10 +8,10 @@ import pytest
 
 from barledger.cli import main
 from barledger.operators.watchlist import STARTER_SYMBOLS
+from barledger.queries.snapshot import read_table
 from barledger.schemas import FEED_ROWS, SOURCE_FILES
 from barledger.sources.landing import read_landing_folder, write_landing_folder
 from barledger.sources.store import Store
-from barledger.sources.tables import read_table
 from tests.compare import assert_same_table
 from tests.rows import csv_bytes, frame, values
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barledger.models import bad_bars, direction, volatility
 from barledger.queries import models
+from barledger.queries.snapshot import read_table
 from barledger.schemas import BAR, CURATED_BARS, RAW_BARS, SERIES
-from barledger.sources.tables import read_table
 from tests.compare import assert_same_table, pandas_table, sorted_pandas
 from tests.rows import day, frame, series_rows, values
 

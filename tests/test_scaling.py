@@ -53,7 +53,9 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 def test_only_the_large_key_is_hot(skewed):
-    assert set(values(skewed.where(find_hot_keys(skewed, ["key"])), "key")) == {0}
+    hot = find_hot_keys(skewed, ["key"])
+    assert set(values(skewed.where(hot.condition), "key")) == {0}
+    assert hot.rows == 2000
     assert find_hot_keys(skewed.where("key > 0"), ["key"]) is None
 
 
@@ -76,7 +78,7 @@ def test_hot_keys_are_spread_in_proportion_to_their_size(spark, skewed):
 @pytest.mark.parametrize("backwards", [False, True])
 def test_a_hot_key_is_walked_in_blocks_with_the_same_result(skewed, configure, backwards):
     def walk() -> DataFrame:
-        timeline = Timeline(skewed, ["key"], ["id"], F.expr("id div 50"))
+        timeline = Timeline(skewed, ["key"], ["id"])
         return timeline.walk(skewed, F.expr("if(id % 70 = 0, id, NULL)"), backwards)
 
     in_blocks = walk()

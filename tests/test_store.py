@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from barledger.operators.merge import merge_changes, merged_with_actions
 from barledger.plans import catalog, derived, maintenance
-from barledger.queries.snapshot import REPAIR_RUN, working_store
+from barledger.queries.snapshot import REPAIR_RUN, read_table, working_store
 from barledger.schemas import CURATED_BARS, SOURCE_FILES, WATCHLIST
 from barledger.sources.store import FOLD_AFTER_UPSERTS, Store
-from barledger.sources.tables import read_table
 from tests.compare import assert_same_table
 from tests.rows import bars_of, frame, series_rows, values
 
@@ -30,7 +29,7 @@ def test_later_writes_win_by_key(spark, store, buckets):
     earlier = table.read()
     table.upsert(bars_of([3]))
     assert closes(store) == [3, 2, 1, 9]
-    table.merge(bars_of([4]))
+    table.replace(table.overlaid_with(bars_of([4])))
     assert closes(Store(spark, store.root)) == [4, 2, 1, 9]
     assert values(earlier, "close") == [1, 2, 2, 9]
     assert table.read().schema == CURATED_BARS.schema

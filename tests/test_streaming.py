@@ -6,9 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barledger.queries import streams_sql
-from barledger.queries.snapshot import working_store
+from barledger.queries.snapshot import read_table, working_store
 from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES, SYMBOL_RUNS
-from barledger.sources.tables import read_table
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
 from barledger.streaming.replay import StreamingJob, replay, waves_by
