@@ -1,11 +1,10 @@
-"""The command line: a subcommand for each job that an operator or a scheduler starts."""
+"""What each subcommand does. The docstring of a command is also its help text."""
 
 import argparse
-import logging
-import sys
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,45 +12,59 @@ from pyspark.sql import functions as F
 from barledger import schemas
 from barledger.audits.constraints import audit_tables
 from barledger.audits.reconciliation import layer_samples
-from barledger.operators.planning import OVERLAP_DAYS
 from barledger.operators.report import HEADING
 from barledger.operators.runlog import ATTEMPT_COUNTS
 from barledger.operators.watchlist import starter_symbols
-from barledger.plans import catalog, load, maintenance, watchlist
+from barledger.plans import catalog, derived, feed, load, maintenance, watchlist
 from barledger.plans.export import export_bars
-from barledger.plans.feed import load_feed
-from barledger.plans.fetch import DEFAULT_CONNECTIONS, fetch_files
+from barledger.plans.fetch import fetch_files
 from barledger.plans.report import write_report
 from barledger.plans.run import Run
-from barledger.session import build_session
-from barledger.sources.filesystem import Folder
+from barledger.queries.listing import queries_by_name
+from barledger.queries.models import SETTLING_DAYS
 from barledger.sources.landing import read_landing_folder, stream_landing_folder
 from barledger.sources.scratch import new_folder
 from barledger.sources.store import Store
-from barledger.sources.tables import read_parquet, table_path
+from barledger.sources.tables import read_parquet
+from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
+from barledger.streaming.runner import await_all
 
 # The console shows this many rows of a result. Whole results go to files.
 SHOWN_ROWS = 50
 
 Arguments = argparse.Namespace
 
-_TABLES = {spec.name: spec for spec in schemas.STORE_TABLES}
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if a load was refused, else 0."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("barledger").setLevel(logging.INFO)
-    spark = build_session()
-    adopted = _tables_in(Folder(spark, args.adopt)) if args.adopt else None
-    try:
-        args.command(Store(spark, args.store, adopted), args)
-    except load.LoadRefused as refusal:
-        print(f"barledger: {refusal}", file=sys.stderr)
-        return 1
-    return 0
+# The tables that jobs keep beside the core ones. SQL sees each once something has written it.
+SIDE_TABLES = [
+    load.OUTCOMES,
+    maintenance.STAGING_REBUILDS,
+    watchlist.REJECTED_COMMANDS,
+    feed.REJECTED_FEED_RECORDS,
+    feed.FAILED_FEED_SERIES,
+    derived.INDICATORS,
+    derived.BAR_VERSIONS,
+    derived.REFUSED_FILES,
+    derived.QUARANTINED_RECORDS,
+    bars.PUSHED_BARS,
+    bars.INVALID_PUSHES,
+    bars.LIVE_REPORT,
+    monitors.FEED_QUALITY,
+    monitors.FEED_ACTIVITY,
+    monitors.LOAD_MONITOR,
+    alerts.REVISION_ALERTS,
+    alerts.PROVIDER_MISMATCHES,
+]
+TABLES = {spec.name: spec for spec in schemas.STORE_TABLES + SIDE_TABLES}
+
+FEED_STREAMS = {
+    "bars": bars.start_bar_upserts,
+    "quarantine": bars.start_quarantine,
+    "report": bars.start_live_report,
+    "quality": monitors.start_feed_quality,
+    "activity": monitors.start_feed_activity,
+    "mismatches": alerts.start_mismatch_alerts,
+}
 
 
 def init_command(store: Store, args: Arguments) -> None:
@@ -64,13 +77,15 @@ def load_command(store: Store, args: Arguments) -> None:
     """Load every active series from its file. Repeat the clock to restart a run."""
     # The cache exists to save downloads. Of the files that have landed, the newest is always read.
     refresh = args.refresh or args.landing is not None
-    run = _run(args, refresh=refresh, full_history=args.full_history, only_failed=args.failed)
+    scope = {"symbols": tuple(args.symbol), "only_failed": args.failed}
+    run = _run(args, refresh=refresh, full_history=args.full_history, **scope)
     _seed(store, args)
     if args.url_template:
         files = fetch_files(store, run, args.url_template, args.connections)
     else:
         files = read_landing_folder(store.spark, args.landing)
-    load.run_load(store, files, run)
+    job = load.restate_corrected if args.corrected else load.run_load
+    job(store, files, run)
     _summarise(store, [run])
     if args.verbose:
         staged = store.staged_bars.read().where(F.col("run_id") == run.run_id)
@@ -80,7 +95,7 @@ def load_command(store: Store, args: Arguments) -> None:
 def load_feed_command(store: Store, args: Arguments) -> None:
     """Load a Parquet table of pushed records."""
     run = _run(args, job="feed")
-    load_feed(store, read_parquet(store.spark, [args.feed], schemas.FEED_ROWS.schema), run)
+    feed.load_feed(store, read_parquet(store.spark, [args.feed], schemas.FEED_ROWS.schema), run)
     _summarise(store, [run])
 
 
@@ -98,6 +113,20 @@ def watch_command(store: Store, args: Arguments) -> None:
     start_delivery_load(files, store, every=args.every, **_settings(args)).awaitTermination()
 
 
+def watch_feed_command(store: Store, args: Arguments) -> None:
+    """Keep live bars, the live report, monitors and alerts from a folder of pushed records."""
+    records = store.spark.readStream.schema(schemas.FEED_ROWS.schema).parquet(args.feed)
+    streams = [FEED_STREAMS[name] for name in args.only or FEED_STREAMS]
+    await_all([start(records, store, args.every) for start in streams])
+
+
+def screen_command(store: Store, args: Arguments) -> None:
+    """Store the unreadable files and faulty records of a landing folder, and count them."""
+    files = read_landing_folder(store.spark, args.landing)
+    _show(derived.screen_files(store, files).groupBy("verdict").count())
+    _show(derived.quarantine_records(store, files).groupBy("reason", "effect").count())
+
+
 def resume_command(store: Store, args: Arguments) -> None:
     """Finish the attempts that stopped runs left open, and close those runs."""
     run = Run.at(args.clock, job="repair")
@@ -111,6 +140,11 @@ def rebuild_command(store: Store, args: Arguments) -> None:
     maintenance.rebuild_curated(store, Run.at(args.clock, job="repair"), args.without_run)
 
 
+def thin_raw_command(store: Store, args: Arguments) -> None:
+    """Rewrite raw without the old rows that only repeat their bar."""
+    maintenance.thin_raw(store, Run.at(args.clock, job="repair"), args.keep_days)
+
+
 def add_command(store: Store, args: Arguments) -> None:
     """Add or reactivate symbols. The next load backfills the new ones."""
     watchlist.add_symbols(store, _requests(store, args, args.notes))
@@ -136,21 +170,37 @@ def export_command(store: Store, args: Arguments) -> None:
 def sql_command(store: Store, args: Arguments) -> None:
     """Run a SQL statement over the store's tables and views."""
     catalog.publish(store)
-    result = store.spark.sql(args.statement)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    for spec in SIDE_TABLES:
+        if store.folder.exists(spec.name):
+            store.table(spec).read().createOrReplaceTempView(spec.name)
+    _deliver(store.spark.sql(args.statement), args.out)
+
+
+def query_command(store: Store, args: Arguments) -> None:
+    """Run a ready-made query as of the clock. The store is only read."""
+    query, run = queries_by_name()[args.name], Run.at(args.clock)
+    last_settled_day = run.today - timedelta(days=SETTLING_DAYS)
+    offered = {
+        "run": run,
+        "clock": run.clock,
+        "moment": run.clock,
+        "today": run.today,
+        "last_day": last_settled_day,
+        "cutoff": args.cutoff or last_settled_day.replace(day=1),
+        "index": args.index,
+    }
+    taken = [name for name in inspect.signature(query).parameters if offered.get(name)]
+    _deliver(query(store.spark, store.root, **{name: offered[name] for name in taken}), args.out)
 
 
 def audit_command(store: Store, args: Arguments) -> None:
     """Count the violations of every declared rule."""
-    _show(audit_tables({name: store.table(spec).read() for name, spec in _TABLES.items()}))
+    _show(audit_tables({spec.name: store.table(spec).read() for spec in schemas.STORE_TABLES}))
 
 
 def compact_command(store: Store, args: Arguments) -> None:
     """Rewrite a table as one folder, which is the fastest to read."""
-    store.table(_TABLES[args.table]).compact(args.buckets)
+    store.table(TABLES[args.table]).compact(args.buckets)
 
 
 def obsolete_command(store: Store, args: Arguments) -> None:
@@ -158,91 +208,6 @@ def obsolete_command(store: Store, args: Arguments) -> None:
     print(*store.obsolete_folders(), sep="\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barledger", description="Keep a store of market bars.")
-    parser.add_argument("--store", required=True, help="the store's folder")
-    parser.add_argument(
-        "--clock",
-        type=_moment,
-        default=datetime.now(UTC).replace(microsecond=0),
-        help="the time to stamp rows with, in ISO format and by default in UTC (default: now)",
-    )
-    parser.set_defaults(adopt=None)
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Callable[[Store, Arguments], None]) -> argparse.ArgumentParser:
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    init = add("init", init_command)
-    init.add_argument("--adopt", help="a folder of <table>.parquet to start from, read in place")
-
-    files = _with_run_options(add("load", load_command))
-    source = files.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help="read the newest files of this landing folder")
-    source.add_argument("--url-template", help="download from here; takes {provider} and {symbol}")
-    files.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
-    files.add_argument("--refresh", action="store_true", help="download even what is cached")
-    files.add_argument("--full-history", action="store_true", help="ignore the watermarks")
-    files.add_argument("--failed", action="store_true", help="only series that failed last time")
-    files.add_argument("--verbose", action="store_true", help="show samples of raw and staging")
-    files.add_argument("--run-id", help="default: made from the clock")
-
-    feed = _with_run_options(add("load-feed", load_feed_command))
-    feed.add_argument("feed")
-    feed.add_argument("--run-id", help="default: made from the clock")
-
-    _with_run_options(add("catch-up", catch_up_command)).add_argument("landing")
-    watch = _with_run_options(add("watch", watch_command))
-    watch.add_argument("landing")
-    watch.add_argument("--every", help="such as '1 minute' (default: stop when caught up)")
-
-    add("resume", resume_command)
-    add("rebuild", rebuild_command).add_argument("--without-run", action="append", default=[])
-
-    _with_symbols(add("add", add_command)).add_argument("--notes")
-    _with_symbols(add("remove", remove_command))
-
-    add("report", report_command).add_argument("--out", help="a new folder for the text")
-    add("export", export_command).add_argument("out", help="a new folder")
-    statement = add("sql", sql_command)
-    statement.add_argument("statement")
-    statement.add_argument("--out", help="a new folder for the whole result, as Parquet")
-
-    add("audit", audit_command)
-    add("obsolete", obsolete_command)
-    compact = add("compact", compact_command)
-    compact.add_argument("table", choices=list(_TABLES))
-    compact.add_argument("--buckets", type=int, help="lay bars out in this many buckets of series")
-    return parser
-
-
-def _with_run_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    parser.add_argument("--provider", help="only this provider, which gets starter symbols if new")
-    parser.add_argument("--overlap-days", type=int, default=OVERLAP_DAYS)
-    parser.add_argument("--environment", default="dev", help="the last part of run ids")
-    return parser
-
-
-def _with_symbols(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    parser.add_argument("provider")
-    parser.add_argument("symbols", nargs="+")
-    return parser
-
-
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
-def _tables_in(folder: Folder) -> dict[str, str]:
-    present = [spec for name, spec in _TABLES.items() if folder.exists(f"{name}.parquet")]
-    if not present:
-        raise FileNotFoundError(f"{folder.path} holds none of the store's tables")
-    return {spec.name: table_path(folder.path, spec) for spec in present}
-
-
 def _settings(args: Arguments) -> dict:
     return {name: getattr(args, name) for name in ("provider", "overlap_days", "environment")}
 
@@ -271,5 +236,12 @@ def _summarise(store: Store, runs: Sequence[Run]) -> None:
     _show(load.run_outcomes(store, runs).groupBy(outcome).agg(*counts).orderBy(outcome))
 
 
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)

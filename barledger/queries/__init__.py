@@ -1,6 +1,6 @@
 """Ready-made queries: each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds a snapshot of a store and its inputs, one ``<table>.parquet`` each, and is only
-read. A query that changes tables does so in a fresh store under ``spark.checkpoint.dir``, which
-starts from the snapshot. Beside each module, ``*_sql.py`` states the same results in DuckDB SQL.
+``data_dir`` is a store, or a snapshot of one and its inputs with one ``<table>.parquet`` each. It
+is only read: a query that changes tables does so in a new store under ``spark.checkpoint.dir``,
+which starts from the same rows. Beside each module, ``*_sql.py`` states its results in DuckDB SQL.
 """

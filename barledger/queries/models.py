@@ -1,19 +1,20 @@
 """Fitted models and their scores."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.models import bad_bars, direction, garch, segments, volatility
 from barledger.models import revision_risk as revision_model
-from barledger.queries.snapshot import read_table
+from barledger.queries.snapshot import EOD_RUN, read_table
 from barledger.schemas import CURATED_BARS, RAW_BARS
 from barledger.sources.scratch import new_folder
 
 TRAINING_CUTOFF = date(2024, 6, 1)
 
-# Later bars have not had the time to be revised, so their outcome is not known.
-LAST_SETTLED_DAY = date(2024, 6, 14)
+# Younger bars have not had the time to be revised, so their outcome is not known.
+SETTLING_DAYS = 14
+LAST_SETTLED_DAY = EOD_RUN.today - timedelta(days=SETTLING_DAYS)
 
 
 def volatility_forecast(

@@ -17,7 +17,7 @@ from barledger.sources.store import Table
 SMALL_TABLE_BYTES_SETTING = "spark.barledger.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 256 << 20
 
-# The date serves all but this share of the series. No list has more than this many, of 8 bytes each.
+# The date serves all but this share of the series, and no list is longer than this: 32 MB of keys.
 LISTED_SHARE = 0.25
 MAX_LISTED_SERIES = 4_000_000
 

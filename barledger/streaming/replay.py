@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barledger.functions.dates import utc_date
 from barledger.sources.scratch import new_folder
 from barledger.sources.store import Store
+from barledger.streaming.runner import await_all
 
 WAVES = 3
 
@@ -26,8 +27,7 @@ def replay(waves: Sequence[DataFrame], store: Store, *jobs: StreamingJob) -> Non
     for wave in waves:
         wave.write.mode("append").parquet(inbox)
         stream = store.spark.readStream.schema(wave.schema).parquet(inbox)
-        for query in [start(stream, store) for start in jobs]:
-            query.awaitTermination()
+        await_all([start(stream, store) for start in jobs])
 
 
 def waves_by(rows: DataFrame, time: str, order: str | None = None) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Start a stream that writes to a store and keeps its progress beside it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,17 @@ def start_upserts(updates: DataFrame, table: Table, every: str | None = None) ->
     return start_batches(updates, table.store, table.spec.name, upsert, every)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession) -> Iterator[None]:
     """Fit the partitions of a stream that starts now to the cores, unless the session sets them.

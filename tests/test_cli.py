@@ -8,12 +8,13 @@ import pytest
 
 from barledger.cli import main
 from barledger.operators.watchlist import STARTER_SYMBOLS
+from barledger.queries.listing import queries_by_name, summary_of
 from barledger.queries.snapshot import read_table
 from barledger.schemas import FEED_ROWS, SOURCE_FILES
 from barledger.sources.landing import read_landing_folder, write_landing_folder
 from barledger.sources.store import Store
 from tests.compare import assert_same_table
-from tests.rows import csv_bytes, frame, values
+from tests.rows import bars_of, csv_bytes, frame, values
 
 FIRST, SECOND = "2024-01-02,10,11,9,10,1000", "2024-01-03,10,11,9,11,1000"
 
@@ -49,6 +50,7 @@ def test_add_load_report_and_remove(cli, tmp_path):
     assert "AAA.US" not in cli("report", "--out", tmp_path / "report")
     cli("compact", "curated_bars", "--buckets", 2)
     assert "curated_bars/000001.upsert" in cli("obsolete")
+    cli("thin-raw")
     cli("rebuild")
     assert "|11.0 " in cli("sql", "SELECT latest_close FROM latest_close")
     assert "|true " in cli("export", tmp_path / "export")
@@ -87,6 +89,50 @@ def test_pushed_records_reach_curated(cli, store, tmp_path):
     assert values(store.curated_bars.read(), "last_run_id") == ["20240103T000000Z_push_test"]
 
 
+def test_a_load_keeps_to_the_symbols_it_is_given(cli, store, tmp_path):
+    cli("add", "demo", "AAA.US", "BBB.US")
+    land(tmp_path / "landing", "2024-01-02", csv_bytes(FIRST))
+    cli("load", "--landing", tmp_path / "landing", "--symbol", "AAA.US")
+    assert values(store.symbol_runs.read(), "provider_symbol", "ins") == [("AAA.US", 1)]
+
+    land(tmp_path / "landing", "2024-01-03", csv_bytes("2023-06-01,1,1,1,1,1", FIRST))
+    for day in (4, 5):
+        cli("load", "--landing", tmp_path / "landing", "--corrected", day=day)
+    assert values(store.symbol_runs.read(), "provider_symbol", "ins") == [("AAA.US", 1)] * 2
+
+
+def test_a_watched_feed_fills_tables_that_sql_can_read(cli, tmp_path):
+    records = [{}, {"provider": "other", "close_text": "12.5"}, {"low_text": "11"}]
+    frame(FEED_ROWS, records).write.parquet(str(tmp_path / "feed"))
+    cli("watch-feed", tmp_path / "feed")
+    assert "|12.5 " in cli("sql", "SELECT close_b FROM provider_mismatches")
+    assert "high_below_low" in cli("sql", "SELECT reason FROM invalid_pushes")
+
+
+def test_screening_counts_what_a_load_would_refuse_or_drop(cli, tmp_path):
+    land(tmp_path / "landing", "2024-01-02", csv_bytes(FIRST, FIRST))
+    land(tmp_path / "landing", "2024-01-03", b"No data")
+    printed = cli("screen", tmp_path / "landing")
+    assert "bad_header" in printed and "repeated_date" in printed
+
+
+def test_queries_run_on_the_store_as_of_the_clock_and_leave_it_alone(cli, store):
+    cli("add", "demo", "AAA.US")
+    store.curated_bars.upsert(bars_of([10, 8]))
+    assert "|2024-01-09|" in cli("query", "fetch_plan", day=9)
+    assert "|missing|" in cli("query", "watermark_repair")
+    assert store.watermarks.labels() == []
+
+
+def test_the_help_and_the_catalogue_describe_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    helped = capsys.readouterr().out
+    for name, query in queries_by_name().items():
+        assert summary_of(query) in helped and f"`{name}`" in catalogue
+
+
 def test_an_adopted_store_can_be_resumed(spark, data_root, tmp_path):
     root = str(tmp_path / "adopted")
     assert main(["--store", root, "init", "--adopt", str(data_root / "sf0.001")]) == 0

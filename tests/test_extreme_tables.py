@@ -5,17 +5,20 @@ import math
 import pytest
 
 from barledger.queries import analyses, audits, intake, models, reports, upkeep, watchlists
-from tests.listing import queries_of
+from barledger.queries.listing import queries_of
 from tests.odd_snapshot import odd_tables, write_snapshot
+from tests.side_by_side import started_queries
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_snapshot(tmp_path_factory.mktemp("empty"), {})
+    with started_queries(request, spark, folder) as results:
+        yield results
 
 
 @pytest.fixture(scope="module")
-def extreme_dir(tmp_path_factory) -> str:
+def extreme_results(request, spark, tmp_path_factory):
     tables = odd_tables(seed=2)
     extremes = [
         {"close": math.inf},
@@ -26,17 +29,19 @@ def extreme_dir(tmp_path_factory) -> str:
     ]
     for bar, extreme in zip(tables["curated_bars"], 5 * extremes):
         bar.update(extreme)
-    return write_snapshot(tmp_path_factory.mktemp("extreme"), tables)
+    folder = write_snapshot(tmp_path_factory.mktemp("extreme"), tables)
+    with started_queries(request, spark, folder) as results:
+        yield results
 
 
 @pytest.mark.parametrize(
     "query", queries_of(analyses, audits, intake, models, reports, upkeep, watchlists)
 )
-def test_empty_tables_give_no_rows_or_only_zero_counts(spark, empty_dir, query):
-    rows = query(spark, empty_dir).collect()
+def test_empty_tables_give_no_rows_or_only_zero_counts(empty_results, query):
+    rows = [row.values() for row in empty_results[query].result().to_pylist()]
     assert not any(value for row in rows for value in row if not isinstance(value, str))
 
 
 @pytest.mark.parametrize("query", queries_of(analyses, models, reports))
-def test_extreme_prices_stop_no_query(spark, extreme_dir, query):
-    assert query(spark, extreme_dir).toArrow().num_rows
+def test_extreme_prices_stop_no_query(extreme_results, query):
+    assert extreme_results[query].result().num_rows

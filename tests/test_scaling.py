@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barledger.operators.indicators import tech_indicators
 from barledger.operators.merge import merge_changes
+from barledger.operators.records import sift_files
 from barledger.queries import analyses, reports
 from barledger.queries.snapshot import working_store
 from barledger.scaling.components import connected_components
@@ -20,9 +21,11 @@ from barledger.scaling.hot_keys import (
     salted_join,
 )
 from barledger.scaling.numbering import number_rows
+from barledger.scaling.reach import SMALL_TABLE_BYTES_SETTING, in_reach
 from barledger.scaling.timeline import Timeline
+from barledger.schemas import CURATED_BARS, SOURCE_FILES, SYMBOL_RUNS
 from tests.compare import assert_same_table
-from tests.rows import values
+from tests.rows import day, frame, series_rows, values
 
 
 @pytest.fixture
@@ -52,6 +55,19 @@ def largest_task_share(rows: DataFrame) -> float:
     return sizes.max() / sizes.sum()
 
 
+def shuffles_above(plan: str, marker: str) -> list[int]:
+    """For each line of a plan that has the marker, the number of exchanges it feeds into."""
+    depths_of_open_shuffles, counts = [], []
+    for line in re.findall(r"^[ :]*[+:]- .*", plan, re.MULTILINE):
+        depth = re.search(r"\w", line).start()
+        depths_of_open_shuffles = [above for above in depths_of_open_shuffles if above < depth]
+        if "Exchange" in line:
+            depths_of_open_shuffles.append(depth)
+        if marker in line:
+            counts.append(len(depths_of_open_shuffles))
+    return counts
+
+
 def test_only_the_large_key_is_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
     assert set(values(skewed.where(hot.condition), "key")) == {0}
@@ -103,6 +119,52 @@ def test_a_prefilter_keeps_very_old_dates(spark):
     assert prefilter(days, days, "day").count() == 2
 
 
+@pytest.fixture
+def month_of_bars(store, skewed, configure):
+    """A table with 30 bars of each of the series A to I, which does not count as small."""
+    configure({SMALL_TABLE_BYTES_SETTING: "0"})
+    rows = [row for symbol in "ABCDEFGHI" for row in series_rows([1] * 30, symbol)]
+    store.curated_bars.append(frame(CURATED_BARS, rows))
+    return store.curated_bars
+
+
+def reaching(**first_days: int) -> DataFrame:
+    rows = [{"provider_symbol": symbol, "date_from": day(n)} for symbol, n in first_days.items()]
+    return frame(SYMBOL_RUNS, rows)
+
+
+@pytest.mark.parametrize(
+    ("max_listed", "bars_kept"),
+    [
+        (8, [28, 28, 5, 5, 5, 5, 5, 5]),
+        (2, [28, 28, 5, 5, 5, 5, 5, 5, 5]),
+        (1, [28, 20, 20, 20, 20, 20, 20, 20, 20]),
+        (0, [28] * 9),
+    ],
+)
+def test_a_shorter_list_of_series_lets_more_history_through(month_of_bars, max_listed, bars_kept):
+    reach = reaching(A=2, B=10, C=25, D=25, E=25, F=25, G=25, H=29)
+    kept = month_of_bars.read().where(in_reach(month_of_bars, reach, max_listed))
+    sizes = values(kept.groupBy("provider_symbol").count(), "provider_symbol", "count")
+    assert [size for _, size in sizes] == bars_kept
+
+
+def test_old_history_is_cut_before_any_shuffle(month_of_bars, plan_of):
+    month_of_bars.upsert(frame(CURATED_BARS, series_rows([2], "A")))
+    reached = in_reach(month_of_bars, reaching(A=2, B=25, C=25, D=25))
+    plan = plan_of(month_of_bars.read().where(reached))
+    cuts = shuffles_above(plan, "ExistenceJoin")
+    assert cuts and set(cuts) == set(shuffles_above(plan, "FileScan"))
+    assert len(re.findall(r"BroadcastHashJoin .* ExistenceJoin", plan)) == len(cuts)
+    assert month_of_bars.read().where(in_reach(month_of_bars, reaching())).isEmpty()
+
+
+def test_records_are_not_shuffled_once_their_files_have_been(skewed, plan_of):
+    attempts = frame(SYMBOL_RUNS, [{}, {"ins": 1}]).withColumn("file_id", F.col("ins"))
+    plan = plan_of(sift_files(attempts, frame(SOURCE_FILES, [{}])))
+    assert shuffles_above(plan, "posexplode") == [0]
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark, skewed):
     chain = np.random.default_rng(0).permutation(200).tolist()
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 999)], (300, 300)]
@@ -142,15 +204,7 @@ def test_rank_filters_cut_rows_before_the_shuffle(spark, data_dir, plan_of, quer
 
 def test_bucketed_bars_are_merged_and_read_without_being_shuffled(spark, data_dir, skewed, plan_of):
     def shuffles_the_buckets(rows: DataFrame) -> bool:
-        depths_of_open_shuffles = []
-        for line in plan_of(rows).strip().splitlines():
-            depth = re.search(r"\w", line).start()
-            depths_of_open_shuffles = [above for above in depths_of_open_shuffles if above < depth]
-            if "Exchange" in line:
-                depths_of_open_shuffles.append(depth)
-            if "default.barledger_" in line and depths_of_open_shuffles:
-                return True
-        return False
+        return any(shuffles_above(plan_of(rows), "default.barledger_"))
 
     store = working_store(spark, data_dir)
     store.curated_bars.compact(buckets=8)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from barledger.audits.revisions import curated_from_raw
 from barledger.operators.merge import merge_changes, merged_with_actions
 from barledger.plans import catalog, derived, maintenance
 from barledger.queries.snapshot import REPAIR_RUN, read_table, working_store
-from barledger.schemas import CURATED_BARS, SOURCE_FILES, WATCHLIST
-from barledger.sources.store import FOLD_AFTER_UPSERTS, Store
+from barledger.schemas import CURATED_BARS, RUNS, SOURCE_FILES, WATCHLIST
+from barledger.sources.store import APPEND, FOLD_AFTER_UPSERTS, FULL, Store, Write
 from tests.compare import assert_same_table
 from tests.rows import bars_of, frame, series_rows, values
 
@@ -63,6 +64,36 @@ def test_a_write_that_fails_leaves_the_old_table(store):
     assert not store.curated_bars.has("run")
 
 
+def test_a_commit_publishes_nothing_that_comes_after_a_failed_write(store):
+    def commit(close) -> None:
+        store.commit(
+            Write(store.watchlist, APPEND, frame(WATCHLIST, [{}]), "run"),
+            Write(store.curated_bars, FULL, bars_of([1]).withColumn("close", close), "run"),
+            Write(store.runs, APPEND, frame(RUNS, [{}]), "run"),
+        )
+
+    def sizes() -> list[int]:
+        return [table.read().count() for table in (store.watchlist, store.curated_bars, store.runs)]
+
+    with pytest.raises(Exception, match="disk full"):
+        commit(F.raise_error("disk full").cast("double"))
+    assert sizes() == [1, 0, 0]
+    commit(F.lit(2.0))
+    assert sizes() == [1, 1, 1]
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_a_branch_starts_from_the_current_rows_and_then_goes_its_own_way(store, tmp_path, buckets):
+    store.curated_bars.append(bars_of([1, 1, 1]))
+    store.curated_bars.compact(buckets)
+    store.curated_bars.upsert(bars_of([2, 2]))
+    branch = store.branch(str(tmp_path / "branch"))
+    branch.curated_bars.upsert(bars_of([3]))
+    store.curated_bars.upsert(bars_of([4]))
+    assert closes(Store(store.spark, branch.root)) == [3, 2, 1]
+    assert closes(store) == [4, 2, 1]
+
+
 def test_a_write_that_another_job_overtakes_is_not_published(spark, store, monkeypatch):
     write = DataFrameWriter.parquet
 
@@ -132,6 +163,14 @@ def test_repairs_store_what_they_report_and_leave_nothing_to_repair(spark, odd_d
     assert 0 not in values(maintenance.close_finished_runs(store), "pending")
 
 
+def test_thinned_raw_is_smaller_and_rebuilds_the_same_curated_table(spark, odd_dir):
+    store = working_store(spark, odd_dir)
+    raw = store.raw_bars.read()
+    thinned = maintenance.thin_raw(store, REPAIR_RUN, keep_days=0)
+    assert thinned.count() < 0.7 * raw.count()
+    assert_same_table(curated_from_raw(store.raw_bars.read()), curated_from_raw(raw))
+
+
 def test_refreshed_indicators_equal_a_full_recomputation(spark, odd_dir):
     store = working_store(spark, odd_dir)
     derived.build_indicators(store)
