@@ -116,6 +116,8 @@ def watch_command(store: Store, args: Arguments) -> None:
 def watch_feed_command(store: Store, args: Arguments) -> None:
     """Keep live bars, the live report, monitors and alerts from a folder of pushed records."""
     records = store.spark.readStream.schema(schemas.FEED_ROWS.schema).parquet(args.feed)
+    if args.max_lateness:
+        records = records.withWatermark("sent_at", args.max_lateness)
     streams = [FEED_STREAMS[name] for name in args.only or FEED_STREAMS]
     await_all([start(records, store, args.every) for start in streams])
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import FLOOR_DATE, date_literal
-from barledger.functions.frames import sql
 from barledger.functions.text import URL_TEMPLATE, series_file_name, series_url
 from barledger.operators.payloads import download_refusal
-from barledger.schemas import BY_FILE, BY_SERIES, FILE, SERIES
+from barledger.schemas import BY_FILE, BY_SERIES, SERIES
 
 # Each load rereads this many calendar days before the watermark, to catch late corrections.
 OVERLAP_DAYS = 10
@@ -17,7 +16,6 @@ OVERLAP_DAYS = 10
 # A cached file is reused only if it has more bytes than this.
 TRIVIAL_FILE_BYTES = 100
 
-_NEWEST = "struct(landed_at, file_id)"
 _REUSABLE = f"cached_bytes > {TRIVIAL_FILE_BYTES}"
 
 
@@ -63,29 +61,29 @@ def delivery_of(files: DataFrame, day: date) -> DataFrame:
     return files.where(F.col("delivery_date") == date_literal(day))
 
 
-def newest_files(files: DataFrame) -> DataFrame:
-    """The ``file_id`` that landed last under each name. No payload is read."""
-    return files.groupBy(BY_FILE).agg(F.expr(f"max({_NEWEST}).file_id AS file_id"))
+def newest_files(files: DataFrame, *also: str) -> DataFrame:
+    """The ``file_id`` and ``delivery_date`` of the file that landed last under each name.
+
+    ``also`` names further columns to take from it. No payload is read.
+    """
+    taken = ["file_id", "delivery_date", *also]
+    newest = files.groupBy(BY_FILE).agg(F.max(F.struct("landed_at", *taken)).alias("newest"))
+    return newest.selectExpr(*BY_FILE, *[f"newest.{name}" for name in taken])
 
 
 def cached_files(files: DataFrame, today: date) -> DataFrame:
     """The cache as of today: the newest earlier download of each name that brought data."""
-    return (
+    downloads = (
         files.where(F.col("delivery_date") < date_literal(today))
         .where(download_refusal().isNull())
-        .selectExpr(*FILE, "file_id", "landed_at", "bigint(length(content)) AS size")
-        .groupBy(BY_FILE)
-        .agg(
-            *sql(
-                f"max({_NEWEST}).file_id AS cached_file_id",
-                f"max_by(size, {_NEWEST}) AS cached_bytes",
-            )
-        )
+        .withColumn("cached_bytes", F.length("content").cast("long"))
     )
+    names = {"file_id": "cached_file_id", "delivery_date": "cached_on"}
+    return newest_files(downloads, "cached_bytes").withColumnsRenamed(names)
 
 
 def choose_files(series: DataFrame, files: DataFrame, today: date, refresh: bool) -> DataFrame:
-    """Add the ``file_id`` that each series reads, null if there is none, and its ``source``.
+    """Add the ``file_id`` that each series reads, if any, its ``delivery_date`` and ``source``.
 
     With ``refresh`` that is the newest file. Without, a usable cached file is reused however old
     it is, and only the other series take today's download.
@@ -99,6 +97,7 @@ def choose_files(series: DataFrame, files: DataFrame, today: date, refresh: bool
         .selectExpr(
             *named.columns,
             f"if({_REUSABLE}, cached_file_id, file_id) AS file_id",
+            f"if({_REUSABLE}, cached_on, delivery_date) AS delivery_date",
             f"if({_REUSABLE}, 'reuse', 'fetch') AS source",
         )
     )

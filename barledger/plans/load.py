@@ -20,7 +20,7 @@ from barledger.operators.payloads import readable_files
 from barledger.operators.watchlist import active_series
 from barledger.plans.run import Run
 from barledger.plans.watchlist import seed_defaults
-from barledger.scaling.reach import in_reach, reach_of
+from barledger.scaling.reach import in_reach, is_large, is_read_by, reach_of
 from barledger.schemas import (
     BAR_TYPES,
     BOOLEAN,
@@ -93,7 +93,10 @@ def run_load(
         require_series(series, run)
         windows = load_windows(store, run, series)
         log_attempts(store, planning.choose_files(windows, files, run.today, run.refresh), run)
-    finish_run(store, records.sift_files(logged_attempts(store, run), files), run, stop_after)
+    attempts = logged_attempts(store, run)
+    if is_large(store.curated_bars):
+        files = files.where(is_read_by(attempts))
+    finish_run(store, records.sift_files(attempts, files), run, stop_after)
 
 
 def catch_up(

@@ -1,8 +1,11 @@
-"""Keep old history out of the shuffle when new bars are compared with stored ones.
+"""Keep old history out of a load's shuffles.
 
-Most series of a load want only their last days, but a few are new, stale or restated and reach back
-for years. So no single date can cut the stored bars, and a date for every series is too much to
-broadcast. Here one date serves most series, and only the few that reach further are listed.
+Most series want only their last days and today's file, but a few are new, stale or restated and
+reach back for years. So no single date can cut the stored bars or files, and a date for every
+series is too much to broadcast. Here one date serves most, and only the others are listed.
+
+Each condition may keep more rows than are wanted, so it goes ahead of a join and does not replace
+it. Catalyst pushes it down to the scans.
 """
 
 from itertools import accumulate
@@ -17,9 +20,14 @@ from barledger.sources.store import Table
 SMALL_TABLE_BYTES_SETTING = "spark.barledger.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 256 << 20
 
-# The date serves all but this share of the series, and no list is longer than this: 32 MB of keys.
+# The date serves all but this share of the keys, and no list is longer than this: 32 MB of keys.
 LISTED_SHARE = 0.25
-MAX_LISTED_SERIES = 4_000_000
+MAX_LISTED_KEYS = 4_000_000
+
+
+def is_large(table: Table) -> bool:
+    small = table.store.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
+    return table.is_larger_than(int(small))
 
 
 def reach_of(bars: DataFrame) -> DataFrame:
@@ -27,33 +35,41 @@ def reach_of(bars: DataFrame) -> DataFrame:
     return bars.groupBy(BY_SERIES).agg(F.min("trading_date").alias("date_from"))
 
 
-def in_reach(table: Table, reach: DataFrame, max_listed: int = MAX_LISTED_SERIES) -> Column:
-    """A condition on the table's bars that keeps those from each series' ``date_from`` on.
+def in_reach(table: Table, reach: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column:
+    """A condition on the table's bars that keeps those from each series' ``date_from`` on."""
+    if not is_large(table):
+        return F.lit(True)
+    # A hash stands for each series. One that collides only lets a few more bars through.
+    series = F.xxhash64(*SERIES)
+    return _recent_or_listed(series, "trading_date", reach.select(series, "date_from"), max_listed)
+
+
+def is_read_by(attempts: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column:
+    """A condition on source files that keeps the one that each attempt has chosen."""
+    chosen = attempts.where("file_id IS NOT NULL").select("file_id", "delivery_date")
+    return _recent_or_listed(F.col("file_id"), "delivery_date", chosen, max_listed)
+
+
+def _recent_or_listed(key: Column, date: str, wanted: DataFrame, max_listed: int) -> Column:
+    """Keep each ``wanted`` key, which is a long, from the date beside it on.
 
-    It may keep others too, so it goes ahead of a join and does not replace it. Catalyst pushes it
-    down to the scans. However many series reach far back, the list keeps its bound: the date moves
-    back instead.
+    The keys are counted before any is broadcast. However many reach far back, the list keeps its
+    bound: the date moves back instead.
     """
-    small = reach.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-    if not table.is_larger_than(int(small)):
-        return F.lit(True)
+    wanted = wanted.toDF("key", "since")
     # At most one row per calendar day.
-    series_by_day = sorted(reach.groupBy(F.unix_date("date_from")).count().collect())
-    if not series_by_day:
+    keys_by_day = sorted(wanted.groupBy(F.unix_date("since")).count().collect())
+    if not keys_by_day:
         return F.lit(False)
 
-    days, sizes = zip(*series_by_day)
+    days, sizes = zip(*keys_by_day)
     room = min(max_listed, LISTED_SHARE * sum(sizes))
     usual_day = next(day for day, reached in zip(days, accumulate(sizes)) if reached > room)
     earliest, usual = (F.date_from_unix_date(F.lit(day)) for day in (days[0], usual_day))
 
-    day = F.col("trading_date")
-    far_reaching = reach.where(F.col("date_from") < usual)
-    dated = (day >= earliest) & ((day >= usual) | _is_among(far_reaching))
-    return dated & _is_among(reach) if sum(sizes) <= max_listed else dated
-
+    def is_among(listed: DataFrame) -> Column:
+        return key.isin(F.broadcast(listed.select("key")))
 
-def _is_among(counted_series: DataFrame) -> Column:
-    """A hash stands for each series. One that collides only lets a few more bars through."""
-    series = F.xxhash64(*SERIES)
-    return series.isin(F.broadcast(counted_series.select(series)))
+    far_reaching = wanted.where(F.col("since") < usual)
+    dated = (F.col(date) >= earliest) & ((F.col(date) >= usual) | is_among(far_reaching))
+    return dated & is_among(wanted) if sum(sizes) <= max_listed else dated

@@ -95,6 +95,9 @@ def _block_number(rows: DataFrame, hot: HotKeys, order: list[str]) -> Column:
     # As JSON, values of any type come back unchanged by Python's time zone and calendar.
     texts = [text for (text,) in sample.select(F.to_json(place)).collect()]
     starts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema)))
+    if len(order) == 1:
+        # Plain values compare much faster than structs.
+        place, starts = place[order[0]], starts[order[0]]
     strides = [1 << bit for bit in range(len(texts).bit_length(), -1, -1)]
 
     def advance(passed: Column, stride: Column) -> Column:

@@ -190,7 +190,7 @@ SYMBOL_RUNS = TableSpec(
         started_at=TIMESTAMP,
         ended_at=TIMESTAMP,
     ),
-    remarks=dict(source=STRING, file_id=LONG),
+    remarks=dict(source=STRING, file_id=LONG, delivery_date=DATE),
 )
 
 STORE_TABLES = [RAW_BARS, STAGED_BARS, CURATED_BARS, WATERMARKS, WATCHLIST, RUNS, SYMBOL_RUNS]

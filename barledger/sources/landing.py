@@ -7,6 +7,7 @@ Names are percent-encoded, and one too long for a file system continues in a sub
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -16,11 +17,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barledger.functions.frames import stack
 from barledger.scaling.tasks import task_count
 from barledger.sources.filesystem import Folder
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_LAYOUT = r"/delivery_date=([^/]+)/provider=([^/]*)/(?:(-?[0-9]+)@)?([^/]*)\z"
+_DELIVERY = re.compile("delivery_date=([^/]+)")
+_LAYOUT = rf"/{_DELIVERY.pattern}/provider=([^/]*)/(?:(-?[0-9]+)@)?([^/]*)\z"
 _NAME_LIMIT = 200
 _CONTINUED = "/~"
 
@@ -51,9 +54,21 @@ def write_landing_folder(files: DataFrame, root: str) -> None:
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``root``, or under one delivery of it, as ``schemas.SOURCE_FILES``."""
-    # Spark would start a task for every 32 files, however small they are.
-    return _as_source_files(_listing(spark.read, root)).coalesce(task_count(spark))
+    """The files under ``root``, or under one delivery of it, as ``schemas.SOURCE_FILES``.
+
+    Each delivery is a scan of its own with a constant date, so a filter on ``delivery_date`` leaves
+    the files of the others unopened.
+    """
+
+    def scan(path: str) -> DataFrame:
+        # Spark would start a task for every 32 files, however small they are.
+        return _as_source_files(_listing(spark.read, path)).coalesce(task_count(spark))
+
+    deliveries = [
+        scan(f"{root}/{name[0]}").withColumn("delivery_date", F.lit(name[1]).try_cast("date"))
+        for name in filter(None, map(_DELIVERY.fullmatch, Folder(spark, root).names()))
+    ]
+    return stack(*deliveries) if deliveries else scan(root)
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -104,7 +104,7 @@ def test_a_load_keeps_to_the_symbols_it_is_given(cli, store, tmp_path):
 def test_a_watched_feed_fills_tables_that_sql_can_read(cli, tmp_path):
     records = [{}, {"provider": "other", "close_text": "12.5"}, {"low_text": "11"}]
     frame(FEED_ROWS, records).write.parquet(str(tmp_path / "feed"))
-    cli("watch-feed", tmp_path / "feed")
+    cli("watch-feed", tmp_path / "feed", "--max-lateness", "7 days")
     assert "|12.5 " in cli("sql", "SELECT close_b FROM provider_mismatches")
     assert "high_below_low" in cli("sql", "SELECT reason FROM invalid_pushes")
 
@@ -152,3 +152,12 @@ def test_payloads_survive_a_landing_folder_whatever_their_names(spark, odd_dir,
     write_landing_folder(files, root)
     landed = read_landing_folder(spark, root).drop("landed_at")
     assert_same_table(landed, files.where("length(content) > 0").drop("landed_at"))
+
+
+def test_a_filter_on_the_delivery_date_scans_only_that_delivery(spark, tmp_path):
+    for delivered in ("2024-01-02", "2024-01-03"):
+        land(tmp_path, delivered, csv_bytes(FIRST))
+    files = read_landing_folder(spark, str(tmp_path))
+    assert len(files.inputFiles()) == 2
+    assert len(files.where("delivery_date > DATE '2024-01-02'").inputFiles()) == 1
+    assert read_landing_folder(spark, str(tmp_path / "delivery_date=2024-01-02")).count() == 1

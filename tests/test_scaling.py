@@ -21,11 +21,11 @@ from barledger.scaling.hot_keys import (
     salted_join,
 )
 from barledger.scaling.numbering import number_rows
-from barledger.scaling.reach import SMALL_TABLE_BYTES_SETTING, in_reach
+from barledger.scaling.reach import SMALL_TABLE_BYTES_SETTING, in_reach, is_read_by
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import CURATED_BARS, SOURCE_FILES, SYMBOL_RUNS
 from tests.compare import assert_same_table
-from tests.rows import day, frame, series_rows, values
+from tests.rows import NOON, day, frame, series_rows, values
 
 
 @pytest.fixture
@@ -103,6 +103,16 @@ def test_a_hot_key_is_walked_in_blocks_with_the_same_result(skewed, configure, b
     assert largest_task_share(in_blocks) < 0.25 < 1 / 3 < largest_task_share(walk())
 
 
+def test_a_hot_key_is_split_even_if_all_its_rows_came_at_one_moment(skewed, plan_of):
+    rows = skewed.withColumn("landed_at", F.lit(NOON))
+    walked = Timeline(rows, ["key"], ["landed_at", "id"]).walk(rows, F.col("id"))
+    assert "json" not in plan_of(walked).lower()
+    assert values(walked.where("key = 0 AND id > 0"), "id", "carried") == [
+        (number, number - 3) for number in range(3, 6000, 3)
+    ]
+    assert largest_task_share(walked) < 0.25
+
+
 def test_rows_are_numbered_exactly_across_tasks(skewed):
     numbered = number_rows(skewed, "key", ["id"]).toPandas()
     assert (numbered.position == numbered.groupby("key").id.rank()).all()
@@ -159,6 +169,13 @@ def test_old_history_is_cut_before_any_shuffle(month_of_bars, plan_of):
     assert month_of_bars.read().where(in_reach(month_of_bars, reaching())).isEmpty()
 
 
+def test_superseded_deliveries_are_cut_but_for_the_files_still_read():
+    files = frame(SOURCE_FILES, [{"delivery_date": day(n // 4)} for n in range(12)])
+    attempts = files.where("file_id IN (2, 9, 10, 11)")
+    assert values(files.where(is_read_by(attempts)), "file_id") == [2, 9, 10, 11]
+    assert values(files.where(is_read_by(attempts, max_listed=1)), "file_id") == [2, 9, 10, 11, 12]
+
+
 def test_records_are_not_shuffled_once_their_files_have_been(skewed, plan_of):
     attempts = frame(SYMBOL_RUNS, [{}, {"ins": 1}]).withColumn("file_id", F.col("ins"))
     plan = plan_of(sift_files(attempts, frame(SOURCE_FILES, [{}])))
