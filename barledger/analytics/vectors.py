@@ -45,5 +45,6 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists."""
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -86,6 +86,7 @@ def _add_loads(add: AddCommand) -> None:
 
 def _add_outputs(add: AddCommand) -> None:
     add("report", commands.report_command).add_argument("--out", help="a new folder for the text")
+    add("indicators", commands.indicators_command)
     add("export", commands.export_command).add_argument("out", help="a new folder")
 
     statement = add("sql", commands.sql_command)

@@ -164,6 +164,11 @@ def report_command(store: Store, args: Arguments) -> None:
     print(*HEADING, *[row.line for row in lines], f"The whole report is in {path}", sep="\n")
 
 
+def indicators_command(store: Store, args: Arguments) -> None:
+    """Store the indicators as a table, or rewrite the rows of it that loads have since affected."""
+    print(f"The latest update wrote {derived.update_indicators(store).count()} rows")
+
+
 def export_command(store: Store, args: Arguments) -> None:
     """Export the curated bars as CSV."""
     _show(export_bars(store, args.out))

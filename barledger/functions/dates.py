@@ -15,6 +15,7 @@ def date_literal(day: date) -> Column:
 
 
 def utc_date(timestamp: str) -> Column:
+    """The calendar day in UTC on which a timestamp falls."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
 
 
@@ -29,4 +30,5 @@ def time_slot(timestamp: str, seconds: int) -> Column:
 
 
 def seconds_between(start: str, end: str) -> Column:
+    """The whole seconds from one timestamp to another."""
     return F.expr(f"unix_seconds({end}) - unix_seconds({start})")

@@ -27,6 +27,7 @@ def series_file_name() -> Column:
 
 
 def series_url(template: str = URL_TEMPLATE) -> Column:
+    """The address that a series is downloaded from. Nothing is escaped until it is requested."""
     with_provider = F.replace(F.lit(template), F.lit("{provider}"), "provider")
     return F.replace(with_provider, F.lit("{symbol}"), request_symbol())
 

@@ -17,6 +17,7 @@ def history() -> WindowSpec:
 
 
 def newest_first() -> WindowSpec:
+    """A series' bars, from the latest back."""
     return Window.partitionBy(BY_SERIES).orderBy(F.desc("trading_date"))
 
 

@@ -56,6 +56,7 @@ class _Search:
             self.log_likelihood = np.where(better, log_likelihood, self.log_likelihood)
 
     def next_variance(self) -> np.ndarray:
+        """The variance that follows each series' last return, under its best parameters."""
         series = self._series
         memory = series.accumulate(self._surprises, self.beta)[series.starts + series.sizes - 1]
         return self.variance + self.alpha * memory

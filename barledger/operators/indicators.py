@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import keys_first, sql
+from barledger.functions.frames import keys_first, sql, stack
 from barledger.functions.windows import growth, history, last_bars, newest_first
 from barledger.schemas import BAR, BY_BAR, BY_SERIES, SERIES
 
@@ -41,10 +41,12 @@ def with_indicators(bars: DataFrame) -> DataFrame:
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
+    """Each bar's close, the close of the bar before it however old, and the return between them."""
     return with_returns(bars).selectExpr(*BAR, "close", "prev_close", "daily_return")
 
 
 def tech_indicators(bars: DataFrame) -> DataFrame:
+    """The indicator table: each bar's close, return, two moving averages and rolling variance."""
     return with_indicators(bars).selectExpr(*BAR, "close", *INDICATORS)
 
 
@@ -106,15 +108,24 @@ def latest_indicators(bars: DataFrame, *also: Column) -> DataFrame:
 
 def refreshed_indicators(curated: DataFrame, staged: DataFrame) -> DataFrame:
     """The rows of ``tech_indicators`` that change once ``staged`` is laid over ``curated``."""
-    closes = curated.selectExpr(*BAR, "close")
-    changed = staged.selectExpr(*BAR, "close").join(closes, [*BY_BAR, "close"], "left_anti")
+    changed = staged.selectExpr(*BAR, "close").join(curated, [*BY_BAR, "close"], "left_anti")
+    return indicators_affected_by(curated, changed)
+
+
+def indicators_affected_by(curated: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``tech_indicators`` that have one of the ``changed`` bars in a frame.
+
+    If those come with a ``close``, it takes the place of the curated one. Without, curated has to
+    hold the new closes already.
+    """
+    held = curated.selectExpr(*BAR, "close", "false AS changed")
+    newest_close = "max_by(close, if(close IS NULL, NULL, changed)) AS close"
     overlaid = (
-        closes.join(changed, BY_SERIES, "left_semi")
-        .selectExpr("*", "false AS changed")
-        .unionByName(changed.selectExpr("*", "true AS changed"))
+        held.join(changed, BY_SERIES, "left_semi")
+        .transform(stack, changed.selectExpr("*", "true AS changed"))
         .repartition(*BY_SERIES)
         .groupBy(BY_BAR)
-        .agg(*sql("max_by(close, changed) AS close", "max(changed) AS changed"))
+        .agg(*sql(newest_close, "max(changed) AS changed"))
     )
     return (
         with_indicators(overlaid)

@@ -47,6 +47,7 @@ def file_refusal() -> Column:
 
 
 def readable_files(files: DataFrame) -> DataFrame:
+    """The files that hold valid UTF-8 under the agreed header."""
     return files.where(file_refusal().isNull())
 
 

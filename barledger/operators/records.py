@@ -34,6 +34,7 @@ IN_WINDOW = "coalesce(trading_date BETWEEN date_from AND date_to, true)"
 
 
 def with_date(records: DataFrame) -> DataFrame:
+    """Add ``trading_date``, which is null where ``date_text`` is missing or malformed."""
     return with_column_once(records, "trading_date", F.expr(date_sql("date_text")))
 
 
@@ -62,6 +63,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def nan_as_null(typed: DataFrame) -> DataFrame:
+    """Make NaN measures null, since Spark would rank them above every number."""
     return typed.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in MEASURES})
 
 

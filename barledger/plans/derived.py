@@ -7,6 +7,7 @@ from barledger.operators import indicators
 from barledger.operators.payloads import validate_files
 from barledger.operators.quarantine import faulty_file_records
 from barledger.schemas import (
+    BAR,
     BAR_TYPES,
     BY_BAR,
     DOUBLE,
@@ -58,9 +59,27 @@ QUARANTINED_RECORDS = TableSpec(
 )
 
 
-def build_indicators(store: Store) -> DataFrame:
+def build_indicators(store: Store, label: str | None = None) -> DataFrame:
     """Store the indicators of every curated bar."""
-    return store.table(INDICATORS).replace(indicators.tech_indicators(store.curated_bars.read()))
+    rows = indicators.tech_indicators(store.curated_bars.read())
+    return store.table(INDICATORS).replace(rows, label)
+
+
+def update_indicators(store: Store) -> DataFrame:
+    """Catch the indicator table up with the loads since its last update. Returns the rows written.
+
+    An update is labelled like the last write to curated that it has seen. The first one computes
+    the whole table, and so does one that finds curated rewritten.
+    """
+    table, merges = store.table(INDICATORS), store.curated_bars.labels()
+    newest = merges[-1] if merges else None
+    seen = [label for label in table.labels() if label in merges]
+    unseen = store.curated_bars.written_since(seen[-1]) if seen else None
+    if unseen is None:
+        return build_indicators(store, newest)
+    changed = unseen.where("close IS DISTINCT FROM old_close").select(BAR)
+    rows = indicators.indicators_affected_by(store.curated_bars.read(), changed)
+    return table.upsert(rows, newest)
 
 
 def refresh_indicators(store: Store) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.audits.deliveries import missed_corrections
+from barledger.functions.frames import stack
 from barledger.operators import merge, planning, records, runlog, staging, watermarks
 from barledger.operators.payloads import readable_files
 from barledger.operators.watchlist import active_series
@@ -193,6 +194,7 @@ def run_series(store: Store, run: Run, among: DataFrame | None = None) -> DataFr
 
 
 def require_series(series: DataFrame, run: Run) -> None:
+    """Refuse a run that has no series, before it has logged anything."""
     if series.isEmpty():
         raise NothingToLoad(f"run {run.run_id} has no active series")
 
@@ -212,6 +214,7 @@ def log_attempts(store: Store, reads: DataFrame, run: Run) -> None:
 
 
 def logged_attempts(store: Store, run: Run) -> DataFrame:
+    """A run's attempts as they were opened, each with its window and file."""
     return store.symbol_runs.written(run.opening)
 
 
@@ -259,6 +262,8 @@ def as_raw_rows(store: Store, bars: DataFrame, run: Run) -> DataFrame:
 
 def _staging_write(store: Store, series: DataFrame, staged: DataFrame, run: Run) -> Write:
     """Replace the staged rows of these series. One that has no new rows is left without any."""
+    if run.is_narrow:
+        return Write(store.staged_bars, UPSERT, stack(staged, series.select(SERIES)), run.run_id)
     restaged = staging.replace_series(store.staged_bars.read(), series, staged)
     return Write(store.staged_bars, FULL, restaged, run.run_id)
 
@@ -272,6 +277,7 @@ def _curated_write(store: Store, staged: DataFrame, reached: Column, run: Run) -
 def _record_outcomes(
     store: Store, attempts: DataFrame, landed: DataFrame, reached: Column, run: Run
 ) -> DataFrame:
+    """Store each attempt's status, counts and next watermark, once its bars are merged."""
     changes = store.curated_bars.written(run.run_id)
     closed = runlog.close_attempts(attempts, landed, changes, run.clock)
     newest_bars = store.curated_bars.unresolved().where(reached)
@@ -280,8 +286,10 @@ def _record_outcomes(
 
 
 def _closing_writes(store: Store, outcomes: DataFrame, run: Run) -> list[Write]:
-    marks = store.watermarks.overlaid_with(watermarks.watermark_rows(outcomes))
-    return [
-        Write(store.watermarks, FULL, marks, run.run_id),
-        Write(store.symbol_runs, UPSERT, outcomes, run.closing),
-    ]
+    """Move the watermarks, and then close the attempts."""
+    moved = watermarks.watermark_rows(outcomes)
+    if run.is_narrow:
+        marks = Write(store.watermarks, UPSERT, moved, run.run_id)
+    else:
+        marks = Write(store.watermarks, FULL, store.watermarks.overlaid_with(moved), run.run_id)
+    return [marks, Write(store.symbol_runs, UPSERT, outcomes, run.closing)]

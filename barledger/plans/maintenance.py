@@ -10,15 +10,7 @@ from barledger.audits.revisions import curated_from_raw, without_old_repeats
 from barledger.operators import merge, runlog, staging, watermarks
 from barledger.plans.run import Run
 from barledger.scaling.reach import in_reach, reach_of
-from barledger.schemas import (
-    ATTEMPT,
-    BOOLEAN,
-    BY_ATTEMPT,
-    CURATED_BARS,
-    SERIES_TYPES,
-    STRING,
-    TableSpec,
-)
+from barledger.schemas import ATTEMPT, BOOLEAN, BY_ATTEMPT, SERIES_TYPES, STRING, TableSpec
 from barledger.sources.scratch import materialize
 from barledger.sources.store import Store
 
@@ -49,13 +41,11 @@ def pending_changes(store: Store) -> DataFrame:
 
 
 def merge_staging(store: Store) -> DataFrame:
-    """Merge all of staging into curated. Returns the staged bars as merged, with their ``action``.
+    """Merge all of staging into curated. Returns the bars it wrote, each with its ``action``.
 
     Only the bars that change are written, and readers see all of them or none.
     """
-    changes = materialize(pending_changes(store), "changes")
-    store.curated_bars.upsert(changes.where("action != 'keep'").selectExpr(*CURATED_BARS.columns))
-    return changes
+    return store.curated_bars.upsert(pending_changes(store).where("action != 'keep'"))
 
 
 def rebuild_curated(store: Store, run: Run, without_runs: Sequence[str] = ()) -> DataFrame:

@@ -48,6 +48,11 @@ class Run:
     def today(self) -> date:
         return self.clock.astimezone(UTC).date()
 
+    @property
+    def is_narrow(self) -> bool:
+        """Whether the run takes so few series that rewriting a table for it would be a waste."""
+        return bool(self.symbols) or self.only_failed
+
     @property
     def opening(self) -> str:
         """The label of the writes that open the run's log rows."""

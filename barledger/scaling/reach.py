@@ -18,7 +18,7 @@ from barledger.sources.store import Table
 
 # Shuffling a table of up to this many bytes costs less than the jobs that would narrow it.
 SMALL_TABLE_BYTES_SETTING = "spark.barledger.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 256 << 20
+DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
 # The date serves all but this share of the keys, and no list is longer than this: 32 MB of keys.
 LISTED_SHARE = 0.25
@@ -26,6 +26,7 @@ MAX_LISTED_KEYS = 4_000_000
 
 
 def is_large(table: Table) -> bool:
+    """Whether narrowing this table is worth the jobs that it takes."""
     small = table.store.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
     return table.is_larger_than(int(small))
 

@@ -50,12 +50,16 @@ class TableSpec:
 
     ``remarks`` are extra columns that a single write may carry to explain itself. They can be read
     back from that write, but are no part of the table.
+
+    In a table with a ``group``, an upsert replaces all the rows that share those columns. A row
+    that has nothing but those columns is no row of the table: it only empties its group.
     """
 
     name: str
     key: list[str]
     types: dict[str, DataType]
     remarks: dict[str, DataType] = field(default_factory=dict)
+    group: list[str] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -125,6 +129,7 @@ STAGED_BARS = TableSpec(
         raw_max_ingested_at=TIMESTAMP,
         raw_row_count=LONG,
     ),
+    group=BY_SERIES,
 )
 CURATED_BARS = TableSpec(
     "curated_bars",

@@ -46,6 +46,8 @@ _PART_NAME = re.compile(rf"[0-9]+(\.{_LABEL.pattern}){{3}}")
 
 
 class Part(NamedTuple):
+    """One write's folder. The random token keeps a retry out of a failed attempt's files."""
+
     number: str
     kind: str
     label: str
@@ -63,6 +65,13 @@ class Contents(NamedTuple):
     upserts: list[str]
     buckets: int = 0
 
+    def kind_for(self, wanted: str) -> str:
+        """The kind of part that has the ``wanted`` effect and is the cheapest to read."""
+        if wanted == UPSERT and not self.settled and not self.upserts:
+            return APPEND
+        # Loose files beside the buckets would undo the layout.
+        return UPSERT if wanted == APPEND and self.buckets else wanted
+
 
 class Write(NamedTuple):
     """Rows for a table, as a ``FULL`` replacement, an ``APPEND`` or an ``UPSERT``.
@@ -90,6 +99,7 @@ class Table:
     def __init__(self, store: "Store", spec: TableSpec):
         self.store = store
         self.spec = spec
+        self._replaced_by = spec.group or spec.key
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -101,9 +111,11 @@ class Table:
         if not upserts:
             return rows
         changed = self._newest(upserts)
+        if self.spec.group:
+            changed = changed.dropna(subset=self.spec.key)
         if buckets:
             changed = changed.repartition(buckets, *BY_SERIES)
-        return changed.unionByName(rows.join(self._scan(upserts), self.spec.key, "left_anti"))
+        return changed.unionByName(rows.join(self._scan(upserts), self._replaced_by, "left_anti"))
 
     def unresolved(self) -> DataFrame:
         """The current rows and perhaps some that they overwrote. This never needs a join."""
@@ -135,7 +147,7 @@ class Table:
         return self._write(Write(self, FULL, rows, label))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add or overwrite rows by key. Only ``rows`` are written, one per key."""
+        """Add or overwrite rows by key, or whole groups. Only ``rows`` are written, one per key."""
         return self._write(Write(self, UPSERT, rows, label))
 
     def overlaid_with(self, rows: DataFrame) -> DataFrame:
@@ -168,6 +180,14 @@ class Table:
         """The rows of the writes with these labels, with their remarks."""
         return self._rows_of([part for part in self._parts() if part.label in labels])
 
+    def written_since(self, label: str) -> DataFrame | None:
+        """The rows added or upserted after that write, or None if the table was replaced since."""
+        parts = self._parts()
+        later = parts[[part.label for part in parts].index(label) + 1 :]
+        if any(part.kind.startswith(FULL) for part in later):
+            return None
+        return self._rows_of([part for part in later if part.kind != FOLDED])
+
     def highest(self, counter: str) -> int:
         """The top value of a column that rises from append to append, without scanning them all."""
         for path in reversed(self.contents().settled):
@@ -200,14 +220,15 @@ class Table:
                 return Draft(part, parts)
 
         number = f"{int(parts[-1].number) + 1 if parts else 1:06d}"
-        buckets = self.contents(parts).buckets if write.buckets is None else write.buckets
+        contents = self.contents(parts)
+        buckets = contents.buckets if write.buckets is None else write.buckets
         rows = self._conformed(write.rows)
         if buckets and write.kind == FULL:
             part = Part(number, f"{FULL}-{buckets}", label, token)
             write_bucketed(rows, self._path(part.name), buckets)
         else:
-            # Loose files beside the buckets would undo the layout, so there they count as upserts.
-            kind = UPSERT if buckets and write.kind == APPEND else write.kind
+            empties_groups = self.spec.group and write.kind == UPSERT
+            kind = UPSERT if empties_groups else contents.kind_for(write.kind)
             part = Part(number, kind, label, token)
             rows.write.parquet(self._path(part.name))
         return Draft(part, parts)
@@ -247,7 +268,7 @@ class Table:
         if len(upserts) == 1:
             return self._scan(upserts)
         parts = [self._scan([path]).withColumn("nth", F.lit(n)) for n, path in enumerate(upserts)]
-        age = F.row_number().over(Window.partitionBy(self.spec.key).orderBy(F.desc("nth")))
+        age = F.rank().over(Window.partitionBy(self._replaced_by).orderBy(F.desc("nth")))
         return stack(*parts).withColumn("age", age).where("age = 1").drop("nth", "age")
 
     def _path(self, name: str) -> str:

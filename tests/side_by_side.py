@@ -4,22 +4,29 @@ import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barledger.queries.listing import Query
 
 
+class Result(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+
+
 @contextmanager
 def started_queries(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
-) -> Iterator[dict[Query, Future]]:
+) -> Iterator[dict[Query, Future[Result]]]:
     """Start the ``query`` of each selected test that uses the requesting fixture."""
 
-    def run(query: Query) -> pa.Table:
-        return query(spark, data_dir).toArrow()
+    def run(query: Query) -> Result:
+        frame = query(spark, data_dir)
+        return Result(frame, frame.toArrow())
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     queries = dict.fromkeys(test.callspec.params["query"] for test in tests)

@@ -49,7 +49,8 @@ def test_add_load_report_and_remove(cli, tmp_path):
     cli("remove", "demo", "AAA.US")
     assert "AAA.US" not in cli("report", "--out", tmp_path / "report")
     cli("compact", "curated_bars", "--buckets", 2)
-    assert "curated_bars/000001.upsert" in cli("obsolete")
+    assert "curated_bars/000001.append" in cli("obsolete")
+    assert "2 rows" in cli("indicators")
     cli("thin-raw")
     cli("rebuild")
     assert "|11.0 " in cli("sql", "SELECT latest_close FROM latest_close")

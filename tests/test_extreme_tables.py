@@ -38,10 +38,10 @@ def extreme_results(request, spark, tmp_path_factory):
     "query", queries_of(analyses, audits, intake, models, reports, upkeep, watchlists)
 )
 def test_empty_tables_give_no_rows_or_only_zero_counts(empty_results, query):
-    rows = [row.values() for row in empty_results[query].result().to_pylist()]
+    rows = [row.values() for row in empty_results[query].result().rows.to_pylist()]
     assert not any(value for row in rows for value in row if not isinstance(value, str))
 
 
 @pytest.mark.parametrize("query", queries_of(analyses, models, reports))
 def test_extreme_prices_stop_no_query(extreme_results, query):
-    assert extreme_results[query].result().num_rows
+    assert extreme_results[query].result().rows.num_rows

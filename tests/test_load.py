@@ -80,7 +80,8 @@ def test_backfill_revision_and_reversal(store):
     ]
     assert len(set(values(store.raw_bars.read(), "raw_id"))) == 14
     assert values(store.runs.read(), "ended_at", "status") == [(r.clock, "success") for r in runs]
-    assert set(values(maintenance.merge_staging(store), "action")) == {"keep"}
+    assert set(values(maintenance.pending_changes(store), "action")) == {"keep"}
+    assert maintenance.merge_staging(store).isEmpty()
 
     repair = Run.of_delivery(january(19), job="repair")
     assert_same_table(maintenance.rebuild_curated(store, repair), curated)
@@ -90,7 +91,8 @@ def test_backfill_revision_and_reversal(store):
     assert store.staged_bars.read().isEmpty()
 
 
-def test_each_kind_of_bad_input_fails_only_its_own_series(store):
+@pytest.mark.parametrize("by_name", [False, True])
+def test_each_kind_of_bad_input_fails_only_its_own_series(store, by_name):
     good, high_below_low = "2024-01-15,10,11,9,10,1000", "2024-01-15,10,9,11,10,1000"
     # Each symbol has its payload, made up for the test, its error and the rows that it lands.
     cases = {
@@ -110,7 +112,7 @@ def test_each_kind_of_bad_input_fails_only_its_own_series(store):
     known = [{"provider_symbol": name, "last_success_date": january(12)} for name in cases]
     store.watermarks.replace(frame(WATERMARKS, known))
     store.staged_bars.replace(frame(STAGED_BARS, known))
-    run = Run.of_delivery(january(16))
+    run = Run.of_delivery(january(16), symbols=(*cases, "new") if by_name else ())
     load.run_load(watching(store, *cases, "new"), frame(SOURCE_FILES, files), run)
 
     expected = [(name, error, landed) for name, (_, error, landed) in cases.items()]

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barledger.audits.revisions import curated_from_raw
+from barledger.operators.indicators import tech_indicators
 from barledger.operators.merge import merge_changes, merged_with_actions
 from barledger.plans import catalog, derived, maintenance
 from barledger.queries.snapshot import REPAIR_RUN, read_table, working_store
-from barledger.schemas import CURATED_BARS, RUNS, SOURCE_FILES, WATCHLIST
+from barledger.schemas import CURATED_BARS, RUNS, SOURCE_FILES, STAGED_BARS, WATCHLIST
 from barledger.sources.store import APPEND, FOLD_AFTER_UPSERTS, FULL, Store, Write
 from tests.compare import assert_same_table
 from tests.rows import bars_of, frame, series_rows, values
@@ -36,6 +37,20 @@ def test_later_writes_win_by_key(spark, store, buckets):
     assert table.read().schema == CURATED_BARS.schema
 
 
+def test_an_upsert_of_staging_replaces_or_empties_whole_series(store):
+    def upsert(**closes_by_symbol: list[float]) -> None:
+        rows = [row for name, new in closes_by_symbol.items() for row in series_rows(new, name)]
+        named = [{"provider_symbol": name, "trading_date": None} for name in closes_by_symbol]
+        store.staged_bars.upsert(frame(STAGED_BARS, rows + named))
+
+    upsert(A=[1, 1], B=[2], C=[3])
+    assert values(store.staged_bars.read(), "close") == [1, 1, 2, 3]
+    store.staged_bars.compact()
+    upsert(A=[4, 4, 4], B=[])
+    upsert(A=[5])
+    assert values(store.staged_bars.read(), "provider_symbol", "close") == [("A", 5), ("C", 3)]
+
+
 def test_a_bucketed_table_is_readable_where_the_catalog_does_not_know_it(spark, tmp_path):
     store = Store(spark, str(tmp_path / "it's a store"))
     store.curated_bars.append(bars_of([1, 2]))
@@ -180,6 +195,28 @@ def test_refreshed_indicators_equal_a_full_recomputation(spark, odd_dir):
     assert_same_table(refreshed, derived.build_indicators(store))
 
 
+def test_the_indicator_table_catches_up_with_merges_and_rewrites(store):
+    def merge(closes: list[float], start: int) -> None:
+        rows = [row | {"row_hash": str(row["close"])} for row in series_rows(closes, start=start)]
+        store.staged_bars.replace(frame(STAGED_BARS, rows))
+        maintenance.merge_staging(store)
+
+    def update() -> int:
+        written = derived.update_indicators(store).count()
+        stored = store.table(derived.INDICATORS).read()
+        assert_same_table(stored, tech_indicators(store.curated_bars.read()))
+        return written
+
+    merge(range(1, 81), start=0)
+    assert update() == 80
+    merge([7], start=10)
+    merge([8], start=10)
+    merge([80, 81], start=79)
+    assert update() == 50 + 1
+    store.curated_bars.replace(bars_of([1, 2]))
+    assert update() == 2
+
+
 def test_screening_stores_just_the_refused_files(spark, store, odd_dir):
     verdicts = derived.screen_files(store, read_table(spark, odd_dir, SOURCE_FILES))
     refused = verdicts.where("verdict != 'ok'").drop("record_count")
