@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import sql
+from barledger.functions.frames import sql, stack
 from barledger.functions.text import strip_space
 from barledger.functions.windows import growth, history, so_far
 from barledger.schemas import BAR, BY_SERIES, SERIES
@@ -46,6 +46,41 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def daily_coverage(bars: DataFrame) -> DataFrame:
+    """Per provider, market and trading day: the series that were ``alive``, and how many had a bar.
+
+    A series is alive from its first bar to its last. That count is a running sum of beginnings and
+    endings, so no series is ever expanded into its days.
+    """
+    venue = ["provider", "market"]
+    spans = bars.groupBy(BY_SERIES).agg(
+        *sql("min(trading_date) AS began", "date_add(max(trading_date), 1) AS ended")
+    )
+    changes = spans.select(
+        "provider",
+        _market(_symbol_suffix()),
+        F.expr("stack(2, began, 1, ended, -1) AS (trading_date, change)"),
+    )
+    arrivals = (
+        bars.groupBy("provider", _symbol_suffix().alias("suffix"), "trading_date")
+        .agg(F.count("*").alias("bars"))
+        .select("provider", _market(F.col("suffix")), "trading_date", "bars")
+    )
+    arrivals = materialize(arrivals, "daily-arrivals")
+    # A day on which a provider delivered nothing at all is known only from the others.
+    calendars = arrivals.select("market", "trading_date").distinct()
+    open_days = arrivals.select(venue).distinct().join(calendars, "market")
+    days = Window.partitionBy(venue).orderBy("trading_date")
+    return (
+        stack(changes, arrivals, open_days.withColumn("bars", F.lit(0)))
+        .groupBy(*venue, "trading_date")
+        .agg(*sql("sum(change) AS change", "sum(bars) AS bars"))
+        .withColumn("alive", F.sum("change").over(so_far(days)))
+        .where("bars IS NOT NULL AND alive > 0")
+        .selectExpr(*venue, "trading_date", "alive", "bars", "bars / alive AS coverage")
+    )
+
+
 def period_bars(bars: DataFrame) -> DataFrame:
     """Weekly and monthly bars, each with its return on the series' period before."""
     periods = Window.partitionBy(*BY_SERIES, "period").orderBy("period_start")

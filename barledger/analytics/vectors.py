@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from barledger.functions.frames import sql
 from barledger.scaling.batches import Groups, map_histories
-from barledger.schemas import BAR, DOUBLE, LONG, SERIES, SERIES_TYPES
+from barledger.schemas import BAR, BY_SERIES, DOUBLE, LONG, SERIES, SERIES_TYPES
 
 RECENT_DATES = 60
 MIN_RECENT_RETURNS = 50
@@ -33,7 +34,7 @@ def recent_return_vectors(bars: DataFrame) -> DataFrame:
 
     result = dict(SERIES_TYPES, n=LONG, vector=ArrayType(DOUBLE))
     return (
-        map_histories(bars.select(*BAR, "close"), lay_out, result)
+        map_histories(_closes_from(bars, dates[0]) if len(dates) else bars, lay_out, result)
         .where(f"n >= {MIN_RECENT_RETURNS}")
         .where("array_min(vector) < array_max(vector) AND array_max(vector) < double('inf')")
     )
@@ -48,3 +49,14 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of lists."""
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _closes_from(bars: DataFrame, first_date: np.datetime64) -> DataFrame:
+    """The closes from a date on, and each series' last one before. Older bars are not shuffled."""
+    is_recent = F.expr(f"trading_date >= DATE '{first_date}'")
+    last_before = (
+        bars.where(~is_recent)
+        .groupBy(BY_SERIES)
+        .agg(*sql("max_by(close, trading_date) AS close", "max(trading_date) AS trading_date"))
+    )
+    return bars.where(is_recent).select(*BAR, "close").unionByName(last_before)

@@ -115,7 +115,7 @@ def _add_upkeep(add: AddCommand) -> None:
     thin_raw.add_argument("--keep-days", type=int, default=RAW_RETENTION_DAYS)
 
     compact = add("compact", commands.compact_command)
-    compact.add_argument("table", choices=list(commands.TABLES), metavar="TABLE")
+    compact.add_argument("table", choices=list(commands.COMPACTABLE_TABLES), metavar="TABLE")
     compact.add_argument("--buckets", type=int, help="lay bars out in this many buckets of series")
     add("obsolete", commands.obsolete_command)
 

@@ -55,7 +55,11 @@ SIDE_TABLES = [
     alerts.REVISION_ALERTS,
     alerts.PROVIDER_MISMATCHES,
 ]
-TABLES = {spec.name: spec for spec in schemas.STORE_TABLES + SIDE_TABLES}
+
+# The outcomes are read back run by run, so their folders have to stay as they are.
+COMPACTABLE_TABLES = {
+    spec.name: spec for spec in schemas.STORE_TABLES + SIDE_TABLES if spec is not load.OUTCOMES
+}
 
 FEED_STREAMS = {
     "bars": bars.start_bar_upserts,
@@ -166,7 +170,7 @@ def report_command(store: Store, args: Arguments) -> None:
 
 def indicators_command(store: Store, args: Arguments) -> None:
     """Store the indicators as a table, or rewrite the rows of it that loads have since affected."""
-    print(f"The latest update wrote {derived.update_indicators(store).count()} rows")
+    print(f"Wrote {derived.update_indicators(store).count()} rows")
 
 
 def export_command(store: Store, args: Arguments) -> None:
@@ -207,7 +211,7 @@ def audit_command(store: Store, args: Arguments) -> None:
 
 def compact_command(store: Store, args: Arguments) -> None:
     """Rewrite a table as one folder, which is the fastest to read."""
-    store.table(TABLES[args.table]).compact(args.buckets)
+    store.table(COMPACTABLE_TABLES[args.table]).compact(args.buckets)
 
 
 def obsolete_command(store: Store, args: Arguments) -> None:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barledger.functions.frames import sql
 from barledger.functions.windows import history
 from barledger.models.moments import Moments, bounded, collect_moments
 from barledger.operators.indicators import with_indicators
@@ -89,6 +90,27 @@ def next_day_direction(bars: DataFrame) -> DataFrame:
     )
 
 
+def monthly_skill(predictions: DataFrame) -> DataFrame:
+    """How each month's model did on the bars whose outcome is known.
+
+    ``brier_score`` is the mean squared error of the probabilities. ``skill`` is the share by which
+    that beats always giving the month's true ``rise_rate``, so zero or less means none.
+    """
+    return (
+        predictions.where("rose IS NOT NULL")
+        .groupBy("model_month", "trained_on")
+        .agg(
+            *sql(
+                "count(*) AS scored",
+                "avg(double(rose)) AS rise_rate",
+                "avg(double(predicted_rise = rose)) AS accuracy",
+                "avg(pow(rise_probability - double(rose), 2)) AS brier_score",
+            )
+        )
+        .selectExpr("*", "1 - try_divide(brier_score, rise_rate * (1 - rise_rate)) AS skill")
+    )
+
+
 def _monthly_models(monthly: dict[tuple, Moments]) -> Iterator[dict]:
     if not monthly:
         return

@@ -74,6 +74,8 @@ def update_indicators(store: Store) -> DataFrame:
     table, merges = store.table(INDICATORS), store.curated_bars.labels()
     newest = merges[-1] if merges else None
     seen = [label for label in table.labels() if label in merges]
+    if newest in seen:
+        return table.read().limit(0)
     unseen = store.curated_bars.written_since(seen[-1]) if seen else None
     if unseen is None:
         return build_indicators(store, newest)

@@ -16,8 +16,9 @@ from barledger.schemas import (
     STRING,
     TableSpec,
 )
+from barledger.sources.parts import APPEND
 from barledger.sources.scratch import materialize
-from barledger.sources.store import APPEND, Store, Write
+from barledger.sources.store import Store, Write
 
 REJECTED_FEED_RECORDS = TableSpec(
     "rejected_feed_records",

@@ -36,8 +36,9 @@ from barledger.schemas import (
     SYMBOL_RUNS,
     TableSpec,
 )
+from barledger.sources.parts import APPEND, FULL, UPSERT
 from barledger.sources.scratch import materialize
-from barledger.sources.store import APPEND, FULL, UPSERT, Store, Write
+from barledger.sources.store import Store, Write
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barledger.operators import watchlist
 from barledger.schemas import STRING, WATCHLIST_COMMANDS, TableSpec
-from barledger.sources.store import FULL, UPSERT, Store, Write
+from barledger.sources.parts import FULL, UPSERT
+from barledger.sources.store import Store, Write
 
 REJECTED_COMMANDS = TableSpec(
     "rejected_commands",

@@ -27,6 +27,14 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.bar_gaps(read_table(spark, data_dir, CURATED_BARS))
 
 
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each provider's bars are on each day that a market traded.
+
+    Gaps in single series are halts. A day on which many are missing is a delivery that went wrong.
+    """
+    return periods.daily_coverage(read_table(spark, data_dir, CURATED_BARS))
+
+
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars, each with its return, for charts and slower strategies."""
     return periods.period_bars(read_table(spark, data_dir, CURATED_BARS))

@@ -14,16 +14,28 @@ from barledger.queries.common_sql import (
     utc_date,
 )
 
+_MARKET = f"""if(contains(provider_symbol, '.'),
+    upper({stripped("string_split(provider_symbol, '.')[-1]")}), '')"""
+
 BAR_GAPS = f"""
 WITH bars AS (
-    SELECT {KD}, lag(trading_date) OVER ({HISTORY}) AS after_date,
-        if(contains(provider_symbol, '.'),
-            upper({stripped("string_split(provider_symbol, '.')[-1]")}), '') AS market
+    SELECT {KD}, lag(trading_date) OVER ({HISTORY}) AS after_date, {_MARKET} AS market
     FROM curated_bars)
 SELECT {K}, market, after_date, trading_date AS before_date, count(*) AS missing_days
 FROM bars JOIN (SELECT DISTINCT market, trading_date AS market_day FROM bars) USING (market)
 WHERE market_day > after_date AND market_day < trading_date GROUP BY ALL"""
 
+DAILY_COVERAGE = f"""
+WITH marked AS (SELECT {KD}, close, {_MARKET} AS market FROM curated_bars),
+spans AS (
+    SELECT {K}, market, min(trading_date) AS began, max(trading_date) AS ended
+    FROM marked GROUP BY ALL)
+SELECT provider, market, trading_date, count(*) AS alive, count(close) AS bars,
+    count(close) / count(*) AS coverage
+FROM spans JOIN (SELECT DISTINCT market, trading_date FROM marked) USING (market)
+LEFT JOIN marked USING ({KD}, market)
+WHERE trading_date BETWEEN began AND ended GROUP BY ALL"""
+
 PERIOD_BARS = f"""
 SELECT *, close / lag(close) OVER (PARTITION BY {K}, period ORDER BY period_start) - 1
     AS period_return

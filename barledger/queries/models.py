@@ -62,6 +62,14 @@ def next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction.next_day_direction(read_table(spark, data_dir, CURATED_BARS))
 
 
+def direction_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the direction model is worth following: its accuracy and skill, month by month.
+
+    Accuracy alone flatters it in a rising market, so it is set against always giving the same odds.
+    """
+    return direction.monthly_skill(next_day_direction(spark, data_dir))
+
+
 def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each curated bar looks like a data error, and in what respect.
 

@@ -11,8 +11,9 @@ from barledger.plans.export import export_bars
 from barledger.plans.report import write_report
 from barledger.queries.snapshot import read_table, read_tables, working_store
 from barledger.schemas import CURATED_BARS, RAW_BARS, STORE_TABLES, WATCHLIST
+from barledger.sources.parts import APPEND
 from barledger.sources.scratch import new_folder
-from barledger.sources.store import APPEND, Store, Write
+from barledger.sources.store import Store, Write
 
 PAST_MOMENT = datetime(2024, 6, 8, tzinfo=UTC)
 

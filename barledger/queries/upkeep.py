@@ -8,6 +8,7 @@ from barledger.operators.runlog import tally_runs
 from barledger.plans import maintenance
 from barledger.plans.run import Run
 from barledger.queries.snapshot import REPAIR_RUN, read_tables, working_store
+from barledger.scaling.tasks import task_count
 from barledger.schemas import RAW_BARS, RUNS, SYMBOL_RUNS
 
 
@@ -36,7 +37,7 @@ def bucketed_merge(spark: SparkSession, data_dir: str, buckets: int | None = Non
     are as many buckets as the session has shuffle partitions.
     """
     store = working_store(spark, data_dir)
-    store.curated_bars.compact(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store.curated_bars.compact(buckets or task_count(spark))
     maintenance.merge_staging(store)
     return latest_close(store.curated_bars.read())
 

@@ -1,12 +1,7 @@
 """The store: tables kept as folders of Parquet, changed in a way that survives a stopped job.
 
 Parquet has no ``MERGE``, and overwriting a path destroys it if the job stops. So every write goes
-to a new folder, a *part*, which counts only once an empty marker file names it::
-
-    <root>/_store.json
-    <root>/curated_bars/000001.full.<label>.<token>/part-*.parquet
-    <root>/curated_bars/000002.upsert.<label>.<token>/part-*.parquet
-    <root>/curated_bars/_done/000001.full.<label>.<token>
+to a new folder, which counts only once it is complete (see ``barledger.sources.parts``).
 
 A write therefore costs what it changes, a stop leaves the old table intact, and a DataFrame keeps
 showing the table as it was when it was read. A label is written at most once per table, which is
@@ -15,7 +10,6 @@ what makes a restarted job or a replayed stream batch harmless. A table has one
 
 import json
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,47 +24,23 @@ from barledger import schemas
 from barledger.functions.frames import stack
 from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
 from barledger.sources.filesystem import Folder
+from barledger.sources.parts import (
+    APPEND,
+    FOLDED,
+    FULL,
+    LABEL,
+    MARKERS,
+    PART_NAME,
+    UPSERT,
+    Contents,
+    Part,
+)
 from barledger.sources.tables import read_bucketed, read_parquet, write_bucketed
 
-# The kinds of part. A full one replaces all before it, and a folded one all upserts before it. If
-# a full one is bucketed, the number of buckets follows after a hyphen.
-FULL, APPEND, UPSERT, FOLDED = "full", "append", "upsert", "folded"
-
 # Readers have to pick each key's newest upsert, so this many are folded into one.
 FOLD_AFTER_UPSERTS = 16
 
 _DEFINITION = "_store.json"
-_MARKERS = "_done"
-_LABEL = re.compile(r"[A-Za-z0-9_-]+")
-_PART_NAME = re.compile(rf"[0-9]+(\.{_LABEL.pattern}){{3}}")
-
-
-class Part(NamedTuple):
-    """One write's folder. The random token keeps a retry out of a failed attempt's files."""
-
-    number: str
-    kind: str
-    label: str
-    token: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
-
-
-class Contents(NamedTuple):
-    """The folders that are simply read, and the upserts that override them, oldest first."""
-
-    settled: list[str]
-    upserts: list[str]
-    buckets: int = 0
-
-    def kind_for(self, wanted: str) -> str:
-        """The kind of part that has the ``wanted`` effect and is the cheapest to read."""
-        if wanted == UPSERT and not self.settled and not self.upserts:
-            return APPEND
-        # Loose files beside the buckets would undo the layout.
-        return UPSERT if wanted == APPEND and self.buckets else wanted
 
 
 class Write(NamedTuple):
@@ -119,23 +89,13 @@ class Table:
 
     def unresolved(self) -> DataFrame:
         """The current rows and perhaps some that they overwrote. This never needs a join."""
-        settled, upserts, _ = self.contents()
-        return self._scan(settled + upserts)
+        return self._scan(self.contents().folders)
 
     def contents(self, parts: list[Part] | None = None) -> Contents:
         """The folders that make up the table, now or when it had just these ``parts``."""
         contents = self.store.adopted.get(self.spec.name, Contents([], []))
         for part in self._parts() if parts is None else parts:
-            kind, _, buckets = part.kind.partition("-")
-            path = self._path(part.name)
-            if kind == FULL:
-                contents = Contents([path], [], int(buckets or 0))
-            elif kind == APPEND:
-                contents = contents._replace(settled=[*contents.settled, path])
-            elif kind == UPSERT:
-                contents = contents._replace(upserts=[*contents.upserts, path])
-            else:
-                contents = contents._replace(upserts=[path])
+            contents = contents.after(part, self._path(part.name))
         return contents
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -181,12 +141,16 @@ class Table:
         return self._rows_of([part for part in self._parts() if part.label in labels])
 
     def written_since(self, label: str) -> DataFrame | None:
-        """The rows added or upserted after that write, or None if the table was replaced since."""
+        """The rows added or upserted after that write, or None if the table was replaced since.
+
+        Upserts that have been folded bring the earlier ones of their fold along.
+        """
         parts = self._parts()
         later = parts[[part.label for part in parts].index(label) + 1 :]
         if any(part.kind.startswith(FULL) for part in later):
             return None
-        return self._rows_of([part for part in later if part.kind != FOLDED])
+        current = self.contents(parts).folders
+        return self._rows_of([part for part in later if self._path(part.name) in current])
 
     def highest(self, counter: str) -> int:
         """The top value of a column that rises from append to append, without scanning them all."""
@@ -198,21 +162,20 @@ class Table:
 
     def is_larger_than(self, size: int) -> bool:
         """Whether the table's files hold more bytes than this. No Spark job is needed to tell."""
-        settled, upserts, _ = self.contents()
-        sizes = (Folder(self.store.spark, path).size() for path in settled + upserts)
+        sizes = (Folder(self.store.spark, path).size() for path in self.contents().folders)
         return any(total > size for total in accumulate(sizes))
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished parts, for a retention job to remove while no run is open."""
-        settled, upserts, _ = self.contents()
-        names = filter(_PART_NAME.fullmatch, self.store.folder.names(self.spec.name))
-        return [path for path in map(self._path, names) if path not in settled + upserts]
+        current = set(self.contents().folders)
+        names = filter(PART_NAME.fullmatch, self.store.folder.names(self.spec.name))
+        return [path for path in map(self._path, names) if path not in current]
 
     def draft(self, write: Write) -> Draft:
         """Write a part that no reader sees yet, unless the table has one of that label."""
         token = uuid.uuid4().hex[:12]
         label = write.label or token
-        if not _LABEL.fullmatch(label):
+        if not LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, '_' and '-', not {label!r}")
         parts = self._parts()
         for part in parts:
@@ -227,9 +190,7 @@ class Table:
             part = Part(number, f"{FULL}-{buckets}", label, token)
             write_bucketed(rows, self._path(part.name), buckets)
         else:
-            empties_groups = self.spec.group and write.kind == UPSERT
-            kind = UPSERT if empties_groups else contents.kind_for(write.kind)
-            part = Part(number, kind, label, token)
+            part = Part(number, self._kind_to_store(write.kind, contents), label, token)
             rows.write.parquet(self._path(part.name))
         return Draft(part, parts)
 
@@ -239,7 +200,7 @@ class Table:
             return
         if self._parts() != draft.predecessors:
             raise RuntimeError(f"another job wrote {self.spec.name} meanwhile; try again")
-        self.store.folder.create(f"{self.spec.name}/{_MARKERS}/{draft.part.name}")
+        self.store.folder.create(f"{self.spec.name}/{MARKERS}/{draft.part.name}")
         self.store.after_write(self)
         upserts = self.contents([*draft.predecessors, draft.part]).upserts
         if len(upserts) >= FOLD_AFTER_UPSERTS:
@@ -250,6 +211,13 @@ class Table:
         self.publish(draft)
         return self._rows_of([draft.part])
 
+    def _kind_to_store(self, wanted: str, contents: Contents) -> str:
+        """The kind of part that has the ``wanted`` effect and is the cheapest to read."""
+        if wanted == UPSERT and not contents.folders and not self.spec.group:
+            return APPEND
+        # Loose files beside the buckets would undo the layout.
+        return UPSERT if wanted == APPEND and contents.buckets else wanted
+
     def _rows_of(self, parts: list[Part]) -> DataFrame:
         schema = schemas.struct_of(self.spec.types | self.spec.remarks)
         return read_parquet(self.store.spark, [self._path(part.name) for part in parts], schema)
@@ -261,7 +229,7 @@ class Table:
         return rows.selectExpr(*schema.names).to(schema)
 
     def _parts(self) -> list[Part]:
-        names = self.store.folder.names(f"{self.spec.name}/{_MARKERS}")
+        names = self.store.folder.names(f"{self.spec.name}/{MARKERS}")
         return sorted((Part(*name.split(".")) for name in names), key=lambda part: int(part.number))
 
     def _newest(self, upserts: list[str]) -> DataFrame:
@@ -276,7 +244,7 @@ class Table:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         """One scan of the parts, and one of an adopted folder, which may be laid out otherwise."""
-        adopted = [path for path in paths if not _PART_NAME.fullmatch(posixpath.basename(path))]
+        adopted = [path for path in paths if not PART_NAME.fullmatch(posixpath.basename(path))]
         parts = [path for path in paths if path not in adopted]
         layouts = [parts, adopted] if parts and adopted else [paths]
         return stack(*[read_parquet(self.store.spark, same, self.spec.schema) for same in layouts])

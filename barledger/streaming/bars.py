@@ -111,7 +111,8 @@ def pushed_bar_actions(store: Store) -> DataFrame:
 def start_live_report(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Start ``live_report`` from the curated bars, then restate the series of each batch."""
     report = store.table(LIVE_REPORT)
-    report.replace(_report_rows(store.curated_bars.read()), label="curated")
+    if not report.labels():
+        report.replace(_report_rows(store.curated_bars.read()))
 
     def restate(changed: DataFrame, _label: str) -> None:
         overlaid = "map_zip_with(pushed, nvl(closes, pushed), (day, new, old) -> nvl(new, old))"

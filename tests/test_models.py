@@ -122,6 +122,19 @@ def test_direction_is_learnt_where_there_is_something_to_learn():
     assert (result.groupby("model_month").trained_on.first().diff().dropna() > 0).all()
 
 
+def test_direction_skill_is_measured_against_the_months_own_rate(spark, snapshot):
+    scored = models.next_day_direction(spark, snapshot).dropna().toPandas()
+    months = scored.assign(
+        accuracy=scored.predicted_rise == scored.rose,
+        error=(scored.rise_probability - scored.rose) ** 2,
+    ).groupby("model_month")
+    result = sorted_pandas(models.direction_skill(spark, snapshot), ["model_month"])
+    variance = months.rose.var(ddof=0).replace(0, np.nan)
+    assert list(result.scored) == list(months.size())
+    np.testing.assert_allclose(result.accuracy, months.accuracy.mean())
+    np.testing.assert_allclose(result.skill, 1 - months.error.mean() / variance, atol=1e-9)
+
+
 def test_planted_errors_are_the_suspect_bars():
     rng = np.random.default_rng(0)
     rows = series_rows(100 * np.cumprod(1 + rng.normal(0, 0.01, 400)))

@@ -12,7 +12,8 @@ from barledger.operators.merge import merge_changes, merged_with_actions
 from barledger.plans import catalog, derived, maintenance
 from barledger.queries.snapshot import REPAIR_RUN, read_table, working_store
 from barledger.schemas import CURATED_BARS, RUNS, SOURCE_FILES, STAGED_BARS, WATCHLIST
-from barledger.sources.store import APPEND, FOLD_AFTER_UPSERTS, FULL, Store, Write
+from barledger.sources.parts import APPEND, FULL
+from barledger.sources.store import FOLD_AFTER_UPSERTS, Store, Write
 from tests.compare import assert_same_table
 from tests.rows import bars_of, frame, series_rows, values
 
@@ -208,7 +209,7 @@ def test_the_indicator_table_catches_up_with_merges_and_rewrites(store):
         return written
 
     merge(range(1, 81), start=0)
-    assert update() == 80
+    assert [update(), update()] == [80, 0]
     merge([7], start=10)
     merge([8], start=10)
     merge([80, 81], start=79)
