@@ -2,8 +2,9 @@
 
 A *quote* is a date with five measures. Two series are linked if they share enough quotes, and a
 group is everything that links connect. A thousand copies of a series share every quote, so holders
-of a quote are not paired with each other. Each is tied to the quote's first holder, which settles
-copies with one link apiece. Only quotes that still span several groups go to an exact search.
+of a quote are not paired with each other. Each is tied to the holder with the longest history,
+which settles whole and partial copies with one link apiece. Only quotes that still span several
+groups go to an exact search.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from barledger.functions.frames import sql
 from barledger.scaling.components import connected_components
 from barledger.scaling.hot_keys import salted_join
+from barledger.scaling.tasks import task_count
 from barledger.schemas import BY_SERIES, MEASURES, SERIES
 from barledger.sources.scratch import materialize
 
@@ -23,7 +25,11 @@ _QUOTE = [*MEASURES, "trading_date"]
 def duplicate_series_groups(bars: DataFrame, min_shared: int = MIN_SHARED_QUOTES) -> DataFrame:
     """Each series with its group's first member, size and span. An unlinked series is its own."""
     spans = bars.groupBy(BY_SERIES).agg(
-        *sql("min(trading_date) AS first_date", "max(trading_date) AS last_date")
+        *sql(
+            "min(trading_date) AS first_date",
+            "max(trading_date) AS last_date",
+            "count(*) AS length",
+        )
     )
     series = _numbered(spans, "node")
     holdings, most_holders = _shared_holdings(bars.where("volume > 0"), series)
@@ -77,14 +83,14 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def _roots(holdings: DataFrame, most_holders: int, min_shared: int) -> DataFrame:
     """The least node of each linked node's group."""
-    first_holders = holdings.groupBy("quote").agg(F.min("node").alias("first_holder"))
+    anchors = holdings.groupBy("quote").agg(F.expr("max(struct(length, node)).node AS anchor"))
     ties = (
-        salted_join(holdings, first_holders, ["quote"], spread_by="node", at_most=most_holders)
-        .groupBy("node", "first_holder")
+        salted_join(holdings, anchors, ["quote"], spread_by="node", at_most=most_holders)
+        .groupBy("node", "anchor")
         .count()
         .where(f"count >= {min_shared}")
     )
-    roots = connected_components(ties.selectExpr("node AS a", "first_holder AS b"))
+    roots = connected_components(ties.selectExpr("node AS a", "anchor AS b"))
     profiles = _unsettled_profiles(_with_root(holdings, roots), most_holders, min_shared)
     if profiles.isEmpty():
         return roots
@@ -101,7 +107,7 @@ def _shared_holdings(traded: DataFrame, series: DataFrame) -> tuple[DataFrame, i
     shared = _numbered(quotes.where("holders > 1"), "quote")
     most_holders = shared.agg(F.max("holders")).first()[0] or 0
     held = salted_join(traded, shared, _QUOTE, spread_by="provider_symbol", at_most=most_holders)
-    holdings = held.join(series, BY_SERIES).select("node", "quote", "holders")
+    holdings = held.join(series, BY_SERIES).select("node", "length", "quote", "holders")
     return materialize(holdings, "holdings"), most_holders
 
 
@@ -125,7 +131,9 @@ def _overlaps(profiles: DataFrame, min_shared: int) -> DataFrame:
     searched. A profile is matched to other groups first, and never meets those of its own.
     """
     rare = f"explode(slice(quotes, 1, size(quotes) - {min_shared - 1})) AS quote"
-    ours = profiles.selectExpr("root AS a", "profile AS profile_a", rare)
+    # Few profiles can give many candidates, so their size says nothing of the tasks they need.
+    dealt = profiles.repartition(task_count(profiles.sparkSession), "profile")
+    ours = dealt.selectExpr("root AS a", "profile AS profile_a", rare)
     theirs = ours.toDF("b", "profile_b", "quote")
     groups = theirs.select("quote", "b").distinct()
     wanted = salted_join(ours, groups, ["quote"], spread_by="profile_a").where("a < b")
