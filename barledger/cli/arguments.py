@@ -69,10 +69,8 @@ def _add_loads(add: AddCommand) -> None:
     feed.add_argument("feed")
     feed.add_argument("--run-id", help=_RUN_ID)
 
-    _with_run_options(add("catch-up", commands.catch_up_command)).add_argument("landing")
-    watch = _with_run_options(add("watch", commands.watch_command))
-    watch.add_argument("landing")
-    watch.add_argument("--every", help=_EVERY)
+    _with_deliveries(add("catch-up", commands.catch_up_command))
+    _with_deliveries(add("watch", commands.watch_command)).add_argument("--every", help=_EVERY)
 
     watch_feed = add("watch-feed", commands.watch_feed_command)
     watch_feed.add_argument("feed")
@@ -127,6 +125,17 @@ def _with_run_options(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _with_deliveries(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("landing")
+    parser.add_argument(
+        "--since",
+        type=date.fromisoformat,
+        default=date.min,
+        help="the first delivery to take; earlier ones may have been loaded under other run ids",
+    )
+    return _with_run_options(parser)
+
+
 def _with_symbols(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("provider")
     parser.add_argument("symbols", nargs="+")

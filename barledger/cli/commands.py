@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barledger import schemas
 from barledger.audits.constraints import audit_tables
 from barledger.audits.reconciliation import layer_samples
+from barledger.functions.dates import date_literal
 from barledger.operators.report import HEADING
 from barledger.operators.runlog import ATTEMPT_COUNTS
 from barledger.operators.watchlist import starter_symbols
@@ -106,14 +107,14 @@ def load_feed_command(store: Store, args: Arguments) -> None:
 def catch_up_command(store: Store, args: Arguments) -> None:
     """Load each delivery of a landing folder that has not been loaded yet, oldest first."""
     _seed(store, args)
-    files = read_landing_folder(store.spark, args.landing)
+    files = _since(args, read_landing_folder(store.spark, args.landing))
     _summarise(store, load.catch_up(store, files, **_settings(args)))
 
 
 def watch_command(store: Store, args: Arguments) -> None:
     """Load deliveries as they are moved into a landing folder."""
     _seed(store, args)
-    files = stream_landing_folder(store.spark, args.landing)
+    files = _since(args, stream_landing_folder(store.spark, args.landing))
     start_delivery_load(files, store, every=args.every, **_settings(args)).awaitTermination()
 
 
@@ -228,6 +229,10 @@ def _run(args: Arguments, **settings) -> Run:
     return replace(run, run_id=args.run_id or run.run_id)
 
 
+def _since(args: Arguments, files: DataFrame) -> DataFrame:
+    return files.where(F.col("delivery_date") >= date_literal(args.since))
+
+
 def _seed(store: Store, args: Arguments) -> None:
     if args.provider:
         watchlist.seed_defaults(store, starter_symbols(store.spark, args.provider), args.clock)

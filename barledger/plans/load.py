@@ -96,6 +96,7 @@ def run_load(
         windows = load_windows(store, run, series)
         log_attempts(store, planning.choose_files(windows, files, run.today, run.refresh), run)
     attempts = logged_attempts(store, run)
+    # A store that has grown large has been sent many deliveries, of which few are still read.
     if is_large(store.curated_bars):
         files = files.where(is_read_by(attempts))
     finish_run(store, records.sift_files(attempts, files), run, stop_after)
@@ -238,7 +239,7 @@ def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | No
     errors = intake.where("error IS NOT NULL").selectExpr(*SERIES, "error AS error_message")
     screened = attempts.drop("error_message").join(errors, BY_SERIES, "left")
     staged = staging.stage_sifted(landed)
-    reached = in_reach(store.curated_bars, attempts)
+    reached = in_reach(store.curated_bars, reach_of(staged))
     store.commit(
         raw_write,
         _staging_write(store, screened.where("error_message IS NULL"), staged, run),

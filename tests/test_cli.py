@@ -76,10 +76,11 @@ def test_downloads_are_cached_until_a_refresh(cli, store, tmp_path):
 
 def test_a_watched_folder_loads_only_the_deliveries_that_are_new(cli, store, tmp_path):
     cli("add", "demo", "AAA.US")
-    land(tmp_path / "landing", "2024-01-02", csv_bytes(FIRST))
-    cli("catch-up", tmp_path / "landing")
+    for delivered in ("2024-01-01", "2024-01-02"):
+        land(tmp_path / "landing", delivered, csv_bytes(FIRST))
+    cli("catch-up", tmp_path / "landing", "--since", "2024-01-02")
     land(tmp_path / "landing", "2024-01-03", csv_bytes(FIRST, SECOND))
-    cli("watch", tmp_path / "landing")
+    cli("watch", tmp_path / "landing", "--since", "2024-01-02")
     assert values(store.symbol_runs.read(), "ins", "same") == [(1, 0), (1, 1)]
 
 
