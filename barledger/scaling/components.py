@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql
 from barledger.scaling.hot_keys import salted_join
-from barledger.sources.scratch import materialize
+from barledger.sources.scratch import materialize, workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots get no row of their own.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(edges.distinct(), "edges")
-    while True:
-        only_stars, top_degree = _shape(edges)
-        if only_stars:
-            return edges
-        edges = materialize(_large_star(edges, top_degree), "edges")
-        edges = materialize(_small_star(edges, top_degree), "edges")
+    with workspace(links.sparkSession, "components") as pin:
+        edges = pin(edges.distinct(), "edges")
+        while True:
+            only_stars, top_degree = _shape(edges)
+            if only_stars:
+                return materialize(edges, "roots")
+            edges = pin(_large_star(edges, top_degree), "edges")
+            edges = pin(_small_star(edges, top_degree), "edges")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

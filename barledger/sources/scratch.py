@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barledger.session import using_settings
 from barledger.sources.tables import read_parquet
 
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Writes rows for a purpose and reads them back.
+Pin = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -33,9 +39,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, pins any result that a recomputation could change, survives the loss of
     executors, and tells the planner the true size before it picks a join strategy.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, [path], rows.schema)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, job: str) -> Iterator[Pin]:
+    """A ``materialize`` for the intermediate results of a job, which last only as long as it does.
+
+    They go to a folder that is made here and removed at the end of the block, so the job's result
+    must be written before then. The shuffles behind each are freed as soon as it is written.
+    """
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(new_folder(spark, job))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+
+    def pin(rows: DataFrame, purpose: str) -> DataFrame:
+        with using_settings(rows.sparkSession, FREE_SHUFFLES):
+            return _written(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+
+    try:
+        yield pin
+    finally:
+        files.delete(folder, True)
 
 
 @contextmanager
@@ -45,3 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, [path], rows.schema)
