@@ -23,6 +23,7 @@ from barledger.llm.linkage import (
     label_groups,
     with_groups,
 )
+from barledger.llm.rows import broadcast_if_small
 from barledger.sources.scratch import workspace
 
 
@@ -69,8 +70,8 @@ def group_similar_vectors(
         placed = placed.withColumn("home", F.xxhash64("cell", F.size("vector")))
         blocked, homes = into_blocks(placed, F.size("vector"), pin)
         comparer = partial(_cosine_comparer, width=centroids.shape[1], min_cosine=min_cosine)
-        found = compare_tiles(blocked.drop("home"), _tiles_within(homes), comparer)
-        labels = label_groups(items, found, pin)
+        tiles = broadcast_if_small(_tiles_within(homes))
+        labels = label_groups(items, compare_tiles(blocked.drop("home"), tiles, comparer), pin)
     return with_groups(members.drop("vector"), labels).select(
         F.col("id").alias(id_column),
         "n_links",

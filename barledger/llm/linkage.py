@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from barledger.functions.frames import sql
+from barledger.llm.rows import broadcast_if_small
 from barledger.scaling.batches import Groups, map_groups
 from barledger.scaling.components import connected_components
 from barledger.scaling.hot_keys import salted_join
@@ -44,7 +45,7 @@ def into_blocks(items: DataFrame, values: Column, pin: Pin) -> tuple[DataFrame,
     room = int(np.clip(2 * total // task_count(items.sparkSession), *BLOCK_ITEMS))
     slices = F.ceil(F.greatest(F.col("items") / room, F.col("values") / MAX_BLOCK_VALUES))
     homes = homes.select("home", slices.alias("slices"))
-    sliced = salted_join(items, homes, ["home"], spread_by="key", at_most=largest)
+    sliced = salted_join(items, broadcast_if_small(homes), ["home"], "key", at_most=largest)
     return sliced.withColumn("block", block_of(F.pmod("key", "slices"))).drop("slices"), homes
 
 
