@@ -19,11 +19,18 @@ SERIES_PER_SLICE = 100
 
 
 def most_traded(bars: DataFrame, count: int) -> DataFrame:
-    """The series of greatest turnover, summed in whole units so that task order cannot sway it."""
+    """The series of greatest turnover, summed in whole units so that task order cannot sway it.
+
+    Bars too large for a sum of decimals go into a second sum, of doubles.
+    """
     traded = "close * volume"
-    units = f"if({traded} < 9e18, floor({traded}), CAST(least({traded}, 1e30) AS decimal(31)))"
-    turnover = bars.groupBy(SERIES).agg(F.expr(f"sum({units}) AS turnover"))
-    return turnover.orderBy(F.desc("turnover"), *SERIES).limit(count).select(SERIES)
+    units = f"if({traded} < 9e18, floor({traded}), try_cast({traded} AS decimal(31)))"
+    turnover = bars.groupBy(SERIES).agg(
+        F.expr(f"nvl(sum({units}), 0) AS units"),
+        F.expr(f"sum(if({units} IS NULL, nanvl({traded}, 0), 0)) AS beyond"),
+    )
+    greatest_first = [F.expr(size).desc() for size in ("beyond + units", "beyond", "units")]
+    return turnover.orderBy(*greatest_first, *SERIES).limit(count).select(SERIES)
 
 
 def liquid_correlations(bars: DataFrame, count: int = 500) -> DataFrame:

@@ -25,6 +25,7 @@ from barledger.sources.scratch import materialize
 
 # The chance of missing a pair that lies right at the threshold. Closer pairs are missed less.
 MISS_RATE = 0.01
+MIN_BANDS = 6
 
 SERIES_PER_BUCKET = 256
 SERIES_PER_SLICE = 2000
@@ -79,12 +80,12 @@ def _hyperplanes(ranked: DataFrame, min_correlation: float, series_per_bucket: i
         .agg(*sql("count(*) AS series", "avg(rank) AS mean", "avg(pow(rank, 2)) AS mean_square"))
         .collect()
     )
-    if not dates or dates[0].series <= series_per_bucket:
-        return np.zeros((len(dates), 1, 0))
+    if not dates:
+        return np.zeros((0, 1, 1))
     typical = sum(day.mean**2 for day in dates) / sum(day.mean_square for day in dates)
     typical = min(typical, min_correlation / 2)
-    bits = math.ceil(math.log(series_per_bucket / dates[0].series, _same_side(typical)))
-    bands = math.ceil(math.log(MISS_RATE, 1 - _same_side(min_correlation) ** bits))
+    bits = max(1, math.ceil(math.log(series_per_bucket / dates[0].series, _same_side(typical))))
+    bands = max(MIN_BANDS, math.ceil(math.log(MISS_RATE, 1 - _same_side(min_correlation) ** bits)))
     # With whole numbers the products are exact, so every task puts a series on the same side.
     return np.rint(np.random.default_rng(SEED).normal(0, 1000, (len(dates), bands, bits)))
 

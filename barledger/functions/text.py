@@ -49,6 +49,31 @@ def two_decimals(number: str) -> Column:
             WHEN {number} IS NULL OR isnan({number}) THEN ''
             WHEN abs({number}) BETWEEN 1e14 AND 9e18
                 THEN bigint({number}) || substr(format_number(abs({number}) % 1, 2), 2)
+            WHEN abs({number}) > 9e18 AND abs({number}) < double('inf')
+                THEN if({number} < 0, '-', '') || {_all_digits(f"abs({number})")} || '.00'
             ELSE replace(replace(format_number({number}, 2), ','), '∞', 'inf')
         END"""
     )
+
+
+def _all_digits(number: str) -> str:
+    """SQL for the exact digits of a double that is too large for a bigint.
+
+    It is a bigint times a power of two, which is multiplied out in groups of nine digits.
+    """
+    base, shift = 10**9, f"int(log2({number})) - 60"
+    lead = f"bigint({number} / pow(2, {shift}))"
+    groups = f"array({lead} % {base}, {lead} DIV {base} % {base}, {lead} DIV {base**2})"
+    multiplied = f"""aggregate(
+        sequence({shift}, 1, -29),
+        {groups} || array_repeat(0L, 32),
+        (parts, bits) -> transform(parts, (part, place) ->
+            shiftleft(part, least(bits, 29)) % {base}
+            + shiftleft(nvl(get(parts, place - 1), 0L), least(bits, 29)) DIV {base}))"""
+    return f"""aggregate(
+        {multiplied},
+        struct(0L AS carry, '' AS digits),
+        (done, part) -> struct(
+            (part + done.carry) DIV {base} AS carry,
+            lpad(string((part + done.carry) % {base}), 9, '0') || done.digits AS digits),
+        done -> trim(LEADING '0' FROM done.digits))"""

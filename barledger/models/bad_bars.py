@@ -46,9 +46,12 @@ _FEATURES = {
 
 def bar_features(bars: DataFrame) -> DataFrame:
     """Each bar's moves, range and volume, on the scale of its series."""
-    series = history()
+    series, move = history(), F.col("move")
     usual_move = F.percentile_approx(F.abs("move"), 0.5).over(throughout(series))
+    over_two_bars = move + F.lag("move").over(series)
     context = {
+        # A bar that only returns from a spike is measured from the bar before the spike.
+        "move": F.when(4 * F.abs(over_two_bars) < F.abs("move"), over_two_bars).otherwise(move),
         "next_move": F.lead("move").over(series),
         "usual_move": F.greatest(usual_move, F.lit(SMALLEST_USUAL_MOVE)),
         "usual_log_volume": F.percentile_approx(F.ln("volume"), 0.5).over(throughout(series)),

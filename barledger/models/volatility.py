@@ -55,17 +55,18 @@ def volatility_forecast(bars: DataFrame, cutoff: date, model_path: str) -> DataF
     """Train on what was known before ``cutoff``, save the model, and score the bars from then on.
 
     ``baseline`` is the constant forecast to beat: the mean ``actual`` of the training examples.
+    Examples whose ``actual`` is not finite are scored, but not trained on.
     """
     examples = materialize(volatility_examples(bars), "volatility-examples")
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    training = examples.where(f"known_on < DATE '{cutoff}'")
+    training = examples.where(f"known_on < DATE '{cutoff}' AND actual < double('inf')")
     scored = examples.where(f"trading_date >= DATE '{cutoff}'")
 
     baseline = training.agg(F.avg("actual")).first()[0]
     if baseline is None:
         scored = scored.where("false").withColumn("prediction", F.lit(0.0))
     else:
-        labelled = training.withColumn("label", F.expr(f"ln({bounded('actual', 1)} + {FLOOR}D)"))
+        labelled = training.withColumn("label", F.ln(F.col("actual") + FLOOR))
         LinearRegression(solver="normal", regParam=1e-4).fit(labelled).save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(scored)
     return scored.select(

@@ -60,7 +60,7 @@ def stream_provider_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each raw row that changed a bar, so that its consumers can recompute."""
     store, raw = working_store(spark, data_dir), read_table(spark, data_dir, RAW_BARS)
-    replay(waves_by(raw, "ingested_at", order="run_id"), store, alerts.start_revision_alerts)
+    replay(waves_by(raw, "run_id"), store, alerts.start_revision_alerts)
     return store.table(alerts.REVISION_ALERTS).read()
 
 

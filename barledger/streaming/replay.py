@@ -1,19 +1,23 @@
 """Feed stored history to streaming jobs in waves, to backfill their tables or to rehearse them."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
-from barledger.functions.dates import utc_date
 from barledger.sources.scratch import new_folder
 from barledger.sources.store import Store
 from barledger.streaming.runner import await_all
 
 WAVES = 3
 
+# So many rows decide where the waves part.
+SAMPLED_ROWS = 1000
+
 StreamingJob = Callable[[DataFrame, Store], StreamingQuery]
 
 
@@ -30,26 +34,27 @@ def replay(waves: Sequence[DataFrame], store: Store, *jobs: StreamingJob) -> Non
         await_all([start(stream, store) for start in jobs])
 
 
-def waves_by(rows: DataFrame, time: str, order: str | None = None) -> list[DataFrame]:
-    """All the rows in a few waves of similar size, rising by ``order`` or else by ``time``.
+def waves_by(rows: DataFrame, order: str) -> list[DataFrame]:
+    """All the rows in a few waves of similar size, rising by the column ``order``.
 
-    The cuts lie between days of ``time``. Rows that have no place in the order come first.
+    Rows that tie stay together, and those that have no place in the order come first.
     """
-    rising = F.col(order) if order else F.unix_micros(time)
-    beyond = [rising.isNotNull() & (rising > cut) for cut in _cuts(rows, time, rising)]
+    is_time = isinstance(rows.schema[order].dataType, TimestampType)
+    rising = F.unix_micros(order) if is_time else F.col(order)
+    beyond = [rising.isNotNull() & (rising > cut) for cut in _cuts(rows, rising)]
     edges = [F.lit(True), *beyond, F.lit(False)]
     return [rows.where(begun & ~ended) for begun, ended in pairwise(edges)]
 
 
-def _cuts(rows: DataFrame, time: str, rising: Column) -> list:
-    """The last values of the days that come closest to dividing the rows evenly."""
-    days = rows.groupBy(utc_date(time)).agg(F.max(rising).alias("last"), F.count("*").alias("size"))
-    days = sorted((day.last, day.size) for day in days.collect() if day.last is not None)
-    if len(days) < 2:
+def _cuts(rows: DataFrame, rising: Column) -> list:
+    """The values that come closest to dividing the rows evenly, as a sample of them tells."""
+    sample = rows.where(rising.isNotNull()).select(rising).orderBy(F.rand(0)).take(SAMPLED_ROWS)
+    sizes = sorted(Counter(value for (value,) in sample).items())
+    if len(sizes) < 2:
         return []
-    *reached, total = accumulate(size for _, size in days)
+    *reached, total = accumulate(size for _, size in sizes)
 
     def nearest(goal: float):
-        return min((abs(count - goal), last) for count, (last, _) in zip(reached, days))[1]
+        return min((abs(count - goal), value) for count, (value, _) in zip(reached, sizes))[1]
 
     return sorted({nearest(total * wave / WAVES) for wave in range(1, WAVES)})

@@ -80,6 +80,8 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample snapshots")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from barledger.analytics import similar
-from barledger.analytics.correlations import liquid_correlations
+from barledger.analytics.correlations import liquid_correlations, most_traded
 from barledger.analytics.duplicates import duplicate_series_groups
 from barledger.analytics.risk import QUANTILES
 from barledger.queries import analyses, audits
@@ -176,3 +176,11 @@ def test_heavy_series_are_those_above_two_percent_of_a_day(spark, snapshot):
     for key, row in found.items():
         assert row.day_rows == totals[key] and counts[key] >= 0.019 * totals[key]
         assert abs(row.rows_est - counts[key]) <= 0.001 * totals[key]
+
+
+@pytest.mark.parametrize(
+    "less, more", [([1e31], [1e35]), ([1.1e30], [9e29, 9e29]), ([1e35, 1], [1e35, 2]), ([1], [2])]
+)
+def test_turnover_ranks_series_at_any_size(less, more):
+    bars = frame(CURATED_BARS, series_rows(less, "A") + series_rows(more, "B"))
+    assert values(most_traded(bars, 1), "provider_symbol") == ["B"]

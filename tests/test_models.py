@@ -145,7 +145,7 @@ def test_planted_errors_are_the_suspect_bars():
     rows[200]["high"] *= 2
     rows[300]["volume"] *= 1e6
     suspects = bad_bars.bad_bar_scores(frame(CURATED_BARS, rows)).where("is_suspect")
-    assert values(suspects, "trading_date") == [day(100), day(101), day(200), day(300)]
+    assert values(suspects, "trading_date") == [day(100), day(200), day(300)]
 
 
 def test_every_bar_gets_a_finite_score_and_few_are_suspect(spark, snapshot, bars):

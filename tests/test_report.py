@@ -45,7 +45,9 @@ def test_report_lines_leave_undefined_figures_blank():
     ]
 
 
-@given(st.lists(st.floats(-1e18, 1e18), min_size=200))
+@given(st.lists(st.floats(-1e18, 1e18) | st.floats(allow_nan=False), min_size=200))
+@example([1e23, -1.2345678901234567e19, 2.0**63, math.nextafter(2.0**70, 0)])
+@example([math.nextafter(math.inf, 0), 9.000000000000001e18])
 @example([n / 1000 for n in range(-3005, 3006, 5)])
 @example([-1e-9, -0.0, 0.005, 0.0049999999999999996, 0.995, 1e14 + 0.995, 2.0**62, math.inf])
 def test_numbers_are_rounded_from_their_exact_value(numbers):

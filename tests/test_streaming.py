@@ -81,8 +81,9 @@ def test_deliveries_that_arrive_together_are_still_loaded_one_by_one(spark, odd_
     assert_same_table(store.curated_bars.read(), run_sql(streams_sql.STREAM_DELIVERY_LOAD, odd_dir))
 
 
-def test_waves_hold_every_row_once_and_in_order():
-    ends = [None, *[after(86_400 * day) for day in range(6)]]
+@pytest.mark.parametrize("seconds_apart", [1, 86_400])
+def test_waves_hold_every_row_once_and_in_order(seconds_apart):
+    ends = [None, *[after(seconds_apart * n) for n in range(6)]]
     attempts = frame(SYMBOL_RUNS, [{"ins": n, "ended_at": end} for n, end in enumerate(ends)])
     waves = waves_by(attempts, "ended_at")
     assert [values(wave, "ins") for wave in waves] == [[0, 1, 2], [3, 4], [5, 6]]
