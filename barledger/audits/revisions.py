@@ -105,15 +105,14 @@ def curated_from_raw(raw: DataFrame) -> DataFrame:
     )
 
 
-def without_old_repeats(raw: DataFrame, keep_from: datetime) -> DataFrame:
-    """Raw without the rows from before ``keep_from`` that only saw their bar again, unchanged.
+def old_repeats(raw: DataFrame, keep_from: datetime) -> DataFrame:
+    """The keys and times of the rows from before ``keep_from`` that only saw their bar unchanged.
 
-    The first row of every version stays, as does each bar's last, so ``curated_from_raw`` gives
-    the same table as before. Refused attempts stay whole, as the evidence of what went wrong.
+    Neither the first row of a version nor a bar's last is among them, so ``curated_from_raw`` gives
+    the same table without them. Refused attempts have none: they show what went wrong.
     """
-    refused = refused_attempts(raw)
-    admitted = raw.join(refused, BY_ATTEMPT, "left_anti")
+    admitted = admitted_rows(raw).select(*BAR, "run_id", "ingested_at", "row_hash")
     walked = Timeline.of_runs(raw, BY_BAR).walk(admitted, F.col("row_hash"))
-    is_repeat = F.expr("carried <=> row_hash AND position < total")
-    kept = walked.where(~is_repeat | (F.col("ingested_at") >= F.lit(keep_from)))
-    return kept.select(raw.columns).unionByName(raw.join(refused, BY_ATTEMPT, "left_semi"))
+    repeats = walked.where("carried <=> row_hash AND position < total")
+    old = repeats.where(F.col("ingested_at") < F.lit(keep_from))
+    return old.select(*BAR, "run_id", "ingested_at")

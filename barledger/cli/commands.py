@@ -16,7 +16,7 @@ from barledger.functions.dates import date_literal
 from barledger.operators.report import HEADING
 from barledger.operators.runlog import ATTEMPT_COUNTS
 from barledger.operators.watchlist import starter_symbols
-from barledger.plans import catalog, derived, feed, load, maintenance, watchlist
+from barledger.plans import catalog, curate, derived, feed, load, maintenance, watchlist
 from barledger.plans.export import export_bars
 from barledger.plans.fetch import fetch_files
 from barledger.plans.report import write_report
@@ -39,6 +39,7 @@ Arguments = argparse.Namespace
 # The tables that jobs keep beside the core ones. SQL sees each once something has written it.
 SIDE_TABLES = [
     load.OUTCOMES,
+    curate.MERGE_ACTIONS,
     maintenance.STAGING_REBUILDS,
     watchlist.REJECTED_COMMANDS,
     feed.REJECTED_FEED_RECORDS,
@@ -57,9 +58,11 @@ SIDE_TABLES = [
     alerts.PROVIDER_MISMATCHES,
 ]
 
-# The outcomes are read back run by run, so their folders have to stay as they are.
+# Outcomes and actions are read back run by run, so their folders have to stay as they are.
 COMPACTABLE_TABLES = {
-    spec.name: spec for spec in schemas.STORE_TABLES + SIDE_TABLES if spec is not load.OUTCOMES
+    spec.name: spec
+    for spec in schemas.STORE_TABLES + SIDE_TABLES
+    if spec not in (load.OUTCOMES, curate.MERGE_ACTIONS)
 }
 
 FEED_STREAMS = {

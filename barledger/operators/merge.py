@@ -64,7 +64,7 @@ def merge_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def merged_with_actions(curated: DataFrame, changes: DataFrame) -> DataFrame:
-    """Curated after these changes, with the ``action`` each bar took: ``keep`` if it had none."""
-    untouched = curated.join(changes, BY_BAR, "left_anti").withColumn("action", F.lit("keep"))
-    return changes.selectExpr(*CURATED_BARS.columns, "action").unionByName(untouched)
+def with_actions(curated: DataFrame, actions: DataFrame) -> DataFrame:
+    """Merged bars with the ``action`` that each took: ``keep`` if it had none."""
+    taken = curated.join(actions.select(*BAR, "action"), BY_BAR, "left")
+    return taken.selectExpr(*CURATED_BARS.columns, "nvl(action, 'keep') AS action")

@@ -19,16 +19,16 @@ VIEWS = {
 def publish(store: Store) -> None:
     """Register the tables and views in the store's session, empty or not.
 
-    They follow every later write through this ``Store``. Publish again to see the writes of
-    another process.
+    They follow every later write that the session makes to this store. Publish again to see the
+    writes of another process.
     """
 
     def follow(table: Table) -> None:
         if table.spec in STORE_TABLES:
-            _register(store, [table])
+            _register(table.store, [table])
 
     _register(store, [store.table(spec) for spec in STORE_TABLES])
-    store.after_write = follow
+    store.follow(follow)
 
 
 def describe(spark: SparkSession) -> DataFrame:

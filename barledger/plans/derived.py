@@ -6,6 +6,7 @@ from barledger.audits.revisions import bar_versions
 from barledger.operators import indicators
 from barledger.operators.payloads import validate_files
 from barledger.operators.quarantine import faulty_file_records
+from barledger.plans.curate import MERGE_ACTIONS
 from barledger.schemas import (
     BAR,
     BAR_TYPES,
@@ -69,17 +70,18 @@ def update_indicators(store: Store) -> DataFrame:
     """Catch the indicator table up with the loads since its last update. Returns the rows written.
 
     An update is labelled like the last write to curated that it has seen. The first one computes
-    the whole table, and so does one that finds curated rewritten.
+    the whole table, and so does one that finds curated changed by anything but merges.
     """
     table, merges = store.table(INDICATORS), store.curated_bars.labels()
     newest = merges[-1] if merges else None
     seen = [label for label in table.labels() if label in merges]
     if newest in seen:
         return table.read().limit(0)
-    unseen = store.curated_bars.written_since(seen[-1]) if seen else None
-    if unseen is None:
+    unseen = merges[merges.index(seen[-1]) + 1 :] if seen else []
+    actions = store.table(MERGE_ACTIONS)
+    if not unseen or not set(unseen) <= set(actions.labels()):
         return build_indicators(store, newest)
-    changed = unseen.where("close IS DISTINCT FROM old_close").select(BAR)
+    changed = actions.written(*unseen).where("close IS DISTINCT FROM old_close").select(BAR)
     rows = indicators.indicators_affected_by(store.curated_bars.read(), changed)
     return table.upsert(rows, newest)
 

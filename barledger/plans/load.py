@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.audits.deliveries import missed_corrections
@@ -19,9 +19,10 @@ from barledger.functions.frames import stack
 from barledger.operators import merge, planning, records, runlog, staging, watermarks
 from barledger.operators.payloads import readable_files
 from barledger.operators.watchlist import active_series
+from barledger.plans.curate import MERGE_ACTIONS, commit_merge
 from barledger.plans.run import Run
 from barledger.plans.watchlist import seed_defaults
-from barledger.scaling.reach import in_reach, is_large, is_read_by, reach_of
+from barledger.scaling.reach import is_large, is_read_by, reach_of, within_reach
 from barledger.schemas import (
     BAR_TYPES,
     BOOLEAN,
@@ -148,11 +149,10 @@ def resume_attempts(store: Store, run: Run) -> None:
     attempts = store.symbol_runs.upsert(reopened, run.opening)
     landed = materialize(staging.rows_of_attempts(store.raw_bars.read(), attempts), "landed")
     staged = staging.stage_rows(landed, run.clock)
-    reached = in_reach(store.curated_bars, reach_of(landed))
-    store.commit(
-        _staging_write(store, attempts, staged, run), _curated_write(store, staged, reached, run)
-    )
-    outcomes = _record_outcomes(store, attempts, landed, reached, run)
+    held = within_reach(store.curated_bars, reach_of(landed))
+    restaging = _staging_write(store, attempts, staged, run)
+    commit_merge(store, merge.merge_changes(staged, held), run.run_id, restaging)
+    outcomes = _record_outcomes(store, attempts, landed, held, run)
     store.commit(*_closing_writes(store, outcomes, run))
 
 
@@ -164,7 +164,8 @@ def run_outcomes(store: Store, runs: Sequence[Run]) -> DataFrame:
 
 def run_changes(store: Store, run: Run) -> DataFrame:
     """The bars that a run inserted or revised, each with its ``action`` and ``old_close``."""
-    return store.curated_bars.written(run.run_id).where(merge.TAKES_NEW_VALUES)
+    actions = store.table(MERGE_ACTIONS).written(run.run_id).where(merge.TAKES_NEW_VALUES)
+    return store.curated_bars.written(run.run_id).join(actions.drop("close", "last_run_id"), BY_BAR)
 
 
 def run_state(store: Store, run: Run) -> Literal["new", "open", "finished"]:
@@ -239,17 +240,14 @@ def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | No
     errors = intake.where("error IS NOT NULL").selectExpr(*SERIES, "error AS error_message")
     screened = attempts.drop("error_message").join(errors, BY_SERIES, "left")
     staged = staging.stage_sifted(landed)
-    reached = in_reach(store.curated_bars, reach_of(staged))
-    store.commit(
-        raw_write,
-        _staging_write(store, screened.where("error_message IS NULL"), staged, run),
-        _curated_write(store, staged, reached, run),
-    )
+    held = within_reach(store.curated_bars, reach_of(staged))
+    restaging = _staging_write(store, screened.where("error_message IS NULL"), staged, run)
+    commit_merge(store, merge.merge_changes(staged, held), run.run_id, raw_write, restaging)
     log.info("run %s: landed, staged and merged", run.run_id)
     if stop_after == "curated":
         return
 
-    outcomes = _record_outcomes(store, screened, landed, reached, run)
+    outcomes = _record_outcomes(store, screened, landed, held, run)
     closed_run = runlog.tally_runs(store.runs.written(run.opening), outcomes)
     store.commit(
         *_closing_writes(store, outcomes, run), Write(store.runs, UPSERT, closed_run, run.closing)
@@ -270,19 +268,16 @@ def _staging_write(store: Store, series: DataFrame, staged: DataFrame, run: Run)
     return Write(store.staged_bars, FULL, restaged, run.run_id)
 
 
-def _curated_write(store: Store, staged: DataFrame, reached: Column, run: Run) -> Write:
-    """Merge staged bars into curated, of which only the ``reached`` bars can match one."""
-    changes = merge.merge_changes(staged, store.curated_bars.read().where(reached))
-    return Write(store.curated_bars, UPSERT, changes, run.run_id)
-
-
 def _record_outcomes(
-    store: Store, attempts: DataFrame, landed: DataFrame, reached: Column, run: Run
+    store: Store, attempts: DataFrame, landed: DataFrame, held: DataFrame, run: Run
 ) -> DataFrame:
-    """Store each attempt's status, counts and next watermark, once its bars are merged."""
-    changes = store.curated_bars.written(run.run_id)
-    closed = runlog.close_attempts(attempts, landed, changes, run.clock)
-    newest_bars = store.curated_bars.unresolved().where(reached)
+    """Store each attempt's status, counts and next watermark, once its bars are merged.
+
+    Of the bars that curated ``held``, only the keys are read again.
+    """
+    actions = store.table(MERGE_ACTIONS).written(run.run_id)
+    closed = runlog.close_attempts(attempts, landed, actions, run.clock)
+    newest_bars = held.select(BY_BAR).union(actions.select(BY_BAR))
     marked = watermarks.with_next_watermark(closed, store.watermarks.read(), newest_bars)
     return store.table(OUTCOMES).append(marked, run.run_id)
 

@@ -1,17 +1,19 @@
 """Jobs that keep a store in order: each repairs one table from the one before, or trims it."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.audits.revisions import curated_from_raw, without_old_repeats
+from barledger.audits.revisions import curated_from_raw, old_repeats
 from barledger.operators import merge, runlog, staging, watermarks
+from barledger.plans.curate import commit_merge
 from barledger.plans.run import Run
-from barledger.scaling.reach import in_reach, reach_of
-from barledger.schemas import ATTEMPT, BOOLEAN, BY_ATTEMPT, SERIES_TYPES, STRING, TableSpec
-from barledger.sources.scratch import materialize
+from barledger.scaling.reach import reach_of, within_reach
+from barledger.schemas import BOOLEAN, BY_ATTEMPT, SERIES_TYPES, STRING, TableSpec
+from barledger.sources.scratch import materialize, workspace
 from barledger.sources.store import Store
 
 # Raw keeps every row for this long. After that, only the rows that told something new.
@@ -36,16 +38,15 @@ def rebuild_staging(store: Store, run: Run) -> DataFrame:
 def pending_changes(store: Store) -> DataFrame:
     """What merging all of staging would make of each staged bar. Nothing is written."""
     staged = store.staged_bars.read()
-    held = store.curated_bars.read().where(in_reach(store.curated_bars, reach_of(staged)))
-    return merge.merge_changes(staged, held)
+    return merge.merge_changes(staged, within_reach(store.curated_bars, reach_of(staged)))
 
 
 def merge_staging(store: Store) -> DataFrame:
-    """Merge all of staging into curated. Returns the bars it wrote, each with its ``action``.
+    """Merge all of staging into curated. Returns the ``action`` of each bar that it wrote.
 
     Only the bars that change are written, and readers see all of them or none.
     """
-    return store.curated_bars.upsert(pending_changes(store).where("action != 'keep'"))
+    return commit_merge(store, pending_changes(store).where("action != 'keep'"), uuid.uuid4().hex)
 
 
 def rebuild_curated(store: Store, run: Run, without_runs: Sequence[str] = ()) -> DataFrame:
@@ -63,14 +64,17 @@ def rebuild_curated(store: Store, run: Run, without_runs: Sequence[str] = ()) ->
 
 
 def thin_raw(store: Store, run: Run, keep_days: int = RAW_RETENTION_DAYS) -> DataFrame:
-    """Rewrite raw without the old repeats that the overlap has piled up. Returns the new table.
+    """Take the old repeats that the overlap has piled up out of raw. Returns the new table.
+
+    Only the days that lose rows are rewritten.
 
     Curated can still be rebuilt from what is left. The counts that old attempts logged will exceed
     the rows they still have, and a run from before the cut can no longer be taken back exactly.
     """
-    kept = without_old_repeats(store.raw_bars.read(), run.clock - timedelta(days=keep_days))
-    # Sorted by run again, so that a scan for one run can skip the others.
-    return store.raw_bars.replace(kept.sortWithinPartitions(*ATTEMPT), f"{run.run_id}-thin")
+    with workspace(store.spark, "retention") as pin:
+        repeats = old_repeats(store.raw_bars.read(), run.clock - timedelta(days=keep_days))
+        store.raw_bars.remove(pin(repeats, "repeats"), "raw_id", f"{run.run_id}-thin")
+    return store.raw_bars.read()
 
 
 def repair_watermarks(store: Store, run: Run) -> DataFrame:

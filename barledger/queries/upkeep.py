@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.operators.indicators import latest_close
-from barledger.operators.merge import merge_counts, merged_with_actions
+from barledger.operators.merge import merge_counts, with_actions
 from barledger.operators.runlog import tally_runs
 from barledger.plans import maintenance
 from barledger.plans.run import Run
@@ -26,8 +26,8 @@ def curated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     A changed hash counts as a revision. Nothing is deleted, and merging twice changes nothing.
     """
     store = working_store(spark, data_dir)
-    before = store.curated_bars.read()
-    return merged_with_actions(before, maintenance.merge_staging(store))
+    actions = maintenance.merge_staging(store)
+    return with_actions(store.curated_bars.read(), actions)
 
 
 def bucketed_merge(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ Most series want only their last days and today's file, but a few are new, stale
 reach back for years. So no single date can cut the stored bars or files, and a date for every
 series is too much to broadcast. Here one date serves most, and only the others are listed.
 
-Each condition may keep more rows than are wanted, so it goes ahead of a join and does not replace
-it. Catalyst pushes it down to the scans.
+Each cut may keep more rows than are wanted, so it goes ahead of a join and does not replace it.
+Catalyst pushes it down to the scans.
 """
 
 from itertools import accumulate
@@ -13,12 +13,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barledger.scaling.hot_keys import prefilter
 from barledger.schemas import BY_SERIES, SERIES
 from barledger.sources.store import Table
-
-# Shuffling a table of up to this many bytes costs less than the jobs that would narrow it.
-SMALL_TABLE_BYTES_SETTING = "spark.barledger.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 64 << 20
+from barledger.sources.tables import small_table_bytes
 
 # The date serves all but this share of the keys, and no list is longer than this: 32 MB of keys.
 LISTED_SHARE = 0.25
@@ -27,8 +25,7 @@ MAX_LISTED_KEYS = 4_000_000
 
 def is_large(table: Table) -> bool:
     """Whether narrowing this table is worth the jobs that it takes."""
-    small = table.store.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-    return table.is_larger_than(int(small))
+    return table.is_larger_than(small_table_bytes(table.store.spark))
 
 
 def reach_of(bars: DataFrame) -> DataFrame:
@@ -36,41 +33,70 @@ def reach_of(bars: DataFrame) -> DataFrame:
     return bars.groupBy(BY_SERIES).agg(F.min("trading_date").alias("date_from"))
 
 
-def in_reach(table: Table, reach: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column:
-    """A condition on the table's bars that keeps those from each series' ``date_from`` on."""
+def within_reach(
+    table: Table, reach: DataFrame, max_listed: int = MAX_LISTED_KEYS, resolved: bool = True
+) -> DataFrame:
+    """The table's bars from each series' ``date_from`` on, ``resolved`` or with overwritten ones.
+
+    The usual months are one scan. Older ones are a second, for just the far-reaching series, and
+    only from the first date on which a look at the keys finds that any of them has a bar.
+    """
+    read = table.read if resolved else table.unresolved
     if not is_large(table):
-        return F.lit(True)
+        return read()
     # A hash stands for each series. One that collides only lets a few more bars through.
     series = F.xxhash64(*SERIES)
-    return _recent_or_listed(series, "trading_date", reach.select(series, "date_from"), max_listed)
+    wanted = reach.select(series.alias("key"), F.col("date_from").alias("since"), "provider_symbol")
+    if not (spread := _spread(wanted, max_listed)):
+        return read().limit(0)
+    earliest, usual, keys = spread
+    recent = read(usual).where(_is_among(series, wanted)) if keys <= max_listed else read(usual)
+
+    far_reaching = wanted.where(F.col("since") < usual)
+
+    def of_far_reaching(bars: DataFrame) -> DataFrame:
+        named = prefilter(bars, far_reaching, "provider_symbol")
+        return named.where(_is_among(series, far_reaching))
+
+    old = of_far_reaching(table.unresolved(earliest, usual))
+    (first_held,) = old.select(F.min(F.unix_date("trading_date"))).first()
+    if first_held is None:
+        return recent
+    return recent.unionByName(of_far_reaching(read(_day(first_held), usual)))
 
 
 def is_read_by(attempts: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column:
     """A condition on source files that keeps the one that each attempt has chosen."""
-    chosen = attempts.where("file_id IS NOT NULL").select("file_id", "delivery_date")
-    return _recent_or_listed(F.col("file_id"), "delivery_date", chosen, max_listed)
+    chosen = attempts.where("file_id IS NOT NULL")
+    wanted = chosen.selectExpr("file_id AS key", "delivery_date AS since")
+    if not (spread := _spread(wanted, max_listed)):
+        return F.lit(False)
+    earliest, usual, keys = spread
+    file, day = F.col("file_id"), F.col("delivery_date")
+    is_listed = _is_among(file, wanted.where(F.col("since") < usual))
+    dated = (day >= earliest) & ((day >= usual) | is_listed)
+    return dated & _is_among(file, wanted) if keys <= max_listed else dated
 
 
-def _recent_or_listed(key: Column, date: str, wanted: DataFrame, max_listed: int) -> Column:
-    """Keep each ``wanted`` key, which is a long, from the date beside it on.
+def _spread(wanted: DataFrame, max_listed: int) -> tuple[Column, Column, int] | None:
+    """Of rows ``(key, since)``: the earliest date, the one that serves most, and their number.
 
-    The keys are counted before any is broadcast. However many reach far back, the list keeps its
+    The keys are counted before any is broadcast. However many reach far back, their list keeps its
     bound: the date moves back instead.
     """
-    wanted = wanted.toDF("key", "since")
     # At most one row per calendar day.
     keys_by_day = sorted(wanted.groupBy(F.unix_date("since")).count().collect())
     if not keys_by_day:
-        return F.lit(False)
-
+        return None
     days, sizes = zip(*keys_by_day)
     room = min(max_listed, LISTED_SHARE * sum(sizes))
-    usual_day = next(day for day, reached in zip(days, accumulate(sizes)) if reached > room)
-    earliest, usual = (F.date_from_unix_date(F.lit(day)) for day in (days[0], usual_day))
+    usual = next(day for day, reached in zip(days, accumulate(sizes)) if reached > room)
+    return _day(days[0]), _day(usual), sum(sizes)
 
-    def is_among(listed: DataFrame) -> Column:
-        return key.isin(F.broadcast(listed.select("key")))
 
-    far_reaching = wanted.where(F.col("since") < usual)
-    dated = (F.col(date) >= earliest) & ((F.col(date) >= usual) | is_among(far_reaching))
-    return dated & is_among(wanted) if sum(sizes) <= max_listed else dated
+def _day(number: int) -> Column:
+    return F.date_from_unix_date(F.lit(number))
+
+
+def _is_among(key: Column, listed: DataFrame) -> Column:
+    return key.isin(F.broadcast(listed.select("key")))

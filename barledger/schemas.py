@@ -1,6 +1,7 @@
 """Keys and fixed schemas of every table. Nothing is ever inferred from data."""
 
 from dataclasses import dataclass, field
+from typing import Literal, NamedTuple
 
 from pyspark.sql.types import (
     BinaryType,
@@ -44,6 +45,16 @@ def struct_of(types: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+class Period(NamedTuple):
+    """The month or the UTC day of a column, as a number such as 202406 or 20240628."""
+
+    column: str
+    unit: Literal["month", "day"]
+
+
+TRADING_MONTH = Period("trading_date", "month")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, unique key and columns.
@@ -53,6 +64,8 @@ class TableSpec:
 
     In a table with a ``group``, an upsert replaces all the rows that share those columns. A row
     that has nothing but those columns is no row of the table: it only empties its group.
+
+    A table with a ``period`` is partitioned by it once it is large.
     """
 
     name: str
@@ -60,6 +73,7 @@ class TableSpec:
     types: dict[str, DataType]
     remarks: dict[str, DataType] = field(default_factory=dict)
     group: list[str] | None = None
+    period: Period | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -116,6 +130,7 @@ RAW_BARS = TableSpec(
         run_id=STRING,
         row_hash=STRING,
     ),
+    period=Period("ingested_at", "day"),
 )
 STAGED_BARS = TableSpec(
     "staged_bars",
@@ -144,7 +159,7 @@ CURATED_BARS = TableSpec(
         revision_count=LONG,
         is_revised=BOOLEAN,
     ),
-    remarks=dict(action=STRING, old_close=DOUBLE),
+    period=TRADING_MONTH,
 )
 WATERMARKS = TableSpec(
     "watermarks",

@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Closes shuffle into very few bytes for the work that their sliding frames then take.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Let a table that is bucketed by series be joined by bar without being shuffled.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Unlike the default INT96, this type has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Half of a bar is its hash in hex, which the default codec cannot shrink at all.

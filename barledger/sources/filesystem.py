@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +51,16 @@ class Folder:
         finally:
             stream.close()
 
+    def try_create(self, name: str) -> bool:
+        """Make an empty file, unless someone else already has."""
+        try:
+            self.create(name)
+        except Py4JJavaError:
+            if self.exists(name):
+                return False
+            raise
+        return True
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -2,19 +2,25 @@
 
 Every write goes to a new folder, a *part*, which counts only once an empty marker file names it::
 
-    <root>/curated_bars/000001.full.<label>.<token>/part-*.parquet
+    <root>/curated_bars/000001.full.<label>.dated-<token>/period=202406/part-*.parquet
     <root>/curated_bars/000002.upsert.<label>.<token>/part-*.parquet
-    <root>/curated_bars/_done/000001.full.<label>.<token>
+    <root>/curated_bars/_done/000001.full.<label>.dated-<token>
+    <root>/curated_bars/_taken/000001
 """
 
+import posixpath
 import re
 from typing import NamedTuple
 
-# The kinds of part. A full one replaces all before it, and a folded one all upserts before it. If
-# a full one is bucketed, the number of buckets follows after a hyphen.
-FULL, APPEND, UPSERT, FOLDED = "full", "append", "upsert", "folded"
+# The kinds of part. A full one replaces all before it; if it is bucketed, the number of buckets
+# follows after a hyphen. A folded one replaces as many of the latest upserts as its hyphen says. A
+# patch replaces all but the folders that a note in it lists.
+FULL, APPEND, UPSERT, FOLDED, PATCH = "full", "append", "upsert", "folded", "patch"
 
-MARKERS = "_done"
+# The token of a part that is partitioned by period begins with this.
+DATED = "dated-"
+
+MARKERS, CLAIMS = "_done", "_taken"
 LABEL = re.compile(r"[A-Za-z0-9_-]+")
 PART_NAME = re.compile(rf"[0-9]+(\.{LABEL.pattern}){{3}}")
 
@@ -31,6 +37,21 @@ class Part(NamedTuple):
     def name(self) -> str:
         return ".".join(self)
 
+    @classmethod
+    def at(cls, path: str) -> "Part | None":
+        """The part that lies at a path, or None for any other folder."""
+        name = posixpath.basename(path)
+        return cls(*name.split(".")) if PART_NAME.fullmatch(name) else None
+
+    @property
+    def is_dated(self) -> bool:
+        return self.token.startswith(DATED)
+
+    @property
+    def upserts(self) -> int:
+        """How many upserts an upsert or a fold stands for."""
+        return int(self.kind.partition("-")[2] or 1)
+
 
 class Contents(NamedTuple):
     """The folders that are simply read, and the upserts that override them, oldest first."""
@@ -50,4 +71,7 @@ class Contents(NamedTuple):
             return Contents([path], [], int(buckets or 0))
         if kind == APPEND:
             return self._replace(settled=[*self.settled, path])
-        return self._replace(upserts=[path] if kind == FOLDED else [*self.upserts, path])
+        earlier, replaced = ([] if part.kind == FOLDED else list(self.upserts)), 0
+        while kind == FOLDED and earlier and replaced < part.upserts:
+            replaced += Part.at(earlier.pop()).upserts
+        return self._replace(upserts=[*earlier, path])

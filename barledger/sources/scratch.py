@@ -11,6 +11,7 @@ from barledger.session import using_settings
 from barledger.sources.tables import read_parquet
 
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # Writes rows for a purpose and reads them back.
 Pin = Callable[[DataFrame, str], DataFrame]
@@ -66,8 +67,10 @@ def workspace(spark: SparkSession, job: str) -> Iterator[Pin]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a few writes in a row. The lineage stays, so a lost block is recomputed."""
+    with using_settings(rows.sparkSession, ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

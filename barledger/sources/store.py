@@ -13,40 +13,48 @@ import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate
+from dataclasses import replace
+from itertools import accumulate, count
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barledger import schemas
 from barledger.functions.frames import stack
 from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
+from barledger.sources import tables
 from barledger.sources.filesystem import Folder
 from barledger.sources.parts import (
     APPEND,
+    CLAIMS,
+    DATED,
     FOLDED,
     FULL,
     LABEL,
     MARKERS,
     PART_NAME,
+    PATCH,
     UPSERT,
     Contents,
     Part,
 )
-from barledger.sources.tables import read_bucketed, read_parquet, write_bucketed
 
-# Readers have to pick each key's newest upsert, so this many are folded into one.
+# Readers have to pick each key's newest upsert, so this many are folded into one, and then this
+# many of those. A row is thus rewritten once for every power of this number, and not in every fold.
 FOLD_AFTER_UPSERTS = 16
 
 _DEFINITION = "_store.json"
+_NOTE = "_note.json"
 
 
 class Write(NamedTuple):
     """Rows for a table, as a ``FULL`` replacement, an ``APPEND`` or an ``UPSERT``.
 
-    A replacement keeps the table's number of ``buckets`` unless it gives another.
+    A replacement keeps the table's number of ``buckets`` unless it gives another. A ``note`` is
+    stored beside the rows.
     """
 
     table: "Table"
@@ -54,6 +62,7 @@ class Write(NamedTuple):
     rows: DataFrame
     label: str | None = None
     buckets: int | None = None
+    note: dict | None = None
 
 
 class Draft(NamedTuple):
@@ -71,30 +80,40 @@ class Table:
         self.spec = spec
         self._replaced_by = spec.group or spec.key
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+    def read(self, since: Column | None = None, until: Column | None = None) -> DataFrame:
+        """The table's current rows, or just its bars from the date ``since`` and before ``until``.
+
+        Months outside those dates are not opened.
+        """
         settled, upserts, buckets = self.contents()
         if buckets:
-            rows = read_bucketed(self.store.spark, settled[0], self.spec.schema, buckets)
+            rows = tables.read_bucketed(self.store.spark, settled[0], self.spec.schema, buckets)
+            rows = self._between(rows, since, until)
         else:
-            rows = self._scan(settled)
+            rows = self._scan(settled, since, until)
         if not upserts:
             return rows
-        changed = self._newest(upserts)
+        changed = self._newest(upserts, since, until)
         if self.spec.group:
             changed = changed.dropna(subset=self.spec.key)
         if buckets:
             changed = changed.repartition(buckets, *BY_SERIES)
-        return changed.unionByName(rows.join(self._scan(upserts), self._replaced_by, "left_anti"))
+        overwritten = self._scan(upserts, since, until)
+        return changed.unionByName(rows.join(overwritten, self._replaced_by, "left_anti"))
 
-    def unresolved(self) -> DataFrame:
-        """The current rows and perhaps some that they overwrote. This never needs a join."""
-        return self._scan(self.contents().folders)
+    def unresolved(self, since: Column | None = None, until: Column | None = None) -> DataFrame:
+        """What ``read`` gives and perhaps some rows that it overwrote. This never needs a join."""
+        return self._scan(self.contents().folders, since, until)
 
     def contents(self, parts: list[Part] | None = None) -> Contents:
         """The folders that make up the table, now or when it had just these ``parts``."""
+        parts = self._parts() if parts is None else parts
         contents = self.store.adopted.get(self.spec.name, Contents([], []))
-        for part in self._parts() if parts is None else parts:
+        if patch := next((part for part in reversed(parts) if part.kind == PATCH), None):
+            path = self._path(patch.name)
+            contents = Contents([*self._note_at(path)["kept"], path], [])
+            parts = parts[parts.index(patch) + 1 :]
+        for part in parts:
             contents = contents.after(part, self._path(part.name))
         return contents
 
@@ -110,6 +129,21 @@ class Table:
         """Add or overwrite rows by key, or whole groups. Only ``rows`` are written, one per key."""
         return self._write(Write(self, UPSERT, rows, label))
 
+    def remove(self, rows: DataFrame, counter: str, label: str | None = None) -> None:
+        """Take rows out of a table that is only appended to, rewriting just their periods.
+
+        Folders that are not partitioned yet are rewritten too. The ``highest`` value of the column
+        ``counter`` is remembered, so that it is never handed out again.
+        """
+        losing = rows.select(tables.period_of_rows(self.spec)).distinct().collect()
+        losing = {f"period={number}" for (number,) in losing}
+        folders = [folder for path in self.contents().settled for folder in self._periods(path)]
+        periods = [path for path in folders if posixpath.basename(path).startswith("period=")]
+        kept = {path for path in periods if posixpath.basename(path) not in losing}
+        left = self._scan(sorted(set(folders) - kept)).join(rows, self.spec.key, "left_anti")
+        note = {"kept": sorted(kept), counter: self.highest(counter)}
+        self._write(Write(self, PATCH, left, label, note=note))
+
     def overlaid_with(self, rows: DataFrame) -> DataFrame:
         """The table as upserting ``rows`` would leave it, to replace one that changes a lot."""
         key = self.spec.key
@@ -131,7 +165,7 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of all writes so far, oldest first."""
-        return [part.label for part in self._parts()]
+        return [part.label for part in self._parts() if not part.kind.startswith(FOLDED)]
 
     def has(self, label: str) -> bool:
         return label in self.labels()
@@ -140,21 +174,11 @@ class Table:
         """The rows of the writes with these labels, with their remarks."""
         return self._rows_of([part for part in self._parts() if part.label in labels])
 
-    def written_since(self, label: str) -> DataFrame | None:
-        """The rows added or upserted after that write, or None if the table was replaced since.
-
-        Upserts that have been folded bring the earlier ones of their fold along.
-        """
-        parts = self._parts()
-        later = parts[[part.label for part in parts].index(label) + 1 :]
-        if any(part.kind.startswith(FULL) for part in later):
-            return None
-        current = self.contents(parts).folders
-        return self._rows_of([part for part in later if self._path(part.name) in current])
-
     def highest(self, counter: str) -> int:
         """The top value of a column that rises from append to append, without scanning them all."""
         for path in reversed(self.contents().settled):
+            if (part := Part.at(path)) and part.kind == PATCH:
+                return self._note_at(path)[counter]
             top = self._scan([path]).select(counter).orderBy(F.desc(counter)).first()
             if top:
                 return top[counter]
@@ -169,7 +193,13 @@ class Table:
         """Superseded and unfinished parts, for a retention job to remove while no run is open."""
         current = set(self.contents().folders)
         names = filter(PART_NAME.fullmatch, self.store.folder.names(self.spec.name))
-        return [path for path in map(self._path, names) if path not in current]
+        partly_current = set(map(posixpath.dirname, current))
+        return [
+            folder
+            for path in map(self._path, names)
+            for folder in (self._periods(path) if path in partly_current else [path])
+            if folder not in current
+        ]
 
     def draft(self, write: Write) -> Draft:
         """Write a part that no reader sees yet, unless the table has one of that label."""
@@ -182,29 +212,59 @@ class Table:
             if part.label == label:
                 return Draft(part, parts)
 
-        number = f"{int(parts[-1].number) + 1 if parts else 1:06d}"
+        number = self._free_number(parts)
         contents = self.contents(parts)
         buckets = contents.buckets if write.buckets is None else write.buckets
-        rows = self._conformed(write.rows)
-        if buckets and write.kind == FULL:
+        rows, kind = self._conformed(write.rows), self._kind_to_store(write.kind, contents)
+        if buckets and kind == FULL:
             part = Part(number, f"{FULL}-{buckets}", label, token)
-            write_bucketed(rows, self._path(part.name), buckets)
+            tables.write_bucketed(rows, self._path(part.name), buckets)
+        elif self._is_worth_partitioning(rows):
+            part = Part(number, kind, label, DATED + token)
+            tables.write_partitioned(rows, self._path(part.name), self.spec)
         else:
-            part = Part(number, self._kind_to_store(write.kind, contents), label, token)
+            part = Part(number, kind, label, token)
             rows.write.parquet(self._path(part.name))
+        if write.note:
+            Folder(self.store.spark, self._path(part.name)).create(_NOTE, json.dumps(write.note))
         return Draft(part, parts)
 
     def publish(self, draft: Draft) -> None:
-        """Make a drafted part count, by creating its marker."""
+        """Make a drafted part count: take its number, which only one writer can, and mark it."""
         if draft.part in draft.predecessors:
             return
-        if self._parts() != draft.predecessors:
+        folder, claim = self.store.folder, f"{self.spec.name}/{CLAIMS}/{draft.part.number}"
+        if self._parts() != draft.predecessors or not folder.try_create(claim):
             raise RuntimeError(f"another job wrote {self.spec.name} meanwhile; try again")
-        self.store.folder.create(f"{self.spec.name}/{MARKERS}/{draft.part.name}")
-        self.store.after_write(self)
-        upserts = self.contents([*draft.predecessors, draft.part]).upserts
-        if len(upserts) >= FOLD_AFTER_UPSERTS:
-            self._write(Write(self, FOLDED, self._newest(upserts)))
+        folder.create(f"{self.spec.name}/{MARKERS}/{draft.part.name}")
+        self.store.announce(self)
+        latest = self.contents([*draft.predecessors, draft.part]).upserts[-FOLD_AFTER_UPSERTS:]
+        sizes = [Part.at(path).upserts for path in latest]
+        if len(sizes) == FOLD_AFTER_UPSERTS and sizes[0] <= sizes[-1]:
+            self._write(Write(self, f"{FOLDED}-{sum(sizes)}", self._newest(latest)))
+
+    def _free_number(self, parts: list[Part]) -> str:
+        """The next number, past any that a writer took just before it was stopped."""
+        numbers = (f"{n:06d}" for n in count(int(parts[-1].number) + 1 if parts else 1))
+        claims = f"{self.spec.name}/{CLAIMS}"
+        return next(n for n in numbers if not self.store.folder.exists(f"{claims}/{n}"))
+
+    def _is_worth_partitioning(self, rows: DataFrame) -> bool:
+        """Whether the table is large, or is about to be. A small one would be all tiny files."""
+        if not self.spec.period:
+            return False
+        small = tables.small_table_bytes(self.store.spark)
+        return self.is_larger_than(small) or tables.input_bytes(rows) >= small
+
+    def _periods(self, path: str) -> list[str]:
+        """The partitions of a dated part, or else just the folder itself."""
+        if not (part := Part.at(path)) or not part.is_dated:
+            return [path]
+        names = Folder(self.store.spark, path).names()
+        return [f"{path}/{name}" for name in names if name.startswith("period=")]
+
+    def _note_at(self, path: str) -> dict:
+        return json.loads(Folder(self.store.spark, path).read_text(_NOTE))
 
     def _write(self, write: Write) -> DataFrame:
         draft = self.draft(write)
@@ -219,8 +279,8 @@ class Table:
         return UPSERT if wanted == APPEND and contents.buckets else wanted
 
     def _rows_of(self, parts: list[Part]) -> DataFrame:
-        schema = schemas.struct_of(self.spec.types | self.spec.remarks)
-        return read_parquet(self.store.spark, [self._path(part.name) for part in parts], schema)
+        remarked = self.store.table(replace(self.spec, types=self.spec.types | self.spec.remarks))
+        return remarked._scan([self._path(part.name) for part in parts])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their declared types, and those remarks that ``rows`` have."""
@@ -232,27 +292,52 @@ class Table:
         names = self.store.folder.names(f"{self.spec.name}/{MARKERS}")
         return sorted((Part(*name.split(".")) for name in names), key=lambda part: int(part.number))
 
-    def _newest(self, upserts: list[str]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        parts = [self._scan([path]).withColumn("nth", F.lit(n)) for n, path in enumerate(upserts)]
+    def _newest(self, upserts: list[str], *dates: Column | None) -> DataFrame:
+        scans = [self._scan([path], *dates) for path in upserts]
+        if len(scans) == 1:
+            return scans[0]
+        parts = [scan.withColumn("nth", F.lit(n)) for n, scan in enumerate(scans)]
         age = F.rank().over(Window.partitionBy(self._replaced_by).orderBy(F.desc("nth")))
         return stack(*parts).withColumn("age", age).where("age = 1").drop("nth", "age")
 
     def _path(self, name: str) -> str:
         return f"{self.store.root}/{self.spec.name}/{name}"
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        """One scan of the parts, and one of an adopted folder, which may be laid out otherwise."""
-        adopted = [path for path in paths if not PART_NAME.fullmatch(posixpath.basename(path))]
-        parts = [path for path in paths if path not in adopted]
-        layouts = [parts, adopted] if parts and adopted else [paths]
-        return stack(*[read_parquet(self.store.spark, same, self.spec.schema) for same in layouts])
+    def _scan(self, paths: list[str], *dates: Column | None) -> DataFrame:
+        """A scan of the plain parts, one of the dated ones, and one of any other folders."""
+        spark, parts = self.store.spark, dict(zip(paths, map(Part.at, paths)))
+        plain = [path for path, part in parts.items() if part and not part.is_dated]
+        dated = [path for path, part in parts.items() if part and part.is_dated]
+        others = [path for path, part in parts.items() if not part]
+        layouts = list(filter(None, [plain, others])) if paths else [[]]
+        scans = [tables.read_parquet(spark, same, self.spec.schema) for same in layouts]
+        if dated:
+            scans.append(tables.read_partitioned(spark, dated, self.spec))
+        return stack(*[self._between(scan, *dates) for scan in scans])
+
+    def _between(
+        self, scan: DataFrame, since: Column | None = None, until: Column | None = None
+    ) -> DataFrame:
+        """Cut a scan to some dates, by its partitions if it has any."""
+        period = self.spec.period
+        is_dated = period and "period" in scan.columns
+        if since is not None:
+            scan = scan.where(F.col(period.column) >= since)
+        if until is not None:
+            scan = scan.where(F.col(period.column) < until)
+        if is_dated and since is not None:
+            scan = scan.where(scan.period >= tables.period_number(since, period))
+        if is_dated and until is not None:
+            scan = scan.where(scan.period <= tables.period_number(until, period))
+        return scan.drop("period") if is_dated else scan
 
 
 class Store:
     """The seven core tables under one root, and any further table that a job keeps there."""
 
+    # For each session, the root of the store that it follows, and what to call after its writes.
+    _followed: WeakKeyDictionary = WeakKeyDictionary()
+
     def __init__(
         self, spark: SparkSession, root: str, adopt: Mapping[str, str | Contents] | None = None
     ):
@@ -286,6 +371,16 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def follow(self, on_write: Callable[[Table], None]) -> None:
+        """Call this after the session's writes under this root, through whichever ``Store``."""
+        self._followed[self.spark] = self.root, on_write
+
+    def announce(self, table: Table) -> None:
+        root, on_write = self._followed.get(self.spark, (None, None))
+        if root == self.root:
+            on_write(table)
+        self.after_write(table)
+
     def commit(self, *writes: Write) -> None:
         """Compute writes to different tables side by side, and publish them in the order given.
 
@@ -303,20 +398,20 @@ class Store:
     def obsolete_folders(self) -> list[str]:
         """``Table.obsolete_folders`` of every table under the root, core or not."""
         names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        tables = [self.table(TableSpec(name, key=[], types={})) for name in names]
-        return [path for table in tables for path in table.obsolete_folders()]
+        stored = [self.table(TableSpec(name, key=[], types={})) for name in names]
+        return [path for table in stored for path in table.obsolete_folders()]
 
     def _define(self, adopt: dict[str, Contents]) -> dict[str, Contents]:
         """Create a new store's tables, or check an old one's schemas. Returns what it adopted."""
-        tables = {spec.name: spec.schema.simpleString() for spec in schemas.STORE_TABLES}
+        layouts = {spec.name: spec.schema.simpleString() for spec in schemas.STORE_TABLES}
         if not self.folder.exists(_DEFINITION):
-            for name in tables:
+            for name in layouts:
                 self.folder.make(name)
             draft = f"{_DEFINITION}.{uuid.uuid4().hex}"
-            self.folder.create(draft, json.dumps({"tables": tables, "adopted": adopt}, indent=2))
+            self.folder.create(draft, json.dumps({"tables": layouts, "adopted": adopt}, indent=2))
             self.folder.move(draft, _DEFINITION)
         stored = json.loads(self.folder.read_text(_DEFINITION))
-        if stored["tables"] != tables:
+        if stored["tables"] != layouts:
             raise ValueError(f"the store at {self.root} was created with other schemas")
         adopted = _as_contents(stored["adopted"])
         if adopt and adopt != adopted:

@@ -1,12 +1,47 @@
-"""Parquet tables, plain or bucketed, always read with their fixed schemas."""
+"""Parquet tables, plain, partitioned or bucketed, always read with their fixed schemas."""
 
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
+from barledger.functions.dates import utc_date
+from barledger.schemas import BY_BAR, BY_SERIES, INT, TIMESTAMP, Period, TableSpec
+
+# A table of up to this many bytes is cheaper to read and shuffle whole than to partition or narrow.
+SMALL_TABLE_BYTES_SETTING = "spark.barledger.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 64 << 20
+
+# Unless this is off, a table that is bucketed by series is shuffled for a join by bar.
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
+# What Catalyst gives as the size of an input that it knows nothing about.
+_UNKNOWN_BYTES = (1 << 63) - 1
+
+
+def small_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest input that a frame is computed from. No job is needed to tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(number) for number in range(leaves.size()))
+    sizes = (leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    return max((size for size in map(int, map(str, sizes)) if size < _UNKNOWN_BYTES), default=0)
+
+
+def period_number(day: Column, period: Period) -> Column:
+    month = F.year(day) * 100 + F.month(day)
+    return month if period.unit == "month" else month * 100 + F.day(day)
+
+
+def period_of_rows(spec: TableSpec) -> Column:
+    name = spec.period.column
+    day = utc_date(name) if spec.types[name] == TIMESTAMP else F.col(name)
+    return period_number(day, spec.period)
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -22,6 +57,19 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def write_partitioned(rows: DataFrame, path: str, spec: TableSpec) -> None:
+    """Write rows to a new folder by period, in files of even size that are sorted by key."""
+    dealt = rows.withColumn("period", period_of_rows(spec)).hint("rebalance", "period")
+    dealt.sortWithinPartitions("period", *spec.key).write.partitionBy("period").parquet(path)
+
+
+def read_partitioned(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
+    """One scan over folders that ``write_partitioned`` wrote, with their ``period``."""
+    # Without the option, Spark refuses partitions that lie under several folders.
+    reader = spark.read.schema(spec.schema.add("period", INT))
+    return reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+
+
 def write_bucketed(bars: DataFrame, path: str, buckets: int) -> None:
     """Write bars to a new folder in buckets of whole series, one sorted file for each."""
     (
@@ -36,7 +84,10 @@ def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: i
     """Read what ``write_bucketed`` wrote, so that joins and windows by series need no shuffle.
 
     Spark learns of buckets only from its catalog, so the folder is registered there if need be.
+    A session that has not chosen otherwise is also set to use them in joins by bar.
     """
+    if spark.conf.get(_ALL_KEYS_SETTING, None) is None:
+        spark.conf.set(_ALL_KEYS_SETTING, "false")
     name = _catalog_name(path)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barledger.audits.mismatches import QUOTE_TYPES, mismatches, sent_around, usable_quotes
 from barledger.audits.revisions import IS_REVISION, revision_alerts, with_previous
 from barledger.functions.frames import stack
-from barledger.scaling.reach import in_reach, reach_of
+from barledger.scaling.reach import reach_of, within_reach
 from barledger.schemas import (
     BAR_TYPES,
     BY_BAR,
@@ -19,6 +19,7 @@ from barledger.schemas import (
     LONG,
     MEASURE_TYPES,
     STRING,
+    TRADING_MONTH,
     TableSpec,
 )
 from barledger.sources.scratch import cached
@@ -29,6 +30,7 @@ LAST_SEEN_ROWS = TableSpec(
     "last_seen_rows",
     key=BY_BAR,
     types=dict(**BAR_TYPES, **MEASURE_TYPES, run_id=STRING, row_hash=STRING),
+    period=TRADING_MONTH,
 )
 REVISION_ALERTS = TableSpec(
     "revision_alerts",
@@ -67,7 +69,7 @@ def start_revision_alerts(raw: DataFrame, store: Store, every: str | None = None
 
     def compare(batch: DataFrame, label: str) -> None:
         # Overwritten rows do no harm: they come before the current ones in the order of runs.
-        earlier = last_seen.unresolved().where(in_reach(last_seen, reach_of(batch)))
+        earlier = within_reach(last_seen, reach_of(batch), resolved=False)
         compared = with_previous(stack(batch, earlier)).where("raw_id IS NOT NULL")
         with cached(compared.where(f"is_last OR {IS_REVISION}")) as news:
             # Alerts go first: a batch replayed between the two writes must still find the old rows.

@@ -14,7 +14,7 @@ from barledger.operators.indicators import INDICATORS, latest_indicators
 from barledger.operators.records import judge_records
 from barledger.operators.report import only_series
 from barledger.operators.watchlist import active_series
-from barledger.scaling.reach import in_reach, reach_of
+from barledger.scaling.reach import reach_of, within_reach
 from barledger.schemas import (
     BAR,
     BAR_TYPES,
@@ -98,7 +98,7 @@ def start_quarantine(feed: DataFrame, store: Store, every: str | None = None) ->
 def pushed_bar_actions(store: Store) -> DataFrame:
     """The pushed bars, each with the ``action`` that merging it into curated would take."""
     pushed = store.table(PUSHED_BARS).read()
-    held = store.curated_bars.read().where(in_reach(store.curated_bars, reach_of(pushed)))
+    held = within_reach(store.curated_bars, reach_of(pushed))
     action = """CASE
         WHEN held_hash IS NULL THEN 'insert'
         WHEN held_hash != row_hash THEN 'revise'

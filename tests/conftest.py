@@ -8,10 +8,10 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from barledger.scaling.hot_keys import HOT_KEY_ROWS_SETTING
-from barledger.scaling.reach import SMALL_TABLE_BYTES_SETTING
 from barledger.schemas import BAR, CURATED_BARS, SERIES
 from barledger.session import build_session
 from barledger.sources.store import Store
+from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
 from tests.compare import pandas_table
 from tests.odd_snapshot import odd_tables, write_snapshot
 

@@ -154,7 +154,7 @@ def test_a_run_stopped_after_every_write_ends_like_an_undisturbed_one(spark, tmp
             stops += 1
             files = deliveries({17: CLOSES_B, 18: CLOSES_A})
 
-    assert stops == 10
+    assert stops == 11
     for spec in STORE_TABLES:
         assert_same_table(disturbed.table(spec).read(), undisturbed.table(spec).read())
 

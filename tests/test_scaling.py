@@ -21,9 +21,10 @@ from barledger.scaling.hot_keys import (
     salted_join,
 )
 from barledger.scaling.numbering import number_rows
-from barledger.scaling.reach import SMALL_TABLE_BYTES_SETTING, in_reach, is_read_by
+from barledger.scaling.reach import is_read_by, within_reach
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import CURATED_BARS, SOURCE_FILES, SYMBOL_RUNS
+from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
 from tests.compare import assert_same_table
 from tests.rows import NOON, day, frame, series_rows, values
 
@@ -154,19 +155,32 @@ def reaching(**first_days: int) -> DataFrame:
 )
 def test_a_shorter_list_of_series_lets_more_history_through(month_of_bars, max_listed, bars_kept):
     reach = reaching(A=2, B=10, C=25, D=25, E=25, F=25, G=25, H=29)
-    kept = month_of_bars.read().where(in_reach(month_of_bars, reach, max_listed))
+    kept = within_reach(month_of_bars, reach, max_listed)
     sizes = values(kept.groupBy("provider_symbol").count(), "provider_symbol", "count")
     assert [size for _, size in sizes] == bars_kept
 
 
 def test_old_history_is_cut_before_any_shuffle(month_of_bars, plan_of):
     month_of_bars.upsert(frame(CURATED_BARS, series_rows([2], "A")))
-    reached = in_reach(month_of_bars, reaching(A=2, B=25, C=25, D=25))
-    plan = plan_of(month_of_bars.read().where(reached))
-    cuts = shuffles_above(plan, "ExistenceJoin")
+    plan = plan_of(within_reach(month_of_bars, reaching(A=2, B=25, C=25, D=25)))
+    cuts = shuffles_above(plan, "LeftSemi")
     assert cuts and set(cuts) == set(shuffles_above(plan, "FileScan"))
-    assert len(re.findall(r"BroadcastHashJoin .* ExistenceJoin", plan)) == len(cuts)
-    assert month_of_bars.read().where(in_reach(month_of_bars, reaching())).isEmpty()
+    assert len(re.findall(r"BroadcastHashJoin .* LeftSemi", plan)) == len(cuts)
+    assert within_reach(month_of_bars, reaching()).isEmpty()
+
+
+def test_old_months_are_opened_only_for_series_that_have_bars_there(month_of_bars, plan_of):
+    later = [row for symbol in "ABCD" for row in series_rows([1] * 70, symbol, start=30)]
+    month_of_bars.append(frame(CURATED_BARS, later))
+
+    def first_months(bars: DataFrame) -> list[str]:
+        return re.findall(r"PartitionFilters: \[[^]]*period#\d+ >= (\d+)", plan_of(bars))
+
+    nightly = within_reach(month_of_bars, reaching(NEW=0, A=95, B=95, C=95))
+    assert first_months(nightly) == ["202404"] and plan_of(nightly).count("FileScan") == 1
+    restated = within_reach(month_of_bars, reaching(D=40, A=95, B=95, C=95))
+    assert first_months(restated) == ["202404", "202402"]
+    assert (nightly.count(), restated.count()) == (15, 75)
 
 
 def test_superseded_deliveries_are_cut_but_for_the_files_still_read():
@@ -223,6 +237,7 @@ def test_bucketed_bars_are_merged_and_read_without_being_shuffled(spark, data_di
     def shuffles_the_buckets(rows: DataFrame) -> bool:
         return any(shuffles_above(plan_of(rows), "default.barledger_"))
 
+    spark.conf.unset("spark.sql.requireAllClusterKeysForCoPartition")
     store = working_store(spark, data_dir)
     store.curated_bars.compact(buckets=8)
     assert shuffles_the_buckets(store.curated_bars.read().repartition("trading_date"))

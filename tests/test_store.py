@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 
 from barledger.audits.revisions import curated_from_raw
 from barledger.operators.indicators import tech_indicators
-from barledger.operators.merge import merge_changes, merged_with_actions
+from barledger.operators.merge import merge_changes
 from barledger.plans import catalog, derived, maintenance
+from barledger.plans.run import Run
 from barledger.queries.snapshot import REPAIR_RUN, read_table, working_store
-from barledger.schemas import CURATED_BARS, RUNS, SOURCE_FILES, STAGED_BARS, WATCHLIST
+from barledger.schemas import (
+    BAR,
+    CURATED_BARS,
+    RAW_BARS,
+    RUNS,
+    SOURCE_FILES,
+    STAGED_BARS,
+    WATCHLIST,
+)
 from barledger.sources.parts import APPEND, FULL
-from barledger.sources.store import FOLD_AFTER_UPSERTS, Store, Write
+from barledger.sources.store import FOLD_AFTER_UPSERTS, Store, Table, Write
+from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
 from tests.compare import assert_same_table
-from tests.rows import bars_of, frame, series_rows, values
+from tests.rows import after, bars_of, frame, series_rows, values
 
 
 def closes(store: Store) -> list[float]:
@@ -158,7 +168,8 @@ def test_sql_views_answer_when_empty_and_follow_writes(spark, store):
     assert values(catalog.describe(spark), "row_count") == [0] * 11
     store.watchlist.append(frame(WATCHLIST, [{}]))
     store.curated_bars.append(bars_of([10, 20]))
-    store.curated_bars.upsert(bars_of([10, 15]))
+    Store(spark, store.root).curated_bars.upsert(bars_of([10, 15]))
+    Store(spark, f"{store.root}-other").curated_bars.upsert(bars_of([1, 1]))
     report = spark.sql("SELECT * FROM watchlist_report")
     assert values(report, "latest_close", "ret_pct") == [(15, 50)]
 
@@ -169,9 +180,12 @@ def test_repairs_store_what_they_report_and_leave_nothing_to_repair(spark, odd_d
     assert True in values(store.table(maintenance.STAGING_REBUILDS).read(), "refused")
 
     curated = store.curated_bars.read()
-    merged = merged_with_actions(curated, merge_changes(staged, curated)).drop("action")
+    changes = merge_changes(staged, curated).select(curated.columns)
+    merged = changes.union(curated.join(changes, BAR, "left_anti"))
     maintenance.merge_staging(store)
     assert_same_table(store.curated_bars.read(), merged)
+    for folder in store.curated_bars.contents().folders:
+        assert spark.read.parquet(folder).columns == CURATED_BARS.columns
 
     assert not maintenance.repair_watermarks(store, REPAIR_RUN).isEmpty()
     assert maintenance.repair_watermarks(store, REPAIR_RUN).isEmpty()
@@ -222,3 +236,51 @@ def test_screening_stores_just_the_refused_files(spark, store, odd_dir):
     verdicts = derived.screen_files(store, read_table(spark, odd_dir, SOURCE_FILES))
     refused = verdicts.where("verdict != 'ok'").drop("record_count")
     assert_same_table(store.table(derived.REFUSED_FILES).read(), refused)
+
+
+def test_two_writers_that_both_saw_no_other_cannot_both_publish(store, monkeypatch):
+    table = store.curated_bars
+    first, second = (table.draft(Write(table, FULL, bars_of([close]))) for close in (1, 2))
+    with monkeypatch.context() as stale_listing:
+        stale_listing.setattr(Table, "_parts", lambda table: [])
+        table.publish(first)
+        with pytest.raises(RuntimeError, match="another job"):
+            table.publish(second)
+    assert closes(store) == [1]
+
+    store.folder.create("curated_bars/_taken/000002")
+    table.replace(bars_of([3]))
+    assert closes(store) == [3]
+
+
+def test_a_fold_rewrites_only_the_upserts_since_the_last_of_its_size(spark, store, monkeypatch):
+    monkeypatch.setattr("barledger.sources.store.FOLD_AFTER_UPSERTS", 3)
+    store.curated_bars.replace(bars_of([0]))
+    for n in range(1, 14):
+        store.curated_bars.upsert(frame(CURATED_BARS, series_rows([n], start=n)))
+    folds = [name for name in store.folder.names("curated_bars") if "folded" in name]
+    sizes = [spark.read.parquet(f"{store.root}/curated_bars/{name}").count() for name in folds]
+    assert sizes == [3, 3, 3, 9, 3]
+    assert closes(store) == list(range(14)) and len(store.curated_bars.contents().upserts) == 3
+
+
+def test_thinning_leaves_the_days_that_lose_nothing_where_they_are(store, configure):
+    configure({SMALL_TABLE_BYTES_SETTING: "0"})
+    rows = [
+        {"run_id": f"run{n}", "ingested_at": after(86_400 * n), "row_hash": version}
+        for n, version in enumerate("AABBB")
+    ]
+    other_bar = rows[1] | {"provider_symbol": "OTHER"}
+    store.raw_bars.append(frame(RAW_BARS, [*rows, other_bar]))
+
+    def days_rewritten(keep_days: int) -> list[str]:
+        before = set(store.raw_bars.read().inputFiles())
+        run = Run.at(after(86_400 * 5), job=f"keep{keep_days}")
+        gone = before - set(maintenance.thin_raw(store, run, keep_days).inputFiles())
+        return [path.split("/")[-2] for path in gone]
+
+    assert days_rewritten(3) == ["period=20240102"]
+    assert days_rewritten(0) == ["period=20240104"]
+    assert values(store.raw_bars.read(), "raw_id") == [1, 3, 5, 6]
+    assert store.raw_bars.highest("raw_id") == 6
+    assert [path[-8:] for path in store.obsolete_folders()] == ["20240102", "20240104"]
