@@ -16,6 +16,7 @@ from barledger.operators.payloads import (
 )
 from barledger.operators.planning import OVERLAP_DAYS, newest_files
 from barledger.operators.records import LANDABLE, judge_lines
+from barledger.scaling.reach import is_read_by
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import BAR, BY_BAR, BY_FILE, BY_SERIES, FIELD_TEXTS, FILE, MEASURES, SERIES
 from barledger.sources.scratch import materialize
@@ -31,10 +32,15 @@ def missed_corrections(
         date_literal(FLOOR_DATE).alias("date_from"),
         F.date_sub("last_success_date", overlap_days + 1).alias("date_to"),
     )
-    readable = newest_files(files).join(readable_files(files).select("file_id"), "file_id")
-    compared = materialize(unseen.join(readable, BY_FILE), "compared-files")
+    newest = materialize(unseen.join(newest_files(files), BY_FILE), "newest-files")
+    payloads = files.where(is_read_by(newest)).select("file_id", "content")
+    readable = newest.join(readable_files(payloads), "file_id", "left_semi")
+    compared = materialize(readable, "compared-files")
+    (last_day,) = compared.select(F.max(F.unix_date("date_to"))).first()
+    old = curated.where(F.col("trading_date") <= F.date_from_unix_date(F.lit(last_day)))
+    held = old.join(compared, BY_SERIES).where("trading_date BETWEEN date_from AND date_to")
 
-    lines = record_lines(with_lines(compared.join(files.select("file_id", "content"), "file_id")))
+    lines = record_lines(with_lines(compared.join(payloads, "file_id")))
     # The shuffle and sort that pick each date's first line also serve the join to curated.
     sent = (
         judge_lines(lines)
@@ -42,7 +48,7 @@ def missed_corrections(
         .withColumn("first_line_no", F.min("line_no").over(Window.partitionBy(BY_BAR)))
         .where("line_no = first_line_no")
     )
-    values = f"struct({', '.join(MEASURES)}, row_hash)"
+    values = f"struct({', '.join(MEASURES)}, row_hash, file_id)"
     kind = f"""CASE
         WHEN held IS NULL THEN 'added'
         WHEN sent IS NULL THEN 'withdrawn'
@@ -51,12 +57,15 @@ def missed_corrections(
     END AS kind"""
     return (
         sent.selectExpr(*BAR, f"{values} AS sent")
-        .join(curated.selectExpr(*BAR, f"{values} AS held"), BY_BAR, "full")
-        .selectExpr(*BAR, kind, "held.close AS stored_close", "sent.close AS source_close")
+        .join(held.selectExpr(*BAR, f"{values} AS held"), BY_BAR, "full")
+        .selectExpr(
+            *BAR,
+            kind,
+            "held.close AS stored_close",
+            "sent.close AS source_close",
+            "nvl(sent.file_id, held.file_id) AS file_id",
+        )
         .where("kind IS NOT NULL")
-        .join(compared, BY_SERIES)
-        .where("trading_date BETWEEN date_from AND date_to")
-        .selectExpr(*BAR, "kind", "stored_close", "source_close", "file_id")
     )
 
 

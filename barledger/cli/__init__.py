@@ -5,7 +5,7 @@ import sys
 from collections.abc import Sequence
 
 from barledger.cli.arguments import build_parser
-from barledger.plans.load import LoadRefused
+from barledger.plans.load import LoadRefused, NothingToLoad
 from barledger.schemas import INPUT_TABLES, STORE_TABLES
 from barledger.session import build_session
 from barledger.sources.filesystem import Folder
@@ -23,7 +23,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.command(Store(spark, args.store, adopted), args)
     except LoadRefused as refusal:
-        print(f"barledger: {refusal}", file=sys.stderr)
+        advice = "; add symbols, or give --provider" if isinstance(refusal, NothingToLoad) else ""
+        print(f"barledger: {refusal}{advice}", file=sys.stderr)
         return 1
     return 0
 

@@ -76,10 +76,6 @@ def _add_loads(add: AddCommand) -> None:
     watch_feed.add_argument("feed")
     watch_feed.add_argument("--only", action="append", choices=list(commands.FEED_STREAMS))
     watch_feed.add_argument("--every", help=_EVERY)
-    watch_feed.add_argument(
-        "--max-lateness",
-        help="such as '7 days': the monitors ignore later records and so can forget old state",
-    )
 
 
 def _add_outputs(add: AddCommand) -> None:

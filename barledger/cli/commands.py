@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,14 @@ from barledger.plans.run import Run
 from barledger.queries.listing import queries_by_name
 from barledger.queries.models import SETTLING_DAYS
 from barledger.sources.landing import read_landing_folder, stream_landing_folder
-from barledger.sources.scratch import new_folder
+from barledger.sources.scratch import cached, new_folder
 from barledger.sources.store import Store
 from barledger.sources.tables import read_parquet
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
 from barledger.streaming.runner import await_all
 
-# The console shows this many rows of a result. Whole results go to files.
+# The console shows this many rows of a result. A longer one is also written whole.
 SHOWN_ROWS = 50
 
 Arguments = argparse.Namespace
@@ -87,11 +88,12 @@ def load_command(store: Store, args: Arguments) -> None:
     refresh = args.refresh or args.landing is not None
     scope = {"symbols": tuple(args.symbol), "only_failed": args.failed}
     run = _run(args, refresh=refresh, full_history=args.full_history, **scope)
-    _seed(store, args)
     if args.url_template:
+        _seed(store, args)
         files = fetch_files(store, run, args.url_template, args.connections)
     else:
         files = read_landing_folder(store.spark, args.landing)
+        _seed(store, args, files)
     job = load.restate_corrected if args.corrected else load.run_load
     job(store, files, run)
     _summarise(store, [run])
@@ -109,8 +111,8 @@ def load_feed_command(store: Store, args: Arguments) -> None:
 
 def catch_up_command(store: Store, args: Arguments) -> None:
     """Load each delivery of a landing folder that has not been loaded yet, oldest first."""
-    _seed(store, args)
     files = _since(args, read_landing_folder(store.spark, args.landing))
+    _seed(store, args, files)
     _summarise(store, load.catch_up(store, files, **_settings(args)))
 
 
@@ -118,14 +120,13 @@ def watch_command(store: Store, args: Arguments) -> None:
     """Load deliveries as they are moved into a landing folder."""
     _seed(store, args)
     files = _since(args, stream_landing_folder(store.spark, args.landing))
-    start_delivery_load(files, store, every=args.every, **_settings(args)).awaitTermination()
+    settings = {"every": args.every, "landing": args.landing, **_settings(args)}
+    start_delivery_load(files, store, **settings).awaitTermination()
 
 
 def watch_feed_command(store: Store, args: Arguments) -> None:
     """Keep live bars, the live report, monitors and alerts from a folder of pushed records."""
     records = store.spark.readStream.schema(schemas.FEED_ROWS.schema).parquet(args.feed)
-    if args.max_lateness:
-        records = records.withWatermark("sent_at", args.max_lateness)
     streams = [FEED_STREAMS[name] for name in args.only or FEED_STREAMS]
     await_all([start(records, store, args.every) for start in streams])
 
@@ -151,7 +152,7 @@ def rebuild_command(store: Store, args: Arguments) -> None:
 
 
 def thin_raw_command(store: Store, args: Arguments) -> None:
-    """Rewrite raw without the old rows that only repeat their bar."""
+    """Take the old rows that only repeat their bar out of raw."""
     maintenance.thin_raw(store, Run.at(args.clock, job="repair"), args.keep_days)
 
 
@@ -228,7 +229,7 @@ def _settings(args: Arguments) -> dict:
 
 
 def _run(args: Arguments, **settings) -> Run:
-    run = Run.at(args.clock, **_settings(args), **settings)
+    run = Run.at(args.clock, timed_from=monotonic(), **_settings(args), **settings)
     return replace(run, run_id=args.run_id or run.run_id)
 
 
@@ -236,9 +237,13 @@ def _since(args: Arguments, files: DataFrame) -> DataFrame:
     return files.where(F.col("delivery_date") >= date_literal(args.since))
 
 
-def _seed(store: Store, args: Arguments) -> None:
-    if args.provider:
-        watchlist.seed_defaults(store, starter_symbols(store.spark, args.provider), args.clock)
+def _seed(store: Store, args: Arguments, files: DataFrame | None = None) -> None:
+    """Give starter symbols to the named provider, or on a first run to those that sent files."""
+    providers = [args.provider] if args.provider else []
+    if not providers and files is not None and store.watchlist.read().isEmpty():
+        providers = [name for (name,) in files.select("provider").distinct().collect()]
+    for provider in providers:
+        watchlist.seed_defaults(store, starter_symbols(store.spark, provider), args.clock)
 
 
 def _requests(store: Store, args: Arguments, notes: str | None = None) -> DataFrame:
@@ -252,7 +257,11 @@ def _requests(store: Store, args: Arguments, notes: str | None = None) -> DataFr
 def _summarise(store: Store, runs: Sequence[Run]) -> None:
     outcome = ["run_id", "status", "error"]
     counts = [F.count("*").alias("series"), *[F.sum(name).alias(name) for name in ATTEMPT_COUNTS]]
-    _show(load.run_outcomes(store, runs).groupBy(outcome).agg(*counts).orderBy(outcome))
+    outcomes = load.run_outcomes(store, runs)
+    _show(outcomes.groupBy(outcome).agg(*counts).orderBy(outcome))
+    each = outcomes.select(*outcome, *schemas.SERIES, *ATTEMPT_COUNTS, "error_detail")
+    _show(each.orderBy("status", *schemas.ATTEMPT))
+    print(f"Curated holds {store.curated_bars.read().count()} bars")
 
 
 def _deliver(result: DataFrame, out: str | None) -> None:
@@ -263,4 +272,9 @@ def _deliver(result: DataFrame, out: str | None) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    with cached(rows.limit(SHOWN_ROWS + 1)) as head:
+        head.show(SHOWN_ROWS, truncate=False)
+        is_cut = head.count() > SHOWN_ROWS
+    if is_cut:
+        rows.write.parquet(path := new_folder(rows.sparkSession, "result"))
+        print(f"The whole result is in {path}")

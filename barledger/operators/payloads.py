@@ -48,7 +48,14 @@ def file_refusal() -> Column:
 
 def readable_files(files: DataFrame) -> DataFrame:
     """The files that hold valid UTF-8 under the agreed header."""
-    return files.where(file_refusal().isNull())
+    # Screened behind a generator, so that files which a join has ruled out are never read.
+    screened = with_column_once(files, "refusal", file_refusal())
+    return screened.where("refusal IS NULL").drop("refusal")
+
+
+def first_line() -> Column:
+    """The beginning of a payload, for people who want to know why it was refused."""
+    return F.regexp_extract(F.expr(_HEAD), r"\A[^\r\n]*", 0)
 
 
 def validate_files(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions import rules
@@ -11,7 +11,13 @@ from barledger.functions.frames import fresh_ids, stack, with_column_once
 from barledger.functions.parsing import all_plain, date_sql, parse_number
 from barledger.functions.text import row_hash
 from barledger.functions.windows import throughout
-from barledger.operators.payloads import record_lines, with_fields, with_line_date, with_lines
+from barledger.operators.payloads import (
+    first_line,
+    record_lines,
+    with_fields,
+    with_line_date,
+    with_lines,
+)
 from barledger.schemas import BAR, BY_BAR, BY_SERIES, FIELD_TEXTS, MEASURE_TEXTS, MEASURES, SERIES
 
 _VERDICT = f"""CASE
@@ -32,6 +38,9 @@ LANDABLE = "verdict IN ('ok', 'bad_price')"
 # A record without a date is in every window, since nobody can tell where it belongs.
 IN_WINDOW = "coalesce(trading_date BETWEEN date_from AND date_to, true)"
 
+# The detail of a failure quotes this much of the offending record.
+QUOTED_CHARS = 300
+
 
 def with_date(records: DataFrame) -> DataFrame:
     """Add ``trading_date``, which is null where ``date_text`` is missing or malformed."""
@@ -75,19 +84,26 @@ def typed_feed(feed: DataFrame) -> DataFrame:
 
 
 def sift_records(
-    judged: DataFrame, position: str, keys: Sequence[str] = BY_SERIES, refusal: str = "NULL"
+    judged: DataFrame,
+    position: str,
+    keys: Sequence[str] = BY_SERIES,
+    refusal: str = "NULL",
+    precedence: Sequence[Column] = (),
 ) -> DataFrame:
     """Decide what each series lands: its first good record per date by ``position``, or nothing.
 
-    A series with a malformed record, or with a reason in the ``refusal`` column, gives a single row
-    that names the ``error``. A bad date outranks a bad number. All other rows are bars to land,
-    and they are ``admitted`` to staging unless one bar of the series has a bad price.
+    A series with a malformed record, or with a ``refusal``, gives a single row with the ``error``
+    and its ``error_detail``. A bad date outranks a bad number. All other rows are bars to land,
+    and they are ``admitted`` to staging unless one bar of the series has a bad price. An order of
+    ``precedence`` goes ahead of the position.
 
     A series' records meet in one task, so their number must be bounded, as that of a file is. If
     they are partitioned by a column that is the same for all of them, add that to the ``keys``.
     """
-    series = Window.partitionBy(*keys).orderBy("trading_date", position)
-    error = F.expr(f"coalesce({refusal}, if({MALFORMED}, verdict, NULL))")
+    series = Window.partitionBy(*keys).orderBy("trading_date", *precedence, position)
+    record = f"left(concat_ws(',', {', '.join(FIELD_TEXTS)}), {QUOTED_CHARS})"
+    fault = f"struct(verdict AS error, '{position} ' || {position} || ': ' || {record} AS detail)"
+    error = F.expr(f"coalesce({refusal}, if({MALFORMED}, {fault}, NULL))")
     return (
         judged.where(f"{LANDABLE} OR {MALFORMED}")
         .withColumns(
@@ -99,7 +115,8 @@ def sift_records(
         )
         .where("if(error IS NULL, trading_date IS DISTINCT FROM date_before, nth = 1)")
         .withColumn("admitted", F.expr("every(verdict = 'ok')").over(throughout(series)))
-        .selectExpr(*BAR, *MEASURES, "row_hash", f"{position} AS position", "admitted", "error")
+        .selectExpr(*BAR, *MEASURES, "row_hash", f"{position} AS position", "admitted", "error.*")
+        .withColumnRenamed("detail", "error_detail")
     )
 
 
@@ -110,18 +127,22 @@ def sift_files(attempts: DataFrame, files: DataFrame) -> DataFrame:
     """
     reads = attempts.selectExpr(*SERIES, "date_from", "date_to", "file_id")
     payloads = reads.join(files.selectExpr("file_id", "content"), "file_id")
-    judged = judge_lines(record_lines(with_lines(payloads), keep_refused=True))
+    lined = with_lines(payloads.withColumn("detail", first_line()))
+    refusal = F.expr("if(refusal IS NULL, NULL, struct(refusal AS error, detail))")
+    judged = judge_lines(record_lines(lined.withColumn("refusal", refusal), keep_refused=True))
     missing = reads.where("file_id IS NULL").selectExpr(*SERIES, "'missing_file' AS error")
     return stack(sift_records(judged, "line_no", ["file_id", *BY_SERIES], "refusal"), missing)
 
 
-def sift_feed(feed: DataFrame, windows: DataFrame) -> DataFrame:
+def sift_feed(feed: DataFrame, windows: DataFrame, newest_wins: bool = False) -> DataFrame:
     """``sift_records`` over the pushed records of the series that have a load window.
 
-    Only a bar's first record of each verdict can matter. Every task cuts its records down to those
+    As in a file, a bar's first record counts, unless ``newest_wins``: then the one sent last does.
+    Only one record of each verdict can matter for a bar. Every task cuts its records down to those
     before the shuffle, so a series that is pushed all day ends up no larger than any other.
     """
-    alike = Window.partitionBy(*BY_BAR, "verdict").orderBy("record_id")
+    order = [F.desc("sent_at"), F.desc("record_id")] if newest_wins else [F.asc("record_id")]
+    alike = Window.partitionBy(*BY_BAR, "verdict").orderBy(order)
     firsts = (
         with_verdict(with_date(feed))
         .withColumn("nth", F.row_number().over(alike))
@@ -129,7 +150,7 @@ def sift_feed(feed: DataFrame, windows: DataFrame) -> DataFrame:
         .join(windows.selectExpr(*SERIES, "date_from", "date_to"), BY_SERIES)
         .where(IN_WINDOW)
     )
-    return sift_records(firsts.withColumn("row_hash", row_hash()), "record_id")
+    return sift_records(firsts.withColumn("row_hash", row_hash()), "record_id", precedence=order)
 
 
 def stamp_lineage(bars: DataFrame, run_id: str, clock: datetime, after_id: int) -> DataFrame:

@@ -61,6 +61,13 @@ def close_attempts(
     return attempts.drop(*ATTEMPT_COUNTS).join(counts, BY_SERIES, "left").withColumns(closing)
 
 
+def fail_overtaken(attempts: DataFrame, later: DataFrame, actions: DataFrame) -> DataFrame:
+    """Give the error ``overtaken`` to attempts that a ``later`` one reached before any merge."""
+    unmerged = later.select(BY_SERIES).distinct().join(actions, BY_SERIES, "left_anti")
+    marked = attempts.join(unmerged.withColumn("reason", F.lit("overtaken")), BY_SERIES, "left")
+    return marked.withColumn("error_message", F.nvl("error_message", "reason")).drop("reason")
+
+
 def interrupted_attempts(attempts: DataFrame) -> DataFrame:
     """The open attempts that no later attempt of their series has overtaken."""
     last = attempts.groupBy(BY_SERIES).agg(F.max("run_id").alias("run_id"))

@@ -1,5 +1,7 @@
 """Load records that providers pushed one by one, already split into fields, as one run."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def land_feed(store: Store, feed: DataFrame, run: Run) -> DataFrame:
     """
     if not store.raw_bars.has(run.run_id):
         windows = load.load_windows(store, run)
-        sifted = _sift(store, feed, windows, run)
+        sifted = _as_intake(store, sift_feed(feed, windows), run)
         adopted = store.raw_bars.read().where(F.col("run_id") == run.run_id)
         new = sifted.where("error IS NULL").join(adopted, BY_BAR, "left_anti")
         store.commit(
@@ -51,8 +53,10 @@ def land_feed(store: Store, feed: DataFrame, run: Run) -> DataFrame:
 def load_feed(store: Store, feed: DataFrame, run: Run) -> None:
     """A whole run on pushed records: land, stage, merge and log, with restarts as for files.
 
-    Only the active series that have pushed something are attempted.
+    Only the active series that have pushed something are attempted. Of a bar's usable records the
+    one sent last counts, so that corrections reach curated.
     """
+    run = replace(run, only_listed=True)
     state = load.run_state(store, run)
     if state == "finished":
         return
@@ -62,14 +66,14 @@ def load_feed(store: Store, feed: DataFrame, run: Run) -> None:
         load.require_series(series, run)
         load.log_attempts(store, load.load_windows(store, run, series), run)
     attempts = load.logged_attempts(store, run)
-    sifted = _sift(store, feed, attempts, run)
+    sifted = _as_intake(store, sift_feed(feed, attempts, newest_wins=True), run)
     store.commit(*_quarantine_writes(store, feed, attempts, sifted, run))
     load.finish_run(store, sifted, run)
 
 
-def _sift(store: Store, feed: DataFrame, windows: DataFrame, run: Run) -> DataFrame:
+def _as_intake(store: Store, sifted: DataFrame, run: Run) -> DataFrame:
     """Stored as the run's intake, so that records pushed after a stop do not enter its restart."""
-    return store.table(load.INTAKE).replace(sift_feed(feed, windows), run.run_id)
+    return store.table(load.INTAKE).replace(sifted, run.run_id)
 
 
 def _quarantine_writes(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barledger.audits.deliveries import missed_corrections
 from barledger.functions.frames import stack
+from barledger.functions.text import series_file_name
 from barledger.operators import merge, planning, records, runlog, staging, watermarks
 from barledger.operators.payloads import readable_files
 from barledger.operators.watchlist import active_series
@@ -28,6 +29,7 @@ from barledger.schemas import (
     BOOLEAN,
     BY_ATTEMPT,
     BY_BAR,
+    BY_FILE,
     BY_SERIES,
     DATE,
     LONG,
@@ -48,7 +50,13 @@ INTAKE = TableSpec(
     "intake",
     key=BY_BAR,
     types=dict(
-        **BAR_TYPES, **MEASURE_TYPES, row_hash=STRING, position=LONG, admitted=BOOLEAN, error=STRING
+        **BAR_TYPES,
+        **MEASURE_TYPES,
+        row_hash=STRING,
+        position=LONG,
+        admitted=BOOLEAN,
+        error=STRING,
+        error_detail=STRING,
     ),
 )
 
@@ -56,12 +64,15 @@ INTAKE = TableSpec(
 OUTCOMES = TableSpec(
     "load_outcomes",
     key=BY_ATTEMPT,
-    types=dict(SYMBOL_RUNS.types, last_success_date=DATE),
+    types=dict(SYMBOL_RUNS.types, last_success_date=DATE, error_detail=STRING),
     remarks=SYMBOL_RUNS.remarks,
 )
 
 Layer = Literal["raw", "curated"]
 
+# The folder of a store that holds the scope of each run, under its id.
+_SCOPES = "_scopes"
+
 
 class LoadRefused(RuntimeError):
     """A run may not start or go on. No bar, watermark or log row was written."""
@@ -78,14 +89,17 @@ def run_load(
     default_symbols: DataFrame | None = None,
     stop_after: Layer | None = None,
     among: DataFrame | None = None,
+    prefer_readable: bool = False,
 ) -> None:
     """Do a run, or the rest of it. A run that has finished is left as it is.
 
     ``files`` holds the downloads, in the shape of ``schemas.SOURCE_FILES``. Providers without
     watchlist rows first get their ``default_symbols``. ``stop_after`` leaves the run open after
     that layer, so that it can be inspected before it goes further. ``among`` keeps the run to the
-    series that it lists.
+    series that it lists. With ``prefer_readable``, a file that cannot be read is chosen only if its
+    series has no other.
     """
+    run = replace(run, only_listed=among is not None)
     state = run_state(store, run)
     if state == "finished":
         return
@@ -95,7 +109,8 @@ def run_load(
         series = run_series(store, run, among)
         require_series(series, run)
         windows = load_windows(store, run, series)
-        log_attempts(store, planning.choose_files(windows, files, run.today, run.refresh), run)
+        offered = _readable_if_any(files, series) if prefer_readable else files
+        log_attempts(store, planning.choose_files(windows, offered, run.today, run.refresh), run)
     attempts = logged_attempts(store, run)
     # A store that has grown large has been sent many deliveries, of which few are still read.
     if is_large(store.curated_bars):
@@ -118,7 +133,7 @@ def catch_up(
 def retry_failed(store: Store, files: DataFrame, run: Run) -> None:
     """Load the active series whose last load failed, each from its newest file that is readable."""
     try:
-        run_load(store, readable_files(files), replace(run, only_failed=True, refresh=True))
+        run_load(store, files, replace(run, only_failed=True, refresh=True), prefer_readable=True)
     except NothingToLoad:
         log.info("run %s: no series has failed", run.run_id)
 
@@ -152,8 +167,10 @@ def resume_attempts(store: Store, run: Run) -> None:
     held = within_reach(store.curated_bars, reach_of(landed))
     restaging = _staging_write(store, attempts, staged, run)
     commit_merge(store, merge.merge_changes(staged, held), run.run_id, restaging)
+    attempts = attempts.withColumn("error_detail", F.expr("string(NULL)"))
     outcomes = _record_outcomes(store, attempts, landed, held, run)
-    store.commit(*_closing_writes(store, outcomes, run))
+    closed = Write(store.symbol_runs, UPSERT, outcomes, run.closing)
+    store.commit(_watermark_write(store, outcomes, run), closed)
 
 
 def run_outcomes(store: Store, runs: Sequence[Run]) -> DataFrame:
@@ -170,13 +187,15 @@ def run_changes(store: Store, run: Run) -> DataFrame:
 
 def run_state(store: Store, run: Run) -> Literal["new", "open", "finished"]:
     """How far a run has got. One that is open but cannot safely go on is refused."""
+    scope = f"{_SCOPES}/{run.run_id}"
+    if store.folder.exists(scope) and store.folder.read_text(scope) not in ("", run.scope):
+        raise LoadRefused(f"run {run.run_id} had another scope; give this one a clock of its own")
     if store.runs.has(run.closing):
         return "finished"
-    labels = store.symbol_runs.labels()
-    if run.opening in labels:
-        later = labels[labels.index(run.opening) + 1 :]
-        if run.closing not in later and any(label.endswith("-open") for label in later):
-            raise LoadRefused(f"run {run.run_id} was overtaken, and would undo newer bars")
+    if store.symbol_runs.has(run.opening):
+        if _overtaking_runs(store, run) and not store.symbol_runs.has(run.closing):
+            if _not_overtaken(store, run, logged_attempts(store, run)).isEmpty():
+                raise LoadRefused(f"run {run.run_id} was overtaken, and would undo newer bars")
         return "open"
     logged = store.runs.unresolved().where(F.col("run_id") == run.run_id)
     adopted = logged.select("ended_at").orderBy(F.desc_nulls_last("ended_at")).first()
@@ -213,6 +232,8 @@ def load_windows(store: Store, run: Run, series: DataFrame | None = None) -> Dat
 
 def log_attempts(store: Store, reads: DataFrame, run: Run) -> None:
     """Open attempts that fix each series' window and file, so that a restart reads the same."""
+    if not store.folder.exists(scope := f"{_SCOPES}/{run.run_id}"):
+        store.folder.create(scope, run.scope)
     store.symbol_runs.append(runlog.open_attempts(reads, run.run_id, run.clock), run.opening)
 
 
@@ -222,7 +243,11 @@ def logged_attempts(store: Store, run: Run) -> DataFrame:
 
 
 def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | None = None) -> None:
-    """Take the sifted input of a run's logged attempts through the layers, and close the run."""
+    """Take the sifted input of a run's logged attempts through the layers, and close the run.
+
+    A series that a later run has attempted since a stop keeps that run's bars and watermark. If
+    this run had not merged it yet, its attempt fails as ``overtaken``.
+    """
     attempts = logged_attempts(store, run)
     store.commit(
         Write(store.runs, APPEND, runlog.open_run(attempts, run.run_id, run.clock), run.opening),
@@ -237,20 +262,26 @@ def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | No
         store.commit(raw_write)
         return
 
-    errors = intake.where("error IS NOT NULL").selectExpr(*SERIES, "error AS error_message")
+    errors = intake.where("error IS NOT NULL")
+    errors = errors.selectExpr(*SERIES, "error AS error_message", "error_detail")
     screened = attempts.drop("error_message").join(errors, BY_SERIES, "left")
-    staged = staging.stage_sifted(landed)
+    readable = _not_overtaken(store, run, screened.where("error_message IS NULL"))
+    staged = _not_overtaken(store, run, staging.stage_sifted(landed))
     held = within_reach(store.curated_bars, reach_of(staged))
-    restaging = _staging_write(store, screened.where("error_message IS NULL"), staged, run)
-    commit_merge(store, merge.merge_changes(staged, held), run.run_id, raw_write, restaging)
+    earlier_writes = raw_write, _staging_write(store, readable, staged, run)
+    actions = commit_merge(store, merge.merge_changes(staged, held), run.run_id, *earlier_writes)
     log.info("run %s: landed, staged and merged", run.run_id)
     if stop_after == "curated":
         return
 
+    if later := _overtaking_runs(store, run):
+        screened = runlog.fail_overtaken(screened, store.symbol_runs.written(*later), actions)
     outcomes = _record_outcomes(store, screened, landed, held, run)
     closed_run = runlog.tally_runs(store.runs.written(run.opening), outcomes)
     store.commit(
-        *_closing_writes(store, outcomes, run), Write(store.runs, UPSERT, closed_run, run.closing)
+        _watermark_write(store, _not_overtaken(store, run, outcomes), run),
+        Write(store.symbol_runs, UPSERT, outcomes, run.closing),
+        Write(store.runs, UPSERT, closed_run, run.closing),
     )
     log.info("run %s: closed", run.run_id)
 
@@ -276,17 +307,38 @@ def _record_outcomes(
     Of the bars that curated ``held``, only the keys are read again.
     """
     actions = store.table(MERGE_ACTIONS).written(run.run_id)
-    closed = runlog.close_attempts(attempts, landed, actions, run.clock)
+    closed = runlog.close_attempts(attempts, landed, actions, run.now())
     newest_bars = held.select(BY_BAR).union(actions.select(BY_BAR))
     marked = watermarks.with_next_watermark(closed, store.watermarks.read(), newest_bars)
     return store.table(OUTCOMES).append(marked, run.run_id)
 
 
-def _closing_writes(store: Store, outcomes: DataFrame, run: Run) -> list[Write]:
-    """Move the watermarks, and then close the attempts."""
+def _watermark_write(store: Store, outcomes: DataFrame, run: Run) -> Write:
     moved = watermarks.watermark_rows(outcomes)
     if run.is_narrow:
-        marks = Write(store.watermarks, UPSERT, moved, run.run_id)
-    else:
-        marks = Write(store.watermarks, FULL, store.watermarks.overlaid_with(moved), run.run_id)
-    return [marks, Write(store.symbol_runs, UPSERT, outcomes, run.closing)]
+        return Write(store.watermarks, UPSERT, moved, run.run_id)
+    return Write(store.watermarks, FULL, store.watermarks.overlaid_with(moved), run.run_id)
+
+
+def _overtaking_runs(store: Store, run: Run) -> list[str]:
+    """The labels under which other runs have opened attempts since this one did."""
+    labels = store.symbol_runs.labels()
+    return [label for label in labels[labels.index(run.opening) + 1 :] if label.endswith("-open")]
+
+
+def _not_overtaken(store: Store, run: Run, rows: DataFrame) -> DataFrame:
+    """The rows of the series that no later run has attempted."""
+    later = _overtaking_runs(store, run)
+    return rows.join(store.symbol_runs.written(*later), BY_SERIES, "left_anti") if later else rows
+
+
+def _readable_if_any(files: DataFrame, series: DataFrame) -> DataFrame:
+    """A list of these series' readable files, and of all files of those that have none.
+
+    No payload of any other series is read.
+    """
+    names = series.withColumn("file_name", series_file_name())
+    listed = materialize(files.drop("content").join(names, BY_FILE, "left_semi"), "retried-files")
+    payloads = readable_files(files.where(is_read_by(listed)))
+    readable = materialize(listed.join(payloads, "file_id", "left_semi"), "readable-files")
+    return readable.unionByName(listed.join(readable, BY_FILE, "left_anti"))

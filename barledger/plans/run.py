@@ -1,7 +1,10 @@
 """The identity and settings of one run."""
 
-from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+import hashlib
+import json
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, time, timedelta
+from time import monotonic
 
 from barledger.operators.planning import OVERLAP_DAYS
 
@@ -17,6 +20,8 @@ class Run:
     ``refresh`` takes the newest files, where otherwise cached ones are reused. ``full_history``
     ignores the watermarks and reloads everything. ``provider`` keeps the run to that provider's
     series, ``symbols`` to those symbols, and ``only_failed`` to series whose last load failed.
+    ``only_listed`` says that a job picks its series. A run that is given ``timed_from``, a reading
+    of ``time.monotonic`` at its clock, logs its true end; any other ends when it starts.
     """
 
     run_id: str
@@ -27,6 +32,8 @@ class Run:
     provider: str | None = None
     symbols: tuple[str, ...] = ()
     only_failed: bool = False
+    only_listed: bool = False
+    timed_from: float | None = None
 
     def __post_init__(self):
         if self.clock.tzinfo is None:
@@ -36,8 +43,12 @@ class Run:
 
     @classmethod
     def at(cls, clock: datetime, job: str = "eod", environment: str = "dev", **settings) -> "Run":
-        """A run whose id, such as ``20240628T230000Z_eod_dev``, sorts by time."""
-        return cls(f"{clock.astimezone(UTC):%Y%m%dT%H%M%SZ}_{job}_{environment}", clock, **settings)
+        """A run whose id, such as ``20240628T230000Z_eod_dev``, sorts by time.
+
+        The id of a narrow run ends in a digest of its scope, so that it is a run of its own.
+        """
+        run = cls(f"{clock.astimezone(UTC):%Y%m%dT%H%M%SZ}_{job}_{environment}", clock, **settings)
+        return replace(run, run_id=run.run_id + run.scope_suffix)
 
     @classmethod
     def of_delivery(cls, day: date, **settings) -> "Run":
@@ -50,8 +61,24 @@ class Run:
 
     @property
     def is_narrow(self) -> bool:
-        """Whether the run takes so few series that rewriting a table for it would be a waste."""
-        return bool(self.symbols) or self.only_failed
+        """Whether the run takes only some series, and so must write only their rows."""
+        return bool(self.provider or self.symbols or self.only_failed or self.only_listed)
+
+    @property
+    def scope(self) -> str:
+        """What the run loads. An id stands for one scope only."""
+        settings = ["provider", "only_failed", "only_listed", "full_history"]
+        symbols = {"symbols": sorted(set(self.symbols))}
+        return json.dumps({name: getattr(self, name) for name in settings} | symbols)
+
+    @property
+    def scope_suffix(self) -> str:
+        return f"_{hashlib.sha256(self.scope.encode()).hexdigest()[:8]}" if self.is_narrow else ""
+
+    def now(self) -> datetime:
+        """The clock, moved on by the whole seconds that a timed run has taken so far."""
+        elapsed = 0 if self.timed_from is None else int(monotonic() - self.timed_from)
+        return self.clock + timedelta(seconds=elapsed)
 
     @property
     def opening(self) -> str:

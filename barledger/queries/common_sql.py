@@ -85,11 +85,12 @@ records AS (
         WHERE line_no > 1 AND line != ''))"""
 
 
-def newest_files(condition: str = "true") -> str:
+def newest_files(condition: str = "true", preferred: str = "file_id IS NOT NULL") -> str:
     return f"""
     SELECT provider, file_name, file_id, file_verdict, size_bytes FROM files WHERE {condition}
     QUALIFY row_number() OVER (
-        PARTITION BY provider, file_name ORDER BY landed_at DESC, file_id DESC) = 1"""
+        PARTITION BY provider, file_name
+        ORDER BY {preferred} DESC, landed_at DESC, file_id DESC) = 1"""
 
 
 CACHED_FILES = newest_files(

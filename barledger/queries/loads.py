@@ -141,7 +141,7 @@ def retry_failed_series(spark: SparkSession, data_dir: str, run: Run = EOD_RUN)
     """Give the series that failed last time another try. Returns their outcomes.
 
     Each reads its newest file that is readable, so a good download is used even if an error page
-    came after it.
+    came after it. A series without one reads its newest, and fails with that file's own verdict.
     """
     store = working_store(spark, data_dir)
     load.retry_failed(store, read_table(spark, data_dir, SOURCE_FILES), run)
@@ -151,7 +151,8 @@ def retry_failed_series(spark: SparkSession, data_dir: str, run: Run = EOD_RUN)
 def feed_load(spark: SparkSession, data_dir: str, run: Run = FEED_RUN) -> DataFrame:
     """Take pushed records through to curated. One outcome per active series that pushed any.
 
-    This is the nightly run for providers that push records and offer no files.
+    This is the nightly run for providers that push records and offer no files. The record sent
+    last for a bar wins, so a correction replaces what it corrects.
     """
     store = working_store(spark, data_dir)
     load_feed(store, read_table(spark, data_dir, FEED_ROWS), run)

@@ -156,13 +156,15 @@ SELECT {K}, status, error, {_COUNTS}, last_success_date FROM outcome_1"""
 
 _FAILED = f"FROM watchlist SEMI JOIN (FROM watermarks WHERE status = 'failed') USING ({K})"
 RETRY_FAILED_SERIES = f"""
-{_start(_FAILED, seeded="false")} {_run(chosen=newest_files("file_verdict = 'ok'"))}
+{_start(_FAILED, seeded="false")} {_run(chosen=newest_files(preferred="file_verdict = 'ok'"))}
 SELECT {K}, file_id, status, error, {_COUNTS}, last_success_date FROM outcome_1"""
 
-# Each series' pushed records stand in for a readable file, with the record id as the line number.
+# Each series' pushed records stand in for a readable file, with the newest on its first line.
 _PUSHING = f"FROM watchlist SEMI JOIN feed_rows USING ({K})"
 _FEED_PLAN = f"SELECT *, 0 AS file_id, 'ok' AS file_verdict FROM ({_windows(1, '2024-07-09')})"
-_PUSHES = f"plan_1 JOIN (SELECT DISTINCT *, record_id AS line_no FROM feed_rows) USING ({K})"
+_PUSHES = f"""plan_1 JOIN (
+    SELECT DISTINCT *, rank() OVER (ORDER BY sent_at DESC, record_id DESC) AS line_no
+    FROM feed_rows) USING ({K})"""
 FEED_LOAD = f"""
 {_start(_PUSHING, seeded="false")} {_load(1, "2024-07-09", _FEED_PLAN, _PUSHES)}
 SELECT {K}, status, error, {_COUNTS}, last_success_date FROM outcome_1"""

@@ -1,8 +1,22 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import re
+from typing import NamedTuple
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How Hadoop describes a file.
+_FILE_STATUS = re.compile(
+    r"\{path=((?:(?!\{path=).)*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+)", re.S
+)
+
+
+class ListedFile(NamedTuple):
+    path: str
+    length: int
+    modified_millis: int
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it, and nothing here deletes."""
@@ -32,6 +46,13 @@ class Folder:
         listing, parent = self._as_text(paths)[1:-1], paths[0].getParent().toString()
         return sorted(f",{listing}".split(f",{parent}/")[1:])
 
+    def glob(self, pattern: str) -> list[ListedFile]:
+        """The files under the folder that match a pattern, fetched from the JVM as one text."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        listing = self._as_text(self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}")))
+        found = _FILE_STATUS.findall(listing)
+        return [ListedFile(path, int(length), int(millis)) for path, length, millis in found]
+
     def size(self) -> int:
         """The bytes in all files under the folder."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()

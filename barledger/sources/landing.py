@@ -4,6 +4,9 @@
 
 The ``17@`` is the file's id and is optional, so any tool can drop files into a landing folder.
 Names are percent-encoded, and one too long for a file system continues in a subfolder after ``/~``.
+
+Spark passes over files that are empty or whose names begin with ``_``, as that of ``.SPX`` does. A
+load would then take an older file for the newest, so those are looked for separately.
 """
 
 import posixpath
@@ -32,7 +35,7 @@ def write_landing_folder(files: DataFrame, root: str) -> None:
     """Write each non-empty payload under ``root``, byte for byte, from the executors."""
     folder = Folder(files.sparkSession, root)
     folder.make("")
-    root_uri = quote(folder.path.replace("s3a://", "s3://", 1), safe=":/@")
+    root_uri = _arrow_uri(folder.path)
     name = F.format_string(
         "delivery_date=%s/provider=%s/%d@%s",
         F.expr("string(delivery_date)"),
@@ -62,7 +65,8 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 
     def scan(path: str) -> DataFrame:
         # Spark would start a task for every 32 files, however small they are.
-        return _as_source_files(_listing(spark.read, path)).coalesce(task_count(spark))
+        files = _as_source_files(_listing(spark.read, path)).coalesce(task_count(spark))
+        return with_passed_over(files, path)
 
     deliveries = [
         scan(f"{root}/{name[0]}").withColumn("delivery_date", F.lit(name[1]).try_cast("date"))
@@ -72,10 +76,39 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``read_landing_folder`` as a stream. Move each delivery in whole, with one rename."""
+    """The files that Spark sees, as a stream. Move each delivery in whole, with one rename."""
     return _as_source_files(_listing(spark.readStream, root))
 
 
+def with_passed_over(files: DataFrame, delivery_folder: str) -> DataFrame:
+    """Add a delivery's empty files and those whose names begin with ``_``, read by executors."""
+    spark = files.sparkSession
+    listed = Folder(spark, delivery_folder).glob("provider=*/[^.]*.csv")
+    unseen = [f for f in listed if not f.length or posixpath.basename(f.path).startswith("_")]
+    if not unseen:
+        return files
+
+    def content_of(path: str) -> bytes:
+        source, name = FileSystem.from_uri(_arrow_uri(path))
+        with source.open_input_file(name) as stream:
+            return stream.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                content = content_of(row["path"]) if row["length"] else b""
+                yield pa.RecordBatch.from_pylist([row | {"content": content}])
+
+    columns = "path string, length bigint, millis bigint"
+    listing = spark.createDataFrame(unseen, columns).mapInArrow(read, f"{columns}, content binary")
+    listing = listing.withColumn("modificationTime", F.timestamp_millis("millis"))
+    return stack(files, _as_source_files(listing))
+
+
+def _arrow_uri(path: str) -> str:
+    return quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def _listing(reader, root: str) -> DataFrame:
     return reader.format("binaryFile").schema(_LISTING).load(root, recursiveFileLookup=True)
 

@@ -1,9 +1,14 @@
 """Run the whole load on deliveries as they land."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barledger.operators.planning import delivery_dates
 from barledger.plans.load import catch_up
+from barledger.plans.run import Run
+from barledger.sources.landing import with_passed_over
 from barledger.sources.store import Store
 from barledger.streaming.runner import start_batches
 
@@ -13,16 +18,21 @@ def start_delivery_load(
     store: Store,
     default_symbols: DataFrame | None = None,
     every: str | None = None,
+    landing: str | None = None,
     **settings,
 ) -> StreamingQuery:
     """Load each delivery as one run, with these ``Run`` settings.
 
     Deliveries must arrive whole and in date order. Run ids come from delivery dates and not from
     batches. So it makes no difference how many deliveries a batch holds, and a replayed batch only
-    finishes what it had left undone.
+    finishes what it had left undone. If the files come from a ``landing`` folder, name it, so that
+    those that Spark passes over are loaded too. Each scope keeps its own progress.
     """
 
     def load(batch: DataFrame, _label: str) -> None:
+        for day in delivery_dates(batch) if landing else []:
+            batch = with_passed_over(batch, f"{landing}/delivery_date={day}")
         catch_up(store, batch, default_symbols, **settings)
 
-    return start_batches(files, store, "deliveries", load, every)
+    scope = Run.of_delivery(date.max, **settings).scope_suffix
+    return start_batches(files, store, f"deliveries{scope}", load, every)

@@ -30,12 +30,14 @@ def cli(store, capsys):
     return run
 
 
-def land(root: Path, day: str, content: bytes) -> None:
-    folder = root / f"delivery_date={day}" / "provider=demo"
-    folder.mkdir(parents=True)
-    (folder / "aaa_us_d.csv").write_bytes(content)
+def land(
+    root: Path, day: str, content: bytes, provider: str = "demo", name: str = "aaa_us_d.csv"
+) -> None:
+    folder = root / f"delivery_date={day}" / f"provider={provider}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(content)
     landed_at = datetime.fromisoformat(day).timestamp()
-    os.utime(folder / "aaa_us_d.csv", (landed_at, landed_at))
+    os.utime(folder / name, (landed_at, landed_at))
 
 
 def test_add_load_report_and_remove(cli, tmp_path):
@@ -106,7 +108,7 @@ def test_a_load_keeps_to_the_symbols_it_is_given(cli, store, tmp_path):
 def test_a_watched_feed_fills_tables_that_sql_can_read(cli, tmp_path):
     records = [{}, {"provider": "other", "close_text": "12.5"}, {"low_text": "11"}]
     frame(FEED_ROWS, records).write.parquet(str(tmp_path / "feed"))
-    cli("watch-feed", tmp_path / "feed", "--max-lateness", "7 days")
+    cli("watch-feed", tmp_path / "feed")
     assert "|12.5 " in cli("sql", "SELECT close_b FROM provider_mismatches")
     assert "high_below_low" in cli("sql", "SELECT reason FROM invalid_pushes")
 
@@ -146,7 +148,7 @@ def test_an_adopted_store_can_be_resumed(spark, data_root, tmp_path):
 
 def test_a_refused_load_exits_with_its_reason(store, tmp_path, capsys):
     assert main(["--store", store.root, "load", "--landing", str(tmp_path)]) == 1
-    assert "no active series" in capsys.readouterr().err
+    assert "no active series; add symbols, or give --provider" in capsys.readouterr().err
 
 
 def test_payloads_survive_a_landing_folder_whatever_their_names(spark, odd_dir, tmp_path):
@@ -163,3 +165,43 @@ def test_a_filter_on_the_delivery_date_scans_only_that_delivery(spark, tmp_path)
     assert len(files.inputFiles()) == 2
     assert len(files.where("delivery_date > DATE '2024-01-02'").inputFiles()) == 1
     assert read_landing_folder(spark, str(tmp_path / "delivery_date=2024-01-02")).count() == 1
+
+
+@pytest.mark.parametrize("command", ["catch-up", "watch"])
+def test_two_providers_are_loaded_one_after_the_other(cli, store, tmp_path, command):
+    for provider in "pq":
+        land(tmp_path / "landing", "2024-01-02", csv_bytes(FIRST), provider, "spy_us_d.csv")
+    for provider in "pq":
+        cli(command, tmp_path / "landing", "--provider", provider)
+    assert values(store.curated_bars.read(), "provider") == ["p", "q"]
+
+
+@pytest.mark.parametrize("command", [["load", "--landing"], ["watch", "--since=2024-01-03"]])
+def test_files_that_spark_passes_over_are_loaded_too(cli, store, tmp_path, command):
+    landing = tmp_path / "landing 100%"
+    cli("add", "demo", "AAA.US", "BBB.US", ".SPX")
+    land(landing, "2024-01-02", csv_bytes(FIRST))
+    land(landing, "2024-01-03", b"")
+    for name in ("_spx_d.csv", "bbb_us_d.csv"):
+        land(landing, "2024-01-03", csv_bytes(FIRST), name=name)
+    cli(*command, landing)
+    logged = values(store.symbol_runs.read(), "provider_symbol", "error_message")
+    assert logged == [(".SPX", None), ("AAA.US", "no_payload"), ("BBB.US", None)]
+
+
+def test_a_first_load_seeds_itself_and_tells_how_each_series_fared(cli, store, tmp_path):
+    # Faulty payloads, made up for the test.
+    payloads = [csv_bytes(FIRST), csv_bytes(FIRST, "2024-01-03,N/A"), b"Quota exceeded\r\nSorry"]
+    for symbol, payload in zip(STARTER_SYMBOLS, payloads):
+        name = f"{symbol.lower().replace('.', '_')}_d.csv"
+        land(tmp_path / "landing", "2024-01-03", payload, name=name)
+    printed = cli("load", "--landing", tmp_path / "landing")
+    told = [*STARTER_SYMBOLS, "line_no 3: 2024-01-03,N/A", "Quota exceeded", "holds 1 bars"]
+    assert [text for text in told if text not in printed] == []
+    ((started_at, ended_at),) = values(store.runs.read(), "started_at", "ended_at")
+    assert ended_at > started_at
+
+
+def test_a_result_too_long_for_the_console_is_written_whole(spark, cli):
+    path = cli("sql", "SELECT * FROM range(70)").split("The whole result is in ")[1].strip()
+    assert spark.read.parquet(path).count() == 70

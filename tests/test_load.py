@@ -6,9 +6,10 @@ import pytest
 
 from barledger.functions.dates import FLOOR_DATE
 from barledger.operators.runlog import ATTEMPT_COUNTS
-from barledger.plans import load, maintenance
+from barledger.plans import feed, load, maintenance
 from barledger.plans.run import Run
 from barledger.schemas import (
+    FEED_ROWS,
     RUNS,
     SOURCE_FILES,
     STAGED_BARS,
@@ -18,7 +19,7 @@ from barledger.schemas import (
 )
 from barledger.sources.store import Store
 from tests.compare import assert_same_table
-from tests.rows import csv_bytes, frame, values
+from tests.rows import after, csv_bytes, frame, values
 
 CLOSES_A = {2: "10.5", 4: "10", 5: "10", 10: "10.5", 12: "10", 15: "10", 17: "11"}
 # A change too old for the overlap, one on its edge, a respelling and a withdrawn bar.
@@ -194,3 +195,48 @@ def test_runs_in_an_adopted_log_are_not_done_again(store):
     with pytest.raises(load.LoadRefused, match="opened elsewhere"):
         load.run_load(store, deliveries({}), unfinished)
     assert all_writes(store) == writes
+
+
+def test_a_known_run_id_is_refused_with_another_scope(store):
+    files, run = deliveries({16: CLOSES_A}), Run.of_delivery(january(16))
+    load.run_load(watching(store, "AAA.US"), files, run, stop_after="raw")
+    with pytest.raises(load.LoadRefused, match="another scope"):
+        load.retry_failed(store, files, run)
+
+
+@pytest.mark.parametrize("stop_after, error", [("raw", "overtaken"), ("curated", None)])
+def test_a_restart_leaves_out_just_the_series_that_were_reloaded_since(store, stop_after, error):
+    files, nightly = deliveries({16: CLOSES_A}), Run.of_delivery(january(16))
+    reload = Run.of_delivery(january(17), symbols=("aaa.us",))
+    load.run_load(watching(store, "AAA.US", "aaa.us"), files, nightly, stop_after=stop_after)
+    load.run_load(store, deliveries({17: CLOSES_B}), reload)
+    load.run_load(store, files, nightly)
+
+    outcomes = values(load.run_outcomes(store, [nightly]), "provider_symbol", "error", "ins")
+    assert outcomes == [("AAA.US", None, 6), ("aaa.us", error, 0 if error else 6)]
+    revised = store.curated_bars.read().where("trading_date = DATE '2024-01-05'")
+    assert values(revised, "provider_symbol", "close") == [("AAA.US", 10), ("aaa.us", 10.25)]
+    last_runs = {("AAA.US", nightly.run_id), ("aaa.us", reload.run_id)}
+    assert set(values(store.staged_bars.read(), "provider_symbol", "run_id")) == last_runs
+    assert set(values(store.watermarks.read(), "provider_symbol", "last_run_id")) == last_runs
+
+
+def test_a_retry_prefers_a_readable_file_and_writes_only_its_own_series(store):
+    good = csv_bytes("2024-01-02,10,11,9,10,1000")
+    sent = [("a", good), ("a", b"<html>"), ("b", b""), ("b", b"No data"), ("fine", good)]
+    files = [{"file_name": f"{name}_d.csv", "content": content} for name, content in sent]
+    marks = [{"provider_symbol": name, "status": "failed"} for name in "abc"]
+    store.watermarks.replace(frame(WATERMARKS, [*marks, {"provider_symbol": "fine"}]))
+    run = Run.of_delivery(january(16))
+    load.retry_failed(watching(store, *"abc", "fine"), frame(SOURCE_FILES, files), run)
+    outcomes = values(load.run_outcomes(store, [run]), "provider_symbol", "file_id", "error")
+    assert outcomes == [("a", 1, None), ("b", 4, "bad_header"), ("c", None, "missing_file")]
+    assert values(store.watermarks.written(run.run_id), "provider_symbol") == list("abc")
+
+
+def test_a_pushed_correction_wins_over_the_record_it_corrects(store):
+    sent = [(0, "10"), (120, "12"), (60, "11")]
+    records = [{"sent_at": after(seconds), "close_text": close} for seconds, close in sent]
+    feed.load_feed(watching(store, "AAA.US"), frame(FEED_ROWS, records), Run.at(after(999)))
+    assert values(store.curated_bars.read(), "close") == [12]
+    assert values(store.table(feed.REJECTED_FEED_RECORDS).read(), "record_id") == [1, 3]
