@@ -30,7 +30,7 @@ from barledger.sources.store import Store
 from barledger.sources.tables import read_parquet
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
-from barledger.streaming.runner import await_all
+from barledger.streaming.runner import await_all, paced_stream
 
 # The console shows this many rows of a result. A longer one is also written whole.
 SHOWN_ROWS = 50
@@ -126,7 +126,7 @@ def watch_command(store: Store, args: Arguments) -> None:
 
 def watch_feed_command(store: Store, args: Arguments) -> None:
     """Keep live bars, the live report, monitors and alerts from a folder of pushed records."""
-    records = store.spark.readStream.schema(schemas.FEED_ROWS.schema).parquet(args.feed)
+    records = paced_stream(store.spark, args.feed, schemas.FEED_ROWS.schema)
     streams = [FEED_STREAMS[name] for name in args.only or FEED_STREAMS]
     await_all([start(records, store, args.every) for start in streams])
 

@@ -70,12 +70,12 @@ def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     Many failures at once point at the provider and not at single series, and are flagged.
     """
     store, attempts = working_store(spark, data_dir), read_table(spark, data_dir, SYMBOL_RUNS)
-    replay(waves_by(attempts, "ended_at"), store, monitors.start_load_monitor)
+    replay(waves_by(attempts, "ended_at"), store, monitors.start_load_monitor, paced=True)
     return store.table(monitors.LOAD_MONITOR).read()
 
 
 def _after_feed(spark: SparkSession, data_dir: str, *jobs: StreamingJob) -> Store:
     """A store in which jobs have handled all pushed records, in the order they were received."""
     store, feed = working_store(spark, data_dir), read_table(spark, data_dir, FEED_ROWS)
-    replay(waves_by(feed, "received_at"), store, *jobs)
+    replay(waves_by(feed, "received_at"), store, *jobs, paced=True)
     return store

@@ -17,11 +17,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Half of a bar is its hash in hex, which the default codec cannot shrink at all.
     "spark.sql.parquet.compression.codec": "zstd",
-    # The streams remember every bar and record id, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load compiles more classes than the default cache keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader for each session, every start of a stream compiles all its code again.

@@ -14,6 +14,7 @@ from barledger.operators.indicators import INDICATORS, latest_indicators
 from barledger.operators.records import judge_records
 from barledger.operators.report import only_series
 from barledger.operators.watchlist import active_series
+from barledger.scaling.hot_keys import prefilter
 from barledger.scaling.reach import reach_of, within_reach
 from barledger.schemas import (
     BAR,
@@ -31,6 +32,7 @@ from barledger.schemas import (
     TIMESTAMP,
     TableSpec,
 )
+from barledger.sources.scratch import workspace
 from barledger.sources.store import Store
 from barledger.streaming.runner import start_batches, start_upserts
 
@@ -116,13 +118,13 @@ def start_live_report(feed: DataFrame, store: Store, every: str | None = None) -
 
     def restate(changed: DataFrame, _label: str) -> None:
         overlaid = "map_zip_with(pushed, nvl(closes, pushed), (day, new, old) -> nvl(new, old))"
-        bars = (
-            changed.groupBy(BY_SERIES)
-            .agg(F.expr(f"{_CLOSES_BY_DATE} AS pushed"))
-            .join(report.read(), BY_SERIES, "left")
-            .selectExpr(*SERIES, f"explode({overlaid}) AS (trading_date, close)")
-        )
-        report.upsert(_report_rows(bars))
+        pushed = changed.groupBy(BY_SERIES).agg(F.expr(f"{_CLOSES_BY_DATE} AS pushed"))
+        with workspace(store.spark, "live-report") as pin:
+            pushed = pin(pushed, "pushed")
+            stored = prefilter(report.read(), pushed, "provider_symbol")
+            both = pushed.join(stored.join(pushed, BY_SERIES, "left_semi"), BY_SERIES, "left")
+            bars = both.selectExpr(*SERIES, f"explode({overlaid}) AS (trading_date, close)")
+            report.upsert(_report_rows(bars))
 
     closes = newest_valid_records(feed, "close")
     return start_batches(closes, store, LIVE_REPORT.name, restate, every)

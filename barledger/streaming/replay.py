@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampType
 
 from barledger.sources.scratch import new_folder
 from barledger.sources.store import Store
-from barledger.streaming.runner import await_all
+from barledger.streaming.runner import await_all, paced_stream
 
 WAVES = 3
 
@@ -21,16 +21,22 @@ SAMPLED_ROWS = 1000
 StreamingJob = Callable[[DataFrame, Store], StreamingQuery]
 
 
-def replay(waves: Sequence[DataFrame], store: Store, *jobs: StreamingJob) -> None:
+def replay(
+    waves: Sequence[DataFrame], store: Store, *jobs: StreamingJob, paced: bool = False
+) -> None:
     """Let rows arrive unchanged in a folder that the jobs read as a stream, wave by wave.
 
     The jobs are started for each wave and stop when they have caught up, so every wave but the
-    first is handled by jobs that resumed from their stored progress.
+    first is handled by jobs that resumed from their stored progress. A wave is one batch, unless
+    the jobs take rows in any order and can be ``paced``.
     """
     inbox = new_folder(store.spark, "inbox")
     for wave in waves:
         wave.write.mode("append").parquet(inbox)
-        stream = store.spark.readStream.schema(wave.schema).parquet(inbox)
+        if paced:
+            stream = paced_stream(store.spark, inbox, wave.schema)
+        else:
+            stream = store.spark.readStream.schema(wave.schema).parquet(inbox)
         await_all([start(stream, store) for start in jobs])
 
 

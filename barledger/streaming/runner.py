@@ -1,14 +1,34 @@
 """Start a stream that writes to a store and keeps its progress beside it."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from barledger.scaling.tasks import PARTITIONS_SETTING, task_count
+from barledger.session import using_settings
 from barledger.sources.store import Store, Table
 
+# The streams remember every bar and record id, which is more than a heap should hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A paced stream takes about this much in a batch, and the rest of a backlog in the next ones.
+BATCH_BYTES_SETTING = "spark.barledger.batchBytes"
+DEFAULT_BATCH_BYTES_PER_TASK = 64 << 20
+
+
+def paced_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files as a stream of bounded batches, for jobs that take rows in any order."""
+    default = DEFAULT_BATCH_BYTES_PER_TASK * task_count(spark)
+    size = spark.conf.get(BATCH_BYTES_SETTING, str(default))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", size).parquet(path)
+
 
 def start_batches(
     rows: DataFrame,
@@ -23,7 +43,7 @@ def start_batches(
     stream runs ``every`` interval, such as "1 minute", or else stops when it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_partitions(rows.sparkSession):
+    with using_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
@@ -57,17 +77,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Fit the partitions of a stream that starts now to the cores, unless the session sets them.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk, in partitions that fit the cores, wherever the session has not chosen.
 
-    A stream keeps the number it first started with, and adaptive execution cannot correct it.
+    A stream keeps what it first started with, and adaptive execution cannot correct it.
     """
-    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(PARTITIONS_SETTING, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(PARTITIONS_SETTING)
+    wanted = STATE_ON_DISK | {PARTITIONS_SETTING: str(task_count(spark))}
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}

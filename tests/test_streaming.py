@@ -11,6 +11,7 @@ from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
 from barledger.streaming.replay import StreamingJob, replay, waves_by
+from barledger.streaming.runner import BATCH_BYTES_SETTING, STATE_ON_DISK
 from tests.compare import assert_same_table, run_sql
 from tests.rows import after, frame, values
 
@@ -62,13 +63,25 @@ CASES = {
         stored(alerts.REVISION_ALERTS),
         streams_sql.STREAM_REVISION_ALERTS,
     ),
+    "sessions": (
+        monitors.start_feed_activity,
+        lambda store: monitors.feed_sessions(store.table(monitors.FEED_ACTIVITY).read()),
+        streams_sql.STREAM_FEED_SESSIONS,
+    ),
+    "loads": (
+        monitors.start_load_monitor,
+        stored(monitors.LOAD_MONITOR),
+        streams_sql.STREAM_RUN_MONITOR,
+    ),
 }
+SOURCES_IN_RUN_ORDER = {"revisions": RAW_BARS, "loads": SYMBOL_RUNS}
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_a_stream_killed_within_a_batch_loses_and_repeats_nothing(spark, odd_dir, case):
     job, result, sql = CASES[case]
-    source, waves = (RAW_BARS, in_run_order) if case == "revisions" else (FEED_ROWS, out_of_order)
+    source = SOURCES_IN_RUN_ORDER.get(case, FEED_ROWS)
+    waves = out_of_order if source is FEED_ROWS else in_run_order
     store = working_store(spark, odd_dir)
     replay(waves(read_table(spark, odd_dir, source)), store, killed_once_per_wave(job))
     assert_same_table(result(store), run_sql(sql, odd_dir))
@@ -99,7 +112,7 @@ def test_a_batch_without_a_usable_record_does_not_stop_a_stream(store, case):
 def test_invalid_pushes_are_quarantined_once_with_their_reason(store):
     early = {"record_id": 7, "date_text": "2024-01-02"}
     feed = frame(FEED_ROWS, [{}, {"low_text": "11"}, early, early, early])
-    replay([feed, feed], store, bars.start_quarantine)
+    replay([feed, feed], store, killed_once_per_wave(bars.start_quarantine))
     invalid = store.table(bars.INVALID_PUSHES).read()
     assert values(invalid, "record_id", "reason") == [(2, "high_below_low"), (7, "future_date")]
 
@@ -145,3 +158,19 @@ def test_state_is_fitted_to_the_cores_only_where_the_session_is_silent(spark, st
     replay([frame(FEED_ROWS, [{}])], store, measured(monitors.start_feed_activity))
     assert partitions == [3, spark.sparkContext.defaultParallelism]
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_backlog_takes_several_batches_with_state_on_disk(spark, store, configure):
+    configure({BATCH_BYTES_SETTING: "1"})
+    queries = []
+
+    def start(feed, store):
+        queries.append(monitors.start_feed_quality(feed, store))
+        return queries[-1]
+
+    two_files = frame(FEED_ROWS, [{}] * 2).repartitionByRange(2, "record_id")
+    replay([two_files], store, start, paced=True)
+    assert values(store.table(monitors.FEED_QUALITY).read(), "records") == [2]
+    assert [batch.numInputRows for batch in queries[0].recentProgress] == [1, 1]
+    assert "rocksdb" in str(queries[0].lastProgress.stateOperators[0].customMetrics)
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
