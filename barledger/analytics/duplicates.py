@@ -3,8 +3,8 @@
 A *quote* is a date with five measures. Two series are linked if they share enough quotes, and a
 group is everything that links connect. A thousand copies of a series share every quote, so holders
 of a quote are not paired with each other. Each is tied to the holder with the longest history,
-which settles whole and partial copies with one link apiece. Only quotes that still span several
-groups go to an exact search.
+which settles whole and partial copies with one link apiece. That is repeated on the quotes that
+still span several groups, and only what it cannot settle goes to an exact search.
 """
 
 from pyspark.sql import DataFrame
@@ -83,18 +83,34 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def _roots(holdings: DataFrame, most_holders: int, min_shared: int) -> DataFrame:
     """The least node of each linked node's group."""
-    anchors = holdings.groupBy("quote").agg(F.expr("max(struct(length, node)).node AS anchor"))
-    ties = (
+    alone = holdings.withColumn("root", F.col("node"))
+    roots = connected_components(_anchor_ties(alone, most_holders, min_shared))
+    while True:
+        profiles = _unsettled_profiles(_with_root(holdings, roots), most_holders, min_shared)
+        if profiles.isEmpty():
+            return roots
+        left = profiles.selectExpr(
+            "profile AS node", "root", "size(quotes) AS length", "explode(quotes) AS quote"
+        )
+        known = roots.toDF("a", "b")
+        ties = materialize(_anchor_ties(left, most_holders, min_shared), "ties")
+        if ties.isEmpty():
+            return connected_components(known.union(_overlaps(profiles, min_shared)))
+        roots = connected_components(known.union(ties))
+
+
+def _anchor_ties(holdings: DataFrame, most_holders: int, min_shared: int) -> DataFrame:
+    """Links between groups, where enough of one holder's quotes have the same longest holder."""
+    longest = F.expr("max(struct(length, node, root)) AS anchor")
+    anchors = holdings.groupBy("quote").agg(longest)
+    return (
         salted_join(holdings, anchors, ["quote"], spread_by="node", at_most=most_holders)
-        .groupBy("node", "anchor")
+        .where("root != anchor.root")
+        .groupBy("node", "root", "anchor")
         .count()
         .where(f"count >= {min_shared}")
+        .selectExpr("root AS a", "anchor.root AS b")
     )
-    roots = connected_components(ties.selectExpr("node AS a", "anchor AS b"))
-    profiles = _unsettled_profiles(_with_root(holdings, roots), most_holders, min_shared)
-    if profiles.isEmpty():
-        return roots
-    return connected_components(roots.toDF("a", "b").union(_overlaps(profiles, min_shared)))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

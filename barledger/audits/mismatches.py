@@ -8,8 +8,9 @@ from barledger.functions.frames import sql, stack, with_column_once
 from barledger.functions.parsing import parse_number
 from barledger.functions.windows import before, growth, history
 from barledger.operators.records import with_date
-from barledger.scaling.hot_keys import salted_join
+from barledger.scaling.hot_keys import hot_key_rows, salted_join
 from barledger.schemas import BAR, BAR_TYPES, BY_BAR, BY_SERIES, DOUBLE, LONG, TIMESTAMP
+from barledger.sources.scratch import materialize
 
 QUOTE_TYPES = dict(record_id=LONG, **BAR_TYPES, close=DOUBLE, sent_at=TIMESTAMP)
 
@@ -17,10 +18,12 @@ PAIRING_SECONDS = 3 * 3600
 MAX_AGREEING_SPREAD = 0.001
 MAX_PLAUSIBLE_MOVE = 0.15
 
-_PRICE = ["provider_symbol", "trading_date", "slot", "provider", "close"]
+_BAND = ["provider_symbol", "trading_date", "slot", "provider", "band"]
+_PRICE = [*_BAND, "close"]
 _OTHER_MOMENT = ["provider_symbol", "trading_date", "other_slot"]
-_OTHER_SENDER = [*_OTHER_MOMENT, "other_provider"]
-_OTHER_PRICE = [*_OTHER_SENDER, "other_close"]
+_OTHER_BAND = [*_OTHER_MOMENT, "other_provider", "other_band"]
+_OTHER_PRICE = [*_OTHER_BAND, "other_close"]
+_TWO_BANDS = list(dict.fromkeys(_BAND + _OTHER_BAND))
 
 
 def usable_quotes(feed: DataFrame) -> DataFrame:
@@ -77,9 +80,9 @@ def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     A join on symbol and day would square the records of a symbol that is pushed all day. So only
     distinct prices are compared, and records are fetched just for those that disagree.
     """
-    slot = time_slot("sent_at", PAIRING_SECONDS)
-    ours = fresh.withColumn("slot", slot)
-    theirs = known.withColumn("slot", slot)
+    band = F.floor(F.ln("close") / (MAX_AGREEING_SPREAD / 4))
+    place = {"slot": time_slot("sent_at", PAIRING_SECONDS), "band": band}
+    ours, theirs = fresh.withColumns(place), known.withColumns(place)
     disputes = _disputes(ours.select(_PRICE).distinct(), theirs.select(_PRICE).distinct())
     disputed = salted_join(ours, disputes, _PRICE, spread_by="record_id")
     others = theirs.select(*_PRICE, "record_id", "sent_at")
@@ -99,21 +102,43 @@ def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
 def _disputes(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Our prices, each with the other providers' prices in nearby slots that it disagrees with.
 
-    A price that agrees with a provider's lowest and highest agrees with all, and meets no other.
+    Prices lie in narrow bands, and two bands meet only if their extremes disagree. Each is first
+    cut to the prices that disagree with the other's extremes, so an outlier pairs with a crowd but
+    does not make two crowds meet. The larger band is dealt over tasks, and the smaller is copied.
     """
-    theirs = theirs.toDF(*_OTHER_PRICE)
-    extremes = theirs.groupBy(_OTHER_SENDER).agg(
-        *sql("min(other_close) AS lowest", "max(other_close) AS highest")
-    )
+    bands = materialize(_disputed_bands(ours, theirs), "disputed-bands")
+    (largest,) = bands.selectExpr("nvl(max(greatest(prices, other_prices)), 0)").first()
+    salts = F.ceil(F.greatest("prices", "other_prices") / (hot_key_rows(ours.sparkSession) + 1))
+
+    def side(prices: DataFrame, names: list[str], other: str, is_larger: str) -> DataFrame:
+        *band, close = names
+        facing = salted_join(prices.toDF(*names), bands, band, spread_by=close, at_most=largest)
+        spread = F.greatest(*[F.expr(_spread(other + end, close)) for end in ("lowest", "highest")])
+        own_salt = F.array(F.pmod(F.xxhash64(close), salts))
+        salt = F.when(F.expr(is_larger), own_salt).otherwise(F.sequence(F.lit(0), salts - 1))
+        disputed = facing.where(spread > MAX_AGREEING_SPREAD)
+        return disputed.select(*_TWO_BANDS, close, F.explode(salt).alias("salt"))
+
+    left = side(ours, _PRICE, "other_", "prices >= other_prices")
+    right = side(theirs, _OTHER_PRICE, "", "prices < other_prices")
+    met = left.join(right, [*_TWO_BANDS, "salt"]).drop("salt")
+    return met.where(F.expr(_spread("other_close")) > MAX_AGREEING_SPREAD)
+
+
+def _disputed_bands(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Pairs of bands, of two providers in nearby slots, in which some prices disagree."""
+    summary = sql("min(close) AS lowest", "max(close) AS highest", "count(*) AS prices")
+    others = theirs.groupBy(_BAND).agg(*summary)
+    others = others.toDF(*_OTHER_BAND, "other_lowest", "other_highest", "other_prices")
+    widest = F.expr("greatest(highest / other_lowest, other_highest / lowest) - 1")
     return (
-        ours.withColumn("other_slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-        .join(extremes, _OTHER_MOMENT)
-        .where("provider != other_provider")
-        .where(f"greatest({_spread('lowest')}, {_spread('highest')}) > {MAX_AGREEING_SPREAD}D")
-        .join(theirs, _OTHER_SENDER)
-        .where(f"{_spread('other_close')} > {MAX_AGREEING_SPREAD}D")
+        ours.groupBy(_BAND)
+        .agg(*summary)
+        .withColumn("other_slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+        .join(others, _OTHER_MOMENT)
+        .where((F.col("provider") != F.col("other_provider")) & (widest > MAX_AGREEING_SPREAD))
     )
 
 
-def _spread(other: str) -> str:
-    return f"greatest(close, {other}) / least(close, {other}) - 1"
+def _spread(other: str, close: str = "close") -> str:
+    return f"greatest({close}, {other}) / least({close}, {other}) - 1"

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barledger.analytics import similar
+from barledger.analytics import duplicates, similar
 from barledger.analytics.correlations import liquid_correlations, most_traded
 from barledger.analytics.duplicates import duplicate_series_groups
 from barledger.analytics.risk import QUANTILES
@@ -184,3 +184,12 @@ def test_heavy_series_are_those_above_two_percent_of_a_day(spark, snapshot):
 def test_turnover_ranks_series_at_any_size(less, more):
     bars = frame(CURATED_BARS, series_rows(less, "A") + series_rows(more, "B"))
     assert values(most_traded(bars, 1), "provider_symbol") == ["B"]
+
+
+def test_partial_copies_are_settled_without_a_search_though_others_are_longer(monkeypatch):
+    monkeypatch.delattr(duplicates, "_overlaps")
+    rows = [row for n in range(20) for row in series_rows(range(1 + n, 31), f"COPY{n}", start=n)]
+    for n in range(30):
+        rows += series_rows([n + 1] + [1000 + n] * 40, f"LONG{n}", start=n)
+    groups = duplicate_series_groups(frame(CURATED_BARS, rows))
+    assert values(groups, "group_size") == [1] * 30 + [20] * 20

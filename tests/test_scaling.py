@@ -1,12 +1,14 @@
 """Hot keys change the plan but never the result, and plans have the shape they were given."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barledger.audits import mismatches
 from barledger.operators.indicators import tech_indicators
 from barledger.operators.merge import merge_changes
 from barledger.operators.records import sift_files
@@ -24,6 +26,7 @@ from barledger.scaling.numbering import number_rows
 from barledger.scaling.reach import is_read_by, within_reach
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import CURATED_BARS, SOURCE_FILES, SYMBOL_RUNS
+from barledger.sources.scratch import materialize, workspace
 from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
 from tests.compare import assert_same_table
 from tests.rows import NOON, day, frame, series_rows, values
@@ -246,3 +249,32 @@ def test_bucketed_bars_are_merged_and_read_without_being_shuffled(spark, data_di
         assert not shuffles_the_buckets(changes)
         store.curated_bars.upsert(changes)
         assert not shuffles_the_buckets(tech_indicators(store.curated_bars.read()))
+
+
+def test_one_outlier_does_not_make_two_crowds_of_prices_meet(skewed, monkeypatch):
+    pinned = []
+
+    def watched(rows: DataFrame, purpose: str) -> DataFrame:
+        pinned.append(materialize(rows, purpose))
+        return pinned[-1]
+
+    monkeypatch.setattr(mismatches, "materialize", watched)
+    quotes = skewed.selectExpr(
+        "id AS record_id",
+        "string(id % 2) AS provider",
+        "'A' AS provider_symbol",
+        "DATE '2024-01-01' AS trading_date",
+        "if(id = 0, 200D, 100 + id / 1e6) AS close",
+        "timestamp_seconds(0) AS sent_at",
+    )
+    assert values(mismatches.mismatches(quotes, quotes), "record_a") == [0] * 3000
+    assert pinned[0].selectExpr("sum(prices * other_prices)").first()[0] == 2 * 3000
+
+
+def test_a_workspace_is_removed_with_its_job(spark):
+    with workspace(spark, "job") as pin:
+        rows = pin(spark.range(3), "numbers")
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parents[1]
+        kept = materialize(rows, "kept")
+        assert folder.exists()
+    assert not folder.exists() and kept.count() == 3
