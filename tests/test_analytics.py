@@ -14,6 +14,7 @@ from barledger.queries import analyses, audits
 from barledger.queries.analyses_sql import DUPLICATE_SERIES_GROUPS
 from barledger.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from barledger.schemas import BAR, CURATED_BARS, RAW_BARS, SERIES
+from barledger.sources.scratch import materialize
 from tests.compare import assert_same_table, pandas_table, run_sql, sorted_pandas
 from tests.odd_snapshot import write_snapshot
 from tests.rows import frame, series_rows, values
@@ -186,10 +187,17 @@ def test_turnover_ranks_series_at_any_size(less, more):
     assert values(most_traded(bars, 1), "provider_symbol") == ["B"]
 
 
-def test_partial_copies_are_settled_without_a_search_though_others_are_longer(monkeypatch):
-    monkeypatch.delattr(duplicates, "_overlaps")
+def test_partial_copies_give_no_candidate_pairs_though_others_are_longer(monkeypatch):
+    stored = {}
+
+    def watched(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(duplicates, "materialize", watched)
     rows = [row for n in range(20) for row in series_rows(range(1 + n, 31), f"COPY{n}", start=n)]
     for n in range(30):
         rows += series_rows([n + 1] + [1000 + n] * 40, f"LONG{n}", start=n)
     groups = duplicate_series_groups(frame(CURATED_BARS, rows))
     assert values(groups, "group_size") == [1] * 30 + [20] * 20
+    assert stored["candidates"].isEmpty()
