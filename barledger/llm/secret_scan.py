@@ -8,6 +8,7 @@ length, character transitions and dictionary coverage, its file's path and its n
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from barledger.llm.rows import unwrap, wrap
 from barledger.llm.texts import TextKernel, slices, text_udf, whole_text
-from barledger.sources.scratch import cached
+from barledger.sources.scratch import cached, workspace
 
 # A value of eight or more characters that is assigned to something, or any long token.
 ASSIGNED = r"""[=:][ \t]{0,8}["']?([^\s"',;]{8,})"""
@@ -78,8 +79,16 @@ def common_words(docs: DataFrame, *, text_column: str = "text", size: int = 50_0
                 yield counts.filter(pc.match_substring_regex(word, "^[a-z]{4,15}$"))
 
     texts = docs.select(whole_text(text_column).alias("text"))
-    totals = texts.mapInArrow(count_words, "word string, count long").groupBy("word").sum("count")
-    return [row.word for row in totals.orderBy(F.desc("sum(count)"), "word").take(size)]
+    counted = texts.mapInArrow(count_words, "word string, count long")
+    with workspace(docs.sparkSession, "words") as pin:
+        totals = pin(counted.groupBy("word").agg(F.sum("count").alias("uses")), "totals")
+        # Otherwise every task would send its own commonest words. Among n uses of words, there
+        # are fewer than sqrt(2 * n) different totals.
+        histogram = sorted(totals.groupBy("uses").count().collect(), reverse=True)
+        reached = zip(histogram, accumulate(words for _, words in histogram))
+        least = next((row.uses for row, words in reached if words >= size), 0)
+        commonest = totals.where(totals.uses >= least).orderBy(F.desc("uses"), "word")
+        return [row.word for row in commonest.take(size)]
 
 
 def find_candidates(
