@@ -6,12 +6,11 @@ length, character transitions and dictionary coverage, its file's path and its n
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,7 +19,8 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from barledger.llm.rows import unwrap, wrap
 from barledger.llm.texts import TextKernel, slices, text_udf, whole_text
@@ -32,9 +32,7 @@ LONG_TOKEN = r"([A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_+/-]{8,})*={0,2})"
 CANDIDATE = re.compile(rf"{ASSIGNED}|(?<![A-Za-z0-9_+/-])(?![\w+/-]++ ?[=:] ?[^\s=]){LONG_TOKEN}")
 
 CONTEXT_CHARS = 48
-FINDING = pa.struct(
-    {"start": pa.int64(), "candidate": pa.string(), "before": pa.string(), "after": pa.string()}
-)
+FINDING = "start long, candidate string, before string, after string, coverage double"
 
 EVIDENCE = ["candidate", "before", "after", "path"]
 
@@ -61,9 +59,13 @@ class SecretFilter:
 
     def score(self, findings: DataFrame) -> DataFrame:
         """Add to rows ``(candidate, before, after, path)`` the probability of being a secret."""
+        return self.score_covered(_with_coverage(findings, self.dictionary))
+
+    def score_covered(self, findings: DataFrame) -> DataFrame:
+        """``score`` for findings that already have their ``coverage`` by this dictionary."""
         if self.forest is None:
             return findings.withColumn("probability", F.lit(None).cast("double"))
-        scored = self.forest.transform(_with_features(findings, self.dictionary))
+        scored = self.forest.transform(_with_features(findings))
         return unwrap(scored, probability=vector_to_array("probability")[1])
 
 
@@ -96,12 +98,16 @@ def find_candidates(
     id_column: str = "doc_id",
     text_column: str = "text",
     path_column: str = "path",
+    dictionary: Sequence[str] = (),
 ) -> DataFrame:
     """A row for each candidate: the id, ``path``, ``start``, ``candidate``, ``before``, ``after``.
 
-    These are the rows to label. ``start`` counts code points from 0.
+    These are the rows to label. ``start`` counts code points from 0, and ``coverage`` is the share
+    of the candidate that lies in words of the dictionary.
     """
-    propose = text_udf(lambda: _propose, from_arrow_type(pa.list_(FINDING)).simpleString())
+    shared = docs.sparkSession.sparkContext.broadcast(list(dictionary))
+    kind = pa.list_(to_arrow_type(StructType.fromDDL(FINDING)))
+    propose = text_udf(lambda: _proposer(shared.value, kind), f"array<struct<{FINDING}>>")
     proposed = docs.select(F.col(id_column), F.col(path_column), propose(whole_text(text_column)))
     proposed = proposed.toDF("id", "path", "findings")
     return proposed.select(F.col("id").alias(id_column), "path", F.inline("findings"))
@@ -127,7 +133,7 @@ def train_secret_filter(
     columns = [whole_text(name).alias(name) for name in EVIDENCE]
     labelled = findings.select(*columns, F.col(label_column).cast("double").alias("label")).dropna()
     chosen = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
-    described = _with_features(chosen.repartition(TRAINING_TASKS), dictionary)
+    described = _with_features(_with_coverage(chosen.repartition(TRAINING_TASKS), dictionary))
     with cached(described.withColumn("label", F.col("row.label"))) as rows:
         if rows.select(F.max("label") > F.min("label")).first()[0] is not True:
             return SecretFilter(dictionary, None)
@@ -160,41 +166,57 @@ def scan_for_secrets(
     without a forest reports every candidate, with a null probability. An empty table gives an
     empty result.
     """
-    scored = secret_filter.score(find_candidates(docs, id_column, text_column, path_column))
+    found = find_candidates(docs, id_column, text_column, path_column, secret_filter.dictionary)
+    scored = secret_filter.score_covered(found)
     secrets = scored.where(F.nvl(scored.probability, F.lit(1.0)) >= min_probability)
     length = F.length("candidate").cast("long").alias("length")
     return secrets.select(id_column, "start", length, "probability")
 
 
-def _propose(texts: pa.Array) -> pa.Array:
-    def findings(text: str) -> Iterator[tuple[int, str, str, str]]:
+def _proposer(dictionary: Sequence[str], kind: pa.DataType) -> TextKernel:
+    coverage = _coverage_by(dictionary)
+
+    def findings(text: str) -> Iterator[tuple[int, str, str, str, float]]:
         for match in CANDIDATE.finditer(text):
-            start, end = match.span(match.lastindex)
+            (start, end), candidate = match.span(match.lastindex), match[match.lastindex]
             before = text[max(0, start - CONTEXT_CHARS) : start]
-            yield start, text[start:end], before, text[end : end + CONTEXT_CHARS]
+            yield start, candidate, before, text[end : end + CONTEXT_CHARS], coverage(candidate)
+
+    def propose(texts: pa.Array) -> pa.Array:
+        # Arrow's matcher is far faster than Python's, but tells only whether there is any match.
+        has_any = pc.match_substring_regex(texts, f"{ASSIGNED}|{LONG_TOKEN}")
+        suspects = pc.if_else(has_any, texts, "").to_pylist()
+        return pa.array([list(findings(text)) for text in suspects], kind)
 
-    # Arrow's matcher is far faster than Python's, but tells only whether there is any match.
-    has_any = pc.match_substring_regex(texts, f"{ASSIGNED}|{LONG_TOKEN}")
-    suspects = pc.if_else(has_any, texts, "").to_pylist()
-    return pa.array([list(findings(text)) for text in suspects], pa.list_(FINDING))
+    return propose
 
 
-def _coverage_kernel(dictionary: Sequence[str]) -> TextKernel:
-    """Gives the share of each candidate's characters that lie in words of the dictionary."""
+def _coverage_by(dictionary: Sequence[str]) -> Callable[[str], float]:
     if not dictionary:
-        return lambda candidates: pa.array(np.zeros(len(candidates)))
+        return lambda candidate: 0.0
     words = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for word in dictionary:
         words.add_word(word)
     words.make_automaton()
 
     def coverage(candidate: str) -> float:
-        return sum(length for _, length in words.iter_long(candidate)) / max(1, len(candidate))
+        covered = sum(length for _, length in words.iter_long(candidate.lower()))
+        return covered / max(1, len(candidate))
 
-    return lambda candidates: pa.array(map(coverage, pc.ascii_lower(candidates).to_pylist()))
+    return coverage
 
 
-def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+def _with_coverage(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+    shared = findings.sparkSession.sparkContext.broadcast(list(dictionary))
+
+    def make_kernel() -> TextKernel:
+        coverage = _coverage_by(shared.value)
+        return lambda candidates: pa.array(map(coverage, candidates.to_pylist()), pa.float64())
+
+    return findings.withColumn("coverage", text_udf(make_kernel, "double")(whole_text("candidate")))
+
+
+def _with_features(findings: DataFrame) -> DataFrame:
     """The wrapped rows, with the ``MEASURES``, the ``coverage`` and the words that are ``cues``."""
 
     def words(name: str) -> Column:
@@ -209,9 +231,7 @@ def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         tagged("before", F.slice(F.reverse(words("before")), 1, 2)),
         tagged("after", F.slice(words("after"), 1, 1)),
     )
-    shared = findings.sparkSession.sparkContext.broadcast(list(dictionary))
-    coverage = text_udf(lambda: _coverage_kernel(shared.value), "double")(F.col("candidate"))
     texts = {name: whole_text(name) for name in EVIDENCE}
     sized = wrap(findings, **texts).withColumn("length", F.expr("greatest(length(candidate), 1)"))
     measures = {name: F.expr(measure) for name, measure in MEASURES.items()}
-    return sized.withColumns(measures | {"coverage": coverage, "cues": cues})
+    return sized.withColumns(measures | {"coverage": F.col("row.coverage"), "cues": cues})
