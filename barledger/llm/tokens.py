@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from barledger.llm.arrays import bounds_of, share
 from barledger.llm.rows import unwrap, wrap
@@ -19,7 +20,7 @@ from barledger.llm.texts import byte_class, hash_spans, in_class, raw_bytes, tex
 ID_TYPE = np.dtype("<u4")
 
 # A worker's cache of words has this many slots, and starts afresh when it holds this many bytes.
-CACHE_SLOT_BITS = 23
+CACHE_SLOT_BITS = 22
 MAX_CACHE_BYTES = 64 << 20
 
 STOPS = ".,;:!?"
@@ -44,12 +45,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._end_id = end_id
         self._cache: _WordCache | None = None
 
     @property
     def greatest_id(self) -> int:
-        return max(self._end_id, *self._tokenizer.get_vocab().values())
+        return max(self._end_id, len(self._token_bytes) - 1)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return as_binary(*self.encode(texts))
@@ -58,7 +60,7 @@ class Encoder:
         """The ids of all the texts, and the bounds of each text among them."""
         if self._by_word:
             if self._cache is None or self._cache.size > MAX_CACHE_BYTES:
-                self._cache = _WordCache(self._tokenizer)
+                self._cache = _WordCache(self._tokenizer, self._token_bytes)
             words, firsts = _cut_into_words(texts)
             words = words.dictionary_encode()
             data, bounds = raw_bytes(self._cache.ids_of(words.dictionary).take(words.indices))
@@ -102,11 +104,11 @@ class _GrowingColumn:
 
 
 class _WordCache:
-    """Words and their ids. A hash leads to an entry, which counts only if its word is the same."""
+    """Words and their ids. A hash leads to two entries, of which one with the same word counts."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._entries = np.zeros(1 << CACHE_SLOT_BITS, np.int32)
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
+        self._newer, self._older = np.zeros((1 << CACHE_SLOT_BITS, 2), np.int32).T
         self._words, self._ids = _GrowingColumn(), _GrowingColumn()
 
     @property
@@ -116,19 +118,27 @@ class _WordCache:
     def ids_of(self, words: pa.Array) -> pa.Array:
         data, bounds = raw_bytes(words)
         slots = hash_spans(data, bounds[:-1], np.diff(bounds)) >> (64 - CACHE_SLOT_BITS)
-        entries = self._entries[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.view().take(entries), words))
+        entries = self._newer[slots]
+        new = self._misses(entries, words)
+        entries[new] = self._older[slots[new]]
+        new = new[self._misses(entries[new], words.take(new))]
         if len(new):
-            entries[new] = self._entries[slots[new]] = len(self._words.view()) + np.arange(len(new))
+            self._older[slots[new]] = self._newer[slots[new]]
+            entries[new] = self._newer[slots[new]] = len(self._words.view()) + np.arange(len(new))
             self._add(words.take(new))
         return self._ids.view().take(entries)
 
+    def _misses(self, entries: np.ndarray, words: pa.Array) -> np.ndarray:
+        return np.flatnonzero(pc.not_equal(self._words.view().take(entries), words))
+
     def _add(self, words: pa.Array) -> None:
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(encoding.word_ids, minlength=len(words))
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = np.array(self._tokenizer.encode_batch_fast([texts], **options)[0].ids)
+        # The fast call gives no offsets, but the tokens spell out the words byte for byte.
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(words)[1])
         self._words.extend(words)
-        self._ids.extend(as_binary(np.array(encoding.ids), bounds_of(sizes)))
+        self._ids.extend(as_binary(ids, bounds))
 
 
 def _byte_strings(data: np.ndarray | bytearray, bounds: np.ndarray) -> pa.Array:
@@ -136,6 +146,16 @@ def _byte_strings(data: np.ndarray | bytearray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id stands for. A byte-level token has one character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     definition = json.loads(tokenizer.to_str())
     wanted = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
@@ -144,7 +164,11 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         token.lstrip or token.rstrip or any(c.isspace() or c in STOPS for c in token.content)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return is_byte_level and definition["normalizer"] is None and not spans_words
+    model = definition["model"]
+    affix = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    has_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    is_lossless = has_all_bytes and not affix and definition["normalizer"] is None
+    return is_byte_level and is_lossless and not spans_words
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
