@@ -76,8 +76,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
     Events apply in order of ``seq``, a null first. Of those that tie, deltas apply last, and kind
     and text decide the rest. An event that is logged twice counts once, and one of a null or
     unknown kind is ignored. A null text is empty, and so is a role that no event gives. Null ids
-    are ids like any other, and messages with a null turn come last. Other columns are ignored, and
-    an empty log gives no messages.
+    are ids like any other, and messages with a null turn come last and abandon nothing. Other
+    columns are ignored, and an empty log gives no messages.
     """
     part = F.nvl(F.expr(f"turn DIV {turns_per_part}"), F.lit(LAST_PART))
     events = events.select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
@@ -88,7 +88,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
     logs = dealt.groupBy(*PART, "turn", "message_id", "is_inherited").agg(
         *sql(
             f"sort_array(collect_set({event})) AS log",
-            "max(seq) FILTER (WHERE kind = 'regenerate') AS regenerated",
+            "max(seq) FILTER (WHERE kind = 'regenerate' AND turn IS NOT NULL) AS regenerated",
             "nvl(max(seq) FILTER (WHERE kind IN ('message', 'regenerate')), min(seq)) AS begun",
         )
     )

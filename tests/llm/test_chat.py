@@ -57,13 +57,14 @@ def test_nulls_ties_and_repeats(spark):
         (1, 0, 0, 3, None, "user", "ignored"),
         (1, 0, 0, 4, "reaction", "user", "ignored"),
         (1, None, None, 5, "delta", None, "unplaced"),
+        (1, None, 7, 6, "regenerate", "tool", "too"),
         (None, 0, 0, 0, "message", "assistant", None),
     ]
     parts = format_chats(with_clutter(table(spark, rows, EVENTS), "part", "log", "is_inherited"))
     assert [(row.conv_id, row.text) for row in parts.orderBy("conv_id", "part").collect()] == [
         (None, "<turn>assistant<text></turn>\n"),
         (1, "<turn>user<text>abc</turn>\n"),
-        (1, "<turn><text>unplaced</turn>\n"),
+        (1, "<turn><text>unplaced</turn>\n<turn>tool<text>too</turn>\n"),
     ]
 
 
