@@ -27,6 +27,10 @@ CHUNK_PASSAGES = 512
 
 SVD_PASSES = 3
 
+# A stop word is in more than this share of all strides, and in more than this many.
+STOP_WORD_SHARE = 0.001
+MIN_STOP_WORD_STRIDES = 100
+
 WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 WIDE_PUNCTUATION = r"[^\x00-\x7f\x{c0}-\x{27f}\pL\pM\pN]"
 UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -107,12 +111,16 @@ def passages_of(words: Words, span: int) -> Iterator[Passages]:
         yield Passages(then_padding, members, text[first], STRIDE * place[first])
 
 
-def telling_terms(words: Words, idf: np.ndarray) -> np.ndarray:
-    """The sorted union of each text's rarer terms: half of them, and at least a stride's half."""
+def telling_terms(words: Words, counts: np.ndarray, strides: int) -> np.ndarray:
+    """The sorted terms of some texts, without the stop words of the corpus that was counted.
+
+    A text always keeps its rarer half, and eight terms at least, however often it has been copied.
+    """
+    most = max(MIN_STOP_WORD_STRIDES, STOP_WORD_SHARE * strides)
     chosen = [np.zeros(0, np.int32)]
     for terms in map(np.unique, np.split(terms_of(words.hashes), words.bounds[1:-1])):
-        rarest_first = terms[np.argsort(-idf[terms], kind="stable")]
-        chosen.append(rarest_first[: max(len(terms), STRIDE) // 2])
+        rarest_first = terms[np.argsort(counts[terms], kind="stable")]
+        chosen += [rarest_first[: max(len(terms) // 2, 8)], terms[counts[terms] <= most]]
     return np.unique(np.concatenate(chosen))
 
 
