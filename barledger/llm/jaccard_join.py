@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import sql
+from barledger.functions.frames import sql, stack
 from barledger.llm.arrays import bounds_of, flat, nested, owners, row_sums, runs
 from barledger.llm.linkage import Comparer, compare_tiles, into_blocks, label_groups, with_groups
 from barledger.llm.rows import row_key, unwrap, wrap
@@ -91,9 +91,10 @@ def drop_similar_texts(
     leaders = members.where("root IS NOT NULL AND id <=> component_id").groupBy("root")
     kept = alone.union(leaders.agg(F.min("row_key")).drop("root"))
     rows = wrap(docs, row_key=row_key(id_column, text_column))
-    distinct = rows.groupBy("row_key").agg(F.any_value("row").alias("row"))
-    # Unlike a semi join, an inner one stays above the aggregation and shares its shuffle.
-    return unwrap(distinct.join(kept.distinct(), "row_key"))
+    # One grouping both merges repeated rows and meets the verdicts, so the texts move only once.
+    judged = stack(rows, kept.withColumn("is_kept", F.lit(True))).groupBy("row_key")
+    merged = judged.agg(*sql("any_value(row, true) AS row", "bool_or(is_kept) AS is_kept"))
+    return unwrap(merged.where("is_kept"))
 
 
 def _grouped(
