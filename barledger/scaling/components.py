@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql
 from barledger.scaling.hot_keys import salted_join
-from barledger.sources.scratch import materialize, workspace
+from barledger.sources.scratch import Pin, materialize, workspace
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Pin = materialize) -> DataFrame:
     """From links ``(a, b)`` to rows ``(node, root)``, the root being the component's least node.
 
-    Roots get no row of their own.
+    Roots get no row of their own. A job that needs the result only for a while can ``keep`` it in
+    its own workspace.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     with workspace(links.sparkSession, "components") as pin:
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while True:
             only_stars, top_degree = _shape(edges)
             if only_stars:
-                return materialize(edges, "roots")
+                return keep(edges, "roots")
             edges = pin(_large_star(edges, top_degree), "edges")
             edges = pin(_small_star(edges, top_degree), "edges")
 
