@@ -9,6 +9,9 @@ al., "Scaling Up All Pairs Similarity Search", 2007). With a threshold ``t``:
    larger set and the first ``(1 - t) / (1 + t)`` of the smaller. Two blocks of rows are multiplied
    only if they share such a column, so a passage that many texts quote does not pair them.
 3. The smaller set of a linked pair is at least ``t`` times the larger.
+
+No bound parts the near copies of one text. Where only groups are wanted, a few tiles connect them
+first, and the rest of their tiles are left out because they could not change any group.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,17 @@ from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql, stack
 from barledger.llm.arrays import bounds_of, flat, nested, owners, row_sums, runs
-from barledger.llm.linkage import Comparer, compare_tiles, into_blocks, label_groups, with_groups
+from barledger.llm.linkage import (
+    Comparer,
+    block_of,
+    compare_tiles,
+    crowded_homes,
+    find_crowds,
+    into_blocks,
+    label_groups,
+    spanning_tiles,
+    with_groups,
+)
 from barledger.llm.rows import row_key, unwrap, wrap
 from barledger.llm.shingles import (
     ENTRY,
@@ -53,23 +66,29 @@ def group_similar_texts(
     shingle_words: int = 5,
     min_jaccard: float = 0.75,
     passes: int = 2,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row for each input row: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two rows are linked if the Jaccard similarity of their sets of shingles is at least
     ``min_jaccard``, and ``component_id`` is the least id that links lead to. No link is missed;
     shingles and whole sets are compared by 64-bit hashes. The matrix is built in so many
-    ``passes`` over the texts, each of which needs shuffle space for only its own columns.
+    ``passes`` over the texts, each of which needs shuffle space for only its own columns. Without
+    ``count_links`` there is no ``n_links``, and the same groups are found in a time that grows with
+    the number of a text's near copies, and not with its square.
 
     A text with fewer than ``shingle_words`` words is one shingle. One that is null or has no words
     has an empty set and links with nothing. Texts of any length count in full. A repeated row
     links with its repeats. A null id is never a ``component_id`` unless its group has no other.
     An empty table gives an empty result.
     """
-    members = _grouped(docs, id_column, text_column, shingle_words, min_jaccard, passes)
-    return members.select(
+    members = _grouped(
+        docs, id_column, text_column, shingle_words, min_jaccard, passes, count_links=count_links
+    )
+    groups = members.select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_similar_texts(
@@ -86,7 +105,9 @@ def drop_similar_texts(
     Rows that tie on the id are told apart by a hash of their texts. Of rows that agree in both,
     even if the text is empty, one stays.
     """
-    members = _grouped(docs, id_column, text_column, shingle_words, min_jaccard, passes)
+    members = _grouped(
+        docs, id_column, text_column, shingle_words, min_jaccard, passes, count_links=False
+    )
     alone = members.where("root IS NULL").select("row_key")
     leaders = members.where("root IS NOT NULL AND id <=> component_id").groupBy("root")
     kept = alone.union(leaders.agg(F.min("row_key")).drop("root"))
@@ -98,7 +119,13 @@ def drop_similar_texts(
 
 
 def _grouped(
-    docs: DataFrame, id_column: str, text_column: str, width: int, min_jaccard: float, passes: int
+    docs: DataFrame,
+    id_column: str,
+    text_column: str,
+    width: int,
+    min_jaccard: float,
+    passes: int,
+    count_links: bool,
 ) -> DataFrame:
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
@@ -116,13 +143,35 @@ def _grouped(
     with workspace(docs.sparkSession, "shingles") as pin:
         sets = pin(sets, "sets")
         rows = pin(_matrix_rows(texts, sets, width, threshold, passes, pin), "rows")
-        rows = pin(into_blocks(rows, F.size("columns"), pin)[0], "blocks")
-        items = rows.select("block", "key", "copies", "size", "columns", "weights")
-        comparer = partial(_overlap_comparer, threshold=threshold)
-        found = compare_tiles(items, _tiles(rows, threshold), comparer)
+        rows, homes = into_blocks(rows, F.size("columns"), pin)
+        rows, crowded = pin(rows, "blocks"), crowded_homes(homes)
+        if count_links or crowded.isEmpty():
+            found = _multiply(rows, _tiles(rows, threshold), threshold)
+        else:
+            found = _multiply_around_crowds(rows, crowded, threshold, pin)
         return with_groups(members, label_groups(sets, found, pin))
 
 
+def _multiply(rows: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    items = rows.select("block", "key", "copies", "size", "columns", "weights")
+    return compare_tiles(items, tiles, partial(_overlap_comparer, threshold=threshold))
+
+
+def _multiply_around_crowds(
+    rows: DataFrame, crowded: DataFrame, threshold: Fraction, pin: Pin
+) -> DataFrame:
+    """Every link that has an end outside a crowd or joins two, and one for each crowd's members."""
+    firsts = rows.join(crowded.select(block_of(F.lit(0)).alias("block")), "block", "left_semi")
+    probes = spanning_tiles(crowded).union(_tiles(firsts, threshold)).distinct()
+    crowds = find_crowds(_multiply(rows, probes, threshold), pin)
+    # Each crowd gets blocks of its own, so that a few strays do not keep all its tiles in play.
+    home = F.expr("if(crowd IS NULL, home, xxhash64(crowd))")
+    moved = pin(rows.drop("block").join(crowds, "key", "left").withColumn("home", home), "moved")
+    rows = pin(into_blocks(moved, F.size("columns"), pin)[0], "blocks")
+    found = _multiply(rows, _tiles_around_crowds(rows, threshold, pin), threshold)
+    return found.union(crowds.selectExpr("key", "crowd AS root", "1L AS links"))
+
+
 def _matrix_rows(
     texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction, passes: int, pin: Pin
 ) -> DataFrame:
@@ -183,16 +232,34 @@ def _assemble_rows(
 
 def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of blocks that the bounds cannot rule out."""
-    part, whole = threshold.as_integer_ratio()
+    held = _prefix_columns(rows, "block")
+    pairs = held.where("is_early").alias("s").join(held.alias("l"), "column")
+    return _within_size_bounds(pairs, threshold)
+
+
+def _tiles_around_crowds(rows: DataFrame, threshold: Fraction, pin: Pin) -> DataFrame:
+    """``_tiles`` but for those within one ``crowd``, which are not even listed."""
+    held = pin(_prefix_columns(rows, "block", "crowd"), "prefixes")
+    partners = held.selectExpr("column", "crowd AS partner").distinct()
+    smaller = held.join(partners, "column").where("is_early AND (crowd = partner) IS NOT TRUE")
+    is_partner = F.expr("s.column = l.column AND s.partner <=> l.crowd")
+    return _within_size_bounds(smaller.alias("s").join(held.alias("l"), is_partner), threshold)
+
+
+def _prefix_columns(rows: DataFrame, *holder: str) -> DataFrame:
+    """The columns in the prefixes of each holder's texts, and the sizes of those texts."""
     prefixes = rows.selectExpr("*", "posexplode(slice(columns, 1, long_prefix)) AS (place, column)")
-    held = prefixes.groupBy("column", "block").agg(
+    return prefixes.groupBy("column", *holder).agg(
         *sql("count(*) AS texts", "min(size) AS least", "max(size) AS most"),
         *sql("bool_or(place < short_prefix) AS is_early"),
     )
-    smaller, larger = held.where("is_early").alias("s"), held.alias("l")
+
+
+def _within_size_bounds(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tiles in which a text of ``s`` can be the smaller of a linked pair with one of ``l``."""
+    part, whole = threshold.as_integer_ratio()
     return (
-        smaller.join(larger, "column")
-        .where(f"s.least <= l.most AND {whole} * s.most >= {part} * l.least")
+        pairs.where(f"s.least <= l.most AND {whole} * s.most >= {part} * l.least")
         .where("s.block != l.block OR s.texts > 1")
         .selectExpr("least(s.block, l.block) AS low", "greatest(s.block, l.block) AS high")
         .distinct()

@@ -4,6 +4,9 @@ An *item* is one distinct text or vector: a ``key`` and the number of ``copies``
 for. Items are dealt into *blocks* of bounded size, and a *tile* is a pair of blocks. Links never
 leave their tile: it reports each item's number of links and one edge to a local root, so a group
 of any size costs rows in proportion to its tiles, and not to its pairs.
+
+A *crowd* is a large set of items that are already known to be connected. Unless links are to be
+counted, its members need not be compared with one another any further.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from barledger.functions.frames import sql
+from barledger.functions.frames import sql, stack
 from barledger.llm.rows import broadcast_if_small
 from barledger.scaling.batches import Groups, map_groups
 from barledger.scaling.components import connected_components
@@ -27,6 +30,12 @@ from barledger.sources.scratch import Pin, materialize
 BLOCK_ITEMS = 128, 4096
 MAX_BLOCK_VALUES = 1 << 20
 
+# A home of more blocks than this is worth a search for crowds.
+CROWDED_BLOCKS = 8
+
+# In that search a block meets at most this many below it. A flat tree is quick to connect.
+FAN_OUT = 64
+
 # A tile is compared in squares with this many items on a side.
 SQUARE = 1024
 
@@ -83,13 +92,33 @@ def compare_tiles(
     return map_groups(sides.join(items, "block"), ["low", "high"], ["block", "key"], kernel, result)
 
 
+def crowded_homes(homes: DataFrame) -> DataFrame:
+    return homes.where(F.col("slices") > CROWDED_BLOCKS)
+
+
+def spanning_tiles(homes: DataFrame) -> DataFrame:
+    """One tile for each block, which ties those of a home into a tree below the first."""
+    blocks = homes.withColumn("child", F.expr("explode(sequence(0L, slices - 1))"))
+    parent, child = block_of(F.expr(f"child DIV {FAN_OUT}")), block_of(blocks.child)
+    return blocks.select(parent.alias("low"), child.alias("high"))
+
+
+def find_crowds(found: DataFrame, pin: Pin) -> DataFrame:
+    """Rows ``(key, crowd)`` for the items that were ``found`` in groups of a block or more."""
+    roots = _roots(found, pin).toDF("key", "crowd")
+    sizes = roots.groupBy("crowd").count()
+    large = pin(sizes.where(F.col("count") >= BLOCK_ITEMS[0]).select("crowd"), "large")
+    members = salted_join(roots, large, ["crowd"], spread_by="key", how="left_semi")
+    return pin(stack(members, large.withColumn("key", large.crowd)), "crowds")
+
+
 def label_groups(items: DataFrame, found: DataFrame, pin: Pin) -> DataFrame:
     """From items ``(key, copies, least_id)`` and what their tiles ``found`` to their groups.
 
     Every item with a link or a copy gets ``(key, n_links, root, component_id)``.
     """
     found = pin(found, "found")
-    roots = connected_components(found.selectExpr("key AS a", "root AS b")).toDF("key", "root")
+    roots = _roots(found, pin)
     links = found.groupBy("key").agg(*sql("sum(links) AS links"))
     linked = items.join(links, "key", "left").join(roots, "key", "left")
     linked = linked.selectExpr(
@@ -109,6 +138,10 @@ def with_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _roots(found: DataFrame, pin: Pin) -> DataFrame:
+    return connected_components(found.selectExpr("key AS a", "root AS b"), pin).toDF("key", "root")
+
+
 def _squares(blocks: np.ndarray, start: int, end: int) -> Iterator[tuple[slice, slice]]:
     """Cover the pairs of a tile whose rows, sorted by block, lie from ``start`` to ``end``."""
 

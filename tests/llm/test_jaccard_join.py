@@ -61,6 +61,33 @@ def test_links_and_groups_are_those_of_all_pairs(spark, writer, any_scale, monke
     assert bag(group_similar_texts(with_clutter(table(spark, rows), "set"))) == all_pairs(rows)
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark, writer, any_scale, monkeypatch):
+    monkeypatch.setattr(linkage, "BLOCK_ITEMS", (8, 8))
+    monkeypatch.setattr(linkage, "CROWDED_BLOCKS", 2)
+    words = writer.words(120)
+    one, bridge, other = (" ".join(words[at : at + 100]) for at in (0, 10, 20))
+    # Two crowds that only one text connects, and strays that link with few of their members.
+    texts = [f"{text} end{n}" for text in (one, other) for n in range(40)] + [bridge]
+    texts += [f"{writer.altered(one, 3)} end{n}" for n in range(30)]
+    rows = hard_corpus(writer) + list(enumerate(texts, 1000))
+    expected = Counter(row[:3] for row in all_pairs(rows).elements())
+    assert bag(group_similar_texts(table(spark, rows), count_links=False)) == expected
+
+
+def test_dropping_near_copies_takes_one_tile_for_each_block(spark, writer, monkeypatch):
+    original, counted = writer.text(100), []
+    rows = [(n, f"{original} end{n}") for n in range(1600)]
+
+    def counting(items, tiles, comparer):
+        counted.append(tiles.count())
+        return linkage.compare_tiles(items, tiles, comparer)
+
+    monkeypatch.setattr(linkage, "BLOCK_ITEMS", (32, 32))
+    monkeypatch.setattr(jaccard_join, "compare_tiles", counting)
+    assert bag(drop_similar_texts(table(spark, rows))) == Counter(rows[:1])
+    assert counted == [1600 // 32, 0]
+
+
 def test_the_query_matches_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = read_table(spark, folder, "documents").collect()
