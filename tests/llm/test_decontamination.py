@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barledger.llm import decontamination
 from barledger.llm.alignment import Pattern
+from barledger.llm.arrays import share
 from barledger.llm.decontamination import find_leaks
 from barledger.llm.passages import TERM_BITS, fit_latent_space, passages_of, plain_words, terms_of
 from barledger.llm.queries import benchmark_leaks, read_table
@@ -71,6 +73,21 @@ def test_odd_rows_and_a_benchmark_of_several_blocks(spark, writer, any_scale):
     assert verdicts == {(True, "clutter"): 6, (False, "clutter"): 3}
 
 
+def test_one_scan_serves_several_blocks(spark, writer, monkeypatch):
+    items, scans = [writer.text(30) for _ in range(24)], []
+
+    def counting(session, blocks):
+        scans.append(len(blocks))
+        return share(session, blocks)
+
+    monkeypatch.setattr(decontamination, "share", counting)
+    docs = table(spark, enumerate(f"{writer.text(40)} {item}" for item in items))
+    benchmark = table(spark, enumerate(items), ITEMS)
+    result = find_leaks(docs, benchmark, block_sections=8, blocks_per_scan=2)
+    assert leaked_items(result) == {n: {n} for n in range(24)}
+    assert scans == [2, 1]
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "an item")]), ([(1, "a text")], [])])
 def test_empty_tables(spark, docs, items):
     result = find_leaks(table(spark, docs), table(spark, items, ITEMS))
