@@ -10,7 +10,6 @@ load would then take an older file for the newest, so those are looked for separ
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -25,8 +24,8 @@ from barledger.scaling.tasks import task_count
 from barledger.sources.filesystem import Folder
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_DELIVERY = re.compile("delivery_date=([^/]+)")
-_LAYOUT = rf"/{_DELIVERY.pattern}/provider=([^/]*)/(?:(-?[0-9]+)@)?([^/]*)\z"
+_DELIVERED = "provider=*/[^.]*.csv"
+_LAYOUT = r"/delivery_date=([^/]+)/provider=([^/]*)/(?:(-?[0-9]+)@)?([^/]*)\z"
 _NAME_LIMIT = 200
 _CONTINUED = "/~"
 
@@ -59,20 +58,12 @@ def write_landing_folder(files: DataFrame, root: str) -> None:
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``root``, or under one delivery of it, as ``schemas.SOURCE_FILES``.
 
-    Each delivery is a scan of its own with a constant date, so a filter on ``delivery_date`` leaves
-    the files of the others unopened.
+    All deliveries are one scan. ``delivery_date`` comes from the listing, so a filter on it leaves
+    the files of other deliveries unopened.
     """
-
-    def scan(path: str) -> DataFrame:
-        # Spark would start a task for every 32 files, however small they are.
-        files = _as_source_files(_listing(spark.read, path)).coalesce(task_count(spark))
-        return with_passed_over(files, path)
-
-    deliveries = [
-        scan(f"{root}/{name[0]}").withColumn("delivery_date", F.lit(name[1]).try_cast("date"))
-        for name in filter(None, map(_DELIVERY.fullmatch, Folder(spark, root).names()))
-    ]
-    return stack(*deliveries) if deliveries else scan(root)
+    # Spark would start a task for every 32 files, however small they are.
+    files = _as_source_files(_listing(spark.read, root)).coalesce(task_count(spark))
+    return with_passed_over(files, root)
 
 
 def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -80,10 +71,11 @@ def stream_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_source_files(_listing(spark.readStream, root))
 
 
-def with_passed_over(files: DataFrame, delivery_folder: str) -> DataFrame:
-    """Add a delivery's empty files and those whose names begin with ``_``, read by executors."""
+def with_passed_over(files: DataFrame, root: str) -> DataFrame:
+    """Add a folder's empty files and those whose names begin with ``_``, read by executors."""
     spark = files.sparkSession
-    listed = Folder(spark, delivery_folder).glob("provider=*/[^.]*.csv")
+    folder = Folder(spark, root)
+    listed = folder.glob(_DELIVERED) + folder.glob(f"delivery_date=*/{_DELIVERED}")
     unseen = [f for f in listed if not f.length or posixpath.basename(f.path).startswith("_")]
     if not unseen:
         return files
@@ -93,15 +85,19 @@ def with_passed_over(files: DataFrame, delivery_folder: str) -> DataFrame:
         with source.open_input_file(name) as stream:
             return stream.read()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                content = content_of(row["path"]) if row["length"] else b""
-                yield pa.RecordBatch.from_pylist([row | {"content": content}])
-
-    columns = "path string, length bigint, millis bigint"
-    listing = spark.createDataFrame(unseen, columns).mapInArrow(read, f"{columns}, content binary")
-    listing = listing.withColumn("modificationTime", F.timestamp_millis("millis"))
+    # As a column, the content is read only for the files that pass the caller's filters.
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for path in paths.to_pylist():
+                yield pa.array([content_of(path) if path else b""])
+
+    listing = spark.createDataFrame(unseen, "path string, length bigint, millis bigint").select(
+        "path",
+        F.col("path").alias("listed_as"),
+        F.timestamp_millis("millis").alias("modificationTime"),
+        read(F.expr("if(length > 0, path, NULL)")).alias("content"),
+    )
     return stack(files, _as_source_files(listing))
 
 
@@ -110,19 +106,20 @@ def _arrow_uri(path: str) -> str:
 
 
 def _listing(reader, root: str) -> DataFrame:
-    return reader.format("binaryFile").schema(_LISTING).load(root, recursiveFileLookup=True)
+    files = reader.format("binaryFile").schema(_LISTING).load(root, recursiveFileLookup=True)
+    # Spark applies filters on this form of the path before it opens a file.
+    return files.selectExpr("*", "_metadata.file_path AS listed_as")
 
 
 def _as_source_files(listing: DataFrame) -> DataFrame:
-    def part(index: int) -> Column:
-        return F.regexp_extract("place", _LAYOUT, index)
+    def part(index: int, path: str = "path") -> Column:
+        return F.regexp_extract(F.replace(path, F.lit(_CONTINUED)), _LAYOUT, index)
 
-    placed = listing.selectExpr("*", f"replace(path, '{_CONTINUED}') AS place")
-    return placed.select(
+    return listing.select(
         F.coalesce(part(3).try_cast("long"), F.xxhash64(part(0))).alias("file_id"),
         _decode(part(2)).alias("provider"),
         _decode(part(4)).alias("file_name"),
-        part(1).try_cast("date").alias("delivery_date"),
+        part(1, "listed_as").try_cast("date").alias("delivery_date"),
         F.expr("modificationTime AS landed_at"),
         "content",
     ).where("delivery_date IS NOT NULL")

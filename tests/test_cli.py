@@ -160,11 +160,16 @@ def test_payloads_survive_a_landing_folder_whatever_their_names(spark, odd_dir,
 
 def test_a_filter_on_the_delivery_date_scans_only_that_delivery(spark, tmp_path):
     for delivered in ("2024-01-02", "2024-01-03"):
-        land(tmp_path, delivered, csv_bytes(FIRST))
-    files = read_landing_folder(spark, str(tmp_path))
+        for name in ("aaa_us_d.csv", "_spx_d.csv"):
+            land(tmp_path, delivered, csv_bytes(FIRST), name=name)
+    files, older = read_landing_folder(spark, str(tmp_path)), tmp_path / "delivery_date=2024-01-02"
     assert len(files.inputFiles()) == 2
-    assert len(files.where("delivery_date > DATE '2024-01-02'").inputFiles()) == 1
-    assert read_landing_folder(spark, str(tmp_path / "delivery_date=2024-01-02")).count() == 1
+    assert files._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert read_landing_folder(spark, str(older)).count() == 2
+    # The older files were listed, so any attempt to open them now fails.
+    older.rename(tmp_path / "archived")
+    newer = files.where("delivery_date > DATE '2024-01-02'")
+    assert [row.content for row in newer.collect()] == [csv_bytes(FIRST)] * 2
 
 
 @pytest.mark.parametrize("command", ["catch-up", "watch"])
