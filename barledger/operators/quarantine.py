@@ -9,13 +9,15 @@ from barledger.operators.records import IN_WINDOW, LANDABLE, MALFORMED, with_dat
 from barledger.scaling.hot_keys import salted_join
 from barledger.scaling.tasks import task_count
 from barledger.schemas import BY_SERIES, FEED_ROWS, FILE, SERIES
+from barledger.sources.tables import input_bytes, small_table_bytes
 
 
 def faulty_file_records(files: DataFrame) -> DataFrame:
     """Every record of a readable file that a load would drop or fail on, whatever its window."""
-    # Repeats of one file compress to almost nothing, so the scan's splits can be far from even.
-    dealt = files.repartition(task_count(files.sparkSession), "file_id")
-    lines = record_lines(with_date_count(with_lines(dealt)))
+    # A small table has too few splits to keep the cores busy. A large one is parsed where it lies.
+    if input_bytes(files) < small_table_bytes(files.sparkSession):
+        files = files.repartition(task_count(files.sparkSession), "file_id")
+    lines = record_lines(with_date_count(with_lines(files)))
     same_date = Window.partitionBy("file_id", "trading_date").orderBy("line_no")
     return (
         with_verdict(with_date(with_fields(lines)))

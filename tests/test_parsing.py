@@ -13,6 +13,7 @@ from barledger.operators.payloads import file_records, validate_files
 from barledger.operators.quarantine import faulty_file_records
 from barledger.operators.records import judge_records, typed_feed
 from barledger.schemas import FEED_ROWS, FIELD_TEXTS, SOURCE_FILES
+from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
 from tests.rows import HEADER, csv_bytes, frame, sha256_of, values
 
 NUMBER_PIECES = [*"0179.+-eEdfxp_ \t\u2003", "nan", "Inf", "inity"]
@@ -123,6 +124,14 @@ def test_each_file_gets_the_first_verdict_that_applies():
     assert values(verdicts, "file_id", "verdict", "record_count") == expected
 
 
+def test_the_payloads_of_a_large_table_are_not_shuffled_for_quarantine(configure):
+    configure({SMALL_TABLE_BYTES_SETTING: "0"})
+    faults = faulty_file_records(files_of(csv_bytes("2024-02-30,1,1,1,1,1")))
+    plan = faults._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("Generate") :]
+    assert values(faults, "line_no", "reason") == [(2, "bad_date")]
+
+
 def test_only_a_record_that_could_land_makes_a_later_one_a_repeat():
     content = csv_bytes(
         "2024-02-30,1,1,1,1,1",
