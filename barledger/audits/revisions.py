@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from barledger.functions.dates import utc_date
 from barledger.functions.frames import sql
 from barledger.functions.windows import so_far, throughout
-from barledger.operators.staging import admitted_rows, refused_attempts
+from barledger.operators.staging import admitted_rows
 from barledger.scaling.timeline import Timeline
-from barledger.schemas import BAR, BY_ATTEMPT, BY_BAR, MEASURES
+from barledger.schemas import BAR, BY_BAR, MEASURES
 
 IS_REVISION = "previous.row_hash != row_hash"
 
 
-def with_previous(raw: DataFrame) -> DataFrame:
-    """Add the bar's row of the run before as ``previous``, and whether this one ``is_last``."""
-    walked = Timeline.of_runs(raw, BY_BAR).walk(raw, F.struct("run_id", "row_hash", *MEASURES))
+def with_previous(raw: DataFrame, measure: DataFrame | None = None) -> DataFrame:
+    """Add the bar's row of the run before as ``previous``, and whether this one ``is_last``.
+
+    If only a part of the rows can make a bar hot, give that part as the one to ``measure``.
+    """
+    timeline = Timeline.of_runs(raw if measure is None else measure, BY_BAR)
+    walked = timeline.walk(raw, F.struct("run_id", "row_hash", *MEASURES))
     return walked.selectExpr(*raw.columns, "carried AS previous", "position = total AS is_last")
 
 

@@ -68,7 +68,6 @@ COMPACTABLE_TABLES = {
 
 FEED_STREAMS = {
     "bars": bars.start_bar_upserts,
-    "quarantine": bars.start_quarantine,
     "report": bars.start_live_report,
     "quality": monitors.start_feed_quality,
     "activity": monitors.start_feed_activity,

@@ -25,10 +25,9 @@ def stream_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every pushed bar, and what merging it into curated would do.
 
-    Invalid records go to a quarantine by a second stream.
+    Invalid records go to a quarantine, with their reasons.
     """
-    store = _after_feed(spark, data_dir, bars.start_bar_upserts, bars.start_quarantine)
-    return bars.pushed_bar_actions(store)
+    return bars.pushed_bar_actions(_after_feed(spark, data_dir, bars.start_bar_upserts))
 
 
 def stream_watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:

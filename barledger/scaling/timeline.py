@@ -39,7 +39,7 @@ class Timeline:
         return cls(rows, keys, ["run_id"])
 
     def walk(self, rows: DataFrame, carry: Column, backwards: bool = False) -> DataFrame:
-        """Add three columns to the measured rows, or to any subset of them.
+        """Add three columns to any rows. They are spread evenly if they are like those measured.
 
         ``carried`` is the last non-null ``carry`` among the key's rows passed before this one,
         ``position`` counts the rows from 1 in walking order, and ``total`` is their number.

@@ -70,7 +70,7 @@ def start_revision_alerts(raw: DataFrame, store: Store, every: str | None = None
     def compare(batch: DataFrame, label: str) -> None:
         # Overwritten rows do no harm: they come before the current ones in the order of runs.
         earlier = within_reach(last_seen, reach_of(batch), resolved=False)
-        compared = with_previous(stack(batch, earlier)).where("raw_id IS NOT NULL")
+        compared = with_previous(stack(batch, earlier), measure=batch).where("raw_id IS NOT NULL")
         with cached(compared.where(f"is_last OR {IS_REVISION}")) as news:
             # Alerts go first: a batch replayed between the two writes must still find the old rows.
             store.table(REVISION_ALERTS).append(revision_alerts(news), label)

@@ -32,9 +32,9 @@ from barledger.schemas import (
     TIMESTAMP,
     TableSpec,
 )
-from barledger.sources.scratch import workspace
+from barledger.sources.scratch import cached, workspace
 from barledger.sources.store import Store
-from barledger.streaming.runner import start_batches, start_upserts
+from barledger.streaming.runner import start_batches
 
 PUSHED_BARS = TableSpec(
     "pushed_bars",
@@ -81,20 +81,32 @@ def newest_valid_records(feed: DataFrame, *values: str) -> DataFrame:
 
 
 def start_bar_upserts(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert each bar's newest valid record into ``pushed_bars``."""
-    values = [name for name in PUSHED_BARS.columns if name not in BAR]
-    return start_upserts(newest_valid_records(feed, *values), store.table(PUSHED_BARS), every)
-
-
-def start_quarantine(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each invalid record in ``invalid_pushes``, once, with its ``reason``."""
-    invalid = judge_pushes(feed).where("verdict != 'ok'")
+    """Upsert each bar's newest valid record into ``pushed_bars``, and quarantine invalid ones.
+
+    Those go to ``invalid_pushes``, once each, with their ``reason``. Each is a group of its own in
+    the aggregate that holds the bars, so the feed is read and parsed only once.
+    """
+    values = ", ".join(name for name in PUSHED_BARS.columns if name not in BAR)
+    as_sent = ", ".join(FEED_ROWS.columns)
+    routed = judge_pushes(feed).selectExpr(
+        *SERIES,
+        "if(verdict = 'ok', trading_date, NULL) AS trading_date",
+        "if(verdict = 'ok', NULL, record_id) AS invalid_id",
+        f"if(verdict = 'ok', struct({values}), NULL) AS valid",
+        f"if(verdict = 'ok', NULL, struct({as_sent}, verdict AS reason)) AS invalid",
+        "struct(sent_at, record_id) AS recency",
+    )
+    newest = F.expr("max_by(struct(valid, invalid), recency) AS newest")
+    bar = F.struct(*BAR, "newest.valid.*").alias("bar")
+    groups = routed.groupBy(*BAR, "invalid_id").agg(newest).select(bar, "newest.invalid")
 
-    def keep(batch: DataFrame, label: str) -> None:
-        store.table(INVALID_PUSHES).upsert(batch.distinct(), label)
+    def upsert(batch: DataFrame, _label: str) -> None:
+        # Without labels, since the state advances only if a replayed batch is computed again.
+        with cached(batch) as rows:
+            store.table(PUSHED_BARS).upsert(rows.where("invalid IS NULL").select("bar.*"))
+            store.table(INVALID_PUSHES).upsert(rows.dropna(subset="invalid").select("invalid.*"))
 
-    reasoned = invalid.selectExpr(*FEED_ROWS.columns, "verdict AS reason")
-    return start_batches(reasoned, store, INVALID_PUSHES.name, keep, every)
+    return start_batches(groups, store, PUSHED_BARS.name, upsert, every)
 
 
 def pushed_bar_actions(store: Store) -> DataFrame:

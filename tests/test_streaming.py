@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from barledger.queries import streams_sql
 from barledger.queries.snapshot import read_table, working_store
+from barledger.scaling import timeline
 from barledger.schemas import DEFAULT_SYMBOLS, FEED_ROWS, RAW_BARS, SOURCE_FILES, SYMBOL_RUNS
 from barledger.streaming import alerts, bars, monitors
 from barledger.streaming.deliveries import start_delivery_load
@@ -112,11 +113,31 @@ def test_a_batch_without_a_usable_record_does_not_stop_a_stream(store, case):
 def test_invalid_pushes_are_quarantined_once_with_their_reason(store):
     early = {"record_id": 7, "date_text": "2024-01-02"}
     feed = frame(FEED_ROWS, [{}, {"low_text": "11"}, early, early, early])
-    replay([feed, feed], store, killed_once_per_wave(bars.start_quarantine))
+    replay([feed, feed], store, killed_once_per_wave(bars.start_bar_upserts))
     invalid = store.table(bars.INVALID_PUSHES).read()
     assert values(invalid, "record_id", "reason") == [(2, "high_below_low"), (7, "future_date")]
 
 
+def test_bars_and_their_quarantine_come_from_one_read_of_the_feed(store):
+    queries = []
+
+    def start(feed, store):
+        queries.append(bars.start_bar_upserts(feed, store))
+        return queries[-1]
+
+    replay([frame(FEED_ROWS, [{}, {"low_text": "11"}])], store, start)
+    assert values(store.table(bars.PUSHED_BARS).read(), "record_id") == [1]
+    assert values(store.table(bars.INVALID_PUSHES).read(), "record_id") == [2]
+    assert [batch.numInputRows for batch in queries[0].recentProgress] == [2]
+
+
+def test_revision_alerts_look_for_hot_bars_only_among_new_rows(spark, store, odd_dir, monkeypatch):
+    raw, measured = read_table(spark, odd_dir, RAW_BARS), []
+    monkeypatch.setattr(timeline, "find_hot_keys", lambda rows, _: measured.append(rows.count()))
+    replay(in_run_order(raw), store, alerts.start_revision_alerts)
+    assert measured == [wave.count() for wave in in_run_order(raw)]
+
+
 def test_a_late_record_joins_two_sessions(store):
     on_time = frame(FEED_ROWS, [{"sent_at": after(seconds)} for seconds in (0, 3600, 5401)])
     late = frame(FEED_ROWS, [{"record_id": 4, "sent_at": after(1800)}])
