@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql, stack
-from barledger.functions.windows import before
+from barledger.functions.windows import before, throughout
 
 KINDS = ["message", "delta", "edit", "regenerate", "delete"]
 
@@ -73,6 +73,8 @@ class Template:
 def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
+    ``is_whole`` tells whether the part is the only one of its conversation.
+
     Events apply in order of ``seq``, a null first. Of those that tie, deltas apply last, and kind
     and text decide the rest. An event that is logged twice counts once, and one of a null or
     unknown kind is ignored. A null text is empty, and so is a role that no event gives. Null ids
@@ -82,7 +84,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
     part = F.nvl(F.expr(f"turn DIV {turns_per_part}"), F.lit(LAST_PART))
     events = events.select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
     events = events.where(F.col("kind").isin(KINDS)).withColumn("part", part)
-    dealt = stack(events, _inherited_regenerations(events)).repartition(*PART)
+    dealt = stack(events, _split_marks(events)).repartition(*PART)
 
     event = "struct(seq, kind = 'delta' AS is_delta, kind, string(text) AS text, role)"
     logs = dealt.groupBy(*PART, "turn", "message_id", "is_inherited").agg(
@@ -96,7 +98,11 @@ def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
     rewound = F.max("regenerated").over(by_turn.rangeBetween(Window.unboundedPreceding, -1))
     last_start = "array_max(transform(log, (event, at) -> if(event.is_delta, 0, at)))"
     folded = logs.withColumns(
-        {"rewound": rewound, "live": F.expr(f"slice(log, {last_start} + 1, size(log))")}
+        {
+            "rewound": rewound,
+            "is_whole": F.count("is_inherited").over(throughout(by_turn)) == 0,
+            "live": F.expr(f"slice(log, {last_start} + 1, size(log))"),
+        }
     )
     current = folded.where("is_inherited IS NULL AND (rewound IS NULL OR begun >= rewound)")
     return current.where("live[0].kind != 'delete'").selectExpr(
@@ -104,15 +110,16 @@ def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
         "turn",
         "nvl(string(try_element_at(array_compact(log.role), -1)), '') AS role",
         "array_join(live.text, '') AS text",
+        "is_whole",
     )
 
 
 def render_messages(messages: DataFrame, template: Template = Template()) -> DataFrame:
     """One row for each part of ``fold_events``: ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
-    A conversation is the texts of its parts in order; most have only one. The spans give the
-    ``start``, from 0, and the ``length`` of each text of a trained role, in code points. Messages
-    that share a turn are all rendered, in order of role and text.
+    A conversation is the texts of its parts in order; most have only one, which ``is_whole``. The
+    spans give the ``start``, from 0, and the ``length`` of each text of a trained role, in code
+    points. Messages that share a turn are all rendered, in order of role and text.
     """
     opening, separator = F.lit(template.opening), F.lit(template.separator)
     turns = messages.withColumns(
@@ -128,7 +135,7 @@ def render_messages(messages: DataFrame, template: Template = Template()) -> Dat
     is_trained = F.col("role").isin(list(template.trained_roles))
     texts = F.sort_array(F.collect_list(F.struct("start", rendered.alias("text"))))["text"]
     spans = F.sort_array(F.collect_list(F.when(is_trained, span)))
-    parts = turns.withColumn("start", start).groupBy(PART)
+    parts = turns.withColumn("start", start).groupBy(*PART, "is_whole")
     return parts.agg(F.array_join(texts, "").alias("text"), spans.alias("loss_spans"))
 
 
@@ -142,8 +149,8 @@ def format_chats(
 def chat_digests(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Audit rendered parts: parse them again, and digest each conversation's turns and loss text.
 
-    A SHA-256 cannot be put together from parts, so this is the one step that holds a whole
-    conversation in one row.
+    A part that ``is_whole`` is digested where it lies, and its text is not shuffled. A SHA-256
+    cannot be put together from parts, so this is the one step that joins the others in one row.
     """
 
     def under_mask(span: Column) -> Column:
@@ -152,35 +159,46 @@ def chat_digests(parts: DataFrame, template: Template = Template()) -> DataFrame
     def as_lines(turn: Column) -> Column:
         return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
 
-    def joined(field: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", field)))
-        return F.array_join(in_order[field], "")
+    def digest(field: str) -> Column:
+        joined = f"array_join(sort_array(collect_list((part, {field}))).{field}, '')"
+        return F.expr(f"if(is_whole, {joined}, sha2({joined}, 256))")
 
-    parsed = parts.repartition("conv_id").withColumn("turns", template.parse(F.col("text")))
+    parsed = parts.withColumn("turns", template.parse(F.col("text")))
     read_back = parsed.withColumns(
         {
             "lines": F.array_join(F.transform("turns", as_lines), ""),
             "loss": F.array_join(F.transform("loss_spans", under_mask), ""),
         }
     )
-    return read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(joined("lines"), 256).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(joined("loss"), 256).alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    measured = read_back.selectExpr(
+        *PART,
+        "is_whole",
+        "size(turns) AS n_turns",
+        "length(loss) AS loss_chars",
+        "length(text) AS formatted_chars",
+        *[f"if(is_whole, sha2({field}, 256), {field}) AS {field}" for field in ("lines", "loss")],
+    )
+    conversations = measured.repartition("conv_id").groupBy("conv_id", "is_whole")
+    digests = conversations.agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
+    return digests.drop("is_whole")
 
 
-def _inherited_regenerations(events: DataFrame) -> DataFrame:
-    """For each part, the latest regeneration in the parts before it, as an event ahead of its own.
+def _split_marks(events: DataFrame) -> DataFrame:
+    """An event ahead of each part of a split conversation, with the latest regeneration before it.
 
     The window holds one slim row for each part of a conversation.
     """
     parts = events.groupBy(PART).agg(
         *sql("max(seq) FILTER (WHERE kind = 'regenerate') AS seq", "min(turn) AS turn")
     )
-    earlier = before(Window.partitionBy("conv_id").orderBy("part"))
-    inherited = parts.withColumns({name: F.max(name).over(earlier) for name in ("seq", "turn")})
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    inherited = {name: F.max(name).over(before(in_order)) for name in ("seq", "turn")}
+    counted = parts.withColumns(inherited | {"parts": F.count("*").over(throughout(in_order))})
     marks = {"kind": F.lit("regenerate"), "is_inherited": F.lit(True)}
-    return inherited.dropna(subset="seq").withColumns(marks)
+    return counted.where("parts > 1").drop("parts").withColumns(marks)

@@ -103,6 +103,7 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
     parts = format_chats(table(spark, rows, EVENTS), template)
     assert bag(chat_digests(parts, template).drop("formatted_chars")) == Counter(expected)
     assert parts.where("conv_id = 200").count() == 6
+    assert bag(parts.where("NOT is_whole").select("conv_id")) == {(200,): 6}
 
 
 def test_the_texts_are_shuffled_once_and_stay_in_the_jvm(spark):
@@ -111,6 +112,11 @@ def test_the_texts_are_shuffled_once_and_stay_in_the_jvm(spark):
     assert above_the_log.count("Exchange") == 1 and not re.search("Python|Pandas|InArrow", plan)
 
 
+def test_whole_conversations_are_digested_before_the_last_shuffle(spark):
+    plan = plan_of(chat_digests(format_chats(log_of(spark, [(0, "message", "user", "Hi")]))))
+    assert "sha2" in plan[plan.index("Exchange") :]
+
+
 def test_an_empty_log(spark):
     assert chat_digests(format_chats(table(spark, [], EVENTS))).count() == 0
 
