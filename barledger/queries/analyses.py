@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.analytics import (
+    backtest,
     cleaning,
     correlations,
     duplicates,
@@ -14,7 +15,7 @@ from barledger.analytics import (
     similar,
 )
 from barledger.queries.snapshot import read_table, read_tables
-from barledger.schemas import CURATED_BARS, WATCHLIST
+from barledger.schemas import CURATED_BARS, RAW_BARS, WATCHLIST
 
 INDEX_SERIES = ("alderfeed", "BROAD.IX")
 
@@ -210,3 +211,12 @@ def consolidated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history per instrument, spliced from all the series that stand for it."""
     bars = read_table(spark, data_dir, CURATED_BARS)
     return duplicates.consolidated_bars(bars, duplicates.duplicate_series_groups(bars))
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding series in an uptrend would have earned, knowing only what was loaded each day.
+
+    An uptrend is a 20-bar average above the 50-bar one. The same rule on the final closes stands
+    beside it, to show how far later revisions distort a backtest.
+    """
+    return backtest.point_in_time_backtest(*read_tables(spark, data_dir, RAW_BARS, CURATED_BARS))

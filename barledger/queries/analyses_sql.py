@@ -255,3 +255,31 @@ FROM (SELECT *, count(*) OVER (PARTITION BY {K}) AS bars FROM curated_bars)
 JOIN ({DUPLICATE_SERIES_GROUPS}) USING ({K})
 WINDOW w AS (PARTITION BY group_provider, group_symbol, trading_date)
 QUALIFY row_number() OVER (w ORDER BY bars DESC, {K}) = 1"""
+
+POINT_IN_TIME_BACKTEST = f"""
+WITH admitted AS (
+    SELECT {K}, trading_date AS dated, {utc_date("ingested_at")} AS loaded, run_id, close
+    FROM raw_bars QUALIFY min(least(open, high, low, close)) OVER (PARTITION BY run_id, {K}) > 0),
+known AS (
+    SELECT {KD}, dated, arg_max(a.close, run_id) AS known_close,
+        row_number() OVER (PARTITION BY {KD} ORDER BY dated DESC) AS age
+    FROM curated_bars JOIN admitted a USING ({K})
+    WHERE dated <= trading_date AND loaded <= trading_date GROUP BY {KD}, dated),
+decided AS (
+    SELECT {KD},
+        avg(known_close) FILTER (age <= 20) - avg(known_close) > 1e-9 * avg(known_close) AS signal
+    FROM known WHERE age <= 50 GROUP BY {KD} HAVING count(*) = 50 AND max(dated) = trading_date),
+settled AS (
+    SELECT {KD}, lead(close) OVER ({HISTORY}) / close - 1 AS outcome,
+        {mean_close(20)} - {mean_close(50)} > 1e-9 * {mean_close(50)} AS in_hindsight
+    FROM curated_bars),
+days AS (
+    SELECT provider, trading_date, count(*) AS candidates, count(*) FILTER (signal) AS held,
+        coalesce(avg(outcome) FILTER (signal), 0) AS strategy_return,
+        coalesce(avg(outcome) FILTER (in_hindsight), 0) AS hindsight_return,
+        count(*) FILTER (signal != in_hindsight) AS flipped
+    FROM decided JOIN settled USING ({KD}) WHERE outcome IS NOT NULL GROUP BY ALL)
+SELECT provider, trading_date, candidates, held, strategy_return,
+    product(1 + strategy_return) OVER (PARTITION BY provider ORDER BY trading_date) AS equity,
+    hindsight_return, flipped
+FROM days"""
