@@ -10,7 +10,7 @@ from barledger.functions.frames import sql
 from barledger.functions.windows import throughout
 from barledger.scaling.hot_keys import prefilter
 from barledger.schemas import BY_ATTEMPT, BY_SERIES, STAGED_BARS
-from barledger.sources.scratch import materialize
+from barledger.sources.scratch import Pin, materialize
 
 
 def rows_of_attempts(raw: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def stage_sifted(landed: DataFrame) -> DataFrame:
     return landed.where("admitted").withColumns(single).selectExpr(*STAGED_BARS.columns)
 
 
-def refused_attempts(raw: DataFrame) -> DataFrame:
+def refused_attempts(raw: DataFrame, keep: Pin = materialize) -> DataFrame:
     """The attempts in raw that staging refuses for a bad price."""
     # Stored first, so that Spark knows if it is small enough to spare raw a shuffle.
-    return materialize(raw.where(rules.BAD_PRICE).select(BY_ATTEMPT).distinct(), "refused")
+    return keep(raw.where(rules.BAD_PRICE).select(BY_ATTEMPT).distinct(), "refused")
 
 
 def admitted_rows(raw: DataFrame) -> DataFrame:

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barledger.operators.indicators import latest_close
 from barledger.operators.merge import merge_counts, with_actions
+from barledger.operators.rollback import BadRuns
 from barledger.operators.runlog import tally_runs
 from barledger.plans import maintenance
+from barledger.plans.rollback import roll_back
 from barledger.plans.run import Run
 from barledger.queries.snapshot import REPAIR_RUN, read_tables, working_store
 from barledger.scaling.tasks import task_count
-from barledger.schemas import RAW_BARS, RUNS, SYMBOL_RUNS
+from barledger.schemas import BY_BAR, BY_SERIES, CURATED_BARS, RAW_BARS, RUNS, SYMBOL_RUNS
+
+# The runs that a rollback is rehearsed on unless others are given.
+BAD_NIGHT = BadRuns(prefixes=("20240624T22",))
 
 
 def staging_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
@@ -50,6 +55,22 @@ def curated_rebuild(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -
     return maintenance.rebuild_curated(working_store(spark, data_dir, [RAW_BARS]), run)
 
 
+def run_rollback(
+    spark: SparkSession, data_dir: str, bad: BadRuns = BAD_NIGHT, run: Run = REPAIR_RUN
+) -> DataFrame:
+    """Undo bad runs. Returns the curated table, with each bar's staged run and its watermark.
+
+    The bars that they touched are replayed from the other runs' raw rows, so earlier and later
+    loads keep their effect. A bar that only they delivered is deleted.
+    """
+    store = working_store(spark, data_dir)
+    roll_back(store, bad, run)
+    staged = store.staged_bars.read().selectExpr(*BY_BAR, "run_id AS staged_run_id")
+    marks = store.watermarks.read().select(*BY_SERIES, "last_success_date")
+    bars = store.curated_bars.read().join(staged, BY_BAR, "left").join(marks, BY_SERIES, "left")
+    return bars.select(*CURATED_BARS.columns, "staged_run_id", "last_success_date")
+
+
 def raw_retention(spark: SparkSession, data_dir: str, run: Run = REPAIR_RUN) -> DataFrame:
     """Trim raw to its last two weeks and the older rows that told something new. Returns raw.
 

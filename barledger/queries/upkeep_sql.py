@@ -48,6 +48,40 @@ SELECT {KD}, {OHLCV}, row_hash, first(ingested_at) OVER w AS first_ingested_at,
 FROM compared WINDOW w AS (PARTITION BY {KD} ORDER BY run_id)
 QUALIFY lead(run_id) OVER w IS NULL"""
 
+RUN_ROLLBACK = f"""
+WITH admitted AS (
+    FROM raw_bars QUALIFY min(least(open, high, low, close)) OVER (PARTITION BY run_id, {K}) > 0),
+history AS (
+    SELECT a.*, run_id LIKE '20240624T22%' AS bad
+    FROM admitted a JOIN curated_bars USING ({KD}) WHERE run_id <= last_run_id),
+changed AS (
+    SELECT {KD}, first_ingested_at, last_ingested_at, last_run_id, first_bad
+    FROM curated_bars
+    LEFT JOIN (SELECT {KD}, min(run_id) AS first_bad FROM history WHERE bad GROUP BY ALL)
+        USING ({KD})
+    WHERE first_bad IS NOT NULL OR last_run_id LIKE '20240624T22%'),
+good AS (
+    SELECT *, row_hash != lag(row_hash) OVER (PARTITION BY {KD} ORDER BY run_id) AS revises
+    FROM history WHERE NOT bad),
+remaining AS (
+    SELECT * FROM curated_bars ANTI JOIN changed USING ({KD})
+    UNION ALL
+    SELECT {KD}, {OHLCV}, row_hash,
+        if(first_bad < first(run_id) OVER w, first(ingested_at) OVER w, first_ingested_at),
+        if(run_id = last_run_id, last_ingested_at, ingested_at), run_id,
+        count(*) FILTER (revises) OVER w AS revisions, revisions > 0
+    FROM good JOIN changed USING ({KD}) WINDOW w AS (PARTITION BY {KD} ORDER BY run_id)
+    QUALIFY lead(run_id) OVER w IS NULL),
+losers AS (SELECT DISTINCT {K}, true AS lost FROM curated_bars ANTI JOIN remaining USING ({KD})),
+marks AS (
+    SELECT {K}, if(lost OR last_run_id LIKE '20240624T22%', latest, last_success_date) AS mark
+    FROM watermarks LEFT JOIN losers USING ({K})
+    LEFT JOIN (SELECT {K}, max(trading_date) AS latest FROM remaining GROUP BY ALL) USING ({K}))
+SELECT r.*, s.run_id AS staged_run_id, mark AS last_success_date
+FROM remaining r
+LEFT JOIN (FROM staged_bars WHERE run_id NOT LIKE '20240624T22%') s USING ({KD})
+LEFT JOIN marks USING ({K})"""
+
 RAW_RETENTION = f"""
 WITH gated AS (
     SELECT *, min(least(open, high, low, close)) OVER (PARTITION BY run_id, {K}) <= 0 AS refused

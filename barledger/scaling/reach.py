@@ -69,13 +69,23 @@ def is_read_by(attempts: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column
     """A condition on source files that keeps the one that each attempt has chosen."""
     chosen = attempts.where("file_id IS NOT NULL")
     wanted = chosen.selectExpr("file_id AS key", "delivery_date AS since")
+    return _is_wanted(F.col("file_id"), F.col("delivery_date"), wanted, max_listed)
+
+
+def is_within(reach: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column:
+    """``within_reach`` as a condition, for bars that are not stored by trading month."""
+    series = F.xxhash64(*SERIES)
+    wanted = reach.select(series.alias("key"), F.col("date_from").alias("since"))
+    return _is_wanted(series, F.col("trading_date"), wanted, max_listed)
+
+
+def _is_wanted(key: Column, day: Column, wanted: DataFrame, max_listed: int) -> Column:
     if not (spread := _spread(wanted, max_listed)):
         return F.lit(False)
     earliest, usual, keys = spread
-    file, day = F.col("file_id"), F.col("delivery_date")
-    is_listed = _is_among(file, wanted.where(F.col("since") < usual))
+    is_listed = _is_among(key, wanted.where(F.col("since") < usual))
     dated = (day >= earliest) & ((day >= usual) | is_listed)
-    return dated & _is_among(file, wanted) if keys <= max_listed else dated
+    return dated & _is_among(key, wanted) if keys <= max_listed else dated
 
 
 def _spread(wanted: DataFrame, max_listed: int) -> tuple[Column, Column, int] | None:

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from itertools import accumulate, count
+from itertools import accumulate, count, takewhile
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -85,21 +85,12 @@ class Table:
 
         Months outside those dates are not opened.
         """
-        settled, upserts, buckets = self.contents()
-        if buckets:
-            rows = tables.read_bucketed(self.store.spark, settled[0], self.spec.schema, buckets)
-            rows = self._between(rows, since, until)
-        else:
-            rows = self._scan(settled, since, until)
-        if not upserts:
-            return rows
-        changed = self._newest(upserts, since, until)
-        if self.spec.group:
-            changed = changed.dropna(subset=self.spec.key)
-        if buckets:
-            changed = changed.repartition(buckets, *BY_SERIES)
-        overwritten = self._scan(upserts, since, until)
-        return changed.unionByName(rows.join(overwritten, self._replaced_by, "left_anti"))
+        return self._resolved(self.contents(), since, until)
+
+    def read_before(self, label: str) -> DataFrame:
+        """The table as it was just before the write with this label."""
+        earlier = takewhile(lambda part: part.label != label, self._parts())
+        return self._resolved(self.contents(list(earlier)))
 
     def unresolved(self, since: Column | None = None, until: Column | None = None) -> DataFrame:
         """What ``read`` gives and perhaps some rows that it overwrote. This never needs a join."""
@@ -135,15 +126,21 @@ class Table:
         Folders that are not partitioned yet are rewritten too. The ``highest`` value of the column
         ``counter`` is remembered, so that it is never handed out again.
         """
-        losing = rows.select(tables.period_of_rows(self.spec)).distinct().collect()
-        losing = {f"period={number}" for (number,) in losing}
-        folders = [folder for path in self.contents().settled for folder in self._periods(path)]
-        periods = [path for path in folders if posixpath.basename(path).startswith("period=")]
-        kept = {path for path in periods if posixpath.basename(path) not in losing}
-        left = self._scan(sorted(set(folders) - kept)).join(rows, self.spec.key, "left_anti")
-        note = {"kept": sorted(kept), counter: self.highest(counter)}
+        kept, others = self._apart_from_periods_of(rows)
+        left = others.join(rows, self.spec.key, "left_anti")
+        note = {"kept": kept, counter: self.highest(counter)}
         self._write(Write(self, PATCH, left, label, note=note))
 
+    def amend(self, without: DataFrame, adding: DataFrame) -> None:
+        """Take some keys out and put rows in for some of them, in one write.
+
+        Of a partitioned table, only the periods of those keys and of its upserts are rewritten.
+        """
+        kept, others = self._apart_from_periods_of(without)
+        left = others.join(without, self.spec.key, "left_anti")
+        rows = left.unionByName(adding.select(self.spec.columns))
+        self._write(Write(self, PATCH if kept else FULL, rows, note={"kept": kept}))
+
     def overlaid_with(self, rows: DataFrame) -> DataFrame:
         """The table as upserting ``rows`` would leave it, to replace one that changes a lot."""
         key = self.spec.key
@@ -243,6 +240,36 @@ class Table:
         if len(sizes) == FOLD_AFTER_UPSERTS and sizes[0] <= sizes[-1]:
             self._write(Write(self, f"{FOLDED}-{sum(sizes)}", self._newest(latest)))
 
+    def _resolved(self, contents: Contents, *dates: Column | None) -> DataFrame:
+        settled, upserts, buckets = contents
+        if buckets:
+            rows = tables.read_bucketed(self.store.spark, settled[0], self.spec.schema, buckets)
+            rows = self._between(rows, *dates)
+        else:
+            rows = self._scan(settled, *dates)
+        if not upserts:
+            return rows
+        changed = self._newest(upserts, *dates)
+        if self.spec.group:
+            changed = changed.dropna(subset=self.spec.key)
+        if buckets:
+            changed = changed.repartition(buckets, *BY_SERIES)
+        overwritten = self._scan(upserts, *dates)
+        return changed.unionByName(rows.join(overwritten, self._replaced_by, "left_anti"))
+
+    def _apart_from_periods_of(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The partitions that neither ``rows`` nor upserts touch, and the table without them."""
+        contents = self.contents()
+        folders = [folder for path in contents.settled for folder in self._periods(path)]
+        periods = [path for path in folders if posixpath.basename(path).startswith("period=")]
+        if not periods:
+            return [], self._resolved(contents)
+        changing = stack(rows, self._scan(contents.upserts))
+        numbers = changing.select(tables.period_of_rows(self.spec)).distinct().collect()
+        touched = {f"period={number}" for (number,) in numbers}
+        kept = {path for path in periods if posixpath.basename(path) not in touched}
+        return sorted(kept), self._resolved(contents._replace(settled=sorted(set(folders) - kept)))
+
     def _free_number(self, parts: list[Part]) -> str:
         """The next number, past any that a writer took just before it was stopped."""
         numbers = (f"{n:06d}" for n in count(int(parts[-1].number) + 1 if parts else 1))
