@@ -63,10 +63,12 @@ def group_similar_vectors(
         *sql("count(*) AS copies", "min(id) AS least_id", "any_value(vector) AS vector")
     )
     with workspace(vectors.sparkSession, "vectors") as pin:
-        items = pin(distinct, "items")
-        centroids = fit_centroids(items, cell_size, sample_per_cell, iterations)
-        placed = pin(_with_cells(items.drop("least_id"), centroids, probes), "placed")
-        placed = placed.withColumn("cell", F.explode("cells"))
+        # The copy without cells is gone again before the probes multiply the vectors in a shuffle.
+        with workspace(vectors.sparkSession, "centroids") as pin_for_fitting:
+            distinct = pin_for_fitting(distinct, "distinct")
+            centroids = fit_centroids(distinct, cell_size, sample_per_cell, iterations)
+            items = pin(_with_cells(distinct, centroids, probes), "items")
+        placed = items.drop("least_id").withColumn("cell", F.explode("cells"))
         placed = placed.withColumn("home", F.xxhash64("cell", F.size("vector")))
         blocked, homes = into_blocks(placed, F.size("vector"), pin)
         comparer = partial(_cosine_comparer, width=centroids.shape[1], min_cosine=min_cosine)
