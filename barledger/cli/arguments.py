@@ -105,6 +105,10 @@ def _add_upkeep(add: AddCommand) -> None:
     rebuild = add("rebuild", commands.rebuild_command)
     rebuild.add_argument("--without-run", action="append", default=[])
 
+    rollback = add("rollback", commands.rollback_command)
+    rollback.add_argument("run_ids", nargs="+", metavar="RUN_ID")
+    rollback.add_argument("--prefix", action="store_true", help="all runs whose ids begin so")
+
     thin_raw = add("thin-raw", commands.thin_raw_command)
     thin_raw.add_argument("--keep-days", type=int, default=RAW_RETENTION_DAYS)
 

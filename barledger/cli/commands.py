@@ -5,7 +5,6 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
-from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +13,17 @@ from barledger import schemas
 from barledger.audits.constraints import audit_tables
 from barledger.audits.reconciliation import layer_samples
 from barledger.functions.dates import date_literal
+from barledger.functions.frames import stack
 from barledger.operators.report import HEADING
+from barledger.operators.rollback import BadRuns
 from barledger.operators.runlog import ATTEMPT_COUNTS
 from barledger.operators.watchlist import starter_symbols
 from barledger.plans import catalog, curate, derived, feed, load, maintenance, watchlist
 from barledger.plans.export import export_bars
 from barledger.plans.fetch import fetch_files
+from barledger.plans.load_report import LOAD_REPORTS, write_load_report
 from barledger.plans.report import write_report
+from barledger.plans.rollback import roll_back
 from barledger.plans.run import Run
 from barledger.queries.listing import queries_by_name
 from barledger.queries.models import SETTLING_DAYS
@@ -40,6 +43,7 @@ Arguments = argparse.Namespace
 # The tables that jobs keep beside the core ones. SQL sees each once something has written it.
 SIDE_TABLES = [
     load.OUTCOMES,
+    LOAD_REPORTS,
     curate.MERGE_ACTIONS,
     maintenance.STAGING_REBUILDS,
     watchlist.REJECTED_COMMANDS,
@@ -59,11 +63,11 @@ SIDE_TABLES = [
     alerts.PROVIDER_MISMATCHES,
 ]
 
-# Outcomes and actions are read back run by run, so their folders have to stay as they are.
+# Outcomes, reports and actions are read back run by run, so their folders have to stay as they are.
 COMPACTABLE_TABLES = {
     spec.name: spec
     for spec in schemas.STORE_TABLES + SIDE_TABLES
-    if spec not in (load.OUTCOMES, curate.MERGE_ACTIONS)
+    if spec not in (load.OUTCOMES, LOAD_REPORTS, curate.MERGE_ACTIONS)
 }
 
 FEED_STREAMS = {
@@ -88,11 +92,11 @@ def load_command(store: Store, args: Arguments) -> None:
     scope = {"symbols": tuple(args.symbol), "only_failed": args.failed}
     run = _run(args, refresh=refresh, full_history=args.full_history, **scope)
     if args.url_template:
-        _seed(store, args)
+        _seed(store, args, run_id=run.run_id)
         files = fetch_files(store, run, args.url_template, args.connections)
     else:
         files = read_landing_folder(store.spark, args.landing)
-        _seed(store, args, files)
+        _seed(store, args, files, run.run_id)
     job = load.restate_corrected if args.corrected else load.run_load
     job(store, files, run)
     _summarise(store, [run])
@@ -112,7 +116,9 @@ def catch_up_command(store: Store, args: Arguments) -> None:
     """Load each delivery of a landing folder that has not been loaded yet, oldest first."""
     files = _since(args, read_landing_folder(store.spark, args.landing))
     _seed(store, args, files)
-    _summarise(store, load.catch_up(store, files, **_settings(args)))
+    logged_before = set(store.runs.labels())
+    runs = load.catch_up(store, files, **_settings(args))
+    _summarise(store, [run for run in runs if run.closing not in logged_before])
 
 
 def watch_command(store: Store, args: Arguments) -> None:
@@ -150,6 +156,13 @@ def rebuild_command(store: Store, args: Arguments) -> None:
     maintenance.rebuild_curated(store, Run.at(args.clock, job="repair"), args.without_run)
 
 
+def rollback_command(store: Store, args: Arguments) -> None:
+    """Take runs back out of curated, staging and the watermarks. Repeat it after a stop."""
+    bad = BadRuns(prefixes=tuple(args.run_ids)) if args.prefix else BadRuns(tuple(args.run_ids))
+    roll_back(store, bad, Run.at(args.clock, job="repair"))
+    print(f"Curated holds {store.curated_bars.read().count()} bars")
+
+
 def thin_raw_command(store: Store, args: Arguments) -> None:
     """Take the old rows that only repeat their bar out of raw."""
     maintenance.thin_raw(store, Run.at(args.clock, job="repair"), args.keep_days)
@@ -224,11 +237,12 @@ def obsolete_command(store: Store, args: Arguments) -> None:
 
 
 def _settings(args: Arguments) -> dict:
-    return {name: getattr(args, name) for name in ("provider", "overlap_days", "environment")}
+    chosen = {name: getattr(args, name) for name in ("provider", "overlap_days", "environment")}
+    return chosen | {"timed": True}
 
 
 def _run(args: Arguments, **settings) -> Run:
-    run = Run.at(args.clock, timed_from=monotonic(), **_settings(args), **settings)
+    run = Run.at(args.clock, **_settings(args), **settings)
     return replace(run, run_id=args.run_id or run.run_id)
 
 
@@ -236,13 +250,23 @@ def _since(args: Arguments, files: DataFrame) -> DataFrame:
     return files.where(F.col("delivery_date") >= date_literal(args.since))
 
 
-def _seed(store: Store, args: Arguments, files: DataFrame | None = None) -> None:
-    """Give starter symbols to the named provider, or on a first run to those that sent files."""
-    providers = [args.provider] if args.provider else []
-    if not providers and files is not None and store.watchlist.read().isEmpty():
+def _seed(
+    store: Store, args: Arguments, files: DataFrame | None = None, run_id: str | None = None
+) -> None:
+    """Give new providers the default symbols that the store has for them.
+
+    The named provider gets the starter symbols if there are none, and so on a first run do all
+    that sent files.
+    """
+    defaults = store.table(schemas.DEFAULT_SYMBOLS).read()
+    providers = []
+    if args.provider:
+        providers, defaults = [args.provider], defaults.where(F.col("provider") == args.provider)
+    elif files is not None and store.watchlist.read().isEmpty():
         providers = [name for (name,) in files.select("provider").distinct().collect()]
-    for provider in providers:
-        watchlist.seed_defaults(store, starter_symbols(store.spark, provider), args.clock)
+    starters = [starter_symbols(store.spark, provider) for provider in providers]
+    fallbacks = [symbols.join(defaults, "provider", "left_anti") for symbols in starters]
+    watchlist.seed_defaults(store, stack(defaults, *fallbacks), args.clock, run_id)
 
 
 def _requests(store: Store, args: Arguments, notes: str | None = None) -> DataFrame:
@@ -256,10 +280,11 @@ def _requests(store: Store, args: Arguments, notes: str | None = None) -> DataFr
 def _summarise(store: Store, runs: Sequence[Run]) -> None:
     outcome = ["run_id", "status", "error"]
     counts = [F.count("*").alias("series"), *[F.sum(name).alias(name) for name in ATTEMPT_COUNTS]]
-    outcomes = load.run_outcomes(store, runs)
-    _show(outcomes.groupBy(outcome).agg(*counts).orderBy(outcome))
-    each = outcomes.select(*outcome, *schemas.SERIES, *ATTEMPT_COUNTS, "error_detail")
-    _show(each.orderBy("status", *schemas.ATTEMPT))
+    for run in runs:
+        write_load_report(store, run)
+    reports = store.table(LOAD_REPORTS).written(*[run.run_id for run in runs])
+    _show(reports.groupBy(outcome).agg(*counts).orderBy(outcome))
+    _show(reports.orderBy("status", *schemas.ATTEMPT))
     print(f"Curated holds {store.curated_bars.read().count()} bars")
 
 

@@ -53,9 +53,11 @@ def readable_files(files: DataFrame) -> DataFrame:
     return screened.where("refusal IS NULL").drop("refusal")
 
 
-def first_line() -> Column:
-    """The beginning of a payload, for people who want to know why it was refused."""
-    return F.regexp_extract(F.expr(_HEAD), r"\A[^\r\n]*", 0)
+def wrong_header() -> Column:
+    """The whole first line of a file that is refused for its header, else null."""
+    # Nearly all files pass the first test, and so are not searched for invalid bytes again.
+    is_refused = F.expr(f"{_HEAD} NOT RLIKE r'{_HEADER_LINE}'") & (file_refusal() == "bad_header")
+    return F.when(is_refused, F.expr(lines_sql())[0])
 
 
 def validate_files(files: DataFrame) -> DataFrame:

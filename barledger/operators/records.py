@@ -12,13 +12,24 @@ from barledger.functions.parsing import all_plain, date_sql, parse_number
 from barledger.functions.text import row_hash
 from barledger.functions.windows import throughout
 from barledger.operators.payloads import (
-    first_line,
+    HEADER,
     record_lines,
     with_fields,
     with_line_date,
     with_lines,
+    wrong_header,
+)
+from barledger.schemas import (
+    BAR,
+    BY_BAR,
+    BY_SERIES,
+    FIELD_TEXTS,
+    LONG,
+    MEASURE_TEXTS,
+    MEASURES,
+    SERIES,
+    STRING,
 )
-from barledger.schemas import BAR, BY_BAR, BY_SERIES, FIELD_TEXTS, MEASURE_TEXTS, MEASURES, SERIES
 
 _VERDICT = f"""CASE
     WHEN trading_date IS NULL THEN 'bad_date'
@@ -38,8 +49,15 @@ LANDABLE = "verdict IN ('ok', 'bad_price')"
 # A record without a date is in every window, since nobody can tell where it belongs.
 IN_WINDOW = "coalesce(trading_date BETWEEN date_from AND date_to, true)"
 
-# The detail of a failure quotes this much of the offending record.
-QUOTED_CHARS = 300
+# What failed a series: the position of the record, the name of the field and its text as sent.
+EVIDENCE = dict(error_line=LONG, error_field=STRING, error_detail=STRING)
+
+# The place among a failing record's fields of the leftmost one that gives it its verdict.
+_CULPRIT = f"""int(array_position(
+    if({MALFORMED},
+        array(trading_date IS NULL, {", ".join(f"{name} IS NULL" for name in MEASURES)}),
+        array(false, {", ".join(f"{name} <= 0" for name in MEASURES)})),
+    true)) - 1"""
 
 
 def with_date(records: DataFrame) -> DataFrame:
@@ -93,30 +111,42 @@ def sift_records(
     """Decide what each series lands: its first good record per date by ``position``, or nothing.
 
     A series with a malformed record, or with a ``refusal``, gives a single row with the ``error``
-    and its ``error_detail``. A bad date outranks a bad number. All other rows are bars to land,
-    and they are ``admitted`` to staging unless one bar of the series has a bad price. An order of
+    and the ``EVIDENCE`` of its first occurrence. A bad date outranks a bad number. All other rows
+    are bars to land, and they are ``admitted`` to staging unless one bar of the series has a bad
+    price; the first such bar carries the evidence. Among the records of one date, an order of
     ``precedence`` goes ahead of the position.
 
     A series' records meet in one task, so their number must be bounded, as that of a file is. If
     they are partitioned by a column that is the same for all of them, add that to the ``keys``.
     """
     series = Window.partitionBy(*keys).orderBy("trading_date", *precedence, position)
-    record = f"left(concat_ws(',', {', '.join(FIELD_TEXTS)}), {QUOTED_CHARS})"
-    fault = f"struct(verdict AS error, '{position} ' || {position} || ': ' || {record} AS detail)"
-    error = F.expr(f"coalesce({refusal}, if({MALFORMED}, {fault}, NULL))")
+    field = f"get(array({', '.join(map(repr, HEADER))}), {_CULPRIT})"
+    text = f"get(array({', '.join(FIELD_TEXTS)}), {_CULPRIT})"
+    fault = _fault_sql("verdict", position, field, text)
+    # Faults sort by name and then by position, which puts the first bad date ahead of the rest.
+    fatal = F.expr(f"min(coalesce({refusal}, if({MALFORMED}, fault, NULL)))")
     return (
         judged.where(f"{LANDABLE} OR {MALFORMED}")
+        .withColumn("fault", F.expr(f"if(verdict = 'ok', NULL, {fault})"))
         .withColumns(
             {
-                "error": F.first(error, ignorenulls=True).over(throughout(series)),
+                "fatal": fatal.over(throughout(series)),
                 "date_before": F.lag("trading_date").over(series),
                 "nth": F.row_number().over(series),
             }
         )
-        .where("if(error IS NULL, trading_date IS DISTINCT FROM date_before, nth = 1)")
-        .withColumn("admitted", F.expr("every(verdict = 'ok')").over(throughout(series)))
-        .selectExpr(*BAR, *MEASURES, "row_hash", f"{position} AS position", "admitted", "error.*")
-        .withColumnRenamed("detail", "error_detail")
+        .where("if(fatal IS NULL, trading_date IS DISTINCT FROM date_before, nth = 1)")
+        .withColumn("first_faulty", F.min("fault.error_line").over(throughout(series)))
+        .withColumn("cause", F.expr(f"nvl(fatal, if({position} = first_faulty, fault, NULL))"))
+        .selectExpr(
+            *BAR,
+            *MEASURES,
+            "row_hash",
+            f"{position} AS position",
+            "first_faulty IS NULL AS admitted",
+            "fatal.error",
+            *[f"cause.{name}" for name in EVIDENCE],
+        )
     )
 
 
@@ -127,8 +157,9 @@ def sift_files(attempts: DataFrame, files: DataFrame) -> DataFrame:
     """
     reads = attempts.selectExpr(*SERIES, "date_from", "date_to", "file_id")
     payloads = reads.join(files.selectExpr("file_id", "content"), "file_id")
-    lined = with_lines(payloads.withColumn("detail", first_line()))
-    refusal = F.expr("if(refusal IS NULL, NULL, struct(refusal AS error, detail))")
+    lined = with_lines(payloads.withColumn("header", wrong_header()))
+    fault = _fault_sql("refusal", "if(header IS NULL, NULL, 1L)", "string(NULL)", "header")
+    refusal = F.expr(f"if(refusal IS NULL, NULL, {fault})")
     judged = judge_lines(record_lines(lined.withColumn("refusal", refusal), keep_refused=True))
     missing = reads.where("file_id IS NULL").selectExpr(*SERIES, "'missing_file' AS error")
     return stack(sift_records(judged, "line_no", ["file_id", *BY_SERIES], "refusal"), missing)
@@ -163,3 +194,8 @@ def stamp_lineage(bars: DataFrame, run_id: str, clock: datetime, after_id: int)
             "run_id": F.lit(run_id),
         }
     )
+
+
+def _fault_sql(error: str, *evidence: str) -> str:
+    named = [f"{value} AS {name}" for name, value in zip(EVIDENCE, evidence, strict=True)]
+    return f"struct({error} AS error, {', '.join(named)})"

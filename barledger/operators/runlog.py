@@ -18,14 +18,15 @@ ATTEMPT_COUNTS = ["raw_count", "stg_count", "ins", "upd", "same"]
 def open_attempts(windows: DataFrame, run_id: str, clock: datetime) -> DataFrame:
     """An open attempt for each series with a load window."""
     identity = {"run_id": F.lit(run_id), "error_message": F.expr("string(NULL)")}
-    return windows.withColumns(identity | _opening(clock, ATTEMPT_COUNTS))
+    return windows.withColumns(identity | _opening(F.lit(clock), ATTEMPT_COUNTS))
 
 
-def open_run(attempts: DataFrame, run_id: str, clock: datetime) -> DataFrame:
-    """The open row of the run that makes these attempts."""
-    opening = _opening(clock, ["symbols_success", "symbols_failed"])
-    total = attempts.selectExpr("count(*) AS symbols_total")
-    return total.withColumns({"run_id": F.lit(run_id), **opening})
+def open_run(attempts: DataFrame) -> DataFrame:
+    """The open row of the run that makes these attempts. It starts when they do."""
+    runs = attempts.groupBy("run_id").agg(
+        *sql("count(*) AS symbols_total", "min(started_at) AS started_at")
+    )
+    return runs.withColumns(_opening(runs.started_at, ["symbols_success", "symbols_failed"]))
 
 
 def close_attempts(
@@ -107,10 +108,10 @@ def tally_runs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def _opening(clock: datetime, counts: list[str]) -> dict[str, Column]:
+def _opening(start: Column, counts: list[str]) -> dict[str, Column]:
     return {
         "status": F.lit("partial"),
-        "started_at": F.lit(clock),
+        "started_at": start,
         "ended_at": F.expr("timestamp(NULL)"),
         **dict.fromkeys(counts, F.expr("0L")),
     }

@@ -71,11 +71,12 @@ def starter_symbols(spark: SparkSession, provider: str) -> DataFrame:
 def seed_rows(watchlist: DataFrame, defaults: DataFrame, clock: datetime) -> DataFrame:
     """Watchlist rows for the default symbols of providers that have no row at all."""
     unlisted = defaults.join(watchlist.select("provider").distinct(), "provider", "left_anti")
+    notes = ["notes"] if "notes" in defaults.columns else []
     return unlisted.withColumns(
         {
             "is_active": F.lit(True),
             "added_at": F.lit(clock),
             "removed_at": F.expr("timestamp(NULL)"),
-            "notes": F.col("notes") if "notes" in defaults.columns else F.lit(SEED_NOTE),
+            "notes": F.coalesce(*notes, F.lit(SEED_NOTE)),
         }
     )

@@ -4,6 +4,8 @@ A watermark here is a stored date per series: that of its latest curated bar. It
 with Spark's event-time watermark, which is global and would drop a new series' backfill as late.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +34,10 @@ def with_next_watermark(outcomes: DataFrame, watermarks: DataFrame, bars: DataFr
     )
 
 
-def watermark_rows(outcomes: DataFrame) -> DataFrame:
+def watermark_rows(outcomes: DataFrame, clock: datetime) -> DataFrame:
     """The rows to upsert into the watermarks for the result of ``with_next_watermark``."""
-    return outcomes.selectExpr(
-        *SERIES,
-        "last_success_date",
-        "run_id AS last_run_id",
-        "ended_at AS last_updated_at",
-        "status",
-    )
+    moved = outcomes.selectExpr(*SERIES, "last_success_date", "run_id AS last_run_id", "status")
+    return moved.withColumn("last_updated_at", F.lit(clock))
 
 
 def watermark_findings(

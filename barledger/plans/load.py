@@ -56,7 +56,7 @@ INTAKE = TableSpec(
         position=LONG,
         admitted=BOOLEAN,
         error=STRING,
-        error_detail=STRING,
+        **records.EVIDENCE,
     ),
 )
 
@@ -64,7 +64,7 @@ INTAKE = TableSpec(
 OUTCOMES = TableSpec(
     "load_outcomes",
     key=BY_ATTEMPT,
-    types=dict(SYMBOL_RUNS.types, last_success_date=DATE, error_detail=STRING),
+    types=dict(SYMBOL_RUNS.types, last_success_date=DATE, **records.EVIDENCE),
     remarks=SYMBOL_RUNS.remarks,
 )
 
@@ -105,7 +105,7 @@ def run_load(
         return
     if state == "new":
         if default_symbols is not None:
-            seed_defaults(store, default_symbols, run.clock)
+            seed_defaults(store, default_symbols, run.clock, run.run_id)
         series = run_series(store, run, among)
         require_series(series, run)
         windows = load_windows(store, run, series)
@@ -167,8 +167,8 @@ def resume_attempts(store: Store, run: Run) -> None:
     held = within_reach(store.curated_bars, reach_of(landed))
     restaging = _staging_write(store, attempts, staged, run)
     commit_merge(store, merge.merge_changes(staged, held), run.run_id, restaging)
-    attempts = attempts.withColumn("error_detail", F.expr("string(NULL)"))
-    outcomes = _record_outcomes(store, attempts, landed, held, run)
+    no_evidence = {name: F.lit(None).cast(kind) for name, kind in records.EVIDENCE.items()}
+    outcomes = _record_outcomes(store, attempts.withColumns(no_evidence), landed, held, run)
     closed = Write(store.symbol_runs, UPSERT, outcomes, run.closing)
     store.commit(_watermark_write(store, outcomes, run), closed)
 
@@ -234,7 +234,7 @@ def log_attempts(store: Store, reads: DataFrame, run: Run) -> None:
     """Open attempts that fix each series' window and file, so that a restart reads the same."""
     if not store.folder.exists(scope := f"{_SCOPES}/{run.run_id}"):
         store.folder.create(scope, run.scope)
-    store.symbol_runs.append(runlog.open_attempts(reads, run.run_id, run.clock), run.opening)
+    store.symbol_runs.append(runlog.open_attempts(reads, run.run_id, run.now()), run.opening)
 
 
 def logged_attempts(store: Store, run: Run) -> DataFrame:
@@ -250,7 +250,7 @@ def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | No
     """
     attempts = logged_attempts(store, run)
     store.commit(
-        Write(store.runs, APPEND, runlog.open_run(attempts, run.run_id, run.clock), run.opening),
+        Write(store.runs, APPEND, runlog.open_run(attempts), run.opening),
         Write(store.table(INTAKE), FULL, sifted, run.run_id),
     )
     log.info("run %s: input read", run.run_id)
@@ -262,8 +262,8 @@ def finish_run(store: Store, sifted: DataFrame, run: Run, stop_after: Layer | No
         store.commit(raw_write)
         return
 
-    errors = intake.where("error IS NOT NULL")
-    errors = errors.selectExpr(*SERIES, "error AS error_message", "error_detail")
+    errors = intake.where("error IS NOT NULL OR error_line IS NOT NULL")
+    errors = errors.selectExpr(*SERIES, "error AS error_message", *records.EVIDENCE)
     screened = attempts.drop("error_message").join(errors, BY_SERIES, "left")
     readable = _not_overtaken(store, run, screened.where("error_message IS NULL"))
     staged = _not_overtaken(store, run, staging.stage_sifted(landed))
@@ -314,7 +314,7 @@ def _record_outcomes(
 
 
 def _watermark_write(store: Store, outcomes: DataFrame, run: Run) -> Write:
-    moved = watermarks.watermark_rows(outcomes)
+    moved = watermarks.watermark_rows(outcomes, run.clock)
     if run.is_narrow:
         return Write(store.watermarks, UPSERT, moved, run.run_id)
     return Write(store.watermarks, FULL, store.watermarks.overlaid_with(moved), run.run_id)

@@ -3,8 +3,7 @@
 import hashlib
 import json
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime, time, timedelta
-from time import monotonic
+from datetime import UTC, date, datetime, time
 
 from barledger.operators.planning import OVERLAP_DAYS
 
@@ -14,14 +13,14 @@ DELIVERY_CLOCK = time(23, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class Run:
-    """Everything that makes a run repeatable. No job reads the wall clock.
+    """Everything that makes a run repeatable. No bar or watermark depends on the wall clock.
 
     ``clock`` stamps every row the run writes, and its UTC date ends every load window.
     ``refresh`` takes the newest files, where otherwise cached ones are reused. ``full_history``
     ignores the watermarks and reloads everything. ``provider`` keeps the run to that provider's
     series, ``symbols`` to those symbols, and ``only_failed`` to series whose last load failed.
-    ``only_listed`` says that a job picks its series. A run that is given ``timed_from``, a reading
-    of ``time.monotonic`` at its clock, logs its true end; any other ends when it starts.
+    ``only_listed`` says that a job picks its series. A ``timed`` run writes its real start and
+    end to the two logs; any other starts and ends at its clock.
     """
 
     run_id: str
@@ -33,7 +32,7 @@ class Run:
     symbols: tuple[str, ...] = ()
     only_failed: bool = False
     only_listed: bool = False
-    timed_from: float | None = None
+    timed: bool = False
 
     def __post_init__(self):
         if self.clock.tzinfo is None:
@@ -76,9 +75,8 @@ class Run:
         return f"_{hashlib.sha256(self.scope.encode()).hexdigest()[:8]}" if self.is_narrow else ""
 
     def now(self) -> datetime:
-        """The clock, moved on by the whole seconds that a timed run has taken so far."""
-        elapsed = 0 if self.timed_from is None else int(monotonic() - self.timed_from)
-        return self.clock + timedelta(seconds=elapsed)
+        """The time for the logs, in whole seconds."""
+        return datetime.now(UTC).replace(microsecond=0) if self.timed else self.clock
 
     @property
     def opening(self) -> str:

@@ -33,11 +33,16 @@ def remove_symbols(store: Store, requests: DataFrame) -> None:
     store.commit(_watchlist_write(store, requests.withColumn("action", F.lit("remove"))))
 
 
-def seed_defaults(store: Store, default_symbols: DataFrame, clock: datetime) -> None:
-    """Give each provider that has no watchlist row its default symbols."""
+def seed_defaults(
+    store: Store, default_symbols: DataFrame, clock: datetime, run_id: str | None = None
+) -> None:
+    """Give each provider that has no watchlist row its default symbols.
+
+    The write is labelled with the ``run_id``, by which that run's report finds what it added.
+    """
     seeds = watchlist.seed_rows(store.watchlist.read(), default_symbols, clock)
     if not seeds.isEmpty():
-        store.watchlist.append(seeds)
+        store.watchlist.append(seeds, run_id)
 
 
 def _watchlist_write(store: Store, commands: DataFrame) -> Write:

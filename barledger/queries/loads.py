@@ -9,6 +9,7 @@ from barledger.functions.frames import keys_first
 from barledger.operators.runlog import ATTEMPT_COUNTS
 from barledger.plans import load
 from barledger.plans.feed import load_feed
+from barledger.plans.load_report import write_load_report
 from barledger.plans.run import Run
 from barledger.plans.watchlist import apply_commands
 from barledger.queries.snapshot import (
@@ -48,6 +49,16 @@ def incremental_load(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) ->
     return load.run_outcomes(store, [run]).selectExpr(*SERIES, *_WINDOWED_OUTCOME)
 
 
+def load_run_report(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
+    """The nightly run, timed, and its report: each series' outcome and the growing curated total.
+
+    A failure comes with the line, the field and the text that caused it, so that it can be taken up
+    with the provider without opening the file.
+    """
+    store = _loaded(working_store(spark, data_dir), data_dir, replace(run, timed=True))
+    return write_load_report(store, run).drop("run_id")
+
+
 def initial_backfill(spark: SparkSession, data_dir: str, run: Run = EOD_RUN) -> DataFrame:
     """Set up a store from nothing but a watchlist. Returns the curated table.
 

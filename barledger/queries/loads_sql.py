@@ -191,3 +191,25 @@ SELECT run_id, {K}, if(error IS NULL, 'success', 'failed') AS status, error, raw
 FROM counted LEFT JOIN watermarks w USING ({K})
 LEFT JOIN (SELECT {K}, max(trading_date) AS held_until FROM curated_bars GROUP BY ALL)
     USING ({K})"""
+
+LOAD_RUN_REPORT = f"""{_start()}{_run()},
+fields AS (
+    SELECT {K}, line_no, verdict AS error, unnest(range(6)) AS place,
+        unnest(['Date', 'Open', 'High', 'Low', 'Close', 'Volume']) AS field_name,
+        unnest([date_text, open_text, high_text, low_text, close_text, volume_text]) AS detail,
+        unnest([if(trading_date IS NULL, NULL, 1), {OHLCV}]) AS number
+    FROM (
+        FROM read_1 WHERE verdict = 'bad_date' OR inside
+        QUALIFY verdict != 'bad_price' OR line_no
+            = min(line_no) FILTER (verdict IN ('ok', 'bad_price')) OVER (PARTITION BY {KD}))),
+causes AS (
+    SELECT {K}, error, line_no, field_name, detail FROM fields
+    WHERE if(error = 'bad_price', number <= 0, number IS NULL)
+    QUALIFY row_number() OVER (PARTITION BY {K}, error ORDER BY line_no, place) = 1
+    UNION ALL
+    SELECT {K}, 'bad_header', 1, NULL, lines[1]
+    FROM plan_1 JOIN (SELECT file_id, lines FROM files) USING (file_id))
+SELECT {K}, provider NOT IN (SELECT provider FROM watchlist) AS seeded, status, error, file_id,
+    line_no, field_name, detail, {_COUNTS},
+    ((SELECT count(*) FROM curated_bars) + sum(ins) OVER (ORDER BY {K}))::BIGINT AS curated_total
+FROM outcome_1 LEFT JOIN causes USING ({K}, error)"""

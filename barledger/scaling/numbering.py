@@ -1,4 +1,4 @@
-"""Exact row numbers in groups that are too large for one task."""
+"""Exact row numbers and running totals over more rows than one task could sort."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql
-from barledger.functions.windows import so_far, throughout
-from barledger.sources.scratch import materialize
+from barledger.functions.windows import before, so_far, throughout
+from barledger.sources.scratch import Pin, materialize
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -37,3 +37,22 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     return counted.join(spans, [group, "task"]).selectExpr(
         *rows.columns, "counter + shift AS position", "total"
     )
+
+
+def with_running_total(
+    rows: DataFrame, order: Sequence[str], value: str, keep: Pin = materialize
+) -> DataFrame:
+    """Add the ``running_total`` of a column over all rows in ``order``, each one included.
+
+    The rows are dealt into ranges that are summed side by side. Only the sums of the ranges, one
+    for each shuffle partition, meet in one task and are broadcast.
+    """
+    # Range boundaries can differ between attempts, so they are pinned before they are used twice.
+    dealt = rows.repartitionByRange(*order).withColumn("task", F.spark_partition_id())
+    dealt = keep(dealt, "ranges")
+    sums = dealt.groupBy("task").agg(F.sum(value).alias("subtotal"))
+    earlier = F.sum("subtotal").over(before(Window.orderBy("task")))
+    carried = sums.select("task", F.coalesce(earlier, F.lit(0)).alias("carried"))
+    within = F.sum(value).over(so_far(Window.partitionBy("task").orderBy(*order)))
+    total = (F.col("carried") + within).alias("running_total")
+    return dealt.join(F.broadcast(carried), "task").select(*rows.columns, total)

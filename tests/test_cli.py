@@ -60,6 +60,18 @@ def test_add_load_report_and_remove(cli, tmp_path):
     assert "unique_key" in cli("audit")
 
 
+def test_a_load_is_reported_and_can_be_rolled_back(cli, store, tmp_path):
+    cli("add", "demo", "AAA.US")
+    land(tmp_path / "landing", "2024-01-02", csv_bytes(FIRST))
+    cli("load", "--landing", tmp_path / "landing", day=2)
+    land(tmp_path / "landing", "2024-01-03", csv_bytes("2024-01-02,10,11,9,99,1000", SECOND))
+    assert "Curated holds 2 bars" in cli("load", "--landing", tmp_path / "landing")
+    assert "|2 " in cli("sql", "SELECT max(curated_total) FROM load_reports")
+
+    assert "Curated holds 1 bars" in cli("rollback", "--prefix", "20240103", day=4)
+    assert values(store.curated_bars.read(), "close", "revision_count") == [(10, 0)]
+
+
 def test_downloads_are_cached_until_a_refresh(cli, store, tmp_path):
     published = tmp_path / "demo-spy.us.csv"
     template = f"file://{tmp_path}/{{provider}}-{{symbol}}.csv"
@@ -201,8 +213,10 @@ def test_a_first_load_seeds_itself_and_tells_how_each_series_fared(cli, store, t
         name = f"{symbol.lower().replace('.', '_')}_d.csv"
         land(tmp_path / "landing", "2024-01-03", payload, name=name)
     printed = cli("load", "--landing", tmp_path / "landing")
-    told = [*STARTER_SYMBOLS, "line_no 3: 2024-01-03,N/A", "Quota exceeded", "holds 1 bars"]
+    told = [*STARTER_SYMBOLS, "Quota exceeded", "holds 1 bars"]
     assert [text for text in told if text not in printed] == []
+    cells = printed.replace(" ", "")
+    assert "|GLD.US|true|failed|bad_number|" in cells and "|3|Open|N/A|" in cells
     ((started_at, ended_at),) = values(store.runs.read(), "started_at", "ended_at")
     assert ended_at > started_at
 
