@@ -4,13 +4,23 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 grows with the logarithm of the longest chain, and the edges never multiply.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql
 from barledger.scaling.hot_keys import salted_join
+from barledger.scaling.tasks import task_count
 from barledger.sources.scratch import Pin, materialize, workspace
 
+# Every step waits for its slowest task, so a node with more than this many tasks' share of the
+# edges is split even if one task could hold it.
+HUB_SHARES = 2
+
+Join = Callable[..., DataFrame]
+
 
 def connected_components(links: DataFrame, keep: Pin = materialize) -> DataFrame:
     """From links ``(a, b)`` to rows ``(node, root)``, the root being the component's least node.
@@ -22,34 +32,37 @@ def connected_components(links: DataFrame, keep: Pin = materialize) -> DataFrame
     with workspace(links.sparkSession, "components") as pin:
         edges = pin(edges.distinct(), "edges")
         while True:
-            only_stars, top_degree = _shape(edges)
+            only_stars, top_degree, size = _shape(edges)
             if only_stars:
                 return keep(edges, "roots")
-            edges = pin(_large_star(edges, top_degree), "edges")
-            edges = pin(_small_star(edges, top_degree), "edges")
+            hub_degree = HUB_SHARES * -(-size // task_count(links.sparkSession))
+            join = partial(salted_join, at_most=top_degree, hot_above=hub_degree)
+            edges = pin(_large_star(edges, join), "edges")
+            edges = pin(_small_star(edges, join), "edges")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame, top_degree: int) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Move the lower end of each edge to that end's own least neighbour."""
     parents = _least_neighbours(edges).toDF("root", "least")
-    moved = salted_join(edges, parents, ["root"], spread_by="node", how="left", at_most=top_degree)
+    moved = join(edges, parents, ["root"], spread_by="node", how="left")
     return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame, top_degree: int) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     least = _least_neighbours(edges)
-    tied = salted_join(edges, least, ["node"], spread_by="root", at_most=top_degree)
+    tied = join(edges, least, ["node"], spread_by="root")
     siblings = tied.where("root != least").select("root", "least")
     return least.union(siblings).toDF("node", "root").distinct()
 
 
-def _shape(edges: DataFrame) -> tuple[bool, int]:
-    """Whether every node has one root and no root has a root itself, and the highest degree."""
+def _shape(edges: DataFrame) -> tuple[bool, int, int]:
+    """Whether the edges are only stars around roots, the highest degree, and how many they are."""
     ends = edges.selectExpr("node", "1 AS is_leaf").union(edges.selectExpr("root", "0"))
     degrees = ends.groupBy("node").agg(*sql("max(is_leaf) AS is_leaf", "count(*) AS degree"))
-    return degrees.selectExpr("count_if(is_leaf = 1 AND degree > 1) = 0", "max(degree)").first()
+    only_stars = "count_if(is_leaf = 1 AND degree > 1) = 0"
+    return degrees.selectExpr(only_stars, "max(degree)", "sum(degree) DIV 2").first()

@@ -39,7 +39,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Measure the keys in one scan of their columns. Returns None if no key is hot."""
-    hot = _hot_slots(rows, keys)
+    hot = _hot_slots(rows, keys, hot_key_rows(rows.sparkSession))
     return HotKeys(_in_slots(keys, hot), sum(hot.values())) if hot else None
 
 
@@ -51,16 +51,18 @@ def salted_join(
     how: str = "inner",
     measure: DataFrame | None = None,
     at_most: float = math.inf,
+    hot_above: float = math.inf,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a ``lookup`` that has few rows for any key.
 
     A hot key's rows are dealt over several tasks by the column ``spread_by``, and its lookup rows
     are copied to each. ``how`` may be any join that keeps no unmatched lookup rows. If ``rows`` are
     costly to compute, give the table that they come from as the one to ``measure``. Nothing is
-    measured if a key is known to have ``at_most`` so few rows that none can be hot.
+    measured if a key is known to have ``at_most`` so few rows that none can be hot. A caller that
+    knows a task's share of the rows can have smaller keys split too, with ``hot_above``.
     """
-    may_be_hot = at_most > hot_key_rows(rows.sparkSession)
-    hot = _hot_slots(rows if measure is None else measure, keys) if may_be_hot else {}
+    limit = min(hot_above, hot_key_rows(rows.sparkSession))
+    hot = _hot_slots(rows if measure is None else measure, keys, limit) if at_most > limit else {}
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The hot slots share the salts by size, so the copies are as few for many of them as for one.
@@ -86,9 +88,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isin([F.lit(text).cast(kind) for (text,) in listed]))
 
 
-def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_slots(rows: DataFrame, keys: Sequence[str], limit: float) -> dict[int, int]:
     """The number of rows in each hot slot, largest first."""
-    limit = hot_key_rows(rows.sparkSession)
     sizes = dict(rows.groupBy(F.expr(_slot(keys))).count().where(f"count > {limit}").collect())
     far_above_average = HOT_SLOT_FACTOR * sum(sizes.values()) / SLOTS
     largest_first = sorted(sizes, key=sizes.get, reverse=True)
