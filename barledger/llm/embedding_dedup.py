@@ -1,7 +1,8 @@
 """Find embeddings that are near copies, by comparing only those that share a k-means cell.
 
 See Abbas et al., "SemDeDup" (2023). Here each vector joins its few nearest cells, and not just
-one, so that a pair on either side of a cell's border still meets.
+one, so that a pair on either side of a cell's border still meets. A larger corpus has more borders,
+so the number of those probes is measured on its own cells.
 """
 
 from collections.abc import Iterator
@@ -12,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.functions.frames import sql
+from barledger.functions.frames import sql, stack
 from barledger.llm.arrays import flat, nested
-from barledger.llm.kmeans import fit_centroids, nearest_cells, unit_vectors
+from barledger.llm.kmeans import fit_centroids, nearest_cells, probes_for_recall, unit_vectors
 from barledger.llm.linkage import (
     Comparer,
     block_of,
@@ -26,6 +27,9 @@ from barledger.llm.linkage import (
 from barledger.llm.rows import broadcast_if_small
 from barledger.sources.scratch import workspace
 
+# The cells are compared in passes, each of which shuffles a vector about this often at most.
+PROBES_PER_PASS = 4
+
 
 def group_similar_vectors(
     vectors: DataFrame,
@@ -34,17 +38,19 @@ def group_similar_vectors(
     vector_column: str = "embedding",
     min_cosine: float = 0.9,
     cell_size: int = 256,
-    probes: int = 4,
+    min_probes: int = 4,
+    min_recall: float = 0.95,
     sample_per_cell: int = 64,
     iterations: int = 4,
 ) -> DataFrame:
     """One row for each input row: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Two vectors are linked if they share one of their ``probes`` nearest cells and their cosine, in
-    double precision, is at least ``min_cosine``. ``component_id`` is the least id that links lead
-    to, and the row that has it is ``kept``. The cells are fitted on ``sample_per_cell`` vectors
-    each, but every vector is assigned and compared. A crowded cell is cut into tiles, all of which
-    are computed.
+    Two vectors are linked if they share one of their nearest cells and their cosine, in double
+    precision, is at least ``min_cosine``. ``component_id`` is the least id that links lead to, and
+    the row that has it is ``kept``. Each vector joins ``min_probes`` cells, or as many as it takes
+    for ``min_recall`` of trial pairs right at the threshold to meet. The cells are fitted on
+    ``sample_per_cell`` vectors each, but every vector is assigned and compared. A crowded cell is
+    cut into tiles, all of which are computed.
 
     A vector that is null, empty or zero, or that holds a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Equal vectors always link, so a repeated
@@ -67,13 +73,19 @@ def group_similar_vectors(
         with workspace(vectors.sparkSession, "centroids") as pin_for_fitting:
             distinct = pin_for_fitting(distinct, "distinct")
             centroids = fit_centroids(distinct, cell_size, sample_per_cell, iterations)
+            probes = probes_for_recall(distinct, centroids, min_cosine, min_recall, min_probes)
             items = pin(_with_cells(distinct, centroids, probes), "items")
         placed = items.drop("least_id").withColumn("cell", F.explode("cells"))
         placed = placed.withColumn("home", F.xxhash64("cell", F.size("vector")))
         blocked, homes = into_blocks(placed, F.size("vector"), pin)
         comparer = partial(_cosine_comparer, width=centroids.shape[1], min_cosine=min_cosine)
         tiles = broadcast_if_small(_tiles_within(homes))
-        labels = label_groups(items, compare_tiles(blocked.drop("home"), tiles, comparer), pin)
+        passes = -(-probes // PROBES_PER_PASS)
+        *earlier, last = (
+            compare_tiles(blocked.where(f"cell % {passes} = {turn}").drop("home"), tiles, comparer)
+            for turn in range(passes)
+        )
+        labels = label_groups(items, stack(*[pin(found, "pass") for found in earlier], last), pin)
     return with_groups(members.drop("vector"), labels).select(
         F.col("id").alias(id_column),
         "n_links",

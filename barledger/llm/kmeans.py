@@ -13,6 +13,9 @@ MAX_CENTROID_VALUES = 1 << 22
 # The most cosines that are held at once.
 MAX_SCORES = 1 << 21
 
+# The recall of the cells is measured on at most this many pairs.
+TRIAL_PAIRS = 1024
+
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Finite, non-zero vectors as the rows of a matrix of doubles, padded and scaled to norm 1."""
@@ -47,8 +50,8 @@ def fit_centroids(
     count, width = vectors.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
     cells = max(1, min(-(-count // cell_size), MAX_CENTROID_VALUES // width))
     share = cells * sample_per_cell / max(count, 1)
-    sample = vectors.where(F.pmod("key", F.lit(1 << 32)) < share * (1 << 32))
-    centroids = unit_vectors(sample.orderBy("key").limit(cells).toArrow()["vector"], width)
+    sample = _sample(vectors, share)
+    centroids = _collect_some(vectors, cells, count, width)
     if not len(centroids):
         return np.eye(1, width)
     for _ in range(iterations):
@@ -59,6 +62,49 @@ def fit_centroids(
     return centroids
 
 
+def probes_for_recall(
+    vectors: DataFrame, centroids: np.ndarray, cosine: float, recall: float, at_least: int
+) -> int:
+    """How many nearest cells each vector must join for that share of close pairs to meet in one.
+
+    Some of the rows ``(key, vector)`` are each given a partner in a random direction, right at this
+    ``cosine``. Those are the hardest pairs to find, and the more cells there are, the harder.
+    """
+    cells, width = centroids.shape
+    if cells <= at_least:
+        return cells
+    # Hashed again, so that the trials are not the vectors that the centroids began as.
+    shuffled = vectors.withColumn("key", F.xxhash64("key"))
+    trials = min(TRIAL_PAIRS, MAX_CENTROID_VALUES // width)
+    units = _collect_some(shuffled, trials, vectors.count(), width)
+    pairs, probes = (units, _turned(units, cosine)), at_least
+    while probes < cells:
+        one, other = (nearest_cells(side, centroids, probes) for side in pairs)
+        meet = (np.diff(np.sort(np.hstack([one, other]), axis=1), axis=1) == 0).any(axis=1)
+        if meet.mean() >= recall:
+            return probes
+        probes += max(1, probes // 8)
+    return cells
+
+
+def _sample(vectors: DataFrame, share: float) -> DataFrame:
+    return vectors.where(F.pmod("key", F.lit(1 << 32)) < share * (1 << 32))
+
+
+def _collect_some(vectors: DataFrame, wanted: int, count: int, width: int) -> np.ndarray:
+    """So many of ``count`` vectors, as units. Without a sample, every task would send as many."""
+    few = _sample(vectors, (2 * wanted + 64) / max(count, 1))
+    return unit_vectors(few.orderBy("key").limit(wanted).toArrow()["vector"], width)
+
+
+def _turned(units: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector turned in a random direction, by the angle that has this cosine."""
+    away = np.random.default_rng(0).standard_normal(units.shape)
+    away -= (away * units).sum(axis=1, keepdims=True) * units
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), np.finfo(float).tiny)
+    return cosine * units + np.sqrt(max(0, 1 - cosine**2)) * away
+
+
 def _cell_sums(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 

@@ -40,6 +40,28 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(dropped) / 5000 >= 0.97
 
 
+def test_recall_holds_with_the_many_cells_of_a_large_corpus(spark):
+    random = np.random.default_rng(2)
+    originals = unit(random.standard_normal((40_000, 64)))
+    vectors = np.vstack([originals, at_cosine(originals[:2000], np.full(2000, 0.8501), random)])
+    rows = table(spark, enumerate(vectors), VECTORS)
+    fitted_on_few = {"cell_size": 20, "sample_per_cell": 1, "iterations": 1}
+
+    def recall(**options):
+        result = group_similar_vectors(rows, min_cosine=0.85, **fitted_on_few, **options)
+        linked = result.where("n_links > 0").collect()
+        assert all((row.n_links, row.component_id) == (1, row.vec_id % 40_000) for row in linked)
+        return len(linked) / 4000
+
+    assert recall(min_recall=0) < 0.9 < 0.93 < recall()
+
+
+def test_vectors_of_one_component_in_many_cells(spark):
+    vectors = np.arange(-19.5, 20)[:, None]
+    result = group_similar_vectors(table(spark, enumerate(vectors), VECTORS), cell_size=4)
+    assert bag(result) == all_pairs(vectors)
+
+
 def test_a_crowded_cell_and_a_chain_are_linked_in_full(spark, any_scale):
     random = np.random.default_rng(1)
     crowd = random.standard_normal(16) + 0.02 * random.standard_normal((400, 16))
