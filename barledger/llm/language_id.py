@@ -19,6 +19,9 @@ UNDETERMINED = "und"
 # The model is collected and broadcast, so it holds at most this many numbers: 32 MB.
 MAX_MODEL_VALUES = 1 << 23
 
+# By default, hashes have as many bits in this range as the model has room for.
+HASH_BITS = 12, 18
+
 # N-grams are hashed this many characters at a time, however long a text is.
 WINDOW_CHARS = 1 << 16
 
@@ -68,22 +71,24 @@ def train_language_model(
     text_column: str = "text",
     label_column: str = "lang",
     max_order: int = 4,
-    hash_bits: int = 18,
+    hash_bits: int | None = None,
     smoothing: float = 0.1,
 ) -> LanguageModel:
     """Count the n-grams of 1 to ``max_order`` characters in every whole text that has a label.
 
     Rows with a null label are ignored, and a repeated row counts each time. Without any labelled
-    row the model knows no language. More languages than ``MAX_MODEL_VALUES`` has room for are an
-    error: 32 fit with 18 ``hash_bits``, and 256 with 15.
+    row the model knows no language. The languages share ``MAX_MODEL_VALUES``, so by default 32 get
+    18 ``hash_bits``, 256 get 15 and 2,048 get 12. More than there is room for are an error.
     """
     labelled = docs.select(F.col(label_column).cast("string"), whole_text(text_column))
     labelled = labelled.toDF("lang", "text").dropna(subset="lang")
-    room = MAX_MODEL_VALUES >> hash_bits
+    least_bits, most_bits = HASH_BITS if hash_bits is None else (hash_bits, hash_bits)
+    room = MAX_MODEL_VALUES >> least_bits
     sizes = dict(sorted(labelled.groupBy("lang").count().take(room + 1)))
     if len(sizes) > room:
         raise ValueError(f"there are more than {room} languages; lower hash_bits")
     languages = list(sizes)
+    hash_bits = min(most_bits, (MAX_MODEL_VALUES // max(1, len(languages))).bit_length() - 1)
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)

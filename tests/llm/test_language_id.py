@@ -66,6 +66,17 @@ def test_languages_that_tie_go_by_name(spark):
         train_language_model(docs, hash_bits=23)
 
 
+def test_hundreds_of_languages_fit_in_the_same_bounded_model(spark):
+    # Languages made up for the test, each written with five letters of its own.
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 5 * n + at) for at in range(5)) for n in range(200)}
+    rows = [(lang, f"{letters} {letters[::-1]} " * 20) for lang, letters in scripts.items()]
+    model = train_language_model(table(spark, rows, LABELLED))
+    assert model.log_probabilities.size <= language_id.MAX_MODEL_VALUES
+    unseen = [(lang, f"{letters[1:]} {letters[:3]}") for lang, letters in scripts.items()]
+    result = identify_languages(table(spark, unseen, LABELLED), model)
+    assert result.where("lang_pred = lang AND score >= 0.5").count() == 200
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(table(spark, []), model).count() == 0
     untrained = train_language_model(table(spark, [], LABELLED))
