@@ -19,11 +19,15 @@ from barledger.operators.records import LANDABLE, judge_lines
 from barledger.scaling.reach import is_read_by
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import BAR, BY_BAR, BY_FILE, BY_SERIES, FIELD_TEXTS, FILE, MEASURES, SERIES
-from barledger.sources.scratch import materialize
+from barledger.sources.scratch import Pin, materialize
 
 
 def missed_corrections(
-    files: DataFrame, watermarks: DataFrame, curated: DataFrame, overlap_days: int = OVERLAP_DAYS
+    files: DataFrame,
+    watermarks: DataFrame,
+    curated: DataFrame,
+    overlap_days: int = OVERLAP_DAYS,
+    keep: Pin = materialize,
 ) -> DataFrame:
     """Bars too old for the overlap on which a series' newest file and curated differ."""
     unseen = watermarks.select(
@@ -32,10 +36,10 @@ def missed_corrections(
         date_literal(FLOOR_DATE).alias("date_from"),
         F.date_sub("last_success_date", overlap_days + 1).alias("date_to"),
     )
-    newest = materialize(unseen.join(newest_files(files), BY_FILE), "newest-files")
+    newest = keep(unseen.join(newest_files(files), BY_FILE), "newest-files")
     payloads = files.where(is_read_by(newest)).select("file_id", "content")
     readable = newest.join(readable_files(payloads), "file_id", "left_semi")
-    compared = materialize(readable, "compared-files")
+    compared = keep(readable, "compared-files")
     (last_day,) = compared.select(F.max(F.unix_date("date_to"))).first()
     old = curated.where(F.col("trading_date") <= F.date_from_unix_date(F.lit(last_day)))
     held = old.join(compared, BY_SERIES).where("trading_date BETWEEN date_from AND date_to")

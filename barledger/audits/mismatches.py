@@ -10,7 +10,7 @@ from barledger.functions.windows import before, growth, history
 from barledger.operators.records import with_date
 from barledger.scaling.hot_keys import hot_key_rows, salted_join
 from barledger.schemas import BAR, BAR_TYPES, BY_BAR, BY_SERIES, DOUBLE, LONG, TIMESTAMP
-from barledger.sources.scratch import materialize
+from barledger.sources.scratch import Pin, materialize
 
 QUOTE_TYPES = dict(record_id=LONG, **BAR_TYPES, close=DOUBLE, sent_at=TIMESTAMP)
 
@@ -74,7 +74,7 @@ def sent_around(quotes: DataFrame) -> Column:
     return F.col("sent_at").between(*[F.timestamp_seconds(F.lit(end)) for end in ends])
 
 
-def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
+def mismatches(fresh: DataFrame, known: DataFrame, keep: Pin = materialize) -> DataFrame:
     """The disagreeing pairs of a ``fresh`` quote and a ``known`` one sent about then, each once.
 
     A join on symbol and day would square the records of a symbol that is pushed all day. So only
@@ -83,7 +83,7 @@ def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     band = F.floor(F.ln("close") / (MAX_AGREEING_SPREAD / 4))
     place = {"slot": time_slot("sent_at", PAIRING_SECONDS), "band": band}
     ours, theirs = fresh.withColumns(place), known.withColumns(place)
-    disputes = _disputes(ours.select(_PRICE).distinct(), theirs.select(_PRICE).distinct())
+    disputes = _disputes(ours.select(_PRICE).distinct(), theirs.select(_PRICE).distinct(), keep)
     disputed = salted_join(ours, disputes, _PRICE, spread_by="record_id")
     others = theirs.select(*_PRICE, "record_id", "sent_at")
     others = others.toDF(*_OTHER_PRICE, "other_record_id", "other_sent_at")
@@ -99,14 +99,14 @@ def mismatches(fresh: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.selectExpr("provider_symbol", "trading_date", *sides, spread).distinct()
 
 
-def _disputes(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+def _disputes(ours: DataFrame, theirs: DataFrame, keep: Pin) -> DataFrame:
     """Our prices, each with the other providers' prices in nearby slots that it disagrees with.
 
     Prices lie in narrow bands, and two bands meet only if their extremes disagree. Each is first
     cut to the prices that disagree with the other's extremes, so an outlier pairs with a crowd but
     does not make two crowds meet. The larger band is dealt over tasks, and the smaller is copied.
     """
-    bands = materialize(_disputed_bands(ours, theirs), "disputed-bands")
+    bands = keep(_disputed_bands(ours, theirs), "disputed-bands")
     (largest,) = bands.selectExpr("nvl(max(greatest(prices, other_prices)), 0)").first()
     salts = F.ceil(F.greatest("prices", "other_prices") / (hot_key_rows(ours.sparkSession) + 1))
 

@@ -19,7 +19,7 @@ from barledger.schemas import (
     TableSpec,
 )
 from barledger.sources.parts import APPEND
-from barledger.sources.scratch import materialize
+from barledger.sources.scratch import workspace
 from barledger.sources.store import Store, Write
 
 REJECTED_FEED_RECORDS = TableSpec(
@@ -61,10 +61,11 @@ def load_feed(store: Store, feed: DataFrame, run: Run) -> None:
     if state == "finished":
         return
     if state == "new":
-        pushing = materialize(feed.select(BY_SERIES).distinct(), "pushing-series")
-        series = load.run_series(store, run, among=pushing)
-        load.require_series(series, run)
-        load.log_attempts(store, load.load_windows(store, run, series), run)
+        with workspace(store.spark, "feed") as pin:
+            pushing = pin(feed.select(BY_SERIES).distinct(), "pushing-series")
+            series = load.run_series(store, run, among=pushing)
+            load.require_series(series, run)
+            load.log_attempts(store, load.load_windows(store, run, series), run)
     attempts = load.logged_attempts(store, run)
     sifted = _as_intake(store, sift_feed(feed, attempts, newest_wins=True), run)
     store.commit(*_quarantine_writes(store, feed, attempts, sifted, run))

@@ -40,7 +40,7 @@ from barledger.schemas import (
     TableSpec,
 )
 from barledger.sources.parts import APPEND, FULL, UPSERT
-from barledger.sources.scratch import materialize
+from barledger.sources.scratch import Pin, workspace
 from barledger.sources.store import Store, Write
 
 log = logging.getLogger(__name__)
@@ -109,8 +109,10 @@ def run_load(
         series = run_series(store, run, among)
         require_series(series, run)
         windows = load_windows(store, run, series)
-        offered = _readable_if_any(files, series) if prefer_readable else files
-        log_attempts(store, planning.choose_files(windows, offered, run.today, run.refresh), run)
+        with workspace(store.spark, "file-choice") as pin:
+            offered = _readable_if_any(files, series, pin) if prefer_readable else files
+            reads = planning.choose_files(windows, offered, run.today, run.refresh)
+            log_attempts(store, reads, run)
     attempts = logged_attempts(store, run)
     # A store that has grown large has been sent many deliveries, of which few are still read.
     if is_large(store.curated_bars):
@@ -144,13 +146,14 @@ def restate_corrected(store: Store, files: DataFrame, run: Run) -> None:
     A bar that was only respelled or withdrawn is no reason, since a reload would change no value.
     """
     marks, curated = store.watermarks.read(), store.curated_bars.read()
-    missed = missed_corrections(files, marks, curated, run.overlap_days)
-    corrected = missed.where("kind IN ('added', 'changed')").select(BY_SERIES).distinct()
     restatement = replace(run, full_history=True, refresh=True)
-    try:
-        run_load(store, files, restatement, among=materialize(corrected, "corrected-series"))
-    except NothingToLoad:
-        log.info("run %s: no correction was missed", run.run_id)
+    with workspace(store.spark, "restatement") as pin:
+        missed = missed_corrections(files, marks, curated, run.overlap_days, pin)
+        corrected = missed.where("kind IN ('added', 'changed')").select(BY_SERIES).distinct()
+        try:
+            run_load(store, files, restatement, among=pin(corrected, "corrected-series"))
+        except NothingToLoad:
+            log.info("run %s: no correction was missed", run.run_id)
 
 
 def resume_attempts(store: Store, run: Run) -> None:
@@ -162,13 +165,14 @@ def resume_attempts(store: Store, run: Run) -> None:
     interrupted = runlog.interrupted_attempts(store.symbol_runs.read())
     reopened = interrupted.withColumn("error_message", F.expr("string(NULL)"))
     attempts = store.symbol_runs.upsert(reopened, run.opening)
-    landed = materialize(staging.rows_of_attempts(store.raw_bars.read(), attempts), "landed")
-    staged = staging.stage_rows(landed, run.clock)
-    held = within_reach(store.curated_bars, reach_of(landed))
-    restaging = _staging_write(store, attempts, staged, run)
-    commit_merge(store, merge.merge_changes(staged, held), run.run_id, restaging)
     no_evidence = {name: F.lit(None).cast(kind) for name, kind in records.EVIDENCE.items()}
-    outcomes = _record_outcomes(store, attempts.withColumns(no_evidence), landed, held, run)
+    with workspace(store.spark, "resume") as pin:
+        landed = pin(staging.rows_of_attempts(store.raw_bars.read(), attempts), "landed")
+        staged = staging.stage_rows(landed, run.clock)
+        held = within_reach(store.curated_bars, reach_of(landed))
+        restaging = _staging_write(store, attempts, staged, run)
+        commit_merge(store, merge.merge_changes(staged, held), run.run_id, restaging)
+        outcomes = _record_outcomes(store, attempts.withColumns(no_evidence), landed, held, run)
     closed = Write(store.symbol_runs, UPSERT, outcomes, run.closing)
     store.commit(_watermark_write(store, outcomes, run), closed)
 
@@ -332,13 +336,13 @@ def _not_overtaken(store: Store, run: Run, rows: DataFrame) -> DataFrame:
     return rows.join(store.symbol_runs.written(*later), BY_SERIES, "left_anti") if later else rows
 
 
-def _readable_if_any(files: DataFrame, series: DataFrame) -> DataFrame:
+def _readable_if_any(files: DataFrame, series: DataFrame, pin: Pin) -> DataFrame:
     """A list of these series' readable files, and of all files of those that have none.
 
     No payload of any other series is read.
     """
     names = series.withColumn("file_name", series_file_name())
-    listed = materialize(files.drop("content").join(names, BY_FILE, "left_semi"), "retried-files")
+    listed = pin(files.drop("content").join(names, BY_FILE, "left_semi"), "retried-files")
     payloads = readable_files(files.where(is_read_by(listed)))
-    readable = materialize(listed.join(payloads, "file_id", "left_semi"), "readable-files")
+    readable = pin(listed.join(payloads, "file_id", "left_semi"), "readable-files")
     return readable.unionByName(listed.join(readable, BY_FILE, "left_anti"))

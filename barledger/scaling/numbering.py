@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql
 from barledger.functions.windows import before, so_far, throughout
-from barledger.sources.scratch import Pin, materialize
+from barledger.sources.scratch import Pin, materialize, workspace
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -16,13 +16,14 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     The rows are sorted by range, which balances tasks whatever the sizes of groups or of ties.
     Each task counts its own rows, and only one summary row per task and group meets a window.
     """
-    # A range sort reads its input twice, the first time to find the boundaries.
-    ordered = materialize(rows, "unnumbered").orderBy(group, *order)
-    counted = ordered.selectExpr(
-        "*", "spark_partition_id() AS task", "monotonically_increasing_id() AS counter"
-    )
-    # Range boundaries can differ between attempts, so the counters are pinned before they are used.
-    counted = materialize(counted, "numbered")
+    with workspace(rows.sparkSession, "numbering") as pin:
+        # A range sort reads its input twice, the first time to find the boundaries.
+        ordered = pin(rows, "unnumbered").orderBy(group, *order)
+        counted = ordered.selectExpr(
+            "*", "spark_partition_id() AS task", "monotonically_increasing_id() AS counter"
+        )
+        # Range boundaries can differ between attempts, so the counters are pinned before their use.
+        counted = materialize(counted, "numbered")
     tasks = Window.partitionBy(group).orderBy("task")
     spans = (
         counted.groupBy(group, "task")

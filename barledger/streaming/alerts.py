@@ -22,7 +22,7 @@ from barledger.schemas import (
     TRADING_MONTH,
     TableSpec,
 )
-from barledger.sources.scratch import cached
+from barledger.sources.scratch import cached, workspace
 from barledger.sources.store import Store
 from barledger.streaming.runner import start_batches
 
@@ -90,7 +90,8 @@ def start_mismatch_alerts(
         is_near = sent_around(batch)
         unseen = batch.join(quotes.read().where(is_near), "record_id", "left_anti").distinct()
         fresh = quotes.append(unseen, label)
-        pairs = mismatches(fresh, quotes.read().where(is_near))
-        store.table(PROVIDER_MISMATCHES).append(pairs, label)
+        with workspace(store.spark, "mismatches") as pin:
+            pairs = mismatches(fresh, quotes.read().where(is_near), pin)
+            store.table(PROVIDER_MISMATCHES).append(pairs, label)
 
     return start_batches(usable_quotes(feed), store, PROVIDER_MISMATCHES.name, pair, every)

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, settings
 from barledger.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from barledger.schemas import BAR, CURATED_BARS, SERIES
 from barledger.session import build_session
+from barledger.sources.scratch import shared_folder
 from barledger.sources.store import Store
 from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
 from tests.compare import pandas_table
@@ -78,6 +79,14 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def left_behind(spark):
+    """A function that lists the purposes of the working folders that the test has left so far."""
+    root = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(root.glob("barledger/*"))
+    return lambda: {path.name.rpartition("-")[0] for path in set(root.glob("barledger/*")) - before}
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

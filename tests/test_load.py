@@ -160,7 +160,7 @@ def test_a_run_stopped_after_every_write_ends_like_an_undisturbed_one(spark, tmp
         assert_same_table(disturbed.table(spec).read(), undisturbed.table(spec).read())
 
 
-def test_resuming_finishes_a_stopped_run_without_its_files(store):
+def test_resuming_finishes_a_stopped_run_without_its_files(store, left_behind):
     files, run = deliveries({16: CLOSES_A}), Run.of_delivery(january(16))
     load.run_load(watching(store, "AAA.US"), files, run, stop_after="raw")
     assert values(store.runs.read(), "status", "ended_at") == [("partial", None)]
@@ -168,6 +168,7 @@ def test_resuming_finishes_a_stopped_run_without_its_files(store):
 
     repair = Run.of_delivery(january(17), job="repair")
     load.resume_attempts(store, repair)
+    assert not left_behind()
     maintenance.close_finished_runs(store)
     attempts = store.symbol_runs.read()
     assert values(attempts, "run_id", "status", "ins") == [(run.run_id, "success", 6)]
@@ -221,7 +222,7 @@ def test_a_restart_leaves_out_just_the_series_that_were_reloaded_since(store, st
     assert set(values(store.watermarks.read(), "provider_symbol", "last_run_id")) == last_runs
 
 
-def test_a_retry_prefers_a_readable_file_and_writes_only_its_own_series(store):
+def test_a_retry_prefers_a_readable_file_and_writes_only_its_own_series(store, left_behind):
     good = csv_bytes("2024-01-02,10,11,9,10,1000")
     sent = [("a", good), ("a", b"<html>"), ("b", b""), ("b", b"No data"), ("fine", good)]
     files = [{"file_name": f"{name}_d.csv", "content": content} for name, content in sent]
@@ -232,11 +233,22 @@ def test_a_retry_prefers_a_readable_file_and_writes_only_its_own_series(store):
     outcomes = values(load.run_outcomes(store, [run]), "provider_symbol", "file_id", "error")
     assert outcomes == [("a", 1, None), ("b", 4, "bad_header"), ("c", None, "missing_file")]
     assert values(store.watermarks.written(run.run_id), "provider_symbol") == list("abc")
+    assert not left_behind()
 
 
-def test_a_pushed_correction_wins_over_the_record_it_corrects(store):
+def test_a_restatement_takes_in_a_correction_that_is_too_old_for_the_overlap(store, left_behind):
+    files = deliveries({16: CLOSES_A, 17: CLOSES_B})
+    load.catch_up(watching(store, "AAA.US"), files.where("file_id = 1"))
+    load.restate_corrected(store, files, Run.of_delivery(january(17)))
+    revised = store.curated_bars.read().where("is_revised")
+    assert values(revised, "trading_date") == [january(4), january(5), january(10)]
+    assert not left_behind()
+
+
+def test_a_pushed_correction_wins_over_the_record_it_corrects(store, left_behind):
     sent = [(0, "10"), (120, "12"), (60, "11")]
     records = [{"sent_at": after(seconds), "close_text": close} for seconds, close in sent]
     feed.load_feed(watching(store, "AAA.US"), frame(FEED_ROWS, records), Run.at(after(999)))
     assert values(store.curated_bars.read(), "close") == [12]
     assert values(store.table(feed.REJECTED_FEED_RECORDS).read(), "record_id") == [1, 3]
+    assert not left_behind()

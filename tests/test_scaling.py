@@ -12,8 +12,9 @@ from barledger.audits import mismatches
 from barledger.operators.indicators import tech_indicators
 from barledger.operators.merge import merge_changes
 from barledger.operators.records import sift_files
-from barledger.queries import analyses, reports
+from barledger.queries import analyses, audits, reports
 from barledger.queries.snapshot import working_store
+from barledger.scaling import components
 from barledger.scaling.components import connected_components
 from barledger.scaling.hot_keys import (
     HOT_KEY_ROWS_SETTING,
@@ -193,6 +194,14 @@ def test_superseded_deliveries_are_cut_but_for_the_files_still_read():
     assert values(files.where(is_read_by(attempts, max_listed=1)), "file_id") == [2, 9, 10, 11, 12]
 
 
+def test_missed_corrections_cut_curated_and_the_payloads_in_their_scans(spark, data_dir, plan_of):
+    scans = re.findall(r"FileScan .*", plan_of(audits.missed_corrections(spark, data_dir)))
+    (curated,) = (scan for scan in scans if "row_hash#" in scan)
+    (payloads,) = (scan for scan in scans if "content#" in scan)
+    assert "LessThanOrEqual(trading_date" in curated
+    assert re.search(r"PushedFilters: \[[^]]*delivery_date", payloads)
+
+
 def test_records_are_not_shuffled_once_their_files_have_been(skewed, plan_of):
     attempts = frame(SYMBOL_RUNS, [{}, {"ins": 1}]).withColumn("file_id", F.col("ins"))
     plan = plan_of(sift_files(attempts, frame(SOURCE_FILES, [{}])))
@@ -207,6 +216,21 @@ def test_components_of_a_long_chain_and_a_large_star(spark, skewed):
     assert values(roots, "node", "root") == expected
 
 
+def test_a_hub_is_split_though_one_task_could_hold_it(spark, skewed, configure, monkeypatch):
+    configure({HOT_KEY_ROWS_SETTING: "1000000"})
+    shares = []
+
+    def watched(*args, **options) -> DataFrame:
+        joined = salted_join(*args, **options)
+        shares.append(largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(components, "salted_join", watched)
+    roots = connected_components(spark.range(4000).selectExpr("id AS a", "2000L AS b"))
+    assert values(roots, "node", "root") == [(node, 0) for node in range(1, 4000)]
+    assert max(shares) < 0.4
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -251,14 +275,13 @@ def test_bucketed_bars_are_merged_and_read_without_being_shuffled(spark, data_di
         assert not shuffles_the_buckets(tech_indicators(store.curated_bars.read()))
 
 
-def test_one_outlier_does_not_make_two_crowds_of_prices_meet(skewed, monkeypatch):
+def test_one_outlier_does_not_make_two_crowds_of_prices_meet(skewed):
     pinned = []
 
     def watched(rows: DataFrame, purpose: str) -> DataFrame:
         pinned.append(materialize(rows, purpose))
         return pinned[-1]
 
-    monkeypatch.setattr(mismatches, "materialize", watched)
     quotes = skewed.selectExpr(
         "id AS record_id",
         "string(id % 2) AS provider",
@@ -267,7 +290,7 @@ def test_one_outlier_does_not_make_two_crowds_of_prices_meet(skewed, monkeypatch
         "if(id = 0, 200D, 100 + id / 1e6) AS close",
         "timestamp_seconds(0) AS sent_at",
     )
-    assert values(mismatches.mismatches(quotes, quotes), "record_a") == [0] * 3000
+    assert values(mismatches.mismatches(quotes, quotes, watched), "record_a") == [0] * 3000
     assert pinned[0].selectExpr("sum(prices * other_prices)").first()[0] == 2 * 3000
 
 

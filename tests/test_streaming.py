@@ -104,10 +104,11 @@ def test_waves_hold_every_row_once_and_in_order(seconds_apart):
 
 
 @pytest.mark.parametrize("case", ["upserts", "report", "mismatches"])
-def test_a_batch_without_a_usable_record_does_not_stop_a_stream(store, case):
+def test_a_batch_without_a_usable_record_does_not_stop_a_stream(store, left_behind, case):
     job, result, _ = CASES[case]
     replay([frame(FEED_ROWS, [{"close_text": "N/A"}])], store, job)
     assert result(store).isEmpty()
+    assert left_behind() == {"inbox"}
 
 
 def test_invalid_pushes_are_quarantined_once_with_their_reason(store):
