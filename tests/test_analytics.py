@@ -110,6 +110,12 @@ def test_similar_series_are_found_across_many_buckets_and_tiles():
     assert set(found) <= wanted
 
 
+def test_even_a_few_series_are_hashed_into_several_buckets(monkeypatch):
+    monkeypatch.setattr(similar, "map_groups", lambda tiles, keys, *_: tiles.groupBy(keys).count())
+    bars = bars_with_returns(np.random.default_rng(0).normal(0, 0.01, (40, 60)))
+    assert max(values(similar.similar_series(bars), "count")) < 40
+
+
 def test_the_correlation_matrix_keeps_to_the_most_traded_series():
     returns = np.random.default_rng(0).normal(0, 0.001, (5, 30)) + 0.01 * np.arange(5)[:, None]
     matrix = np.corrcoef(returns)

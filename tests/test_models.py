@@ -50,6 +50,12 @@ def test_the_volatility_forecast_beats_the_baseline(spark, data_root):
     assert error <= 0.85 * (result.baseline - result.actual).abs().mean()
 
 
+def test_moves_of_over_a_hundred_percent_are_learnt_at_their_size(tmp_path):
+    bars = frame(CURATED_BARS, series_rows(4.0 ** np.arange(80)))
+    forecast = volatility.volatility_forecast(bars, day(60), str(tmp_path / "model"))
+    assert values(forecast, "predicted") == pytest.approx([3] * 15, rel=1e-3)
+
+
 def test_later_bars_change_no_earlier_prediction(spark, data_dir, tmp_path):
     bars, moment = read_table(spark, data_dir, CURATED_BARS), date(2024, 6, 7)
     later = F.col("trading_date") > moment
