@@ -27,9 +27,8 @@ CHUNK_PASSAGES = 512
 
 SVD_PASSES = 3
 
-# A stop word is in more than this share of all strides, and in more than this many.
-STOP_WORD_SHARE = 0.001
-MIN_STOP_WORD_STRIDES = 100
+# A term that is searched for weighs at least as much as one in this share of all strides.
+COMMON_TERM_SHARE = 0.001
 
 WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 WIDE_PUNCTUATION = r"[^\x00-\x7f\x{c0}-\x{27f}\pL\pM\pN]"
@@ -111,19 +110,6 @@ def passages_of(words: Words, span: int) -> Iterator[Passages]:
         yield Passages(then_padding, members, text[first], STRIDE * place[first])
 
 
-def telling_terms(words: Words, counts: np.ndarray, strides: int) -> np.ndarray:
-    """The sorted terms of some texts, without the stop words of the corpus that was counted.
-
-    A text always keeps its rarer half, and eight terms at least, however often it has been copied.
-    """
-    most = max(MIN_STOP_WORD_STRIDES, STOP_WORD_SHARE * strides)
-    chosen = [np.zeros(0, np.int32)]
-    for terms in map(np.unique, np.split(terms_of(words.hashes), words.bounds[1:-1])):
-        rarest_first = terms[np.argsort(counts[terms], kind="stable")]
-        chosen += [rarest_first[: max(len(terms) // 2, 8)], terms[counts[terms] <= most]]
-    return np.unique(np.concatenate(chosen))
-
-
 def term_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The number of strides that hold each term, over all texts, and the number of strides."""
 
@@ -143,6 +129,13 @@ def inverse_frequencies(counts: np.ndarray, strides: int) -> np.ndarray:
     return idf
 
 
+def with_floor(idf: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The IDF with a floor for some terms, so that copies of a text cannot make it weightless."""
+    floored = idf.copy()
+    floored[terms] = np.maximum(idf[terms], np.log1p(1 / COMMON_TERM_SHARE))
+    return floored
+
+
 def fit_latent_space(
     texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, span: int
 ) -> LatentSpace:

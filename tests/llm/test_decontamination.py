@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from barledger.llm import decontamination
 from barledger.llm.alignment import Pattern
 from barledger.llm.arrays import share
-from barledger.llm.decontamination import find_leaks
+from barledger.llm.decontamination import Criteria, find_leaks
 from barledger.llm.passages import TERM_BITS, fit_latent_space, passages_of, plain_words, terms_of
 from barledger.llm.queries import benchmark_leaks, read_table
 from tests.llm.prose import bag, table, with_clutter
@@ -60,6 +60,25 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark, writer):
     )
 
 
+@pytest.mark.parametrize("quoted, copies", [(10, 300), (1, 1200)])
+def test_a_partial_quotation_is_found_however_many_documents_hold_it(spark, writer, quoted, copies):
+    items = [writer.words(48) for _ in range(quoted)]
+    quotes = [" ".join(item[:20]) for item in items] * copies
+    texts = [f"{writer.text(20 + n % 37)} {it} {writer.text(30)}" for n, it in enumerate(quotes)]
+    texts += [writer.text(80) for _ in range(3600 - len(quotes))]
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = leaked_items(find_leaks(table(spark, enumerate(texts)), benchmark))
+    assert len(found) == len(quotes)
+    assert found == {n: {n % quoted} for n in range(len(quotes))}
+
+
+def test_a_candidate_ahead_of_a_quotation_does_not_cut_it_short(spark, writer):
+    item = " ".join(writer.vocabulary[-40:])
+    docs, benchmark = [(1, f"{writer.text(100)} {item}")], table(spark, [(7, item)], ITEMS)
+    result = find_leaks(table(spark, docs), benchmark, criteria=Criteria(min_similarity=-1))
+    assert bag(result.selectExpr("inline(leaks)")) == Counter([(7, 100, 140, 1.0, True)])
+
+
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark, writer, any_scale):
     item, essay, poem = writer.text(30), writer.words(600), "床前明月光疑是地上霜举头望明月低头思故乡"
     items = [(1, item), (1, item), (2, item), (None, " ".join(essay))]
