@@ -1,6 +1,7 @@
 """Planted quotations and paraphrases are found, and clean prose is left alone."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barledger.llm import decontamination
-from barledger.llm.alignment import Pattern
+from barledger.llm.alignment import Pattern, ngrams
 from barledger.llm.arrays import share
 from barledger.llm.decontamination import Criteria, find_leaks
 from barledger.llm.passages import TERM_BITS, fit_latent_space, passages_of, plain_words, terms_of
@@ -79,6 +80,30 @@ def test_a_candidate_ahead_of_a_quotation_does_not_cut_it_short(spark, writer):
     assert bag(result.selectExpr("inline(leaks)")) == Counter([(7, 100, 140, 1.0, True)])
 
 
+def test_every_unbroken_run_in_prose_is_found(spark, writer):
+    items = [writer.words(40 + n % 25) for n in range(50)]
+    texts = []
+    for n, (item, length) in enumerate(product(items, [12, 13, 13, 13, 16])):
+        at = writer.random.randint(0, len(item) - length)
+        texts.append(writer.words(n % 67) + item[at : at + length] + writer.words(n % 41))
+    runs = [ngrams(item, 13) for item in items]
+    holding = [{i for i, own in enumerate(runs) if own & ngrams(text, 13)} for text in texts]
+    expected = {n: leaked for n, leaked in enumerate(holding) if leaked}
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    assert len(expected) >= 200 and leaked_items(find_leaks(docs, benchmark)) == expected
+
+
+def test_runs_and_short_items_are_found_without_any_similar_passage(spark, writer):
+    words = writer.vocabulary[-50:]
+    items = [words[:2], words[2:10], words[10:]]
+    quotes = [words[:2], words[2:10], words[20:30], words[2:9], words[20:29]]
+    docs = table(spark, enumerate(" ".join(writer.words(47) + quote) for quote in quotes))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    result = find_leaks(docs, benchmark, criteria=Criteria(min_similarity=np.inf, run_words=10))
+    assert leaked_items(result) == {0: {0}, 1: {1}, 2: {2}}
+
+
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark, writer, any_scale):
     item, essay, poem = writer.text(30), writer.words(600), "床前明月光疑是地上霜举头望明月低头思故乡"
     items = [(1, item), (1, item), (2, item), (None, " ".join(essay))]
