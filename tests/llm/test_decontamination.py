@@ -104,6 +104,21 @@ def test_runs_and_short_items_are_found_without_any_similar_passage(spark, write
     assert leaked_items(result) == {0: {0}, 1: {1}, 2: {2}}
 
 
+@pytest.mark.parametrize("run_words", [13, 70])
+def test_a_run_is_found_at_every_place_of_a_long_item(spark, writer, run_words):
+    items = {size: [f"w{size}n{at}" for at in range(size)] for size in (65, 116, 117, 200)}
+    quotes = [
+        (size, words[at : at + run_words])
+        for size, words in items.items()
+        for at in range(size - run_words + 1)
+    ]
+    texts = [" ".join(writer.words(25) + quote + writer.words(25)) for _, quote in quotes]
+    benchmark = table(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    only_runs = Criteria(min_overlap=1, min_overlap_with_answer=1, run_words=run_words)
+    result = find_leaks(table(spark, enumerate(texts)), benchmark, criteria=only_runs)
+    assert leaked_items(result) == {n: {size} for n, (size, _) in enumerate(quotes)}
+
+
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark, writer, any_scale):
     item, essay, poem = writer.text(30), writer.words(600), "床前明月光疑是地上霜举头望明月低头思故乡"
     items = [(1, item), (1, item), (2, item), (None, " ".join(essay))]
