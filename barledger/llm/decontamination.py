@@ -45,9 +45,6 @@ SECTION_WORDS = SECTION_STRIDES * STRIDE
 PASSAGE_STRIDES = 2
 PASSAGE_WORDS = PASSAGE_STRIDES * STRIDE
 
-# Each task of the SVD takes about this many passages.
-TASK_PASSAGES = 1024
-
 MATCH = "start_word long, end_word long, overlap double, has_answer boolean"
 
 
@@ -88,7 +85,6 @@ def find_leaks(
     answer_column: str | None = None,
     criteria: Criteria = Criteria(),
     rank: int = 256,
-    sample_passages: int = 4096,
     block_sections: int = 208,
     blocks_per_scan: int = 8,
 ) -> DataFrame:
@@ -101,8 +97,8 @@ def find_leaks(
     The IDF is counted over all documents and every passage is searched. Each block of about
     ``block_sections`` sections has a latent space of ``rank`` dimensions: keep that the larger
     number, or sections that resemble no others are blurred. The space is fitted on them and on
-    about ``sample_passages`` of the corpus, the two sides weighing the same. One scan of the corpus
-    serves ``blocks_per_scan`` blocks, which are broadcast and by default take up to 22 MB each.
+    every word of the corpus, in one scan, the two sides weighing the same. One more scan searches
+    ``blocks_per_scan`` blocks, which are broadcast and by default take up to 22 MB each.
     A space has every term of its sections, with a floor on their IDF, which a leak's copies lower.
 
     Null and empty texts are clean, and as items they match nothing. Texts and items of any length
@@ -111,12 +107,11 @@ def find_leaks(
     """
     key = row_key(id_column, text_column)
     texts = docs.select(key.alias("key"), whole_text(text_column).alias("text"))
-    counts, strides = term_frequencies(texts.select("text"))
+    corpus = texts.select("text")
+    counts, strides = term_frequencies(corpus)
     idf = inverse_frequencies(counts, strides)
-    sampled = texts.sample(min(1.0, sample_passages / max(strides, 1)), seed=0)
 
     with workspace(docs.sparkSession, "leaks") as pin:
-        background = pin(sampled.select(_word_hashes(F.col("text")).alias("words")), "background")
         sections = pin(_sections(benchmark, answer_column, criteria), "sections")
         blocks = max(1, math.ceil(sections.count() / block_sections))
 
@@ -125,11 +120,8 @@ def find_leaks(
             table = own.orderBy(own.columns).toArrow()
             vocabulary = np.unique(terms_of(words_of(table["words"]).hashes))
             floored = with_floor(idf, vocabulary)
-            training = own.selectExpr("words", "1D AS weight").union(
-                background.withColumn("weight", F.lit(len(table) / sample_passages))
-            )
-            training = training.coalesce(math.ceil(sample_passages / TASK_PASSAGES))
-            space = fit_latent_space(training, vocabulary, floored, rank, SECTION_STRIDES)
+            training = own.selectExpr("words", "1D AS weight").coalesce(1)
+            space = fit_latent_space(training, vocabulary, floored, rank, SECTION_STRIDES, corpus)
             return Block(table, space)
 
         found = []

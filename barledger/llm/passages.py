@@ -5,7 +5,7 @@ once in each stride that holds it. A passage's vector is then the sum of its str
 every word is projected once although it lies in several passages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -27,6 +27,13 @@ CHUNK_PASSAGES = 512
 
 SVD_PASSES = 3
 
+# This much of a basis is carried into the next, so that the directions in which a few texts have
+# nothing stay random, and are not left to rounding errors.
+SVD_SHIFT = 1e-3
+
+# So few passages hold few distinct terms, and are multiplied as a dense matrix over just those.
+DENSE_PASSAGES = 32
+
 # A term that is searched for weighs at least as much as one in this share of all strides.
 COMMON_TERM_SHARE = 0.001
 
@@ -57,6 +64,10 @@ class Passages(NamedTuple):
         return np.sqrt(total)
 
 
+# Chunks of passages, each with the weights of its passages.
+Weighted = Iterator[tuple[Passages, np.ndarray]]
+
+
 class LatentSpace(NamedTuple):
     """Every term's IDF and row in ``loadings``, which is the zero row 0 outside the vocabulary."""
 
@@ -97,12 +108,15 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
     return np.maximum(hashes >> (64 - TERM_BITS), 1).astype(np.int32)
 
 
-def passages_of(words: Words, span: int) -> Iterator[Passages]:
-    """All passages of ``span`` strides in some texts, in chunks. A shorter text is one passage."""
+def passages_of(words: Words, span: int, overlap: bool = True) -> Iterator[Passages]:
+    """All passages of ``span`` strides in some texts, in chunks. A shorter text is one passage.
+
+    Without ``overlap`` they lie end to end, so that every word is in exactly one.
+    """
     strides, counts = _strides(words)
     text, place, steps = owners(counts), places(counts), np.arange(span)
     left = counts[text] - place
-    firsts = np.flatnonzero((left >= span) | (place == 0))
+    firsts = np.flatnonzero((left >= span) | (place == 0) if overlap else place % span == 0)
     for at in range(0, len(firsts), CHUNK_PASSAGES):
         first = firsts[at : at + CHUNK_PASSAGES]
         then_padding = np.pad(strides[first[0] : first[-1] + span], ((0, 1), (0, 0)))
@@ -137,18 +151,30 @@ def with_floor(idf: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 
 def fit_latent_space(
-    texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, span: int
+    texts: DataFrame,
+    vocabulary: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    span: int,
+    corpus: DataFrame | None = None,
 ) -> LatentSpace:
     """A randomised SVD of the passages of rows ``(words, weight)``, over the given terms.
 
     See Halko et al., "Finding Structure with Randomness" (2011). The matrix ``A`` of unit TF-IDF
     vectors stays on the executors, which compute ``A.T @ A @ basis`` for a narrow basis.
+
+    A ``corpus`` of rows ``(text)`` adds all its passages, which together weigh as much as
+    ``texts``. It is scanned once: the earlier passes only prepare the basis for that last one.
     """
     oversampled = rank + max(8, rank // 4)
-    image = np.random.default_rng(0).standard_normal((len(vocabulary), oversampled))
+    image = basis = np.random.default_rng(0).standard_normal((len(vocabulary), oversampled))
     for _ in range(SVD_PASSES):
-        basis, _ = np.linalg.qr(image)
-        image = _gram_product(texts, LatentSpace.along(basis, vocabulary, idf), span)
+        basis, _ = np.linalg.qr(image + SVD_SHIFT * basis)
+        space = LatentSpace.along(basis, vocabulary, idf)
+        image, weight = _gram_product(texts, _weighted_passages, space, vocabulary, span)
+    if corpus is not None and weight:
+        product, passages = _gram_product(corpus, _corpus_passages, space, vocabulary, span)
+        image += product * (weight / max(passages, 1))
     directions, _, _ = np.linalg.svd(image, full_matrices=False)
     return LatentSpace.along(directions[:, :rank], vocabulary, idf)
 
@@ -168,16 +194,48 @@ def _strides(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return strides, -(-sizes // STRIDE)
 
 
-def _gram_product(texts: DataFrame, space: LatentSpace, span: int) -> np.ndarray:
+def _weighted_passages(batch: pa.RecordBatch, span: int) -> Weighted:
+    weights = batch["weight"].to_numpy()
+    for passages in passages_of(words_of(batch["words"]), span):
+        yield passages, weights[passages.text]
+
+
+def _corpus_passages(batch: pa.RecordBatch, span: int) -> Weighted:
+    for part in slices(batch["text"]):
+        for passages in passages_of(plain_words(batch["text"][part]), span, overlap=False):
+            yield passages, np.ones(len(passages.text))
+
+
+def _gram_product(
+    texts: DataFrame,
+    cut: Callable[[pa.RecordBatch, int], Weighted],
+    space: LatentSpace,
+    vocabulary: np.ndarray,
+    span: int,
+) -> tuple[np.ndarray, float]:
+    """``A.T @ A @ basis`` over the passages that ``cut`` makes, and their total weight."""
     shared = share(texts.sparkSession, space)
 
     def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
-        space, weights = shared.value, batch["weight"].to_numpy()
-        for passages in passages_of(words_of(batch["words"]), span):
-            terms, scale = passages.terms(), weights[passages.text] / passages.norms(space.idf)
-            transposed = np.zeros((len(product), len(terms)), np.float32)
-            entries = space.rows[terms], np.arange(len(terms))[:, None]
-            np.add.at(transposed, entries, space.idf[terms] * scale[:, None])
-            product += transposed @ space.project(passages)
-
-    return sum_over_tasks(texts, add, space.loadings.shape)[1:]
+        space, partial = shared.value, np.zeros(product.shape, np.float32)
+        for passages, weights in cut(batch, span):
+            rows, scale = space.rows[passages.terms()], weights / passages.norms(space.idf) ** 2
+            for at in range(0, len(rows), DENSE_PASSAGES):
+                held, counts = _term_counts(rows[at : at + DENSE_PASSAGES])
+                vectors = counts @ space.loadings[held]
+                vectors *= scale[at : at + DENSE_PASSAGES, None].astype(np.float32)
+                partial[held] += counts.T @ vectors
+            # The row of the terms outside the vocabulary is free to carry the weight.
+            product[0] += weights.sum()
+        product += partial
+
+    total = sum_over_tasks(texts, add, space.loadings.shape)
+    return total[1:] * space.idf[vocabulary, None], total[0].max(initial=0)
+
+
+def _term_counts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the vocabulary that some passages hold, and how often each passage holds each."""
+    passage, place = np.nonzero(rows)
+    held, column = np.unique(rows[passage, place], return_inverse=True)
+    counts = np.bincount(passage * len(held) + column, minlength=len(rows) * len(held))
+    return held, counts.reshape(len(rows), len(held)).astype(np.float32)

@@ -178,6 +178,38 @@ def test_the_randomised_svd_holds_nearly_as_much_as_an_exact_one(spark, writer):
     assert 0.97 * (exact**2).sum() < held < 1.0001 * (exact**2).sum()
 
 
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    spaces = []
+
+    def watched(session, blocks):
+        spaces.extend(block.space for block in blocks)
+        return share(session, blocks)
+
+    monkeypatch.setattr(decontamination, "share", watched)
+    words = [f"w{n}" for n in range(60)]
+    lone = [" ".join(words[at : at + 2]) for at in range(0, 40, 2)]
+    docs = table(spark, enumerate(lone + ["nothing of interest"] * 40_000))
+    find_leaks(docs, table(spark, [(1, " ".join(words))], ITEMS), rank=len(lone) + 1)
+    (passages,) = passages_of(plain_words(pa.array(lone)), 2)
+    assert (spaces[0].project(passages) ** 2).sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
+def test_one_scan_of_a_corpus_holds_nearly_as_much_as_an_exact_svd(spark, writer):
+    items, texts = [writer.text(32) for _ in range(40)], [writer.text(32) for _ in range(400)]
+    words, everything = plain_words(pa.array(items)), plain_words(pa.array(items + texts))
+    idf = np.minimum(np.arange(1 << TERM_BITS), 1).astype(np.float32)
+    vocabulary, (passages,) = np.unique(terms_of(words.hashes)), passages_of(everything, 2)
+    scale = np.sqrt([1.0] * 40 + [0.1] * 400)[:, None]
+    matrix = (passages.terms()[:, :, None] == vocabulary).sum(axis=1)
+    exact = np.linalg.svdvals(scale * matrix / passages.norms(idf)[:, None])[:48]
+
+    rows = [(item, 1.0) for item in words.hashes.view(np.int64).reshape(40, 32)]
+    training = table(spark, rows, "words array<long>, weight double")
+    space = fit_latent_space(training, vocabulary, idf, 48, 2, table(spark, enumerate(texts)))
+    held = ((scale * space.project(passages)) ** 2).sum()
+    assert 0.97 * (exact**2).sum() < held < 1.0001 * (exact**2).sum()
+
+
 @settings(max_examples=500)
 @given(st.lists(st.integers(0, 4), min_size=1, max_size=70), st.lists(st.integers(0, 5)))
 def test_alignment_agrees_with_dynamic_programming(pattern, words):
