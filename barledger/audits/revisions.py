@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barledger.functions.dates import utc_date
 from barledger.functions.frames import sql
+from barledger.functions.text import packed_hash
 from barledger.functions.windows import so_far, throughout
 from barledger.operators.staging import admitted_rows
 from barledger.scaling.timeline import Timeline
@@ -115,7 +116,8 @@ def old_repeats(raw: DataFrame, keep_from: datetime) -> DataFrame:
     Neither the first row of a version nor a bar's last is among them, so ``curated_from_raw`` gives
     the same table without them. Refused attempts have none: they show what went wrong.
     """
-    admitted = admitted_rows(raw).select(*BAR, "run_id", "ingested_at", "row_hash")
+    packed = packed_hash("row_hash").alias("row_hash")
+    admitted = admitted_rows(raw).select(*BAR, "run_id", "ingested_at", packed)
     walked = Timeline.of_runs(raw, BY_BAR).walk(admitted, F.col("row_hash"))
     repeats = walked.where("carried <=> row_hash AND position < total")
     old = repeats.where(F.col("ingested_at") < F.lit(keep_from))

@@ -18,6 +18,11 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet a condition, and all the others, with those for which it is null."""
+    return rows.where(condition), rows.where(~F.coalesce(condition, F.lit(False)))
+
+
 def keys_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows with these columns in front, in this order."""
     return rows.selectExpr(*keys, *[name for name in rows.columns if name not in keys])

@@ -77,3 +77,14 @@ def _all_digits(number: str) -> str:
             (part + done.carry) DIV {base} AS carry,
             lpad(string((part + done.carry) % {base}), 9, '0') || done.digits AS digits),
         done -> trim(LEADING '0' FROM done.digits))"""
+
+
+def packed_hash(column: str) -> Column:
+    """A hash in hex as half as many bytes to shuffle. Two are equal only if their texts are.
+
+    Any text but 64 digits in lower case is kept whole, and made longer than a packed hash.
+    """
+    text = F.col(column)
+    packed, whole = F.unhex(text), text.cast("binary")
+    is_hash = (F.octet_length(text) == 64) & packed.isNotNull() & (F.lower(text) == text)
+    return F.when(is_hash, packed).otherwise(F.concat(F.lit(bytes(33)), whole))

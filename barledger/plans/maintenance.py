@@ -71,9 +71,11 @@ def thin_raw(store: Store, run: Run, keep_days: int = RAW_RETENTION_DAYS) -> Dat
     Curated can still be rebuilt from what is left. The counts that old attempts logged will exceed
     the rows they still have, and a run from before the cut can no longer be taken back exactly.
     """
+    keep_from = run.clock - timedelta(days=keep_days)
+    is_old = F.col("ingested_at") < F.lit(keep_from)
     with workspace(store.spark, "retention") as pin:
-        repeats = old_repeats(store.raw_bars.read(), run.clock - timedelta(days=keep_days))
-        store.raw_bars.remove(pin(repeats, "repeats"), "raw_id", f"{run.run_id}-thin")
+        repeats = pin(old_repeats(store.raw_bars.read(), keep_from), "repeats")
+        store.raw_bars.remove(repeats, "raw_id", f"{run.run_id}-thin", among=is_old)
     return store.raw_bars.read()
 
 

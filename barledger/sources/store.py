@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from barledger import schemas
 from barledger.functions.frames import stack
+from barledger.scaling.removal import without_keys
 from barledger.schemas import BY_BAR, BY_SERIES, TableSpec
 from barledger.sources import tables
 from barledger.sources.filesystem import Folder
@@ -54,7 +55,7 @@ class Write(NamedTuple):
     """Rows for a table, as a ``FULL`` replacement, an ``APPEND`` or an ``UPSERT``.
 
     A replacement keeps the table's number of ``buckets`` unless it gives another. A ``note`` is
-    stored beside the rows.
+    stored beside the rows. Rows that are ``dealt`` out by period already are not shuffled again.
     """
 
     table: "Table"
@@ -63,6 +64,7 @@ class Write(NamedTuple):
     label: str | None = None
     buckets: int | None = None
     note: dict | None = None
+    dealt: bool = False
 
 
 class Draft(NamedTuple):
@@ -120,16 +122,18 @@ class Table:
         """Add or overwrite rows by key, or whole groups. Only ``rows`` are written, one per key."""
         return self._write(Write(self, UPSERT, rows, label))
 
-    def remove(self, rows: DataFrame, counter: str, label: str | None = None) -> None:
+    def remove(
+        self, rows: DataFrame, counter: str, label: str | None = None, among: Column | None = None
+    ) -> None:
         """Take rows out of a table that is only appended to, rewriting just their periods.
 
         Folders that are not partitioned yet are rewritten too. The ``highest`` value of the column
-        ``counter`` is remembered, so that it is never handed out again.
+        ``counter`` is remembered, so that it is never handed out again. Give a condition that all
+        of ``rows`` are ``among``, and the stored rows that fail it are spared the join.
         """
         kept, others = self._apart_from_periods_of(rows)
-        left = others.join(rows, self.spec.key, "left_anti")
         note = {"kept": kept, counter: self.highest(counter)}
-        self._write(Write(self, PATCH, left, label, note=note))
+        self._write_without(Write(self, PATCH, others, label, note=note), rows, among)
 
     def amend(self, without: DataFrame, adding: DataFrame) -> None:
         """Take some keys out and put rows in for some of them, in one write.
@@ -218,7 +222,7 @@ class Table:
             tables.write_bucketed(rows, self._path(part.name), buckets)
         elif self._is_worth_partitioning(rows):
             part = Part(number, kind, label, DATED + token)
-            tables.write_partitioned(rows, self._path(part.name), self.spec)
+            tables.write_partitioned(rows, self._path(part.name), self.spec, write.dealt)
         else:
             part = Part(number, kind, label, token)
             rows.write.parquet(self._path(part.name))
@@ -298,6 +302,14 @@ class Table:
         self.publish(draft)
         return self._rows_of([draft.part])
 
+    def _write_without(self, write: Write, keys: DataFrame, among: Column | None) -> None:
+        """Write stored rows anew without those that have these keys."""
+        if dealt := self._is_worth_partitioning(write.rows):
+            left = without_keys(write.rows, keys, self.spec, among)
+        else:
+            left = write.rows.join(keys, self.spec.key, "left_anti")
+        self._write(write._replace(rows=left, dealt=dealt))
+
     def _kind_to_store(self, wanted: str, contents: Contents) -> str:
         """The kind of part that has the ``wanted`` effect and is the cheapest to read."""
         if wanted == UPSERT and not contents.folders and not self.spec.group:
