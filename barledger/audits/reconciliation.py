@@ -1,9 +1,10 @@
 """Compare the layers with each other and with the logs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.frames import sql, stack
+from barledger.scaling.earliest import earliest_rows
 from barledger.scaling.timeline import Timeline
 from barledger.schemas import ATTEMPT, BAR, BY_ATTEMPT, BY_BAR
 
@@ -73,9 +74,8 @@ def layer_samples(raw: DataFrame, staged: DataFrame, size: int = 2) -> DataFrame
             "raw_row_count",
         ),
     )
-    earliest = Window.partitionBy(*BY_ATTEMPT, "layer").orderBy("trading_date")
     return (
-        layers.withColumn("sample_no", F.row_number().over(earliest))
-        .where(f"sample_no <= {size}")
+        earliest_rows(layers, [*BY_ATTEMPT, "layer"], "trading_date", size)
+        .withColumnRenamed("position", "sample_no")
         .select("layer", *ATTEMPT, "sample_no", *shown, "raw_ingested_at", "raw_row_count")
     )
