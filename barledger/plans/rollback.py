@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barledger.operators.rollback import BadRuns, restored_bars, rewound_watermarks, touched_bars
 from barledger.operators.staging import refused_attempts
 from barledger.plans.run import Run
-from barledger.scaling.reach import is_large, is_within, reach_of, within_reach
+from barledger.scaling.reach import is_large, is_within, may_be_among, reach_of, within_reach
 from barledger.schemas import BY_ATTEMPT, BY_BAR, BY_SERIES, CURATED_BARS
 from barledger.sources.scratch import Pin, workspace
 from barledger.sources.store import Store
@@ -34,7 +34,8 @@ def roll_back(store: Store, bad: BadRuns, run: Run) -> None:
             store.staged_bars.replace(staged.where(~bad.named_by("run_id")))
 
         if not lost.isEmpty():
-            store.curated_bars.amend(without=changes, adding=restored)
+            among = may_be_among(changes) if is_large(store.curated_bars) else None
+            store.curated_bars.amend(without=changes, adding=restored, among=among)
         elif not restored.isEmpty():
             store.curated_bars.upsert(restored)
 

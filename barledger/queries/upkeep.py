@@ -10,6 +10,7 @@ from barledger.plans import maintenance
 from barledger.plans.rollback import roll_back
 from barledger.plans.run import Run
 from barledger.queries.snapshot import REPAIR_RUN, read_tables, working_store
+from barledger.scaling.reach import with_values_of
 from barledger.scaling.tasks import task_count
 from barledger.schemas import BY_BAR, BY_SERIES, CURATED_BARS, RAW_BARS, RUNS, SYMBOL_RUNS
 
@@ -67,7 +68,7 @@ def run_rollback(
     roll_back(store, bad, run)
     staged = store.staged_bars.read().selectExpr(*BY_BAR, "run_id AS staged_run_id")
     marks = store.watermarks.read().select(*BY_SERIES, "last_success_date")
-    bars = store.curated_bars.read().join(staged, BY_BAR, "left").join(marks, BY_SERIES, "left")
+    bars = with_values_of(store.curated_bars, staged).join(marks, BY_SERIES, "left")
     return bars.select(*CURATED_BARS.columns, "staged_run_id", "last_success_date")
 
 

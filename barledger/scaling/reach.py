@@ -13,8 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barledger.functions.frames import split, stack
 from barledger.scaling.hot_keys import prefilter
-from barledger.schemas import BY_SERIES, SERIES
+from barledger.schemas import BY_BAR, BY_SERIES, SERIES
 from barledger.sources.store import Table
 from barledger.sources.tables import small_table_bytes
 
@@ -79,6 +80,19 @@ def is_within(reach: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Column:
     return _is_wanted(series, F.col("trading_date"), wanted, max_listed)
 
 
+def with_values_of(table: Table, recent: DataFrame) -> DataFrame:
+    """A left join by bar of a whole table to ``recent`` rows. Bars out of their reach skip it."""
+    if not is_large(table):
+        return table.read().join(recent, BY_BAR, "left")
+    near, far = split(table.read(), may_be_among(recent))
+    return stack(near.join(recent, BY_BAR, "left"), far)
+
+
+def may_be_among(bars: DataFrame) -> Column:
+    """A condition that every row meets whose bar is one of these."""
+    return is_within(reach_of(bars.dropna(subset=BY_BAR)))
+
+
 def _is_wanted(key: Column, day: Column, wanted: DataFrame, max_listed: int) -> Column:
     if not (spread := _spread(wanted, max_listed)):
         return F.lit(False)

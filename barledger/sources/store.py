@@ -135,15 +135,15 @@ class Table:
         note = {"kept": kept, counter: self.highest(counter)}
         self._write_without(Write(self, PATCH, others, label, note=note), rows, among)
 
-    def amend(self, without: DataFrame, adding: DataFrame) -> None:
+    def amend(self, without: DataFrame, adding: DataFrame, among: Column | None = None) -> None:
         """Take some keys out and put rows in for some of them, in one write.
 
         Of a partitioned table, only the periods of those keys and of its upserts are rewritten.
+        ``among`` is as for ``remove``.
         """
         kept, others = self._apart_from_periods_of(without)
-        left = others.join(without, self.spec.key, "left_anti")
-        rows = left.unionByName(adding.select(self.spec.columns))
-        self._write(Write(self, PATCH if kept else FULL, rows, note={"kept": kept}))
+        write = Write(self, PATCH if kept else FULL, others, note={"kept": kept})
+        self._write_without(write, without, among, adding.select(self.spec.columns))
 
     def overlaid_with(self, rows: DataFrame) -> DataFrame:
         """The table as upserting ``rows`` would leave it, to replace one that changes a lot."""
@@ -302,13 +302,16 @@ class Table:
         self.publish(draft)
         return self._rows_of([draft.part])
 
-    def _write_without(self, write: Write, keys: DataFrame, among: Column | None) -> None:
-        """Write stored rows anew without those that have these keys."""
+    def _write_without(
+        self, write: Write, keys: DataFrame, among: Column | None, *adding: DataFrame
+    ) -> None:
+        """Write stored rows anew without those that have these keys, and perhaps with others."""
         if dealt := self._is_worth_partitioning(write.rows):
             left = without_keys(write.rows, keys, self.spec, among)
+            adding = [tables.dealt_by_period(rows, self.spec).drop("period") for rows in adding]
         else:
             left = write.rows.join(keys, self.spec.key, "left_anti")
-        self._write(write._replace(rows=left, dealt=dealt))
+        self._write(write._replace(rows=stack(left, *adding), dealt=dealt))
 
     def _kind_to_store(self, wanted: str, contents: Contents) -> str:
         """The kind of part that has the ``wanted`` effect and is the cheapest to read."""

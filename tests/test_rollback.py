@@ -7,9 +7,12 @@ import pytest
 from barledger.operators.rollback import BadRuns
 from barledger.plans.rollback import roll_back
 from barledger.plans.run import Run
+from barledger.queries.upkeep import run_rollback
 from barledger.schemas import CURATED_BARS, RAW_BARS, STAGED_BARS, STORE_TABLES, WATERMARKS
 from barledger.sources.store import Store
 from barledger.sources.tables import SMALL_TABLE_BYTES_SETTING
+from tests.compare import assert_same_table
+from tests.costs import costs, stored_rows
 from tests.rows import after, day, frame, values
 
 BAD = BadRuns(("r2",))
@@ -120,6 +123,33 @@ def test_only_the_months_that_change_are_rewritten(store, configure):
     assert curated.contents().settled[:-1] == [f"{original}/period=202401"]
 
 
+def test_bars_out_of_a_bad_run_s_reach_are_never_shuffled(spark, configure, tmp_path):
+    stored_rows(
+        CURATED_BARS,
+        f"{tmp_path}/curated_bars.parquet",
+        8000,
+        provider_symbol="string(id % 20)",
+        trading_date="DATE '2024-01-01' + int(nullif(id, 30) DIV 20)",
+        last_run_id="if(id = 0 OR id >= 7980, 'r2', 'r1')",
+    )
+    last = [dict(provider_symbol=str(n), trading_date=day(399)) for n in range(10)]
+    others = {
+        "raw_bars": frame(RAW_BARS, [landed(1, 11, **bar) for bar in last]),
+        "staged_bars": frame(STAGED_BARS, [*last, {"trading_date": None}]),
+        "watermarks": frame(WATERMARKS, [{"provider_symbol": "0"}]),
+    }
+    for name, rows in others.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    as_small_table = run_rollback(spark, str(tmp_path), BAD, REPAIR)
+
+    configure({SMALL_TABLE_BYTES_SETTING: "0"})
+    with costs(spark) as cost:
+        result = run_rollback(spark, str(tmp_path), BAD, REPAIR)
+        assert values(result, "close", "staged_run_id") == [(10, None)] * 7979 + [(11, "x")] * 10
+    assert cost["shuffled_rows"] < 2000
+    assert_same_table(result, as_small_table)
+
+
 def test_a_rollback_of_nothing_of_everything_or_of_itself_is_refused(store):
     for mistake in [{}, {"prefixes": ("",)}, {"prefixes": "2024"}]:
         with pytest.raises(ValueError):
