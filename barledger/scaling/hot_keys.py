@@ -22,6 +22,10 @@ HOT_SLOT_FACTOR = 4
 
 SALTS_PER_TASK = 2
 
+# Reading a bucketed table turns this off. A join may then keep the layout that its lookup has by
+# key alone, which would bring all the salts of a key back into one task.
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
 # The longest list of values that is turned into a filter.
 MAX_LISTED_VALUES = 1000
 
@@ -71,6 +75,8 @@ def salted_join(
     salts = F.when(_in_slots(keys, hot), F.expr(f"map({shares})[{_slot(keys)}]")).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if rows.sparkSession.conf.get(_ALL_KEYS_SETTING).lower() == "false":
+        copied = copied.repartition(*keys, "salt")
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 

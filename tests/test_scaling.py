@@ -216,6 +216,12 @@ def test_components_of_a_long_chain_and_a_large_star(spark, skewed):
     assert values(roots, "node", "root") == expected
 
 
+def test_salts_hold_in_a_session_that_joins_by_a_part_of_the_key(skewed, configure):
+    configure({"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"], spread_by="id")
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_hub_is_split_though_one_task_could_hold_it(spark, skewed, configure, monkeypatch):
     configure({HOT_KEY_ROWS_SETTING: "1000000"})
     shares = []
